@@ -27,9 +27,8 @@ MAX_CHANGEPOINTS = 25
 # A series that the model can match exactly would otherwise drive sigma to 0 and the loss to -inf.
 MIN_SIGMA = 1e-4
 
-_MAX_STEPS = 200
-_MAX_HALVINGS = 12
-_TOLERANCE = 1e-7
+_MAX_STEPS = 150
+_TOLERANCE = 1e-6
 
 
 class Fit(NamedTuple):
@@ -47,12 +46,13 @@ class Fit(NamedTuple):
 class _Stack(NamedTuple):
     """What stays fixed during the search. Weeks without an observation hold zeros."""
 
+    seen: np.ndarray
     y: np.ndarray
     height: np.ndarray
     n_obs: np.ndarray
     bend_cost: np.ndarray
     trend_basis: np.ndarray
-    season_basis: np.ndarray
+    season_rotation: np.ndarray
     season_norms: np.ndarray
 
 
@@ -83,21 +83,15 @@ def fit_curves(t: np.ndarray, y: np.ndarray, height: np.ndarray, flexibility: np
     # Rotating the seasonal terms to orthogonal ones turns every later ridge solve into a division.
     terms = design * seen[:, None, :]
     norms, rotation = np.linalg.eigh(terms @ terms.mT)
-    stack = _Stack(y, height[:, None] * seen, n_obs, 1 / flexibility, trend_basis, rotation.mT @ terms, norms.clip(0))
-    straight = stack._replace(trend_basis=trend_basis[:, :2])
+    stack = _Stack(seen, y, height[:, None] * seen, n_obs, 1 / flexibility, trend_basis, rotation, norms.clip(0))
 
+    # Straight lines come first. The prior on m walls off k = 0, so a rising and a falling one are tried.
     share = np.clip(y.sum(axis=1) / n_obs / height, 0.01, 0.99)
-    offset = np.log(share / (1 - share))
-    best = None
-    # The prior on m walls off k = 0, so rising and falling trends are searched separately.
-    for slope in (0.5, -0.5):
-        start = np.column_stack([np.full_like(offset, slope), offset])
-        line = _descend(straight, start, np.ones_like(offset))
-        point = _descend(stack, np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)]), line.sigma)
-        if best is None:
-            best = point
-        else:
-            _keep_better(best, np.arange(len(y)), point)
+    twice = np.repeat(np.arange(len(y)), 2)
+    starts = np.column_stack([np.tile([0.2, -0.2], len(y)), np.log(share / (1 - share))[twice]])
+    lines = _descend(_rows(stack._replace(trend_basis=trend_basis[:, :2]), twice), design, starts, np.ones(len(twice)))
+    line = _rows(lines, 2 * np.arange(len(y)) + lines.loss.reshape(-1, 2).argmin(axis=1))
+    best = _descend(stack, design, np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)]), line.sigma)
 
     k, offset, delta = best.theta[:, 0], best.theta[:, 1], best.theta[:, 2:]
     beta = np.where(terms.any(axis=2), np.matvec(rotation, best.weights), 0.0)
@@ -115,40 +109,36 @@ def _place_changepoints(t: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np
     return count, np.where(used, np.take_along_axis(observed_times, rank, axis=1), np.inf)
 
 
-def _descend(stack: _Stack, theta: np.ndarray, sigma: np.ndarray) -> _Point:
-    """Take Gauss-Newton steps, halved until they lower the loss. Each series stops on its own."""
-    best = _evaluate(stack, theta, sigma)
-    moving = np.arange(len(theta))
+def _descend(stack: _Stack, design: np.ndarray, theta: np.ndarray, sigma: np.ndarray) -> _Point:
+    """Take Gauss-Newton steps, shortened after one fails to lower the loss. Each series stops on its own."""
+    best = _evaluate(stack, design, theta, sigma)
+    moving, stride = np.arange(len(theta)), np.ones(len(theta))
     for _ in range(_MAX_STEPS):
         here = _rows(best, moving)
-        step = _step(stack, here)
-        retry, part = np.arange(len(moving)), stack
-        for halving in range(_MAX_HALVINGS):
-            trial = _evaluate(part, here.theta[retry] + step[retry] / 2**halving, here.sigma[retry])
-            _keep_better(best, moving[retry], trial)
-            retry = retry[~(trial.loss < here.loss[retry] + _TOLERANCE)]
-            if not retry.size:
-                break
-            part = _rows(stack, retry)
-        bends_changed = ((best.theta[moving] == 0) != (here.theta == 0)).any(axis=1)
-        going = (here.loss - best.loss[moving] > _TOLERANCE) | bends_changed
-        if not going.any():
+        trial = _evaluate(stack, design, here.theta + stride[:, None] * _step(stack, design, here), here.sigma)
+        better = trial.loss < here.loss
+        for kept, offered in zip(best, trial):
+            kept[moving[better]] = offered[better]
+        stride = np.where(better, np.minimum(2 * stride, 1.0), stride / 4)
+        same_bends = ((trial.theta == 0) == (here.theta == 0)).all(axis=1)
+        settled = same_bends & (np.abs(here.loss - trial.loss) < _TOLERANCE)
+        if settled.all():
             break
-        if not going.all():
-            moving, stack = moving[going], _rows(stack, going)
+        if settled.any():
+            moving, stride, stack = moving[~settled], stride[~settled], _rows(stack, ~settled)
     return best
 
 
-def _evaluate(stack: _Stack, theta: np.ndarray, sigma: np.ndarray) -> _Point:
+def _evaluate(stack: _Stack, design: np.ndarray, theta: np.ndarray, sigma: np.ndarray) -> _Point:
     """Score a trend, after one update of sigma between two solves for the seasonal weights."""
     saturation = 0.5 + 0.5 * np.tanh(0.5 * np.vecmat(theta, stack.trend_basis))
     detrended = stack.y - stack.height * saturation
-    projection = np.matvec(stack.season_basis, detrended)
+    projection = np.vecmat(np.matvec(design, detrended), stack.season_rotation)
 
     def solve_season(noise: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = projection * _ridge_gain(stack, noise)
-        residual = detrended - np.vecmat(weights, stack.season_basis)
-        return weights, residual, (residual**2).sum(axis=1)
+        residual = detrended - stack.seen * np.vecmat(np.matvec(stack.season_rotation, weights), design)
+        return weights, residual, np.vecdot(residual, residual)
 
     n, rss = stack.n_obs, solve_season(sigma)[2]
     sigma = np.sqrt(2 * rss / (np.sqrt(n**2 + 16 * rss) + n)).clip(MIN_SIGMA)
@@ -165,9 +155,9 @@ def _evaluate(stack: _Stack, theta: np.ndarray, sigma: np.ndarray) -> _Point:
     return _Point(theta, sigma, saturation, weights, residual, loss)
 
 
-def _step(stack: _Stack, point: _Point) -> np.ndarray:
+def _step(stack: _Stack, design: np.ndarray, point: _Point) -> np.ndarray:
     """One active-set step: move the line, the bends in use and the one unused bend that pays best."""
-    gradient, curvature = _derivatives(stack, point)
+    gradient, curvature = _derivatives(stack, design, point)
     is_bend = np.arange(gradient.shape[1]) >= 2
     cost = stack.bend_cost[:, None] * is_bend
     free = ~is_bend | (point.theta != 0)
@@ -178,7 +168,8 @@ def _step(stack: _Stack, point: _Point) -> np.ndarray:
 
     step = _solve_within(curvature, pull, free | entering)
     backwards = (entering & (step * sign <= 0)).any(axis=1)
-    step[backwards] = _solve_within(curvature[backwards], pull[backwards], free[backwards])
+    if backwards.any():
+        step[backwards] = _solve_within(curvature[backwards], pull[backwards], free[backwards])
 
     # Stop where the first bend reaches zero, since its penalty changes sign there.
     shrinking = is_bend & (point.theta * step < 0)
@@ -187,11 +178,11 @@ def _step(stack: _Stack, point: _Point) -> np.ndarray:
     return np.where(reach <= length, -point.theta, step * length)
 
 
-def _derivatives(stack: _Stack, point: _Point) -> tuple[np.ndarray, np.ndarray]:
+def _derivatives(stack: _Stack, design: np.ndarray, point: _Point) -> tuple[np.ndarray, np.ndarray]:
     """Gradient and Gauss-Newton curvature of the smooth part of the loss, seasonal weights solved out."""
     variance = point.sigma[:, None] ** 2
     jacobian = stack.trend_basis * (stack.height * point.saturation * (1 - point.saturation))[:, None, :]
-    overlap = jacobian @ stack.season_basis.mT
+    overlap = jacobian @ design.T @ stack.season_rotation
     absorbed = (overlap * _ridge_gain(stack, point.sigma)[:, None, :]) @ overlap.mT
     gradient = -np.matvec(jacobian, point.residual) / variance
     curvature = (jacobian @ jacobian.mT - absorbed) / variance[:, :, None]
@@ -216,11 +207,5 @@ def _ridge_gain(stack: _Stack, sigma: np.ndarray) -> np.ndarray:
     return 1 / (stack.season_norms + sigma[:, None] ** 2 / SEASON_PRIOR_VARIANCE)
 
 
-def _keep_better(best: _Point, rows: np.ndarray, trial: _Point) -> None:
-    better = trial.loss < best.loss[rows]
-    for kept, offered in zip(best, trial):
-        kept[rows[better]] = offered[better]
-
-
 def _rows(arrays, rows: np.ndarray):
     return type(arrays)(*(array[rows] for array in arrays))
