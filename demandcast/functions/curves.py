@@ -1,63 +1,78 @@
 """The terms of a demand curve.
 
-Each expression reads a row that holds a model's parameters beside a week ``ds`` and its ``cap`` and
-``floor``, so that stored models predict in the JVM, without Python and without the sales.
+Each expression reads a row that holds a model's parameters, so that stored models predict in the JVM,
+without Python and without the sales. Spark interprets lambdas instead of compiling them, at about ten
+times the cost. The expressions that run once per week therefore use them only on rare rows, and
+leave the walks over a model's lists to :func:`per_model_terms`.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import array_total
+
 HARMONICS = 10
 DAYS_PER_YEAR = 365.25
 # The standard normal quantile that leaves 10% in each tail.
 BAND_80 = 1.2816
 
 
-def _angle(ds: Column, harmonic: Column | int) -> Column:
-    return F.lit(2 * math.pi) * harmonic * F.unix_date(ds) / DAYS_PER_YEAR
+def _angle(harmonic: int | str) -> str:
+    return f"2 * pi() * ({harmonic}) * unix_date(ds) / {DAYS_PER_YEAR}D"
 
 
-def yearly_waves(ds: Column, harmonics: int = HARMONICS) -> Column:
+def yearly_waves() -> Column:
     """The sine and then the cosine of each yearly harmonic on the day ``ds``."""
-    angles = F.transform(F.sequence(F.lit(1), F.lit(harmonics)), lambda harmonic: _angle(ds, harmonic))
-    return F.flatten(F.transform(angles, lambda angle: F.array(F.sin(angle), F.cos(angle))))
+    return F.expr(f"array({', '.join(f'sin({_angle(r)}), cos({_angle(r)})' for r in range(1, HARMONICS + 1))})")
 
 
-def scaled_time() -> Column:
+def scaled_time(ds: Column) -> Column:
     """Time on the model's own axis: 0 at its first observed week and 1 at its last."""
-    return F.datediff("ds", "t0") / F.col("span_days")
+    return F.datediff(ds, "t0") / F.col("span_days")
+
+
+def per_model_terms(first_t: Column) -> dict[str, Column]:
+    """The columns that the weekly terms read, for predictions from scaled time ``first_t`` on.
+
+    Changes of growth rate up to then are folded into one line, and lists lose their entries without effect.
+    """
+    past = F.filter("changepoints", lambda bend: bend["s"] <= first_t)
+    total_bend = array_total("changepoints", lambda bend: F.abs(bend["delta"]))
+    return {
+        "past_slope": array_total(past, lambda bend: bend["delta"]),
+        "past_offset": array_total(past, lambda bend: bend["delta"] * bend["s"]),
+        "later_bends": F.filter("changepoints", lambda bend: (bend["delta"] != 0) & (bend["s"] > first_t)),
+        "bend_variance": 2 * total_bend**2 / F.greatest(F.size("changepoints"), F.lit(1)),
+        "live_effects": F.filter("holiday_effects", lambda effect: effect["kappa"] != 0),
+    }
 
 
 def saturation(t: Column) -> Column:
     """How far the trend stands from floor (0) to cap (1) at scaled time ``t``."""
-    bends = F.aggregate(
-        "changepoints", F.lit(0.0), lambda total, bend: total + bend["delta"] * F.greatest(t - bend["s"], F.lit(0.0))
-    )
+    later = array_total("later_bends", lambda bend: bend["delta"] * F.greatest(t - bend["s"], F.lit(0.0)))
+    bends = F.col("past_slope") * t - F.col("past_offset") + F.when(F.size("later_bends") > 0, later).otherwise(0.0)
     return 1 / (1 + F.exp(-(F.col("k") * (t - F.col("m")) + bends)))
 
 
 def yearly_effect() -> Column:
-    """The sum of the model's yearly waves, in units per store."""
+    """The sum of the model's yearly waves on the day ``ds``, in units per store, however many waves it has."""
 
-    def wave(weights: Column, position: Column) -> Column:
-        angle = _angle(F.col("ds"), position + 1)
-        return weights["a"] * F.sin(angle) + weights["b"] * F.cos(angle)
+    def wave(weights: str, harmonic: int | str) -> str:
+        return f"{weights}.a * sin({_angle(harmonic)}) + {weights}.b * cos({_angle(harmonic)})"
 
-    return F.col("y_scale") * F.aggregate(F.transform("harmonics", wave), F.lit(0.0), lambda total, term: total + term)
+    usual = [f"if(size(harmonics) >= {r}, {wave(f'harmonics[{r - 1}]', r)}, 0D)" for r in range(1, HARMONICS + 1)]
+    beyond = f"sequence({HARMONICS + 1}, size(harmonics))"
+    rest = f"aggregate({beyond}, 0D, (total, r) -> total + {wave('harmonics[r - 1]', 'r')})"
+    return F.expr(f"y_scale * ({' + '.join(usual)} + if(size(harmonics) > {HARMONICS}, {rest}, 0D))")
 
 
 def holiday_effect(names: Column) -> Column:
     """The summed effect of the holidays in the array ``names``, in units per store."""
-    effects = F.aggregate(
-        "holiday_effects",
-        F.lit(0.0),
-        lambda total, effect: total + F.when(F.array_contains(names, effect["holiday"]), effect["kappa"]).otherwise(0.0),
-    )
-    return F.when(F.size(names) > 0, F.col("y_scale") * effects).otherwise(0.0)
+    in_force = F.filter("live_effects", lambda effect: F.array_contains(names, effect["holiday"]))
+    total = F.col("y_scale") * array_total(in_force, lambda effect: effect["kappa"])
+    return F.when((F.size(names) > 0) & (F.size("live_effects") > 0), total).otherwise(0.0)
 
 
 def forecast_deviation(t: Column, share: Column) -> Column:
@@ -66,9 +81,6 @@ def forecast_deviation(t: Column, share: Column) -> Column:
     It adds observation noise to the spread that the trend gains if its growth rate keeps changing as
     often and as much as it did in training.
     """
-    count = F.size("changepoints")
-    total_bend = F.aggregate("changepoints", F.lit(0.0), lambda total, bend: total + F.abs(bend["delta"]))
-    mean_bend = total_bend / F.greatest(count, F.lit(1))
     sensitivity = (F.col("cap") - F.col("floor")) * share * (1 - share)
-    trend_variance = sensitivity**2 * 2 * count * mean_bend**2 * F.greatest(t - 1, F.lit(0.0)) ** 3 / 3
+    trend_variance = sensitivity**2 * F.col("bend_variance") * F.greatest(t - 1, F.lit(0.0)) ** 3 / 3
     return F.sqrt(trend_variance + (F.col("y_scale") * F.col("sigma")) ** 2)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from demandcast.functions.times import is_before
 from demandcast.jobs.forecaster import Forecaster, report_layout
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.fitting import MODEL_COLUMNS
+from demandcast.operators.reporting import append_reports
 from demandcast.operators.requests import first_requests, unforecast_entries
 from demandcast.sources import report_files
 from demandcast.sources.schemas import ddl
@@ -84,7 +84,7 @@ def resume_forecast(
     def written() -> DataFrame:
         parts = [(run.number, [run.path]) for run in runs.commits()] or [(0, [])]
         reports = (report_files.read_report(spark, paths, layout).withColumn("run_no", F.lit(n)) for n, paths in parts)
-        return reduce(DataFrame.unionByName, reports)
+        return append_reports(*reports)
 
     undone = unforecast_entries(first_requests(entries, config.max_entries), written())
     forecaster = Forecaster(SalesHistory(warehouse, config, undone))

@@ -87,6 +87,10 @@ class Forecaster:
         stored = write_table(models.select(*MODEL_COLUMNS).withColumnRenamed("key", code), path)
         return stored.withColumnRenamed(code, "key")
 
+    def load(self, path: str) -> DataFrame:
+        """The models that an earlier run stored. Predicting from them reads no sales."""
+        return self.history.warehouse.spark.read.parquet(path).withColumnRenamed(self.config.level.code_column, "key")
+
     def predict_holdout(self, models: DataFrame) -> DataFrame:
         """Predictions for the holdout weeks."""
         return predict(models, self.holdout_steps, self.config.holdout_bounds, self.holidays)

@@ -11,8 +11,9 @@ from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.operators.cleaning import clean_training
 from demandcast.operators.hierarchy import lookup_labels
 from demandcast.operators.requests import keep_requested
-from demandcast.operators.weekly import assign_weeks, can_broadcast, points, weekly_totals
+from demandcast.operators.weekly import assign_weeks, points, weekly_totals
 from demandcast.sources.calendar import Weeks
+from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.warehouse import Source, Warehouse
 
 
@@ -23,8 +24,8 @@ class SalesHistory:
         self.warehouse = warehouse
         self.config = config
         self.calendar = warehouse.calendar
-        self._catalogue = warehouse.items(config.level)
-        self.items = self._catalogue if entries is None else keep_requested(self._catalogue, entries)
+        catalogue = warehouse.items(config.level)
+        self.items = catalogue if entries is None else keep_requested(catalogue, entries)
 
     @classmethod
     def of_catalogue(cls, spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> SalesHistory:
@@ -50,7 +51,7 @@ class SalesHistory:
     @cached_property
     def few_items(self) -> bool:
         """Whether the items can be broadcast: a small catalogue, or a short list from a large one."""
-        return can_broadcast(self._catalogue) or (self.items is not self._catalogue and can_broadcast(self.items))
+        return can_broadcast(self.items.drop("name"))
 
     def keys(self) -> DataFrame:
         """Each key once, sold or not."""

@@ -10,8 +10,8 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.operators.ordering import with_position
 from demandcast.operators.requests import uploaded_entries
 from demandcast.operators.skew import salted_lookup
-from demandcast.operators.weekly import can_broadcast
 from demandcast.sources.calendar import Weeks
+from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.warehouse import Warehouse
 from demandcast.sources.workspace import checkpoint, list_paths, write_table
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import each_index
 from demandcast.functions.rates import zero_if_missing
 from demandcast.jobs.forecaster import all_holidays
 from demandcast.jobs.history import SalesHistory
@@ -78,7 +79,7 @@ class PooledModel:
         Covers the requested SKUs whose last selling week lies in ``sold_in``.
         """
         levels = keep_requested(self._read("sku_level", _LEVELS).where(sold_in.contains(F.col("last_sold"))), entries)
-        grid = levels.withColumn("week_index", F.explode(F.sequence(F.lit(0), F.lit(weeks.count - 1))))
+        grid = levels.withColumn("week_index", each_index(weeks.count))
         rows = self._with_seasons(grid.withColumn("ds", weeks.start(F.col("week_index"))))
         for term in TERMS:
             rows = self._with_effect(rows, term, "log_level", sign=1)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import array_total
 from demandcast.functions.errors import absolute_error, comparable
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.baselines import same_fiscal_week, smooth_exponentially, whole_years_earlier, with_naive_inputs
@@ -29,14 +30,14 @@ def search_flexibility(
     settings = F.create_map(*(F.lit(part) for setting in flexibilities.items() for part in setting))
     variants = forecaster.packed().select("*", F.explode(settings).alias("flexibility", "prior_scale"))
     fitted = fit_models(variants, forecaster.train, forecaster.holidays, F.col("prior_scale"))
-    bend = F.aggregate("changepoints", F.lit(0.0), lambda total, change: total + F.abs(change["delta"]))
+    bend = array_total("changepoints", lambda change: F.abs(change["delta"]))
     models = checkpoint(fitted.select(*MODEL_COLUMNS, "flexibility", "prior_scale", bend.alias("bend")))
 
     trial = ["key", "flexibility", "prior_scale", "bend"]
     paired = forecaster.with_actuals(forecaster.predict_holdout(models).select(*trial, "ds", "yhat"))
     weeks = F.sort_array(F.collect_list(F.struct("ds", "yhat", absolute_error().alias("error"))))
     # Summing in week order gives equal predictions exactly equal errors, so that the tie rule decides.
-    mae = F.aggregate("weeks.error", F.lit(0.0), lambda total, error: total + error) / F.size("weeks")
+    mae = array_total("weeks", lambda week: week["error"]) / F.size("weeks")
     scored = paired.groupBy(*trial).agg(weeks.alias("weeks")).select(*trial, "weeks.yhat", mae.alias("mae"))
     chosen = F.row_number().over(Window.partitionBy("key").orderBy("mae", "prior_scale")) == 1
     trials = checkpoint(scored.withColumn("chosen", chosen).drop("prior_scale"))
@@ -49,9 +50,9 @@ def pick_champions(forecaster: Forecaster) -> tuple[DataFrame, DataFrame]:
     Returns each key's three errors with its ``champion``, and the champions' forecasts
     ``key, method, week_no, ds, yhat`` for the reported weeks.
     """
-    contenders = checkpoint(with_naive_inputs(smooth_exponentially(forecaster.fit())).drop("points"))
+    contenders = checkpoint(with_naive_inputs(smooth_exponentially(forecaster.fit(), forecaster.train)).drop("points"))
 
-    def forecasts(rows: DataFrame, seasonal) -> DataFrame:
+    def forecasts(rows: DataFrame, seasonal: Column) -> DataFrame:
         return rows.withColumns({"model": F.col("yhat"), "naive": F.coalesce(seasonal, "y_mean"), "smoothing": F.col("smoothed")})
 
     holdout = forecasts(forecaster.predict_holdout(contenders), whole_years_earlier(forecaster.train))

@@ -1,6 +1,6 @@
 """Simple forecasts that a fitted model has to beat, and one for series too sparse to fit.
 
-Each works on packed series, folding over ``points`` in the JVM.
+Each works on series that are packed as ``points``.
 """
 
 from __future__ import annotations
@@ -8,11 +8,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import WEEKS_PER_YEAR
-from demandcast.functions.errors import comparable
+from demandcast.functions.arrays import array_total
+from demandcast.kernels.arrow_io import points_matrix
+from demandcast.kernels.smoothing import smooth
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -20,7 +24,7 @@ SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 def with_naive_inputs(packed: DataFrame) -> DataFrame:
     """Add what the seasonal lookups read: ``y_by_index``, and ``y_mean`` to fall back on."""
-    total = F.aggregate("points", F.lit(0.0), lambda so_far, point: so_far + point["y"])
+    total = array_total("points", lambda point: point["y"])
     return packed.withColumns({"y_by_index": F.map_from_entries("points"), "y_mean": total / F.size("points")})
 
 
@@ -38,26 +42,21 @@ def same_fiscal_week(train: Weeks, calendar: FiscalCalendar) -> Column:
     return F.coalesce(*(F.try_element_at("y_by_index", F.try_element_at(index_of, year * 100 + week_no)) for year in years))
 
 
-def smooth_exponentially(packed: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
+def smooth_exponentially(packed: DataFrame, weeks: Weeks, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
     """Add the ``alpha`` with the least ``squared_error`` one step ahead, and the final level as ``smoothed``.
 
     Masked weeks are skipped, and ties go to the smaller weight.
     """
+    week_count, alphas = weeks.count, np.array(sorted(weights))
 
-    def smooth(alpha: Column) -> Column:
-        def advance(state: Column, point: Column) -> Column:
-            error = point["y"] - state["level"]
-            return F.struct((state["level"] + alpha * error).alias("level"), (state["total"] + error * error).alias("total"))
+    @F.arrow_udf("alpha double, squared_error double, smoothed double")
+    def smooth_best(points: pa.Array) -> pa.Array:
+        errors, levels = smooth(points_matrix(points, week_count), alphas)
+        rows, best = np.arange(len(points)), errors.round(6).argmin(axis=1)
+        fields = {"alpha": alphas[best], "squared_error": errors[rows, best], "smoothed": levels[rows, best]}
+        return pa.record_batch(fields).to_struct_array()
 
-        def ranked(state: Column) -> Column:
-            total = state["total"]
-            return F.struct(comparable(total), alpha.alias("alpha"), total.alias("squared_error"), state["level"].alias("smoothed"))
-
-        start = F.struct(F.col("points")[0]["y"].alias("level"), F.lit(0.0).alias("total"))
-        return F.aggregate("points", start, advance, ranked)
-
-    best = F.array_min(F.transform(F.lit(list(weights)), smooth))
-    return packed.withColumn("best", best).select(*packed.columns, "best.alpha", "best.squared_error", "best.smoothed")
+    return packed.withColumn("best", smooth_best("points")).select(*packed.columns, "best.*")
 
 
 def smooth_intermittent(packed: DataFrame, weight: float = 0.1) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import sorted_median
 from demandcast.functions.errors import comparable
 from demandcast.functions.rates import zero_if_missing
 from demandcast.operators.cleaning import mask_zeros, positive_weeks, with_week_index
@@ -83,11 +84,6 @@ def find_gaps(weekly: DataFrame, weeks: Weeks, min_length: int = 4) -> DataFrame
     return runs.where(F.col("weeks") >= min_length)
 
 
-def _median(values: str) -> Column:
-    """The middle of a sorted array, or the mean of its middle two."""
-    return (F.get(values, F.shiftright(F.size(values) - 1, 1)) + F.get(values, F.shiftright(F.size(values), 1))) / 2
-
-
 def find_outliers(weekly: DataFrame, min_weeks: int, deviations: float = 3.0) -> DataFrame:
     """The weeks of established series that lie more than ``deviations`` robust standard deviations from their median."""
     y, median, deviation = F.col("y"), F.col("median_y"), F.col("median_deviation")
@@ -96,8 +92,8 @@ def find_outliers(weekly: DataFrame, min_weeks: int, deviations: float = 3.0) ->
     )
     centred = packed.where(F.col("history") >= min_weeks).withColumn("values", F.col("by_value.y"))
     distances = F.sort_array(F.transform("values", lambda value: F.abs(value - median)))
-    spread = centred.withColumn("median_y", _median("values")).withColumn("distances", distances)
-    rows = spread.withColumn("median_deviation", _median("distances")).select("key", median, deviation, F.inline("by_value"))
+    spread = centred.withColumn("median_y", sorted_median("values")).withColumn("distances", distances)
+    rows = spread.withColumn("median_deviation", sorted_median("distances")).select("key", median, deviation, F.inline("by_value"))
     extreme = rows.where(F.when(deviation > 0, F.abs(y - median) > deviations * DEVIATION_SCALE * deviation))
     return extreme.select("key", "ds", y, median, deviation, F.when(y > median, "high").otherwise("low").alias("side"))
 

@@ -24,7 +24,7 @@ def week_features(spark: SparkSession, weeks: Weeks, holidays: DataFrame) -> Dat
     days = spark.range(weeks.count, numPartitions=1).select(weeks.start(F.col("id").cast("int")).alias("ds"))
     return days.select(
         ds,
-        yearly_waves(ds).alias("waves"),
+        yearly_waves().alias("waves"),
         HolidayLookup.by_exact_date(holidays).names_on(ds).alias("date_holidays"),
         HolidayLookup.by_week(holidays, weeks).names_on(ds).alias("week_holidays"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.text import parse_date
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.workspace import collect_small
+from demandcast.sources.sizes import collect_small
 
 MAX_HOLIDAY_DATES = 50_000
 

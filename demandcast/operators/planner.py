@@ -16,11 +16,13 @@ def current_plans(issues: DataFrame) -> DataFrame:
     return latest.where(F.col("yhat").isNotNull())
 
 
-def issues_with_lead(issues: DataFrame) -> DataFrame:
-    """Every distinct estimate made no later than the first day of its week, with the whole ``lead_weeks`` to go."""
+def issues_with_actuals(issues: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Every distinct estimate made by the first day of its week, with the whole ``lead_weeks`` to go and the actual ``y``."""
     days_ahead = F.datediff("ds", F.col("issued_at").cast("date"))
     timely = issues.where(F.col("yhat").isNotNull() & (days_ahead >= 0)).distinct()
-    return timely.withColumn("lead_weeks", F.floor(days_ahead / 7).cast("int"))
+    # A SKU may have any number of issues, so this join spreads them by week as well as by key.
+    paired = timely.join(weekly.select("key", "ds", "y"), ["key", "ds"], "left")
+    return paired.withColumns({"y": zero_if_missing(F.col("y")), "lead_weeks": F.floor(days_ahead / 7).cast("int")})
 
 
 def accuracy_by_lead(paired: DataFrame) -> DataFrame:
@@ -51,6 +53,26 @@ def accuracy_rollup(paired: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_plans(backtest: DataFrame, plans: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per department, the weighted errors of models and of plans over the weeks that have both, and the SKUs each won."""
+    both = backtest.join(plans.withColumnRenamed("yhat", "planned"), ["key", "ds"])
+    per_key = both.groupBy("key").agg(
+        F.count("*").alias("weeks"),
+        F.sum(absolute_error()).alias("model"),
+        F.sum(absolute_error("planned")).alias("planner"),
+        F.sum(F.abs("y")).alias("volume"),
+    )
+    lead = comparable(F.col("planner") - F.col("model"))
+    departments = per_key.join(parents, "key").groupBy("dept_code")
+    return departments.agg(
+        F.count("*").alias("skus"),
+        F.sum("weeks").alias("weeks"),
+        F.count_if(lead > 0).alias("model_wins"),
+        F.count_if(lead < 0).alias("planner_wins"),
+        *(F.try_divide(F.sum(side), F.sum("volume")).alias(f"{side}_error") for side in ("model", "planner")),
+    )
+
+
 def worst_per_vendor(scores: DataFrame, vendors: DataFrame, count: int) -> DataFrame:
     """Each vendor's ``count`` highest percent errors, ties going to the smaller key, under one spelling of its name.
 

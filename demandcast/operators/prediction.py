@@ -25,6 +25,11 @@ def is_usable() -> Column:
     return F.coalesce(reduce(and_, checks, F.col("span_days") > 0), F.lit(False))
 
 
+def usable_models(models: DataFrame) -> DataFrame:
+    """The models that can predict, spread by key: a file of models is small for the weeks that it turns into."""
+    return models.where(is_usable()).repartition("key")
+
+
 def future_grid(models: DataFrame, steps: range) -> DataFrame:
     """Repeat each model for every ``step``, with ``ds`` that many weeks after its ``last_ds``.
 
@@ -42,8 +47,10 @@ def predict(models: DataFrame, steps: range, bounds: Bounds, holidays: HolidayLo
     does not select are never computed. The bounds hold the trend only: ``yhat`` is not clipped.
     """
     t, share, cap, floor = F.col("t"), F.col("saturation"), F.col("cap"), F.col("floor")
-    grid = future_grid(models.withColumns(bound_columns(bounds)), steps)
-    timed = grid.withColumns({"t": curves.scaled_time(), "holiday_names": holidays.names_on(F.col("ds"))})
+    first_t = curves.scaled_time(F.date_add("last_ds", 7 * steps[0]))
+    prepared = curves.per_model_terms(F.col("first_t"))
+    grid = future_grid(models.withColumn("first_t", first_t).withColumns(bound_columns(bounds) | prepared), steps)
+    timed = grid.withColumns({"t": curves.scaled_time(F.col("ds")), "holiday_names": holidays.names_on(F.col("ds"))})
     parts = timed.withColumn("saturation", curves.saturation(t)).withColumns(
         {
             "trend": floor + (cap - floor) * share,
@@ -54,7 +61,8 @@ def predict(models: DataFrame, steps: range, bounds: Bounds, holidays: HolidayLo
     )
     yhat, margin = F.col("yhat"), F.col("margin")
     summed = parts.withColumn("yhat", F.col("trend") + F.col("yearly") + F.col("holidays"))
-    return summed.withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin}).drop("t", "saturation", "margin")
+    banded = summed.withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
+    return banded.drop("first_t", *prepared, "t", "saturation", "margin")
 
 
 def point_forecast(forecast: DataFrame) -> DataFrame:

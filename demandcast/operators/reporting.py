@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,8 @@ def pivot_weeks(forecast: DataFrame, weeks: int = WEEKS_PER_YEAR) -> DataFrame:
 
     A key's weeks are gathered before the shuffle, so one row per key is moved where ``pivot`` would move them all.
     """
-    by_week = F.map_from_entries(F.collect_list(F.struct("week_no", "yhat"))).alias("by_week")
-    cells = (f"try_element_at(by_week, {week_no}) AS {name}" for week_no, name in enumerate(week_columns(weeks), 1))
-    return forecast.groupBy("key").agg(by_week).selectExpr("key", *cells)
+    cells = (f"max(if(week_no = {week_no}, yhat, NULL)) AS {name}" for week_no, name in enumerate(week_columns(weeks), 1))
+    return forecast.groupBy("key").agg(*map(F.expr, cells))
 
 
 def assemble_report(wide: DataFrame, labels: DataFrame, scores: DataFrame, vendors: DataFrame | None = None) -> DataFrame:
@@ -33,3 +34,8 @@ def assemble_report(wide: DataFrame, labels: DataFrame, scores: DataFrame, vendo
     report = wide.join(labels, "key", "left").join(scores.select("key", "percent_error"), "key", "left")
     report = report.select("key", "label", "percent_error", *wide.columns[1:])
     return report if vendors is None else report.join(vendors, "key", "left")
+
+
+def append_reports(first: DataFrame, *later: DataFrame) -> DataFrame:
+    """Stack reports by column name. Columns that only some of them have are null in the others."""
+    return reduce(lambda stacked, report: stacked.unionByName(report, allowMissingColumns=True), later, first)

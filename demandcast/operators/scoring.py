@@ -10,9 +10,13 @@ from demandcast.functions.rates import zero_if_missing
 
 
 def align_actuals(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Add the uncleaned actual ``y`` to each forecast week. A week without sales really sold 0."""
-    paired = forecast.join(weekly.select("key", "ds", "y"), ["key", "ds"], "left")
-    return paired.withColumn("y", zero_if_missing(F.col("y")))
+    """Add the uncleaned actual ``y`` to each forecast week. A week without sales really sold 0.
+
+    A key's actuals travel as one map, so both sides join under the partitioning by key that they already have.
+    """
+    actuals = weekly.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("actuals"))
+    paired = forecast.join(actuals, "key", "left")
+    return paired.withColumn("y", zero_if_missing(F.try_element_at("actuals", "ds"))).drop("actuals")
 
 
 def score_series(paired: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def band_coverage(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
     Weeks that net to zero are skipped, since the models treat them as missing.
     """
     bands = forecast.select("key", "ds", "step", "yhat_lower", "yhat_upper")
-    paired = bands.join(weekly.where(F.col("y") != 0), ["key", "ds"])
+    paired = align_actuals(bands, weekly).where(F.col("y") != 0)
     below, above = F.col("y") < F.col("yhat_lower"), F.col("y") > F.col("yhat_upper")
     inside = F.count_if(~below & ~above)
     return paired.groupBy("step").agg(
@@ -66,3 +70,15 @@ def band_coverage(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
         F.count_if(above).alias("above"),
         (inside / F.count("*")).alias("coverage"),
     )
+
+
+def plausibility(forecast: DataFrame, excess: float = 2.0) -> DataFrame:
+    """Per key, the range of its forecast and the weeks that lie below 0 or above ``excess`` times its best week."""
+    negative, excessive = F.count_if(F.col("yhat") < 0), F.count_if(F.col("yhat") > excess * F.col("y_max"))
+    return forecast.groupBy("key", "n_obs", "y_max").agg(
+        F.min("yhat").alias("yhat_min"),
+        F.max("yhat").alias("yhat_max"),
+        negative.cast("int").alias("negative_weeks"),
+        excessive.cast("int").alias("excessive_weeks"),
+        (negative + excessive == 0).alias("plausible"),
+    )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import array_total, each_index
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.workspace import checkpoint
@@ -60,13 +61,10 @@ def forecast_from_class_shape(
     ``base_y`` is net of the season in which a series happened to sell. A missing index counts as 1.
     """
 
-    def total(value_of) -> Column:
-        return F.aggregate("points", F.lit(0.0), lambda so_far, point: so_far + value_of(point))
-
     def index_on(ds: Column) -> Column:
         return F.coalesce(F.try_element_at("shape", calendar.week_number(ds)), F.lit(1.0))
 
-    series, history = checkpoint(packed.withColumn("total", total(lambda point: point["y"]))), F.size("points")
+    series, history = checkpoint(packed.withColumn("total", array_total("points", lambda point: point["y"]))), F.size("points")
     established = series.where((history >= min_weeks) & F.col("class_code").isNotNull())
     weeks = established.select("class_code", (F.col("total") / history).alias("mean"), F.inline("points"))
     ratios = weeks.withColumns({"ds": train.start(F.col("week_index")), "ratio": F.col("y") / F.col("mean")})
@@ -74,9 +72,9 @@ def forecast_from_class_shape(
     shapes = _mean_ratios(ratios, calendar).groupBy("class_code").agg(shape)
 
     short = salted_lookup(series.where(F.col("requested") & (history < min_weeks)), shapes, "class_code", ["key"], "left")
-    based = short.withColumn("base_y", F.col("total") / total(lambda point: index_on(train.start(point["week_index"]))))
+    based = short.withColumn("base_y", F.col("total") / array_total("points", lambda point: index_on(train.start(point["week_index"]))))
     ds = future.start(F.col("week_index"))
-    return based.withColumn("week_index", F.explode(F.sequence(F.lit(0), F.lit(future.count - 1)))).select(
+    return based.withColumn("week_index", each_index(future.count)).select(
         "key", calendar.week_number(ds).alias("week_no"), ds.alias("ds"), "base_y", (F.col("base_y") * index_on(ds)).alias("yhat")
     )
 
@@ -102,7 +100,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 1) -> DataF
         position = F.array_position(F.lit(some).cast("array<array<double>>"), F.col("profile"))
         return profiles.withColumn("cluster", position.cast("int") - 1)
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster").fit(vectors)
+    # Among near-copies, seeding can find fewer centres than asked for, which only the row solver survives.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, solver="row", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).drop("features")
     for empty in (cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size):
         assigned = fill_empty_cluster(assigned, empty)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import each_index
+
 ROWS_PER_SALT = 200_000
 # Bounds the broadcast. A value past this rank holds under 1/10,000 of the rows and joins unsalted.
 MAX_HOT_VALUES = 10_000
@@ -30,6 +32,5 @@ def salted_lookup(
     hot = F.broadcast(counts.where(F.col("salts") > 1).orderBy(F.desc("salts"), "hot_value").limit(MAX_HOT_VALUES))
     is_hot, salts = F.col(on).eqNullSafe(F.col("hot_value")), F.coalesce("salts", F.lit(1))
     spread = rows.join(hot, is_hot, "left").select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    copies = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt)
+    copies = lookup.join(hot, is_hot, "left").select(*lookup.columns, each_index(salts).alias("salt"))
     return spread.join(copies, [on, "salt"], how).drop("salt")

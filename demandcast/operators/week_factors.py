@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import array_total, each_index
 from demandcast.kernels.arrow_io import points_matrix
 from demandcast.kernels.balancing import MAX_SWEEPS, improve, moments, solve
 from demandcast.operators.skew import salted_lookup
@@ -36,10 +37,8 @@ def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_P
             _solve_in_blocks(marked.where(is_large), large, weeks.count)
         )
 
-    def total(value_of):
-        return F.aggregate("points", F.lit(0.0), lambda so_far, point: so_far + value_of(point))
-
-    level = total(lambda point: point["y"]) / total(lambda point: F.get("factors", point["week_index"]))
+    sold = array_total("points", lambda point: point["y"])
+    level = sold / array_total("points", lambda point: F.get("factors", point["week_index"]))
     levelled = salted_lookup(series, factors, "class_code", ["key"]).withColumn("level", level)
     factor = F.get("factors", "week_index")
     return levelled.select("*", F.inline("points")).select(
@@ -84,7 +83,7 @@ def _solve_in_blocks(series: DataFrame, classes: DataFrame, week_count: int) ->
         unsolved = state.where(~F.col("solved"))
         if unsolved.isEmpty():
             return state.select("class_code", "factors")
-        copies = unsolved.select("class_code", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "factors")
+        copies = unsolved.select("class_code", each_index(F.col("blocks")).alias("block"), "factors")
         blocks = members.groupBy("class_code", "block").cogroup(copies.groupBy("class_code", "block"))
         cells = blocks.applyInArrow(block_moments, "class_code bigint, cell bigint, value double")
         summed = cells.groupBy("class_code", "cell").agg(F.sum("value").alias("value"))

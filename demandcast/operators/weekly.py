@@ -13,10 +13,6 @@ from demandcast.functions.rates import units_per_store, zero_if_missing
 from demandcast.functions.store_sets import selling_stores, store_bit, store_block
 from demandcast.operators.hierarchy import stack_levels
 from demandcast.sources.calendar import FiscalCalendar, Weeks
-from demandcast.sources.workspace import has_at_most
-
-# About 100 MB as a hash table of numeric codes.
-MAX_BROADCAST_ITEMS = 2_000_000
 
 
 class Tally(NamedTuple):
@@ -32,11 +28,6 @@ def assign_weeks(sales: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     return sales.where(calendar.contains(day)).withColumn("ds", calendar.all_weeks.week_begin(day))
 
 
-def can_broadcast(items: DataFrame) -> bool:
-    """Whether ``items`` are few enough to hand to every executor."""
-    return has_at_most(items, MAX_BROADCAST_ITEMS)
-
-
 def sales_tallies() -> dict[str, Tally]:
     """The measures behind every weekly series."""
     return {
@@ -53,7 +44,7 @@ def _merged(tallies: Mapping[str, Tally]) -> list[Column]:
 def join_items(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], broadcast: bool) -> DataFrame:
     """Tallies by ``ds`` and ``store_block``, with their item's columns. Sales of other items drop out.
 
-    Set ``broadcast`` only after :func:`can_broadcast`. Otherwise rows are merged per item, week and
+    Set ``broadcast`` only after :func:`~demandcast.sources.sizes.can_broadcast`. Otherwise rows are merged per item, week and
     store block before the join, which leaves a best seller no larger than any other item.
     """
     values = [tally.value.alias(name) for name, tally in tallies.items()]
@@ -131,6 +122,12 @@ def restated_weeks(sales: DataFrame, items: DataFrame, close_after_days: int, br
     ).where(F.col("late_rows") > 0)
 
 
+def as_series(rows: DataFrame, key: str, ds: str, y: str) -> DataFrame:
+    """Adopt a weekly table from elsewhere as ``key, ds, y``. Null and NaN values become missing weeks."""
+    series = rows.select(F.col(key).alias("key"), F.col(ds).cast("date").alias("ds"), F.col(y).cast("double").alias("y"))
+    return series.dropna()
+
+
 def densify_weeks(series: DataFrame, weeks: Weeks, fill: float | None, keys: DataFrame | None = None) -> DataFrame:
     """Give each series a row for every one of ``weeks``, with ``y = fill`` where it had none.
 

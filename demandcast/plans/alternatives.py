@@ -42,7 +42,7 @@ def seasonal_naive_backtest(spark: SparkSession, source: Source, config: Forecas
 def smoothing_baseline(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """A flat forecast per SKU by exponential smoothing, with the weight that fits its training weeks best."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    levels = baselines.smooth_exponentially(forecaster.packed()).withColumnRenamed("smoothed", "yhat")
+    levels = baselines.smooth_exponentially(forecaster.packed(), forecaster.train).withColumnRenamed("smoothed", "yhat")
     paired = by_sku(forecaster.with_actuals(future_grid(levels, forecaster.holdout_steps)))
     return paired.groupBy("sku", "alpha", "squared_error", "yhat").agg(F.avg(absolute_error()).alias("mae"))
 

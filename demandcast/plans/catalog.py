@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from demandcast.plans import (
     alternatives,
+    assessment,
     curves,
     diagnostics,
     forecasts,
@@ -20,7 +21,19 @@ from demandcast.plans import (
     series,
 )
 
-_MODULES = (reports, forecasts, series, inputs, alternatives, curves, planner, diagnostics, seasons, incremental)
+_MODULES = (
+    reports,
+    forecasts,
+    assessment,
+    series,
+    inputs,
+    alternatives,
+    curves,
+    planner,
+    diagnostics,
+    seasons,
+    incremental,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

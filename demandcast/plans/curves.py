@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import chain_holidays
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.prediction import forecast_next_year, is_usable, point_forecast, predict
+from demandcast.operators.prediction import forecast_next_year, is_usable, point_forecast, predict, usable_models
 from demandcast.operators.scoring import align_actuals, band_coverage, score_series
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source, Warehouse
@@ -24,14 +24,14 @@ def curve_components(
     warehouse = Warehouse(spark, source)
     curves = warehouse.curves()
     write_table(by_sku(curves.where(~is_usable())), f"{output_folder(spark, output_dir)}/quarantined_curves")
-    forecast = predict(curves.where(is_usable()), range(1, config.horizon + 1), config.forecast_bounds, chain_holidays(warehouse))
+    forecast = predict(usable_models(curves), range(1, config.horizon + 1), config.forecast_bounds, chain_holidays(warehouse))
     return by_sku(forecast).select("sku", "step", "ds", "trend", "yearly", "holidays", "yhat")
 
 
 def curve_next_year_bands(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Next year's weekly forecasts from the stored curves, each with a nominal 80% band."""
     warehouse = Warehouse(spark, source)
-    forecast = forecast_next_year(warehouse.curves().where(is_usable()), config, chain_holidays(warehouse))
+    forecast = forecast_next_year(usable_models(warehouse.curves()), config, chain_holidays(warehouse))
     return by_sku(forecast).select("sku", "week_no", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
@@ -53,5 +53,5 @@ def _after_last_week(warehouse: Warehouse, config: ForecastConfig) -> tuple[Data
     reaching = curves.where(F.col("last_ds").between(calendar.all_weeks.first - length, calendar.last_day))
     earliest, latest = (day or calendar.last_day for day in reaching.agg(F.min("last_ds"), F.max("last_ds")).first())
     steps = range(1, history.holdout.count + 1)
-    forecast = predict(curves.where(is_usable()), steps, config.holdout_bounds, chain_holidays(warehouse))
+    forecast = predict(usable_models(curves), steps, config.holdout_bounds, chain_holidays(warehouse))
     return forecast, history.weekly(calendar.weeks_between(earliest + timedelta(weeks=1), latest + length))

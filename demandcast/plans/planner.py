@@ -119,4 +119,4 @@ def _lead_pairs(history: SalesHistory) -> DataFrame:
     last = history.holdout.last
     issues = history.warehouse.plan_issues().where(F.col("ds") <= last)
     first = issues.agg(F.min("ds")).first()[0] or last
-    return align_actuals(planner.issues_with_lead(issues), history.weekly(history.calendar.weeks_between(first, last)))
+    return planner.issues_with_actuals(issues, history.weekly(history.calendar.weeks_between(first, last)))

@@ -12,7 +12,7 @@ from demandcast.config import CLASS, DEFAULT, DEPT, ForecastConfig, Level
 from demandcast.jobs.forecast import refresh_forecast, resume_forecast, run_forecast
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.cleaning import training_status
-from demandcast.operators.reporting import year_total
+from demandcast.operators.reporting import append_reports, year_total
 from demandcast.operators.requests import explain_backlog
 from demandcast.plans.common import by_sku
 from demandcast.sources.report_files import backlog_path, write_backlog
@@ -59,7 +59,7 @@ def hierarchy_forecast_reports(
         run = run_forecast(warehouse, folder, replace(config, level=level))
         return run.report.select(F.lit(level.name).alias("level"), "*").withColumnRenamed("key", "code")
 
-    return report(CLASS).unionByName(report(DEPT))
+    return append_reports(report(CLASS), report(DEPT))
 
 
 def forecast_resume(

@@ -12,8 +12,9 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.operators import cleaning
 from demandcast.operators.features import training_features
 from demandcast.operators.prediction import future_grid
-from demandcast.operators.weekly import can_broadcast, densify_weeks, level_totals, split_train_holdout
+from demandcast.operators.weekly import densify_weeks, level_totals, split_train_holdout
 from demandcast.plans.common import by_sku
+from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.warehouse import Source
 
 # Two years that include the 53 weeks of fiscal 2015, so that the last week has no partner.

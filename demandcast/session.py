@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A packed series is few bytes for much work, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One forecast run compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs several JVM calls per expression.
@@ -20,7 +24,7 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or reuse a session; ``settings`` override the defaults. Without ``master``, that of ``spark-submit`` applies."""
     conf = SparkConf().setAppName("demandcast").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

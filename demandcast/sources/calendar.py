@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import FiscalWindow
-from demandcast.sources.workspace import collect_small
+from demandcast.sources.sizes import collect_small
 
-MAX_CALENDAR_WEEKS = 20_000
+MAX_CALENDAR_DAYS = 120_000
 
 
 @dataclass(frozen=True)
@@ -79,19 +79,19 @@ class FiscalCalendar:
     @classmethod
     def from_days(cls, days: DataFrame) -> FiscalCalendar:
         """Summarise a table with one row per day, which must form seven-day weeks without gaps."""
-        summary = days.groupBy("week_begin", "fiscal_week", "fiscal_period").agg(
-            F.min("date_key").alias("first_day"), F.max("date_key").alias("last_day"), F.count("*").alias("days")
-        )
-        rows = sorted(collect_small(summary, MAX_CALENDAR_WEEKS, "weeks in the fiscal calendar"))
+        columns = days.select("date_key", "week_begin", "fiscal_week", "fiscal_period")
+        rows = sorted(map(tuple, collect_small(columns, MAX_CALENDAR_DAYS, "days in the fiscal calendar")))
         if not rows:
             raise ValueError("the fiscal calendar is empty")
-        begins, fiscal_weeks, periods, first_days, last_days, day_counts = zip(*rows)
-        weeks = Weeks(begins[0], len(rows))
-        if list(begins) != weeks.starts() or sum(day_counts) != (last_days[-1] - first_days[0]).days + 1:
+        first_day, last_day = rows[0][0], rows[-1][0]
+        begins, fiscal_weeks, periods = zip(*sorted({row[1:] for row in rows}))
+        weeks = Weeks(begins[0], len(begins))
+        in_place = all((day - first_day).days == n and 0 <= (day - begin).days < 7 for n, (day, begin, *_) in enumerate(rows))
+        if not in_place or list(begins) != weeks.starts():
             raise ValueError("the fiscal calendar must have one row per day, in seven-day weeks without gaps")
         if list(fiscal_weeks) != sorted(set(fiscal_weeks)):
             raise ValueError("fiscal weeks must rise from each calendar week to the next")
-        return cls(first_days[0], last_days[-1], weeks, fiscal_weeks, periods)
+        return cls(first_day, last_day, weeks, fiscal_weeks, periods)
 
     def weeks(self, window: FiscalWindow) -> Weeks:
         """The calendar's weeks within a window of fiscal weeks."""

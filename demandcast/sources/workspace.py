@@ -1,4 +1,4 @@
-"""The shared folder that holds checkpoints and default outputs, and guards on the size of small tables."""
+"""The shared folder that holds checkpoints and default outputs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,16 +50,3 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
     matches = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob)
     return sorted(match.getPath().toString() for match in matches or [])
-
-
-def has_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` number ``limit`` or fewer. Counting stops as soon as they do not."""
-    return rows.limit(limit + 1).count() <= limit
-
-
-def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a lookup table whose size does not depend on the sales; an error if they exceed ``limit``."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return found

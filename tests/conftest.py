@@ -41,3 +41,17 @@ def awkward(spark, tmp_path_factory):
 def tables(request):
     """Each of the two warehouses in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -7,7 +7,6 @@ import importlib.util
 
 import pytest
 
-from demandcast.operators import weekly
 from demandcast.plans import diagnostics, inputs, series
 from demandcast.plans.catalog import all_plans
 from tests.support import assert_same
@@ -36,6 +35,6 @@ def test_plan_agrees_with_its_sql(tables, plan):
         inputs.warehouse_extract,
     ],
 )
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(awkward, plan, monkeypatch):
-    monkeypatch.setattr(weekly, "MAX_BROADCAST_ITEMS", 3)
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(awkward, plan, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same(plan(awkward.spark, awkward.folder).toArrow(), awkward.sql(sql_of(plan)))
