@@ -11,9 +11,8 @@ from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.operators.cleaning import clean_training
 from demandcast.operators.hierarchy import lookup_labels
 from demandcast.operators.requests import keep_requested
-from demandcast.operators.weekly import assign_weeks, points, weekly_totals
+from demandcast.operators.weekly import Route, assign_weeks, points, weekly_totals
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.warehouse import Source, Warehouse
 
 
@@ -49,9 +48,9 @@ class SalesHistory:
         return self.calendar.weeks(self.config.holdout)
 
     @cached_property
-    def few_items(self) -> bool:
-        """Whether the items can be broadcast: a small catalogue, or a short list from a large one."""
-        return can_broadcast(self.items.drop("name"))
+    def route(self) -> Route:
+        """How sales meet their items. A short list from a large catalogue is broadcast like a small catalogue."""
+        return Route.for_items(self.items)
 
     def keys(self) -> DataFrame:
         """Each key once, sold or not."""
@@ -67,7 +66,7 @@ class SalesHistory:
 
     def weekly(self, weeks: Weeks | None = None) -> DataFrame:
         """Uncleaned totals for each key and week with a sales row, in ``weeks`` or in the whole calendar."""
-        return weekly_totals(self.sales(weeks), self.items, self.few_items)
+        return weekly_totals(self.sales(weeks), self.items, self.route)
 
     def demand(self) -> DataFrame:
         """``key, ds, y`` of the training weeks with positive sales, unlevelled."""

@@ -44,7 +44,7 @@ class WeeklySeriesTable:
         applied = self._table.batches()
         if str(batch_no) not in applied:
             dated = assign_weeks(sales, self._history.calendar)
-            totals = weekly_totals(dated, self._history.items, self._history.few_items, keep_stores=True)
+            totals = weekly_totals(dated, self._history.items, self._history.route, keep_stores=True)
             changes = totals.withColumnRenamed("key", "sku").withColumn("last_batch", F.lit(batch_no))
             if applied:
                 earliest = dated.agg(F.min("ds")).first()[0]

@@ -19,9 +19,9 @@ from demandcast.sources.workspace import checkpoint, list_paths, write_table
 _SALES_ROWS_PER_SALT = 2_000_000
 
 
-def _with_item_columns(sales: DataFrame, items: DataFrame, broadcast: bool, how: str) -> DataFrame:
+def _with_item_columns(sales: DataFrame, items: DataFrame, how: str) -> DataFrame:
     """Join items to sales rows that must stay whole, and so cannot be merged before the join."""
-    if broadcast:
+    if can_broadcast(items):
         return sales.join(F.broadcast(items), "item_key", how)
     return salted_lookup(sales, items, "item_key", sales.columns, how, _SALES_ROWS_PER_SALT)
 
@@ -32,7 +32,7 @@ def extract_sales(history: SalesHistory, weeks: Weeks, path: str) -> DataFrame:
     A rerun replaces these weeks, including any that no longer have rows, and leaves other weeks alone.
     """
     warehouse, spark = history.warehouse, history.warehouse.spark
-    matched = _with_item_columns(history.sales(weeks), history.items.drop("name"), history.few_items, "inner")
+    matched = _with_item_columns(history.sales(weeks), history.items.drop("name"), "inner")
     rows = matched.select(
         *warehouse.sales().columns,
         F.col("key").alias(history.config.level.code_column),
@@ -71,7 +71,7 @@ def validate_sales(warehouse: Warehouse, path: str) -> DataFrame:
         .when(F.col("store_id").isNull(), "no_store")
         .otherwise("ok")
     )
-    checked = _with_item_columns(sales, items, can_broadcast(items), "left").select(
+    checked = _with_item_columns(sales, items, "left").select(
         *sales.columns,
         F.coalesce(unusable, usable).alias("status"),
         F.when(unusable.isNull(), "accepted").otherwise("quarantined").alias("outcome"),

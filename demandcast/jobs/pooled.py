@@ -7,6 +7,7 @@ enough weeks support them. The model is a folder with one table per term, so it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -33,9 +34,11 @@ class Term(NamedTuple):
     prior_weeks: float
 
 
-TERMS = (
-    Term("holiday", {"holidays": "array<string>"}, 50),
+BROAD_TERMS = (
+    Term("holiday", {"holidays": "string"}, 50),
     Term("dept_week", {"dept_code": "bigint", "week_no": "int"}, 20),
+)
+NARROW_TERMS = (
     Term("class_period", {"class_code": "bigint", "period": "int"}, 10),
     Term("sku_period", {"key": "bigint", "period": "int"}, 8),
 )
@@ -43,7 +46,8 @@ TERMS = (
 LEVEL_HALF_LIFE = 20
 LEVEL_PRIOR_WEEKS = 3
 
-_LEVELS = {"key": "bigint", "class_code": "bigint", "dept_code": "bigint", "last_sold": "date", "log_level": "double"}
+_SKU = {"key": "bigint", "class_code": "bigint", "dept_code": "bigint"}
+_LEVELS = _SKU | {"last_sold": "date", "log_level": "double"}
 
 
 class PooledModel:
@@ -55,23 +59,31 @@ class PooledModel:
         self._holidays = HolidayLookup.by_week(all_holidays(warehouse), warehouse.calendar.all_weeks)
 
     def train(self, history: SalesHistory) -> None:
-        """Learn from every positive week up to the end of training, and replace the stored model."""
-        weeks = history.calendar.all_weeks.through(history.train)
+        """Learn from every positive week up to the end of training, and replace the stored model.
+
+        Weeks are summed into the coarsest cells that a group of terms can tell apart, so they are read only twice.
+        """
+        weeks, residual = history.calendar.all_weeks.through(history.train), F.col("residual")
         log_mean = F.avg(F.log("y")).over(Window.partitionBy("key"))
         centred = history.weekly(weeks).where(F.col("y") > 0).withColumn("log_mean", log_mean)
         residuals = centred.select("key", "ds", "log_mean", (F.log("y") - F.col("log_mean")).alias("residual"))
-        rows = self._with_seasons(checkpoint(residuals.join(sku_parents(self._warehouse.table("item_master")), "key")))
-        for term in TERMS:
-            effect = F.sum("residual") / (F.count("*") + term.prior_weeks)
-            write_table(rows.groupBy(*term.by).agg(effect.alias("effect")).dropna(), f"{self._folder}/{term.name}")
-            rows = self._with_effect(rows, term, "residual", sign=-1)
-
-        weight = F.pow(0.5, F.datediff(F.lit(weeks.last), "ds") / (7 * LEVEL_HALF_LIFE))
-        drift = F.sum(weight * F.col("residual")) / (F.sum(weight) + LEVEL_PRIOR_WEEKS)
-        levels = rows.groupBy("key", "class_code", "dept_code").agg(
-            F.max("ds").alias("last_sold"), (F.max("log_mean") + drift).alias("log_level")
+        rows = checkpoint(residuals.join(sku_parents(self._warehouse.table("item_master")), "key"))
+        sums = [F.count("*").alias("weeks"), F.sum(residual).alias("residual")]
+        self._fit(self._with_seasons(checkpoint(rows.groupBy("dept_code", "ds").agg(*sums))), BROAD_TERMS)
+
+        rest = self._with_effects(self._with_seasons(rows), BROAD_TERMS).withColumn("residual", residual - F.col("explained"))
+        recency = F.pow(0.5, F.datediff(F.lit(weeks.last), "ds") / (7 * LEVEL_HALF_LIFE))
+        cells = rest.groupBy(*_SKU, "period").agg(
+            *sums,
+            F.sum(recency).alias("recent_weeks"),
+            F.sum(recency * residual).alias("recent_residual"),
+            F.max("log_mean").alias("log_mean"),
+            F.max("ds").alias("last_sold"),
         )
-        write_table(levels, f"{self._folder}/sku_level")
+        unexplained = F.sum(F.col("recent_residual") - F.col("recent_weeks") * F.col("explained"))
+        log_level = F.max("log_mean") + unexplained / (F.sum("recent_weeks") + LEVEL_PRIOR_WEEKS)
+        skus = self._fit(checkpoint(cells), NARROW_TERMS).groupBy(*_SKU)
+        write_table(skus.agg(F.max("last_sold").alias("last_sold"), log_level.alias("log_level")), f"{self._folder}/sku_level")
 
     def predict(self, entries: DataFrame, weeks: Weeks, sold_in: Weeks) -> DataFrame:
         """``key, ds, yhat`` for ``weeks``, given that the SKU sells in them; reads no sales.
@@ -81,20 +93,32 @@ class PooledModel:
         levels = keep_requested(self._read("sku_level", _LEVELS).where(sold_in.contains(F.col("last_sold"))), entries)
         grid = levels.withColumn("week_index", each_index(weeks.count))
         rows = self._with_seasons(grid.withColumn("ds", weeks.start(F.col("week_index"))))
-        for term in TERMS:
-            rows = self._with_effect(rows, term, "log_level", sign=1)
-        return rows.select("key", "ds", F.exp("log_level").alias("yhat"))
+        explained = self._with_effects(rows, BROAD_TERMS + NARROW_TERMS)
+        return explained.select("key", "ds", F.exp(F.col("log_level") + F.col("explained")).alias("yhat"))
+
+    def _fit(self, cells: DataFrame, terms: Sequence[Term]) -> DataFrame:
+        """Fit and store each term in turn from cells of summed ``weeks`` and ``residual``, and add what they explain."""
+        for fitted, term in enumerate(terms):
+            effect = F.sum(F.col("residual") - F.col("weeks") * F.col("explained")) / (F.sum("weeks") + term.prior_weeks)
+            effects = self._with_effects(cells, terms[:fitted]).groupBy(*term.by).agg(effect.alias("effect"))
+            write_table(effects.dropna(), f"{self._folder}/{term.name}")
+        return self._with_effects(cells, terms)
 
     def _with_seasons(self, rows: DataFrame) -> DataFrame:
         calendar, ds = self._warehouse.calendar, F.col("ds")
-        return rows.withColumns(
-            {"week_no": calendar.week_number(ds), "period": calendar.fiscal_period(ds) % 100, "holidays": self._holidays.names_on(ds)}
-        )
+        holidays = F.array_join(self._holidays.names_on(ds), " + ")
+        return rows.withColumns({"week_no": calendar.week_number(ds), "period": calendar.fiscal_period(ds) % 100, "holidays": holidays})
+
+    def _with_effects(self, rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+        """Add ``explained``, the sum of the terms' stored effects.
 
-    def _with_effect(self, rows: DataFrame, term: Term, column: str, sign: int) -> DataFrame:
-        # The effects are files of known size: Spark broadcasts small ones and splits skewed joins with large ones.
-        joined = rows.join(self._read(term.name, {**term.by, "effect": "double"}), list(term.by), "left")
-        return joined.withColumn(column, F.col(column) + sign * zero_if_missing(F.col("effect"))).drop("effect")
+        The effects are files of known size, so Spark broadcasts small ones and splits skewed joins with large ones.
+        """
+        rows = rows.withColumn("explained", F.lit(0.0))
+        for term in terms:
+            joined = rows.join(self._read(term.name, {**term.by, "effect": "double"}), list(term.by), "left")
+            rows = joined.withColumn("explained", F.col("explained") + zero_if_missing(F.col("effect"))).drop("effect")
+        return rows
 
     def _read(self, table: str, columns: Columns) -> DataFrame:
         return self._warehouse.spark.read.schema(ddl(columns)).parquet(f"{self._folder}/{table}")

@@ -11,7 +11,7 @@ from demandcast.functions.arrays import array_total
 from demandcast.functions.errors import absolute_error, comparable
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.baselines import same_fiscal_week, smooth_exponentially, whole_years_earlier, with_naive_inputs
-from demandcast.operators.fitting import MODEL_COLUMNS, fit_models
+from demandcast.operators.fitting import MODEL_COLUMNS, fit_variants
 from demandcast.sources.workspace import checkpoint
 
 FLEXIBILITIES = {"low": 0.005, "default": 0.05, "high": 0.5}
@@ -27,20 +27,19 @@ def search_flexibility(
     A trial has the total ``bend`` of its trend, its holdout predictions ``yhat`` and their ``mae``. The lowest
     error is ``chosen``, and ties go to the stiffer trend.
     """
-    settings = F.create_map(*(F.lit(part) for setting in flexibilities.items() for part in setting))
-    variants = forecaster.packed().select("*", F.explode(settings).alias("flexibility", "prior_scale"))
-    fitted = fit_models(variants, forecaster.train, forecaster.holidays, F.col("prior_scale"))
+    fitted = fit_variants(forecaster.packed(), forecaster.train, forecaster.holidays, flexibilities)
     bend = array_total("changepoints", lambda change: F.abs(change["delta"]))
-    models = checkpoint(fitted.select(*MODEL_COLUMNS, "flexibility", "prior_scale", bend.alias("bend")))
+    models = checkpoint(fitted.select(*MODEL_COLUMNS, "flexibility", bend.alias("bend")))
 
-    trial = ["key", "flexibility", "prior_scale", "bend"]
+    trial = ["key", "flexibility", "bend"]
     paired = forecaster.with_actuals(forecaster.predict_holdout(models).select(*trial, "ds", "yhat"))
     weeks = F.sort_array(F.collect_list(F.struct("ds", "yhat", absolute_error().alias("error"))))
     # Summing in week order gives equal predictions exactly equal errors, so that the tie rule decides.
     mae = array_total("weeks", lambda week: week["error"]) / F.size("weeks")
     scored = paired.groupBy(*trial).agg(weeks.alias("weeks")).select(*trial, "weeks.yhat", mae.alias("mae"))
-    chosen = F.row_number().over(Window.partitionBy("key").orderBy("mae", "prior_scale")) == 1
-    trials = checkpoint(scored.withColumn("chosen", chosen).drop("prior_scale"))
+    stiffest_first = F.array_position(F.lit(sorted(flexibilities, key=flexibilities.get)), F.col("flexibility"))
+    chosen = F.row_number().over(Window.partitionBy("key").orderBy("mae", stiffest_first)) == 1
+    trials = checkpoint(scored.withColumn("chosen", chosen))
     return trials, models.join(trials.where("chosen"), ["key", "flexibility"], "left_semi").select(*MODEL_COLUMNS, "flexibility")
 
 

@@ -17,6 +17,7 @@ whichever others are fitted beside it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +51,6 @@ class _Stack(NamedTuple):
     y: np.ndarray
     height: np.ndarray
     n_obs: np.ndarray
-    bend_cost: np.ndarray
     trend_basis: np.ndarray
     season_rotation: np.ndarray
     season_norms: np.ndarray
@@ -67,8 +67,10 @@ class _Point(NamedTuple):
     loss: np.ndarray
 
 
-def fit_curves(t: np.ndarray, y: np.ndarray, height: np.ndarray, flexibility: np.ndarray, design: np.ndarray) -> Fit:
-    """Fit each row of ``y`` (series x weeks, NaN where missing) at the scaled times ``t``.
+def fit_curves(
+    t: np.ndarray, y: np.ndarray, height: np.ndarray, design: np.ndarray, flexibilities: Sequence[float]
+) -> list[Fit]:
+    """Fit each row of ``y`` (series x weeks, NaN where missing) at the scaled times ``t``, once per flexibility.
 
     ``height`` is each series' scaled distance from floor to cap, and ``design`` (terms x weeks) holds
     the yearly waves and holiday indicators of the window.
@@ -83,19 +85,23 @@ def fit_curves(t: np.ndarray, y: np.ndarray, height: np.ndarray, flexibility: np
     # Rotating the seasonal terms to orthogonal ones turns every later ridge solve into a division.
     terms = design * seen[:, None, :]
     norms, rotation = np.linalg.eigh(terms @ terms.mT)
-    stack = _Stack(seen, y, height[:, None] * seen, n_obs, 1 / flexibility, trend_basis, rotation, norms.clip(0))
+    stack = _Stack(seen, y, height[:, None] * seen, n_obs, trend_basis, rotation, norms.clip(0))
 
     # Straight lines come first. The prior on m walls off k = 0, so a rising and a falling one are tried.
     share = np.clip(y.sum(axis=1) / n_obs / height, 0.01, 0.99)
     twice = np.repeat(np.arange(len(y)), 2)
     starts = np.column_stack([np.tile([0.2, -0.2], len(y)), np.log(share / (1 - share))[twice]])
-    lines = _descend(_rows(stack._replace(trend_basis=trend_basis[:, :2]), twice), design, starts, np.ones(len(twice)))
+    straight = _rows(stack._replace(trend_basis=trend_basis[:, :2]), twice)
+    lines = _descend(straight, design, 0.0, starts, np.ones(len(twice)))
     line = _rows(lines, 2 * np.arange(len(y)) + lines.loss.reshape(-1, 2).argmin(axis=1))
-    best = _descend(stack, design, np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)]), line.sigma)
 
-    k, offset, delta = best.theta[:, 0], best.theta[:, 1], best.theta[:, 2:]
-    beta = np.where(terms.any(axis=2), np.matvec(rotation, best.weights), 0.0)
-    return Fit(k, -offset / k, best.sigma, count, s, delta, beta)
+    def bent(flexibility: float) -> Fit:
+        best = _descend(stack, design, 1 / flexibility, np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)]), line.sigma)
+        k, offset, delta = best.theta[:, 0], best.theta[:, 1], best.theta[:, 2:]
+        beta = np.where(terms.any(axis=2), np.matvec(rotation, best.weights), 0.0)
+        return Fit(k, -offset / k, best.sigma, count, s, delta, beta)
+
+    return [bent(flexibility) for flexibility in flexibilities]
 
 
 def _place_changepoints(t: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,13 +115,14 @@ def _place_changepoints(t: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np
     return count, np.where(used, np.take_along_axis(observed_times, rank, axis=1), np.inf)
 
 
-def _descend(stack: _Stack, design: np.ndarray, theta: np.ndarray, sigma: np.ndarray) -> _Point:
+def _descend(stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndarray, sigma: np.ndarray) -> _Point:
     """Take Gauss-Newton steps, shortened after one fails to lower the loss. Each series stops on its own."""
-    best = _evaluate(stack, design, theta, sigma)
+    best = _evaluate(stack, design, bend_cost, theta, sigma)
     moving, stride = np.arange(len(theta)), np.ones(len(theta))
     for _ in range(_MAX_STEPS):
         here = _rows(best, moving)
-        trial = _evaluate(stack, design, here.theta + stride[:, None] * _step(stack, design, here), here.sigma)
+        step = stride[:, None] * _step(stack, design, bend_cost, here)
+        trial = _evaluate(stack, design, bend_cost, here.theta + step, here.sigma)
         better = trial.loss < here.loss
         for kept, offered in zip(best, trial):
             kept[moving[better]] = offered[better]
@@ -129,7 +136,7 @@ def _descend(stack: _Stack, design: np.ndarray, theta: np.ndarray, sigma: np.nda
     return best
 
 
-def _evaluate(stack: _Stack, design: np.ndarray, theta: np.ndarray, sigma: np.ndarray) -> _Point:
+def _evaluate(stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndarray, sigma: np.ndarray) -> _Point:
     """Score a trend, after one update of sigma between two solves for the seasonal weights."""
     saturation = 0.5 + 0.5 * np.tanh(0.5 * np.vecmat(theta, stack.trend_basis))
     detrended = stack.y - stack.height * saturation
@@ -149,17 +156,17 @@ def _evaluate(stack: _Stack, design: np.ndarray, theta: np.ndarray, sigma: np.nd
         + rss / (2 * sigma**2)
         + 2 * sigma**2
         + (k**2 + m**2) / (2 * TREND_PRIOR_VARIANCE)
-        + np.abs(theta[:, 2:]).sum(axis=1) * stack.bend_cost
+        + np.abs(theta[:, 2:]).sum(axis=1) * bend_cost
         + (weights**2).sum(axis=1) / (2 * SEASON_PRIOR_VARIANCE)
     )
     return _Point(theta, sigma, saturation, weights, residual, loss)
 
 
-def _step(stack: _Stack, design: np.ndarray, point: _Point) -> np.ndarray:
+def _step(stack: _Stack, design: np.ndarray, bend_cost: float, point: _Point) -> np.ndarray:
     """One active-set step: move the line, the bends in use and the one unused bend that pays best."""
     gradient, curvature = _derivatives(stack, design, point)
     is_bend = np.arange(gradient.shape[1]) >= 2
-    cost = stack.bend_cost[:, None] * is_bend
+    cost = bend_cost * is_bend
     free = ~is_bend | (point.theta != 0)
     surplus = np.where(free, 0.0, np.abs(gradient) - cost)
     entering = (np.arange(len(is_bend)) == surplus.argmax(axis=1)[:, None]) & (surplus > 0)

@@ -6,7 +6,7 @@ are fitted many at a time, which avoids paying for one Python call per series.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.curves import DAYS_PER_YEAR, HARMONICS
 from demandcast.kernels.arrow_io import points_matrix, struct_lists
-from demandcast.kernels.curve_fit import fit_curves
+from demandcast.kernels.curve_fit import Fit, fit_curves
 from demandcast.operators.holidays import HolidayLookup
 from demandcast.operators.weekly import points
 from demandcast.sources.calendar import Weeks
@@ -46,14 +46,24 @@ def pack_series(series: DataFrame, weeks: Weeks, *extras: Column) -> DataFrame:
     )
 
 
-def fit_models(packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibility: float | Column) -> DataFrame:
+def fit_models(packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibility: float) -> DataFrame:
     """Add the parameters of a saturating trend with yearly and holiday effects to each packed series.
 
     A model depends on its own series alone. It lists every holiday, with an effect of 0 for those that
     fell in none of its observed weeks. Select ``MODEL_COLUMNS`` for what prediction needs.
     """
-    fit = _fitter(weeks, holidays)("points", "cap", "floor", "y_scale", F.lit(flexibility).cast("double"))
-    return packed.withColumn("fit", fit).select(*packed.columns, "fit.*")
+    fits = _fits(weeks, holidays, {"only": flexibility})
+    return packed.withColumn("fits", fits).select(*packed.columns, "fits.only.*")
+
+
+def fit_variants(
+    packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, float]
+) -> DataFrame:
+    """Like :func:`fit_models`, with one row per series and named ``flexibility``. The variants share most of the work."""
+    variants = F.create_map(*(part for name in flexibilities for part in (F.lit(name), F.col("fits")[name])))
+    fitted = packed.withColumn("fits", _fits(weeks, holidays, flexibilities))
+    rows = fitted.select(*packed.columns, F.explode(variants).alias("flexibility", "fit"))
+    return rows.select(*packed.columns, "flexibility", "fit.*")
 
 
 def _design(weeks: Weeks, holidays: HolidayLookup) -> np.ndarray:
@@ -65,19 +75,13 @@ def _design(weeks: Weeks, holidays: HolidayLookup) -> np.ndarray:
     return np.array(waves + indicators, dtype=float)
 
 
-def _fitter(weeks: Weeks, holidays: HolidayLookup) -> Callable[..., Column]:
+def _fits(weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, float]) -> Column:
+    """A struct with one set of fitted parameters per named flexibility."""
     design, names, week_count = _design(weeks, holidays), np.array(holidays.names, dtype=str), weeks.count
     in_window = design.any(axis=1)
 
-    def fit_stack(series: pa.Array, *columns: pa.Array) -> pa.StructArray:
-        cap, floor, y_scale, flexibility = (column.to_numpy() for column in columns)
-        y = points_matrix(series, week_count)
-        seen_at = np.where(np.isnan(y), np.nan, np.arange(week_count))
-        first, last = np.nanmin(seen_at, axis=1, keepdims=True), np.nanmax(seen_at, axis=1, keepdims=True)
-        t = (np.arange(week_count) - first) / (last - first)
-        scale = np.where(y_scale > 0, y_scale, 1.0)
-        fit = fit_curves(t, (y - floor[:, None]) / scale[:, None], (cap - floor) / scale, flexibility, design[in_window])
-        beta = np.zeros((len(y), len(design)))
+    def as_struct(fit: Fit) -> pa.StructArray:
+        beta = np.zeros((len(fit.beta), len(design)))
         beta[:, in_window] = fit.beta
         waves, kappa = np.hsplit(beta, [2 * HARMONICS])
         lists = [
@@ -87,9 +91,20 @@ def _fitter(weeks: Weeks, holidays: HolidayLookup) -> Callable[..., Column]:
         ]
         return pa.StructArray.from_arrays([*map(pa.array, (fit.k, fit.m, fit.sigma)), *lists], names=_FITTED)
 
-    @F.arrow_udf(ddl({name: TABLES["demand_curves"][name] for name in _FITTED}))
+    def fit_stack(series: pa.Array, *scales: pa.Array) -> pa.StructArray:
+        first, span, floor, y_scale, height = (column.to_numpy()[:, None] for column in scales)
+        t, y = (np.arange(week_count) - first) / span, (points_matrix(series, week_count) - floor) / y_scale
+        fits = fit_curves(t, y, height[:, 0], design[in_window], list(flexibilities.values()))
+        return pa.StructArray.from_arrays([as_struct(fit) for fit in fits], names=list(flexibilities))
+
+    parameters = f"struct<{ddl({name: TABLES['demand_curves'][name] for name in _FITTED})}>"
+
+    @F.arrow_udf(ddl(dict.fromkeys(flexibilities, parameters)))
     def fit_batch(*columns: pa.Array) -> pa.Array:
         starts = range(0, len(columns[0]), _SERIES_PER_STACK)
         return pa.concat_arrays([fit_stack(*(c.slice(start, _SERIES_PER_STACK) for c in columns)) for start in starts])
 
-    return fit_batch
+    # A series that lies flat on its floor has no scale of its own.
+    y_scale = F.when(F.col("y_scale") > 0, F.col("y_scale")).otherwise(1.0)
+    height = (F.col("cap") - F.col("floor")) / y_scale
+    return fit_batch("points", weeks.index(F.col("t0")), F.col("span_days") / 7, "floor", y_scale, height)

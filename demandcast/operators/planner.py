@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.errors import absolute_error, weighted_error
+from demandcast.functions.errors import absolute_error, comparable, weighted_error
 from demandcast.functions.rates import zero_if_missing
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 

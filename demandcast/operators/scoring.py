@@ -12,7 +12,7 @@ from demandcast.functions.rates import zero_if_missing
 def align_actuals(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
     """Add the uncleaned actual ``y`` to each forecast week. A week without sales really sold 0.
 
-    A key's actuals travel as one map, so both sides join under the partitioning by key that they already have.
+    A key's actuals join as one map, under the partitioning by key that weekly totals already have.
     """
     actuals = weekly.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("actuals"))
     paired = forecast.join(actuals, "key", "left")

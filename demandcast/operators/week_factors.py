@@ -12,10 +12,12 @@ from demandcast.kernels.arrow_io import points_matrix
 from demandcast.kernels.balancing import MAX_SWEEPS, improve, moments, solve
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.workspace import checkpoint
+from demandcast.sources.workspace import checkpoint, output_folder, write_table
 
 SERIES_PER_BLOCK = 20_000
 
+_STATE = "class_code bigint, blocks bigint, factors array<double>, solved boolean"
+
 
 def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_PER_BLOCK) -> DataFrame:
     """``key, ds, class_code, y, level, week_factor, fitted`` from positive series ``key, class_code, points``.
@@ -75,10 +77,11 @@ def _solve_in_blocks(series: DataFrame, classes: DataFrame, week_count: int) ->
         if not row["solved"]:
             summed = cells.sort_by("cell")["value"].to_numpy().reshape(-1, week_count)
             row["factors"], row["solved"] = improve(np.array(row["factors"]), summed, row["sweep"])
-        return pa.Table.from_pylist([row], current.schema)
+        return pa.Table.from_pylist([row]).drop_columns("sweep")
 
     members = series.select("class_code", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block"), "points")
-    state = checkpoint(classes.withColumns({"factors": F.array_repeat(F.lit(1.0), week_count), "solved": F.lit(False)}))
+    state = classes.withColumns({"factors": F.array_repeat(F.lit(1.0), week_count), "solved": F.lit(False)})
+    scratch = output_folder(series.sparkSession, None)
     for sweep in range(MAX_SWEEPS):
         unsolved = state.where(~F.col("solved"))
         if unsolved.isEmpty():
@@ -89,5 +92,6 @@ def _solve_in_blocks(series: DataFrame, classes: DataFrame, week_count: int) ->
         summed = cells.groupBy("class_code", "cell").agg(F.sum("value").alias("value"))
         current = state.withColumn("sweep", F.lit(sweep))
         by_class = summed.groupBy("class_code").cogroup(current.groupBy("class_code"))
-        state = checkpoint(by_class.applyInArrow(improve_class, current.schema))
+        # A checkpoint would keep the optimiser's size estimate, which squares on every sweep until planning stalls.
+        state = write_table(by_class.applyInArrow(improve_class, _STATE), f"{scratch}/sweep-{sweep}")
     raise ArithmeticError(f"week factors did not settle in {MAX_SWEEPS} sweeps")

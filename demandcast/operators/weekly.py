@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,10 @@ from demandcast.functions.rates import units_per_store, zero_if_missing
 from demandcast.functions.store_sets import selling_stores, store_bit, store_block
 from demandcast.operators.hierarchy import stack_levels
 from demandcast.sources.calendar import FiscalCalendar, Weeks
+from demandcast.sources.sizes import can_broadcast
+
+# With no more items than this, a key's item totals are as safe in one task as its own totals.
+FEW_ITEMS_PER_KEY = 50
 
 
 class Tally(NamedTuple):
@@ -41,29 +46,57 @@ def _merged(tallies: Mapping[str, Tally]) -> list[Column]:
     return [tally.merge(name).alias(name) for name, tally in tallies.items()]
 
 
-def join_items(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], broadcast: bool) -> DataFrame:
-    """Tallies by ``ds`` and ``store_block``, with their item's columns. Sales of other items drop out.
+class Route(Enum):
+    """How sales rows find their key. Every route gives the same totals; the earlier ones shuffle less."""
 
-    Set ``broadcast`` only after :func:`~demandcast.sources.sizes.can_broadcast`. Otherwise rows are merged per item, week and
-    store block before the join, which leaves a best seller no larger than any other item.
-    """
+    # The items are sent to the sales.
+    BROADCAST = auto()
+    # Sales are merged per item before the join, and go straight on to their key's task.
+    PER_ITEM = auto()
+    # They are merged once more after the join, since one key may hold a large share of all items.
+    PER_ITEM_AND_KEY = auto()
+
+    @classmethod
+    def for_items(cls, items: DataFrame) -> Route:
+        """The cheapest route that is safe for ``item_key, key``."""
+        if can_broadcast(items.select("item_key", "key")):
+            return cls.BROADCAST
+        crowded = items.groupBy("key").count().where(F.col("count") > FEW_ITEMS_PER_KEY)
+        return cls.PER_ITEM if crowded.isEmpty() else cls.PER_ITEM_AND_KEY
+
+
+def _contributions(sales: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
     values = [tally.value.alias(name) for name, tally in tallies.items()]
-    rows = sales.select("item_key", "ds", store_block(F.col("store_id")).alias("store_block"), *values)
-    if broadcast:
-        return rows.join(F.broadcast(items), "item_key")
-    return rows.groupBy("item_key", "ds", "store_block").agg(*_merged(tallies)).join(items, "item_key")
+    return sales.select("item_key", "ds", store_block(F.col("store_id")).alias("store_block"), *values)
 
 
-def store_blocks(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], broadcast: bool) -> DataFrame:
-    """One row of tallies per key, week and store block.
+def join_items(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
+    """Tallies per item, week and store block, with the item's columns. Sales of other items drop out.
 
-    The result is partitioned by key, so weekly totals, cleaning and fitting follow without a further shuffle.
+    Merging before the join leaves a best seller no larger than any other item that sells everywhere.
     """
-    keyed = join_items(sales, items.select("item_key", "key"), tallies, broadcast)
-    return keyed.groupBy("key", "ds", "store_block").agg(*_merged(tallies)).repartition("key")
+    per_item = _contributions(sales, tallies).groupBy("item_key", "ds", "store_block").agg(*_merged(tallies))
+    return per_item.join(items, "item_key")
+
 
+def store_blocks(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], route: Route) -> DataFrame:
+    """One row of tallies per key, week and store block.
 
-def weekly_totals(sales: DataFrame, items: DataFrame, broadcast: bool = False, keep_stores: bool = False) -> DataFrame:
+    The result is partitioned by key, so weekly totals, cleaning and fitting follow without a further shuffle.
+    """
+    keys, block = items.select("item_key", "key"), ["key", "ds", "store_block"]
+    if route is Route.BROADCAST:
+        keyed = _contributions(sales, tallies).join(F.broadcast(keys), "item_key")
+    else:
+        keyed = join_items(sales, keys, tallies)
+    if route is Route.PER_ITEM:
+        return keyed.repartition("key").groupBy(*block).agg(*_merged(tallies))
+    return keyed.groupBy(*block).agg(*_merged(tallies)).repartition("key")
+
+
+def weekly_totals(
+    sales: DataFrame, items: DataFrame, route: Route = Route.PER_ITEM_AND_KEY, keep_stores: bool = False
+) -> DataFrame:
     """``key, ds, sales_rows, units, stores, y`` for every key and week that has a sales row.
 
     Repeated rows all count. A store counts whatever it sold, and rows without a store still add their
@@ -76,18 +109,18 @@ def weekly_totals(sales: DataFrame, items: DataFrame, broadcast: bool = False, k
     ]
     if keep_stores:
         totals.append(F.map_from_entries(F.collect_list(F.struct("store_block", "store_mask"))).alias("store_set"))
-    weekly = store_blocks(sales, items, sales_tallies(), broadcast).groupBy("key", "ds").agg(*totals)
+    weekly = store_blocks(sales, items, sales_tallies(), route).groupBy("key", "ds").agg(*totals)
     return weekly.withColumn("y", units_per_store(F.col("units"), F.col("stores")))
 
 
-def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level], broadcast: bool = False) -> DataFrame:
+def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """``level, code, ds, units, stores, skus, y`` for several hierarchy levels, from one pass over the sales.
 
     Stores cannot be added up from SKUs, since one store sells many of them. Each level is therefore
     grouped twice from the same rows, by store block and by SKU, and counts its own stores.
     """
     codes = items.select("item_key", "sku", *(level.code_column for level in levels))
-    rows = stack_levels(join_items(sales, codes, sales_tallies(), broadcast), levels)
+    rows = stack_levels(join_items(sales, codes, sales_tallies()), levels)
     week = ["level", "code", "ds"]
     members = rows.groupingSets([[*week, "store_block"], [*week, "sku"]], *week, "store_block", "sku")
     is_block = F.col("store_block").isNotNull()
@@ -102,7 +135,9 @@ def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level], br
     return totals.withColumn("y", units_per_store(F.col("units"), F.col("stores")))
 
 
-def restated_weeks(sales: DataFrame, items: DataFrame, close_after_days: int, broadcast: bool = False) -> DataFrame:
+def restated_weeks(
+    sales: DataFrame, items: DataFrame, close_after_days: int, route: Route = Route.PER_ITEM_AND_KEY
+) -> DataFrame:
     """The weeks that received rows after closing, with their ``closed_y`` then and their ``final_y`` now."""
     load_date = F.col("loaded_at").cast("date")
     late = load_date >= F.date_add("ds", close_after_days)
@@ -113,7 +148,7 @@ def restated_weeks(sales: DataFrame, items: DataFrame, close_after_days: int, br
         "closed_units": Tally(F.when(~late, tallies["units"].value), F.sum),
         "closed_mask": Tally(F.when(~late, tallies["store_mask"].value), F.bit_or),
     }
-    weeks = store_blocks(sales, items, tallies, broadcast).groupBy("key", "ds")
+    weeks = store_blocks(sales, items, tallies, route).groupBy("key", "ds")
     return weeks.agg(
         F.sum("late_rows").alias("late_rows"),
         F.max("load_date").alias("last_load_date"),

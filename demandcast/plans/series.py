@@ -14,7 +14,6 @@ from demandcast.operators.features import training_features
 from demandcast.operators.prediction import future_grid
 from demandcast.operators.weekly import densify_weeks, level_totals, split_train_holdout
 from demandcast.plans.common import by_sku
-from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.warehouse import Source
 
 # Two years that include the 53 weeks of fiscal 2015, so that the last week has no partner.
@@ -32,8 +31,7 @@ def weekly_units_per_store(spark: SparkSession, source: Source) -> DataFrame:
 def hierarchy_weekly_series(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly units per selling store for every class and department, each counting its own stores."""
     history = SalesHistory.of_catalogue(spark, source)
-    items = history.warehouse.table("item_master")
-    return level_totals(history.sales(), items, [CLASS, DEPT], can_broadcast(items))
+    return level_totals(history.sales(), history.warehouse.table("item_master"), [CLASS, DEPT])
 
 
 def requested_dense_series(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:

@@ -70,9 +70,7 @@ class JdbcSource:
         if weeks is not None:
             low, high = weeks.first, weeks.last_day + timedelta(days=1)
         elif columns[split_on] == "bigint":
-            name = self.table_names.get(table, table)
-            extremes = f"(SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {name}) extremes"
-            low, high = self._reader(spark, extremes).load().first()
+            low, high = self._extremes(spark, table, split_on)
         if low is not None:
             reader = reader.options(
                 partitionColumn=split_on, lowerBound=str(low), upperBound=str(high), numPartitions=self.connections
@@ -84,6 +82,13 @@ class JdbcSource:
         stored = self._reader(spark, table).load().dtypes
         return {name.lower(): (kind, *_WIDER_TYPES.get(kind.split("(")[0], ())) for name, kind in stored}
 
+    def _extremes(self, spark: SparkSession, table: str, column: str) -> tuple[int | None, int | None]:
+        """A column's smallest and largest value, worked out by the database under its own spelling of the name."""
+        spellings = {name.lower(): name for name in self._reader(spark, table).load().columns}
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spellings.get(column, column))
+        query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.table_names.get(table, table)}"
+        return tuple(self._reader(spark, f"({query}) extremes").load().first())
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         return spark.read.format("jdbc").options(url=self.url, dbtable=self.table_names.get(table, table), **options)

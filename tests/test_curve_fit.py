@@ -26,7 +26,7 @@ def noise(scale, seed=0, size=104):
 
 def fit(series, flexibility=0.05):
     y = np.atleast_2d(series)
-    return fit_curves(np.tile(T, (len(y), 1)), y, np.full(len(y), HEIGHT), np.full(len(y), flexibility), DESIGN)
+    return fit_curves(np.tile(T, (len(y), 1)), y, np.full(len(y), HEIGHT), DESIGN, [flexibility])[0]
 
 
 def trend(found, row=0):
@@ -55,9 +55,10 @@ def test_a_yearly_wave_and_a_holiday_are_recovered():
 
 
 def test_a_change_of_growth_is_found_only_when_the_trend_may_bend():
-    y = HEIGHT * sigmoid(4 * (T - 0.3) - 8 * np.maximum(T - 0.5, 0)) + noise(0.005)
-    supple, stiff = fit(y, flexibility=0.5), fit(y, flexibility=1e-4)
-    assert supple.delta.sum() == pytest.approx(-8, abs=0.5)
+    true = HEIGHT * sigmoid(4 * (T - 0.3) - 8 * np.maximum(T - 0.5, 0))
+    supple, stiff = (fit(true + noise(0.005), flexibility) for flexibility in (0.5, 1e-4))
+    assert trend(supple) + supple.beta[0] @ DESIGN == pytest.approx(true, abs=0.01)
+    assert supple.s[0, supple.delta[0].argmin()] == pytest.approx(0.5, abs=0.02)
     assert not stiff.delta.any() and stiff.sigma[0] > 10 * supple.sigma[0]
 
 

@@ -7,6 +7,8 @@ import importlib.util
 
 import pytest
 
+from demandcast import SalesHistory
+from demandcast.operators import weekly
 from demandcast.plans import diagnostics, inputs, series
 from demandcast.plans.catalog import all_plans
 from tests.support import assert_same
@@ -38,3 +40,12 @@ def test_plan_agrees_with_its_sql(tables, plan):
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(awkward, plan, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same(plan(awkward.spark, awkward.folder).toArrow(), awkward.sql(sql_of(plan)))
+
+
+@pytest.mark.parametrize(("items_per_key", "route"), [(1, weekly.Route.PER_ITEM_AND_KEY), (2, weekly.Route.PER_ITEM)])
+def test_a_key_of_many_items_is_merged_before_it_reaches_one_task(awkward, set_conf, monkeypatch, items_per_key, route):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(weekly, "FEW_ITEMS_PER_KEY", items_per_key)
+    assert SalesHistory.of_catalogue(awkward.spark, awkward.folder).route is route
+    plan = series.weekly_units_per_store
+    assert_same(plan(awkward.spark, awkward.folder).toArrow(), awkward.sql(sql_of(plan)))

@@ -103,12 +103,12 @@ def test_only_the_training_days_and_four_columns_of_the_sales_are_read(awkward,
     assert plan.count("ReadSchema: struct<date_key:date,item_key:bigint,store_id:bigint,units:double>") == 1
 
 
-def test_cleaning_fitting_and_scoring_add_no_shuffle_to_the_weekly_totals(awkward, plan_of, set_conf):
+def test_cleaning_and_fitting_add_no_shuffle_and_scoring_moves_only_the_predictions(awkward, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     history = SalesHistory.of_requested(awkward.spark, awkward.folder)
     shuffles = plan_of(history.weekly(history.train)).count("Exchange")
     forecast, backtest = (plan_of(plan(awkward.spark, awkward.folder)) for plan in (forecasts.next_year_forecast, forecasts.holdout_backtest))
-    assert (forecast.count("Exchange"), backtest.count("Exchange")) == (shuffles, 2 * shuffles)
+    assert (forecast.count("Exchange"), backtest.count("Exchange")) == (shuffles, 2 * shuffles + 1)
     assert re.findall(r"\w+Python\b", backtest) == ["ArrowEvalPython"]
     assert "Broadcast" not in backtest
 
