@@ -1,9 +1,8 @@
-"""The terms of a demand curve.
+"""The terms of a demand curve, as Spark SQL over a row that holds a model's parameters.
 
-Each expression reads a row that holds a model's parameters, so that stored models predict in the JVM,
-without Python and without the sales. Spark interprets lambdas instead of compiling them, at about ten
-times the cost. The expressions that run once per week therefore use them only on rare rows, and
-leave the walks over a model's lists to :func:`per_model_terms`.
+Stored models thus predict in the JVM, without Python and without the sales. Spark interprets lambdas
+instead of compiling them, at about ten times the cost, so the walks over a model's lists happen once
+per model, and the weekly terms use lambdas only on the rare rows that need them.
 """
 
 from __future__ import annotations
@@ -11,76 +10,80 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandcast.functions.arrays import array_total
-
 HARMONICS = 10
 DAYS_PER_YEAR = 365.25
 # The standard normal quantile that leaves 10% in each tail.
 BAND_80 = 1.2816
 
+_YEAR_ANGLE = f"2D * pi() * unix_date(ds) / {DAYS_PER_YEAR}D"
 
-def _angle(harmonic: int | str) -> str:
-    return f"2 * pi() * ({harmonic}) * unix_date(ds) / {DAYS_PER_YEAR}D"
-
-
-def yearly_waves() -> Column:
-    """The sine and then the cosine of each yearly harmonic on the day ``ds``."""
-    return F.expr(f"array({', '.join(f'sin({_angle(r)}), cos({_angle(r)})' for r in range(1, HARMONICS + 1))})")
 
+def _columns(**expressions: str) -> dict[str, Column]:
+    return {name: F.expr(expression) for name, expression in expressions.items()}
 
-def scaled_time(ds: Column) -> Column:
-    """Time on the model's own axis: 0 at its first observed week and 1 at its last."""
-    return F.datediff(ds, "t0") / F.col("span_days")
 
+def _total(array: str, term: str) -> str:
+    """The sum of ``term`` over the elements ``x`` of an array that is usually empty."""
+    return f"if(size({array}) > 0, aggregate({array}, 0D, (total, x) -> total + {term}), 0D)"
 
-def per_model_terms(first_t: Column) -> dict[str, Column]:
-    """The columns that the weekly terms read, for predictions from scaled time ``first_t`` on.
-
-    Changes of growth rate up to then are folded into one line, and lists lose their entries without effect.
-    """
-    past = F.filter("changepoints", lambda bend: bend["s"] <= first_t)
-    total_bend = array_total("changepoints", lambda bend: F.abs(bend["delta"]))
-    return {
-        "past_slope": array_total(past, lambda bend: bend["delta"]),
-        "past_offset": array_total(past, lambda bend: bend["delta"] * bend["s"]),
-        "later_bends": F.filter("changepoints", lambda bend: (bend["delta"] != 0) & (bend["s"] > first_t)),
-        "bend_variance": 2 * total_bend**2 / F.greatest(F.size("changepoints"), F.lit(1)),
-        "live_effects": F.filter("holiday_effects", lambda effect: effect["kappa"] != 0),
-    }
 
+def yearly_waves() -> Column:
+    """The sine and then the cosine of each yearly harmonic on the day ``ds``."""
+    waves = (f"{wave}({r} * {_YEAR_ANGLE})" for r in range(1, HARMONICS + 1) for wave in ("sin", "cos"))
+    return F.expr(f"array({', '.join(waves)})")
 
-def saturation(t: Column) -> Column:
-    """How far the trend stands from floor (0) to cap (1) at scaled time ``t``."""
-    later = array_total("later_bends", lambda bend: bend["delta"] * F.greatest(t - bend["s"], F.lit(0.0)))
-    bends = F.col("past_slope") * t - F.col("past_offset") + F.when(F.size("later_bends") > 0, later).otherwise(0.0)
-    return 1 / (1 + F.exp(-(F.col("k") * (t - F.col("m")) + bends)))
 
+def model_terms(first_step: int) -> list[dict[str, Column]]:
+    """What predictions from ``first_step`` on need of each model, as successive groups of columns.
 
-def yearly_effect() -> Column:
-    """The sum of the model's yearly waves on the day ``ds``, in units per store, however many waves it has."""
+    Lists lose their entries without effect, and changes of growth rate before that step fold into one line.
+    """
+    return [
+        _columns(
+            first_t=f"(datediff(last_ds, t0) + 7 * {first_step}) / span_days",
+            bends="filter(changepoints, x -> x.delta != 0D)",
+            effects="filter(holiday_effects, x -> x.kappa != 0D)",
+        ),
+        _columns(
+            past_slope=_total("bends", "if(x.s <= first_t, x.delta, 0D)"),
+            past_offset=_total("bends", "if(x.s <= first_t, x.delta * x.s, 0D)"),
+            later_bends="filter(bends, x -> x.s > first_t)",
+            bend_variance=f"2D * pow({_total('bends', 'abs(x.delta)')}, 2D) / greatest(size(changepoints), 1)",
+        ),
+    ]
+
+
+def time_terms() -> dict[str, Column]:
+    """Where ``ds`` lies: ``t`` runs from 0 to 1 over a model's observed weeks, and ``angle`` with the year."""
+    return _columns(t="datediff(ds, t0) / span_days", angle=_YEAR_ANGLE)
+
+
+def week_terms() -> list[dict[str, Column]]:
+    """A week's prediction, as successive groups of columns.
+
+    Reads :func:`model_terms`, :func:`time_terms`, ``cap``, ``floor`` and ``holiday_names``. The band's ``margin``
+    adds observation noise to the spread that the trend gains if its growth rate keeps changing as often
+    and as much as it did in training.
+    """
 
     def wave(weights: str, harmonic: int | str) -> str:
-        return f"{weights}.a * sin({_angle(harmonic)}) + {weights}.b * cos({_angle(harmonic)})"
-
-    usual = [f"if(size(harmonics) >= {r}, {wave(f'harmonics[{r - 1}]', r)}, 0D)" for r in range(1, HARMONICS + 1)]
-    beyond = f"sequence({HARMONICS + 1}, size(harmonics))"
-    rest = f"aggregate({beyond}, 0D, (total, r) -> total + {wave('harmonics[r - 1]', 'r')})"
-    return F.expr(f"y_scale * ({' + '.join(usual)} + if(size(harmonics) > {HARMONICS}, {rest}, 0D))")
-
-
-def holiday_effect(names: Column) -> Column:
-    """The summed effect of the holidays in the array ``names``, in units per store."""
-    in_force = F.filter("live_effects", lambda effect: F.array_contains(names, effect["holiday"]))
-    total = F.col("y_scale") * array_total(in_force, lambda effect: effect["kappa"])
-    return F.when((F.size(names) > 0) & (F.size("live_effects") > 0), total).otherwise(0.0)
-
-
-def forecast_deviation(t: Column, share: Column) -> Column:
-    """The standard deviation of a week's sales around its forecast, where the trend's saturation is ``share``.
-
-    It adds observation noise to the spread that the trend gains if its growth rate keeps changing as
-    often and as much as it did in training.
-    """
-    sensitivity = (F.col("cap") - F.col("floor")) * share * (1 - share)
-    trend_variance = sensitivity**2 * F.col("bend_variance") * F.greatest(t - 1, F.lit(0.0)) ** 3 / 3
-    return F.sqrt(trend_variance + (F.col("y_scale") * F.col("sigma")) ** 2)
+        return f"{weights}.a * sin({harmonic} * angle) + {weights}.b * cos({harmonic} * angle)"
+
+    usual_waves = [f"coalesce({wave(f'get(harmonics, {r - 1})', r)}, 0D)" for r in range(1, HARMONICS + 1)]
+    further_waves = _total(f"sequence({HARMONICS + 1}, size(harmonics))", wave("harmonics[x - 1]", "x"))
+    later_bends = _total("later_bends", "x.delta * greatest(t - x.s, 0D)")
+    effects = _total("effects", "if(array_contains(holiday_names, x.holiday), x.kappa, 0D)")
+    sensitivity = "(cap - floor) * saturation * (1D - saturation)"
+    trend_variance = f"pow({sensitivity}, 2D) * bend_variance * pow(greatest(t - 1D, 0D), 3D) / 3D"
+    return [
+        _columns(
+            saturation=f"1D / (1D + exp(-(k * (t - m) + past_slope * t - past_offset + {later_bends})))",
+            yearly=f"y_scale * ({' + '.join(usual_waves)} + if(size(harmonics) > {HARMONICS}, {further_waves}, 0D))",
+            holidays=f"if(size(holiday_names) > 0, y_scale * {effects}, 0D)",
+        ),
+        _columns(
+            trend="floor + (cap - floor) * saturation",
+            yhat="floor + (cap - floor) * saturation + yearly + holidays",
+            margin=f"{BAND_80}D * sqrt({trend_variance} + pow(y_scale * sigma, 2D))",
+        ),
+    ]

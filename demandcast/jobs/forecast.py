@@ -133,7 +133,7 @@ def refresh_forecast(
 
 
 def _verified_entries(warehouse: Warehouse, config: ForecastConfig, requests: Requests) -> DataFrame:
-    """Check the source tables and the windows before anything is written, and give the request list as ``line_no, key``."""
+    """Check the source tables and the windows before anything is written, and give the list as ``line_no, key``."""
     level = config.level
     tables = ["unit_sales", "item_master", "fiscal_calendar"]
     if level == SKU:

@@ -22,7 +22,7 @@ from demandcast.sources.workspace import write_table
 
 
 def all_holidays(warehouse: Warehouse, last_year: int | None = None) -> DataFrame:
-    """``source, holiday, ds``: public holidays for the calendar's years, or up to ``last_year``, and the chain's own."""
+    """``source, holiday, ds``: the chain's holidays, and public ones up to ``last_year`` or the calendar's end."""
     calendar = warehouse.calendar
     public = holiday_calendar(warehouse.spark, calendar.first_day.year, last_year or calendar.last_day.year)
     return combine_holidays(public=public, extra=split_typed_holidays(warehouse.table("extra_holidays"))[0])

@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT, ForecastConfig
+from demandcast.config import DEFAULT, SKU, ForecastConfig
 from demandcast.operators.cleaning import clean_training
-from demandcast.operators.hierarchy import lookup_labels
-from demandcast.operators.requests import keep_requested
+from demandcast.operators.hierarchy import lookup_labels, sku_parents
+from demandcast.operators.requests import first_requests, keep_requested
 from demandcast.operators.weekly import Route, assign_weeks, points, weekly_totals
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.warehouse import Source, Warehouse
@@ -19,7 +19,9 @@ from demandcast.sources.warehouse import Source, Warehouse
 class SalesHistory:
     """Lazy weekly tables for the keys in ``entries``, or for the whole catalogue. Each reads only its own weeks."""
 
-    def __init__(self, warehouse: Warehouse, config: ForecastConfig = DEFAULT, entries: DataFrame | None = None) -> None:
+    def __init__(
+        self, warehouse: Warehouse, config: ForecastConfig = DEFAULT, entries: DataFrame | None = None
+    ) -> None:
         self.warehouse = warehouse
         self.config = config
         self.calendar = warehouse.calendar
@@ -34,8 +36,10 @@ class SalesHistory:
     @classmethod
     def of_requested(cls, spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> SalesHistory:
         """The history of the SKUs on the warehouse's request list."""
+        if config.level != SKU:
+            raise ValueError(f"the warehouse's request list holds SKUs, not codes of the level {config.level.name}")
         warehouse = Warehouse(spark, source)
-        return cls(warehouse, config, warehouse.requests())
+        return cls(warehouse, config, first_requests(warehouse.requests(), config.max_entries))
 
     @property
     def train(self) -> Weeks:
@@ -60,6 +64,14 @@ class SalesHistory:
         """``key, label`` for each key, sold or not."""
         return lookup_labels(self.items)
 
+    def parents(self) -> DataFrame:
+        """``key, class_code, dept_code`` for every SKU of the catalogue."""
+        return sku_parents(self.warehouse.table("item_master"))
+
+    def classes(self) -> DataFrame:
+        """``key, class_code`` for the SKUs that have a class."""
+        return self.parents().select("key", "class_code").where(F.col("class_code").isNotNull())
+
     def sales(self, weeks: Weeks | None = None) -> DataFrame:
         """The sales rows of all items in ``weeks``, or in the whole calendar, with their week ``ds``."""
         return assign_weeks(self.warehouse.sales(weeks), self.calendar)

@@ -59,21 +59,21 @@ class WeeklySeriesTable:
 
     @staticmethod
     def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
-        is_new = F.col("old").isNull()
+        is_new, store_set = F.col("old").isNull(), F.col("store_set")
         merged = _beside_stored(new, stored, _SKU_WEEK).withColumns(
             {
                 "sales_rows": F.col("sales_rows") + zero_if_missing(F.col("old.sales_rows")),
                 "units": F.col("units") + zero_if_missing(F.col("old.units")),
                 "last_batch": F.greatest("last_batch", "old.last_batch"),
-                "store_set": F.when(is_new, F.col("store_set")).otherwise(union_stores(F.col("old.store_set"), F.col("store_set"))),
+                "store_set": F.when(is_new, store_set).otherwise(union_stores(F.col("old.store_set"), store_set)),
             }
         )
-        counted = merged.withColumn("stores", F.when(is_new, F.col("stores")).otherwise(count_stores(F.col("store_set"))))
+        counted = merged.withColumn("stores", F.when(is_new, F.col("stores")).otherwise(count_stores(store_set)))
         return counted.withColumn("y", units_per_store(F.col("units"), F.col("stores"))).drop("old")
 
 
 class ReadinessTable:
-    """When each SKU gained enough history to be forecast. A row keeps its positive weeks, so no history is read again."""
+    """When each SKU gained enough history to be forecast. A row lists its positive weeks, so none is read again."""
 
     def __init__(self, spark: SparkSession, folder: str, calendar: FiscalCalendar, min_weeks: int) -> None:
         self._calendar = calendar
@@ -112,7 +112,7 @@ class AlertTable:
         self._table = MergeTable(plans.sparkSession, folder, _SKU_WEEK, schema)
 
     def apply(self, batch_no: int, touched_weeks: DataFrame) -> None:
-        """Follow a batch of :class:`WeeklySeriesTable`: open or update alerts, and withdraw those back within the limit."""
+        """Follow a batch of :class:`WeeklySeriesTable`. Weeks that are back within the limit lose their alert."""
         judged = touched_weeks.join(self._plans, _SKU_WEEK).select(
             *_SKU_WEEK,
             "yhat",
@@ -145,11 +145,14 @@ class PlanTable:
         self._ledger.append(batch, issues.distinct().join(self._ledger.read(), [*_SKU_WEEK, "issued_at"], "left_anti"))
         unseen = self._ledger.read_batch(batch).groupBy(*_SKU_WEEK)
         latest = unseen.agg(
-            F.max_by("yhat", "issued_at").alias("yhat"), F.max("issued_at").alias("issued_at"), F.count("*").alias("versions")
+            F.max_by("yhat", "issued_at").alias("yhat"),
+            F.max("issued_at").alias("issued_at"),
+            F.count("*").alias("versions"),
         )
+        stored_is_later = F.col("old.issued_at") > F.col("issued_at")
         merged = _beside_stored(latest, self._table.read(), _SKU_WEEK).select(
             *_SKU_WEEK,
-            F.when(F.col("old.issued_at") > F.col("issued_at"), F.col("old.yhat")).otherwise(F.col("yhat")).alias("yhat"),
+            F.when(stored_is_later, F.col("old.yhat")).otherwise(F.col("yhat")).alias("yhat"),
             F.greatest("issued_at", "old.issued_at").alias("issued_at"),
             (F.col("versions") + zero_if_missing(F.col("old.versions"))).cast("int").alias("versions"),
         )

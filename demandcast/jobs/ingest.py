@@ -48,7 +48,8 @@ def extract_sales(history: SalesHistory, weeks: Weeks, path: str) -> DataFrame:
     unreplaced = earlier and earlier & set(list_paths(spark, path, window_files))
     for week_folder in {file.rpartition("/")[0] for file in unreplaced}:
         rows.drop("fiscal_week").limit(0).write.parquet(week_folder, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path).where(F.col("fiscal_week").between(fiscal_weeks[0], fiscal_weeks[-1]))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col("fiscal_week").between(fiscal_weeks[0], fiscal_weeks[-1]))
 
 
 def validate_sales(warehouse: Warehouse, path: str) -> DataFrame:
@@ -89,6 +90,7 @@ def ingest_request_files(files: DataFrame, output_dir: str) -> DataFrame:
     entries = checkpoint(uploaded_entries(files, SKU.code_heading).withColumnRenamed("key", "sku"))
     accepted = entries.where(F.col("status") == "ok").drop("status", "raw_text")
     numbered = with_position(accepted, ["file_id", "entry_no"], "line_no")
-    write_table(numbered.select("line_no", "sku", "file_id", "file_name", "entry_no"), f"{output_dir}/accepted_requests")
+    requests = numbered.select("line_no", "sku", "file_id", "file_name", "entry_no")
+    write_table(requests, f"{output_dir}/accepted_requests")
     write_table(entries.where(F.col("status") != "ok").drop("sku"), f"{output_dir}/quarantined_requests")
     return entries

@@ -17,7 +17,6 @@ from demandcast.functions.arrays import each_index
 from demandcast.functions.rates import zero_if_missing
 from demandcast.jobs.forecaster import all_holidays
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.hierarchy import sku_parents
 from demandcast.operators.holidays import HolidayLookup
 from demandcast.operators.requests import keep_requested
 from demandcast.sources.calendar import Weeks
@@ -67,11 +66,12 @@ class PooledModel:
         log_mean = F.avg(F.log("y")).over(Window.partitionBy("key"))
         centred = history.weekly(weeks).where(F.col("y") > 0).withColumn("log_mean", log_mean)
         residuals = centred.select("key", "ds", "log_mean", (F.log("y") - F.col("log_mean")).alias("residual"))
-        rows = checkpoint(residuals.join(sku_parents(self._warehouse.table("item_master")), "key"))
+        rows = checkpoint(residuals.join(history.parents(), "key"))
         sums = [F.count("*").alias("weeks"), F.sum(residual).alias("residual")]
         self._fit(self._with_seasons(checkpoint(rows.groupBy("dept_code", "ds").agg(*sums))), BROAD_TERMS)
 
-        rest = self._with_effects(self._with_seasons(rows), BROAD_TERMS).withColumn("residual", residual - F.col("explained"))
+        rest = self._with_effects(self._with_seasons(rows), BROAD_TERMS)
+        rest = rest.withColumn("residual", residual - F.col("explained"))
         recency = F.pow(0.5, F.datediff(F.lit(weeks.last), "ds") / (7 * LEVEL_HALF_LIFE))
         cells = rest.groupBy(*_SKU, "period").agg(
             *sums,
@@ -83,7 +83,8 @@ class PooledModel:
         unexplained = F.sum(F.col("recent_residual") - F.col("recent_weeks") * F.col("explained"))
         log_level = F.max("log_mean") + unexplained / (F.sum("recent_weeks") + LEVEL_PRIOR_WEEKS)
         skus = self._fit(checkpoint(cells), NARROW_TERMS).groupBy(*_SKU)
-        write_table(skus.agg(F.max("last_sold").alias("last_sold"), log_level.alias("log_level")), f"{self._folder}/sku_level")
+        levels = skus.agg(F.max("last_sold").alias("last_sold"), log_level.alias("log_level"))
+        write_table(levels, f"{self._folder}/sku_level")
 
     def predict(self, entries: DataFrame, weeks: Weeks, sold_in: Weeks) -> DataFrame:
         """``key, ds, yhat`` for ``weeks``, given that the SKU sells in them; reads no sales.
@@ -97,9 +98,10 @@ class PooledModel:
         return explained.select("key", "ds", F.exp(F.col("log_level") + F.col("explained")).alias("yhat"))
 
     def _fit(self, cells: DataFrame, terms: Sequence[Term]) -> DataFrame:
-        """Fit and store each term in turn from cells of summed ``weeks`` and ``residual``, and add what they explain."""
+        """Fit and store each term in turn from cells of summed ``weeks`` and ``residual``; adds ``explained``."""
         for fitted, term in enumerate(terms):
-            effect = F.sum(F.col("residual") - F.col("weeks") * F.col("explained")) / (F.sum("weeks") + term.prior_weeks)
+            unexplained = F.sum(F.col("residual") - F.col("weeks") * F.col("explained"))
+            effect = unexplained / (F.sum("weeks") + term.prior_weeks)
             effects = self._with_effects(cells, terms[:fitted]).groupBy(*term.by).agg(effect.alias("effect"))
             write_table(effects.dropna(), f"{self._folder}/{term.name}")
         return self._with_effects(cells, terms)
@@ -107,7 +109,8 @@ class PooledModel:
     def _with_seasons(self, rows: DataFrame) -> DataFrame:
         calendar, ds = self._warehouse.calendar, F.col("ds")
         holidays = F.array_join(self._holidays.names_on(ds), " + ")
-        return rows.withColumns({"week_no": calendar.week_number(ds), "period": calendar.fiscal_period(ds) % 100, "holidays": holidays})
+        week_no, period = calendar.week_number(ds), calendar.fiscal_period(ds) % 100
+        return rows.withColumns({"week_no": week_no, "period": period, "holidays": holidays})
 
     def _with_effects(self, rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
         """Add ``explained``, the sum of the terms' stored effects.

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from demandcast.functions.arrays import array_total
 from demandcast.functions.errors import absolute_error, comparable
 from demandcast.jobs.forecaster import Forecaster
-from demandcast.operators.baselines import same_fiscal_week, smooth_exponentially, whole_years_earlier, with_naive_inputs
+from demandcast.operators.baselines import (
+    same_fiscal_week,
+    smooth_exponentially,
+    whole_years_earlier,
+    with_naive_inputs,
+)
 from demandcast.operators.fitting import MODEL_COLUMNS, fit_variants
 from demandcast.sources.workspace import checkpoint
 
@@ -40,7 +45,8 @@ def search_flexibility(
     stiffest_first = F.array_position(F.lit(sorted(flexibilities, key=flexibilities.get)), F.col("flexibility"))
     chosen = F.row_number().over(Window.partitionBy("key").orderBy("mae", stiffest_first)) == 1
     trials = checkpoint(scored.withColumn("chosen", chosen))
-    return trials, models.join(trials.where("chosen"), ["key", "flexibility"], "left_semi").select(*MODEL_COLUMNS, "flexibility")
+    winners = models.join(trials.where("chosen"), ["key", "flexibility"], "left_semi")
+    return trials, winners.select(*MODEL_COLUMNS, "flexibility")
 
 
 def pick_champions(forecaster: Forecaster) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +58,8 @@ def pick_champions(forecaster: Forecaster) -> tuple[DataFrame, DataFrame]:
     contenders = checkpoint(with_naive_inputs(smooth_exponentially(forecaster.fit(), forecaster.train)).drop("points"))
 
     def forecasts(rows: DataFrame, seasonal: Column) -> DataFrame:
-        return rows.withColumns({"model": F.col("yhat"), "naive": F.coalesce(seasonal, "y_mean"), "smoothing": F.col("smoothed")})
+        naive = F.coalesce(seasonal, "y_mean")
+        return rows.withColumns({"model": F.col("yhat"), "naive": naive, "smoothing": F.col("smoothed")})
 
     holdout = forecasts(forecaster.predict_holdout(contenders), whole_years_earlier(forecaster.train))
     paired = forecaster.with_actuals(holdout.select("key", "ds", *METHODS))
@@ -62,6 +69,7 @@ def pick_champions(forecaster: Forecaster) -> tuple[DataFrame, DataFrame]:
     results = checkpoint(errors.withColumn("champion", F.get(F.lit(list(METHODS)), winner)))
 
     decided = contenders.join(results.select("key", F.col("champion").alias("method")), "key")
-    next_year = forecasts(forecaster.next_year(decided), same_fiscal_week(forecaster.train, forecaster.history.calendar))
+    last_years_week = same_fiscal_week(forecaster.train, forecaster.history.calendar)
+    next_year = forecasts(forecaster.next_year(decided), last_years_week)
     yhat = F.coalesce(*(F.when(F.col("method") == method, F.col(method)) for method in METHODS))
     return results, next_year.select("key", "method", "week_no", "ds", yhat.alias("yhat"))

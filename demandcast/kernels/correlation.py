@@ -54,7 +54,8 @@ def _pearson(target: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np
     weeks = ~np.isnan(target)
     sides = np.stack(np.broadcast_arrays(target[weeks], candidates[:, weeks]))
     shared = ~np.isnan(sides[1])
-    varies = (sides.max(axis=2, where=shared, initial=-np.inf) > sides.min(axis=2, where=shared, initial=np.inf)).all(axis=0)
+    lowest, highest = sides.min(axis=2, where=shared, initial=np.inf), sides.max(axis=2, where=shared, initial=-np.inf)
+    varies = (lowest < highest).all(axis=0)
     x, y = np.where(shared, sides - sides.mean(axis=2, where=shared, keepdims=True), 0.0)
     scale = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
     return shared.sum(axis=1), np.divide(np.vecdot(x, y), scale, out=np.full(len(y), -np.inf), where=varies)

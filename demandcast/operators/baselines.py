@@ -31,7 +31,8 @@ def with_naive_inputs(packed: DataFrame) -> DataFrame:
 def whole_years_earlier(train: Weeks) -> Column:
     """The latest training value a whole number of 52-week years before ``ds``, or null."""
     years = range(1, math.ceil(train.count / WEEKS_PER_YEAR) + 1)
-    return F.coalesce(*(F.try_element_at("y_by_index", train.index(F.col("ds")) - year * WEEKS_PER_YEAR) for year in years))
+    indexes = [train.index(F.col("ds")) - year * WEEKS_PER_YEAR for year in years]
+    return F.coalesce(*(F.try_element_at("y_by_index", index) for index in indexes))
 
 
 def same_fiscal_week(train: Weeks, calendar: FiscalCalendar) -> Column:
@@ -39,7 +40,8 @@ def same_fiscal_week(train: Weeks, calendar: FiscalCalendar) -> Column:
     week_no, fiscal_weeks = calendar.week_number(F.col("ds")), calendar.fiscal_weeks_of(train)
     index_of = F.expr(f"map({', '.join(f'{week}, {index}' for index, week in enumerate(fiscal_weeks))})")
     years = sorted({week // 100 for week in fiscal_weeks}, reverse=True)
-    return F.coalesce(*(F.try_element_at("y_by_index", F.try_element_at(index_of, year * 100 + week_no)) for year in years))
+    indexes = [F.try_element_at(index_of, year * 100 + week_no) for year in years]
+    return F.coalesce(*(F.try_element_at("y_by_index", index) for index in indexes))
 
 
 def smooth_exponentially(packed: DataFrame, weeks: Weeks, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
@@ -74,5 +76,9 @@ def smooth_intermittent(packed: DataFrame, weight: float = 0.1) -> DataFrame:
     final = F.aggregate(F.slice("points", 2, demands), state(first["y"], first["week_index"] + 1.0, first), advance)
     size, interval = F.col("final.size"), F.col("final.interval")
     return packed.withColumn("final", final).select(
-        "key", demands.alias("demands"), size.alias("demand_size"), interval.alias("demand_interval"), (size / interval).alias("yhat")
+        "key",
+        demands.alias("demands"),
+        size.alias("demand_size"),
+        interval.alias("demand_interval"),
+        (size / interval).alias("yhat"),
     )

@@ -30,37 +30,27 @@ polyline {{ fill: none; stroke: var(--model); stroke-width: 4; stroke-linejoin:
 <text x="{LEFT}" y="770">%s</text><text x="{RIGHT}" y="770" text-anchor="end">%s</text>
 <g id="data"><polygon points="%s"/><polyline points="%s"/>%s</g>
 </svg>"""
-_TICK = f'<g transform="translate({LEFT} %d)"><path d="M0 0H{RIGHT - LEFT}"/><text x="-14" y="8" text-anchor="end">%s</text></g>'
+_TICK = (
+    f'<g transform="translate({LEFT} %d)"><path d="M0 0H{RIGHT - LEFT}"/>'
+    '<text x="-14" y="8" text-anchor="end">%s</text></g>'
+)
+_DOT = '<circle cx="%d" cy="%d" r="9"><title>%s: %.2f</title></circle>'
 
 
 def draw_charts(bands: DataFrame, labels: DataFrame) -> DataFrame:
     """``key, label, svg`` from ``key, ds, step, y, yhat, yhat_lower, yhat_upper``. Sales show their value on hover."""
-    whole, low, high, tick = Window.partitionBy("key"), F.col("low"), F.col("high"), F.col("tick")
-    framed = bands.withColumns(
-        {
-            "low": F.min(F.least("y", "yhat_lower", F.lit(0.0))).over(whole),
-            "high": F.max(F.greatest("y", "yhat_upper")).over(whole),
-            "x": (LEFT + (RIGHT - LEFT) * F.percent_rank().over(whole.orderBy("step"))).cast("int"),
-        }
-    )
-    axis = framed.withColumn("tick", _round_step((high - low) / 5))
-    axis = axis.withColumns({"low": F.floor(low / tick), "high": F.ceil(high / tick)})
-
-    def height(ticks: Column) -> Column:
-        return (BOTTOM - (BOTTOM - TOP) * (ticks - low) / (high - low)).cast("int")
+    lines = [F.concat_ws(",", "x", _height(F.col(name))).alias(name) for name in ("yhat", "yhat_lower", "yhat_upper")]
+    day = F.col("ds").cast("string")
+    dot = F.when(F.col("y").isNotNull(), F.format_string(_DOT, "x", _height(F.col("y")), day, "y"))
+    marks = F.struct("step", "x", day.alias("day"), dot.alias("dot"), *lines)
+    charts = _with_axes(bands).groupBy("key", "low", "high", "tick")
+    drawn = charts.agg(F.sort_array(F.collect_list(marks)).alias("weeks"), F.min("step").alias("first_step"))
 
-    curves = [F.concat_ws(",", "x", height(F.col(name) / tick)).alias(name) for name in ("yhat", "yhat_lower", "yhat_upper")]
-    dot = F.format_string('<circle cx="%d" cy="%d" r="9"><title>%s: %.2f</title></circle>', "x", height(F.col("y") / tick), "day", "y")
-    marks = axis.withColumn("day", F.col("ds").cast("string")).withColumn("dot", F.when(F.col("y").isNotNull(), dot))
-    drawn = marks.groupBy("key", "low", "high", "tick").agg(
-        F.sort_array(F.collect_list(F.struct("step", "x", "day", "dot", *curves))).alias("weeks"), F.min("step").alias("first_step")
-    )
-    ticks = F.transform(F.sequence(low, high), lambda n: F.format_string(_TICK, height(n), F.call_function("format_number", n * tick, F.lit("#,##0.####"))))
     weeks, origin = F.col("weeks"), F.get("weeks", -F.col("first_step"))
     svg = F.format_string(
         _CHART,
         clean_label(F.concat_ws(" ", F.col("key").cast("string"), "label")),
-        F.array_join(ticks, ""),
+        F.array_join(F.transform(F.sequence("low", "high"), _grid_line), ""),
         origin["x"],
         origin["day"],
         weeks[0]["day"],
@@ -72,7 +62,31 @@ def draw_charts(bands: DataFrame, labels: DataFrame) -> DataFrame:
     return drawn.join(labels, "key", "left").select("key", "label", svg.alias("svg"))
 
 
-def _round_step(rough: Column) -> Column:
+def _with_axes(bands: DataFrame) -> DataFrame:
+    """Add each week's ``x``, and a value axis that includes 0 and runs from ``low`` to ``high`` times ``tick``."""
+    whole, low, high = Window.partitionBy("key"), F.col("low"), F.col("high")
+    framed = bands.withColumns(
+        {
+            "low": F.min(F.least("y", "yhat_lower", F.lit(0.0))).over(whole),
+            "high": F.max(F.greatest("y", "yhat_upper")).over(whole),
+            "x": (LEFT + (RIGHT - LEFT) * F.percent_rank().over(whole.orderBy("step"))).cast("int"),
+        }
+    )
+    stepped = framed.withColumn("tick", _neat_step((high - low) / 5))
+    return stepped.withColumns({"low": F.floor(low / F.col("tick")), "high": F.ceil(high / F.col("tick"))})
+
+
+def _height(value: Column) -> Column:
+    share = (value / F.col("tick") - F.col("low")) / (F.col("high") - F.col("low"))
+    return F.rint(BOTTOM - (BOTTOM - TOP) * share).cast("int")
+
+
+def _grid_line(ticks: Column) -> Column:
+    value = ticks * F.col("tick")
+    return F.format_string(_TICK, _height(value), F.call_function("format_number", value, F.lit("#,##0.####")))
+
+
+def _neat_step(rough: Column) -> Column:
     """The smallest of 1, 2, 5 and 10 times a power of ten that is at least ``rough``."""
     power = F.pow(10, F.floor(F.log10(rough)))
     return power * F.when(rough <= power, 1).when(rough <= 2 * power, 2).when(rough <= 5 * power, 5).otherwise(10)

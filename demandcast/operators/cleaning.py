@@ -55,7 +55,8 @@ def pair_years(series: DataFrame, lag: int = WEEKS_PER_YEAR) -> DataFrame:
 
 def level_years(series: DataFrame, threshold: float) -> DataFrame:
     """Level ``y`` with its ``partner_y`` of the other year, and keep the value from before as ``raw_y``."""
-    return pair_years(series).withColumns({"raw_y": F.col("y"), "y": levelled(F.col("y"), F.col("partner_y"), threshold)})
+    y = F.col("y")
+    return pair_years(series).withColumns({"raw_y": y, "y": levelled(y, F.col("partner_y"), threshold)})
 
 
 def with_range(series: DataFrame) -> DataFrame:
@@ -115,7 +116,8 @@ def fill_from_adjacent_years(weekly: DataFrame, weeks: Weeks, min_weeks: int) ->
     ``weeks`` are kept, and filled values never fill others.
     """
     by_date, y, inside = Window.partitionBy("key").orderBy("ds"), F.col("y"), weeks.contains(F.col("ds"))
-    history = F.count_if(inside & (y > 0)).over(by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = F.count_if(inside & (y > 0)).over(whole_series)
     counted = mask_zeros(weekly).select("key", "ds", "y", history.alias("history"))
     dense = densify_weeks(counted.where(F.col("history") >= min_weeks), with_year_before(weeks), fill=None)
     before, after = F.lag(y, WEEKS_PER_YEAR).over(by_date), F.lead(y, WEEKS_PER_YEAR).over(by_date)

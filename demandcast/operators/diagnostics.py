@@ -59,8 +59,11 @@ def recent_rates(weekly: DataFrame, spans: Sequence[int]) -> DataFrame:
 def classify_demand(demand: DataFrame, weeks: Weeks) -> DataFrame:
     """Class each key's positive weeks as smooth, erratic, intermittent or lumpy, by their spacing and spread."""
     interval = weeks.count / F.count("*")
-    regular, steady = interval < REGULAR_INTERVAL, comparable(F.try_divide(F.var_pop("y"), F.avg("y") ** 2)) < STEADY_VARIATION
-    pattern = F.when(regular & steady, "smooth").when(regular, "erratic").when(steady, "intermittent").otherwise("lumpy")
+    variation = comparable(F.try_divide(F.var_pop("y"), F.avg("y") ** 2))
+    regular, steady = interval < REGULAR_INTERVAL, variation < STEADY_VARIATION
+    pattern = (
+        F.when(regular & steady, "smooth").when(regular, "erratic").when(steady, "intermittent").otherwise("lumpy")
+    )
     return demand.groupBy("key").agg(
         F.count("*").cast("int").alias("positive_weeks"),
         interval.alias("mean_interval"),
@@ -85,7 +88,7 @@ def find_gaps(weekly: DataFrame, weeks: Weeks, min_length: int = 4) -> DataFrame
 
 
 def find_outliers(weekly: DataFrame, min_weeks: int, deviations: float = 3.0) -> DataFrame:
-    """The weeks of established series that lie more than ``deviations`` robust standard deviations from their median."""
+    """The weeks of established series that lie over ``deviations`` robust standard deviations from their median."""
     y, median, deviation = F.col("y"), F.col("median_y"), F.col("median_deviation")
     packed = mask_zeros(weekly).groupBy("key").agg(
         positive_weeks().alias("history"), F.sort_array(F.collect_list(F.struct("y", "ds"))).alias("by_value")
@@ -93,7 +96,8 @@ def find_outliers(weekly: DataFrame, min_weeks: int, deviations: float = 3.0) ->
     centred = packed.where(F.col("history") >= min_weeks).withColumn("values", F.col("by_value.y"))
     distances = F.sort_array(F.transform("values", lambda value: F.abs(value - median)))
     spread = centred.withColumn("median_y", sorted_median("values")).withColumn("distances", distances)
-    rows = spread.withColumn("median_deviation", sorted_median("distances")).select("key", median, deviation, F.inline("by_value"))
+    measured = spread.withColumn("median_deviation", sorted_median("distances"))
+    rows = measured.select("key", median, deviation, F.inline("by_value"))
     extreme = rows.where(F.when(deviation > 0, F.abs(y - median) > deviations * DEVIATION_SCALE * deviation))
     return extreme.select("key", "ds", y, median, deviation, F.when(y > median, "high").otherwise("low").alias("side"))
 
@@ -127,7 +131,10 @@ def coverage_by_department(catalogue: DataFrame, weekly: DataFrame, min_weeks: i
     )
 
 
-def sketch_quantiles(rows: DataFrame, by: Sequence[str], value: Column, count: str, quantiles: Mapping[str, float]) -> DataFrame:
+def sketch_quantiles(
+    rows: DataFrame, by: Sequence[str], value: Column, count: str, quantiles: Mapping[str, float]
+) -> DataFrame:
     """Per group, its exact ``count`` and the named quantiles of ``value``, from sketches merged across tasks."""
     estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
-    return rows.groupBy(*by).agg(F.count("*").alias(count), *(estimates[i].alias(name) for i, name in enumerate(quantiles)))
+    named = [estimates[position].alias(name) for position, name in enumerate(quantiles)]
+    return rows.groupBy(*by).agg(F.count("*").alias(count), *named)

@@ -15,7 +15,8 @@ def scale_series(series: DataFrame) -> DataFrame:
     whole, height = Window.partitionBy("key"), F.col("y") - F.col("floor")
     first, last = F.min("ds").over(whole), F.max("ds").over(whole)
     t = F.datediff("ds", first) / F.datediff(last, first)
-    return series.select("key", "ds", t.alias("t"), F.try_divide(height, F.max(F.abs(height)).over(whole)).alias("y_scaled"))
+    y_scaled = F.try_divide(height, F.max(F.abs(height)).over(whole))
+    return series.select("key", "ds", t.alias("t"), y_scaled.alias("y_scaled"))
 
 
 def week_features(spark: SparkSession, weeks: Weeks, holidays: DataFrame) -> DataFrame:

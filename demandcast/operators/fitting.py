@@ -53,13 +53,13 @@ def fit_models(packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibi
     fell in none of its observed weeks. Select ``MODEL_COLUMNS`` for what prediction needs.
     """
     fits = _fits(weeks, holidays, {"only": flexibility})
-    return packed.withColumn("fits", fits).select(*packed.columns, "fits.only.*")
+    return packed.withColumn("fits", fits).selectExpr("* EXCEPT (fits)", "fits.only.*")
 
 
 def fit_variants(
     packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, float]
 ) -> DataFrame:
-    """Like :func:`fit_models`, with one row per series and named ``flexibility``. The variants share most of the work."""
+    """Like :func:`fit_models`, with a row per series and named ``flexibility``. The variants share most work."""
     variants = F.create_map(*(part for name in flexibilities for part in (F.lit(name), F.col("fits")[name])))
     fitted = packed.withColumn("fits", _fits(weeks, holidays, flexibilities))
     rows = fitted.select(*packed.columns, F.explode(variants).alias("flexibility", "fit"))

@@ -35,11 +35,6 @@ def sku_parents(item_master: DataFrame) -> DataFrame:
     return skus.agg(F.min("class_code").alias("class_code"), F.min("dept_code").alias("dept_code"))
 
 
-def sku_classes(item_master: DataFrame) -> DataFrame:
-    """``key, class_code`` of the SKUs that have a class."""
-    return sku_parents(item_master).select("key", "class_code").where(F.col("class_code").isNotNull())
-
-
 def label_audit(item_master: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """Each code's label, with counts of its items, spellings and parents. ``levels`` run from the bottom up."""
     parents = dict(zip(levels, levels[1:]))

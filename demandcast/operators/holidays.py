@@ -80,7 +80,9 @@ class HolidayLookup:
     @classmethod
     def by_week(cls, holidays: DataFrame, weeks: Weeks) -> HolidayLookup:
         """A holiday counts for the week that holds it, where weeks begin on the same weekday as ``weeks``."""
-        return cls.by_exact_date(holidays.withColumn("ds", weeks.week_begin(F.col("ds"))))
+        placed = holidays.withColumn("ds", weeks.week_begin(F.col("ds")))
+        # The week of the placeholder 0001-01-01 begins before the first date that Python has.
+        return cls.by_exact_date(placed.where(F.year("ds") >= 1))
 
     @property
     def names(self) -> list[str]:

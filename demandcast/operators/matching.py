@@ -18,7 +18,11 @@ SERIES_PER_TILE_SIDE = 4096
 
 
 def match_like_products(
-    packed: DataFrame, weeks: Weeks, min_weeks: int, min_shared: int = MIN_SHARED_WEEKS, tile_side: int = SERIES_PER_TILE_SIDE
+    packed: DataFrame,
+    weeks: Weeks,
+    min_weeks: int,
+    min_shared: int = MIN_SHARED_WEEKS,
+    tile_side: int = SERIES_PER_TILE_SIDE,
 ) -> DataFrame:
     """``key, class_code, like_key, shared_weeks, correlation`` from ``key, class_code, requested, points``.
 
@@ -31,7 +35,8 @@ def match_like_products(
     """
     history, is_target = F.size("points"), F.col("is_target")
     takes_part = (history >= min_weeks) | (F.col("requested") & (history >= min_shared))
-    series = checkpoint(packed.where(takes_part).select("key", "class_code", "points", (history < min_weeks).alias("is_target")))
+    roles = packed.where(takes_part).select("key", "class_code", "points", (history < min_weeks).alias("is_target"))
+    series = checkpoint(roles)
     grids = series.groupBy("class_code").agg(
         F.ceil(F.count_if(is_target) / tile_side).alias("tile_rows"),
         F.ceil(F.count_if(~is_target) / tile_side).alias("tile_columns"),

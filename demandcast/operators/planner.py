@@ -17,7 +17,7 @@ def current_plans(issues: DataFrame) -> DataFrame:
 
 
 def issues_with_actuals(issues: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Every distinct estimate made by the first day of its week, with the whole ``lead_weeks`` to go and the actual ``y``."""
+    """Every distinct estimate made by its week's first day, with the whole ``lead_weeks`` and the actual ``y``."""
     days_ahead = F.datediff("ds", F.col("issued_at").cast("date"))
     timely = issues.where(F.col("yhat").isNotNull() & (days_ahead >= 0)).distinct()
     # A SKU may have any number of issues, so this join spreads them by week as well as by key.
@@ -54,7 +54,7 @@ def accuracy_rollup(paired: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def compare_with_plans(backtest: DataFrame, plans: DataFrame, parents: DataFrame) -> DataFrame:
-    """Per department, the weighted errors of models and of plans over the weeks that have both, and the SKUs each won."""
+    """Per department, the errors of models and of plans over the weeks that have both, and the SKUs each won."""
     both = backtest.join(plans.withColumnRenamed("yhat", "planned"), ["key", "ds"])
     per_key = both.groupBy("key").agg(
         F.count("*").alias("weeks"),
@@ -76,7 +76,7 @@ def compare_with_plans(backtest: DataFrame, plans: DataFrame, parents: DataFrame
 def worst_per_vendor(scores: DataFrame, vendors: DataFrame, count: int) -> DataFrame:
     """Each vendor's ``count`` highest percent errors, ties going to the smaller key, under one spelling of its name.
 
-    Spark keeps only ``count`` rows per vendor and task before the shuffle, so a large vendor costs no more than a small one.
+    Spark keeps only ``count`` rows per vendor and task before the shuffle, so a large vendor is no bottleneck.
     """
     known = vendors.where(F.col("vendor_number").isNotNull())
     scored = scores.where(F.col("percent_error").isNotNull()).join(known.drop("vendor_name"), "key")

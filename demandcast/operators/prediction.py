@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +16,10 @@ _LIST_PARAMETERS = {"changepoints": ("s", "delta"), "harmonics": ("a", "b"), "ho
 
 def is_usable() -> Column:
     """Whether a model has a time axis and no null at any depth. Never null itself."""
-    checks = [F.col(name).isNotNull() for name in _SCALAR_PARAMETERS]
+    checks = ["span_days > 0", *(f"{name} IS NOT NULL" for name in _SCALAR_PARAMETERS)]
     for name, (first, second) in _LIST_PARAMETERS.items():
-        checks.append(F.expr(f"forall({name}, entry -> entry.{first} IS NOT NULL AND entry.{second} IS NOT NULL)"))
-    return F.coalesce(reduce(and_, checks, F.col("span_days") > 0), F.lit(False))
+        checks.append(f"forall({name}, x -> x.{first} IS NOT NULL AND x.{second} IS NOT NULL)")
+    return F.expr(f"coalesce({' AND '.join(checks)}, false)")
 
 
 def usable_models(models: DataFrame) -> DataFrame:
@@ -46,23 +43,13 @@ def predict(models: DataFrame, steps: range, bounds: Bounds, holidays: HolidayLo
     ``holiday_names`` in force, and a nominal 80% band ``yhat_lower, yhat_upper``. Columns that the caller
     does not select are never computed. The bounds hold the trend only: ``yhat`` is not clipped.
     """
-    t, share, cap, floor = F.col("t"), F.col("saturation"), F.col("cap"), F.col("floor")
-    first_t = curves.scaled_time(F.date_add("last_ds", 7 * steps[0]))
-    prepared = curves.per_model_terms(F.col("first_t"))
-    grid = future_grid(models.withColumn("first_t", first_t).withColumns(bound_columns(bounds) | prepared), steps)
-    timed = grid.withColumns({"t": curves.scaled_time(F.col("ds")), "holiday_names": holidays.names_on(F.col("ds"))})
-    parts = timed.withColumn("saturation", curves.saturation(t)).withColumns(
-        {
-            "trend": floor + (cap - floor) * share,
-            "yearly": curves.yearly_effect(),
-            "holidays": curves.holiday_effect(F.col("holiday_names")),
-            "margin": curves.BAND_80 * curves.forecast_deviation(t, share),
-        }
-    )
-    yhat, margin = F.col("yhat"), F.col("margin")
-    summed = parts.withColumn("yhat", F.col("trend") + F.col("yearly") + F.col("holidays"))
-    banded = summed.withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
-    return banded.drop("first_t", *prepared, "t", "saturation", "margin")
+    lists, folded = curves.model_terms(steps[0])
+    grid = future_grid(models.withColumns(lists).withColumns(folded | bound_columns(bounds)), steps)
+    timed = grid.withColumns(curves.time_terms() | {"holiday_names": holidays.names_on(F.col("ds"))})
+    parts, sums = curves.week_terms()
+    band = ["yhat - margin AS yhat_lower", "yhat + margin AS yhat_upper"]
+    working = ", ".join([*lists, *folded, "t", "angle", "saturation", "margin"])
+    return timed.withColumns(parts).withColumns(sums).selectExpr(f"* EXCEPT ({working})", *band)
 
 
 def point_forecast(forecast: DataFrame) -> DataFrame:

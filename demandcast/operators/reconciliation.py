@@ -24,7 +24,8 @@ def share_class_units(products: DataFrame, membership: DataFrame, classes: DataF
     """
     chain_units = F.col("reach") * F.greatest("yhat", F.lit(0.0))
     packed = products.groupBy("key").agg(
-        F.max("reach").alias("sku_reach"), F.collect_list(F.struct("week_no", chain_units.alias("base_units"))).alias("weeks")
+        F.max("reach").alias("sku_reach"),
+        F.collect_list(F.struct("week_no", chain_units.alias("base_units"))).alias("weeks"),
     )
     members = checkpoint(packed.join(membership, "key"))
     claims = members.select("class_code", F.inline("weeks")).groupBy("class_code", "week_no")
@@ -37,4 +38,5 @@ def share_class_units(products: DataFrame, membership: DataFrame, classes: DataF
     rows = salted_lookup(members, pools, "class_code", ["key"]).select("*", F.inline("weeks"))
     pool = F.col("pools")[F.col("week_no")]
     share = F.coalesce(F.try_divide("base_units", pool["claimed"]), 1 / pool["members"])
-    return rows.withColumns({"class_units": pool["class_units"], "units": pool["class_units"] * share}).drop("weeks", "pools")
+    shared = rows.withColumns({"class_units": pool["class_units"], "units": pool["class_units"] * share})
+    return shared.drop("weeks", "pools")

@@ -25,14 +25,17 @@ def pivot_weeks(forecast: DataFrame, weeks: int = WEEKS_PER_YEAR) -> DataFrame:
 
     A key's weeks are gathered before the shuffle, so one row per key is moved where ``pivot`` would move them all.
     """
-    cells = (f"max(if(week_no = {week_no}, yhat, NULL)) AS {name}" for week_no, name in enumerate(week_columns(weeks), 1))
-    return forecast.groupBy("key").agg(*map(F.expr, cells))
+    names = enumerate(week_columns(weeks), 1)
+    cells = [F.expr(f"max(if(week_no = {week_no}, yhat, NULL)) AS {name}") for week_no, name in names]
+    return forecast.groupBy("key").agg(*cells)
 
 
-def assemble_report(wide: DataFrame, labels: DataFrame, scores: DataFrame, vendors: DataFrame | None = None) -> DataFrame:
+def assemble_report(
+    wide: DataFrame, labels: DataFrame, scores: DataFrame, vendors: DataFrame | None = None
+) -> DataFrame:
     """Put label and error before each row of ``wide``, and the vendor after it; each is null if absent."""
     report = wide.join(labels, "key", "left").join(scores.select("key", "percent_error"), "key", "left")
-    report = report.select("key", "label", "percent_error", *wide.columns[1:])
+    report = report.selectExpr("key", "label", "percent_error", "* EXCEPT (key, label, percent_error)")
     return report if vendors is None else report.join(vendors, "key", "left")
 
 

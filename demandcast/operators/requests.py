@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.text import csv_fields, csv_records, csv_unquote, parse_code
 from demandcast.operators.ordering import with_position
 from demandcast.operators.skew import salted_lookup
+from demandcast.sources.sizes import is_small
 
 
 def requested_keys(entries: DataFrame) -> DataFrame:
@@ -17,7 +18,9 @@ def requested_keys(entries: DataFrame) -> DataFrame:
 
 def keep_requested(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows whose key is requested. Repeated requests never multiply them."""
-    return rows.join(requested_keys(entries), "key", "left_semi")
+    keys = entries.select("key")
+    # Spark splits a key that has very many rows only if both sides of the join are shuffled afresh.
+    return rows.join(keys if is_small(keys) else requested_keys(keys).hint("rebalance"), "key", "left_semi")
 
 
 def flag_requested(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -36,8 +39,11 @@ def unforecast_entries(entries: DataFrame, report: DataFrame) -> DataFrame:
     return entries.join(report.select("key"), "key", "left_anti").select("line_no", "key")
 
 
-def explain_backlog(entries: DataFrame, statuses: DataFrame) -> DataFrame:
+def explain_backlog(entries: DataFrame, statuses: DataFrame, limit: int | None = None) -> DataFrame:
     """The entries that get no forecast, with the ``reason``, given ``key, status`` for every known key."""
+    if limit is not None:
+        status = F.when((F.col("status") == "ok") & ~F.col("requested"), "over_limit").otherwise(F.col("status"))
+        statuses = flag_requested(statuses, first_requests(entries, limit)).select("key", status.alias("status"))
     looked_up = salted_lookup(entries, statuses, "key", ["line_no"], "left")
     reason = F.when(F.col("key").isNull(), "blank").otherwise(F.coalesce("status", F.lit("unknown")))
     return looked_up.select("line_no", "key", reason.alias("reason")).where(F.col("reason") != "ok")
@@ -71,7 +77,8 @@ def uploaded_entries(files: DataFrame, heading: str) -> DataFrame:
     texts = F.when(column >= 0, F.slice(records, 2, F.size(records))).otherwise(F.array("content"))
     entries = located.select("file_id", "file_name", "column", F.posexplode(texts).alias("place", "raw_text"))
     # One very long file would otherwise keep all of its entries in the task that split it.
-    fields = entries.hint("rebalance").withColumn("field", F.when(column >= 0, F.get(csv_fields(F.col("raw_text")), column)))
+    spread = entries.hint("rebalance")
+    fields = spread.withColumn("field", F.when(column >= 0, F.get(csv_fields(F.col("raw_text")), column)))
     values = fields.withColumn("field", csv_unquote(F.col("field"))).withColumn("key", parse_code(F.col("field")))
     status = (
         F.when(column < 0, "no_sku_column")

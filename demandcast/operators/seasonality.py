@@ -64,18 +64,25 @@ def forecast_from_class_shape(
     def index_on(ds: Column) -> Column:
         return F.coalesce(F.try_element_at("shape", calendar.week_number(ds)), F.lit(1.0))
 
-    series, history = checkpoint(packed.withColumn("total", array_total("points", lambda point: point["y"]))), F.size("points")
+    series = checkpoint(packed.withColumn("total", array_total("points", lambda point: point["y"])))
+    history = F.size("points")
     established = series.where((history >= min_weeks) & F.col("class_code").isNotNull())
     weeks = established.select("class_code", (F.col("total") / history).alias("mean"), F.inline("points"))
     ratios = weeks.withColumns({"ds": train.start(F.col("week_index")), "ratio": F.col("y") / F.col("mean")})
     shape = F.map_from_entries(F.collect_list(F.struct("week_no", "seasonal_index"))).alias("shape")
     shapes = _mean_ratios(ratios, calendar).groupBy("class_code").agg(shape)
 
-    short = salted_lookup(series.where(F.col("requested") & (history < min_weeks)), shapes, "class_code", ["key"], "left")
-    based = short.withColumn("base_y", F.col("total") / array_total("points", lambda point: index_on(train.start(point["week_index"]))))
+    short = series.where(F.col("requested") & (history < min_weeks))
+    shaped = salted_lookup(short, shapes, "class_code", ["key"], "left")
+    own_season = array_total("points", lambda point: index_on(train.start(point["week_index"])))
+    based = shaped.withColumn("base_y", F.col("total") / own_season)
     ds = future.start(F.col("week_index"))
     return based.withColumn("week_index", each_index(future.count)).select(
-        "key", calendar.week_number(ds).alias("week_no"), ds.alias("ds"), "base_y", (F.col("base_y") * index_on(ds)).alias("yhat")
+        "key",
+        calendar.week_number(ds).alias("week_no"),
+        ds.alias("ds"),
+        "base_y",
+        (F.col("base_y") * index_on(ds)).alias("yhat"),
     )
 
 
@@ -89,7 +96,8 @@ def period_profiles(demand: DataFrame, calendar: FiscalCalendar, min_weeks: int)
         F.sort_array(F.collect_list(F.struct("period", "mean"))).alias("periods"),
     )
     complete = years.where((F.col("history") >= min_weeks) & (F.size("periods") == PERIODS_PER_YEAR))
-    return complete.select("key", F.transform("periods", lambda period: period["mean"] / F.col("level")).alias("profile"))
+    profile = F.transform("periods", lambda period: period["mean"] / F.col("level"))
+    return complete.select("key", profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 1) -> DataFrame:
@@ -110,6 +118,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 1) -> DataF
 
 def fill_empty_cluster(assigned: DataFrame, empty: int) -> DataFrame:
     """Give the cluster ``empty`` one profile from the largest cluster that holds different ones."""
-    groups = assigned.groupBy("cluster").agg(F.count("*").alias("size"), F.min("profile").alias("low"), F.max("profile").alias("high"))
+    groups = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"), F.min("profile").alias("low"), F.max("profile").alias("high")
+    )
     moved = groups.where(F.col("low") != F.col("high")).orderBy(F.desc("size"), "cluster").first().high
     return assigned.withColumn("cluster", F.when(F.col("profile") == F.lit(moved), empty).otherwise(F.col("cluster")))

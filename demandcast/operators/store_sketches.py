@@ -27,9 +27,9 @@ def summarise_items(sales: DataFrame, calendar: FiscalCalendar) -> DataFrame:
 
 def estimate_stores(summaries: DataFrame, item_master: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """Exact ``units``, estimated ``stores`` and their ratio per level, code and fiscal period."""
-    totals = (
-        stack_levels(summaries.join(item_master, "item_key"), levels)
-        .groupBy("level", "code", "fiscal_period")
-        .agg(zero_if_missing(F.sum("units")).alias("units"), F.hll_sketch_estimate(F.hll_union_agg("store_sketch")).alias("stores"))
+    members = stack_levels(summaries.join(item_master, "item_key"), levels)
+    totals = members.groupBy("level", "code", "fiscal_period").agg(
+        zero_if_missing(F.sum("units")).alias("units"),
+        F.hll_sketch_estimate(F.hll_union_agg("store_sketch")).alias("stores"),
     )
     return totals.withColumn("units_per_store", units_per_store(F.col("units"), F.col("stores")))

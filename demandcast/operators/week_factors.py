@@ -34,7 +34,8 @@ def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_P
     if large.isEmpty():
         factors = _solve_whole(series, weeks.count)
     else:
-        marked, is_large = checkpoint(salted_lookup(series, large, "class_code", ["key"], "left")), F.col("blocks").isNotNull()
+        marked = checkpoint(salted_lookup(series, large, "class_code", ["key"], "left"))
+        is_large = F.col("blocks").isNotNull()
         factors = _solve_whole(marked.where(~is_large), weeks.count).unionByName(
             _solve_in_blocks(marked.where(is_large), large, weeks.count)
         )

@@ -159,8 +159,8 @@ def restated_weeks(
 
 def as_series(rows: DataFrame, key: str, ds: str, y: str) -> DataFrame:
     """Adopt a weekly table from elsewhere as ``key, ds, y``. Null and NaN values become missing weeks."""
-    series = rows.select(F.col(key).alias("key"), F.col(ds).cast("date").alias("ds"), F.col(y).cast("double").alias("y"))
-    return series.dropna()
+    columns = [F.col(key).alias("key"), F.col(ds).cast("date").alias("ds"), F.col(y).cast("double").alias("y")]
+    return rows.select(*columns).dropna()
 
 
 def densify_weeks(series: DataFrame, weeks: Weeks, fill: float | None, keys: DataFrame | None = None) -> DataFrame:

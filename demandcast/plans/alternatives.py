@@ -12,7 +12,6 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.jobs.pooled import PooledModel
 from demandcast.jobs.selection import pick_champions, search_flexibility
 from demandcast.operators import baselines
-from demandcast.operators.hierarchy import sku_classes, sku_parents
 from demandcast.operators.matching import match_like_products
 from demandcast.operators.prediction import future_grid
 from demandcast.operators.requests import flag_requested
@@ -58,23 +57,23 @@ def short_history_forecast(
 ) -> DataFrame:
     """Next year's forecast for requested SKUs with a short history, from their own level and their class's shape."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    warehouse, calendar = history.warehouse, history.calendar
-    packed = flag_requested(history.packed_demand().join(sku_parents(warehouse.table("item_master")), "key"), warehouse.requests())
+    calendar = history.calendar
+    packed = flag_requested(history.packed_demand().join(history.parents(), "key"), history.warehouse.requests())
     return by_sku(forecast_from_class_shape(packed, history.train, calendar.weeks(year), calendar, config.min_weeks))
 
 
 def like_sku_match(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """For each requested SKU with a short history, the established SKU of its class whose sales move most alike."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    warehouse = history.warehouse
-    packed = flag_requested(history.packed_demand().join(sku_classes(warehouse.table("item_master")), "key"), warehouse.requests())
-    return by_sku(match_like_products(packed, history.train, config.min_weeks)).withColumnRenamed("like_key", "like_sku")
+    packed = flag_requested(history.packed_demand().join(history.classes(), "key"), history.warehouse.requests())
+    matches = match_like_products(packed, history.train, config.min_weeks)
+    return by_sku(matches).withColumnRenamed("like_key", "like_sku")
 
 
 def pooled_forecast(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and store one model across all SKUs, and predict the holdout for every requested SKU that sold in training."""
+    """Train and store one model across all SKUs, and predict the holdout for each requested SKU that has sold."""
     history = SalesHistory.of_catalogue(spark, source, config)
     model = PooledModel(history.warehouse, f"{output_folder(spark, output_dir)}/pooled_model")
     model.train(history)

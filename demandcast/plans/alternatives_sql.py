@@ -31,7 +31,8 @@ best AS (
     SELECT * FROM smoothed WHERE n = total
     QUALIFY row_number() OVER (PARTITION BY sku ORDER BY round(squared_error, 6), alpha) = 1
 )
-SELECT sku, alpha, squared_error, level AS yhat, avg(abs(level - y)) AS mae FROM best JOIN holdout USING (sku) GROUP BY ALL
+SELECT sku, alpha, squared_error, level AS yhat, avg(abs(level - y)) AS mae
+FROM best JOIN holdout USING (sku) GROUP BY ALL
 """
 
 INTERMITTENT_FORECAST = f"""
@@ -43,8 +44,8 @@ weighted AS (
     FROM demand JOIN numbered USING (ds) JOIN requested USING (sku) WHERE demands < 26
     WINDOW series AS (PARTITION BY sku ORDER BY ds)
 )
-SELECT sku, CAST(demands AS INTEGER) AS demands, sum(weight * y) AS demand_size, sum(weight * waited) AS demand_interval,
-    demand_size / demand_interval AS yhat
+SELECT sku, CAST(demands AS INTEGER) AS demands, sum(weight * y) AS demand_size,
+    sum(weight * waited) AS demand_interval, demand_size / demand_interval AS yhat
 FROM weighted GROUP BY sku, demands
 """
 
@@ -57,14 +58,16 @@ bases AS (
     WHERE demands < 26 GROUP BY sku, c.class_code
 )
 SELECT sku, fiscal_week % 100 AS week_no, ds, base_y, base_y * coalesce(seasonal_index, 1) AS yhat
-FROM bases b JOIN plan_weeks ON true LEFT JOIN class_index i ON i.class_code = b.class_code AND i.week_no = fiscal_week % 100
+FROM bases b JOIN plan_weeks ON true
+LEFT JOIN class_index i ON i.class_code = b.class_code AND i.week_no = fiscal_week % 100
 """
 
 LIKE_SKU_MATCH = f"""
 WITH {SERIES},
 classed AS (SELECT * FROM demand JOIN catalogue USING (sku)),
 pairs AS (
-    SELECT t.sku, t.class_code, c.sku AS like_sku, CAST(count(*) AS INTEGER) AS shared_weeks, corr(t.y, c.y) AS correlation
+    SELECT t.sku, t.class_code, c.sku AS like_sku, CAST(count(*) AS INTEGER) AS shared_weeks,
+        corr(t.y, c.y) AS correlation
     FROM classed t JOIN requested USING (sku) JOIN classed c ON c.class_code = t.class_code AND c.ds = t.ds
     WHERE t.demands < 26 AND c.demands >= 26
     GROUP BY t.sku, t.class_code, c.sku HAVING count(*) >= 8 AND min(t.y) < max(t.y) AND min(c.y) < max(c.y)

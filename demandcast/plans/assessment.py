@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.charts import draw_charts
-from demandcast.operators.hierarchy import sku_parents
 from demandcast.operators.planner import compare_with_plans, current_plans
 from demandcast.operators.scoring import band_coverage, plausibility
 from demandcast.plans.common import by_sku
@@ -17,7 +16,7 @@ from demandcast.sources.workspace import output_folder, write_table
 
 
 def forecast_plausibility(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """Per SKU, the weeks of next year's forecast that are negative or far above anything sold, to hold back before buying.
+    """Per SKU, the forecast weeks that are negative or far above anything sold, to hold back before buying.
 
     Bounds hold only the trend. Where a SKU never sold in some season, its yearly waves are free to swing there.
     """
@@ -28,7 +27,8 @@ def forecast_plausibility(spark: SparkSession, source: Source, config: ForecastC
 def model_band_coverage(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """How often selling holdout weeks really fall inside the fitted models' nominal 80% bands, by weeks ahead."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    return band_coverage(forecaster.predict_holdout(forecaster.fit()), forecaster.history.weekly(forecaster.history.holdout))
+    actuals = forecaster.history.weekly(forecaster.history.holdout)
+    return band_coverage(forecaster.predict_holdout(forecaster.fit()), actuals)
 
 
 def model_versus_planner(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -40,7 +40,7 @@ def model_versus_planner(spark: SparkSession, source: Source, config: ForecastCo
     history, warehouse = forecaster.history, forecaster.history.warehouse
     in_time = F.col("issued_at").cast("date") <= history.train.last_day
     plans = current_plans(warehouse.plan_issues().where(history.holdout.contains(F.col("ds")) & in_time))
-    return compare_with_plans(forecaster.backtest(forecaster.fit()), plans, sku_parents(warehouse.table("item_master")))
+    return compare_with_plans(forecaster.backtest(forecaster.fit()), plans, history.parents())
 
 
 def forecast_charts(

@@ -120,11 +120,13 @@ curve_weeks AS (
 ),
 terms AS (
     SELECT w.*,
-        1 / (1 + exp(-k * (t - m) - coalesce(list_sum([c.delta * greatest(t - c.s, 0) FOR c IN changepoints]), 0))) AS p,
+        coalesce(list_sum([c.delta * greatest(t - c.s, 0) FOR c IN changepoints]), 0) AS bends,
+        1 / (1 + exp(-k * (t - m) - bends)) AS p,
         y_scale * coalesce(list_sum(list_transform(harmonics, lambda h, r:
             h.a * sin(2 * pi() * r * (ds - DATE '1970-01-01') / 365.25e0)
             + h.b * cos(2 * pi() * r * (ds - DATE '1970-01-01') / 365.25e0))), 0) AS yearly,
-        y_scale * coalesce(list_sum([e.kappa FOR e IN holiday_effects IF list_contains(names, e.holiday)]), 0) AS holidays,
+        [e.kappa FOR e IN holiday_effects IF list_contains(names, e.holiday)] AS kappas,
+        y_scale * coalesce(list_sum(kappas), 0) AS holidays,
         coalesce(list_avg([abs(c.delta) FOR c IN changepoints]), 0) AS mean_bend
     FROM curve_weeks w
     LEFT JOIN (SELECT date_text, list(holiday) AS names FROM extra_holidays GROUP BY date_text)

@@ -24,7 +24,8 @@ def curve_components(
     warehouse = Warehouse(spark, source)
     curves = warehouse.curves()
     write_table(by_sku(curves.where(~is_usable())), f"{output_folder(spark, output_dir)}/quarantined_curves")
-    forecast = predict(usable_models(curves), range(1, config.horizon + 1), config.forecast_bounds, chain_holidays(warehouse))
+    steps = range(1, config.horizon + 1)
+    forecast = predict(usable_models(curves), steps, config.forecast_bounds, chain_holidays(warehouse))
     return by_sku(forecast).select("sku", "step", "ds", "trend", "yearly", "holidays", "yhat")
 
 
@@ -38,7 +39,8 @@ def curve_next_year_bands(spark: SparkSession, source: Source, config: ForecastC
 def curve_holdout_scores(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Score each stored curve on the weeks that follow its own last week, against uncleaned actuals."""
     forecast, weekly = _after_last_week(Warehouse(spark, source), config)
-    return by_sku(score_series(align_actuals(point_forecast(forecast), weekly))).select("sku", "weeks_scored", "percent_error", "mae")
+    scores = score_series(align_actuals(point_forecast(forecast), weekly))
+    return by_sku(scores).select("sku", "weeks_scored", "percent_error", "mae")
 
 
 def curve_band_coverage(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:

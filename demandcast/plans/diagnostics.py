@@ -11,7 +11,6 @@ from demandcast.config import DEFAULT, HIERARCHY, ForecastConfig
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators import diagnostics
 from demandcast.operators.cleaning import mask_zeros
-from demandcast.operators.hierarchy import sku_parents
 from demandcast.operators.requests import flag_requested
 from demandcast.operators.store_sketches import estimate_stores, summarise_items
 from demandcast.operators.weekly import restated_weeks
@@ -21,9 +20,10 @@ from demandcast.sources.workspace import output_folder, write_table
 
 
 def history_gate(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """For every SKU of the catalogue, whether it has enough selling weeks to be forecast, and the range of its rates."""
+    """For every SKU, whether it has enough selling weeks to be forecast, and the range of its weekly rates."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    return by_sku(diagnostics.history_summary(history.keys(), history.weekly(history.train), history.train, config.min_weeks))
+    weekly = history.weekly(history.train)
+    return by_sku(diagnostics.history_summary(history.keys(), weekly, history.train, config.min_weeks))
 
 
 def recent_selling_rate(spark: SparkSession, source: Source, spans: Sequence[int] = (22, 52)) -> DataFrame:
@@ -52,13 +52,13 @@ def weekly_outliers(spark: SparkSession, source: Source, config: ForecastConfig
 def levelling_impact(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """How much levelling inflates each department's training data, and with it the forecasts."""
     history = SalesHistory.of_requested(spark, source, config)
-    return diagnostics.levelling_by_department(history.training(), sku_parents(history.warehouse.table("item_master")))
+    return diagnostics.levelling_by_department(history.training(), history.parents())
 
 
 def request_coverage(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """Per department, how much of the catalogue and its volume the request list gets forecast, and what it overlooks."""
+    """Per department, the SKUs and the volume that the request list gets forecast, and what it overlooks."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    catalogue = flag_requested(sku_parents(history.warehouse.table("item_master")), history.warehouse.requests())
+    catalogue = flag_requested(history.parents(), history.warehouse.requests())
     return diagnostics.coverage_by_department(catalogue, history.weekly(history.train), config.min_weeks)
 
 
@@ -71,7 +71,7 @@ def late_sales_restatement(spark: SparkSession, source: Source, close_after_days
 def approx_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The usual range of weekly SKU rates per department and fiscal year, as a check on caps and floors."""
     history = SalesHistory.of_catalogue(spark, source)
-    departments = sku_parents(history.warehouse.table("item_master")).where(F.col("dept_code").isNotNull())
+    departments = history.parents().where(F.col("dept_code").isNotNull())
     fiscal_year = (history.calendar.fiscal_week(F.col("ds")) / 100).cast("int")
     rates = mask_zeros(history.weekly()).join(departments, "key").withColumn("fiscal_year", fiscal_year)
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

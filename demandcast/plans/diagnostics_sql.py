@@ -13,7 +13,8 @@ FROM catalogue LEFT JOIN observed USING (sku) GROUP BY sku
 RECENT_SELLING_RATE = f"""
 WITH {SERIES},
 lists AS (
-    SELECT sku, list(ds ORDER BY ds DESC) AS dates, list(y ORDER BY ds DESC) AS rates FROM weekly WHERE y <> 0 GROUP BY sku
+    SELECT sku, list(ds ORDER BY ds DESC) AS dates, list(y ORDER BY ds DESC) AS rates
+    FROM weekly WHERE y <> 0 GROUP BY sku
 )
 SELECT sku, dates[1] AS last_ds,
     CAST(len(dates[:22]) AS INTEGER) AS weeks_22, list_min(dates[:22]) AS since_22, list_avg(rates[:22]) AS mean_22,
@@ -24,7 +25,8 @@ FROM lists
 DEMAND_PATTERNS = f"""
 WITH {SERIES}
 SELECT sku, CAST(count(*) AS INTEGER) AS positive_weeks, 104 / count(*) AS mean_interval, avg(y) AS mean_y,
-    CASE WHEN round(var_pop(y) / (mean_y * mean_y), 6) < 0.49e0 THEN if(mean_interval < 1.32e0, 'smooth', 'intermittent')
+    CASE WHEN round(var_pop(y) / (mean_y * mean_y), 6) < 0.49e0
+        THEN if(mean_interval < 1.32e0, 'smooth', 'intermittent')
         ELSE if(mean_interval < 1.32e0, 'erratic', 'lumpy') END AS pattern
 FROM demand GROUP BY sku
 """
@@ -46,7 +48,9 @@ LEFT JOIN observed b ON b.sku = r.sku AND b.ds = last_ds + 7
 
 WEEKLY_OUTLIERS = f"""
 WITH {SERIES},
-centred AS (SELECT sku, ds, y, median(y) OVER (PARTITION BY sku) AS median_y FROM observed JOIN established USING (sku)),
+centred AS (
+    SELECT sku, ds, y, median(y) OVER (PARTITION BY sku) AS median_y FROM observed JOIN established USING (sku)
+),
 spread AS (SELECT *, median(abs(y - median_y)) OVER (PARTITION BY sku) AS median_deviation FROM centred)
 SELECT *, if(y > median_y, 'high', 'low') AS side
 FROM spread WHERE median_deviation > 0 AND abs(y - median_y) > 3 * 1.4826e0 * median_deviation
@@ -66,7 +70,8 @@ flagged AS (
         (SELECT sum(units) FROM weekly w WHERE w.sku = c.sku AND fiscal_week BETWEEN 201627 AND 201826) AS sold
     FROM catalogue c
 )
-SELECT dept_code, count(*) AS skus, count(*) FILTER (wanted) AS requested, count(*) FILTER (wanted AND ready) AS covered,
+SELECT dept_code, count(*) AS skus, count(*) FILTER (wanted) AS requested,
+    count(*) FILTER (wanted AND ready) AS covered,
     count(*) FILTER (ready AND NOT wanted) AS overlooked, coalesce(sum(sold), 0) AS units,
     coalesce(sum(sold) FILTER (wanted AND ready), 0) AS covered_units
 FROM flagged GROUP BY dept_code

@@ -13,7 +13,6 @@ from demandcast.config import CLASS, DEFAULT, SKU, WEEKS_PER_YEAR, FiscalWindow,
 from demandcast.jobs.forecast import models_path
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.hierarchy import sku_classes
 from demandcast.operators.reconciliation import share_class_units, with_reach
 from demandcast.operators.requests import flag_requested
 from demandcast.operators.scoring import align_actuals, with_percent_error
@@ -23,7 +22,9 @@ from demandcast.sources.workspace import checkpoint, output_folder, write_table
 
 FORECAST_ORIGINS = (201752, 201813, 201826)
 # Training runs to the end of the fiscal year, so the next 52 weeks are the next year.
-LATEST_WINDOW = replace(DEFAULT, train=FiscalWindow(201701, 201852), holdout=FiscalWindow(201901, 201922), horizon=WEEKS_PER_YEAR)
+LATEST_WINDOW = ForecastConfig(
+    train=FiscalWindow(201701, 201852), holdout=FiscalWindow(201901, 201922), horizon=WEEKS_PER_YEAR
+)
 
 
 def fit_demand_models(
@@ -40,7 +41,8 @@ def fit_demand_models(
 def holdout_backtest(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Each model's holdout predictions beside the uncleaned actuals, with the error that the report shows."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    return by_sku(with_percent_error(forecaster.backtest(forecaster.fit()))).select("sku", "ds", "y", "yhat", "percent_error")
+    scored = with_percent_error(forecaster.backtest(forecaster.fit()))
+    return by_sku(scored).select("sku", "ds", "y", "yhat", "percent_error")
 
 
 def next_year_forecast(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -50,7 +52,7 @@ def next_year_forecast(spark: SparkSession, source: Source, config: ForecastConf
 
 
 def forecast_components(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """Each SKU's curve as trend, yearly and holiday parts over the training and holdout weeks, to explain a forecast."""
+    """Each SKU's curve as trend, yearly and holiday parts over the training and holdout weeks, to explain it."""
     forecaster = Forecaster.of_requested(spark, source, config)
     return by_sku(forecaster.decompose(forecaster.fit()))
 
@@ -66,7 +68,8 @@ def forecast_bands(
 def latest_window_forecast(spark: SparkSession, source: Source, config: ForecastConfig = LATEST_WINDOW) -> DataFrame:
     """Next year's forecast from the newest two years of sales, with nothing held out."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    return by_sku(forecaster.next_year(forecaster.fit())).select("sku", "week_no", "ds", "n_obs", "cap", "floor", "yhat")
+    forecast = forecaster.next_year(forecaster.fit())
+    return by_sku(forecast).select("sku", "week_no", "ds", "n_obs", "cap", "floor", "yhat")
 
 
 def holiday_week_forecast(
@@ -98,7 +101,8 @@ def rolling_origin_backtest(
     history = SalesHistory.of_requested(spark, source, config)
     calendar, folds = history.calendar, []
     for origin in sorted(origins):
-        train, holdout = calendar.window_ending(origin, history.train.count), calendar.window_after(origin, history.holdout.count)
+        train = calendar.window_ending(origin, history.train.count)
+        holdout = calendar.window_after(origin, history.holdout.count)
         folds.append(Forecaster(SalesHistory(history.warehouse, replace(config, train=train, holdout=holdout))))
     weekly = checkpoint(history.weekly(folds[0].train.through(folds[-1].history.holdout)).select("key", "ds", "y"))
 
@@ -120,7 +124,7 @@ def reconciled_forecast(spark: SparkSession, source: Source, config: ForecastCon
         weekly = with_reach(forecaster.history.weekly(forecaster.train), forecaster.train)
         return forecaster.next_year(forecaster.fit(weekly, F.max("reach").alias("reach")))
 
-    membership = flag_requested(sku_classes(warehouse.table("item_master")), warehouse.requests())
+    membership = flag_requested(SalesHistory(warehouse).classes(), warehouse.requests())
     return by_sku(share_class_units(forecast(SKU), membership, forecast(CLASS))).select(
         "sku", "week_no", "class_code", "requested", "sku_reach", "class_reach", "base_units", "class_units", "units"
     )

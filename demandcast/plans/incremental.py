@@ -42,7 +42,8 @@ def plan_upsert(
 ) -> DataFrame:
     """Merge successive planner issues into one table of current forecasts, with replacements and withdrawals."""
     plans = PlanTable(spark, f"{output_folder(spark, output_dir)}/plans")
-    for batch_no, issues in enumerate(split_at(Warehouse(spark, source).table("planner_forecasts"), "issued_at", cutoffs), 1):
+    batches = split_at(Warehouse(spark, source).table("planner_forecasts"), "issued_at", cutoffs)
+    for batch_no, issues in enumerate(batches, 1):
         plans.apply(str(batch_no), issues)
     return plans.read()
 
@@ -57,7 +58,8 @@ def stream_history_gate(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
 ) -> DataFrame:
     """Watch streaming sales for the fiscal week in which each SKU gains enough history to be forecast."""
-    history, folder = SalesHistory.of_catalogue(spark, source, config), f"{output_folder(spark, output_dir)}/readiness_stream"
+    history = SalesHistory.of_catalogue(spark, source, config)
+    folder = f"{output_folder(spark, output_dir)}/readiness_stream"
     readiness = ReadinessTable(spark, f"{folder}/readiness", history.calendar, config.min_weeks)
     _stream_sales(history, folder, readiness)
     return readiness.read()
@@ -65,7 +67,8 @@ def stream_history_gate(
 
 def stream_plan_alerts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Compare streaming sales with the current plans, and keep the SKU weeks that miss by more than half."""
-    history, folder = SalesHistory.of_catalogue(spark, source), f"{output_folder(spark, output_dir)}/alert_stream"
+    history = SalesHistory.of_catalogue(spark, source)
+    folder = f"{output_folder(spark, output_dir)}/alert_stream"
     alerts = AlertTable(checkpoint(current_plans(history.warehouse.plan_issues())), f"{folder}/alerts")
     _stream_sales(history, folder, alerts)
     return alerts.read()
@@ -83,5 +86,6 @@ def stream_request_scoring(
 
 def _stream_sales(history: SalesHistory, folder: str, *followers: ReadinessTable | AlertTable) -> WeeklySeriesTable:
     weekly = WeeklySeriesTable(history, f"{folder}/weekly_series")
-    start_sales_stream(replay_table(history.warehouse, "unit_sales", folder), weekly, folder, followers).awaitTermination()
+    sales = replay_table(history.warehouse, "unit_sales", folder)
+    start_sales_stream(sales, weekly, folder, followers).awaitTermination()
     return weekly

@@ -25,7 +25,8 @@ SELECT sku, ds, sales_rows, units, stores, y FROM weekly
 STREAM_HISTORY_GATE = f"""
 WITH {SERIES},
 lists AS (SELECT sku, list(fiscal_week ORDER BY ds) FILTER (y > 0) AS selling FROM weekly GROUP BY sku)
-SELECT sku, CAST(coalesce(len(selling), 0) AS INTEGER) AS positive_weeks, selling[1] AS first_week, selling[26] AS ready_week
+SELECT sku, CAST(coalesce(len(selling), 0) AS INTEGER) AS positive_weeks,
+    selling[1] AS first_week, selling[26] AS ready_week
 FROM lists
 """
 

@@ -25,7 +25,8 @@ def warehouse_extract(
     warehouse = Warehouse(spark, source)
     warehouse.verify("unit_sales", "item_master", "fiscal_calendar", "forecast_requests")
     history = SalesHistory(warehouse, config, warehouse.requests())
-    written = extract_sales(history, history.train.through(history.holdout), f"{output_folder(spark, output_dir)}/sales_extract")
+    path = f"{output_folder(spark, output_dir)}/sales_extract"
+    written = extract_sales(history, history.train.through(history.holdout), path)
     return written.groupBy("fiscal_week", "week_begin").agg(
         F.count("*").alias("sales_rows"),
         F.count_distinct("sku").alias("skus"),
@@ -48,7 +49,7 @@ def sales_validation(spark: SparkSession, source: Source, output_dir: str | None
 
 
 def request_file_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Every entry of the uploaded CSV request lists, in order, with its status. Accepted ones become a request table."""
+    """Every entry of the uploaded CSV request lists, with its status. Accepted ones become a request table."""
     warehouse = Warehouse(spark, source)
     warehouse.verify("request_files")
     entries = ingest_request_files(warehouse.table("request_files"), output_folder(spark, output_dir))
@@ -66,9 +67,10 @@ def holiday_table(spark: SparkSession, source: Source, output_dir: str | None =
     rejected = split_typed_holidays(warehouse.table("extra_holidays"))[1]
     write_table(rejected, f"{output_folder(spark, output_dir)}/quarantined_holidays")
     days = warehouse.table("fiscal_calendar").withColumnRenamed("date_key", "ds")
-    return all_holidays(warehouse).join(days, "ds", "left").select("source", "holiday", "ds", "week_begin", "fiscal_week")
+    placed = all_holidays(warehouse).join(days, "ds", "left")
+    return placed.select("source", "holiday", "ds", "week_begin", "fiscal_week")
 
 
 def hierarchy_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """One clean label per SKU, class and department, with counts that show where the item table disagrees with itself."""
+    """One clean label per SKU, class and department, with counts that show where the items disagree."""
     return label_audit(Warehouse(spark, source).table("item_master"), HIERARCHY)

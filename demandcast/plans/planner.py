@@ -11,7 +11,6 @@ from demandcast.config import DEFAULT, PLAN_YEAR, SKU, FiscalWindow, ForecastCon
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators import planner
 from demandcast.operators.diagnostics import sketch_quantiles
-from demandcast.operators.hierarchy import sku_parents
 from demandcast.operators.reporting import assemble_report, pivot_weeks
 from demandcast.operators.scoring import align_actuals, score_series, tracking_signal
 from demandcast.plans.common import by_sku, split_at
@@ -33,7 +32,7 @@ def plan_percent_error(spark: SparkSession, source: Source, config: ForecastConf
 def plan_accuracy_rollup(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Holdout error and bias of the current plans per class, per department and for the whole chain."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    return planner.accuracy_rollup(_holdout_pairs(history), sku_parents(history.warehouse.table("item_master")))
+    return planner.accuracy_rollup(_holdout_pairs(history), history.parents())
 
 
 def plan_tracking_signal(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -41,7 +40,9 @@ def plan_tracking_signal(spark: SparkSession, source: Source, config: ForecastCo
     return by_sku(tracking_signal(_holdout_pairs(SalesHistory.of_catalogue(spark, source, config))))
 
 
-def worst_plans_per_vendor(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, count: int = 5) -> DataFrame:
+def worst_plans_per_vendor(
+    spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, count: int = 5
+) -> DataFrame:
     """Each vendor's SKUs with the worst holdout error, to look at before forecasts go out."""
     history = SalesHistory.of_catalogue(spark, source, config)
     return by_sku(planner.worst_per_vendor(score_series(_holdout_pairs(history)), history.warehouse.vendors(), count))
@@ -62,7 +63,7 @@ def approx_error_bands(spark: SparkSession, source: Source, config: ForecastConf
 def vendor_unit_outlook(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, year: FiscalWindow = PLAN_YEAR
 ) -> DataFrame:
-    """Chain-wide units to buy per vendor and fiscal period, if each SKU keeps the stores it sold in during the holdout."""
+    """Chain-wide units to buy per vendor and fiscal period, if each SKU keeps selling in as many stores as lately."""
     history = SalesHistory.of_catalogue(spark, source, config)
     plans = _year_plans(history.warehouse.plan_issues(), history.calendar, year)
     reach = planner.store_reach(history.weekly(history.holdout), history.holdout)
@@ -106,7 +107,8 @@ def report_append(
 
 def _year_plans(issues: DataFrame, calendar: FiscalCalendar, year: FiscalWindow) -> DataFrame:
     ds = F.col("ds")
-    return planner.current_plans(issues.where(calendar.weeks(year).contains(ds))).withColumn("week_no", calendar.week_number(ds))
+    plans = planner.current_plans(issues.where(calendar.weeks(year).contains(ds)))
+    return plans.withColumn("week_no", calendar.week_number(ds))
 
 
 def _holdout_pairs(history: SalesHistory) -> DataFrame:
@@ -115,7 +117,7 @@ def _holdout_pairs(history: SalesHistory) -> DataFrame:
 
 
 def _lead_pairs(history: SalesHistory) -> DataFrame:
-    """Every timely issue up to the end of the holdout with its actual. Sales before the first planned week are not read."""
+    """Every timely issue up to the end of the holdout, with its actual. Reads only the sales of planned weeks."""
     last = history.holdout.last
     issues = history.warehouse.plan_issues().where(F.col("ds") <= last)
     first = issues.agg(F.min("ds")).first()[0] or last

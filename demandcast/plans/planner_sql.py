@@ -8,8 +8,10 @@ pairs AS (
 ),
 scores AS (
     SELECT sku, CAST(count(*) AS INTEGER) AS weeks_planned,
-        CAST(count_if(yhat <> 0) AS INTEGER) AS weeks_scored, {percent_of("(yhat - y) / nullif(yhat, 0)")} AS percent_error,
-        CAST(count_if(y <> 0) AS INTEGER) AS weeks_sold, {percent_of("(yhat - y) / nullif(y, 0)")} AS actual_percent_error
+        CAST(count_if(yhat <> 0) AS INTEGER) AS weeks_scored,
+        {percent_of("(yhat - y) / nullif(yhat, 0)")} AS percent_error,
+        CAST(count_if(y <> 0) AS INTEGER) AS weeks_sold,
+        {percent_of("(yhat - y) / nullif(y, 0)")} AS actual_percent_error
     FROM pairs GROUP BY sku
 )"""
 
@@ -48,11 +50,14 @@ FROM running
 
 WORST_PLANS_PER_VENDOR = f"""
 WITH {_PAIRS},
-vendors AS (SELECT sku, vendor_number, min(vendor_name) OVER (PARTITION BY vendor_number) AS vendor_name FROM sku_vendors)
+vendors AS (
+    SELECT sku, vendor_number, min(vendor_name) OVER (PARTITION BY vendor_number) AS vendor_name FROM sku_vendors
+)
 SELECT vendor_number,
     CAST(row_number() OVER (PARTITION BY vendor_number ORDER BY percent_error DESC, sku) AS INTEGER) AS error_rank,
     vendor_name, sku, percent_error, weeks_scored
-FROM scores JOIN vendors USING (sku) WHERE percent_error IS NOT NULL AND vendor_number IS NOT NULL QUALIFY error_rank <= 5
+FROM scores JOIN vendors USING (sku)
+WHERE percent_error IS NOT NULL AND vendor_number IS NOT NULL QUALIFY error_rank <= 5
 """
 
 PLAN_ACCURACY_BY_LEAD = f"""

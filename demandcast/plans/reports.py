@@ -40,11 +40,12 @@ def sku_forecast_backlog(
 ) -> DataFrame:
     """The request entries that get no forecast and why, written as the list for a later run. Fits nothing.
 
-    The reasons are ``blank``, ``unknown``, ``short_history``, and ``no_range`` where returns leave no room for a trend.
+    The reasons are ``blank``, ``unknown``, ``short_history``, ``no_range`` where returns leave no room for
+    a trend, and ``over_limit`` past ``config.max_entries``.
     """
-    history = SalesHistory.of_requested(spark, source, config)
+    history = SalesHistory.of_requested(spark, source, replace(config, max_entries=None))
     statuses = training_status(history.keys(), history.weekly(history.train), history.train, config)
-    backlog = checkpoint(explain_backlog(history.warehouse.requests(), statuses))
+    backlog = checkpoint(explain_backlog(history.warehouse.requests(), statuses, config.max_entries))
     write_backlog(backlog, backlog_path(output_folder(spark, output_dir)))
     return by_sku(backlog)
 

@@ -10,7 +10,6 @@ from demandcast.config import DEFAULT, DEPT, ForecastConfig
 from demandcast.jobs.forecaster import all_holidays
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators import seasonality
-from demandcast.operators.hierarchy import sku_classes
 from demandcast.operators.week_factors import fit_week_factors
 from demandcast.operators.weekly import densify_weeks
 from demandcast.plans.common import by_sku
@@ -20,7 +19,8 @@ from demandcast.sources.warehouse import Source
 def holiday_lift(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """How each holiday's weeks differ from those around them, per department, to decide which holidays to model."""
     history = SalesHistory.of_catalogue(spark, source, replace(config, level=DEPT))
-    dense = densify_weeks(history.weekly(history.train).select("key", "ds", "y"), history.train, fill=0.0, keys=history.keys())
+    weekly = history.weekly(history.train).select("key", "ds", "y")
+    dense = densify_weeks(weekly, history.train, fill=0.0, keys=history.keys())
     lift = seasonality.measure_holiday_lift(dense, all_holidays(history.warehouse), history.train)
     return lift.withColumnRenamed("key", "dept_code")
 
@@ -28,7 +28,7 @@ def holiday_lift(spark: SparkSession, source: Source, config: ForecastConfig = D
 def class_seasonal_index(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Each class's yearly shape as an index per fiscal week number, from its established SKUs."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    classes = sku_classes(history.warehouse.table("item_master"))
+    classes = history.classes()
     return seasonality.seasonal_index(history.demand(), classes, history.calendar, config.min_weeks)
 
 
@@ -36,11 +36,13 @@ def class_week_factors(spark: SparkSession, source: Source, config: ForecastConf
     """Each selling week of an established SKU as the SKU's level times a weekly factor that its class shares."""
     history = SalesHistory.of_catalogue(spark, source, config)
     established = history.packed_demand().where(f"size(points) >= {config.min_weeks}")
-    members = established.join(sku_classes(history.warehouse.table("item_master")), "key")
+    members = established.join(history.classes(), "key")
     return by_sku(fit_week_factors(members, history.train)).withColumnRenamed("level", "sku_level")
 
 
-def seasonal_shape_clusters(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, clusters: int = 6) -> DataFrame:
+def seasonal_shape_clusters(
+    spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, clusters: int = 6
+) -> DataFrame:
     """Group SKUs by the shape of their year, whatever their class, to find shared seasonal profiles."""
     history = SalesHistory.of_catalogue(spark, source, config)
     profiles = seasonality.period_profiles(history.demand(), history.calendar, config.min_weeks)

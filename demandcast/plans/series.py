@@ -40,7 +40,8 @@ def requested_dense_series(spark: SparkSession, source: Source, config: Forecast
     weeks = history.train.through(history.holdout)
     dense = densify_weeks(history.weekly(weeks).select("key", "ds", "y"), weeks, fill=0.0, keys=history.labels())
     series = by_sku(split_train_holdout(dense, history.train, history.holdout))
-    return series.select("sku", "label", "ds", history.calendar.fiscal_week(F.col("ds")).alias("fiscal_week"), "split", "y")
+    fiscal_week = history.calendar.fiscal_week(F.col("ds")).alias("fiscal_week")
+    return series.select("sku", "label", "ds", fiscal_week, "split", "y")
 
 
 def training_series(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -59,9 +60,11 @@ def year_pair_levelling(
     """Each selling week of every SKU beside its partner in the other year, their gap and the levelled value."""
     history = SalesHistory.of_catalogue(spark, source, config)
     weeks = history.calendar.weeks(window)
-    series = cleaning.level_years(cleaning.with_week_index(cleaning.mask_zeros(history.weekly(weeks)), weeks), config.year_gap)
+    observed = cleaning.with_week_index(cleaning.mask_zeros(history.weekly(weeks)), weeks)
+    series = cleaning.level_years(observed, config.year_gap)
     gap = relative_gap(F.col("raw_y"), F.col("partner_y")).alias("gap")
-    return by_sku(series).select("sku", "ds", "week_index", F.col("raw_y").alias("y"), "partner_y", gap, F.col("y").alias("levelled"))
+    before, after = F.col("raw_y").alias("y"), F.col("y").alias("levelled")
+    return by_sku(series).select("sku", "ds", "week_index", before, "partner_y", gap, after)
 
 
 def adjacent_year_fill(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -77,12 +80,15 @@ def forecast_grids(spark: SparkSession, source: Source, config: ForecastConfig =
     ranges = cleaning.series_range(history.training()).withColumn("last_ds", F.lit(history.train.last))
     grid = future_grid(ranges, range(1 - history.train.count, config.horizon + 1))
     scored = F.col("ds") <= history.holdout.last
+    holdout, next_year = cleaning.bound_columns(config.holdout_bounds), cleaning.bound_columns(config.forecast_bounds)
     return by_sku(grid).select(
         "sku",
         "step",
         "ds",
-        *(F.when(scored, bound).alias(f"holdout_{name}") for name, bound in cleaning.bound_columns(config.holdout_bounds).items()),
-        *(bound.alias(f"next_{name}") for name, bound in cleaning.bound_columns(config.forecast_bounds).items()),
+        F.when(scored, holdout["cap"]).alias("holdout_cap"),
+        F.when(scored, holdout["floor"]).alias("holdout_floor"),
+        next_year["cap"].alias("next_cap"),
+        next_year["floor"].alias("next_floor"),
     )
 
 

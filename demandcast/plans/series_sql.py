@@ -66,7 +66,7 @@ MODEL_FEATURES = f"""
 WITH {TRAINING}, {HOLIDAYS},
 shared AS (
     SELECT w.ds,
-        flatten([[sin(2 * pi() * r * day / 365.25e0), cos(2 * pi() * r * day / 365.25e0)] FOR r IN range(1, 11)]) AS waves,
+        flatten([[sin(x), cos(x)] FOR x IN [2 * pi() * r * day / 365.25e0 FOR r IN range(1, 11)]]) AS waves,
         list_sort(array(SELECT DISTINCT holiday FROM holidays h WHERE h.ds = w.ds)) AS date_holidays,
         list_sort(array(SELECT DISTINCT holiday FROM holidays h WHERE h.ds BETWEEN w.ds AND w.ds + 6)) AS week_holidays
     FROM (SELECT ds, ds - DATE '1970-01-01' AS day FROM train_weeks) w

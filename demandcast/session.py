@@ -24,7 +24,7 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the defaults. Without ``master``, that of ``spark-submit`` applies."""
+    """Start or reuse a session. ``settings`` override the defaults, and ``master`` that of ``spark-submit``."""
     conf = SparkConf().setAppName("demandcast").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

@@ -86,8 +86,9 @@ class FiscalCalendar:
         first_day, last_day = rows[0][0], rows[-1][0]
         begins, fiscal_weeks, periods = zip(*sorted({row[1:] for row in rows}))
         weeks = Weeks(begins[0], len(begins))
-        in_place = all((day - first_day).days == n and 0 <= (day - begin).days < 7 for n, (day, begin, *_) in enumerate(rows))
-        if not in_place or list(begins) != weeks.starts():
+        consecutive = all((row[0] - first_day).days == position for position, row in enumerate(rows))
+        within_weeks = all(0 <= (day - begin).days < 7 for day, begin, *_ in rows)
+        if not (consecutive and within_weeks and list(begins) == weeks.starts()):
             raise ValueError("the fiscal calendar must have one row per day, in seven-day weeks without gaps")
         if list(fiscal_weeks) != sorted(set(fiscal_weeks)):
             raise ValueError("fiscal weeks must rise from each calendar week to the next")

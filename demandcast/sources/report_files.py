@@ -67,7 +67,7 @@ def backlog_path(output_dir: str, level: Level = SKU) -> str:
 
 def report_writer(report: DataFrame, layout: ReportLayout) -> DataFrameWriter:
     """A writer of ``report`` as comma-separated UTF-8 with a header."""
-    headed = report.select(*layout.columns).toDF(*layout.headings)
+    headed = report.selectExpr(*(f"{name} AS `{heading}`" for name, heading in zip(layout.columns, layout.headings)))
     return headed.write.format("csv").options(lineSep="\n", **_CSV_OPTIONS)
 
 

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, Row
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` by itself, going by the size of their files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
+
+
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether a table of codes is small enough to hand to every executor.
 
-    Spark's own estimate settles it for small files. That estimate ignores filters and knows nothing of
-    databases, so other tables are counted. A session that has turned broadcasts off is obeyed.
+    Spark's estimate ignores filters and knows nothing of databases, so a table that fails it is counted.
+    A session that has turned broadcasts off is obeyed.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold or rows.count() <= MAX_BROADCAST_ROWS
+    return _broadcast_threshold(rows) >= 0 and (is_small(rows) or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -85,7 +85,8 @@ class JdbcSource:
     def _extremes(self, spark: SparkSession, table: str, column: str) -> tuple[int | None, int | None]:
         """A column's smallest and largest value, worked out by the database under its own spelling of the name."""
         spellings = {name.lower(): name for name in self._reader(spark, table).load().columns}
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spellings.get(column, column))
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(spellings.get(column, column))
         query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.table_names.get(table, table)}"
         return tuple(self._reader(spark, f"({query}) extremes").load().first())
 
@@ -107,7 +108,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns."""
-        return self.source.read(self.spark, name, TABLES[name])
+        return self.sales() if name == "unit_sales" else self.source.read(self.spark, name, TABLES[name])
 
     def verify(self, *tables: str) -> None:
         """Raise :class:`SchemaError`, naming every fault, unless the tables hold their declared columns.

@@ -14,18 +14,23 @@ from demandcast.sources.tables import AppendTable
 from demandcast.sources.workspace import checkpoint
 from demandcast.streaming.runner import start_batches
 
+_FORECASTS = "line_no bigint, sku bigint, week_no int, ds date, yhat double"
+_BACKLOG = "line_no bigint, sku bigint, status string"
+
 
 class RequestDesk:
-    """Appends each entry ``line_no, sku`` to one of two tables in ``output_dir``: its weekly forecasts, or the backlog."""
+    """Appends each entry ``line_no, sku`` to one of two tables in ``output_dir``: forecasts or backlog."""
 
-    def __init__(self, models: DataFrame, holidays: HolidayLookup, output_dir: str, config: ForecastConfig = DEFAULT) -> None:
+    def __init__(
+        self, models: DataFrame, holidays: HolidayLookup, output_dir: str, config: ForecastConfig = DEFAULT
+    ) -> None:
         spark = models.sparkSession
         self._models = models.withColumn("usable", is_usable())
         self._holidays = holidays
         self._output_dir = output_dir
         self._config = config
-        self.forecasts = AppendTable(spark, f"{output_dir}/forecasts", "line_no bigint, sku bigint, week_no int, ds date, yhat double")
-        self.backlog = AppendTable(spark, f"{output_dir}/backlog", "line_no bigint, sku bigint, status string")
+        self.forecasts = AppendTable(spark, f"{output_dir}/forecasts", _FORECASTS)
+        self.backlog = AppendTable(spark, f"{output_dir}/backlog", _BACKLOG)
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Answer a stream of entries."""
@@ -38,7 +43,8 @@ class RequestDesk:
         weeks = forecast_next_year(matched.where(usable), self._config, self._holidays)
         self.forecasts.append(str(batch_no), weeks.select("line_no", "sku", "week_no", "ds", "yhat"))
         status = F.when(F.col("sku").isNull(), "blank").when(usable.isNull(), "no_curve").otherwise("unusable")
-        self.backlog.append(str(batch_no), matched.where(~usable.eqNullSafe(True)).select("line_no", "sku", status.alias("status")))
+        unanswered = matched.where(~usable.eqNullSafe(True))
+        self.backlog.append(str(batch_no), unanswered.select("line_no", "sku", status.alias("status")))
 
     def summary(self) -> DataFrame:
         """One row per entry so far, with its ``status`` and, if forecast, ``first_ds, year_total, peak_yhat``."""

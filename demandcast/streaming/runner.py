@@ -43,6 +43,6 @@ def replay_table(warehouse: Warehouse, table: str, output_dir: str, batches: int
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``apply`` on each batch: at the interval ``every``, such as ``"1 hour"``, or else until the input is used up."""
+    """Call ``apply`` on each batch: at the interval ``every``, such as ``"1 hour"``, or until the input is used up."""
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output_dir}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -13,6 +13,7 @@ UNREQUESTED, TWIN, GAINS_LATE, LOSES_LATE, GAPPY, NO_CLASS, FLAT_NEWCOMER = rang
 UNKNOWN = 999
 MODELLED = [SEASONAL, CONSTANT, JUST_ENOUGH, PAIRS, TWIN, GAINS_LATE, GAPPY]
 
+_REQUESTS = (ONE_SHORT, SEASONAL, None, ONE_SHORT, UNKNOWN, *range(1, 10), *range(11, 17), None)
 _ALL_WEEKS = range(-53, 130)
 _STORES = (1, 63, 64, 65, -1, -64, 2**40, 2**63 - 1, -(2**63))
 _YEAR_PAIRS = ((10, 5), (5, 10), (10, 9), (11, 9), (12, 9), (0, 10), (10, -2), (2, -10), (-10, -5), (-5, 5))
@@ -24,10 +25,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "unit_sales": _sales(),
         "item_master": _items(),
-        "forecast_requests": [
-            (3 * place - 4, sku)
-            for place, sku in enumerate([ONE_SHORT, SEASONAL, None, ONE_SHORT, UNKNOWN, *range(1, 10), *range(11, 17), None])
-        ],
+        "forecast_requests": [(3 * place - 4, sku) for place, sku in enumerate(_REQUESTS)],
         "request_files": [(1, "list.csv", 'Note,SKU\n"a, b",1\nc,\nd,x\n'), (2, "list.csv", None), (3, None, "SKU\n2")],
         "sku_vendors": [
             (SEASONAL, 7, ' Orchard "Best", Sàrl '),
@@ -38,9 +36,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (UNKNOWN, 7, None),
         ],
         "extra_holidays": [
-            *(("Fair", day) for day in ("2016-07-03", "2017-04-16", "2017-04-16", "2017-04-25", "2018-07-01", "2019-04-14")),
-            *(("fair ", day) for day in ("2017-04-18", "2008-06-11", "0218-01-01")),
-            *(("Typo", day) for day in ("2017-02-30", "2017-4-16", "2017-04-16\n", " 2017-04-16", "0000-01-01", "", None)),
+            *(("Fair", day) for day in ("2016-07-03", "2017-04-16", "2017-04-16", "2017-04-25")),
+            *(("Fair", day) for day in ("2018-07-01", "2019-04-14")),
+            *(("fair ", day) for day in ("2017-04-18", "2008-06-11", "0218-01-01", "0001-01-01", "9999-12-31")),
+            *(("Typo", day) for day in ("2017-02-30", "2017-4-16", "2017-04-16\n", " 2017-04-16")),
+            *(("Typo", day) for day in ("0000-01-01", "", None)),
             ("Christmas", "2017-12-25"),
             ("Fête", "2018-06-30"),
             (None, "2018-07-01"),
@@ -70,7 +70,8 @@ def _sales() -> list[tuple]:
     rows += [sale(ONE_SHORT, index, 3 + index % 2 if index < 25 else -1) for index in range(80)]
     rows += [sale(TAKEN_BACK, index + later, units) for index in range(30) for later, units in ((0, 2), (52, -10))]
     rows += [sale(NO_STORE, index, 5, store=None) for index in range(60)]
-    rows += [sale(PAIRS, index + 52 * year, pair[year]) for index, pair in enumerate(_YEAR_PAIRS * 3) for year in (0, 1)]
+    for index, (first, second) in enumerate(_YEAR_PAIRS * 3):
+        rows += [sale(PAIRS, index, first), sale(PAIRS, index + 52, second)]
     rows += [sale(GAINS_LATE, 3 * n, draw.randint(2, 9), late_days=1 if n else 900) for n in range(26)]
     rows += [sale(LOSES_LATE, 3 * n, 5 + n % 3) for n in range(26)] + [sale(LOSES_LATE, 0, -5, late_days=900)]
     rows += [sale(GAPPY, index, 5 + index % 3) for index in (*range(6, 20), *range(23, 40), *range(44, 95))]
@@ -79,14 +80,16 @@ def _sales() -> list[tuple]:
     rows += [sale(None, 5, 1), sale(None, 5, 1), sale(UNKNOWN, 110, 1), sale(None, 5, None, store=None)]
     odd_days = (None, date(1970, 1, 1), date(2099, 12, 31), date(2014, 12, 27), date(2014, 12, 28), date(2021, 1, 2))
     rows += [(day, SEASONAL, 1, 3.0, datetime(2018, 7, 1)) for day in odd_days]
-    return rows + [(week(10), CONSTANT, 1, 0.0, datetime(2016, 9, 19)), (week(11), CONSTANT, 1, 0.0, datetime(2016, 9, 25, 23))]
+    at_close, just_before_close = datetime(2016, 9, 19), datetime(2016, 9, 25, 23)
+    return rows + [(week(10), CONSTANT, 1, 0.0, at_close), (week(11), CONSTANT, 1, 0.0, just_before_close)]
 
 
 def _items() -> list[tuple]:
     fruit = (SEASONAL, CONSTANT, ONE_SHORT, NEWCOMER, UNREQUESTED, TWIN, FLAT_NEWCOMER)
     names = {SEASONAL: " Café 12-oz. (6/pk)", CONSTANT: "", JUST_ENOUGH: None, PAIRS: 'two\nlines, "quoted"\t🍐'}
+    fresh, tools = (1, "Fruit", 1, "Fresh"), (2, "Tools", 2, "D.I.Y.")
     rows = [
-        (sku, sku, names.get(sku, f"Product {sku}"), *((1, "Fruit", 1, "Fresh") if sku in fruit else (2, "Tools", 2, "D.I.Y.")))
+        (sku, sku, names.get(sku, f"Product {sku}"), *(fresh if sku in fruit else tools))
         for sku in range(1, 17)
         if sku not in (NO_CLASS, GAPPY)
     ]
@@ -101,7 +104,8 @@ def _items() -> list[tuple]:
 
 def _plans() -> list[tuple]:
     draw = random.Random(11)
-    issues = (datetime(2018, 3, 1), datetime(2018, 6, 1), datetime(2018, 7, 8, 12), datetime(2018, 12, 1), datetime(2019, 1, 5))
+    moments = ("2018-03-01", "2018-06-01", "2018-07-08 12:00", "2018-12-01", "2019-01-05")
+    issues = [datetime.fromisoformat(moment) for moment in moments]
     rows = [
         (sku, week(index), draw.choice([None, 0.0, -2.0, 4.0, 8.0, 25.5]), issued)
         for sku in (SEASONAL, CONSTANT, PAIRS, TWIN, GAPPY, NEWCOMER, UNKNOWN)

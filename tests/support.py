@@ -28,7 +28,8 @@ def week(index: int) -> date:
 def sale(item, index, units, store=1, late_days=1):
     """A sales row dated on the Tuesday of week ``index``."""
     day = week(index) + timedelta(days=2)
-    return day, item, store, None if units is None else float(units), datetime.combine(day, time(3)) + timedelta(late_days)
+    loaded_at = datetime.combine(day, time(3)) + timedelta(days=late_days)
+    return day, item, store, None if units is None else float(units), loaded_at
 
 
 def calendar_rows():
@@ -125,7 +126,8 @@ def assert_same(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -
     for found, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(found.type) or found.type == wanted.type, found.name
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    inexact = (pa.types.is_floating, pa.types.is_nested)
+    exact = [field.name for field in actual.schema if not any(check(field.type) for check in inexact)]
     order = [(name, "ascending") for name in exact]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         assert _close(found, wanted, tolerance), f"{found} differs from {wanted}"

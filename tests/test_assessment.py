@@ -49,7 +49,8 @@ def test_models_meet_the_plans_that_stood_at_the_end_of_training(tables):
             count(*) FILTER (model > planner) AS planner_wins,
             sum(model) / nullif(sum(sold), 0) AS model_error, sum(planner) / nullif(sum(sold), 0) AS planner_error
         FROM (
-            SELECT sku, count(*) AS n, sum(abs(yhat - y)) AS model, sum(abs(planned - y)) AS planner, sum(abs(y)) AS sold
+            SELECT sku, count(*) AS n, sum(abs(y)) AS sold,
+                sum(abs(yhat - y)) AS model, sum(abs(planned - y)) AS planner
             FROM holdout_backtest JOIN stood USING (sku, ds) WHERE planned IS NOT NULL GROUP BY sku
         ) JOIN catalogue USING (sku) GROUP BY dept_code""",
         forecasts.holdout_backtest,

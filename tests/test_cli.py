@@ -29,7 +29,8 @@ def test_follow(awkward, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{awkward.folder}/unit_sales.parquet", tmp_path / "landing")
     main(["follow", "--tables", awkward.folder, "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/out"])
-    assert {marker.parts[-4] for marker in tmp_path.glob("out/*/changes/*/_SUCCESS")} == {"weekly_series", "readiness", "alerts"}
+    tables = {marker.parts[-4] for marker in tmp_path.glob("out/*/changes/*/_SUCCESS")}
+    assert tables == {"weekly_series", "readiness", "alerts"}
 
 
 def test_plans_lists_every_plan_with_its_purpose(capsys):
@@ -37,7 +38,9 @@ def test_plans_lists_every_plan_with_its_purpose(capsys):
     assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())
 
 
-@pytest.mark.parametrize("command", [["forecast", "--holdout", "201701-201710"], ["run", "request_batches", "--horizon", "60"]])
+@pytest.mark.parametrize(
+    "command", [["forecast", "--holdout", "201701-201710"], ["run", "request_batches", "--horizon", "60"]]
+)
 def test_unusable_settings_end_with_a_message(command, tmp_path):
     with pytest.raises(SystemExit, match="holdout|no forecast settings"):
         main([*command, "--tables", str(tmp_path), "--output", str(tmp_path)])

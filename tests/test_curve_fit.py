@@ -97,7 +97,7 @@ def test_other_series_never_change_a_digit():
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.integers(0, 103), st.floats(-1, 1) | st.sampled_from([1.0, 1e-9, 0.5]), min_size=2, max_size=104))
+@given(st.dictionaries(st.integers(0, 103), st.floats(-1, 1) | st.sampled_from([1.0, 1e-9, 0.5]), min_size=2))
 def test_any_series_gets_finite_parameters(values):
     y = np.full(104, np.nan)
     y[list(values)] = list(values.values())

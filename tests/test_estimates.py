@@ -15,7 +15,8 @@ def test_sketched_store_counts_are_close_and_units_exact(tables):
     rows = f"""(
         WITH {SERIES},
         stacked AS (
-            SELECT *, unnest(['sku', 'class', 'dept']) AS level, unnest([sku, class_code, dept_code]) AS code FROM matched
+            SELECT *, unnest(['sku', 'class', 'dept']) AS level, unnest([sku, class_code, dept_code]) AS code
+            FROM matched
         )
         FROM approx_selling_stores FULL JOIN (
             SELECT level, code, fiscal_period, coalesce(sum(units), 0) AS sold, count(DISTINCT store_id) AS exact
@@ -37,7 +38,8 @@ def test_sketched_store_counts_are_close_and_units_exact(tables):
         ),
         (
             planner.approx_error_bands,
-            f"SELECT lead_weeks, list(y / yhat) FROM ({planner_sql.ISSUES_WITH_ACTUALS}) WHERE y > 0 AND yhat > 0 GROUP BY 1",
+            f"""SELECT lead_weeks, list(y / yhat) FROM ({planner_sql.ISSUES_WITH_ACTUALS})
+                WHERE y > 0 AND yhat > 0 GROUP BY ALL""",
             (0.1, 0.5, 0.9),
         ),
     ],
@@ -60,7 +62,8 @@ def test_week_factors_reproduce_sku_and_week_totals(tables):
     assert_same(tables.result(seasons.class_week_factors).select(expected.column_names), expected)
     assert tables.holds("sku_level > 0 AND week_factor > 0 AND fitted = sku_level * week_factor", "class_week_factors")
     for group, factor in (("sku", "sku_level"), ("class_code, ds", "week_factor")):
-        totals = f"(SELECT sum(fitted) / sum(y) AS ratio, count(DISTINCT {factor}) AS n FROM class_week_factors GROUP BY {group})"
+        totals = f"""(SELECT sum(fitted) / sum(y) AS ratio, count(DISTINCT {factor}) AS n
+            FROM class_week_factors GROUP BY {group})"""
         assert tables.holds("abs(ratio - 1) < 1e-10 AND n = 1", totals)
 
 
@@ -84,7 +87,8 @@ def test_the_pooled_model_beats_each_skus_mean(sample, histories):
 def test_profiles_are_period_means_that_average_one(tables):
     expected = tables.sql(f"""WITH {SERIES},
         means AS (
-            SELECT sku, fiscal_period % 100 AS period, avg(y) AS y FROM demand JOIN weeks USING (ds) WHERE demands >= 26 GROUP BY ALL
+            SELECT sku, fiscal_period % 100 AS period, avg(y) AS y
+            FROM demand JOIN weeks USING (ds) WHERE demands >= 26 GROUP BY ALL
         )
         SELECT sku, list(share ORDER BY period) AS profile
         FROM (SELECT *, y / avg(y) OVER (PARTITION BY sku) AS share FROM means) GROUP BY sku HAVING count(*) = 12""")

@@ -16,7 +16,9 @@ from tests.support import assert_same
 
 def sql_of(plan) -> str | None:
     module = f"{plan.__module__}_sql"
-    return getattr(importlib.import_module(module), plan.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), plan.__name__.upper(), None)
 
 
 @pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if sql_of(plan)])

@@ -62,7 +62,8 @@ def training(tables):
 
 @pytest.fixture
 def holidays(tables):
-    return {(row["holiday"], row["ds"]) for row in tables.sql(inputs_sql.HOLIDAY_TABLE).to_pylist() if row["source"] == "public"}
+    public = tables.sql(f"FROM ({inputs_sql.HOLIDAY_TABLE}) WHERE source = 'public'")
+    return {(row["holiday"], row["ds"]) for row in public.to_pylist()}
 
 
 def test_models_describe_their_training_series(tables):
@@ -112,14 +113,17 @@ def test_models_fit_varying_series_better_than_their_mean(models, training, holi
         (forecasts.forecast_bands, date(2016, 7, 3), 182, 1.1, -np.inf),
     ],
 )
-def test_predictions_follow_from_the_stored_parameters(tables, models, holidays, plan, first, weeks, cap_factor, lowest_floor):
+def test_predictions_follow_from_the_stored_parameters(
+    tables, models, holidays, plan, first, weeks, cap_factor, lowest_floor
+):
     predicted = by_sku(tables.result(plan))
     assert predicted.keys() == models.keys()
     for sku, rows in predicted.items():
         assert [(day - first).days for day in rows["ds"]] == list(range(0, 7 * weeks, 7))
         cap, floor = cap_factor * models[sku]["y_max"], max(lowest_floor, 0.8 * models[sku]["y_min"])
         trend, yearly, lifts = curve(models[sku], rows["ds"], cap, floor, holidays)
-        expected = {"cap": cap, "floor": floor, "trend": trend, "yearly": yearly, "holidays": lifts, "yhat": trend + yearly + lifts}
+        parts = {"trend": trend, "yearly": yearly, "holidays": lifts}
+        expected = {"cap": cap, "floor": floor, "yhat": sum(parts.values()), **parts}
         for name in expected.keys() & rows.keys():
             np.testing.assert_allclose(rows[name], expected[name], rtol=1e-8, atol=1e-8 * cap)
 
@@ -127,8 +131,9 @@ def test_predictions_follow_from_the_stored_parameters(tables, models, holidays,
 def test_the_backtest_scores_uncleaned_actuals_relative_to_the_forecast(tables):
     expected = tables.sql(
         f"""WITH {TRAINING},
-        paired AS (SELECT sku, ds, holdout.y, yhat FROM holdout LEFT JOIN holdout_backtest USING (sku, ds))
-        FROM paired JOIN (SELECT sku, {percent_of("(yhat - y) / yhat")} AS percent_error FROM paired GROUP BY sku) USING (sku)""",
+        paired AS (SELECT sku, ds, holdout.y, yhat FROM holdout LEFT JOIN holdout_backtest USING (sku, ds)),
+        errors AS (SELECT sku, {percent_of("(yhat - y) / yhat")} AS percent_error FROM paired GROUP BY sku)
+        FROM paired JOIN errors USING (sku)""",
         forecasts.holdout_backtest,
     )
     assert_same(tables.result(forecasts.holdout_backtest), expected)
@@ -153,13 +158,15 @@ def test_each_fold_qualifies_its_own_skus(tables, first, last):
         WITH {training_in(first, last)},
         grid AS (SELECT sku, unnest(range(1, 23))::INT AS step FROM ranges)
         SELECT sku, step, ds, coalesce(y, 0) AS y
-        FROM (SELECT *, (SELECT max(ds) FROM train_weeks) + 7 * step AS ds FROM grid) LEFT JOIN weekly USING (sku, ds)""")
+        FROM (SELECT *, (SELECT max(ds) FROM train_weeks) + 7 * step AS ds FROM grid)
+        LEFT JOIN weekly USING (sku, ds)""")
     fold = f"SELECT sku, step, ds, y FROM rolling_origin_backtest WHERE train_end = {last}"
     assert_same(tables.sql(fold, forecasts.rolling_origin_backtest), expected)
 
 
 def test_the_last_fold_is_the_usual_backtest(tables):
-    fold = tables.sql("SELECT sku, ds, y, yhat FROM rolling_origin_backtest WHERE train_end = 201826", forecasts.rolling_origin_backtest)
+    last = "SELECT sku, ds, y, yhat FROM rolling_origin_backtest WHERE train_end = 201826"
+    fold = tables.sql(last, forecasts.rolling_origin_backtest)
     assert_same(fold, tables.result(forecasts.holdout_backtest).select(fold.column_names), tolerance=0)
 
 
@@ -181,7 +188,8 @@ def test_next_year_has_the_level_and_shape_of_the_training_years(tables, plan, w
     )
     assert shape >= 0.6 and distance <= 0.3
     assert tables.holds("isfinite(yhat)", plan.__name__)
-    grid = tables.sql(f"WITH {training_in(*window)} SELECT sku, fiscal_week % 100 AS week_no, ds FROM ranges, plan_weeks")
+    grid = tables.sql(f"""WITH {training_in(*window)}
+        SELECT sku, fiscal_week % 100 AS week_no, ds FROM ranges, plan_weeks""")
     assert_same(tables.result(plan).select(grid.column_names), grid)
 
 
@@ -193,7 +201,8 @@ def test_bands_surround_the_curve_and_carry_the_training_values(tables):
 
 
 def test_bands_hold_about_four_fifths_of_the_training_values(sample):
-    [share] = sample.row("SELECT avg((y BETWEEN yhat_lower AND yhat_upper)::INT) FROM forecast_bands", forecasts.forecast_bands)
+    inside = "SELECT avg((y BETWEEN yhat_lower AND yhat_upper)::INT) FROM forecast_bands"
+    [share] = sample.row(inside, forecasts.forecast_bands)
     assert 0.7 <= share <= 0.95
 
 
@@ -204,7 +213,8 @@ def test_a_holiday_acts_on_its_whole_week_if_the_sku_sold_in_one(tables):
         learnt AS (SELECT DISTINCT sku, holiday, true AS seen FROM training JOIN placed USING (ds))
         SELECT f.*, count(holiday) AS names, count(seen) AS learnt_names
         FROM holiday_week_forecast f LEFT JOIN placed USING (ds) LEFT JOIN learnt USING (sku, holiday) GROUP BY ALL)"""
-    assert tables.holds("holiday_count = names AND (holidays = 0) = (learnt_names = 0)", weeks, forecasts.holiday_week_forecast)
+    laws = "holiday_count = names AND (holidays = 0) = (learnt_names = 0)"
+    assert tables.holds(laws, weeks, forecasts.holiday_week_forecast)
 
 
 def test_the_report_joins_label_error_forecast_and_vendor(tables):
@@ -230,7 +240,10 @@ def test_higher_levels_are_forecast_from_their_own_series(tables, level):
     labels = tables.sql(f"SELECT sku, label FROM {report}", reports.hierarchy_forecast_reports)
     assert_same(labels, tables.sql(f"{as_skus} SELECT sku, label FROM ranges JOIN catalogue USING (sku)"))
     shape, distance = tables.row(f"""{as_skus},
-        long AS (SELECT sku, week[2:]::INT AS week_no, yhat FROM (UNPIVOT {report} ON COLUMNS('^w') INTO NAME week VALUE yhat))
+        long AS (
+            SELECT sku, week[2:]::INT AS week_no, yhat
+            FROM (UNPIVOT {report} ON COLUMNS('^w') INTO NAME week VALUE yhat)
+        )
         SELECT median(shape), median(distance) FROM (
             SELECT {SHAPE} AS shape, avg(abs(yhat - usual) / y_mean) AS distance
             FROM long JOIN steady USING (sku) JOIN usual USING (sku, week_no) GROUP BY sku)""")
@@ -239,10 +252,12 @@ def test_higher_levels_are_forecast_from_their_own_series(tables, level):
 
 def test_flexibility_trials_are_scored_and_the_best_is_chosen(tables):
     trials = """(
-        SELECT *, row_number() OVER (PARTITION BY sku ORDER BY mae, list_position(['low', 'default', 'high'], flexibility)) AS place,
+        SELECT *, list_position(['low', 'default', 'high'], flexibility) AS suppleness,
+            row_number() OVER (PARTITION BY sku ORDER BY mae, suppleness) AS place,
             count(*) OVER (PARTITION BY sku) AS trials
         FROM trend_flexibility_search FULL JOIN (
-            SELECT sku, list(y ORDER BY ds) AS actual, list(yhat ORDER BY ds) AS usual FROM holdout_backtest GROUP BY sku
+            SELECT sku, list(y ORDER BY ds) AS actual, list(yhat ORDER BY ds) AS usual
+            FROM holdout_backtest GROUP BY sku
         ) USING (sku))"""
     laws = """trials = 3 AND chosen = (place = 1) AND (flexibility <> 'default' OR yhat = usual)
         AND abs(mae - list_avg([abs(yhat[i] - actual[i]) FOR i IN range(1, 23)])) < 1e-9"""
@@ -250,7 +265,8 @@ def test_flexibility_trials_are_scored_and_the_best_is_chosen(tables):
 
 
 def test_a_more_flexible_trend_bends_more(sample):
-    bends = sample.sql("SELECT flexibility FROM trend_flexibility_search GROUP BY 1 ORDER BY sum(bend)", alternatives.trend_flexibility_search)
+    by_bend = "SELECT flexibility FROM trend_flexibility_search GROUP BY 1 ORDER BY sum(bend)"
+    bends = sample.sql(by_bend, alternatives.trend_flexibility_search)
     assert bends["flexibility"].to_pylist() == ["low", "default", "high"]
 
 
@@ -263,11 +279,12 @@ def test_the_champion_has_the_lowest_error_and_supplies_the_year(tables):
             FROM next_year_forecast JOIN ranges USING (sku) LEFT JOIN latest USING (sku, week_no) GROUP BY sku
         )
         SELECT sku, m.mae AS model_mae, n.mae AS naive_mae, s.mae AS smoothing_mae,
-            CASE round(least(m.mae, n.mae, s.mae), 6) WHEN round(m.mae, 6) THEN 'model' WHEN round(n.mae, 6) THEN 'naive'
-                ELSE 'smoothing' END AS champion,
+            CASE round(least(m.mae, n.mae, s.mae), 6) WHEN round(m.mae, 6) THEN 'model'
+                WHEN round(n.mae, 6) THEN 'naive' ELSE 'smoothing' END AS champion,
             CASE champion WHEN 'model' THEN model_year WHEN 'naive' THEN naive_year ELSE 52 * s.yhat END AS year_total
         FROM (SELECT sku, avg(abs(yhat - y)) AS mae FROM holdout_backtest GROUP BY sku) m JOIN years USING (sku)
-        JOIN ({alternatives_sql.SEASONAL_NAIVE_BACKTEST}) n USING (sku) JOIN ({alternatives_sql.SMOOTHING_BASELINE}) s USING (sku)""",
+        JOIN ({alternatives_sql.SEASONAL_NAIVE_BACKTEST}) n USING (sku)
+        JOIN ({alternatives_sql.SMOOTHING_BASELINE}) s USING (sku)""",
         forecasts.holdout_backtest,
         forecasts.next_year_forecast,
     )
@@ -279,19 +296,23 @@ def test_reconciled_units_add_up_to_the_class_forecast(tables):
         WITH {SERIES},
         classes AS (FROM hierarchy_forecast_reports WHERE level = 'class'),
         class_rates AS (
-            SELECT code AS class_code, week[2:]::INT AS week_no, rate FROM (UNPIVOT classes ON COLUMNS('^w') INTO NAME week VALUE rate)
+            SELECT code AS class_code, week[2:]::INT AS week_no, rate
+            FROM (UNPIVOT classes ON COLUMNS('^w') INTO NAME week VALUE rate)
         ),
         stocked AS (FROM matched WHERE fiscal_week BETWEEN 201627 AND 201826 AND store_id IS NOT NULL)
         SELECT *, sum(units) OVER pool AS shared, sum(base_units) OVER pool AS claimed, count(*) OVER pool AS members
-        FROM reconciled_forecast LEFT JOIN class_rates USING (class_code, week_no) LEFT JOIN next_year_forecast USING (sku, week_no)
+        FROM reconciled_forecast
+        LEFT JOIN class_rates USING (class_code, week_no) LEFT JOIN next_year_forecast USING (sku, week_no)
         LEFT JOIN (SELECT sku, count(DISTINCT (week_begin, store_id)) / 104 AS own FROM stocked GROUP BY 1) USING (sku)
-        LEFT JOIN (SELECT class_code, count(DISTINCT (week_begin, store_id)) / 104 AS wide FROM stocked GROUP BY 1) USING (class_code)
+        LEFT JOIN (SELECT class_code, count(DISTINCT (week_begin, store_id)) / 104 AS wide FROM stocked GROUP BY 1)
+            USING (class_code)
         WINDOW pool AS (PARTITION BY class_code, week_no))"""
     laws = """units >= 0 AND abs(shared - class_units) < 1e-6 AND sku_reach = own AND class_reach = wide
         AND abs(class_units - wide * greatest(rate, 0)) < 1e-9 AND requested = (yhat IS NOT NULL)
         AND (NOT requested OR abs(base_units - own * greatest(yhat, 0)) < 1e-9)
         AND abs(units - class_units * if(claimed > 0, base_units / claimed, 1 / members)) < 1e-6"""
-    assert tables.holds(laws, rows, forecasts.reconciled_forecast, reports.hierarchy_forecast_reports, forecasts.next_year_forecast)
+    plans = forecasts.reconciled_forecast, reports.hierarchy_forecast_reports, forecasts.next_year_forecast
+    assert tables.holds(laws, rows, *plans)
     members = tables.sql(f"""
         WITH forecast_requests AS (SELECT sku FROM item_master), {TRAINING}
         SELECT sku, class_code, 52::BIGINT AS weeks FROM ranges JOIN catalogue USING (sku)
@@ -302,7 +323,10 @@ def test_reconciled_units_add_up_to_the_class_forecast(tables):
 @pytest.mark.parametrize(
     ("plan", "mark"),
     [
-        (reports.forecast_resume, "if(sku IN (SELECT sku FROM forecast_requests ORDER BY line_no LIMIT 500), 1, 2) AS run_no"),
+        (
+            reports.forecast_resume,
+            "if(sku IN (SELECT sku FROM forecast_requests ORDER BY line_no LIMIT 500), 1, 2) AS run_no",
+        ),
         (
             reports.forecast_refresh,
             """EXISTS (FROM matched m WHERE m.sku = r.sku AND loaded_at >= DATE '2018-12-03'
@@ -313,7 +337,8 @@ def test_reconciled_units_add_up_to_the_class_forecast(tables):
 )
 def test_a_report_made_in_steps_equals_one_made_at_once(tables, plan, mark):
     expected = tables.sql(
-        f"WITH {SERIES} SELECT sku, {mark}, percent_error, list_sum([*COLUMNS('^w')]) AS year_total FROM sku_forecast_report r",
+        f"""WITH {SERIES}
+        SELECT sku, {mark}, percent_error, list_sum([*COLUMNS('^w')]) AS year_total FROM sku_forecast_report r""",
         reports.sku_forecast_report,
     )
     assert_same(tables.result(plan), expected)

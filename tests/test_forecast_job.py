@@ -9,9 +9,9 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pytest
 
-from demandcast import CLASS, FiscalWindow, Forecaster, Level, Warehouse, refresh_forecast, resume_forecast, run_forecast
-from demandcast.config import DEFAULT
-from demandcast.jobs.forecast import models_path
+from demandcast import Forecaster, Warehouse
+from demandcast.config import CLASS, DEFAULT, DEPT, FiscalWindow, Level
+from demandcast.jobs.forecast import models_path, refresh_forecast, resume_forecast, run_forecast
 from demandcast.operators.weekly import as_series
 from demandcast.plans import alternatives, forecasts, reports, series
 from demandcast.sources.report_files import backlog_path, report_path
@@ -44,7 +44,7 @@ def test_report_and_backlog_divide_the_list_between_them(warehouse, tmp_path):
     [written] = [record for record in records if record[0] == str(SEASONAL)]
     assert (written[1], written[-2:]) == (" Caf 12 oz 6 pk ", ["7", ' Orchard "Best", Sàrl '])
     assert [float(cell) for cell in written[2:55]] == list(run.report.where(f"key = {SEASONAL}").first()[2:55])
-    left = [["" if sku is None else str(sku)] for _, sku in awkward_tables()["forecast_requests"] if sku not in MODELLED]
+    left = [[str(sku or "")] for _, sku in awkward_tables()["forecast_requests"] if sku not in MODELLED]
     assert csv_rows(backlog_path(tmp_path), "|") == (["SKU"], left)
 
 
@@ -59,10 +59,16 @@ def test_every_reason_for_the_backlog(awkward):
     }.items()
 
 
+def test_skus_that_only_the_limit_keeps_out_say_so(awkward):
+    backlog = reports.sku_forecast_backlog(awkward.spark, awkward.folder, replace(DEFAULT, max_entries=5))
+    assert {row.sku for row in backlog.collect() if row.reason == "over_limit"} == set(MODELLED) - {SEASONAL}
+
+
 def test_a_limited_run_leaves_a_backlog_that_the_next_run_takes_as_its_list(warehouse, tmp_path):
     listed, output = tmp_path / "list.csv", str(tmp_path / "out")
     listed.write_text(f'Note,SKU\n"a\nb",{TWIN}\nc,{ONE_SHORT}\nd,\ne,{ONE_SHORT}\nf,{SEASONAL}\ng,{PAIRS}\nh,{TWIN}\n')
-    assert keys(run_forecast(warehouse, output, replace(DEFAULT, max_entries=5), str(listed)).report) == [SEASONAL, TWIN]
+    first = run_forecast(warehouse, output, replace(DEFAULT, max_entries=5), str(listed))
+    assert keys(first.report) == [SEASONAL, TWIN]
     assert csv_rows(backlog_path(output), "|")[1] == [[str(ONE_SHORT)], [""], [str(ONE_SHORT)], [str(PAIRS)]]
     run_forecast(warehouse, output, requests=backlog_path(output))
     assert [record[0] for record in csv_rows(report_path(output))[1]] == [str(PAIRS)]
@@ -86,8 +92,9 @@ def test_a_level_with_text_codes_and_other_windows(warehouse, tmp_path):
 
 def test_each_level_has_its_own_files(awkward, tmp_path):
     reports.hierarchy_forecast_reports(awkward.spark, awkward.folder, output_dir=str(tmp_path))
-    assert csv_rows(report_path(tmp_path, CLASS))[0] == ["class_code", "class_name", "Percent Error(MAPE)", *WEEK_HEADINGS]
-    assert csv_rows(backlog_path(tmp_path, reports.DEPT), "|") == (["dept_code"], [["3"], ["4"]])
+    header, _ = csv_rows(report_path(tmp_path, CLASS))
+    assert header == ["class_code", "class_name", "Percent Error(MAPE)", *WEEK_HEADINGS]
+    assert csv_rows(backlog_path(tmp_path, DEPT), "|") == (["dept_code"], [["3"], ["4"]])
 
 
 def test_resuming_neither_redoes_nor_loses_work(warehouse, tmp_path):
@@ -133,7 +140,8 @@ def test_row_order_partitioning_and_other_skus_never_change_a_model(awkward, tmp
     rows["unit_sales"] = [sale for sale in rows["unit_sales"] if sale[1] != TWIN]
     set_conf("spark.sql.shuffle.partitions", "3")
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    assert_same(Tables.write(awkward.spark, tmp_path, **rows).result(forecasts.fit_demand_models), expected, tolerance=0)
+    altered = Tables.write(awkward.spark, tmp_path, **rows)
+    assert_same(altered.result(forecasts.fit_demand_models), expected, tolerance=0)
 
 
 @pytest.mark.parametrize("plan", [forecasts.holdout_backtest, alternatives.pooled_forecast])
@@ -141,7 +149,8 @@ def test_sales_after_training_never_change_a_prediction(awkward, tmp_path, plan)
     rows = awkward_tables()
     rows["unit_sales"] = [sale for sale in rows["unit_sales"] if sale[0] and sale[0] < week(104)]
     columns = ["sku", "ds", "yhat"]
-    assert_same(Tables.write(awkward.spark, tmp_path, **rows).result(plan).select(columns), awkward.result(plan).select(columns))
+    altered = Tables.write(awkward.spark, tmp_path, **rows)
+    assert_same(altered.result(plan).select(columns), awkward.result(plan).select(columns))
 
 
 def test_stored_models_predict_without_the_sales(awkward, tmp_path):
@@ -162,7 +171,13 @@ def test_weekly_series_from_elsewhere_can_be_fitted(awkward):
 
 @pytest.mark.parametrize(
     "change",
-    [{"holdout": FiscalWindow(201826, 201848)}, {"report_weeks": 79}, {"min_weeks": 1}, {"flexibility": 0}, {"max_entries": -1}],
+    [
+        {"holdout": FiscalWindow(201826, 201848)},
+        {"report_weeks": 79},
+        {"min_weeks": 1},
+        {"flexibility": 0},
+        {"max_entries": -1},
+    ],
 )
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):

@@ -35,7 +35,8 @@ def fail_once(monkeypatch, owner, method, when):
 
 
 def test_a_merge_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table, expected, draw = MergeTable(spark, f"{tmp_path}/a b", ["id"], "id int, value int", snapshot_every=3), {}, random.Random(1)
+    table = MergeTable(spark, f"{tmp_path}/a b", ["id"], "id int, value int", snapshot_every=3)
+    expected, draw = {}, random.Random(1)
     assert tuples(table.read()) == []
     for batch in range(7):
         changes = [(key, draw.choice([None, batch]), draw.random() < 0.3) for key in draw.sample(range(8), 4)]
@@ -52,8 +53,9 @@ def test_a_merge_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
 def test_a_failed_merge_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int")
     table.merge("first", spark.range(2).withColumn("value", F.lit(1)))
+    failing = F.expr("if(id < 3, 2, raise_error('stopped by the test'))")
     with pytest.raises(PySparkException, match="stopped by the test"):
-        table.merge("second", spark.range(4).withColumn("value", F.expr("if(id < 3, 2, raise_error('stopped by the test'))")))
+        table.merge("second", spark.range(4).withColumn("value", failing))
     assert (table.batches(), tuples(table.read())) == (["first"], [(0, 1), (1, 1)])
     table.merge("second", spark.range(1, 3).withColumn("value", F.lit(2)))
     assert tuples(table.read()) == [(0, 1), (1, 2), (2, 2)]
@@ -65,8 +67,13 @@ def test_a_batch_name_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_plan_batches_may_overlap_and_come_in_any_order(awkward, tmp_path):
-    issues, plans = Warehouse(awkward.spark, awkward.folder).table("planner_forecasts"), PlanTable(awkward.spark, str(tmp_path))
-    batches = {"late": "issued_at >= '2018-07-01'", "early": "issued_at < '2018-12-02'", "again": "issued_at > '2019-01-01'"}
+    issues = Warehouse(awkward.spark, awkward.folder).table("planner_forecasts")
+    plans = PlanTable(awkward.spark, str(tmp_path))
+    batches = {
+        "late": "issued_at >= '2018-07-01'",
+        "early": "issued_at < '2018-12-02'",
+        "again": "issued_at > '2019-01-01'",
+    }
     for name in ("late", "early", "late", "again"):
         plans.apply(name, issues.where(batches[name]))
     assert_same(plans.read().toArrow(), awkward.sql(incremental_sql.PLAN_UPSERT))
@@ -82,8 +89,13 @@ def test_plan_batches_may_overlap_and_come_in_any_order(awkward, tmp_path):
     ],
     ids=["weekly", "plans", "requests", "reports"],
 )
-def test_a_stopped_plan_carries_on_and_a_finished_one_changes_nothing(awkward, tmp_path, monkeypatch, plan, sql, table, batch):
-    fail_once(monkeypatch, AppendTable, "append", lambda target, name, _: target.log.folder.endswith(table) and name == batch)
+def test_a_stopped_plan_carries_on_and_a_finished_one_changes_nothing(
+    awkward, tmp_path, monkeypatch, plan, sql, table, batch
+):
+    def is_that_write(target, name, _rows):
+        return target.log.folder.endswith(table) and name == batch
+
+    fail_once(monkeypatch, AppendTable, "append", is_that_write)
     with pytest.raises((OSError, PySparkException), match="stopped by the test"):
         plan(awkward.spark, awkward.folder, output_dir=str(tmp_path))
     for _ in range(2):

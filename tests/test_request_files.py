@@ -25,20 +25,27 @@ def plain_entries(file_id, content):
         return [(file_id, 0, None, "no_sku_column")]
     column = records[0].index("SKU")
     fields = ["".join(record[column : column + 1]).strip(" ") for record in records[1:]]
-    return [
-        (file_id, entry_no, *((int(field), "ok") if re.fullmatch("[0-9]{1,18}", field) else (None, "invalid" if field else "blank")))
-        for entry_no, field in enumerate(fields, 1)
-    ]
+    return [(file_id, entry_no, *plain_verdict(field)) for entry_no, field in enumerate(fields, 1)]
+
+
+def plain_verdict(field):
+    if re.fullmatch("[0-9]{1,18}", field):
+        return int(field), "ok"
+    return None, "invalid" if field else "blank"
 
 
 def random_file(draw):
+    def written(field):
+        needs_quotes = re.search('[",\r\n]', field)
+        return '"' + field.replace('"', '""') + '"' if needs_quotes or draw.random() < 0.3 else field
+
     def line(choices):
-        fields = draw.choices(choices, k=draw.randint(0, 4))
-        quoted = ('"' + f.replace('"', '""') + '"' if re.search('[",\r\n]', f) or draw.random() < 0.3 else f for f in fields)
-        return ",".join(quoted)
+        return ",".join(map(written, draw.choices(choices, k=draw.randint(0, 4))))
 
-    values = ["12", " 007 ", "", " ", "1" * 18, "1" * 19, "-3", "4.0", "٣", "5\n", "\t6", "a,b", 'say "7"', '"', "x\\", "\r\n\r\n"]
-    lines = [line(["SKU", "SKU", "sku", " SKU", "Note", "SKU,", ""]), *(line(values) for _ in range(draw.randint(0, 6)))]
+    numbers = ["12", " 007 ", "", " ", "1" * 18, "1" * 19, "-3", "4.0", "٣", "5\n", "\t6"]
+    notes = ["a,b", 'say "7"', '"', "x\\", "\r\n\r\n"]
+    header = line(["SKU", "SKU", "sku", " SKU", "Note", "SKU,", ""])
+    lines = [header, *(line(numbers + notes) for _ in range(draw.randint(0, 6)))]
     end = draw.choice(["\n", "\r\n"])
     return draw.choice(["", "﻿"]) + draw.choice(["", end]) + end.join(lines) + draw.choice(["", end])
 
@@ -51,7 +58,8 @@ def entries_of(spark, contents):
 def test_uploads_agree_with_pythons_csv_reader(tables):
     files = tables.sql("SELECT file_id, content FROM request_files ORDER BY file_id").to_pylist()
     found = tables.result(inputs.request_file_ingest).sort_by([("file_id", "ascending"), ("entry_no", "ascending")])
-    assert [tuple(row.values()) for row in found.to_pylist()] == [entry for file in files for entry in plain_entries(**file)]
+    expected = [entry for file in files for entry in plain_entries(**file)]
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
 
 
 def test_random_files_agree_with_pythons_csv_reader(spark):
@@ -81,7 +89,8 @@ def test_a_request_file_keeps_its_order(spark, tmp_path, set_conf, multiline):
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     skus = random.Random(1).choices(range(500), k=3000)
     (tmp_path / "list.csv").write_text("﻿SKU,Note\r\nn/a,x\r\n" + "".join(f' {sku},"a ""b"""\r\n' for sku in skus))
-    assert tuples(read_requests(spark, str(tmp_path / "list.csv"), multiline=multiline)) == list(enumerate([None, *skus], 1))
+    entries = read_requests(spark, str(tmp_path / "list.csv"), multiline=multiline)
+    assert tuples(entries) == list(enumerate([None, *skus], 1))
 
 
 def test_a_backlog_of_many_parts_reads_back_in_order(spark, tmp_path, set_conf):

@@ -35,7 +35,8 @@ def test_a_salted_lookup_equals_the_plain_join(spark, how, monkeypatch):
     codes = random.Random(1).choices([1, None, 2, 3, 4, 5], weights=[50, 30, 10, 8, 1, 1], k=500)
     rows = frame(spark, list(enumerate(codes)) * 2, "id bigint, code bigint")
     lookup = frame(spark, [(1, "a"), (3, "c"), (4, None), (9, "z"), (None, "none")], "code bigint, name string")
-    assert tuples(skew.salted_lookup(rows, lookup, "code", ["id"], how, rows_per_salt=20)) == tuples(rows.join(lookup, "code", how))
+    salted = skew.salted_lookup(rows, lookup, "code", ["id"], how, rows_per_salt=20)
+    assert tuples(salted) == tuples(rows.join(lookup, "code", how))
 
 
 @pytest.mark.parametrize("count", [0, 3, 1000])
@@ -49,7 +50,8 @@ def test_positions_run_on_across_partitions(spark, set_conf, count):
 def best_match_by_brute_force(target, candidates):
     scored = []
     for key, candidate in candidates.items():
-        x, y = np.array([(value, candidate[index]) for index, value in target.items() if index in candidate]).reshape(-1, 2).T
+        shared = target.keys() & candidate.keys()
+        x, y = [target[index] for index in shared], [candidate[index] for index in shared]
         if len(x) >= 8 and np.ptp(x) and np.ptp(y):
             correlation = np.corrcoef(x, y)[0, 1]
             scored.append((-round(correlation, 6), key, len(x), correlation))
@@ -59,7 +61,11 @@ def best_match_by_brute_force(target, candidates):
 @pytest.mark.parametrize("tile_side", [7, 4096])
 def test_tiled_matching_finds_the_best_of_all_candidates(spark, tile_side):
     draw = random.Random(4)
-    kinds = [lambda: draw.uniform(1, 9), lambda: draw.choice([0.1] * 9 + [2.0]), lambda: draw.choice([1e7, 1 + draw.random() / 1e3])]
+    kinds = [
+        lambda: draw.uniform(1, 9),
+        lambda: draw.choice([0.1] * 9 + [2.0]),
+        lambda: draw.choice([1e7, 1 + draw.random() / 1e3]),
+    ]
 
     def selling(weeks):
         kind = draw.choice(kinds)
@@ -71,7 +77,8 @@ def test_tiled_matching_finds_the_best_of_all_candidates(spark, tile_side):
     rows = [(key, 1, key != 0, list(points.items())) for key, points in (targets | candidates).items()]
     rows.append((999, 2, True, list(targets[1].items())))
     found = tuples(match_like_products(frame(spark, rows, PACKED), TRAIN, 26, tile_side=tile_side))
-    expected = [(key, 1, *best) for key, target in targets.items() if key and (best := best_match_by_brute_force(target, candidates))]
+    matches = {key: best_match_by_brute_force(target, candidates) for key, target in targets.items() if key != 0}
+    expected = [(key, 1, *best) for key, best in matches.items() if best]
     assert len(expected) > 25 and np.array(found) == pytest.approx(np.array(expected), rel=1e-9)
 
 
@@ -80,9 +87,10 @@ def test_a_class_solved_in_blocks_gets_the_same_fit(spark):
     # Class 1 is a chain of series that share a single week each, plus one that shares none.
     rows = [(key, 1, True, [(3 * key + n, draw.choice([0.125, 5, 900])) for n in range(4)]) for key in range(30)]
     rows += [(50, 1, True, [(100, 2.0), (101, 3.0)]), (60, 2, True, [(0, 1.0), (1, 2.0)])]
-    rows += [(key, 3, True, [(index, draw.uniform(1, 9)) for index in sorted(draw.sample(range(40), 25))]) for key in range(70, 82)]
-    columns = ["key", "ds", "y", "fitted"]
-    whole, blocks = (fit_week_factors(frame(spark, rows, PACKED), TRAIN, size).select(columns).toArrow() for size in (100, 8))
+    for key in range(70, 82):
+        rows.append((key, 3, True, [(index, draw.uniform(1, 9)) for index in sorted(draw.sample(range(40), 25))]))
+    packed, columns = frame(spark, rows, PACKED), ["key", "ds", "y", "fitted"]
+    whole, blocks = (fit_week_factors(packed, TRAIN, size).select(columns).toArrow() for size in (100, 8))
     assert_same(blocks, whole, tolerance=1e-7)
     chain = [row for row in blocks.to_pylist() if row["key"] < 70]
     assert [row["fitted"] for row in chain] == pytest.approx([row["y"] for row in chain], rel=1e-6)
@@ -107,7 +115,8 @@ def test_cleaning_and_fitting_add_no_shuffle_and_scoring_moves_only_the_predicti
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     history = SalesHistory.of_requested(awkward.spark, awkward.folder)
     shuffles = plan_of(history.weekly(history.train)).count("Exchange")
-    forecast, backtest = (plan_of(plan(awkward.spark, awkward.folder)) for plan in (forecasts.next_year_forecast, forecasts.holdout_backtest))
+    forecast = plan_of(forecasts.next_year_forecast(awkward.spark, awkward.folder))
+    backtest = plan_of(forecasts.holdout_backtest(awkward.spark, awkward.folder))
     assert (forecast.count("Exchange"), backtest.count("Exchange")) == (shuffles, 2 * shuffles + 1)
     assert re.findall(r"\w+Python\b", backtest) == ["ArrowEvalPython"]
     assert "Broadcast" not in backtest
@@ -115,9 +124,11 @@ def test_cleaning_and_fitting_add_no_shuffle_and_scoring_moves_only_the_predicti
 
 def test_sales_are_merged_before_any_shuffle(awkward, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    steps = re.findall(r"Exchange|partial_bit_or|FileScan parquet \[date_key", plan_of(series.weekly_units_per_store(awkward.spark, awkward.folder)))
+    plan = plan_of(series.weekly_units_per_store(awkward.spark, awkward.folder))
+    steps = re.findall(r"Exchange|partial_bit_or|FileScan parquet \[date_key", plan)
     assert steps[steps.index("FileScan parquet [date_key") - 1] == "partial_bit_or"
 
 
 def test_a_large_vendor_is_cut_to_its_worst_before_the_shuffle(awkward, plan_of):
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(planner.worst_plans_per_vendor(awkward.spark, awkward.folder)))
+    plan = plan_of(planner.worst_plans_per_vendor(awkward.spark, awkward.folder))
+    assert re.search(r"WindowGroupLimit .* 5, Partial", plan)

@@ -64,21 +64,26 @@ def test_a_missing_or_mistyped_column_stops_a_job_before_it_writes(spark, tmp_pa
 
 def test_an_extract_replaces_its_window_and_leaves_other_weeks(spark, tmp_path):
     def extract(name, sales, config):
-        rows = {"item_master": [(1, 1, "a", 1, "b", 1, "c")], "forecast_requests": [(1, 1), (2, 1)], "unit_sales": sales}
-        inputs.warehouse_extract(spark, Tables.write(spark, tmp_path / name, **rows).folder, config, str(tmp_path))
+        rows = {"item_master": [(1, 1, "a", 1, "b", 1, "c")], "forecast_requests": [(1, 1), (2, 1)]}
+        tables = Tables.write(spark, tmp_path / name, unit_sales=sales, **rows)
+        inputs.warehouse_extract(spark, tables.folder, config, str(tmp_path))
         return tuples(spark.read.parquet(f"{tmp_path}/sales_extract").select("fiscal_week", "units"))
 
-    assert extract("first", [sale(1, index, 1) for index in (-1, 0, 1, 2)], DEFAULT) == [(201627, 1), (201628, 1), (201629, 1)]
+    first = extract("first", [sale(1, index, 1) for index in (-1, 0, 1, 2)], DEFAULT)
+    assert first == [(201627, 1), (201628, 1), (201629, 1)]
     later = replace(DEFAULT, train=FiscalWindow(201628, 201826))
-    assert extract("second", [sale(1, 0, 5), sale(1, 2, 5), sale(1, 2, 5)], later) == [(201627, 1), (201629, 5), (201629, 5)]
+    second = extract("second", [sale(1, 0, 5), sale(1, 2, 5), sale(1, 2, 5)], later)
+    assert second == [(201627, 1), (201629, 5), (201629, 5)]
 
 
 def test_validation_writes_every_row_to_one_of_two_tables(awkward, tmp_path):
     inputs.sales_validation(awkward.spark, awkward.folder, str(tmp_path))
-    accepted, quarantined = (awkward.spark.read.parquet(f"{tmp_path}/validated_sales/outcome={o}") for o in ("accepted", "quarantined"))
+    accepted = awkward.spark.read.parquet(f"{tmp_path}/validated_sales/outcome=accepted")
+    quarantined = awkward.spark.read.parquet(f"{tmp_path}/validated_sales/outcome=quarantined")
     assert {row.status for row in quarantined.collect()} == {"no_date", "unknown_date", "no_item", "unknown_item"}
     assert {row.status for row in accepted.collect()} == {"no_sku", "no_units", "no_store", "ok"}
-    assert tuples(accepted.union(quarantined).drop("status")) == tuples(Warehouse(awkward.spark, awkward.folder).sales())
+    sales = Warehouse(awkward.spark, awkward.folder).sales()
+    assert tuples(accepted.union(quarantined).drop("status")) == tuples(sales)
 
 
 @pytest.mark.parametrize(
@@ -112,7 +117,11 @@ def database(awkward, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("plan", "sql"),
-    [(inputs.warehouse_extract, inputs_sql.WAREHOUSE_EXTRACT), (inputs.sales_validation, inputs_sql.SALES_VALIDATION), (series.training_series, series_sql.TRAINING_SERIES)],
+    [
+        (inputs.warehouse_extract, inputs_sql.WAREHOUSE_EXTRACT),
+        (inputs.sales_validation, inputs_sql.SALES_VALIDATION),
+        (series.training_series, series_sql.TRAINING_SERIES),
+    ],
     ids=["extract", "validation", "training"],
 )
 def test_a_database_gives_the_same_results_as_files(awkward, database, plan, sql):
