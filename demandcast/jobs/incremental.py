@@ -15,6 +15,7 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.operators.weekly import assign_weeks, weekly_totals
 from demandcast.sources.calendar import FiscalCalendar
 from demandcast.sources.schemas import TABLES, ddl
+from demandcast.sources.sizes import collect_small
 from demandcast.sources.tables import AppendTable, MergeTable
 
 _SKU_WEEK = ["sku", "ds"]
@@ -47,9 +48,8 @@ class WeeklySeriesTable:
             totals = weekly_totals(dated, self._history.items, self._history.route, keep_stores=True)
             changes = totals.withColumnRenamed("key", "sku").withColumn("last_batch", F.lit(batch_no))
             if applied:
-                earliest = dated.agg(F.min("ds")).first()[0]
-                changes = self._added_to(self._table.read().where(F.col("ds") >= F.lit(earliest)), changes)
-            # Week order inside the files lets the next batch skip the weeks before its earliest row.
+                changes = self._added_to(self._stored_weeks_of(dated), changes)
+            # Week order inside the files lets later batches skip the weeks that they do not touch.
             self._table.merge(str(batch_no), changes.sortWithinPartitions("ds"))
         return self._table.changes(str(batch_no)).drop("store_set")
 
@@ -57,6 +57,11 @@ class WeeklySeriesTable:
         """``sku, ds, sales_rows, units, stores, y, last_batch``."""
         return self._table.read().drop("store_set")
 
+    def _stored_weeks_of(self, sales: DataFrame) -> DataFrame:
+        weeks = collect_small(sales.select("ds").distinct(), self._history.calendar.all_weeks.count, "weeks")
+        dates = ", ".join(f"DATE '{week.ds}'" for week in weeks)
+        return self._table.read().where(f"ds IN ({dates})" if weeks else "false")
+
     @staticmethod
     def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
         is_new, store_set = F.col("old").isNull(), F.col("store_set")

@@ -10,6 +10,9 @@ from demandcast.operators.ordering import with_position
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.sizes import is_small
 
+# Spark gathers the rows of a limit in one task, which is the quickest way while they are this few.
+MAX_ENTRIES_IN_ONE_TASK = 100_000
+
 
 def requested_keys(entries: DataFrame) -> DataFrame:
     """Each requested key once. Merging repeats before a join keeps a much-requested key from skewing it."""
@@ -31,7 +34,11 @@ def flag_requested(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 def first_requests(entries: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` entries, or all for ``None``. Blank, unknown and repeated entries use up places."""
-    return entries if limit is None else entries.orderBy("line_no").limit(limit)
+    if limit is None:
+        return entries
+    if limit <= MAX_ENTRIES_IN_ONE_TASK:
+        return entries.orderBy("line_no").limit(limit)
+    return with_position(entries, ["line_no"], "position").where(F.col("position") <= limit).drop("position")
 
 
 def unforecast_entries(entries: DataFrame, report: DataFrame) -> DataFrame:

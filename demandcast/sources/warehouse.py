@@ -36,7 +36,9 @@ class ParquetSource:
 
     def readable_types(self, spark: SparkSession, table: str) -> dict[str, tuple[str, ...]]:
         """For each stored column, the types that it can be read as."""
-        return {name.lower(): (kind,) for name, kind in spark.read.parquet(self.path(table)).dtypes}
+        stored = spark.read.parquet(self.path(table)).dtypes
+        # Many writers, older Spark among them, cannot mark a timestamp as having no zone.
+        return {name.lower(): (kind, "timestamp_ntz") if kind == "timestamp" else (kind,) for name, kind in stored}
 
 
 # Databases seldom use the declared numeric types, so these narrower ones are widened on reading.

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
+        # Tests are many tiny queries, for which the JVM's quick compiler beats its optimising one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -55,3 +57,9 @@ def set_conf(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def selected_plans(request):
+    """Every ``plan`` that the current test function is run with in this session."""
+    return [item.callspec.params["plan"] for item in request.session.items if item.function is request.function]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -93,18 +94,23 @@ class Tables:
 
     def result(self, plan) -> pa.Table:
         """A plan's result, computed once. SQL can then read it under the plan's name."""
-        if plan not in self._results:
-            self._results[plan] = self.register(plan.__name__, plan(self.spark, self.folder))
-        return self._results[plan]
-
-    def register(self, name: str, rows) -> pa.Table:
-        """Make a DataFrame's rows readable from SQL."""
-        table = rows.toArrow()
-        self._duck.register(name, table)
+        self.compute(plan)
+        table = self._results[plan].result()
+        self._duck.register(plan.__name__, table)
         return table
 
+    def compute(self, *plans) -> None:
+        """Run plans side by side, since on small tables they mostly wait for planning. Errors are kept for later."""
+
+        def run(plan):
+            return plan(self.spark, self.folder).toArrow()
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            self._results |= {plan: pool.submit(run, plan) for plan in set(plans) - self._results.keys()}
+
     def sql(self, query: str, *plans) -> pa.Table:
         """The result of SQL over the tables and the results of ``plans``."""
+        self.compute(*plans)
         for plan in plans:
             self.result(plan)
         return pa.table(self._duck.sql(query))

@@ -15,6 +15,7 @@ def empty(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("plan", all_plans().values())
-def test_every_plan_runs_and_invents_no_rows(empty, plan):
+def test_every_plan_runs_and_invents_no_rows(empty, plan, selected_plans):
+    empty.compute(*selected_plans)
     public_holidays = 8 * 10
     assert empty.result(plan).num_rows == (public_holidays if plan is holiday_table else 0)

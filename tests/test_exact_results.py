@@ -22,7 +22,8 @@ def sql_of(plan) -> str | None:
 
 
 @pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if sql_of(plan)])
-def test_plan_agrees_with_its_sql(tables, plan):
+def test_plan_agrees_with_its_sql(tables, plan, selected_plans):
+    tables.compute(*selected_plans)
     expected = tables.sql(sql_of(plan))
     assert expected.num_rows > 0
     assert_same(tables.result(plan), expected)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from demandcast import SalesHistory
-from demandcast.operators import skew
+from demandcast.operators import requests, skew
 from demandcast.operators.matching import match_like_products
 from demandcast.operators.ordering import with_position
 from demandcast.operators.week_factors import fit_week_factors
@@ -47,6 +47,14 @@ def test_positions_run_on_across_partitions(spark, set_conf, count):
     assert tuples(numbered.select("position", "line")) == list(enumerate(sorted(lines), 1))
 
 
+@pytest.mark.parametrize("limit", [0, 5, 40, 200])
+def test_the_top_of_a_list_is_the_same_however_it_is_taken(spark, monkeypatch, limit):
+    monkeypatch.setattr(requests, "MAX_ENTRIES_IN_ONE_TASK", 10)
+    rows = [(line_no, line_no % 7 or None) for line_no in random.Random(1).sample(range(1000), 100)]
+    entries = frame(spark, rows, "line_no bigint, key bigint")
+    assert tuples(requests.first_requests(entries, limit)) == sorted(rows)[:limit]
+
+
 def best_match_by_brute_force(target, candidates):
     scored = []
     for key, candidate in candidates.items():

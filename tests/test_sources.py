@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from demandcast import FiscalWindow, JdbcSource, SchemaError, Warehouse
 from demandcast.config import DEFAULT
 from demandcast.plans import alternatives, curves, forecasts, inputs, inputs_sql, reports, series, series_sql
 from demandcast.sources.calendar import FiscalCalendar, Weeks
+from demandcast.sources.report_files import ReportLayout, read_report, write_report
 from demandcast.sources.schemas import TABLES, ddl
 from demandcast.sources.workspace import shared_folder
 from tests.awkward_tables import MODELLED, awkward_tables
@@ -103,6 +105,23 @@ def test_side_tables_replace_earlier_ones(awkward, tmp_path, plan, table, rows):
     assert awkward.spark.read.parquet(f"{tmp_path}/{table}").count() == rows
 
 
+def test_any_text_and_number_survives_the_report_file(spark, tmp_path):
+    draw, layout = random.Random(1), ReportLayout(weeks=2)
+    # Made-up text of the characters that CSV writers tend to get wrong.
+    pieces = [" ", "\t", "\n", "\r", "\r\n", '"', ",", "\\", "#", "'", "é", "🍐", "\ufeff", "\u2028", "null", "a"]
+
+    def text():
+        return "".join(draw.choices(pieces, k=draw.randint(0, 4)))
+
+    def number():
+        return draw.choice([None, 0.0, draw.uniform(-1, 1) * 10 ** draw.randint(-300, 300)])
+
+    rows = [(key, text(), draw.choice([None, 2**62]), number(), number(), None, text()) for key in range(3000)]
+    write_report(frame(spark, rows, ddl(layout.columns)), str(tmp_path), layout)
+    expected = [tuple(None if cell == "" else cell for cell in row) for row in rows]
+    assert tuples(read_report(spark, str(tmp_path), layout)) == expected
+
+
 @pytest.fixture(scope="module")
 def database(awkward, tmp_path_factory):
     """The edge-case tables in the in-memory Derby that ships with Spark. It runs inside the test's JVM."""
