@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from pathlib import Path
@@ -68,8 +69,15 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 def _plans(_: argparse.Namespace) -> None:
     """List the plans and what each is for."""
-    for name, plan in all_plans().items():
-        print(f"{name:28}{plan.__doc__.splitlines()[0].replace('``', '')}")
+    lines = [f"{name:28}{plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items()]
+    sys.stdout.write("\n".join(lines).replace("``", "") + "\n")
+
+
+def _window(text: str) -> FiscalWindow:
+    try:
+        return FiscalWindow.parse(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected a first and last fiscal week, such as {DEFAULT.train}") from None
 
 
 def _config(arguments: argparse.Namespace, base: ForecastConfig) -> ForecastConfig:
@@ -97,8 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     places.add_argument("--master", help="Spark master, if not set by spark-submit")
 
     settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--train", type=FiscalWindow.parse, help=f"training weeks (default {DEFAULT.train})")
-    settings.add_argument("--holdout", type=FiscalWindow.parse, help=f"scoring weeks (default {DEFAULT.holdout})")
+    settings.add_argument("--train", type=_window, help=f"training weeks (default {DEFAULT.train})")
+    settings.add_argument("--holdout", type=_window, help=f"scoring weeks (default {DEFAULT.holdout})")
     settings.add_argument("--horizon", type=int, help=f"weeks forecast after training (default {DEFAULT.horizon})")
     settings.add_argument("--report-weeks", type=int, help=f"last weeks reported (default {DEFAULT.report_weeks})")
     settings.add_argument("--min-weeks", type=int, help=f"selling weeks needed (default {DEFAULT.min_weeks})")

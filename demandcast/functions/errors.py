@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 Denominator = Literal["forecast", "actual"]
 
-_BASE_COLUMNS = {"forecast": "yhat", "actual": "y"}
-
 
 def comparable(value: Column) -> Column:
     """``value`` to six decimals, so that the order in which it was summed cannot decide a tie or a threshold."""
@@ -32,17 +30,18 @@ def absolute_error(forecast: str = "yhat") -> Column:
     return F.abs(F.col(forecast) - F.col("y"))
 
 
-def relative_error(denominator: Denominator = "forecast") -> Column:
-    """One week's absolute error as a share of the forecast or the actual; null where that is 0."""
-    return absolute_ratio(F.col("yhat") - F.col("y"), F.col(_BASE_COLUMNS[denominator]))
+def relative_error(denominator: Denominator = "forecast", forecast: str = "yhat") -> Column:
+    """One week's absolute error as a share of the ``forecast`` column or of the actual; null where that is 0."""
+    base = {"forecast": forecast, "actual": "y"}[denominator]
+    return absolute_ratio(F.col(forecast) - F.col("y"), F.col(base))
 
 
-def percent_error(denominator: Denominator = "forecast") -> Column:
+def percent_error(denominator: Denominator = "forecast", forecast: str = "yhat") -> Column:
     """Aggregate: the mean relative error as a whole percentage.
 
     Reports divide by the forecast, so that a week without sales scores 100% instead of dropping out.
     """
-    return whole_percent(F.avg(relative_error(denominator)))
+    return whole_percent(F.avg(relative_error(denominator, forecast)))
 
 
 def weighted_error() -> Column:

@@ -16,7 +16,6 @@ from demandcast.config import DEFAULT, SKU, ForecastConfig
 from demandcast.functions.times import is_before
 from demandcast.jobs.forecaster import Forecaster, report_layout
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.fitting import MODEL_COLUMNS
 from demandcast.operators.reporting import append_reports
 from demandcast.operators.requests import first_requests, unforecast_entries
 from demandcast.sources import report_files
@@ -44,9 +43,13 @@ def models_path(output_dir: str, config: ForecastConfig = DEFAULT) -> str:
 
 
 def run_forecast(
-    warehouse: Warehouse, output_dir: str, config: ForecastConfig = DEFAULT, requests: Requests = None
+    warehouse: Warehouse,
+    output_dir: str,
+    config: ForecastConfig = DEFAULT,
+    requests: Requests = None,
+    keep_models: bool = False,
 ) -> ForecastRun:
-    """Forecast a request list, and replace the level's models, report and backlog in ``output_dir``.
+    """Forecast a request list, and replace the level's report and backlog in ``output_dir``.
 
     Args:
         warehouse: The source tables.
@@ -54,12 +57,15 @@ def run_forecast(
         config: Hierarchy level, fiscal windows, entry limit and model settings.
         requests: A table ``line_no, key``, or the path of a headed CSV file. By default SKUs come from the
             warehouse's request list, and at other levels every code counts as requested.
+        keep_models: Whether to store the fitted models as well, at :func:`models_path`.
 
     Entries that are blank, unknown, short of history, unusable or past the limit go to the backlog.
     """
     entries = _verified_entries(warehouse, config, requests)
     forecaster = Forecaster(SalesHistory(warehouse, config, first_requests(entries, config.max_entries)))
-    models = forecaster.store(forecaster.fit(), models_path(output_dir, config))
+    models = forecaster.fit()
+    if keep_models:
+        models = forecaster.store(models, models_path(output_dir, config))
     report = checkpoint(forecaster.report(models))
 
     path, layout = report_files.report_path(output_dir, config.level), report_layout(config)
@@ -88,10 +94,10 @@ def resume_forecast(
 
     undone = unforecast_entries(first_requests(entries, config.max_entries), written())
     forecaster = Forecaster(SalesHistory(warehouse, config, undone))
-    models = checkpoint(forecaster.fit().select(*MODEL_COLUMNS))
+    added = checkpoint(forecaster.report(forecaster.fit()))
     earlier_runs = len(runs.commits())
-    if not earlier_runs or not models.isEmpty():
-        runs.add(f"run-{earlier_runs + 1}", report_files.report_writer(forecaster.report(models), layout))
+    if not earlier_runs or not added.isEmpty():
+        runs.add(f"run-{earlier_runs + 1}", report_files.report_writer(added, layout))
     report = written()
     return ForecastRun(report, _publish_backlog(entries, report, output_dir, config))
 
@@ -122,8 +128,7 @@ def refresh_forecast(
         if covered is not None:
             due = checkpoint(_affected_keys(SalesHistory(visible, config, due), covered))
         forecaster = Forecaster(SalesHistory(visible, config, due))
-        report = forecaster.report(checkpoint(forecaster.fit().select(*MODEL_COLUMNS)))
-        changes = report.withColumn("refreshed", F.lit(covered is not None))
+        changes = forecaster.report(forecaster.fit()).withColumn("refreshed", F.lit(covered is not None))
         if covered is not None:
             changes = due.join(changes, "key", "left").withColumn("removed", F.col("refreshed").isNull())
         stored.merge(until.strftime(_LOAD_TIME_FORMAT), changes)

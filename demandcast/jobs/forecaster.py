@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT, SKU, ForecastConfig
+from demandcast.functions.errors import percent_error
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.cleaning import clean_training
 from demandcast.operators.fitting import MODEL_COLUMNS, fit_models, pack_series
 from demandcast.operators.holidays import HolidayLookup, combine_holidays, holiday_calendar, split_typed_holidays
-from demandcast.operators.prediction import forecast_next_year, point_forecast, predict
+from demandcast.operators.prediction import forecast_next_year, point_forecast, predict, report_week, yhat_under
 from demandcast.operators.reporting import assemble_report, pivot_weeks
-from demandcast.operators.scoring import align_actuals, score_series
+from demandcast.operators.scoring import actual_of_week, align_actuals, attach_actuals
 from demandcast.sources.report_files import ReportLayout
 from demandcast.sources.warehouse import Source, Warehouse
 from demandcast.sources.workspace import write_table
@@ -122,7 +123,17 @@ class Forecaster:
         return curve.select("key", "ds", "step", y.alias("y"), "yhat", "yhat_lower", "yhat_upper")
 
     def report(self, models: DataFrame) -> DataFrame:
-        """One report row per model. ``models`` is read twice and should be stored."""
-        wide = pivot_weeks(self.next_year(models), self.config.report_weeks)
-        vendors = self.history.warehouse.vendors() if report_layout(self.config).vendors else None
-        return assemble_report(wide, self.history.labels(), score_series(self.backtest(models)), vendors)
+        """One report row per model. A single pass along each curve gives both its error and its forecast."""
+        history, config, scored = self.history, self.config, self.holdout_steps
+        with_actuals = attach_actuals(models, history.weekly(history.holdout))
+        steps = range(1, max(scored.stop, config.report_steps.stop))
+        weeks = predict(with_actuals, steps, config.forecast_bounds, self.holidays).select(
+            "key",
+            report_week(config).alias("week_no"),
+            "yhat",
+            F.when(history.holdout.contains(F.col("ds")), yhat_under(config.holdout_bounds)).alias("scored"),
+            actual_of_week().alias("y"),
+        )
+        wide = pivot_weeks(weeks, config.report_weeks, percent_error(forecast="scored").alias("percent_error"))
+        vendors = history.warehouse.vendors() if report_layout(config).vendors else None
+        return assemble_report(wide, history.labels(), vendors)

@@ -39,25 +39,36 @@ def future_grid(models: DataFrame, steps: range) -> DataFrame:
 def predict(models: DataFrame, steps: range, bounds: Bounds, holidays: HolidayLookup) -> DataFrame:
     """Evaluate every model at ``steps``, in the tasks that hold the models and without a shuffle.
 
-    Adds ``step, ds, cap, floor``, the components ``trend, yearly, holidays`` and their sum ``yhat``, the
-    ``holiday_names`` in force, and a nominal 80% band ``yhat_lower, yhat_upper``. Columns that the caller
-    does not select are never computed. The bounds hold the trend only: ``yhat`` is not clipped.
+    Adds ``step, ds, cap, floor``, the trend's ``saturation``, the components ``trend, yearly, holidays`` and their
+    sum ``yhat``, the ``holiday_names`` in force, and a nominal 80% band ``yhat_lower, yhat_upper``. Columns that
+    the caller does not select are never computed. The bounds hold the trend only: ``yhat`` is not clipped.
     """
     lists, folded = curves.model_terms(steps[0])
     grid = future_grid(models.withColumns(lists).withColumns(folded | bound_columns(bounds)), steps)
     timed = grid.withColumns(curves.time_terms() | {"holiday_names": holidays.names_on(F.col("ds"))})
     parts, sums = curves.week_terms()
     band = ["yhat - margin AS yhat_lower", "yhat + margin AS yhat_upper"]
-    working = ", ".join([*lists, *folded, "t", "angle", "saturation", "margin"])
+    working = ", ".join([*lists, *folded, "t", "angle", "margin"])
     return timed.withColumns(parts).withColumns(sums).selectExpr(f"* EXCEPT ({working})", *band)
 
 
+def yhat_under(bounds: Bounds) -> Column:
+    """What a row of :func:`predict` would forecast under other bounds."""
+    cap, floor = bound_columns(bounds).values()
+    return floor + (cap - floor) * F.col("saturation") + F.col("yearly") + F.col("holidays")
+
+
 def point_forecast(forecast: DataFrame) -> DataFrame:
     """Only ``key, ds, yhat`` of a prediction."""
     return forecast.select("key", "ds", "yhat")
 
 
+def report_week(config: ForecastConfig) -> Column:
+    """A ``step`` as a number among the reported weeks, from 1."""
+    return F.col("step") - (config.report_steps.start - 1)
+
+
 def forecast_next_year(models: DataFrame, config: ForecastConfig, holidays: HolidayLookup) -> DataFrame:
     """Predict the reported weeks at the end of the horizon, numbered from 1 as ``week_no``."""
     forecast = predict(models, config.report_steps, config.forecast_bounds, holidays)
-    return forecast.withColumn("week_no", F.col("step") - (config.report_steps.start - 1))
+    return forecast.withColumn("week_no", report_week(config))

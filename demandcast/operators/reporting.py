@@ -20,22 +20,20 @@ def year_total(weeks: int = WEEKS_PER_YEAR) -> Column:
     return F.expr(" + ".join(week_columns(weeks)))
 
 
-def pivot_weeks(forecast: DataFrame, weeks: int = WEEKS_PER_YEAR) -> DataFrame:
-    """Turn ``key, week_no, yhat`` into one row per key with a column per week, null where there is none.
+def pivot_weeks(forecast: DataFrame, weeks: int = WEEKS_PER_YEAR, *leading: Column) -> DataFrame:
+    """Turn ``key, week_no, yhat`` into a row per key: any ``leading`` aggregates, then each week or null.
 
     A key's weeks are gathered before the shuffle, so one row per key is moved where ``pivot`` would move them all.
     """
     names = enumerate(week_columns(weeks), 1)
     cells = [F.expr(f"max(if(week_no = {week_no}, yhat, NULL)) AS {name}") for week_no, name in names]
-    return forecast.groupBy("key").agg(*cells)
+    return forecast.groupBy("key").agg(*leading, *cells)
 
 
-def assemble_report(
-    wide: DataFrame, labels: DataFrame, scores: DataFrame, vendors: DataFrame | None = None
-) -> DataFrame:
-    """Put label and error before each row of ``wide``, and the vendor after it; each is null if absent."""
-    report = wide.join(labels, "key", "left").join(scores.select("key", "percent_error"), "key", "left")
-    report = report.selectExpr("key", "label", "percent_error", "* EXCEPT (key, label, percent_error)")
+def assemble_report(wide: DataFrame, labels: DataFrame, vendors: DataFrame | None = None) -> DataFrame:
+    """Put the label before each row of ``percent_error`` and weeks, and the vendor after it; null if absent."""
+    labelled = wide.join(labels, "key", "left")
+    report = labelled.selectExpr("key", "label", "percent_error", "* EXCEPT (key, label, percent_error)")
     return report if vendors is None else report.join(vendors, "key", "left")
 
 

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.errors import absolute_error, comparable, percent_error, relative_error, whole_percent
 from demandcast.functions.rates import zero_if_missing
 
 
-def align_actuals(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Add the uncleaned actual ``y`` to each forecast week. A week without sales really sold 0.
-
-    A key's actuals join as one map, under the partitioning by key that weekly totals already have.
-    """
+def attach_actuals(rows: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Add each key's weeks as the map ``actuals``. As one map they join under the partitioning that they have."""
     actuals = weekly.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("actuals"))
-    paired = forecast.join(actuals, "key", "left")
-    return paired.withColumn("y", zero_if_missing(F.try_element_at("actuals", "ds"))).drop("actuals")
+    return rows.join(actuals, "key", "left")
+
+
+def actual_of_week() -> Column:
+    """The uncleaned rate of the week ``ds`` in ``actuals``. A week without sales really sold 0."""
+    return zero_if_missing(F.try_element_at("actuals", "ds"))
+
+
+def align_actuals(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Add the uncleaned actual ``y`` to each forecast week."""
+    return attach_actuals(forecast, weekly).withColumn("y", actual_of_week()).drop("actuals")
 
 
 def score_series(paired: DataFrame) -> DataFrame:

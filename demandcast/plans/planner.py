@@ -80,7 +80,8 @@ def plan_wide_report(
     """Publish the current plans in the layout of the forecast report, and return them as read back from the file."""
     history = SalesHistory.of_catalogue(spark, source, config)
     wide = pivot_weeks(_year_plans(history.warehouse.plan_issues(), history.calendar, year))
-    report = assemble_report(wide, history.labels(), score_series(_holdout_pairs(history)), history.warehouse.vendors())
+    errors = score_series(_holdout_pairs(history)).select("key", "percent_error")
+    report = assemble_report(wide.join(errors, "key", "left"), history.labels(), history.warehouse.vendors())
     path, layout = f"{output_folder(spark, output_dir)}/plan_report.csv", ReportLayout(SKU)
     write_report(report, path, layout)
     return by_sku(read_report(spark, path, layout)).withColumnRenamed("label", "sku_description")

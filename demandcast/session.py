@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -24,8 +24,13 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` override the defaults, and ``master`` that of ``spark-submit``."""
-    conf = SparkConf().setAppName("demandcast").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
+    """Start or reuse a session. Arguments override ``spark-submit``, which overrides the defaults above."""
+    chosen = SparkConf().setAll(list((settings or {}).items()))
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        chosen.setMaster(master)
+    # What spark-submit was given can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
+    for name, value in _DEFAULTS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("demandcast").getOrCreate()

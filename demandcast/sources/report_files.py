@@ -77,9 +77,10 @@ def write_report(report: DataFrame, path: str, layout: ReportLayout) -> None:
 
 
 def read_report(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:
-    """Read written reports with a declared schema. Empty text returns as null, and damaged rows raise."""
-    reader = spark.read.schema(ddl(layout.columns)).options(**_CSV_OPTIONS)
-    return reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST")
+    """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise."""
+    schema = ddl(dict(zip(layout.headings, layout.columns.values())))
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
+    return reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False).toDF(*layout.columns)
 
 
 def read_report_keys(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:

@@ -106,6 +106,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self.source = source if isinstance(source, ParquetSource | JdbcSource) else ParquetSource(str(source))
+        self._verified: set[str] = set()
         self._sales_filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     def table(self, name: str) -> DataFrame:
@@ -118,7 +119,7 @@ class Warehouse:
         Jobs call this before their first write: Parquet would read a missing column as nulls.
         """
         faults = []
-        for table in tables:
+        for table in sorted(set(tables) - self._verified):
             found = self.source.readable_types(self.spark, table)
             for name, kind in TABLES[table].items():
                 if name not in found:
@@ -127,6 +128,7 @@ class Warehouse:
                     faults.append(f"{table}.{name} is {found[name][0]}, not {kind}")
         if faults:
             raise SchemaError("; ".join(faults))
+        self._verified.update(tables)
 
     @cached_property
     def calendar(self) -> FiscalCalendar:

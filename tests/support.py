@@ -105,8 +105,9 @@ class Tables:
         def run(plan):
             return plan(self.spark, self.folder).toArrow()
 
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            self._results |= {plan: pool.submit(run, plan) for plan in set(plans) - self._results.keys()}
+        waiting = [plan for plan in dict.fromkeys(plans) if plan not in self._results]
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            self._results |= {plan: pool.submit(run, plan) for plan in waiting}
 
     def sql(self, query: str, *plans) -> pa.Table:
         """The result of SQL over the tables and the results of ``plans``."""

@@ -50,6 +50,26 @@ def by_sku(table):
     return grouped
 
 
+@pytest.fixture(scope="module")
+def tables(tables):
+    """The warehouses, with the slowest plans of this module computed side by side."""
+    tables.compute(
+        reports.forecast_refresh,
+        reports.forecast_resume,
+        reports.hierarchy_forecast_reports,
+        reports.sku_forecast_report,
+        forecasts.reconciled_forecast,
+        forecasts.rolling_origin_backtest,
+        forecasts.holiday_week_forecast,
+        forecasts.latest_window_forecast,
+        forecasts.forecast_bands,
+        forecasts.forecast_components,
+        alternatives.champion_forecast,
+        alternatives.trend_flexibility_search,
+    )
+    return tables
+
+
 @pytest.fixture
 def models(tables):
     return {model["sku"]: model for model in tables.result(forecasts.fit_demand_models).to_pylist()}

@@ -153,8 +153,8 @@ def test_sales_after_training_never_change_a_prediction(awkward, tmp_path, plan)
     assert_same(altered.result(plan).select(columns), awkward.result(plan).select(columns))
 
 
-def test_stored_models_predict_without_the_sales(awkward, tmp_path):
-    forecasts.fit_demand_models(awkward.spark, awkward.folder, output_dir=str(tmp_path))
+def test_stored_models_predict_without_the_sales(awkward, warehouse, tmp_path):
+    assert keys(run_forecast(warehouse, str(tmp_path), keep_models=True).report) == MODELLED
     later = Forecaster.of_requested(awkward.spark, Tables.write(awkward.spark, tmp_path / "no_sales").folder)
     expected = awkward.result(forecasts.next_year_forecast)
     forecast = later.next_year(later.load(models_path(str(tmp_path)))).withColumnRenamed("key", "sku")
