@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quantity smaller than this is a zero that picked up floating-point error.
+NEGLIGIBLE = 1e-9
+
 
 def zero_if_missing(value: Column) -> Column:
     """``value``, or 0 of the same type where it is null."""
     return F.coalesce(value, F.lit(0))
 
 
+def net_units(total: Column) -> Column:
+    """A sum of sales and returns, 0 if it is null or cancels out: 0.1 + 0.2 - 0.3 must not make a selling week."""
+    return F.when(F.abs(total) >= NEGLIGIBLE, total).otherwise(0.0)
+
+
 def units_per_store(units: Column, stores: Column, days: int = 1) -> Column:
     """Units per selling store, or 0 without stores. With ``days=7`` a week's total gives a daily rate."""
     return zero_if_missing(F.try_divide(units, stores * days))

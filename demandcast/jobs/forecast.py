@@ -114,7 +114,7 @@ def refresh_forecast(
     The first call forecasts the whole list. The report remembers the load time that it covers, and later
     calls work only on keys with newer rows in the training or holdout weeks. These are inserted, replaced
     or removed in one atomic step and marked ``refreshed``; all other rows stay as they are. The list and
-    the settings must be the same in every call.
+    the settings must be the same in every call, and ``loaded_before`` must not lie in the future.
     """
     entries = _verified_entries(warehouse, config, requests)
     schema = f"{ddl(report_layout(config).columns)}, refreshed boolean"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.errors import relative_error
-from demandcast.functions.rates import units_per_store, zero_if_missing
+from demandcast.functions.rates import net_units, units_per_store, zero_if_missing
 from demandcast.functions.store_sets import count_stores, union_stores
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.weekly import assign_weeks, weekly_totals
@@ -68,7 +68,7 @@ class WeeklySeriesTable:
         merged = _beside_stored(new, stored, _SKU_WEEK).withColumns(
             {
                 "sales_rows": F.col("sales_rows") + zero_if_missing(F.col("old.sales_rows")),
-                "units": F.col("units") + zero_if_missing(F.col("old.units")),
+                "units": net_units(F.col("units") + zero_if_missing(F.col("old.units"))),
                 "last_batch": F.greatest("last_batch", "old.last_batch"),
                 "store_set": F.when(is_new, store_set).otherwise(union_stores(F.col("old.store_set"), store_set)),
             }
@@ -118,7 +118,7 @@ class AlertTable:
 
     def apply(self, batch_no: int, touched_weeks: DataFrame) -> None:
         """Follow a batch of :class:`WeeklySeriesTable`. Weeks that are back within the limit lose their alert."""
-        judged = touched_weeks.join(self._plans, _SKU_WEEK).select(
+        misses = touched_weeks.join(self._plans, _SKU_WEEK).select(
             *_SKU_WEEK,
             "yhat",
             "y",
@@ -126,7 +126,7 @@ class AlertTable:
             F.when(F.col("y") > F.col("yhat"), "above").otherwise("below").alias("side"),
             (relative_error() <= self._limit).alias("removed"),
         )
-        self._table.merge(str(batch_no), judged)
+        self._table.merge(str(batch_no), misses)
 
     def read(self) -> DataFrame:
         """The open alerts: ``sku, ds, yhat, y, miss, side``."""

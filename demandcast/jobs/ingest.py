@@ -45,7 +45,8 @@ def extract_sales(history: SalesHistory, weeks: Weeks, path: str) -> DataFrame:
     # Rebalancing gives a small week one file, and splits a large one over as many tasks as it needs.
     writer = rows.hint("rebalance", "fiscal_week").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="fiscal_week")
-    unreplaced = earlier and earlier & set(list_paths(spark, path, window_files))
+    # Spark replaces only the weeks that got rows. Those that kept their earlier files must be emptied.
+    unreplaced = earlier.intersection(list_paths(spark, path, window_files)) if earlier else set()
     for week_folder in {file.rpartition("/")[0] for file in unreplaced}:
         rows.drop("fiscal_week").limit(0).write.parquet(week_folder, mode="overwrite")
     stored = spark.read.schema(rows.schema).parquet(path)

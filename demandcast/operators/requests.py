@@ -43,7 +43,9 @@ def first_requests(entries: DataFrame, limit: int | None) -> DataFrame:
 
 def unforecast_entries(entries: DataFrame, report: DataFrame) -> DataFrame:
     """The entries whose key is not in ``report``, blanks and repeats included."""
-    return entries.join(report.select("key"), "key", "left_anti").select("line_no", "key")
+    done = report.select("key", F.lit(True).alias("done"))
+    marked = salted_lookup(entries, done, "key", ["line_no"], "left")
+    return marked.where(F.col("done").isNull()).select("line_no", "key")
 
 
 def explain_backlog(entries: DataFrame, statuses: DataFrame, limit: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import each_index
+from demandcast.sources.sizes import is_small
 
 ROWS_PER_SALT = 200_000
 # Bounds the broadcast. A value past this rank holds under 1/10,000 of the rows and joins unsalted.
@@ -25,9 +26,12 @@ def salted_lookup(
     """Join ``rows`` to ``lookup``, which has one row per value of ``on``; ``how`` is inner or left.
 
     The rows of a frequent value are spread over as many tasks as they need by the columns ``spread_by``,
-    and only such values have their lookup row copied. The result is that of the plain join. ``rows`` is
-    read once more to count its values, and should be stored or cheap to compute.
+    and only such values have their lookup row copied. The result is that of the plain join, which is
+    used when either side is small. ``rows`` is read once more to count its values, and should be stored or
+    cheap to compute.
     """
+    if is_small(rows) or is_small(lookup):
+        return rows.join(lookup, on, how)
     counts = rows.groupBy(F.col(on).alias("hot_value")).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
     hot = F.broadcast(counts.where(F.col("salts") > 1).orderBy(F.desc("salts"), "hot_value").limit(MAX_HOT_VALUES))
     is_hot, salts = F.col(on).eqNullSafe(F.col("hot_value")), F.coalesce("salts", F.lit(1))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import Level
-from demandcast.functions.rates import units_per_store, zero_if_missing
+from demandcast.functions.rates import net_units, units_per_store
 from demandcast.functions.store_sets import selling_stores, store_bit, store_block
 from demandcast.operators.hierarchy import stack_levels
 from demandcast.sources.calendar import FiscalCalendar, Weeks
@@ -104,7 +104,7 @@ def weekly_totals(
     """
     totals = [
         F.sum("sales_rows").alias("sales_rows"),
-        zero_if_missing(F.sum("units")).alias("units"),
+        net_units(F.sum("units")).alias("units"),
         selling_stores("store_mask").alias("stores"),
     ]
     if keep_stores:
@@ -128,7 +128,7 @@ def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level]) ->
         F.when(is_block, F.sum("units")).alias("units"), F.when(is_block, F.bit_or("store_mask")).alias("store_mask")
     )
     totals = parts.groupBy(*week).agg(
-        zero_if_missing(F.sum("units")).alias("units"),
+        net_units(F.sum("units")).alias("units"),
         selling_stores("store_mask").alias("stores"),
         F.count("sku").alias("skus"),
     )
@@ -152,8 +152,8 @@ def restated_weeks(
     return weeks.agg(
         F.sum("late_rows").alias("late_rows"),
         F.max("load_date").alias("last_load_date"),
-        units_per_store(F.sum("closed_units"), selling_stores("closed_mask")).alias("closed_y"),
-        units_per_store(F.sum("units"), selling_stores("store_mask")).alias("final_y"),
+        units_per_store(net_units(F.sum("closed_units")), selling_stores("closed_mask")).alias("closed_y"),
+        units_per_store(net_units(F.sum("units")), selling_stores("store_mask")).alias("final_y"),
     ).where(F.col("late_rows") > 0)
 
 

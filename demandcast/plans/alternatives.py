@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT, PLAN_YEAR, FiscalWindow, ForecastConfig
 from demandcast.functions.errors import absolute_error, relative_error, whole_percent
+from demandcast.functions.rates import NEGLIGIBLE
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
 from demandcast.jobs.pooled import PooledModel
@@ -21,9 +22,6 @@ from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source
 from demandcast.sources.workspace import output_folder, write_table
 
-# A mean of sales and returns that is smaller than this is a zero with rounding error.
-NEGLIGIBLE_FORECAST = 1e-9
-
 
 def seasonal_naive_backtest(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Score "the same week last year" on the holdout. Weeks missing in both years fall back on the SKU's mean."""
@@ -34,7 +32,7 @@ def seasonal_naive_backtest(spark: SparkSession, source: Source, config: Forecas
     return by_sku(forecaster.with_actuals(naive)).groupBy("sku").agg(
         F.count_if("fallback").cast("int").alias("fallback_weeks"),
         F.avg(absolute_error()).alias("mae"),
-        whole_percent(F.avg(F.when(F.abs("yhat") > NEGLIGIBLE_FORECAST, relative_error()))).alias("percent_error"),
+        whole_percent(F.avg(F.when(F.abs("yhat") > NEGLIGIBLE, relative_error()))).alias("percent_error"),
     )
 
 

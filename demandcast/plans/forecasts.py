@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import CLASS, DEFAULT, SKU, WEEKS_PER_YEAR, FiscalWindow, ForecastConfig, Level
+from demandcast.config import CLASS, DEFAULT, LATEST_WINDOW, SKU, ForecastConfig, Level
 from demandcast.jobs.forecast import models_path
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
@@ -21,10 +21,6 @@ from demandcast.sources.warehouse import Source, Warehouse
 from demandcast.sources.workspace import checkpoint, output_folder, write_table
 
 FORECAST_ORIGINS = (201752, 201813, 201826)
-# Training runs to the end of the fiscal year, so the next 52 weeks are the next year.
-LATEST_WINDOW = ForecastConfig(
-    train=FiscalWindow(201701, 201852), holdout=FiscalWindow(201901, 201922), horizon=WEEKS_PER_YEAR
-)
 
 
 def fit_demand_models(

@@ -8,14 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import CLASS, DEFAULT, DEPT, ForecastConfig, Level
+from demandcast.config import CLASS, DEFAULT, DEPT, LATEST_WINDOW, ForecastConfig, Level
 from demandcast.jobs.forecast import refresh_forecast, resume_forecast, run_forecast
+from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.cleaning import training_status
 from demandcast.operators.reporting import append_reports, year_total
 from demandcast.operators.requests import explain_backlog
+from demandcast.operators.skew import salted_lookup
 from demandcast.plans.common import by_sku
-from demandcast.sources.report_files import backlog_path, write_backlog
+from demandcast.sources.report_files import backlog_path, read_requests, write_backlog
 from demandcast.sources.warehouse import Source, Warehouse
 from demandcast.sources.workspace import checkpoint, output_folder
 
@@ -29,7 +31,7 @@ def sku_forecast_report(
 ) -> DataFrame:
     """The whole job: each requested SKU's label, holdout error, 52 weekly forecasts and vendor.
 
-    Writes the report, the fitted models and the backlog of entries that got no forecast.
+    Writes the report, and the backlog of entries that got no forecast.
     """
     run = run_forecast(Warehouse(spark, source), output_folder(spark, output_dir), config)
     return by_sku(run.report).withColumnRenamed("label", "sku_description")
@@ -50,6 +52,26 @@ def sku_forecast_backlog(
     return by_sku(backlog)
 
 
+def backlog_retry(
+    spark: SparkSession,
+    source: Source,
+    config: ForecastConfig = DEFAULT,
+    output_dir: str | None = None,
+    later: ForecastConfig = LATEST_WINDOW,
+) -> DataFrame:
+    """Take the written backlog as the request list of a ``later`` run, by when new SKUs may have enough history.
+
+    One row per backlog entry, in file order. ``n_obs`` and ``year_total`` are null if it still gets no forecast.
+    """
+    folder = output_folder(spark, output_dir)
+    sku_forecast_backlog(spark, source, config, folder)
+    entries = read_requests(spark, backlog_path(folder))
+    forecaster = Forecaster(SalesHistory(Warehouse(spark, source), later, entries))
+    years = forecaster.next_year(forecaster.fit()).groupBy("key", "n_obs").agg(F.sum("yhat").alias("year_total"))
+    answered = by_sku(salted_lookup(entries, years, "key", ["line_no"], "left"))
+    return answered.select(F.col("line_no").alias("list_position"), "sku", "n_obs", "year_total")
+
+
 def hierarchy_forecast_reports(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The plans that judge fitted forecasts, against the same figures worked out from the forecasts themselves."""
+"""The plans that assess fitted forecasts, against the same figures worked out from the forecasts themselves."""
 
 from __future__ import annotations
 

@@ -8,11 +8,11 @@ from datetime import date
 import numpy as np
 import pytest
 
-from demandcast.plans import alternatives, alternatives_sql, forecasts, inputs_sql, reports
+from demandcast.plans import alternatives, alternatives_sql, forecasts, inputs_sql, reports, reports_sql
 from demandcast.plans.common_sql import HOLIDAYS, SERIES, TRAINING, percent_of
 from tests.support import assert_same
 
-# Series with a nearly complete, all-positive history: the ones on which accuracy can be judged.
+# Series with a nearly complete, all-positive history: the ones on which accuracy can be measured.
 STEADY = """
 steady AS (SELECT sku, avg(y) AS y_mean FROM training GROUP BY sku HAVING count(*) >= 90 AND min(y) > 0),
 usual AS (SELECT sku, fiscal_week % 100 AS week_no, avg(y) AS usual FROM training GROUP BY ALL)"""
@@ -58,6 +58,7 @@ def tables(tables):
         reports.forecast_resume,
         reports.hierarchy_forecast_reports,
         reports.sku_forecast_report,
+        reports.backlog_retry,
         forecasts.reconciled_forecast,
         forecasts.rolling_origin_backtest,
         forecasts.holiday_week_forecast,
@@ -270,6 +271,17 @@ def test_higher_levels_are_forecast_from_their_own_series(tables, level):
     assert shape >= 0.6 and distance <= 0.3
 
 
+def test_the_backlog_is_retried_on_the_latest_window_in_list_order(tables):
+    expected = tables.sql(
+        f"""SELECT row_number() OVER (ORDER BY line_no) AS list_position, sku, n_obs, year_total
+        FROM ({reports_sql.SKU_FORECAST_BACKLOG})
+        LEFT JOIN (SELECT sku, n_obs, sum(yhat) AS year_total FROM latest_window_forecast GROUP BY ALL) USING (sku)""",
+        forecasts.latest_window_forecast,
+    )
+    assert 0 < expected["n_obs"].null_count < expected.num_rows
+    assert_same(tables.result(reports.backlog_retry), expected)
+
+
 def test_flexibility_trials_are_scored_and_the_best_is_chosen(tables):
     trials = """(
         SELECT *, list_position(['low', 'default', 'high'], flexibility) AS suppleness,

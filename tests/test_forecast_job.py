@@ -36,7 +36,9 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def test_report_and_backlog_divide_the_list_between_them(warehouse, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_report_and_backlog_divide_the_list_between_them(warehouse, tmp_path, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     run = run_forecast(warehouse, str(tmp_path))
     header, records = csv_rows(report_path(tmp_path))
     assert header == REPORT_HEADER

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast import SalesHistory
 from demandcast.operators import requests, skew
@@ -30,15 +31,26 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_lookup_equals_the_plain_join(spark, how, monkeypatch):
+def test_a_salted_lookup_equals_the_plain_join(spark, how, monkeypatch, set_conf, plan_of):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "MAX_HOT_VALUES", 3)
     codes = random.Random(1).choices([1, None, 2, 3, 4, 5], weights=[50, 30, 10, 8, 1, 1], k=500)
     rows = frame(spark, list(enumerate(codes)) * 2, "id bigint, code bigint")
     lookup = frame(spark, [(1, "a"), (3, "c"), (4, None), (9, "z"), (None, "none")], "code bigint, name string")
     salted = skew.salted_lookup(rows, lookup, "code", ["id"], how, rows_per_salt=20)
+    assert "salt" in plan_of(salted)
     assert tuples(salted) == tuples(rows.join(lookup, "code", how))
 
 
+def test_a_salted_lookup_spreads_a_hot_value_over_all_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8000).selectExpr("id", "if(id % 10 = 0, id, 1) AS code")
+    joined = skew.salted_lookup(rows, spark.range(8000).toDF("code"), "code", ["id"], rows_per_salt=50)
+    rows_per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 8000 and max(rows_per_task) < 2000
+
+
 @pytest.mark.parametrize("count", [0, 3, 1000])
 def test_positions_run_on_across_partitions(spark, set_conf, count):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
