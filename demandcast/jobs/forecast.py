@@ -92,7 +92,7 @@ def resume_forecast(
         reports = (report_files.read_report(spark, paths, layout).withColumn("run_no", F.lit(n)) for n, paths in parts)
         return append_reports(*reports)
 
-    undone = unforecast_entries(first_requests(entries, config.max_entries), written())
+    undone = checkpoint(unforecast_entries(first_requests(entries, config.max_entries), written()))
     forecaster = Forecaster(SalesHistory(warehouse, config, undone))
     added = checkpoint(forecaster.report(forecaster.fit()))
     earlier_runs = len(runs.commits())

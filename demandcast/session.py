@@ -25,12 +25,8 @@ _DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Arguments override ``spark-submit``, which overrides the defaults above."""
-    chosen = SparkConf().setAll(list((settings or {}).items()))
-    if master:
-        chosen.setMaster(master)
-    # What spark-submit was given can be read only once the JVM is attached.
-    SparkContext._ensure_initialized(conf=chosen)
-    conf = SparkConf().setAll(chosen.getAll())
-    for name, value in _DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).appName("demandcast").getOrCreate()
+    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # What spark-submit was given can be read only once its JVM is attached. Without one, this starts it.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((_DEFAULTS | chosen).items())))
+    submitted = dict(SparkConf().getAll())
+    return SparkSession.builder.config(map=_DEFAULTS | submitted | chosen).appName("demandcast").getOrCreate()
