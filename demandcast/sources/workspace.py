@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +48,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, sorted, on any file system that Spark reads."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    matches = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob)
-    return sorted(match.getPath().toString() for match in matches or [])
+    system, glob = _hadoop_path(spark, f"{literal}/{pattern}")
+    return sorted(match.getPath().toString() for match in system.globStatus(glob) or [])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it names the same place for Spark and for other libraries."""
+    system, location = _hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
