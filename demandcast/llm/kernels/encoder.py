@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from demandcast.llm.kernels.arrays import offsets_of
-from demandcast.llm.kernels.strings import WHITE_SPACE, flat_bytes, split_words
+from demandcast.llm.kernels.strings import WHITE_SPACE, binary_array, flat_bytes, split_words
 
 # About 120 MB of remembered words.
 _MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_BYTES = 48
-_UNITS_AT_ONCE = 4096
+# Words go to the tokenizer this many in one text, each followed by a token that no word can contain.
+_WORDS_PER_TEXT = 32
+_WORD_END = "\0\n\0"
 _PROBE_WORDS = "The cat's 12 lives, (of the) naïve \u0301 ΟΔΟΣ 世界 ... 's".split(" ")
 
 
@@ -37,10 +42,9 @@ class Encoder:
         gaps = [WHITE_SPACE, *(bytes([space]) for space in WHITE_SPACE)]
         together = self._packed_ids([gap + gap.join(words) + gap for gap in gaps])
         self.by_word = set(together) == {b"".join(self._packed_ids(words))}
-
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        if self.by_word:
+            self._tokenizer.add_special_tokens([_WORD_END])
 
     def lengths(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text."""
@@ -60,20 +64,30 @@ class Encoder:
         else:
             units, offsets = texts.cast(pa.large_binary()).fill_null(b""), np.arange(len(texts) + 1)
         encoded = units.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        known = list(map(self._remembered.get, distinct))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), _UNITS_AT_ONCE):
-            places = missing[first : first + _UNITS_AT_ONCE]
-            for place, ids in zip(places, self._packed_ids([distinct[place] for place in places])):
-                known[place] = ids
-                if len(distinct[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[distinct[place]] = ids
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        known = self._recall(distinct) if self.by_word else self._packed_ids(distinct)
         return pa.array(known, pa.large_binary()), encoded.indices.to_numpy(), offsets
 
-    def _packed_ids(self, units: list[bytes]) -> list[bytes]:
-        texts = [unit.decode(errors="replace") for unit in units]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _recall(self, words: np.ndarray) -> np.ndarray:
+        """The packed ids of distinct words, encoding only those not seen before."""
+        if len(self._remembered) > _MAX_REMEMBERED:
+            # The first words that a worker met include most of the frequent ones.
+            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED // 2))
+        known = np.fromiter(map(self._remembered.get, words), object, len(words))
+        missing = np.flatnonzero(pa.array(known, pa.binary()).is_null())
+        known[missing] = self._encode_words(words[missing].tolist())
+        learned = zip(words[missing], known[missing])
+        self._remembered.update(entry for entry in learned if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
+        return known
+
+    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+        groups = (words[first : first + _WORDS_PER_TEXT] for first in range(0, len(words), _WORDS_PER_TEXT))
+        packed = self._packed_ids(_WORD_END.encode().join([*group, b""]) for group in groups)
+        ids = np.frombuffer(b"".join(packed), np.uint32)
+        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        return binary_array(ids[~is_end].view(np.uint8), 4 * np.append(0, ends)).to_numpy(zero_copy_only=False)
+
+    def _packed_ids(self, texts: Iterable[bytes]) -> list[bytes]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [array("I", encode([text.decode(errors="replace")])[0].ids).tobytes() for text in texts]

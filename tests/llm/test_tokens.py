@@ -27,7 +27,7 @@ from tests.support import frame, tuples
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Pieces whose meaning could depend on their neighbours: white space, accents, contractions and special tokens.
-TRICKY = [*" \t\n\v\f\r\x1c\x85\xa0\u2003\u0301\u030cJΣİ1.'", "'s", "the", "<|endoftext|>", "世", "😀"]
+TRICKY = [*" \0\t\n\v\f\r\x1c\x85\xa0\u2003\u0301\u030cJΣİ1.'", "'s", "the", "<|endoftext|>", "世", "😀"]
 
 
 def tokenizer_path(name: str) -> str:
