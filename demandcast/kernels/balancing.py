@@ -45,11 +45,11 @@ def improve(factors: np.ndarray, summed_moments: np.ndarray, sweep: int) -> tupl
     return improved, False
 
 
-def solve(y: np.ndarray) -> np.ndarray:
+def solve(y: np.ndarray, class_code: int) -> np.ndarray:
     """The factors of a class that fits in one block."""
     factors = np.ones(y.shape[1])
     for sweep in range(MAX_SWEEPS):
         factors, solved = improve(factors, moments(y, factors), sweep)
         if solved:
             return factors
-    raise ArithmeticError(f"week factors did not settle in {MAX_SWEEPS} sweeps")
+    raise ArithmeticError(f"the week factors of class {class_code} did not settle in {MAX_SWEEPS} sweeps")

@@ -42,6 +42,7 @@ class Fit(NamedTuple):
     s: np.ndarray
     delta: np.ndarray
     beta: np.ndarray
+    converged: np.ndarray
 
 
 class _Stack(NamedTuple):
@@ -92,14 +93,15 @@ def fit_curves(
     twice = np.repeat(np.arange(len(y)), 2)
     starts = np.column_stack([np.tile([0.2, -0.2], len(y)), np.log(share / (1 - share))[twice]])
     straight = _rows(stack._replace(trend_basis=trend_basis[:, :2]), twice)
-    lines = _descend(straight, design, 0.0, starts, np.ones(len(twice)))
+    lines, _ = _descend(straight, design, 0.0, starts, np.ones(len(twice)))
     line = _rows(lines, 2 * np.arange(len(y)) + lines.loss.reshape(-1, 2).argmin(axis=1))
 
     def bent(flexibility: float) -> Fit:
-        best = _descend(stack, design, 1 / flexibility, np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)]), line.sigma)
+        unbent = np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)])
+        best, converged = _descend(stack, design, 1 / flexibility, unbent, line.sigma)
         k, offset, delta = best.theta[:, 0], best.theta[:, 1], best.theta[:, 2:]
         beta = np.where(terms.any(axis=2), np.matvec(rotation, best.weights), 0.0)
-        return Fit(k, -offset / k, best.sigma, count, s, delta, beta)
+        return Fit(k, -offset / k, best.sigma, count, s, delta, beta, converged)
 
     return [bent(flexibility) for flexibility in flexibilities]
 
@@ -115,8 +117,13 @@ def _place_changepoints(t: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np
     return count, np.where(used, np.take_along_axis(observed_times, rank, axis=1), np.inf)
 
 
-def _descend(stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndarray, sigma: np.ndarray) -> _Point:
-    """Take Gauss-Newton steps, shortened after one fails to lower the loss. Each series stops on its own."""
+def _descend(
+    stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndarray, sigma: np.ndarray
+) -> tuple[_Point, np.ndarray]:
+    """Take Gauss-Newton steps, shortened after one fails to lower the loss. Each series stops on its own.
+
+    Returns the best points, and whether each series settled within the allowed steps.
+    """
     best = _evaluate(stack, design, bend_cost, theta, sigma)
     moving, stride = np.arange(len(theta)), np.ones(len(theta))
     for _ in range(_MAX_STEPS):
@@ -129,11 +136,11 @@ def _descend(stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndar
         stride = np.where(better, np.minimum(2 * stride, 1.0), stride / 4)
         same_bends = ((trial.theta == 0) == (here.theta == 0)).all(axis=1)
         settled = same_bends & (np.abs(here.loss - trial.loss) < _TOLERANCE)
-        if settled.all():
-            break
         if settled.any():
             moving, stride, stack = moving[~settled], stride[~settled], _rows(stack, ~settled)
-    return best
+        if not len(moving):
+            break
+    return best, ~np.isin(np.arange(len(theta)), moving)
 
 
 def _evaluate(stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndarray, sigma: np.ndarray) -> _Point:

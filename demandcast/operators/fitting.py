@@ -31,10 +31,11 @@ _SERIES_PER_STACK = 1024
 
 def pack_series(series: DataFrame, weeks: Weeks, *extras: Column) -> DataFrame:
     """One row per cleaned series: its ``points``, its bounds, the scales of its axes and any ``extras`` aggregates."""
+    observed = F.when(F.col("y").isNotNull(), F.col("ds"))
     return series.groupBy("key").agg(
-        F.count("*").cast("int").alias("n_obs"),
-        F.min("ds").alias("t0"),
-        F.datediff(F.max("ds"), F.min("ds")).alias("span_days"),
+        F.count("y").cast("int").alias("n_obs"),
+        F.min(observed).alias("t0"),
+        F.datediff(F.max(observed), F.min(observed)).alias("span_days"),
         F.lit(weeks.last).alias("last_ds"),
         F.min("y").alias("y_min"),
         F.max("y").alias("y_max"),
@@ -50,7 +51,8 @@ def fit_models(packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibi
     """Add the parameters of a saturating trend with yearly and holiday effects to each packed series.
 
     A model depends on its own series alone. It lists every holiday, with an effect of 0 for those that
-    fell in none of its observed weeks. Select ``MODEL_COLUMNS`` for what prediction needs.
+    fell in none of its observed weeks. ``converged`` is false if the search ran out of steps while it was
+    still improving. Select ``MODEL_COLUMNS`` for what prediction needs.
     """
     fits = _fits(weeks, holidays, {"only": flexibility})
     return packed.withColumn("fits", fits).selectExpr("* EXCEPT (fits)", "fits.only.*")
@@ -89,7 +91,8 @@ def _fits(weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, flo
             struct_lists(a=waves[:, 0::2], b=waves[:, 1::2]),
             struct_lists(holiday=np.broadcast_to(names, kappa.shape), kappa=kappa),
         ]
-        return pa.StructArray.from_arrays([*map(pa.array, (fit.k, fit.m, fit.sigma)), *lists], names=_FITTED)
+        fields = [*map(pa.array, (fit.k, fit.m, fit.sigma)), *lists, pa.array(fit.converged)]
+        return pa.StructArray.from_arrays(fields, names=[*_FITTED, "converged"])
 
     def fit_stack(series: pa.Array, *scales: pa.Array) -> pa.StructArray:
         first, span, floor, y_scale, height = (column.to_numpy()[:, None] for column in scales)
@@ -97,7 +100,7 @@ def _fits(weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, flo
         fits = fit_curves(t, y, height[:, 0], design[in_window], list(flexibilities.values()))
         return pa.StructArray.from_arrays([as_struct(fit) for fit in fits], names=list(flexibilities))
 
-    parameters = f"struct<{ddl({name: TABLES['demand_curves'][name] for name in _FITTED})}>"
+    parameters = f"struct<{ddl({name: TABLES['demand_curves'][name] for name in _FITTED})}, converged boolean>"
 
     @F.arrow_udf(ddl(dict.fromkeys(flexibilities, parameters)))
     def fit_batch(*columns: pa.Array) -> pa.Array:

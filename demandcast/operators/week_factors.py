@@ -57,7 +57,7 @@ def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_P
 
 def _solve_whole(series: DataFrame, week_count: int) -> DataFrame:
     def solve_class(members: pa.Table) -> pa.Table:
-        factors = solve(points_matrix(members["points"], week_count, missing=0.0))
+        factors = solve(points_matrix(members["points"], week_count, missing=0.0), members["class_code"][0].as_py())
         return pa.table({"class_code": members["class_code"][:1], "factors": [factors]})
 
     classes = series.select("class_code", "points").groupBy("class_code")
@@ -95,4 +95,6 @@ def _solve_in_blocks(series: DataFrame, classes: DataFrame, week_count: int) ->
         by_class = summed.groupBy("class_code").cogroup(current.groupBy("class_code"))
         # A checkpoint would keep the optimiser's size estimate, which squares on every sweep until planning stalls.
         state = write_table(by_class.applyInArrow(improve_class, _STATE), f"{scratch}/sweep-{sweep}")
-    raise ArithmeticError(f"week factors did not settle in {MAX_SWEEPS} sweeps")
+    if unsettled := state.where(~F.col("solved")).first():
+        raise ArithmeticError(f"the week factors of class {unsettled.class_code} did not settle in {MAX_SWEEPS} sweeps")
+    return state.select("class_code", "factors")
