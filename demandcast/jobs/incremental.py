@@ -1,11 +1,12 @@
 """Stored tables that are kept current batch by batch, from scheduled loads or from a stream.
 
-Every ``apply`` may be repeated: a batch that a table has already taken changes nothing.
+Every ``apply`` may be repeated: a batch that a table has already taken changes nothing. A batch costs what its
+own keys cost: it reads only the half-years that it touches, and shuffles only the stored rows that it revises.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.errors import relative_error
@@ -15,16 +16,26 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.operators.weekly import assign_weeks, weekly_totals
 from demandcast.sources.calendar import FiscalCalendar
 from demandcast.sources.schemas import TABLES, ddl
-from demandcast.sources.sizes import collect_small
-from demandcast.sources.tables import AppendTable, MergeTable
+from demandcast.sources.tables import MergeTable
+from demandcast.sources.workspace import checkpoint
 
 _SKU_WEEK = ["sku", "ds"]
+_ISSUE = [*_SKU_WEEK, "issued_at"]
 
 
-def _beside_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each row's stored version as the struct ``old``, null for a new key."""
-    old = F.struct(*(name for name in stored.columns if name not in keys))
-    return new.join(stored.select(*keys, old.alias("old")), keys, "left")
+def _half_year() -> Column:
+    """The part of a weekly table that holds the week ``ds``. Loads seldom reach back past the last two."""
+    return F.year("ds") * 10 + F.ceil(F.month("ds") / 6)
+
+
+def _beside_stored(new: DataFrame, table: MergeTable, keys: list[str]) -> DataFrame:
+    """Add each row's stored version as the struct ``old``, null for a new key. ``new`` is computed once."""
+    if table.batches():
+        new = checkpoint(new)
+        stored = table.matching(new)
+    else:
+        stored = table.read()
+    return new.join(stored.select(*keys, F.struct("*").alias("old")), keys, "left")
 
 
 class WeeklySeriesTable:
@@ -38,34 +49,25 @@ class WeeklySeriesTable:
             _SKU_WEEK,
             "sku bigint, ds date, sales_rows bigint, units double, stores bigint, y double, last_batch int, "
             "store_set map<bigint,bigint>",
+            _half_year(),
         )
 
     def apply(self, batch_no: int, sales: DataFrame) -> DataFrame:
         """Merge a batch of sales rows, however late, and return the SKU weeks that it touched as they then stood."""
-        applied = self._table.batches()
-        if str(batch_no) not in applied:
+        if str(batch_no) not in self._table.batches():
             dated = assign_weeks(sales, self._history.calendar)
             totals = weekly_totals(dated, self._history.items, self._history.route, keep_stores=True)
-            changes = totals.withColumnRenamed("key", "sku").withColumn("last_batch", F.lit(batch_no))
-            if applied:
-                changes = self._added_to(self._stored_weeks_of(dated), changes)
-            # Week order inside the files lets later batches skip the weeks that they do not touch.
-            self._table.merge(str(batch_no), changes.sortWithinPartitions("ds"))
+            news = totals.withColumnRenamed("key", "sku").withColumn("last_batch", F.lit(batch_no))
+            self._table.merge(str(batch_no), self._added_to_stored(news))
         return self._table.changes(str(batch_no)).drop("store_set")
 
     def read(self) -> DataFrame:
         """``sku, ds, sales_rows, units, stores, y, last_batch``."""
         return self._table.read().drop("store_set")
 
-    def _stored_weeks_of(self, sales: DataFrame) -> DataFrame:
-        weeks = collect_small(sales.select("ds").distinct(), self._history.calendar.all_weeks.count, "weeks")
-        dates = ", ".join(f"DATE '{week.ds}'" for week in weeks)
-        return self._table.read().where(f"ds IN ({dates})" if weeks else "false")
-
-    @staticmethod
-    def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _added_to_stored(self, new: DataFrame) -> DataFrame:
         is_new, store_set = F.col("old").isNull(), F.col("store_set")
-        merged = _beside_stored(new, stored, _SKU_WEEK).withColumns(
+        merged = _beside_stored(new, self._table, _SKU_WEEK).withColumns(
             {
                 "sales_rows": F.col("sales_rows") + zero_if_missing(F.col("old.sales_rows")),
                 "units": net_units(F.col("units") + zero_if_missing(F.col("old.units"))),
@@ -94,7 +96,7 @@ class ReadinessTable:
             F.collect_list(F.when(F.col("y") <= 0, fiscal_week)).alias("lost"),
         )
         weeks = F.coalesce(F.array_union(F.array_except("old.weeks", "lost"), "gained"), "gained")
-        current = _beside_stored(news, self._table.read(), ["sku"]).select("sku", F.sort_array(weeks).alias("weeks"))
+        current = _beside_stored(news, self._table, ["sku"]).select("sku", F.sort_array(weeks).alias("weeks"))
         readiness = {
             "positive_weeks": F.size("weeks"),
             "first_week": F.get("weeks", 0),
@@ -114,7 +116,7 @@ class AlertTable:
         self._plans = plans.where(F.col("yhat") != 0).withColumnRenamed("key", "sku")
         self._limit = limit
         schema = "sku bigint, ds date, yhat double, y double, miss double, side string"
-        self._table = MergeTable(plans.sparkSession, folder, _SKU_WEEK, schema)
+        self._table = MergeTable(plans.sparkSession, folder, _SKU_WEEK, schema, _half_year())
 
     def apply(self, batch_no: int, touched_weeks: DataFrame) -> None:
         """Follow a batch of :class:`WeeklySeriesTable`. Weeks that are back within the limit lose their alert."""
@@ -126,7 +128,9 @@ class AlertTable:
             F.when(F.col("y") > F.col("yhat"), "above").otherwise("below").alias("side"),
             (relative_error() <= self._limit).alias("removed"),
         )
-        self._table.merge(str(batch_no), misses)
+        opens_or_closes = ~F.col("removed") | F.col("old").isNotNull()
+        changes = _beside_stored(misses, self._table, _SKU_WEEK).where(opens_or_closes).drop("old")
+        self._table.merge(str(batch_no), changes)
 
     def read(self) -> DataFrame:
         """The open alerts: ``sku, ds, yhat, y, miss, side``."""
@@ -142,20 +146,21 @@ class PlanTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = ddl(TABLES["planner_forecasts"])
-        self._ledger = AppendTable(spark, f"{folder}/issues", schema)
-        self._table = MergeTable(spark, f"{folder}/current", _SKU_WEEK, f"{schema}, versions int")
+        self._ledger = MergeTable(spark, f"{folder}/issues", _ISSUE, schema, _half_year())
+        self._table = MergeTable(spark, f"{folder}/current", _SKU_WEEK, f"{schema}, versions int", _half_year())
 
     def apply(self, batch: str, issues: DataFrame) -> None:
         """Merge a named batch of ``sku, ds, yhat, issued_at``."""
-        self._ledger.append(batch, issues.distinct().join(self._ledger.read(), [*_SKU_WEEK, "issued_at"], "left_anti"))
-        unseen = self._ledger.read_batch(batch).groupBy(*_SKU_WEEK)
+        issued = _beside_stored(issues.distinct(), self._ledger, _ISSUE)
+        self._ledger.merge(batch, issued.where(F.col("old").isNull()).drop("old"))
+        unseen = self._ledger.changes(batch).groupBy(*_SKU_WEEK)
         latest = unseen.agg(
             F.max_by("yhat", "issued_at").alias("yhat"),
             F.max("issued_at").alias("issued_at"),
             F.count("*").alias("versions"),
         )
         stored_is_later = F.col("old.issued_at") > F.col("issued_at")
-        merged = _beside_stored(latest, self._table.read(), _SKU_WEEK).select(
+        merged = _beside_stored(latest, self._table, _SKU_WEEK).select(
             *_SKU_WEEK,
             F.when(stored_is_later, F.col("old.yhat")).otherwise(F.col("yhat")).alias("yhat"),
             F.greatest("issued_at", "old.issued_at").alias("issued_at"),

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandcast.sources.sizes import can_broadcast, collect_small
 from demandcast.sources.workspace import list_paths
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MAX_PARTS = 10_000
+
 _BATCH_NAME = r"[A-Za-z0-9.-]+"
 _COMMIT_MARKER = re.compile(rf"(?P<path>.*/(?P<number>\d+)_(?P<batch>{_BATCH_NAME})_[0-9a-f]+)/_SUCCESS")
 
@@ -56,52 +60,58 @@ class CommitLog:
         if all(commit.batch != batch for commit in commits):
             number = commits[-1].number + 1 if commits else 1
             path = f"{self.folder}/{number:06d}_{batch}_{uuid.uuid4().hex[:8]}"
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+            writer.options(**MARK_SUCCESS).save(path)
 
 
 class AppendTable:
     """A table that only gains rows. Without a declared ``schema``, later batches may add columns."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         self.log = CommitLog(spark, folder)
         self._schema = schema
+        self._partition_by = partition_by
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add ``rows``, unless ``batch`` was applied before."""
-        self.log.add(batch, rows.write.format("parquet"))
+        self.log.add(batch, rows.write.format("parquet").partitionBy(*self._partition_by))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.read_commits(self.log.commits())
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one applied batch."""
-        return self.read_commits([self.log.find(batch)])
+        return self.read_folders([commit.path for commit in self.log.commits()])
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some commits, matched by column name."""
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, matched by column name."""
         reader = self.log.spark.read
         reader = reader.schema(self._schema) if self._schema else reader.option("mergeSchema", "true")
-        rows = reader.parquet(*(commit.path for commit in commits))
-        return rows if commits else rows.limit(0)
+        rows = reader.parquet(*folders)
+        return rows if folders else rows.limit(0)
 
 
 class MergeTable:
     """A table with one row per key, whose batches insert, replace and remove rows.
 
-    A batch writes only the rows that it changes, and readers take each key's latest version. Every
-    ``snapshot_every`` batches the whole table is written out, so that reading never spans more
-    batches than that. Files behind the latest snapshot are no longer read and may be expired, as
-    long as their ``_SUCCESS`` markers stay.
+    A batch writes only the rows that it changes, and readers take each key's latest version. Rows lie in
+    folders by ``part``, a whole number that follows from the key. Once ``snapshot_every`` batches have changed a
+    part, that part alone is written out whole, so reading it never spans more. Files behind a part's latest
+    snapshot are no longer read and may be expired, as long as the ``_SUCCESS`` markers stay.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str, snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        schema: str,
+        part: Column | None = None,
+        snapshot_every: int = 16,
     ) -> None:
-        self._keys = keys
+        self._keys = list(keys)
+        self._part = (F.lit(0) if part is None else part).alias("part")
         self._snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, removed boolean")
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", f"{schema}, removed boolean")
+        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, removed boolean", ["part"])
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", f"{schema}, removed boolean", ["part"])
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
@@ -112,31 +122,64 @@ class MergeTable:
 
         Rows with a true ``removed`` column take their key out of the table.
         """
-        self._changes.append(batch, changes)
-        pending = self._current_commits()[1]
-        if len(pending) >= self._snapshot_every:
-            self._snapshots.append(str(pending[-1].number), self.read())
+        self._changes.append(batch, self._in_parts(changes))
+        crowded = [part for part, (_, later) in self._layers().items() if len(later) >= self._snapshot_every]
+        if crowded:
+            self._snapshots.append(str(self._changes.log.commits()[-1].number), self._in_parts(self._latest(crowded)))
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that an applied batch inserted or replaced."""
-        return _without_removed(self._changes.read_batch(batch))
+        log = self._changes.log
+        return _without_removed(self._changes.read_folders(list_paths(log.spark, log.find(batch).path, "part=*")))
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""
-        snapshot, pending = self._current_commits()
-        commits = snapshot + pending
-        if len(commits) <= 1:
-            return _without_removed(self._changes.read_commits(commits))
-        layers = (self._changes.read_commits([c]).withColumn("layer", F.lit(age)) for age, c in enumerate(commits))
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("layer"))
-        ranked = reduce(DataFrame.unionByName, layers).withColumn("layer", F.row_number().over(newest_first))
-        return _without_removed(ranked.where(F.col("layer") == 1).drop("layer"))
-
-    def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The latest snapshot, if any, and the batches after it."""
-        snapshot = self._snapshots.log.commits()[-1:]
-        covered = int(snapshot[0].batch) if snapshot else 0
-        return snapshot, [commit for commit in self._changes.log.commits() if commit.number > covered]
+        return _without_removed(self._latest())
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the keys of the stored ``rows``. Only their parts are read.
+
+        Keys that are few enough to broadcast are picked out in the scan, so that no other row is shuffled.
+        """
+        keys = rows.select(*self._keys)
+        parts = [row.part for row in collect_small(keys.select(self._part).distinct(), MAX_PARTS, "table parts")]
+        return _without_removed(self._latest(parts, F.broadcast(keys) if can_broadcast(keys) else keys))
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self._part)
+
+    def _latest(self, parts: Iterable[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The latest version, even if it is a removal, of each key or of ``keys``, in all or some ``parts``."""
+        layers = self._layers()
+        chosen = list(layers.values()) if parts is None else [layers[part] for part in parts]
+        snapshots = self._snapshots.read_folders([folder for snapshot, _ in chosen for folder in snapshot])
+        changes = self._changes.read_folders([folder for _, later in chosen for folder in later])
+        commit_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "_", 1).cast("int")
+        versions = snapshots.withColumn("layer", F.lit(0)).union(changes.withColumn("layer", commit_number))
+        versions = versions if keys is None else versions.join(keys, self._keys, "left_semi")
+        if any(len(snapshot + later) > 1 for snapshot, later in chosen):
+            recency = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("layer")))
+            versions = versions.withColumn("layer", recency).where(F.col("layer") == 1)
+        return versions.drop("layer")
+
+    def _layers(self) -> dict[int, tuple[list[str], list[str]]]:
+        """Per part, the folder of its latest snapshot, if any, and its folders in the batches after that."""
+        layers, covered = defaultdict(lambda: ([], [])), defaultdict(int)
+        for commit, part, folder in _part_folders(self._snapshots.log):
+            layers[part], covered[part] = ([folder], []), int(commit.batch)
+        for commit, part, folder in _part_folders(self._changes.log):
+            if commit.number > covered[part]:
+                layers[part][1].append(folder)
+        return layers
+
+
+def _part_folders(log: CommitLog) -> list[tuple[Commit, int, str]]:
+    """Every part of every commit with its folder, oldest first."""
+    commits = {commit.path: commit for commit in log.commits()}
+    if list_paths(log.spark, log.folder, "*/*.parquet"):
+        raise ValueError(f"{log.folder} is not stored in parts; build the table again in a new folder")
+    found = ((folder, *folder.rsplit("/part=", 1)) for folder in list_paths(log.spark, log.folder, "*/part=*"))
+    return sorted((commits[path], int(part), folder) for folder, path, part in found if path in commits)
 
 
 def _without_removed(rows: DataFrame) -> DataFrame:
