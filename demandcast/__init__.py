@@ -5,6 +5,7 @@ from demandcast.jobs.forecast import ForecastRun, refresh_forecast, resume_forec
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
 from demandcast.session import build_session
+from demandcast.sources.calendar import FiscalCalendar
 from demandcast.sources.warehouse import JdbcSource, ParquetSource, SchemaError, Warehouse
 
 __all__ = [
@@ -12,6 +13,7 @@ __all__ = [
     "DEPT",
     "SKU",
     "Bounds",
+    "FiscalCalendar",
     "FiscalWindow",
     "ForecastConfig",
     "ForecastRun",

@@ -40,6 +40,16 @@ class Level:
     name_heading: str
     code_type: str = "bigint"
 
+    @classmethod
+    def of_columns(cls, code_column: str, name_column: str, code_type: str = "string") -> Level:
+        """The level that any pair of item columns defines, headed by their names."""
+        return cls(code_column, code_column, name_column, code_column, name_column, code_type)
+
+    @property
+    def is_sku(self) -> bool:
+        """Whether the codes are SKUs, which alone have vendors and a request list in the warehouse."""
+        return self.code_column == "sku"
+
 
 SKU = Level("sku", "sku", "sku_description", "SKU", "SKUDescription")
 CLASS = Level("class", "class_code", "class_name", "class_code", "class_name")

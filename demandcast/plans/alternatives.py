@@ -73,9 +73,10 @@ def pooled_forecast(
 ) -> DataFrame:
     """Train and store one model across all SKUs, and predict the holdout for each requested SKU that has sold."""
     history = SalesHistory.of_catalogue(spark, source, config)
+    requests = history.warehouse.requests()
     model = PooledModel(history.warehouse, f"{output_folder(spark, output_dir)}/pooled_model")
     model.train(history)
-    forecast = model.predict(history.warehouse.requests(), history.holdout, sold_in=history.train)
+    forecast = model.predict(requests, history.holdout, sold_in=history.train)
     return by_sku(align_actuals(forecast, history.weekly(history.holdout))).select("sku", "ds", "y", "yhat")
 
 

@@ -65,6 +65,7 @@ def request_coverage(spark: SparkSession, source: Source, config: ForecastConfig
 def late_sales_restatement(spark: SparkSession, source: Source, close_after_days: int = 8) -> DataFrame:
     """The SKU weeks that got rows after they were closed, to learn how long to wait before training or scoring."""
     history = SalesHistory.of_catalogue(spark, source)
+    history.warehouse.verify("unit_sales")
     return by_sku(restated_weeks(history.sales(), history.items, close_after_days, history.route))
 
 

@@ -32,7 +32,7 @@ def weekly_series_upsert(
     """Merge the sales into a stored weekly table load by load, late rows revising the weeks already stored."""
     history = SalesHistory.of_catalogue(spark, source)
     weekly = WeeklySeriesTable(history, f"{output_folder(spark, output_dir)}/weekly_series")
-    for batch_no, load in enumerate(split_at(history.warehouse.sales(), "loaded_at", cutoffs), 1):
+    for batch_no, load in enumerate(split_at(history.warehouse.table("unit_sales"), "loaded_at", cutoffs), 1):
         weekly.apply(batch_no, load)
     return weekly.read().drop("sales_rows")
 

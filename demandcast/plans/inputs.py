@@ -23,7 +23,7 @@ def warehouse_extract(
 ) -> DataFrame:
     """Copy the requested SKUs' training and holdout sales out of the warehouse, and give control totals per week."""
     warehouse = Warehouse(spark, source)
-    warehouse.verify("unit_sales", "item_master", "fiscal_calendar", "forecast_requests")
+    warehouse.verify("unit_sales")
     history = SalesHistory(warehouse, config, warehouse.requests())
     path = f"{output_folder(spark, output_dir)}/sales_extract"
     written = extract_sales(history, history.train.through(history.holdout), path)
@@ -38,7 +38,7 @@ def warehouse_extract(
 def sales_validation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Per load day and status, the sales rows that weekly series lose or distort. Unusable rows are quarantined."""
     warehouse = Warehouse(spark, source)
-    warehouse.verify("unit_sales", "item_master", "fiscal_calendar")
+    warehouse.verify("unit_sales")
     checked = validate_sales(warehouse, f"{output_folder(spark, output_dir)}/validated_sales").drop("outcome")
     distinct = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies"))
     return distinct.groupBy(F.col("loaded_at").cast("date").alias("load_date"), "status").agg(
@@ -51,7 +51,6 @@ def sales_validation(spark: SparkSession, source: Source, output_dir: str | None
 def request_file_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Every entry of the uploaded CSV request lists, with its status. Accepted ones become a request table."""
     warehouse = Warehouse(spark, source)
-    warehouse.verify("request_files")
     entries = ingest_request_files(warehouse.table("request_files"), output_folder(spark, output_dir))
     return entries.select("file_id", "entry_no", "sku", "status")
 
@@ -65,8 +64,8 @@ def holiday_table(spark: SparkSession, source: Source, output_dir: str | None =
     """Public holidays by rule and the chain's own, placed in fiscal weeks. Mistyped rows are quarantined."""
     warehouse = Warehouse(spark, source)
     rejected = split_typed_holidays(warehouse.table("extra_holidays"))[1]
-    write_table(rejected, f"{output_folder(spark, output_dir)}/quarantined_holidays")
     days = warehouse.table("fiscal_calendar").withColumnRenamed("date_key", "ds")
+    write_table(rejected, f"{output_folder(spark, output_dir)}/quarantined_holidays")
     placed = all_holidays(warehouse).join(days, "ds", "left")
     return placed.select("source", "holiday", "ds", "week_begin", "fiscal_week")
 

@@ -7,6 +7,7 @@ reaches the sales scan, and the week of a sale into date arithmetic instead of a
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from calendar import SUNDAY
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -94,6 +95,20 @@ class FiscalCalendar:
             raise ValueError("fiscal weeks must rise from each calendar week to the next")
         return cls(first_day, last_day, weeks, fiscal_weeks, periods)
 
+    @classmethod
+    def by_rule(cls, first_year: int, last_year: int, first_weekday: int = SUNDAY) -> FiscalCalendar:
+        """Whole fiscal years of weeks that begin on ``first_weekday`` (Monday is 0), in periods of 4, 4 and 5 weeks.
+
+        A week is numbered like the ISO week with which it shares its Thursday.
+        """
+        first, stop = date.fromisocalendar(first_year, 1, 4), date.fromisocalendar(last_year + 1, 1, 4)
+        thursdays = Weeks(first, (stop - first).days // 7)
+        numbered = [thursday.isocalendar() for thursday in thursdays.starts()]
+        quarters = [(year, *divmod(min(week, 52) - 1, 13)) for year, week, _ in numbered]
+        periods = tuple(year * 100 + quarter * 3 + min(within // 4, 2) + 1 for year, quarter, within in quarters)
+        weeks = Weeks(first - timedelta(days=(first.weekday() - first_weekday) % 7), thursdays.count)
+        return cls(weeks.first, weeks.last_day, weeks, tuple(year * 100 + week for year, week, _ in numbered), periods)
+
     def weeks(self, window: FiscalWindow) -> Weeks:
         """The calendar's weeks within a window of fiscal weeks."""
         start, stop = bisect_left(self.fiscal_weeks, window.first), bisect_right(self.fiscal_weeks, window.last)

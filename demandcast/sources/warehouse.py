@@ -4,93 +4,107 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from demandcast.config import Level
+from demandcast.config import SKU, Level
 from demandcast.sources.calendar import FiscalCalendar, Weeks
-from demandcast.sources.schemas import TABLES, Columns, ddl
+from demandcast.sources.conversions import can_convert, code_type, convert, is_whole
+from demandcast.sources.schemas import TABLES, Columns
+from demandcast.sources.workspace import path_exists
 
 
 class SchemaError(ValueError):
-    """A source table lacks a column or holds it in another type."""
+    """A source table lacks a column or holds it in a type that cannot stand for the expected one."""
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Naming:
+    """How a warehouse differs from the tables and columns of :data:`TABLES`.
+
+    Attributes:
+        table_names: The stored name of each table that has another.
+        column_names: Per table, the stored name of each column that has another.
+        calendar: A calendar to use in place of the table ``fiscal_calendar``.
+    """
+
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    calendar: FiscalCalendar | None = None
 
 
 @dataclass(frozen=True)
-class ParquetSource:
+class ParquetSource(_Naming):
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
 
     folder: str
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{self.table_names.get(table, table)}.parquet"
 
-    def read(self, spark: SparkSession, table: str, columns: Columns, weeks: Weeks | None = None) -> DataFrame:
-        """Read a table with a declared schema. Files split themselves, so ``weeks`` is not needed."""
-        return spark.read.schema(ddl(columns)).parquet(self.path(table))
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists."""
+        return path_exists(spark, self.path(table))
 
-    def readable_types(self, spark: SparkSession, table: str) -> dict[str, tuple[str, ...]]:
-        """For each stored column, the types that it can be read as."""
-        stored = spark.read.parquet(self.path(table)).dtypes
-        # Many writers, older Spark among them, cannot mark a timestamp as having no zone.
-        return {name.lower(): (kind, "timestamp_ntz") if kind == "timestamp" else (kind,) for name, kind in stored}
+    def schema(self, spark: SparkSession, table: str) -> T.StructType:
+        """The table's columns as they are stored."""
+        return spark.read.parquet(self.path(table)).schema
 
-
-# Databases seldom use the declared numeric types, so these narrower ones are widened on reading.
-_WIDER_TYPES = {
-    "tinyint": ("int", "bigint", "double"),
-    "smallint": ("int", "bigint", "double"),
-    "int": ("bigint", "double"),
-    "bigint": ("double",),
-    "float": ("double",),
-    "decimal": ("double",),
-}
+    def read(self, spark: SparkSession, table: str, schema: T.StructType, weeks: Weeks | None = None) -> DataFrame:
+        """Read some stored columns. Files split themselves, so ``weeks`` is not needed."""
+        return spark.read.schema(schema).parquet(self.path(table))
 
 
 @dataclass(frozen=True)
-class JdbcSource:
+class JdbcSource(_Naming):
     """A database that is read over ``connections`` parallel JDBC connections.
 
-    ``options`` go to Spark's JDBC reader (user, password, fetchsize), and ``table_names`` maps a
-    table to the name of the table or view that holds it, where the two differ.
+    ``options`` go to Spark's JDBC reader (user, password, fetchsize).
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
 
-    def read(self, spark: SparkSession, table: str, columns: Columns, weeks: Weeks | None = None) -> DataFrame:
-        """Read a table in ranges of its first column: the days of ``weeks`` if given, else its numeric key."""
-        reader, split_on = self._reader(spark, table), next(iter(columns))
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table can be read. One that ``table_names`` names is expected to."""
+        try:
+            return table in self.table_names or bool(self.schema(spark, table))
+        except (Py4JJavaError, PySparkException):
+            return False
+
+    def schema(self, spark: SparkSession, table: str) -> T.StructType:
+        """The table's columns as they are stored."""
+        return self._reader(spark, table).load().schema
+
+    def read(self, spark: SparkSession, table: str, schema: T.StructType, weeks: Weeks | None = None) -> DataFrame:
+        """Read a table in ranges of the first column of ``schema``: the days of ``weeks``, or else a numeric key."""
+        reader, split_on = self._reader(spark, table), schema[0]
         low = high = None
         if weeks is not None:
-            low, high = weeks.first, weeks.last_day + timedelta(days=1)
-        elif columns[split_on] == "bigint":
-            low, high = self._extremes(spark, table, split_on)
+            midnight = "" if isinstance(split_on.dataType, T.DateType) else " 00:00:00"
+            low, high = f"{weeks.first}{midnight}", f"{weeks.last_day + timedelta(days=1)}{midnight}"
+        elif is_whole(split_on.dataType):
+            low, high = self._extremes(spark, table, split_on.name)
         if low is not None:
-            reader = reader.options(
-                partitionColumn=split_on, lowerBound=str(low), upperBound=str(high), numPartitions=self.connections
-            )
-        return reader.load().select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()))
-
-    def readable_types(self, spark: SparkSession, table: str) -> dict[str, tuple[str, ...]]:
-        """For each stored column, the types that it can be read as."""
-        stored = self._reader(spark, table).load().dtypes
-        return {name.lower(): (kind, *_WIDER_TYPES.get(kind.split("(")[0], ())) for name, kind in stored}
-
-    def _extremes(self, spark: SparkSession, table: str, column: str) -> tuple[int | None, int | None]:
-        """A column's smallest and largest value, worked out by the database under its own spelling of the name."""
-        spellings = {name.lower(): name for name in self._reader(spark, table).load().columns}
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(spellings.get(column, column))
+            bounds = {"lowerBound": str(low), "upperBound": str(high)}
+            reader = reader.options(partitionColumn=split_on.name, numPartitions=self.connections, **bounds)
+        return reader.load()
+
+    def _extremes(self, spark: SparkSession, table: str, column: str) -> list[int | None]:
+        """A column's smallest and largest value, worked out by the database and held to what Spark can split."""
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
         query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.table_names.get(table, table)}"
-        return tuple(self._reader(spark, f"({query}) extremes").load().first())
+        extremes = self._reader(spark, f"({query}) extremes").load().first()
+        return [None if value is None else max(-(2**62), min(int(value), 2**62 - 1)) for value in extremes]
 
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
@@ -101,43 +115,63 @@ Source = str | ParquetSource | JdbcSource
 
 
 class Warehouse:
-    """The tables of one source. Tables about SKUs name that column ``key``, as the operators do."""
+    """The tables of one source. Tables about SKUs name that column ``key``, as the operators do.
+
+    Asking for a table checks its columns at once and raises :class:`SchemaError`, so a job that gathers its
+    inputs first writes nothing from a broken source. Parquet would read a missing column as nulls.
+    """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self.source = source if isinstance(source, ParquetSource | JdbcSource) else ParquetSource(str(source))
-        self._verified: set[str] = set()
+        self._schemas: dict[str, T.StructType] = {}
         self._sales_filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
-    def table(self, name: str) -> DataFrame:
-        """A table with its declared columns."""
-        return self.sales() if name == "unit_sales" else self.source.read(self.spark, name, TABLES[name])
+    def has(self, table: str) -> bool:
+        """Whether the source holds an optional table."""
+        return self.source.has(self.spark, table)
 
     def verify(self, *tables: str) -> None:
-        """Raise :class:`SchemaError`, naming every fault, unless the tables hold their declared columns.
+        """Raise :class:`SchemaError` unless the tables hold all their declared columns."""
+        for table in tables:
+            self.projection(table, TABLES[table])
+
+    def projection(
+        self, table: str, columns: Columns | None = None, stored: T.StructType | None = None
+    ) -> tuple[T.StructType, list[Column]]:
+        """The schema under which to read ``columns`` of a table, and the expressions that make them of what is read.
 
-        Jobs call this before their first write: Parquet would read a missing column as nulls.
+        By default these are the columns that the jobs use, and ``stored`` is the schema found in the source.
         """
-        faults = []
-        for table in sorted(set(tables) - self._verified):
-            found = self.source.readable_types(self.spark, table)
-            for name, kind in TABLES[table].items():
-                if name not in found:
-                    faults.append(f"{table}.{name} is missing")
-                elif kind not in found[name]:
-                    faults.append(f"{table}.{name} is {found[name][0]}, not {kind}")
+        fields, conversions, faults = {}, [], []
+        for name, wanted in (columns or self._used_columns(table, stored)).items():
+            found = self._stored_field(table, name, stored)
+            if found is None or not can_convert(found.dataType, wanted):
+                fault = "is missing" if found is None else f"is {found.dataType.simpleString()}, not {wanted}"
+                faults.append(f"{self.source.table_names.get(table, table)}.{self._stored_name(table, name)} {fault}")
+                continue
+            # Many writers, older Spark among them, cannot mark a timestamp as having no zone.
+            read_as = T.TimestampNTZType() if wanted == "timestamp_ntz" else found.dataType
+            conversions.append(convert(fields.setdefault(found.name, T.StructField(found.name, read_as)), name, wanted))
         if faults:
             raise SchemaError("; ".join(faults))
-        self._verified.update(tables)
+        return T.StructType(list(fields.values())), conversions
+
+    def table(self, name: str) -> DataFrame:
+        """A table with all its declared columns."""
+        if name != "unit_sales":
+            return self._read(name)
+        self.verify(name)
+        return self.sales()
 
     @cached_property
     def calendar(self) -> FiscalCalendar:
         """The fiscal calendar."""
-        return FiscalCalendar.from_days(self.table("fiscal_calendar"))
+        return self.source.calendar or FiscalCalendar.from_days(self.table("fiscal_calendar"))
 
     def sales(self, weeks: Weeks | None = None) -> DataFrame:
-        """The sales rows dated in ``weeks``, or all rows, dated or not."""
-        rows = self.source.read(self.spark, "unit_sales", TABLES["unit_sales"], weeks or self.calendar.all_weeks)
+        """The sales rows dated in ``weeks``, or all rows, dated or not; with their load times if there are any."""
+        rows = self._read("unit_sales", weeks=weeks or self.calendar.all_weeks)
         if weeks is not None:
             rows = rows.where(weeks.contains(F.col("date_key")))
         for keep in self._sales_filters:
@@ -150,20 +184,25 @@ class Warehouse:
         view._sales_filters = (*self._sales_filters, keep)
         return view
 
+    def as_stored(self, level: Level) -> Level:
+        """``level`` with the type of code, number or text, that suits its column in the item table."""
+        stored = self._stored_field("item_master", level.code_column)
+        return replace(level, code_type=code_type(stored.dataType)) if stored else level
+
     def items(self, level: Level) -> DataFrame:
         """``item_key, key, name`` of the items that have a code at ``level``."""
-        columns = {"item_key": "bigint", level.code_column: level.code_type, level.name_column: "string"}
-        items = self.source.read(self.spark, "item_master", columns)
-        code, name = F.col(level.code_column), F.col(level.name_column)
-        return items.where(code.isNotNull()).select("item_key", code.alias("key"), name.alias("name"))
+        columns = {level.name_column: "string", level.code_column: level.code_type}
+        items = self._read("item_master", self._item_key() | columns | self._item_key())
+        code, name = F.col(f"`{level.code_column}`").cast(level.code_type), F.col(f"`{level.name_column}`")
+        return items.where(code.isNotNull()).select("item_key", code.alias("key"), name.cast("string").alias("name"))
 
-    def requests(self) -> DataFrame:
+    def requests(self, level: Level = SKU) -> DataFrame:
         """``line_no, key`` of the buyers' request list."""
-        return self._by_key("forecast_requests")
+        return self._by_key("forecast_requests", level)
 
-    def vendors(self) -> DataFrame:
+    def vendors(self, level: Level = SKU) -> DataFrame:
         """``key, vendor_number, vendor_name``, at most one row per SKU."""
-        return self._by_key("sku_vendors")
+        return self._by_key("sku_vendors", level)
 
     def plan_issues(self) -> DataFrame:
         """``key, ds, yhat, issued_at`` of every estimate that planners ever issued."""
@@ -173,5 +212,29 @@ class Warehouse:
         """The curves that planners keep, in the shape of fitted models."""
         return self._by_key("demand_curves")
 
-    def _by_key(self, name: str) -> DataFrame:
-        return self.table(name).withColumnRenamed("sku", "key")
+    def _by_key(self, table: str, level: Level = SKU) -> DataFrame:
+        return self._read(table, {**TABLES[table], "sku": level.code_type}).withColumnRenamed("sku", "key")
+
+    def _read(self, table: str, columns: Columns | None = None, weeks: Weeks | None = None) -> DataFrame:
+        schema, conversions = self.projection(table, columns)
+        return self.source.read(self.spark, table, schema, weeks).select(*conversions)
+
+    def _used_columns(self, table: str, stored: T.StructType | None) -> Columns:
+        columns = dict(TABLES[table]) | (self._item_key() if "item_key" in TABLES[table] else {})
+        if "loaded_at" in columns and self._stored_field(table, "loaded_at", stored) is None:
+            del columns["loaded_at"]
+        return columns
+
+    def _item_key(self) -> dict[str, str]:
+        """Sales meet their items as numbers or as text, whichever the item table holds."""
+        stored = self._stored_field("item_master", "item_key")
+        return {"item_key": code_type(stored.dataType) if stored else "bigint"}
+
+    def _stored_name(self, table: str, column: str) -> str:
+        return self.source.column_names.get(table, {}).get(column, column)
+
+    def _stored_field(self, table: str, column: str, stored: T.StructType | None = None) -> T.StructField | None:
+        if stored is None and table not in self._schemas:
+            self._schemas[table] = self.source.schema(self.spark, table)
+        by_name = {found.name.lower(): found for found in stored or self._schemas[table]}
+        return by_name.get(self._stored_name(table, column).lower())

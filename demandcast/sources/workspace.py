@@ -1,10 +1,12 @@
-"""The shared folder that holds checkpoints and default outputs."""
+"""The shared folder that holds checkpoints and default outputs, and paths on any file system that Spark reads."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,51 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _hadoop_path(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    system, location = _hadoop_path(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to write, which takes the place of ``path`` once it is complete.
+
+    The earlier folder is kept, under ``versions`` beside it. Only between two renames is nothing at ``path``, and
+    :func:`restore_folder` undoes a stop at that moment.
+    """
+    parent, _, name = path.rpartition("/")
+    staged = f"{parent}/versions/{name}-{uuid.uuid4().hex}"
+    yield staged
+    restore_folder(spark, path)
+    try:
+        if path_exists(spark, path):
+            _rename(spark, path, f"{path}.earlier")
+        _rename(spark, staged, path)
+    finally:
+        restore_folder(spark, path)
+
+
+def restore_folder(spark: SparkSession, path: str) -> None:
+    """Settle a replacement: the earlier folder returns to ``path`` if that is vacant, and else joins the versions."""
+    parent, _, name = path.rpartition("/")
+    if path_exists(spark, f"{path}.earlier"):
+        version = f"{parent}/versions/{name}-{uuid.uuid4().hex}"
+        _rename(spark, f"{path}.earlier", version if path_exists(spark, path) else path)
+
+
+def _rename(spark: SparkSession, path: str, target: str) -> None:
+    system, location = _hadoop_path(spark, path)
+    if not system.rename(location, _hadoop_path(spark, target)[1]):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
