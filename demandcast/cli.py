@@ -9,20 +9,24 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from pathlib import Path
 
-from demandcast.config import DEFAULT, HIERARCHY, FiscalWindow, ForecastConfig
+from demandcast.config import DEFAULT, HIERARCHY, FiscalWindow, ForecastConfig, Level
 from demandcast.jobs.forecast import refresh_forecast, resume_forecast, run_forecast
 from demandcast.jobs.history import SalesHistory
 from demandcast.jobs.incremental import AlertTable, ReadinessTable, WeeklySeriesTable
 from demandcast.operators.planner import current_plans
 from demandcast.plans.catalog import all_plans
 from demandcast.session import build_session
-from demandcast.sources.warehouse import JdbcSource, Source, Warehouse
+from demandcast.sources.calendar import FiscalCalendar
+from demandcast.sources.report_files import read_requests
+from demandcast.sources.schemas import TABLES
+from demandcast.sources.warehouse import JdbcSource, ParquetSource, Source, Warehouse
 from demandcast.sources.workspace import checkpoint, write_table
-from demandcast.streaming.runner import read_landing
+from demandcast.streaming.runner import MAX_BATCH_BYTES, read_landing
 from demandcast.streaming.sales import start_sales_stream
 
 _MODES = {"fresh": run_forecast, "resume": resume_forecast, "refresh": refresh_forecast}
 _LEVELS = {level.name: level for level in HIERARCHY}
+_WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,10 +37,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _forecast(arguments: argparse.Namespace) -> None:
     """Forecast a request list, and write the report and the backlog."""
-    config = replace(_config(arguments, DEFAULT), level=_LEVELS[arguments.level_name])
+    settings, level, requests = _config(arguments, DEFAULT), _LEVELS[arguments.level_name], arguments.requests
     warehouse = Warehouse(build_session(arguments.master), _source(arguments))
-    run = _MODES[arguments.mode](warehouse, arguments.output, config, arguments.requests)
+    level = warehouse.as_stored(Level.of_columns(*arguments.level_columns) if arguments.level_columns else level)
+    if requests and arguments.single_line_requests:
+        requests = read_requests(warehouse.spark, requests, level, multiline=False)
+    run = _MODES[arguments.mode](warehouse, arguments.output, replace(settings, level=level), requests)
     print(f"{run.report.count()} forecasts and {run.backlog.count()} backlog entries in {arguments.output}")
+    if unsettled := run.rows.where("NOT converged").count():
+        print(f"{unsettled} fits were still improving at the solver's last step", file=sys.stderr)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -62,7 +71,7 @@ def _follow(arguments: argparse.Namespace) -> None:
         ReadinessTable(spark, f"{output}/readiness", history.calendar, DEFAULT.min_weeks),
         AlertTable(checkpoint(current_plans(history.warehouse.plan_issues())), f"{output}/alerts"),
     ]
-    sales = read_landing(spark, "unit_sales", arguments.landing, arguments.files_per_batch)
+    sales = read_landing(history.warehouse, "unit_sales", arguments.landing, arguments.batch_bytes)
     weekly = WeeklySeriesTable(history, f"{output}/weekly_series")
     start_sales_stream(sales, weekly, output, followers, arguments.every).awaitTermination()
 
@@ -88,11 +97,29 @@ def _config(arguments: argparse.Namespace, base: ForecastConfig) -> ForecastConf
         raise SystemExit(str(error)) from None
 
 
+def _renaming(text: str) -> tuple[str, str, str]:
+    """``table=stored`` or ``table.column=stored`` as table, column (or empty text) and stored name."""
+    name, _, stored = text.partition("=")
+    table, _, column = name.partition(".")
+    if not stored or table not in TABLES or (column and column not in TABLES[table]):
+        raise argparse.ArgumentTypeError("expected a known table or column and its name, such as unit_sales.units=qty")
+    return table, column, stored
+
+
 def _source(arguments: argparse.Namespace) -> Source:
+    naming = {"table_names": {}, "column_names": {}, "calendar": None}
+    for table, column, stored in arguments.rename:
+        if column:
+            naming["column_names"].setdefault(table, {})[column] = stored
+        else:
+            naming["table_names"][table] = stored
+    if arguments.calendar_years:
+        naming["calendar"] = FiscalCalendar.by_rule(*arguments.calendar_years, _WEEKDAYS.index(arguments.week_start))
     if arguments.tables:
-        return arguments.tables
+        return ParquetSource(arguments.tables, **naming) if any(naming.values()) else arguments.tables
     lines = arguments.jdbc_options.read_text(encoding="utf-8").splitlines() if arguments.jdbc_options else []
-    return JdbcSource(arguments.jdbc_url, dict(line.split("=", 1) for line in lines if line.strip()))
+    options = dict(line.split("=", 1) for line in lines if line.strip())
+    return JdbcSource(arguments.jdbc_url, options, arguments.connections, **naming)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,6 +128,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", help="folder of Parquet tables")
     source.add_argument("--jdbc-url", help="database that holds the tables")
     places.add_argument("--jdbc-options", type=Path, help="file of name=value lines, such as user and password")
+    places.add_argument("--connections", type=int, default=JdbcSource.connections, help="parallel JDBC connections")
+    places.add_argument(
+        "--rename", type=_renaming, nargs="+", default=[], metavar="TABLE[.COLUMN]=NAME", help="names in the source"
+    )
+    places.add_argument("--calendar-years", type=int, nargs=2, metavar="YEAR", help="use weeks by rule, not by table")
+    places.add_argument("--week-start", choices=_WEEKDAYS, default="sun", help="first day of the weeks by rule")
     places.add_argument("--output", required=True, help="output folder, reachable from every executor")
     places.add_argument("--master", help="Spark master, if not set by spark-submit")
 
@@ -124,13 +157,18 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = add("forecast", _forecast, places, settings)
     forecast.add_argument("--mode", choices=_MODES, default="fresh", help="start afresh, resume, or follow late sales")
-    forecast.add_argument("--level", choices=_LEVELS, default="sku", dest="level_name", help="hierarchy level")
+    level = forecast.add_mutually_exclusive_group()
+    level.add_argument("--level", choices=_LEVELS, default="sku", dest="level_name", help="hierarchy level")
+    level.add_argument("--level-columns", nargs=2, metavar=("CODE", "NAME"), help="any two columns of the item table")
     forecast.add_argument("--requests", help="headed CSV request list, such as an earlier backlog")
+    forecast.add_argument(
+        "--single-line-requests", action="store_true", help="the list has no quoted line breaks: read it in parallel"
+    )
     forecast.add_argument("--max-entries", type=int, help="work on this many entries from the top of the list")
     add("run", _run, places, settings).add_argument("plan", choices=all_plans(), metavar="PLAN")
     follow = add("follow", _follow, places)
     follow.add_argument("--landing", required=True, help="folder in which Parquet sales files arrive")
-    follow.add_argument("--files-per-batch", type=int, help="most files to take at a time")
+    follow.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="most bytes of files to take at once")
     follow.add_argument("--every", help="interval such as '1 hour'; by default stop when no files are left")
     add("plans", _plans)
     return parser

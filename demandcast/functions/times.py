@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment_of(moment: datetime | None) -> Column:
+    """``moment`` as a timestamp without a zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def is_before(timestamp: Column, moment: datetime) -> Column:
     """Whether ``timestamp`` reads earlier than ``moment``, whatever zone the machine or the session is in."""
-    return timestamp < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return timestamp < moment_of(moment)

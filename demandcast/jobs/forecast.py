@@ -1,41 +1,49 @@
 """The forecast job: from a request list and the warehouse to a report and a backlog.
 
 :func:`run_forecast` starts afresh, :func:`resume_forecast` adds to the work of earlier runs, and
-:func:`refresh_forecast` follows sales that arrive late.
+:func:`refresh_forecast` follows sales that arrive late. All three keep the same two files current.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT, SKU, ForecastConfig
-from demandcast.functions.times import is_before
-from demandcast.jobs.forecaster import Forecaster, report_layout
+from demandcast.config import DEFAULT, ForecastConfig
+from demandcast.functions.times import is_before, moment_of
+from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.reporting import append_reports
+from demandcast.operators.reporting import append_reports, assemble_report
 from demandcast.operators.requests import first_requests, unforecast_entries
+from demandcast.operators.weekly import with_sales_digest
 from demandcast.sources import report_files
-from demandcast.sources.schemas import ddl
-from demandcast.sources.tables import CommitLog, MergeTable
+from demandcast.sources.publication import BASIS, Publication
 from demandcast.sources.warehouse import Warehouse
 from demandcast.sources.workspace import checkpoint
 
 Requests = DataFrame | str | None
 
-_LOAD_TIME_FORMAT = "%Y%m%dT%H%M%S.%f"
+_FROM_MODELS = ("sales_digest", "n_obs", "y_min", "y_max", "converged")
 
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """What a run published. Every requested key is in exactly one of the two."""
+    """What a run published. Every requested key is in exactly one of the two.
 
-    report: DataFrame
+    ``rows`` has the report's columns, followed by the basis of each row.
+    """
+
+    rows: DataFrame
     backlog: DataFrame
 
+    @property
+    def report(self) -> DataFrame:
+        """The columns of the report file."""
+        return self.rows.drop(*BASIS)
+
 
 def models_path(output_dir: str, config: ForecastConfig = DEFAULT) -> str:
     """Where a level's fitted models lie in an output folder."""
@@ -48,58 +56,44 @@ def run_forecast(
     config: ForecastConfig = DEFAULT,
     requests: Requests = None,
     keep_models: bool = False,
+    item_weeks: DataFrame | None = None,
 ) -> ForecastRun:
     """Forecast a request list, and replace the level's report and backlog in ``output_dir``.
 
     Args:
-        warehouse: The source tables.
+        warehouse: The source tables. Load times and vendors are optional.
         output_dir: A folder that every executor can reach.
         config: Hierarchy level, fiscal windows, entry limit and model settings.
         requests: A table ``line_no, key``, or the path of a headed CSV file. By default SKUs come from the
             warehouse's request list, and at other levels every code counts as requested.
         keep_models: Whether to store the fitted models as well, at :func:`models_path`.
+        item_weeks: :meth:`SalesHistory.reduce_sales` of the training and holdout weeks, if runs share their sales.
 
     Entries that are blank, unknown, short of history, unusable or past the limit go to the backlog.
     """
-    entries = _verified_entries(warehouse, config, requests)
-    forecaster = Forecaster(SalesHistory(warehouse, config, first_requests(entries, config.max_entries)))
-    models = forecaster.fit()
+    job = _Job(warehouse, output_dir, config, requests)
+    forecaster = Forecaster(SalesHistory(warehouse, config, job.due, item_weeks))
+    models = _fit(forecaster)
     if keep_models:
-        models = forecaster.store(models, models_path(output_dir, config))
-    report = checkpoint(forecaster.report(models))
-
-    path, layout = report_files.report_path(output_dir, config.level), report_layout(config)
-    report_files.write_report(report, path, layout)
-    published = report_files.read_report_keys(warehouse.spark, path, layout)
-    return ForecastRun(report, _publish_backlog(entries, published, output_dir, config))
+        models = checkpoint(models.drop("points"))
+        forecaster.store(models, models_path(output_dir, config))
+    return job.publish(job.labelled(_forecasts(forecaster, models, run_no=1), forecaster.history), run_no=1)
 
 
 def resume_forecast(
     warehouse: Warehouse, output_dir: str, config: ForecastConfig = DEFAULT, requests: Requests = None
 ) -> ForecastRun:
-    """Forecast the entries that earlier calls left undone, and add them to the report in ``output_dir``.
+    """Forecast the entries that the report in ``output_dir`` lacks, and add them to it. Its rows stay as they are.
 
-    Each run's rows lie in a CSV folder of their own and carry its ``run_no``. A missing report counts as
-    empty, and a run that stopped while writing counts as not made. ``config.max_entries`` counts from the
-    top of the whole list, so a long list can be worked off under a rising limit.
+    A missing or half-written report counts as empty, and one made under other settings is refused.
+    ``config.max_entries`` counts from the top of the whole list, so a long list can be worked off under a
+    rising limit.
     """
-    spark, layout = warehouse.spark, report_layout(config)
-    entries = _verified_entries(warehouse, config, requests)
-    runs = CommitLog(spark, f"{output_dir}/report_runs_by_{config.level.name}")
-
-    def written() -> DataFrame:
-        parts = [(run.number, [run.path]) for run in runs.commits()] or [(0, [])]
-        reports = (report_files.read_report(spark, paths, layout).withColumn("run_no", F.lit(n)) for n, paths in parts)
-        return append_reports(*reports)
-
-    undone = checkpoint(unforecast_entries(first_requests(entries, config.max_entries), written()))
-    forecaster = Forecaster(SalesHistory(warehouse, config, undone))
-    added = checkpoint(forecaster.report(forecaster.fit()))
-    earlier_runs = len(runs.commits())
-    if not earlier_runs or not added.isEmpty():
-        runs.add(f"run-{earlier_runs + 1}", report_files.report_writer(added, layout))
-    report = written()
-    return ForecastRun(report, _publish_backlog(entries, report, output_dir, config))
+    job = _Job(warehouse, output_dir, config, requests)
+    run_no, written = job.publication.last_run() + 1, job.publication.read()
+    forecaster = Forecaster(SalesHistory(warehouse, config, checkpoint(unforecast_entries(job.due, written))))
+    added = checkpoint(job.labelled(_forecasts(forecaster, _fit(forecaster), run_no), forecaster.history))
+    return job.publish(append_reports(written, added), run_no, is_news=run_no == 1 or not added.isEmpty())
 
 
 def refresh_forecast(
@@ -109,69 +103,92 @@ def refresh_forecast(
     requests: Requests = None,
     loaded_before: datetime | None = None,
 ) -> ForecastRun:
-    """Bring the stored report in ``output_dir`` up to the sales loaded before ``loaded_before``, or to all.
+    """Make the files in ``output_dir`` what a fresh run gives, on the sales loaded before ``loaded_before`` or on all.
 
-    The first call forecasts the whole list. The report remembers the load time that it covers, and later
-    calls work only on keys with newer rows in the training or holdout weeks. These are inserted, replaced
-    or removed in one atomic step and marked ``refreshed``; all other rows stay as they are. The list and
-    the settings must be the same in every call, and ``loaded_before`` must not lie in the future.
+    Each report row remembers a hash of the weekly totals behind it. Only keys whose totals now differ, by
+    whichever load, and keys newly due are fitted again, and marked ``refreshed``. Keys that no longer qualify, or
+    that a changed list or limit no longer asks for, leave the report. Other changes of settings are refused.
     """
-    entries = _verified_entries(warehouse, config, requests)
-    schema = f"{ddl(report_layout(config).columns)}, refreshed boolean"
-    stored = MergeTable(warehouse.spark, f"{output_dir}/current_report_by_{config.level.name}", ["key"], schema)
-    covered = max((datetime.strptime(batch, _LOAD_TIME_FORMAT) for batch in stored.batches()), default=None)
-    until = loaded_before or _just_after_last_load(warehouse, covered)
-
-    if until is not None and (covered is None or until > covered):
-        visible = warehouse.filter_sales(lambda sales: sales.where(~_loaded_since(until)))
-        due = first_requests(entries, config.max_entries)
-        if covered is not None:
-            due = checkpoint(_affected_keys(SalesHistory(visible, config, due), covered))
-        forecaster = Forecaster(SalesHistory(visible, config, due))
-        changes = forecaster.report(forecaster.fit()).withColumn("refreshed", F.lit(covered is not None))
-        if covered is not None:
-            changes = due.join(changes, "key", "left").withColumn("removed", F.col("refreshed").isNull())
-        stored.merge(until.strftime(_LOAD_TIME_FORMAT), changes)
-
-    report = stored.read()
-    return ForecastRun(report, _publish_backlog(entries, report, output_dir, config))
-
-
-def _verified_entries(warehouse: Warehouse, config: ForecastConfig, requests: Requests) -> DataFrame:
-    """Check the source tables and the windows before anything is written, and give the list as ``line_no, key``."""
+    if loaded_before is not None:
+        warehouse.verify("unit_sales")
+        warehouse = warehouse.filter_sales(lambda sales: sales.where(is_before(F.col("loaded_at"), loaded_before)))
+    job = _Job(warehouse, output_dir, config, requests)
+    run_no, written = job.publication.last_run() + 1, job.publication.read()
+    forecaster = Forecaster(SalesHistory(warehouse, config, job.due))
+    if run_no == 1:
+        first = _forecasts(forecaster, _fit(forecaster), run_no, loaded_before)
+        return job.publish(job.labelled(first, forecaster.history), run_no)
+
+    known = written.select("key", "sales_digest", F.lit(True).alias("known"))
+    weekly = checkpoint(_digested_weeks(forecaster).join(known, ["key", "sales_digest"], "left"))
+    models = _fit(forecaster, weekly.where(F.col("known").isNull()))
+    reworked = _forecasts(forecaster, models, run_no, loaded_before).withColumn("refreshed", F.lit(True))
+    kept = written.join(weekly.where("known").select("key").distinct(), "key", "left_semi").select(*reworked.columns)
+    rows = checkpoint(job.labelled(append_reports(kept, reworked), forecaster.history))
+    return job.publish(rows, run_no, is_news=_content_hash(rows) != _content_hash(written))
+
+
+class _Job:
+    """What the three kinds of run share. Making one checks the inputs, before anything is written."""
+
+    def __init__(self, warehouse: Warehouse, output_dir: str, config: ForecastConfig, requests: Requests) -> None:
+        level = config.level
+        warehouse.items(level)
+        for window in (config.train, config.holdout):
+            warehouse.sales(warehouse.calendar.weeks(window))
+        self._vendors = warehouse.vendors(level) if level.is_sku and warehouse.has("sku_vendors") else None
+        self._entries = _entries(warehouse, config, requests)
+        self._backlog_path = report_files.backlog_path(output_dir, level)
+        self.due = first_requests(self._entries, config.max_entries)
+        layout = report_files.ReportLayout(level, config.report_weeks, vendors=self._vendors is not None)
+        settings = repr((replace(config, max_entries=None), layout))
+        self.publication = Publication(warehouse.spark, output_dir, layout, settings)
+
+    def labelled(self, forecasts: DataFrame, history: SalesHistory) -> DataFrame:
+        """Complete report rows, with today's labels and vendors."""
+        rows = assemble_report(forecasts, history.labels(), self._vendors)
+        return rows.select(*self.publication.layout.columns, *BASIS)
+
+    def publish(self, rows: DataFrame, run_no: int, is_news: bool = True) -> ForecastRun:
+        """Replace the report, unless it holds ``rows`` already, and then the backlog by what the file lacks."""
+        rows, publication = checkpoint(rows), self.publication
+        if is_news:
+            publication.replace(rows, run_no)
+        published = report_files.read_report_keys(publication.spark, publication.path, publication.layout)
+        backlog = checkpoint(unforecast_entries(self._entries, published))
+        report_files.write_backlog(backlog, self._backlog_path, publication.layout.level)
+        return ForecastRun(rows, backlog)
+
+
+def _entries(warehouse: Warehouse, config: ForecastConfig, requests: Requests) -> DataFrame:
+    """The request list as ``line_no, key``."""
     level = config.level
-    tables = ["unit_sales", "item_master", "fiscal_calendar"]
-    if level == SKU:
-        tables += ["sku_vendors", "forecast_requests"] if requests is None else ["sku_vendors"]
-    warehouse.verify(*tables)
-    for window in (config.train, config.holdout):
-        warehouse.calendar.weeks(window)
     if isinstance(requests, DataFrame):
         return requests.withColumnRenamed(level.code_column, "key").select("line_no", "key")
     if requests is not None:
         return report_files.read_requests(warehouse.spark, str(requests), level)
-    if level == SKU:
-        return warehouse.requests()
+    if level.is_sku:
+        return warehouse.requests(level)
     return warehouse.items(level).select(F.col("key").alias("line_no"), "key").distinct()
 
 
-def _publish_backlog(entries: DataFrame, report: DataFrame, output_dir: str, config: ForecastConfig) -> DataFrame:
-    backlog = checkpoint(unforecast_entries(entries, report))
-    report_files.write_backlog(backlog, report_files.backlog_path(output_dir, config.level), config.level)
-    return backlog
+def _digested_weeks(forecaster: Forecaster) -> DataFrame:
+    return with_sales_digest(forecaster.scored_weeks()).select("key", "ds", "y", "sales_digest")
 
 
-def _loaded_since(moment: datetime) -> Column:
-    return ~is_before(F.col("loaded_at"), moment)
+def _fit(forecaster: Forecaster, weekly: DataFrame | None = None) -> DataFrame:
+    weekly = _digested_weeks(forecaster) if weekly is None else weekly
+    return forecaster.fit_with_actuals(weekly, F.max("sales_digest").alias("sales_digest"))
 
 
-def _just_after_last_load(warehouse: Warehouse, since: datetime | None) -> datetime | None:
-    """The first moment after every load so far, or ``None`` if there is none from ``since`` on."""
-    sales = warehouse.sales() if since is None else warehouse.sales().where(_loaded_since(since))
-    latest = sales.agg(F.max("loaded_at")).first()[0]
-    return None if latest is None else latest + timedelta(microseconds=1)
+def _forecasts(
+    forecaster: Forecaster, models: DataFrame, run_no: int, loaded_before: datetime | None = None
+) -> DataFrame:
+    made = {"run_no": F.lit(run_no), "refreshed": F.lit(False), "loaded_before": moment_of(loaded_before)}
+    return forecaster.wide_forecast(models, carried=_FROM_MODELS).withColumns(made)
 
 
-def _affected_keys(history: SalesHistory, since: datetime) -> DataFrame:
-    late = history.sales(history.train.through(history.holdout)).where(_loaded_since(since))
-    return history.items.join(late.select("item_key").distinct(), "item_key", "left_semi").select("key").distinct()
+def _content_hash(rows: DataFrame) -> int | None:
+    """A hash of all rows as a CSV file shows them, where empty text and null are the same."""
+    cells = ", ".join(f"coalesce(string({name}), '')" for name in rows.columns)
+    return rows.selectExpr(f"bit_xor(xxhash64({cells}))").first()[0]

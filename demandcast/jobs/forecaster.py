@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT, SKU, ForecastConfig
+from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.functions.errors import percent_error
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.cleaning import clean_training
 from demandcast.operators.fitting import MODEL_COLUMNS, fit_models, pack_series
+from demandcast.operators.guarding import guard_forecast, with_fallback
 from demandcast.operators.holidays import HolidayLookup, combine_holidays, holiday_calendar, split_typed_holidays
 from demandcast.operators.prediction import forecast_next_year, point_forecast, predict, report_week, yhat_under
-from demandcast.operators.reporting import assemble_report, pivot_weeks
-from demandcast.operators.scoring import actual_of_week, align_actuals, attach_actuals
-from demandcast.sources.report_files import ReportLayout
+from demandcast.operators.reporting import pivot_weeks
+from demandcast.operators.scoring import actual_of_week, align_actuals, attach_actuals, held_out_actuals, hold_out
 from demandcast.sources.warehouse import Source, Warehouse
-from demandcast.sources.workspace import write_table
+from demandcast.sources.workspace import checkpoint, write_table
 
 
 def all_holidays(warehouse: Warehouse, last_year: int | None = None) -> DataFrame:
@@ -34,11 +35,6 @@ def chain_holidays(warehouse: Warehouse) -> HolidayLookup:
     return HolidayLookup.by_exact_date(split_typed_holidays(warehouse.table("extra_holidays"))[0])
 
 
-def report_layout(config: ForecastConfig) -> ReportLayout:
-    """The layout of a run's report. Only SKUs have vendors."""
-    return ReportLayout(config.level, config.report_weeks, vendors=config.level == SKU)
-
-
 class Forecaster:
     """Lazy forecast tables for the series of a :class:`SalesHistory`."""
 
@@ -82,6 +78,18 @@ class Forecaster:
         """One model per series, beside the :meth:`packed` series it was fitted to."""
         return fit_models(self.packed(weekly, *extras), self.train, self.holidays, self.config.flexibility)
 
+    def scored_weeks(self) -> DataFrame:
+        """The uncleaned weekly totals from the first training week to the last holdout week."""
+        return self.history.weekly(self.train.through(self.history.holdout))
+
+    def fit_with_actuals(self, weekly: DataFrame | None = None, *extras: Column) -> DataFrame:
+        """:meth:`fit`, with each series' holdout weeks beside it as the map ``actuals``, from one pass over the sales.
+
+        ``weekly`` defaults to :meth:`scored_weeks`.
+        """
+        both = hold_out(self.scored_weeks() if weekly is None else weekly, self.train, self.history.holdout)
+        return self.fit(both, held_out_actuals(), *extras)
+
     def store(self, models: DataFrame, path: str) -> DataFrame:
         """Replace the model table at ``path`` and return the models as read from it."""
         code = self.config.level.code_column
@@ -101,13 +109,20 @@ class Forecaster:
         return align_actuals(forecast, self.history.weekly(self.history.holdout))
 
     def backtest(self, models: DataFrame) -> DataFrame:
-        """``key, ds, yhat, y`` for every model and holdout week."""
-        return self.with_actuals(point_forecast(self.predict_holdout(models)))
+        """``key, ds, yhat, y`` for every model and holdout week, partitioned by key."""
+        forecast = self.predict_holdout(self._scorable(models).repartition("key"))
+        return point_forecast(forecast, actual_of_week().alias("y"))
 
     def next_year(self, models: DataFrame) -> DataFrame:
         """Predictions for the reported weeks."""
         return forecast_next_year(models, self.config, self.holidays)
 
+    def guarded(self, fitted: DataFrame, steps: range) -> DataFrame:
+        """Predictions for ``steps``, which include the reported ones, with implausible curves replaced."""
+        models = with_fallback(checkpoint(fitted.join(self.history.classes(), "key", "left"))).repartition("key")
+        forecast = predict(models, steps, self.config.forecast_bounds, self.holidays)
+        return guard_forecast(forecast, self.train, self.config.report_steps)
+
     def decompose(self, models: DataFrame) -> DataFrame:
         """Trend, yearly and holiday parts of the scored curve, from the first training to the last holdout week."""
         steps = self.train.through(self.history.holdout).steps_after(self.train.last)
@@ -122,18 +137,23 @@ class Forecaster:
         y = F.try_element_at("values", F.col("step") - steps.start)
         return curve.select("key", "ds", "step", y.alias("y"), "yhat", "yhat_lower", "yhat_upper")
 
-    def report(self, models: DataFrame) -> DataFrame:
-        """One report row per model. A single pass along each curve gives both its error and its forecast."""
-        history, config, scored = self.history, self.config, self.holdout_steps
-        with_actuals = attach_actuals(models, history.weekly(history.holdout))
-        steps = range(1, max(scored.stop, config.report_steps.stop))
-        weeks = predict(with_actuals, steps, config.forecast_bounds, self.holidays).select(
+    def wide_forecast(self, models: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Per model, its ``percent_error``, its ``carried`` columns and the reported weeks, in one pass."""
+        config = self.config
+        steps = range(1, max(self.holdout_steps.stop, config.report_steps.stop))
+        weeks = predict(self._scorable(models), steps, config.forecast_bounds, self.holidays).select(
             "key",
+            *carried,
             report_week(config).alias("week_no"),
             "yhat",
-            F.when(history.holdout.contains(F.col("ds")), yhat_under(config.holdout_bounds)).alias("scored"),
+            F.when(self.history.holdout.contains(F.col("ds")), yhat_under(config.holdout_bounds)).alias("scored"),
             actual_of_week().alias("y"),
         )
-        wide = pivot_weeks(weeks, config.report_weeks, percent_error(forecast="scored").alias("percent_error"))
-        vendors = history.warehouse.vendors() if report_layout(config).vendors else None
-        return assemble_report(wide, history.labels(), vendors)
+        error = percent_error(forecast="scored").alias("percent_error")
+        return pivot_weeks(weeks, config.report_weeks, error, *(F.max(name).alias(name) for name in carried))
+
+    def _scorable(self, models: DataFrame) -> DataFrame:
+        """Models with their ``actuals``. Stored ones get them from the sales, before they are spread into weeks."""
+        if "actuals" in models.columns:
+            return models
+        return attach_actuals(models, self.history.weekly(self.history.holdout))

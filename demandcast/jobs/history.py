@@ -7,24 +7,33 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT, SKU, ForecastConfig
+from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.operators.cleaning import clean_training
 from demandcast.operators.hierarchy import lookup_labels, sku_parents
 from demandcast.operators.requests import first_requests, keep_requested
-from demandcast.operators.weekly import Route, assign_weeks, points, weekly_totals
+from demandcast.operators.weekly import Route, assign_weeks, item_tallies, points, sales_tallies, weekly_totals
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.warehouse import Source, Warehouse
+from demandcast.sources.workspace import checkpoint
 
 
 class SalesHistory:
-    """Lazy weekly tables for the keys in ``entries``, or for the whole catalogue. Each reads only its own weeks."""
+    """Lazy weekly tables for the keys in ``entries``, or for the whole catalogue. Each reads only its own weeks.
+
+    Given the result of :meth:`reduce_sales` as ``item_weeks``, they come from that instead of the sales.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, config: ForecastConfig = DEFAULT, entries: DataFrame | None = None
+        self,
+        warehouse: Warehouse,
+        config: ForecastConfig = DEFAULT,
+        entries: DataFrame | None = None,
+        item_weeks: DataFrame | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.config = config
         self.calendar = warehouse.calendar
+        self._item_weeks = item_weeks
         catalogue = warehouse.items(config.level)
         self.items = catalogue if entries is None else keep_requested(catalogue, entries)
 
@@ -36,10 +45,10 @@ class SalesHistory:
     @classmethod
     def of_requested(cls, spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> SalesHistory:
         """The history of the SKUs on the warehouse's request list."""
-        if config.level != SKU:
+        if not config.level.is_sku:
             raise ValueError(f"the warehouse's request list holds SKUs, not codes of the level {config.level.name}")
         warehouse = Warehouse(spark, source)
-        return cls(warehouse, config, first_requests(warehouse.requests(), config.max_entries))
+        return cls(warehouse, config, first_requests(warehouse.requests(config.level), config.max_entries))
 
     @property
     def train(self) -> Weeks:
@@ -76,9 +85,16 @@ class SalesHistory:
         """The sales rows of all items in ``weeks``, or in the whole calendar, with their week ``ds``."""
         return assign_weeks(self.warehouse.sales(weeks), self.calendar)
 
+    def reduce_sales(self, weeks: Weeks) -> DataFrame:
+        """The sales of all items in ``weeks``, read once and stored per item and week, for several levels to share."""
+        return checkpoint(item_tallies(self.sales(weeks), sales_tallies()))
+
     def weekly(self, weeks: Weeks | None = None) -> DataFrame:
         """Uncleaned totals for each key and week with a sales row, in ``weeks`` or in the whole calendar."""
-        return weekly_totals(self.sales(weeks), self.items, self.route)
+        if self._item_weeks is None:
+            return weekly_totals(self.sales(weeks), self.items, self.route)
+        within = (weeks or self.calendar.all_weeks).contains(F.col("ds"))
+        return weekly_totals(self._item_weeks.where(within), self.items, self.route)
 
     def demand(self) -> DataFrame:
         """``key, ds, y`` of the training weeks with positive sales, unlevelled."""

@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from demandcast.kernels import arrow_io, balancing, correlation, curve_fit, smoothing
+from demandcast.kernels import arrow_io, balancing, correlation, curve_fit, futures, smoothing
 
 # Tasks carry the kernels' code with them, so executors need NumPy and PyArrow but not this package.
-for _module in (arrow_io, balancing, correlation, curve_fit, smoothing):
+for _module in (arrow_io, balancing, correlation, curve_fit, futures, smoothing):
     cloudpickle.register_pickle_by_value(_module)

@@ -1,0 +1,40 @@
+"""Sampling the possible futures of one demand curve, for quantiles of its totals over several weeks."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# The rank of an estimated median then has a standard error of 0.011.
+FUTURES = 2000
+# So many changes of growth rate already add up to a normal walk. More are drawn as this many, of the same variance.
+_MAX_CHANGES = 200
+
+
+def total_shifts(curve: dict, t: np.ndarray, spans: np.ndarray, quantiles: list[float]) -> np.ndarray:
+    """Spans x quantiles: by how much a span's total exceeds that of the point forecast.
+
+    ``curve`` has ``k, m, changepoints``, the ``height`` from floor to cap, the weekly ``noise`` and a ``seed``.
+    ``t`` are the weeks' rising times, and ``spans`` (weeks x spans) marks the weeks of each span.
+    """
+    random = np.random.default_rng(curve["seed"] % 2**64)
+    s, delta = np.array([(change["s"], change["delta"]) for change in curve["changepoints"]]).reshape(-1, 2).T
+    shifts = curve["noise"] * random.standard_normal((FUTURES, len(t)))
+    if delta.any() and t[-1] > 1:
+        z = curve["k"] * (t - curve["m"]) + np.maximum(t[:, None] - s, 0) @ delta
+        bends = _future_bends(random, t - 1, rate=len(delta), scale=np.abs(delta).mean())
+        shifts += curve["height"] / 2 * (np.tanh((z + bends) / 2) - np.tanh(z / 2))
+    return np.quantile(shifts @ spans, quantiles, axis=0).T
+
+
+def _future_bends(random: np.random.Generator, ahead: np.ndarray, rate: float, scale: float) -> np.ndarray:
+    """Futures x weeks: what a Poisson process of Laplace changes of growth rate adds by the times ``ahead``."""
+    thinning = max(rate * ahead[-1] / _MAX_CHANGES, 1.0)
+    future = np.repeat(np.arange(FUTURES), random.poisson(rate * ahead[-1] / thinning, FUTURES))
+    times = random.uniform(0, ahead[-1], len(future))
+    deltas = random.laplace(0, scale * np.sqrt(thinning), len(future))
+    cells = future * len(ahead) + np.searchsorted(ahead, times)
+
+    def so_far(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cells, values, FUTURES * len(ahead)).reshape(FUTURES, -1).cumsum(axis=1)
+
+    return ahead * so_far(deltas) - so_far(deltas * times)

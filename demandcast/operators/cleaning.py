@@ -32,7 +32,7 @@ def with_week_index(series: DataFrame, weeks: Weeks) -> DataFrame:
 
 def mask_zeros(series: DataFrame) -> DataFrame:
     """Treat weeks that net to zero as missing: they tell of empty shelves rather than of no demand."""
-    return series.where(F.col("y") != 0)
+    return series.where(~F.col("y").eqNullSafe(0))
 
 
 def positive_weeks() -> Column:
@@ -91,8 +91,8 @@ def _has_range() -> Column:
 def clean_training(weekly: DataFrame, weeks: Weeks, config: ForecastConfig) -> DataFrame:
     """The observed weeks of every series that can be modelled, with ``y`` levelled and ``raw_y, cap, floor`` added.
 
-    ``weekly`` holds the training ``weeks`` only. The order matters: zeros are masked, history is counted
-    before levelling, and bounds are taken after it.
+    ``weekly`` has a ``y`` in the training ``weeks`` only; rows without one pass through with their series. The order
+    matters: zeros are masked, history is counted before levelling, and bounds are taken after it.
     """
     return _bounded(weekly, weeks, config).where(_has_range()).select(*weekly.columns, "raw_y", "cap", "floor")
 

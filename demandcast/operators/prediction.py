@@ -58,9 +58,9 @@ def yhat_under(bounds: Bounds) -> Column:
     return floor + (cap - floor) * F.col("saturation") + F.col("yearly") + F.col("holidays")
 
 
-def point_forecast(forecast: DataFrame) -> DataFrame:
-    """Only ``key, ds, yhat`` of a prediction."""
-    return forecast.select("key", "ds", "yhat")
+def point_forecast(forecast: DataFrame, *beside: Column) -> DataFrame:
+    """Only ``key, ds, yhat`` of a prediction, and any columns to set ``beside`` them."""
+    return forecast.select("key", "ds", "yhat", *beside)
 
 
 def report_week(config: ForecastConfig) -> Column:

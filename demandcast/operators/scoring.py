@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.errors import absolute_error, comparable, percent_error, relative_error, whole_percent
 from demandcast.functions.rates import zero_if_missing
+from demandcast.sources.calendar import Weeks
+
+# A forecast week above this many times a product's best week is implausible.
+EXCESS = 2.0
 
 
 def attach_actuals(rows: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -15,6 +19,19 @@ def attach_actuals(rows: DataFrame, weekly: DataFrame) -> DataFrame:
     return rows.join(actuals, "key", "left")
 
 
+def hold_out(weekly: DataFrame, train: Weeks, holdout: Weeks) -> DataFrame:
+    """The weeks of both windows, with the holdout's values moved from ``y`` to ``actual``, out of training's sight."""
+    ds, y = F.col("ds"), F.col("y")
+    either = weekly.where(train.contains(ds) | holdout.contains(ds))
+    return either.withColumns({"actual": F.when(holdout.contains(ds), y), "y": F.when(train.contains(ds), y)})
+
+
+def held_out_actuals() -> Column:
+    """Aggregate: one key's rows of :func:`hold_out` as the map ``actuals``."""
+    entry = F.when(F.col("actual").isNotNull(), F.struct("ds", "actual"))
+    return F.map_from_entries(F.collect_list(entry)).alias("actuals")
+
+
 def actual_of_week() -> Column:
     """The uncleaned rate of the week ``ds`` in ``actuals``. A week without sales really sold 0."""
     return zero_if_missing(F.try_element_at("actuals", "ds"))
@@ -61,13 +78,12 @@ def tracking_signal(paired: DataFrame, limit: float = 4.0) -> DataFrame:
     return running.withColumn("drift", F.when(signal > limit, "over").when(signal < -limit, "under").otherwise("none"))
 
 
-def band_coverage(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Per ``step``, how many selling weeks fell below, inside and above their band.
+def band_coverage(forecast: DataFrame) -> DataFrame:
+    """Per ``step`` of a forecast with ``actuals``, how many selling weeks fell below, inside and above their band.
 
     Weeks that net to zero are skipped, since the models treat them as missing.
     """
-    bands = forecast.select("key", "ds", "step", "yhat_lower", "yhat_upper")
-    paired = align_actuals(bands, weekly).where(F.col("y") != 0)
+    paired = forecast.withColumn("y", actual_of_week()).where(F.col("y") != 0)
     below, above = F.col("y") < F.col("yhat_lower"), F.col("y") > F.col("yhat_upper")
     inside = F.count_if(~below & ~above)
     return paired.groupBy("step").agg(
@@ -78,7 +94,7 @@ def band_coverage(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
     )
 
 
-def plausibility(forecast: DataFrame, excess: float = 2.0) -> DataFrame:
+def plausibility(forecast: DataFrame, excess: float = EXCESS) -> DataFrame:
     """Per key, the range of its forecast and the weeks that lie below 0 or above ``excess`` times its best week."""
     negative, excessive = F.count_if(F.col("yhat") < 0), F.count_if(F.col("yhat") > excess * F.col("y_max"))
     return forecast.groupBy("key", "n_obs", "y_max").agg(

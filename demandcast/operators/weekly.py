@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
@@ -34,10 +35,10 @@ def assign_weeks(sales: DataFrame, calendar: FiscalCalendar) -> DataFrame:
 
 
 def sales_tallies() -> dict[str, Tally]:
-    """The measures behind every weekly series."""
+    """The measures behind every weekly series. Units that are not finite count as null."""
     return {
         "sales_rows": Tally(F.lit(1), F.sum),
-        "units": Tally(F.nanvl("units", F.lit(None)), F.sum),
+        "units": Tally(F.when(F.abs("units") < math.inf, F.col("units")), F.sum),
         "store_mask": Tally(store_bit(F.col("store_id")), F.bit_or),
     }
 
@@ -66,38 +67,52 @@ class Route(Enum):
 
 
 def _contributions(sales: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
+    """What each row adds to the tallies. Rows of :func:`item_tallies` are in that form already."""
+    if "store_block" in sales.columns:
+        return sales
     values = [tally.value.alias(name) for name, tally in tallies.items()]
     return sales.select("item_key", "ds", store_block(F.col("store_id")).alias("store_block"), *values)
 
 
+def item_tallies(sales: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
+    """Tallies per item, week and store block. They can stand in for the sales at every level of the hierarchy."""
+    return _contributions(sales, tallies).groupBy("item_key", "ds", "store_block").agg(*_merged(tallies))
+
+
 def join_items(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
-    """Tallies per item, week and store block, with the item's columns. Sales of other items drop out.
+    """:func:`item_tallies` with the item's columns. Sales of other items drop out.
 
     Merging before the join leaves a best seller no larger than any other item that sells everywhere.
     """
-    per_item = _contributions(sales, tallies).groupBy("item_key", "ds", "store_block").agg(*_merged(tallies))
-    return per_item.join(items, "item_key")
+    return (sales if "store_block" in sales.columns else item_tallies(sales, tallies)).join(items, "item_key")
 
 
-def store_blocks(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], route: Route) -> DataFrame:
-    """One row of tallies per key, week and store block.
+def store_blocks(
+    sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], route: Route, wanted: Column | None = None
+) -> DataFrame:
+    """One row of tallies per key, week and store block; only ``wanted`` ones, going by ``ds`` and item columns.
 
     The result is partitioned by key, so weekly totals, cleaning and fitting follow without a further shuffle.
     """
-    keys, block = items.select("item_key", "key"), ["key", "ds", "store_block"]
+    keys, block = items.drop("name"), ["key", "ds", "store_block"]
     if route is Route.BROADCAST:
         keyed = _contributions(sales, tallies).join(F.broadcast(keys), "item_key")
     else:
         keyed = join_items(sales, keys, tallies)
+    keyed = keyed if wanted is None else keyed.where(wanted)
     if route is Route.PER_ITEM:
         return keyed.repartition("key").groupBy(*block).agg(*_merged(tallies))
     return keyed.groupBy(*block).agg(*_merged(tallies)).repartition("key")
 
 
 def weekly_totals(
-    sales: DataFrame, items: DataFrame, route: Route = Route.PER_ITEM_AND_KEY, keep_stores: bool = False
+    sales: DataFrame,
+    items: DataFrame,
+    route: Route = Route.PER_ITEM_AND_KEY,
+    keep_stores: bool = False,
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """``key, ds, sales_rows, units, stores, y`` for every key and week that has a sales row.
+    """``key, ds, sales_rows, units, stores, y`` for every key and week that has a sales row and is ``wanted``.
 
     Repeated rows all count. A store counts whatever it sold, and rows without a store still add their
     units. ``keep_stores`` adds the stores themselves as ``store_set``, for merging with later loads.
@@ -109,10 +124,16 @@ def weekly_totals(
     ]
     if keep_stores:
         totals.append(F.map_from_entries(F.collect_list(F.struct("store_block", "store_mask"))).alias("store_set"))
-    weekly = store_blocks(sales, items, sales_tallies(), route).groupBy("key", "ds").agg(*totals)
+    weekly = store_blocks(sales, items, sales_tallies(), route, wanted).groupBy("key", "ds").agg(*totals)
     return weekly.withColumn("y", units_per_store(F.col("units"), F.col("stores")))
 
 
+def with_sales_digest(weekly: DataFrame) -> DataFrame:
+    """Add ``sales_digest``, a hash of all of a key's weekly totals, which any further or corrected sale changes."""
+    week = F.xxhash64("ds", "sales_rows", "stores", F.col("units").cast("float"))
+    return weekly.withColumn("sales_digest", F.bit_xor(week).over(Window.partitionBy("key")))
+
+
 def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """``level, code, ds, units, stores, skus, y`` for several hierarchy levels, from one pass over the sales.
 
@@ -193,6 +214,6 @@ def last_weeks(series: DataFrame, count: int) -> DataFrame:
 
 
 def points(weeks: Weeks) -> Column:
-    """Aggregate: one key's rows within ``weeks`` as the list ``points``."""
+    """Aggregate: one key's values within ``weeks`` as the list ``points``."""
     point = F.struct(weeks.index(F.col("ds")).alias("week_index"), F.col("y"))
-    return F.sort_array(F.collect_list(point)).alias("points")
+    return F.sort_array(F.collect_list(F.when(F.col("y").isNotNull(), point))).alias("points")

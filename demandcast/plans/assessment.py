@@ -24,11 +24,16 @@ def forecast_plausibility(spark: SparkSession, source: Source, config: ForecastC
     return by_sku(plausibility(forecaster.next_year(forecaster.fit())))
 
 
+def fit_convergence(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per SKU, whether its fit settled within the solver's steps, with its observed weeks and its noise."""
+    models = by_sku(Forecaster.of_requested(spark, source, config).fit())
+    return models.select("sku", "n_obs", (F.col("y_scale") * F.col("sigma")).alias("noise"), "converged")
+
+
 def model_band_coverage(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """How often selling holdout weeks really fall inside the fitted models' nominal 80% bands, by weeks ahead."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    actuals = forecaster.history.weekly(forecaster.history.holdout)
-    return band_coverage(forecaster.predict_holdout(forecaster.fit()), actuals)
+    return band_coverage(forecaster.predict_holdout(forecaster.fit_with_actuals()))
 
 
 def model_versus_planner(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -40,7 +45,7 @@ def model_versus_planner(spark: SparkSession, source: Source, config: ForecastCo
     history, warehouse = forecaster.history, forecaster.history.warehouse
     in_time = F.col("issued_at").cast("date") <= history.train.last_day
     plans = current_plans(warehouse.plan_issues().where(history.holdout.contains(F.col("ds")) & in_time))
-    return compare_with_plans(forecaster.backtest(forecaster.fit()), plans, history.parents())
+    return compare_with_plans(forecaster.backtest(forecaster.fit_with_actuals()), plans, history.parents())
 
 
 def forecast_charts(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from demandcast.plans import (
     alternatives,
     assessment,
+    buying,
     curves,
     diagnostics,
     forecasts,
@@ -24,6 +25,7 @@ from demandcast.plans import (
 _MODULES = (
     reports,
     forecasts,
+    buying,
     assessment,
     series,
     inputs,

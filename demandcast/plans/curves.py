@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import chain_holidays
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.prediction import forecast_next_year, is_usable, point_forecast, predict, usable_models
-from demandcast.operators.scoring import align_actuals, band_coverage, score_series
+from demandcast.operators.demand_totals import quarters_and_year, simulate_totals
+from demandcast.operators.prediction import forecast_next_year, is_usable, predict, usable_models
+from demandcast.operators.scoring import actual_of_week, attach_actuals, band_coverage, score_series
+from demandcast.operators.weekly import weekly_totals
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source, Warehouse
 from demandcast.sources.workspace import output_folder, write_table
@@ -22,10 +24,10 @@ def curve_components(
 ) -> DataFrame:
     """Trend, yearly and holiday parts of every stored curve over the horizon. Unfinished curves are quarantined."""
     warehouse = Warehouse(spark, source)
-    curves = warehouse.curves()
+    curves, holidays = warehouse.curves(), chain_holidays(warehouse)
     write_table(by_sku(curves.where(~is_usable())), f"{output_folder(spark, output_dir)}/quarantined_curves")
     steps = range(1, config.horizon + 1)
-    forecast = predict(usable_models(curves), steps, config.forecast_bounds, chain_holidays(warehouse))
+    forecast = predict(usable_models(curves), steps, config.forecast_bounds, holidays)
     return by_sku(forecast).select("sku", "step", "ds", "trend", "yearly", "holidays", "yhat")
 
 
@@ -36,24 +38,33 @@ def curve_next_year_bands(spark: SparkSession, source: Source, config: ForecastC
     return by_sku(forecast).select("sku", "week_no", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
+def simulated_demand_totals(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """The likely range of each stored curve's demand per quarter and for the year, for buying commitments."""
+    warehouse = Warehouse(spark, source)
+    curves, spans = warehouse.curves().where(is_usable()), quarters_and_year(config.report_steps)
+    return by_sku(simulate_totals(curves, spans, config.forecast_bounds, chain_holidays(warehouse)))
+
+
 def curve_holdout_scores(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Score each stored curve on the weeks that follow its own last week, against uncleaned actuals."""
-    forecast, weekly = _after_last_week(Warehouse(spark, source), config)
-    scores = score_series(align_actuals(point_forecast(forecast), weekly))
+    scores = score_series(_after_last_week(Warehouse(spark, source), config).withColumn("y", actual_of_week()))
     return by_sku(scores).select("sku", "weeks_scored", "percent_error", "mae")
 
 
 def curve_band_coverage(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """How often selling weeks fall inside the stored curves' nominal 80% bands, by weeks ahead."""
-    return band_coverage(*_after_last_week(Warehouse(spark, source), config))
+    return band_coverage(_after_last_week(Warehouse(spark, source), config))
 
 
-def _after_last_week(warehouse: Warehouse, config: ForecastConfig) -> tuple[DataFrame, DataFrame]:
-    """Predictions for a holdout's length past each curve's end, and the sales of just the weeks that they span."""
-    history, curves, calendar = SalesHistory(warehouse, config), warehouse.curves(), warehouse.calendar
+def _after_last_week(warehouse: Warehouse, config: ForecastConfig) -> DataFrame:
+    """Predictions for a holdout's length past each curve's end, with ``actuals`` of just that curve's weeks."""
+    curves, calendar = warehouse.curves(), warehouse.calendar
+    history = SalesHistory(warehouse, config, curves)
     length = timedelta(weeks=history.holdout.count)
     reaching = curves.where(F.col("last_ds").between(calendar.all_weeks.first - length, calendar.last_day))
     earliest, latest = (day or calendar.last_day for day in reaching.agg(F.min("last_ds"), F.max("last_ds")).first())
-    steps = range(1, history.holdout.count + 1)
-    forecast = predict(usable_models(curves), steps, config.holdout_bounds, chain_holidays(warehouse))
-    return forecast, history.weekly(calendar.weeks_between(earliest + timedelta(weeks=1), latest + length))
+    sales = history.sales(calendar.weeks_between(earliest + timedelta(weeks=1), latest + length))
+    items = warehouse.items(config.level).join(curves.select("key", "last_ds"), "key")
+    weekly = weekly_totals(sales, items, history.route, wanted=F.datediff("ds", "last_ds").between(1, length.days))
+    scorable, steps = attach_actuals(usable_models(curves), weekly), range(1, history.holdout.count + 1)
+    return predict(scorable, steps, config.holdout_bounds, chain_holidays(warehouse))

@@ -17,7 +17,7 @@ from demandcast.operators.reconciliation import share_class_units, with_reach
 from demandcast.operators.requests import flag_requested
 from demandcast.operators.scoring import align_actuals, with_percent_error
 from demandcast.plans.common import by_sku
-from demandcast.sources.warehouse import Source, Warehouse
+from demandcast.sources.warehouse import Source
 from demandcast.sources.workspace import checkpoint, output_folder, write_table
 
 FORECAST_ORIGINS = (201752, 201813, 201826)
@@ -37,7 +37,7 @@ def fit_demand_models(
 def holdout_backtest(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Each model's holdout predictions beside the uncleaned actuals, with the error that the report shows."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    scored = with_percent_error(forecaster.backtest(forecaster.fit()))
+    scored = with_percent_error(forecaster.backtest(forecaster.fit_with_actuals()))
     return by_sku(scored).select("sku", "ds", "y", "yhat", "percent_error")
 
 
@@ -113,14 +113,15 @@ def rolling_origin_backtest(
 
 def reconciled_forecast(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Next year's chain-wide units per SKU and week, scaled so that each class's SKUs add up to its own forecast."""
-    warehouse = Warehouse(spark, source)
+    catalogue = SalesHistory.of_catalogue(spark, source, config)
+    warehouse, item_weeks = catalogue.warehouse, catalogue.reduce_sales(catalogue.train)
 
     def forecast(level: Level) -> DataFrame:
-        forecaster = Forecaster(SalesHistory(warehouse, replace(config, level=level)))
+        forecaster = Forecaster(SalesHistory(warehouse, replace(config, level=level), item_weeks=item_weeks))
         weekly = with_reach(forecaster.history.weekly(forecaster.train), forecaster.train)
         return forecaster.next_year(forecaster.fit(weekly, F.max("reach").alias("reach")))
 
-    membership = flag_requested(SalesHistory(warehouse).classes(), warehouse.requests())
+    membership = flag_requested(catalogue.classes(), warehouse.requests())
     return by_sku(share_class_units(forecast(SKU), membership, forecast(CLASS))).select(
         "sku", "week_no", "class_code", "requested", "sku_reach", "class_reach", "base_units", "class_units", "units"
     )

@@ -114,12 +114,14 @@ def _year_plans(issues: DataFrame, calendar: FiscalCalendar, year: FiscalWindow)
 
 def _holdout_pairs(history: SalesHistory) -> DataFrame:
     issues = history.warehouse.plan_issues().where(history.holdout.contains(F.col("ds")))
-    return align_actuals(planner.current_plans(issues), history.weekly(history.holdout))
+    planned = SalesHistory(history.warehouse, history.config, issues)
+    return align_actuals(planner.current_plans(issues), planned.weekly(history.holdout))
 
 
 def _lead_pairs(history: SalesHistory) -> DataFrame:
-    """Every timely issue up to the end of the holdout, with its actual. Reads only the sales of planned weeks."""
+    """Every timely issue up to the end of the holdout, with its actual. Totals only planned SKUs and weeks."""
     last = history.holdout.last
     issues = history.warehouse.plan_issues().where(F.col("ds") <= last)
     first = issues.agg(F.min("ds")).first()[0] or last
-    return planner.issues_with_actuals(issues, history.weekly(history.calendar.weeks_between(first, last)))
+    planned = SalesHistory(history.warehouse, history.config, issues)
+    return planner.issues_with_actuals(issues, planned.weekly(history.calendar.weeks_between(first, last)))

@@ -3,28 +3,49 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import CLASS, DEFAULT, DEPT, LATEST_WINDOW, ForecastConfig, Level
+from demandcast.config import CLASS, DEFAULT, DEPT, LATEST_WINDOW, FiscalWindow, ForecastConfig, Level
+from demandcast.functions.times import is_before
 from demandcast.jobs.forecast import refresh_forecast, resume_forecast, run_forecast
-from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.cleaning import training_status
-from demandcast.operators.reporting import append_reports, year_total
-from demandcast.operators.requests import explain_backlog
+from demandcast.operators.cleaning import bound_columns, positive_weeks, training_status
+from demandcast.operators.ordering import with_position
+from demandcast.operators.reporting import append_reports, week_columns, year_total
+from demandcast.operators.requests import explain_backlog, requested_keys
 from demandcast.operators.skew import salted_lookup
 from demandcast.plans.common import by_sku
-from demandcast.sources.report_files import backlog_path, read_requests, write_backlog
-from demandcast.sources.warehouse import Source, Warehouse
-from demandcast.sources.workspace import checkpoint, output_folder
+from demandcast.sources.calendar import FiscalCalendar
+from demandcast.sources.report_files import (
+    ReportLayout,
+    backlog_path,
+    read_report,
+    read_requests,
+    report_path,
+    write_backlog,
+)
+from demandcast.sources.warehouse import ParquetSource, Source, Warehouse
+from demandcast.sources.workspace import checkpoint, output_folder, path_exists, restore_folder
 
 FIRST_RUN_ENTRIES = 500
 # The close of the last holdout week.
 FIRST_PUBLICATION = datetime(2018, 12, 3)
 
+# A wholesaler's warehouse, in which order lines are the sales, parts the items and suppliers the stores.
+WHOLESALE_TABLES = {"unit_sales": "lineitem", "item_master": "part"}
+WHOLESALE_COLUMNS = {
+    "unit_sales": {"date_key": "l_shipdate", "item_key": "l_partkey", "store_id": "l_suppkey", "units": "l_quantity"},
+    "item_master": {"item_key": "p_partkey"},
+}
+WHOLESALE_CALENDAR = FiscalCalendar.by_rule(1995, 1998)
+# Training begins on 1995-07-02.
+BY_PART_NAME = ForecastConfig(
+    Level.of_columns("p_name", "p_type"), train=FiscalWindow(199527, 199726), holdout=FiscalWindow(199727, 199748)
+)
+
 
 def sku_forecast_report(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
@@ -45,9 +66,8 @@ def sku_forecast_backlog(
     The reasons are ``blank``, ``unknown``, ``short_history``, ``no_range`` where returns leave no room for
     a trend, and ``over_limit`` past ``config.max_entries``.
     """
-    history = SalesHistory.of_requested(spark, source, replace(config, max_entries=None))
-    statuses = training_status(history.keys(), history.weekly(history.train), history.train, config)
-    backlog = checkpoint(explain_backlog(history.warehouse.requests(), statuses, config.max_entries))
+    warehouse = Warehouse(spark, source)
+    backlog = _explained_backlog(SalesHistory(warehouse, config, warehouse.requests()))
     write_backlog(backlog, backlog_path(output_folder(spark, output_dir)))
     return by_sku(backlog)
 
@@ -61,13 +81,23 @@ def backlog_retry(
 ) -> DataFrame:
     """Take the written backlog as the request list of a ``later`` run, by when new SKUs may have enough history.
 
-    One row per backlog entry, in file order. ``n_obs`` and ``year_total`` are null if it still gets no forecast.
+    The new forecasts are added to a report of their own in the folder ``retry``, and the backlog keeps what is
+    still open. Only if no backlog was written is one worked out first, under ``config``.
+
+    Returns one row per entry tried, in file order. ``n_obs`` and ``year_total`` are null if it is still open.
     """
     folder = output_folder(spark, output_dir)
-    sku_forecast_backlog(spark, source, config, folder)
-    entries = read_requests(spark, backlog_path(folder))
-    forecaster = Forecaster(SalesHistory(Warehouse(spark, source), later, entries))
-    years = forecaster.next_year(forecaster.fit()).groupBy("key", "n_obs").agg(F.sum("yhat").alias("year_total"))
+    backlog = backlog_path(folder)
+    warehouse = Warehouse(spark, source)
+    restore_folder(spark, backlog)
+    if path_exists(spark, backlog):
+        entries = read_requests(spark, backlog)
+    else:
+        unanswered = _explained_backlog(SalesHistory(warehouse, config, warehouse.requests())).select("line_no", "key")
+        entries = with_position(unanswered, ["line_no"], "place").select(F.col("place").alias("line_no"), "key")
+    run = resume_forecast(warehouse, f"{folder}/retry", later, entries)
+    write_backlog(run.backlog, backlog)
+    years = run.rows.select("key", "n_obs", year_total(later.report_weeks).alias("year_total"))
     answered = by_sku(salted_lookup(entries, years, "key", ["line_no"], "left"))
     return answered.select(F.col("line_no").alias("list_position"), "sku", "n_obs", "year_total")
 
@@ -75,11 +105,16 @@ def backlog_retry(
 def hierarchy_forecast_reports(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole job for every class and every department, with a report and a backlog per level."""
+    """The whole job for every class and every department, with a report and a backlog per level.
+
+    The sales are read once for both levels.
+    """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output_dir)
+    history = SalesHistory(warehouse, replace(config, level=DEPT))
+    item_weeks = history.reduce_sales(history.train.through(history.holdout))
 
     def report(level: Level) -> DataFrame:
-        run = run_forecast(warehouse, folder, replace(config, level=level))
+        run = run_forecast(warehouse, folder, replace(config, level=level), item_weeks=item_weeks)
         return run.report.select(F.lit(level.name).alias("level"), "*").withColumnRenamed("key", "code")
 
     return append_reports(report(CLASS), report(DEPT))
@@ -95,7 +130,7 @@ def forecast_resume(
     """Forecast the top of the request list, then the rest in a second run that knows only the written files."""
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output_dir)
     resume_forecast(warehouse, folder, replace(config, max_entries=first_run_entries))
-    report = by_sku(resume_forecast(warehouse, folder, config).report)
+    report = by_sku(resume_forecast(warehouse, folder, config).rows)
     return report.select("sku", "run_no", "percent_error", year_total(config.report_weeks).alias("year_total"))
 
 
@@ -108,6 +143,75 @@ def forecast_refresh(
 ) -> DataFrame:
     """Publish the report as of ``first_publication``, then forecast again only the SKUs that later loads touched."""
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output_dir)
-    refresh_forecast(warehouse, folder, config, loaded_before=first_publication)
-    report = by_sku(refresh_forecast(warehouse, folder, config).report)
+    if not path_exists(spark, report_path(folder)):
+        refresh_forecast(warehouse, folder, config, loaded_before=first_publication)
+    report = by_sku(refresh_forecast(warehouse, folder, config).rows)
     return report.select("sku", "refreshed", "percent_error", year_total(config.report_weeks).alias("year_total"))
+
+
+def published_report_cycle(
+    spark: SparkSession,
+    source: Source,
+    config: ForecastConfig = DEFAULT,
+    output_dir: str | None = None,
+    first_publication: datetime = FIRST_PUBLICATION,
+) -> DataFrame:
+    """A fresh run, a resumed one and a refresh on the same two files, and what these hold after each, per SKU.
+
+    The fresh run starts at ``first_publication``, while the odd stores' part of the last day's load is still landing.
+    """
+    warehouse, folder = Warehouse(spark, source), output_folder(spark, output_dir)
+    warehouse.verify("unit_sales")
+    layout = ReportLayout(weeks=config.report_weeks, vendors=warehouse.has("sku_vendors"))
+    loaded_at, odd_store = F.col("loaded_at"), F.pmod("store_id", F.lit(2)).eqNullSafe(1)
+    last_load_day = first_publication - timedelta(days=1)
+    landed = is_before(loaded_at, first_publication) & (is_before(loaded_at, last_load_day) | ~odd_store)
+
+    def read_back(run_no: int) -> DataFrame:
+        totals = [F.lit(True).alias("in_report"), "percent_error", year_total(config.report_weeks).alias("year_total")]
+        report = read_report(spark, report_path(folder), layout).select("key", *totals)
+        backlog = read_requests(spark, backlog_path(folder)).groupBy("key").agg(F.count("*").alias("backlog_entries"))
+        both = requested_keys(warehouse.requests()).join(report, "key", "left").join(backlog, "key", "left")
+        return checkpoint(both.fillna({"in_report": False, "backlog_entries": 0}).withColumn("run_no", F.lit(run_no)))
+
+    run_forecast(warehouse.filter_sales(lambda sales: sales.where(landed)), folder, config)
+    fresh = read_back(1)
+    resume_forecast(warehouse, folder, config)
+    resumed = read_back(2)
+    refresh_forecast(warehouse, folder, config)
+    states = by_sku(append_reports(fresh, resumed, read_back(3)))
+    return states.select("run_no", "sku", "in_report", "backlog_entries", "percent_error", "year_total")
+
+
+def own_warehouse_forecast(
+    spark: SparkSession, source: Source, config: ForecastConfig = BY_PART_NAME, output_dir: str | None = None
+) -> DataFrame:
+    """The whole job on a warehouse with other names and types, and no calendar: one row per code, forecast or not.
+
+    A plain folder is taken for a wholesaler's, with the tables ``lineitem`` and ``part``.
+    """
+    if isinstance(source, str):
+        naming = {"table_names": WHOLESALE_TABLES, "column_names": WHOLESALE_COLUMNS, "calendar": WHOLESALE_CALENDAR}
+        source = ParquetSource(source, **naming)
+    catalogue = SalesHistory.of_catalogue(spark, source, config)
+    warehouse, item_weeks = catalogue.warehouse, catalogue.reduce_sales(catalogue.train.through(catalogue.holdout))
+    run = run_forecast(warehouse, output_folder(spark, output_dir), config, item_weeks=item_weeks)
+
+    yhat = F.array(*week_columns(config.report_weeks)).alias("yhat")
+    bounded = run.rows.withColumns(bound_columns(config.forecast_bounds))
+    forecasts = bounded.select("key", "cap", "floor", "percent_error", yhat)
+    weekly = SalesHistory(warehouse, config, item_weeks=item_weeks).weekly(catalogue.train)
+    selling = weekly.groupBy("key").agg(positive_weeks().cast("int").alias("positive_weeks"))
+    codes = catalogue.labels().join(selling, "key", "left").fillna({"positive_weeks": 0}).join(forecasts, "key", "left")
+    status = (
+        F.when(F.col("yhat").isNotNull(), "forecast")
+        .when(F.col("positive_weeks") < config.min_weeks, "short_history")
+        .otherwise("no_range")
+    )
+    identity = [F.col("key").alias("code"), "label", "positive_weeks", status.alias("status")]
+    return codes.select(*identity, "cap", "floor", "percent_error", "yhat")
+
+
+def _explained_backlog(history: SalesHistory) -> DataFrame:
+    statuses = training_status(history.keys(), history.weekly(history.train), history.train, history.config)
+    return checkpoint(explain_backlog(history.warehouse.requests(), statuses, history.config.max_entries))

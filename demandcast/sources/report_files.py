@@ -15,7 +15,9 @@ from demandcast.functions.text import parse_code
 from demandcast.operators.ordering import with_position
 from demandcast.operators.reporting import week_columns
 from demandcast.sources.schemas import ddl
+from demandcast.sources.tables import MARK_SUCCESS
 from demandcast.sources.warehouse import SchemaError
+from demandcast.sources.workspace import replacing_folder
 
 # File names and headings that the buyers' spreadsheets expect.
 REPORT_FILE = "SalesUnits_forecast_result_by_{level}.csv"
@@ -68,7 +70,7 @@ def backlog_path(output_dir: str, level: Level = SKU) -> str:
 def report_writer(report: DataFrame, layout: ReportLayout) -> DataFrameWriter:
     """A writer of ``report`` as comma-separated UTF-8 with a header."""
     headed = report.selectExpr(*(f"{name} AS `{heading}`" for name, heading in zip(layout.columns, layout.headings)))
-    return headed.write.format("csv").options(lineSep="\n", **_CSV_OPTIONS)
+    return headed.write.format("csv").options(lineSep="\n", **_CSV_OPTIONS, **MARK_SUCCESS)
 
 
 def write_report(report: DataFrame, path: str, layout: ReportLayout) -> None:
@@ -80,7 +82,8 @@ def read_report(spark: SparkSession, paths: str | list[str], layout: ReportLayou
     """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise."""
     schema = ddl(dict(zip(layout.headings, layout.columns.values())))
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
-    return reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False).toDF(*layout.columns)
+    rows = reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False).toDF(*layout.columns)
+    return rows.fillna({"key": ""}) if layout.level.code_type == "string" else rows
 
 
 def read_report_keys(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:
@@ -94,19 +97,25 @@ def write_backlog(entries: DataFrame, path: str, level: Level = SKU) -> None:
     The file is itself a request list, so a later run can take it as input.
     """
     code = F.coalesce(F.col("key").cast("string"), F.lit("")).alias(level.code_heading)
-    entries.orderBy("line_no").select(code).write.options(**_CSV_OPTIONS).csv(path, mode="overwrite", sep="|")
+    with replacing_folder(entries.sparkSession, path) as staged:
+        entries.orderBy("line_no").select(code).write.options(**_CSV_OPTIONS).csv(staged, sep="|")
 
 
 def read_requests(spark: SparkSession, path: str, level: Level = SKU, multiline: bool = True) -> DataFrame:
-    """``line_no, key`` from the level's column of a headed CSV file or folder, in file order.
+    """``line_no, key`` from the first column of a CSV file or folder that has the level's heading, in file order.
 
     Entries that are not a code become blank and keep their place. Clear ``multiline`` for files
     without quoted line breaks, which lets Spark split a large one across tasks.
     """
-    records = spark.read.options(**_CSV_OPTIONS).csv(path, multiLine=multiline, enforceSchema=False)
-    if level.code_heading not in records.columns:
+    options = _CSV_OPTIONS | {"multiLine": multiline}
+    header = list(spark.read.options(**options).csv(path, header=False).first() or ())
+    if level.code_heading not in header:
         raise SchemaError(f"{path} has no column headed {level.code_heading}")
-    text = F.col(f"`{level.code_heading}`")
+    # Spark renames headings that repeat or are empty, and can then no longer check that all files have the same.
+    reader = spark.read.options(**options)
+    records = reader.csv(path, enforceSchema=False)
+    records = records if records.columns == header else reader.csv(path, enforceSchema=True)
+    text = records[header.index(level.code_heading)]
     entries = records.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

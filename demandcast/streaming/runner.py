@@ -6,38 +6,52 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from demandcast.sources.schemas import TABLES, ddl
-from demandcast.sources.tables import CommitLog
+from demandcast.sources.tables import AppendTable, CommitLog
 from demandcast.sources.warehouse import ParquetSource, Warehouse
+from demandcast.sources.workspace import is_folder
 
-_FILES_PER_REPLAYED_BATCH = 4
+MAX_BATCH_BYTES = 64 << 30
 
+_FILES_PER_COPIED_BATCH = 4
 
-def read_landing(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, with the declared schema of a warehouse table."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+class SourceChangedError(RuntimeError):
+    """Rows that a stream has taken were since rewritten or removed, so it cannot tell what is new."""
+
+
+def read_landing(warehouse: Warehouse, table: str, folder: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that land in ``folder`` with the columns of a warehouse table, however old they are.
+
+    A batch holds one file, or as many as fit in ``batch_bytes``.
+    """
+    spark = warehouse.spark
+    landed = spark.read.parquet(folder).schema if _files(spark, folder).inputFiles() else None
+    schema, conversions = warehouse.projection(table, stored=landed)
+    return _stream_files(spark, schema, folder, batch_bytes).select(*conversions)
 
 
 def replay_table(warehouse: Warehouse, table: str, output_dir: str, batches: int = 3) -> DataFrame:
-    """Stream all that a warehouse table holds in about ``batches`` batches, to backfill a job.
+    """Stream all that a warehouse table holds, in about ``batches`` batches or as many more as its size needs.
 
-    A folder of enough files is streamed where it lies. A single file or a database table is first copied
-    to files in ``output_dir``, once, so that a restarted job finds the files that its checkpoint names.
+    A folder is streamed where it lies, so each restart takes the files added since. A single file or a database
+    table cannot grow that way, and is streamed from a copy in ``output_dir``. Either way, a restart raises
+    :class:`SourceChangedError` if anything that an earlier start saw has changed.
     """
-    spark, source, rows = warehouse.spark, warehouse.source, warehouse.table(table)
-    landing = CommitLog(spark, f"{output_dir}/landing")
-    if isinstance(source, ParquetSource) and len(rows.inputFiles()) >= max(batches, 2) and not landing.commits():
-        folder = source.path(table)
-    else:
-        if not landing.commits():
-            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
-            landing.add("replay", rows.write.format("parquet").option("maxRecordsPerFile", rows_per_file))
-        folder = landing.commits()[0].path
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_landing(spark, table, folder, math.ceil(files / batches))
+    spark, source = warehouse.spark, warehouse.source
+    rows = warehouse.sales() if table == "unit_sales" else warehouse.table(table)
+    in_place = isinstance(source, ParquetSource) and is_folder(spark, source.path(table))
+    _require_unchanged(_parts(warehouse, table, rows), f"{output_dir}/source_parts", table)
+    folder = source.path(table) if in_place else _copy(rows, f"{output_dir}/landing", batches * _FILES_PER_COPIED_BATCH)
+    total, largest = (size or 1 for size in _files(spark, folder).agg(F.sum("length"), F.max("length")).first())
+    # Half a file of slack, so that a batch is not cut short by a few bytes.
+    batch_bytes = min(math.ceil(total / batches + largest / 2), MAX_BATCH_BYTES)
+    if in_place:
+        return read_landing(warehouse, table, folder, batch_bytes)
+    return _stream_files(spark, rows.schema, folder, batch_bytes)
 
 
 def start_batches(
@@ -46,3 +60,40 @@ def start_batches(
     """Call ``apply`` on each batch: at the interval ``every``, such as ``"1 hour"``, or until the input is used up."""
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output_dir}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def _stream_files(spark: SparkSession, schema: StructType, folder: str, batch_bytes: int) -> DataFrame:
+    # By default Spark passes over files that are a week older than the newest it has seen.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes).parquet(folder)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, modificationTime`` of the data files at ``path``. None of them is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).drop("content")
+
+
+def _parts(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """``name, size, stamp`` of each part of a table: of its files, or of all its rows in a database."""
+    if isinstance(warehouse.source, ParquetSource):
+        files = _files(warehouse.spark, warehouse.source.path(table))
+        return files.select("path", "length", F.unix_millis("modificationTime")).toDF("name", "size", "stamp")
+    return rows.agg(F.lit(table), F.count("*"), F.sum(F.hash(F.to_json(F.struct("*"))))).toDF("name", "size", "stamp")
+
+
+def _require_unchanged(parts: DataFrame, folder: str, table: str) -> None:
+    seen = AppendTable(parts.sparkSession, folder, "name string, size bigint, stamp bigint")
+    starts = len(seen.log.commits())
+    if starts:
+        if changed := seen.read().subtract(parts).first():
+            raise SourceChangedError(f"{changed.name} changed after {table} was streamed; start in a new output folder")
+        parts = parts.subtract(seen.read())
+    if not starts or not parts.isEmpty():
+        seen.append(f"start-{starts + 1}", parts)
+
+
+def _copy(rows: DataFrame, folder: str, files: int) -> str:
+    """Where ``rows`` lie as about so many files. They are copied once, so a restart finds the files it knows."""
+    copies = CommitLog(rows.sparkSession, folder)
+    if not copies.commits():
+        copies.add("replay", rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / files)))
+    return copies.commits()[0].path
