@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -63,3 +65,36 @@ def set_conf(spark):
 def selected_plans(request):
     """Every ``plan`` that the current test function is run with in this session."""
     return [item.callspec.params["plan"] for item in request.session.items if item.function is request.function]
+
+
+@pytest.fixture
+def work_of(spark, tmp_path_factory):
+    """Run something under an event log of its own, and give the rows that it shuffled and its scans of the sales."""
+
+    def measure(action) -> SimpleNamespace:
+        folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        uri, attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("test", attempt, uri, settings)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for file in folder.rglob("events_*") for line in file.read_text().splitlines()]
+        written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+        plans = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
+        shuffled_rows = sum(task["Shuffle Records Written"] for task in written)
+        return SimpleNamespace(shuffled_rows=shuffled_rows, sales_scans=sum(map(_sales_scans, plans.values())))
+
+    return measure
+
+
+def _sales_scans(node: dict) -> int:
+    below = [] if node["nodeName"] == "ReusedExchange" else node["children"]
+    is_scan = node["nodeName"].startswith("Scan parquet") and "store_id" in node["simpleString"]
+    return is_scan + sum(map(_sales_scans, below))

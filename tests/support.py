@@ -72,6 +72,24 @@ def csv_rows(folder, delimiter=",") -> tuple[list[str], list[list[str]]]:
     return list(header), records
 
 
+def files_in(folder) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def fail_once(monkeypatch, owner, method, when):
+    """Make a method raise the first time that ``when`` holds for its arguments."""
+    original, failed = getattr(owner, method), []
+
+    def flaky(*arguments):
+        if not failed and when(*arguments):
+            failed.append(True)
+            raise OSError("stopped by the test")
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, flaky)
+
+
 class Tables:
     """A folder of warehouse tables, open in Spark and in DuckDB."""
 
@@ -137,14 +155,15 @@ def assert_same(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -
     exact = [field.name for field in actual.schema if not any(check(field.type) for check in inexact)]
     order = [(name, "ascending") for name in exact]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        assert _close(found, wanted, tolerance), f"{found} differs from {wanted}"
+        assert is_close(found, wanted, tolerance), f"{found} differs from {wanted}"
 
 
-def _close(found, wanted, tolerance) -> bool:
+def is_close(found, wanted, tolerance) -> bool:
+    """Whether values, or rows and lists of them, are equal apart from floating-point error."""
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(found, dict) and isinstance(wanted, dict):
-        return _close(list(found.values()), list(wanted.values()), tolerance)
+        return is_close(list(found.values()), list(wanted.values()), tolerance)
     if isinstance(found, list) and isinstance(wanted, list):
-        return len(found) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(found, wanted))
+        return len(found) == len(wanted) and all(is_close(a, b, tolerance) for a, b in zip(found, wanted))
     return found == wanted

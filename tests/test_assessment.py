@@ -7,6 +7,8 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
+from demandcast.cli import main
+from demandcast.kernels import curve_fit
 from demandcast.operators import charts
 from demandcast.plans import assessment, curves_sql, forecasts, inputs_sql
 from demandcast.plans.common_sql import SERIES
@@ -76,3 +78,14 @@ def test_values_can_be_read_back_off_each_chart(awkward):
         assert np.interp(y, heights, values) == pytest.approx(bands["yhat"].to_numpy(), abs=pixel)
         dots = [int(dot.get("cy")) for dot in data.findall("circle", SVG)]
         assert np.interp(dots, heights, values) == pytest.approx(bands["y"].drop_null().to_numpy(), abs=pixel)
+        outline = [int(point.split(",")[1]) for point in data.find("polygon", SVG).get("points").split()]
+        edges = [*bands["yhat_upper"].to_pylist(), *bands["yhat_lower"].to_pylist()[::-1]]
+        assert np.interp(outline, heights, values) == pytest.approx(edges, abs=pixel)
+
+
+def test_a_fit_that_runs_out_of_steps_is_reported(awkward, tmp_path, monkeypatch, capsys):
+    assert awkward.holds("converged AND noise > 0", "fit_convergence", assessment.fit_convergence)
+    monkeypatch.setattr(curve_fit, "_MAX_STEPS", 1)
+    unsettled = assessment.fit_convergence(awkward.spark, awkward.folder).where("NOT converged").count()
+    main(["forecast", "--tables", awkward.folder, "--output", str(tmp_path)])
+    assert unsettled > 0 and f"{unsettled} fits were still improving" in capsys.readouterr().err

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from demandcast.plans.catalog import all_plans
 from demandcast.plans.inputs import holiday_table
-from tests.support import Tables
+from tests.support import Tables, arrow_table
 
 
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
-    return Tables.write(spark, tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    order_lines = "l_shipdate date, l_partkey bigint, l_suppkey bigint, l_quantity double"
+    pq.write_table(arrow_table([], order_lines), folder / "lineitem.parquet")
+    pq.write_table(arrow_table([], "p_partkey bigint, p_name string, p_type string"), folder / "part.parquet")
+    return Tables.write(spark, folder)
 
 
 @pytest.mark.parametrize("plan", all_plans().values())

@@ -6,11 +6,13 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from demandcast.plans import alternatives, alternatives_sql, forecasts, inputs_sql, reports, reports_sql
 from demandcast.plans.common_sql import HOLIDAYS, SERIES, TRAINING, percent_of
-from tests.support import assert_same
+from tests.awkward_tables import awkward_tables
+from tests.support import Tables, assert_same, week
 
 # Series with a nearly complete, all-positive history: the ones on which accuracy can be measured.
 STEADY = """
@@ -54,6 +56,7 @@ def by_sku(table):
 def tables(tables):
     """The warehouses, with the slowest plans of this module computed side by side."""
     tables.compute(
+        reports.published_report_cycle,
         reports.forecast_refresh,
         reports.forecast_resume,
         reports.hierarchy_forecast_reports,
@@ -214,6 +217,14 @@ def test_next_year_has_the_level_and_shape_of_the_training_years(tables, plan, w
     assert_same(tables.result(plan).select(grid.column_names), grid)
 
 
+def test_the_latest_window_has_its_own_bounds(tables):
+    expected = tables.sql(f"""WITH {training_in(201701, 201852)}
+        SELECT sku, count(*)::INT AS n_obs, 1.1e0 * max(y) AS cap, 0.8e0 * min(y) AS floor
+        FROM training GROUP BY sku""")
+    bounds = "SELECT DISTINCT sku, n_obs, cap, floor FROM latest_window_forecast"
+    assert_same(tables.sql(bounds, forecasts.latest_window_forecast), expected)
+
+
 def test_bands_surround_the_curve_and_carry_the_training_values(tables):
     ordered = "yhat_lower <= yhat AND yhat <= yhat_upper AND isfinite(yhat_upper - yhat_lower)"
     assert tables.holds(f"{ordered} AND ds = DATE '2018-06-24' + 7 * step", "forecast_bands", forecasts.forecast_bands)
@@ -238,6 +249,15 @@ def test_a_holiday_acts_on_its_whole_week_if_the_sku_sold_in_one(tables):
     assert tables.holds(laws, weeks, forecasts.holiday_week_forecast)
 
 
+def test_the_written_holiday_effects_add_up_to_each_weeks_holiday_part(awkward, tmp_path):
+    forecast = forecasts.holiday_week_forecast(awkward.spark, awkward.folder, output_dir=str(tmp_path))
+    expected = awkward.sql(f"""WITH {HOLIDAYS},
+        placed AS (SELECT DISTINCT holiday, week_begin, fiscal_week FROM holidays JOIN fiscal_calendar ON date_key = ds)
+        SELECT sku, week_begin AS ds, sum(effect) AS holidays FROM '{tmp_path}/holiday_effects/*.parquet'
+        JOIN placed USING (holiday) WHERE fiscal_week // 100 = 2019 GROUP BY ALL""")
+    assert_same(forecast.where("holiday_count > 0").select(expected.column_names).toArrow(), expected)
+
+
 def test_the_report_joins_label_error_forecast_and_vendor(tables):
     weeks = ", ".join(f"max(yhat) FILTER (week_no = {week}) AS w{week:02d}" for week in range(1, 53))
     expected = tables.sql(
@@ -271,6 +291,16 @@ def test_higher_levels_are_forecast_from_their_own_series(tables, level):
     assert shape >= 0.6 and distance <= 0.3
 
 
+@pytest.mark.parametrize("level", ["class", "dept"])
+def test_a_higher_level_gets_the_error_and_weeks_that_its_codes_would_get_as_skus(awkward, tmp_path, level):
+    rows, code = awkward_tables(), {"class": 3, "dept": 5}[level]
+    rows["item_master"] = [(item[0], *item[code : code + 2], *item[3:]) for item in rows["item_master"]]
+    as_skus = Tables.write(awkward.spark, tmp_path, **rows).result(reports.sku_forecast_report)
+    found = f"SELECT * EXCLUDE (level) FROM hierarchy_forecast_reports WHERE level = '{level}'"
+    report = awkward.sql(found, reports.hierarchy_forecast_reports)
+    assert_same(report, as_skus.select(range(55)).rename_columns(report.column_names))
+
+
 def test_the_backlog_is_retried_on_the_latest_window_in_list_order(tables):
     expected = tables.sql(
         f"""SELECT row_number() OVER (ORDER BY line_no) AS list_position, sku, n_obs, year_total
@@ -296,6 +326,18 @@ def test_flexibility_trials_are_scored_and_the_best_is_chosen(tables):
     assert tables.holds(laws, trials, alternatives.trend_flexibility_search, forecasts.holdout_backtest)
 
 
+def test_the_written_models_predict_what_the_chosen_trials_did(awkward, tmp_path):
+    trials = alternatives.trend_flexibility_search(awkward.spark, awkward.folder, output_dir=str(tmp_path))
+    chosen = {row.sku: row for row in trials.where("chosen").collect()}
+    models = pq.read_table(tmp_path / "chosen_models").to_pylist()
+    holidays = {(row["holiday"], row["ds"]) for row in awkward.sql(inputs_sql.HOLIDAY_TABLE).to_pylist()}
+    assert {model["sku"]: model["flexibility"] for model in models} == {k: row.flexibility for k, row in chosen.items()}
+    for model in models:
+        bounds = 1.2 * model["y_max"], max(0, 0.8 * model["y_min"])
+        yhat = sum(curve(model, [week(index) for index in range(104, 126)], *bounds, holidays))
+        assert yhat == pytest.approx(chosen[model["sku"]].yhat)
+
+
 def test_a_more_flexible_trend_bends_more(sample):
     by_bend = "SELECT flexibility FROM trend_flexibility_search GROUP BY 1 ORDER BY sum(bend)"
     bends = sample.sql(by_bend, alternatives.trend_flexibility_search)
@@ -374,3 +416,31 @@ def test_a_report_made_in_steps_equals_one_made_at_once(tables, plan, mark):
         reports.sku_forecast_report,
     )
     assert_same(tables.result(plan), expected)
+
+
+def test_each_run_of_a_cycle_leaves_the_report_of_the_sales_that_its_rows_saw(tables, tmp_path):
+    landed = """FROM unit_sales WHERE loaded_at < DATE '2018-12-03'
+        AND NOT (loaded_at >= DATE '2018-12-02' AND coalesce(store_id % 2 <> 0, false))"""
+    pq.write_table(tables.sql(landed), tmp_path / "unit_sales.parquet")
+    for name in ("item_master", "fiscal_calendar", "forecast_requests"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tables.folder}/{name}.parquet")
+
+    def early_report(spark, _folder):
+        return reports.sku_forecast_report(spark, str(tmp_path))
+
+    expected = tables.sql(
+        """WITH early AS (SELECT sku, percent_error, list_sum([*COLUMNS('^w')]) AS year_total FROM early_report),
+        final AS (SELECT sku, percent_error, list_sum([*COLUMNS('^w')]) AS year_total FROM sku_forecast_report),
+        reported AS (
+            SELECT unnest([1, 2]) AS run_no, * FROM early
+            UNION ALL SELECT 2, * FROM final ANTI JOIN early USING (sku)
+            UNION ALL SELECT 3, * FROM final
+        ),
+        listed AS (SELECT sku, count(*) AS entries FROM forecast_requests WHERE sku IS NOT NULL GROUP BY sku)
+        SELECT run_no, sku, year_total IS NOT NULL AS in_report, if(in_report, 0, entries) AS backlog_entries,
+            percent_error, year_total
+        FROM (SELECT unnest([1, 2, 3]) AS run_no, * FROM listed) LEFT JOIN reported USING (run_no, sku)""",
+        early_report,
+        reports.sku_forecast_report,
+    )
+    assert_same(tables.result(reports.published_report_cycle), expected)

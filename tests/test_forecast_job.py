@@ -14,10 +14,11 @@ from demandcast.config import CLASS, DEFAULT, DEPT, FiscalWindow, Level
 from demandcast.jobs.forecast import models_path, refresh_forecast, resume_forecast, run_forecast
 from demandcast.operators.weekly import as_series
 from demandcast.plans import alternatives, forecasts, reports, series
+from demandcast.sources import workspace
 from demandcast.sources.report_files import backlog_path, report_path
 from tests import awkward_tables as made_up
 from tests.awkward_tables import GAINS_LATE, LOSES_LATE, MODELLED, ONE_SHORT, PAIRS, SEASONAL, TWIN, awkward_tables
-from tests.support import Tables, assert_same, csv_rows, frame, tuples, week
+from tests.support import Tables, assert_same, csv_rows, fail_once, files_in, frame, tuples, week
 
 WEEK_HEADINGS = [str(week_no) for week_no in range(1, 53)]
 REPORT_HEADER = ["SKU", "SKUDescription", "Percent Error(MAPE)", *WEEK_HEADINGS, "Vendor Number", "Vendor Name"]
@@ -32,10 +33,6 @@ def keys(rows):
     return sorted(row.key for row in rows.select("key").collect())
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_report_and_backlog_divide_the_list_between_them(warehouse, tmp_path, set_conf, broadcast_limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
@@ -99,41 +96,94 @@ def test_each_level_has_its_own_files(awkward, tmp_path):
     assert csv_rows(backlog_path(tmp_path, DEPT), "|") == (["dept_code"], [["3"], ["4"]])
 
 
-def test_resuming_neither_redoes_nor_loses_work(warehouse, tmp_path):
-    runs = tmp_path / "report_runs_by_sku"
-    first = resume_forecast(warehouse, str(tmp_path), replace(DEFAULT, max_entries=5))
-    assert keys(first.report) == [SEASONAL]
-    assert [str(TWIN)] in csv_rows(backlog_path(tmp_path), "|")[1]
-    first_files = files_in(runs)
+def published(folder):
+    """The report's records in a fixed order, and the backlog's."""
+    return sorted(csv_rows(report_path(folder))[1]), csv_rows(backlog_path(folder), "|")[1]
+
+
+def test_resuming_a_fresh_run_neither_redoes_nor_loses_work(warehouse, tmp_path):
+    run_forecast(warehouse, str(tmp_path), replace(DEFAULT, max_entries=5))
+    [first_row], first_backlog = published(tmp_path)
+    assert first_row[0] == str(SEASONAL) and [str(TWIN)] in first_backlog
 
-    # A made-up remnant of a run that stopped while writing.
-    (runs / "000002_run-2_0bad").mkdir()
-    (runs / "000002_run-2_0bad" / "part-00000.csv").write_text(f"{','.join(REPORT_HEADER)}\n{TWIN},Product 11,3,1.5")
+    # Without its sales the finished SKU could not be fitted again.
+    later = warehouse.filter_sales(lambda sales: sales.where(f"item_key NOT IN ({SEASONAL}, 101)"))
     expected = [(sku, 1 if sku == SEASONAL else 2) for sku in MODELLED]
-    assert tuples(resume_forecast(warehouse, str(tmp_path)).report.select("key", "run_no")) == expected
-    assert [str(TWIN)] not in csv_rows(backlog_path(tmp_path), "|")[1]
-    second_files = files_in(runs)
-    assert second_files.items() > first_files.items()
-    assert tuples(resume_forecast(warehouse, str(tmp_path)).report.select("key", "run_no")) == expected
-    assert files_in(runs) == second_files
+    assert tuples(resume_forecast(later, str(tmp_path)).rows.select("key", "run_no")) == expected
+    report, backlog = published(tmp_path)
+    assert first_row in report and len(report) == len(MODELLED) and [str(TWIN)] not in backlog
+    second_files = files_in(report_path(tmp_path))
+    assert tuples(resume_forecast(later, str(tmp_path)).rows.select("key", "run_no")) == expected
+    assert files_in(report_path(tmp_path)) == second_files and published(tmp_path) == (report, backlog)
+    for run in (resume_forecast, refresh_forecast):
+        with pytest.raises(ValueError, match="other settings"):
+            run(warehouse, str(tmp_path), replace(DEFAULT, flexibility=0.5))
+
+
+def test_a_half_written_report_never_counts_as_done(warehouse, tmp_path):
+    # A made-up remnant of a copy that stopped while writing.
+    Path(report_path(tmp_path)).mkdir()
+    Path(report_path(tmp_path), "part-00000.csv").write_text(f"{','.join(REPORT_HEADER)}\n{TWIN},Product 11,3,1.5")
+    assert tuples(resume_forecast(warehouse, str(tmp_path)).rows.select("key", "run_no")) == [(k, 1) for k in MODELLED]
+
+
+def test_a_stop_while_publishing_leaves_the_earlier_report(warehouse, tmp_path, monkeypatch):
+    run_forecast(warehouse, str(tmp_path), replace(DEFAULT, max_entries=5))
+    earlier = published(tmp_path)
+    fail_once(monkeypatch, workspace, "_rename", lambda _spark, _path, target: target == report_path(tmp_path))
+    with pytest.raises(OSError, match="stopped by the test"):
+        run_forecast(warehouse, str(tmp_path))
+    assert published(tmp_path) == earlier
+
+    # What a process leaves that is killed between the two renames.
+    Path(report_path(tmp_path)).rename(f"{report_path(tmp_path)}.earlier")
+    assert keys(resume_forecast(warehouse, str(tmp_path)).rows.where("run_no = 1")) == [SEASONAL]
 
 
 def test_a_refresh_inserts_replaces_and_removes_only_affected_skus(warehouse, tmp_path):
-    published = refresh_forecast(warehouse, str(tmp_path), loaded_before=datetime(2018, 12, 3)).report
-    before = {row.key: row for row in published.collect()}
+    first = refresh_forecast(warehouse, str(tmp_path), loaded_before=datetime(2018, 12, 3)).rows
+    before = {row.key: row for row in first.replace("", None).collect()}
     assert LOSES_LATE in before and GAINS_LATE not in before
+    assert {row.loaded_before for row in before.values()} == {datetime(2018, 12, 3)}
+
+    def refreshed():
+        return {row.key: row for row in refresh_forecast(warehouse, str(tmp_path)).rows.replace("", None).collect()}
 
-    after = {row.key: row for row in refresh_forecast(warehouse, str(tmp_path)).report.collect()}
+    after = refreshed()
     assert sorted(after) == MODELLED
     assert {sku for sku, row in after.items() if row.refreshed} == {SEASONAL, GAINS_LATE}
     assert all(row == before[sku] for sku, row in after.items() if not row.refreshed)
-    backlog = csv_rows(backlog_path(tmp_path), "|")[1]
+    report, backlog = published(tmp_path)
+    assert sorted(int(record[0]) for record in report) == MODELLED
     assert [str(LOSES_LATE)] in backlog and [str(GAINS_LATE)] not in backlog
-    assert {row.key: row for row in published.collect()} == before
 
-    stored = files_in(tmp_path / "current_report_by_sku")
-    assert {row.key: row for row in refresh_forecast(warehouse, str(tmp_path)).report.collect()} == after
-    assert files_in(tmp_path / "current_report_by_sku") == stored
+    stored = files_in(report_path(tmp_path))
+    assert refreshed() == after and files_in(report_path(tmp_path)) == stored
+
+
+def test_a_refresh_follows_a_load_that_lands_in_two_parts_and_a_changed_limit(awkward, warehouse, tmp_path):
+    refresh_forecast(warehouse, f"{tmp_path}/kept", replace(DEFAULT, max_entries=7))
+    rows = awkward_tables()
+    rows["unit_sales"].append((week(26), SEASONAL, 1, 900.0, max(sale[4] for sale in rows["unit_sales"])))
+    rows["sku_vendors"][1] = (made_up.CONSTANT, 70, "Another vendor")
+    landed = Warehouse(awkward.spark, Tables.write(awkward.spark, tmp_path / "tables", **rows).folder)
+    run = refresh_forecast(landed, f"{tmp_path}/kept")
+    run_forecast(landed, f"{tmp_path}/fresh")
+    assert published(tmp_path / "kept") == published(tmp_path / "fresh")
+    assert keys(run.rows.where("NOT refreshed")) == [made_up.CONSTANT]
+    assert keys(refresh_forecast(landed, f"{tmp_path}/kept", replace(DEFAULT, max_entries=5)).report) == [SEASONAL]
+
+
+def test_a_retry_answers_the_written_backlog_and_a_second_one_changes_nothing(awkward, warehouse, tmp_path):
+    first = keys(run_forecast(warehouse, str(tmp_path), replace(DEFAULT, max_entries=10)).report)
+    reports.backlog_retry(awkward.spark, awkward.folder, output_dir=str(tmp_path))
+    (_, backlog), (retried, _) = files = published(tmp_path), published(tmp_path / "retry")
+    still_open = {int(sku) for [sku] in backlog if sku}
+    requested = {sku for _, sku in awkward_tables()["forecast_requests"] if sku}
+    assert sorted([*first, *(int(record[0]) for record in retried), *still_open]) == sorted(requested)
+    assert TWIN not in still_open and all(cell for record in retried for cell in record[3:55])
+    reports.backlog_retry(awkward.spark, awkward.folder, output_dir=str(tmp_path))
+    assert (published(tmp_path), published(tmp_path / "retry")) == files
 
 
 def test_row_order_partitioning_and_other_skus_never_change_a_model(awkward, tmp_path, set_conf):

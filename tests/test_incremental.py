@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,23 +18,10 @@ from demandcast.operators.planner import current_plans
 from demandcast.plans import incremental, incremental_sql, planner, planner_sql
 from demandcast.sources.schemas import TABLES, ddl
 from demandcast.sources.tables import AppendTable, MergeTable
-from demandcast.streaming.runner import read_landing
+from demandcast.streaming.runner import SourceChangedError, read_landing
 from demandcast.streaming.sales import start_sales_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same, frame, tuples
-
-
-def fail_once(monkeypatch, owner, method, when):
-    """Make a method raise the first time that ``when`` holds for its arguments."""
-    original, failed = getattr(owner, method), []
-
-    def flaky(*arguments):
-        if not failed and when(*arguments):
-            failed.append(True)
-            raise OSError("stopped by the test")
-        return original(*arguments)
-
-    monkeypatch.setattr(owner, method, flaky)
+from tests.support import Tables, arrow_table, assert_same, fail_once, files_in, frame, sale, tuples, week
 
 
 def test_a_merge_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
@@ -50,6 +40,56 @@ def test_a_merge_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
+def test_only_the_parts_that_batches_touch_are_read_and_compacted(spark, tmp_path):
+    tens = F.floor(F.col("id") / 10)
+    table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int", part=tens, snapshot_every=3)
+    table.merge("all", spark.range(30).withColumn("value", F.lit(0)))
+    first_files = files_in(tmp_path)
+    for value in (1, 2, 3):
+        table.merge(str(value), spark.range(10 + value, 15).withColumn("value", F.lit(value)))
+    assert [part.name for part in tmp_path.glob("snapshots/*/part=*")] == ["part=1"]
+    assert files_in(tmp_path).items() > first_files.items() and table.read().count() == 30
+    found = table.matching(spark.range(10, 14))
+    assert tuples(found) == [(10, 0), (11, 1), (12, 2), (13, 3)]
+    assert all("/part=1/" in file for file in found.inputFiles())
+
+
+def test_a_batch_shuffles_as_much_into_ten_times_the_skus(spark, tmp_path, work_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1")
+
+    def shuffled_rows(skus):
+        items = [(sku, sku, "a", 1, "b", 1, "c") for sku in range(skus)]
+        sales = [sale(sku, index, 1) for sku in range(skus) for index in range(20)]
+        issues = [(sku, week(index), 2.0, row[4]) for sku in range(skus) for index, row in enumerate(sales[:20])]
+        folder = f"{tmp_path}/{skus}"
+        Tables.write(spark, folder, item_master=items, unit_sales=sales, planner_forecasts=issues)
+        history = SalesHistory.of_catalogue(spark, folder)
+        weekly, plans = WeeklySeriesTable(history, f"{folder}/weekly"), PlanTable(spark, f"{folder}/plans")
+        readiness = ReadinessTable(spark, f"{folder}/readiness", history.calendar, min_weeks=26)
+
+        def apply(batch_no, below):
+            batch = history.warehouse.sales().where(f"item_key < {below}")
+            readiness.apply(batch_no, weekly.apply(batch_no, batch))
+            revised = F.col("issued_at") + F.make_interval(days=F.lit(batch_no))
+            planned = history.warehouse.table("planner_forecasts").where(f"sku < {below}")
+            plans.apply(str(batch_no), planned.withColumn("issued_at", revised))
+
+        apply(1, skus)
+        return work_of(lambda: apply(2, 5)).shuffled_rows
+
+    assert 0 < shuffled_rows(500) <= 1.1 * shuffled_rows(50)
+
+
+def test_only_open_alerts_get_a_removal(spark, tmp_path):
+    plans = frame(spark, [(sku, week(0), 10.0) for sku in (1, 2, 3)], "key bigint, ds date, yhat double")
+    alerts = AlertTable(plans, str(tmp_path))
+    for batch_no, rates in enumerate([(1.0, 10.0, 30.0), (9.0, 11.0, 31.0)]):
+        touched = [(sku, week(0), y) for sku, y in enumerate(rates, 1)]
+        alerts.apply(batch_no, frame(spark, touched, "sku bigint, ds date, y double"))
+    written = spark.read.parquet(*map(str, tmp_path.glob("changes/*/part=*")))
+    assert tuples(written.select("sku", "removed")) == [(1, False), (1, True), (3, False), (3, False)]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int")
     table.merge("first", spark.range(2).withColumn("value", F.lit(1)))
@@ -115,7 +155,7 @@ def test_sales_may_stream_in_any_order_and_the_stream_may_stop_between_tables(aw
     def deliver_and_run(**files):
         for name, rows in files.items():
             pq.write_table(arrow_table(rows, ddl(TABLES["unit_sales"])), landing / f"{name}.parquet")
-        stream = read_landing(spark, "unit_sales", str(landing), files_per_batch=1)
+        stream = read_landing(history.warehouse, "unit_sales", str(landing), batch_bytes=1)
         start_sales_stream(stream, weekly, output, [readiness, alerts]).awaitTermination()
 
     fail_once(monkeypatch, AlertTable, "apply", lambda _table, batch_no, _rows: batch_no == 1)
@@ -137,3 +177,42 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(awkward, tmp_path):
     assert_same(streamed.toArrow(), awkward.sql(incremental_sql.STREAM_WEEKLY_SERIES))
     assert not (tmp_path / "weekly_stream" / "landing").exists()
     assert len(list(tmp_path.glob("weekly_stream/weekly_series/changes/*"))) == 3
+
+
+def test_a_restarted_stream_takes_a_file_that_was_added_a_month_late(awkward, tmp_path):
+    streams = {
+        incremental.stream_weekly_series: ("unit_sales", incremental_sql.STREAM_WEEKLY_SERIES),
+        incremental.stream_history_gate: ("unit_sales", incremental_sql.STREAM_HISTORY_GATE),
+        incremental.stream_plan_alerts: ("unit_sales", incremental_sql.STREAM_PLAN_ALERTS),
+        incremental.stream_request_scoring: ("forecast_requests", incremental_sql.STREAM_REQUEST_SCORING),
+    }
+
+    def stream_twice(plan, files):
+        table, folder = streams[plan][0], tmp_path / f"{plan.__name__}-{files}"
+        (landing := folder / f"{table}.parquet").mkdir(parents=True)
+        for other in TABLES.keys() - {table}:
+            (folder / f"{other}.parquet").symlink_to(f"{awkward.folder}/{other}.parquet")
+        rows, schema = awkward_tables()[table], ddl(TABLES[table])
+        for file in range(files):
+            pq.write_table(arrow_table(rows[file :: files + 1], schema), landing / f"{file}.parquet")
+        plan(awkward.spark, str(folder), output_dir=f"{folder}/out")
+        pq.write_table(arrow_table(rows[files :: files + 1], schema), landing / "late.parquet")
+        os.utime(landing / "late.parquet", (time.time() - 30 * 86400,) * 2)
+        return plan(awkward.spark, str(folder), output_dir=f"{folder}/out").toArrow()
+
+    cases = [(plan, files) for files in (3, 2, 1) for plan in streams]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for (plan, _), result in zip(cases, pool.map(stream_twice, *zip(*cases))):
+            assert_same(result, awkward.sql(streams[plan][1]))
+
+
+@pytest.mark.parametrize("file", ["forecast_requests.parquet", "forecast_requests.parquet/part.parquet"])
+def test_a_source_that_was_rewritten_cannot_be_followed(awkward, tmp_path, file):
+    for other in ("demand_curves", "extra_holidays"):
+        (tmp_path / f"{other}.parquet").symlink_to(f"{awkward.folder}/{other}.parquet")
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table([(1, 1)], ddl(TABLES["forecast_requests"])), tmp_path / file)
+    assert incremental.stream_request_scoring(awkward.spark, str(tmp_path), output_dir=f"{tmp_path}/out").count() == 1
+    pq.write_table(arrow_table([(1, 1), (2, 2)], ddl(TABLES["forecast_requests"])), tmp_path / file)
+    with pytest.raises(SourceChangedError, match=file):
+        incremental.stream_request_scoring(awkward.spark, str(tmp_path), output_dir=f"{tmp_path}/out")

@@ -102,6 +102,13 @@ def test_a_backlog_of_many_parts_reads_back_in_order(spark, tmp_path, set_conf):
     assert tuples(read_requests(spark, str(tmp_path / "backlog"))) == list(enumerate(skus, 1))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(("header", "sku"), [("SKU,sku", 1), ("SKU,SKU", 1), ("sku,SKU", 2), (",SKU", 2)])
+def test_the_first_exact_heading_counts(spark, tmp_path, header, sku, multiline):
+    (tmp_path / "list.csv").write_text(f"{header}\n1,2\n")
+    assert tuples(read_requests(spark, str(tmp_path / "list.csv"), multiline=multiline)) == [(1, sku)]
+
+
 def test_a_request_file_needs_its_column(spark, tmp_path):
     (tmp_path / "list.csv").write_text("Item\n1\n")
     with pytest.raises(SchemaError, match="SKU"):

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast import SalesHistory
-from demandcast.operators import requests, skew
+from demandcast.kernels import balancing
+from demandcast.operators import requests, skew, week_factors
 from demandcast.operators.matching import match_like_products
 from demandcast.operators.ordering import with_position
 from demandcast.operators.week_factors import fit_week_factors
-from demandcast.plans import forecasts, planner, series
+from demandcast.plans import forecasts, planner, reports, series
 from demandcast.sources import sizes
 from tests.support import TRAIN, assert_same, frame, tuples
 
@@ -116,6 +117,15 @@ def test_a_class_solved_in_blocks_gets_the_same_fit(spark):
     assert [row["fitted"] for row in chain] == pytest.approx([row["y"] for row in chain], rel=1e-6)
 
 
+@pytest.mark.parametrize("block_size", [1, 100])
+def test_a_class_that_does_not_settle_is_named(spark, monkeypatch, block_size):
+    monkeypatch.setattr(balancing, "MAX_SWEEPS", 1)
+    monkeypatch.setattr(week_factors, "MAX_SWEEPS", 1)
+    packed = frame(spark, [(1, 77, True, [(0, 1.0), (1, 2.0)]), (2, 77, True, [(1, 1.0), (2, 5.0)])], PACKED)
+    with pytest.raises(Exception, match="class 77 did not settle"):
+        fit_week_factors(packed, TRAIN, block_size).collect()
+
+
 def test_broadcasts_and_collections_are_checked(spark, set_conf, monkeypatch):
     monkeypatch.setattr(sizes, "MAX_BROADCAST_ROWS", 10)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "100")
@@ -131,15 +141,30 @@ def test_only_the_training_days_and_four_columns_of_the_sales_are_read(awkward,
     assert plan.count("ReadSchema: struct<date_key:date,item_key:bigint,store_id:bigint,units:double>") == 1
 
 
-def test_cleaning_and_fitting_add_no_shuffle_and_scoring_moves_only_the_predictions(awkward, plan_of, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_cleaning_fitting_and_scoring_shuffle_no_weeks(awkward, plan_of, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     history = SalesHistory.of_requested(awkward.spark, awkward.folder)
     shuffles = plan_of(history.weekly(history.train)).count("Exchange")
     forecast = plan_of(forecasts.next_year_forecast(awkward.spark, awkward.folder))
     backtest = plan_of(forecasts.holdout_backtest(awkward.spark, awkward.folder))
-    assert (forecast.count("Exchange"), backtest.count("Exchange")) == (shuffles, 2 * shuffles + 1)
+    assert (forecast.count("Exchange"), backtest.count("Exchange")) == (shuffles, shuffles + 1)
+    assert backtest.index("Generate explode") < backtest.index("Exchange")
     assert re.findall(r"\w+Python\b", backtest) == ["ArrowEvalPython"]
-    assert "Broadcast" not in backtest
+    assert ("Broadcast" in backtest) == (broadcast_limit != "-1")
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        reports.sku_forecast_report,
+        reports.hierarchy_forecast_reports,
+        forecasts.holdout_backtest,
+        forecasts.reconciled_forecast,
+    ],
+)
+def test_a_forecast_scans_the_sales_once(awkward, work_of, plan):
+    assert work_of(lambda: plan(awkward.spark, awkward.folder).collect()).sales_scans == 1
 
 
 def test_sales_are_merged_before_any_shuffle(awkward, plan_of, set_conf):
