@@ -41,11 +41,17 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these describes the element's surroundings or topic, not the element.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+# A header named with one of these is the article's own, and holds its title.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements keep their text but share their ancestor's node.
 _MAX_DEPTH = 100
+_MAX_WRAPPERS = 4
+
+# The line and column at which an element starts.
+Position = tuple[int, int]
 
 
 @dataclass(eq=False)
@@ -80,27 +86,46 @@ class _Open(NamedTuple):
     node: Node
     # The place in the stack of the innermost block element.
     block: int
-    # Why text here is no part of the article, if it is not.
-    excluded: str | None
-    in_link: bool
+    unseen: bool = False
+    # Where the outermost element starts that declares this to be furniture.
+    furniture: Position | None = None
+    in_link: bool = False
 
 
 def parse_page(html: str) -> Page:
-    """Parse any text as HTML. Unclosed and stray tags are mended as browsers mend the common cases."""
-    builder = _PageBuilder()
-    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    builder.close()
-    return builder.page
+    """Parse any text as HTML. Unclosed and stray tags are mended as browsers mend the common cases.
+
+    Some sites wrap the whole page in a form, or in an element named after its sidebar. An element that holds
+    the page's only title and most of its text is therefore no furniture, whatever it is called.
+    """
+    wrappers: list[Position] = []
+    while True:
+        builder = _PageBuilder(wrappers)
+        builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+        builder.close()
+        if len(wrappers) == _MAX_WRAPPERS or not (wrapper := builder.mistaken_wrapper()):
+            return builder.page
+        wrappers.append(wrapper)
 
 
 class _PageBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: list[Position]):
         super().__init__(convert_charrefs=True)
         self.page = Page([Node("")], [])
-        self._stack = [_Open("", self.page.nodes[0], 0, None, False)]
+        self._wrappers = wrappers
+        self._stack = [_Open("", self.page.nodes[0], 0)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._link_chars = 0
+        # Per piece of furniture, and under None for the rest of the page: its prose, and whether it has a title.
+        self._prose_chars: Counter[Position | None] = Counter()
+        self._titled: set[Position | None] = set()
+
+    def mistaken_wrapper(self) -> Position | None:
+        """The element that was taken for furniture although the article must lie in it, if there is one."""
+        [(largest, size)] = self._prose_chars.most_common(1) or [(None, 0)]
+        holds_article = largest in self._titled and None not in self._titled and 2 * size > self._prose_chars.total()
+        return largest if holds_article else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -112,14 +137,22 @@ class _PageBuilder(HTMLParser):
             self._end_block()
             while self._stack[self._stack[-1].block].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close_from(self._stack[-1].block)
-        _, node, block, excluded, in_link = self._stack[-1]
+        _, node, block, unseen, furniture, in_link = self._stack[-1]
         kind = "main" if attributes.get("role") == "main" and tag != "article" else tag
-        excluded = self._exclusion(kind, attributes, excluded)
+        if kind in ("body", "html", "main"):
+            furniture = None
+        else:
+            unseen = unseen or _is_unseen(tag, attributes)
+            if not furniture and _is_furniture(tag, attributes, in_article=self._open_tags["article"] > 0):
+                furniture = None if self.getpos() in self._wrappers else self.getpos()
+        # Comments are often articles too, but seldom inside a form.
+        if kind == "h1" or (kind in ("article", "main") and (not furniture or self._open_tags["form"])):
+            self._titled.add(furniture)
         if tag in _BLOCKS:
             block = len(self._stack)
-            if not excluded and node.depth < _MAX_DEPTH:
+            if not (unseen or furniture) and node.depth < _MAX_DEPTH:
                 node = self._child(node, kind, attributes.get("class") or attributes.get("id", ""))
-        self._stack.append(_Open(tag, node, block, excluded, in_link or (tag == "a" and "href" in attributes)))
+        self._stack.append(_Open(tag, node, block, unseen, furniture, in_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -134,9 +167,12 @@ class _PageBuilder(HTMLParser):
                     return
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].excluded:
+        _, _, block, unseen, furniture, in_link = self._stack[-1]
+        if not (unseen or in_link or self._stack[block].tag == "h1"):
+            self._prose_chars[furniture] += len(data.strip())
+        if not (unseen or furniture):
             self._text.append(data)
-            self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
+            self._link_chars += len(data.strip()) if in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do, where the base class may refuse it."""
@@ -146,26 +182,6 @@ class _PageBuilder(HTMLParser):
         super().close()
         self._end_block()
 
-    def _exclusion(self, tag: str, attributes: dict[str, str], inherited: str | None) -> str | None:
-        hidden = "hidden" in attributes or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
-        if inherited == "unseen" or tag in _UNSEEN or (hidden and tag not in ("body", "html")):
-            return "unseen"
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        if tag in ("body", "html", "main") or (tag == "article" and inherited == "form"):
-            return None
-        if inherited:
-            return inherited
-        marks = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
-        # The id of a heading is usually its text.
-        own_id = "" if tag in _PARAGRAPHS and tag != "p" else attributes.get("id", "")
-        for name in f"{attributes.get('class', '')} {own_id}".split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if words and words[0] not in _DESCRIPTIVE_WORDS:
-                marks |= _FURNITURE_WORDS.intersection(words)
-        if self._open_tags["article"]:
-            marks.discard("header")
-        return min(marks, default=None)
-
     def _child(self, parent: Node, tag: str, name: str) -> Node:
         tag, name = "p" if tag in _PARAGRAPHS else tag, " ".join(_NAME_WORD.findall(name))
         last = parent.children[-1] if parent.children else None
@@ -188,3 +204,19 @@ class _PageBuilder(HTMLParser):
             is_title = self._stack[innermost.block].tag == "h1"
             self.page.blocks.append(Block(innermost.node, text, self._link_chars, is_title))
         self._text, self._link_chars = [], 0
+
+
+def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
+    return tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    marks = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
+    # The id of a heading is usually its text.
+    own_id = "" if tag in _PARAGRAPHS and tag != "p" else attributes.get("id", "")
+    for name in f"{attributes.get('class', '')} {own_id}".split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        in_article = in_article or not _ARTICLE_WORDS.isdisjoint(words)
+        if words and words[0] not in _DESCRIPTIVE_WORDS:
+            marks |= _FURNITURE_WORDS.intersection(words)
+    return bool(marks - {"header"} if in_article else marks)

@@ -15,8 +15,10 @@ _MIN_SUPPORT = 0.25
 # and this many, where the rest of the slot varies. Two near copies alone do not make a paragraph template.
 _MIN_PAGES_FOR_PART = 5
 _MENU_LINK_SHARE = 0.7
-# The search for the article enters an element that holds this share of its parent's varying text.
+# The search for the article enters an element that holds this share of its parent's varying text,
 _DOMINANT_SHARE = 0.6
+# or this share and the page's title.
+_TITLED_SHARE = 0.3
 # Longer rows of siblings are aligned stretch by stretch, which keeps the work linear in their length.
 _STRETCH = 32
 
@@ -83,13 +85,14 @@ class Wrapper:
 
         found = {}
         for page, varying, prose in contents:
-            region = self._narrow(_declared_region(page), page, prose, usual_size)
+            region = self._narrow(_declared_region(page, varying), page, prose, usual_size)
             found[page.nodes[0]] = _texts_within(region, page, varying if region.tag == "article" else prose)
         return found
 
     def _template(self) -> set[tuple[Node, str]]:
         """The slots and texts that are constant. Pages with the same article have one vote between them."""
-        voters = {tuple(_texts_within(_declared_region(page), page, page.blocks)): page for page in self._pages}
+        regions = ((_declared_region(page, page.blocks), page) for page in self._pages)
+        voters = {tuple(_texts_within(region, page, page.blocks)): page for region, page in regions}
         fillings = defaultdict(list)
         for page in voters.values():
             texts = defaultdict(set)
@@ -118,10 +121,11 @@ class Wrapper:
         """Descend to the element whose slot holds most of the site's varying text, but never past the page's title."""
         filled = _sizes(page, blocks)
         titled = _sizes(page, [block for block in blocks if block.is_title])
-        while region.tag != "article" and (children := [child for child in region.children if filled[child]]):
-            largest = max(children, key=lambda child: usual_size[self._slot[child]])
-            dominant = usual_size[self._slot[largest]] >= _DOMINANT_SHARE * usual_size[self._slot[region]]
-            if largest.tag not in CONTAINERS or not dominant or (titled[region] and not titled[largest]):
+        while region.tag != "article":
+            holding, share = (titled, _TITLED_SHARE) if titled[region] else (filled, _DOMINANT_SHARE)
+            sizes = {child: usual_size[self._slot[child]] for child in region.children if holding[child]}
+            largest = max(sizes, key=sizes.get, default=None)
+            if not largest or largest.tag not in CONTAINERS or sizes[largest] < share * usual_size[self._slot[region]]:
                 break
             region = largest
         return region
@@ -160,12 +164,20 @@ def _sizes(page: Page, blocks: list[Block]) -> Counter[Node]:
     return sizes
 
 
-def _declared_region(page: Page) -> Node:
-    """The page's longest ``article`` element, else its ``main`` element, else all of it."""
+def _declared_region(page: Page, blocks: list[Block]) -> Node:
+    """The page's ``article`` element, else its ``main`` element, else all of it.
+
+    Of several, that with a title counts, then the longest. One that has neither the title nor most of the text is
+    only a teaser or a comment.
+    """
+    sizes, titled = _sizes(page, blocks), _sizes(page, [block for block in blocks if block.is_title])
+    root = page.nodes[0]
     for tag in ("article", "main"):
-        if declared := [node for node in page.nodes if node.tag == tag]:
-            return declared[0] if len(declared) == 1 else max(declared, key=_sizes(page, page.blocks).__getitem__)
-    return page.nodes[0]
+        declared = [node for node in page.nodes if node.tag == tag]
+        best = max(declared, key=lambda node: (titled[node] > 0, sizes[node]), default=None)
+        if best and (titled[best] or not titled[root] or 2 * sizes[best] >= sizes[root]):
+            return best
+    return root
 
 
 def _texts_within(region: Node, page: Page, blocks: list[Block]) -> list[str]:
