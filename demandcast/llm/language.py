@@ -44,7 +44,7 @@ class LanguageModel:
     scripts: np.ndarray
 
     def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's score per language, 0 for the best, and its number of letters.
+        """Each word's score per language, 0 for the best; and its number of letters, all and of a known script.
 
         Languages that use none of a word's scripts are ruled out, unless that leaves no language.
         """
@@ -53,21 +53,23 @@ class LanguageModel:
         scores = spelling.per_word(sum(self.weights.take(ngrams, axis=0) for ngrams in spelling.ngrams(bits)))
         scripts = spelling.per_word(spelling.is_letter.astype(np.int64) << spelling.scripts, np.bitwise_or)
         candidates = (scripts[:, None] & self.scripts) != 0
-        candidates |= ~candidates.any(axis=1, keepdims=True)
+        known = candidates.any(axis=1)
+        candidates[~known] = True
         scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
         scores = np.where(candidates, np.maximum(scores, -_MAX_WORD_EVIDENCE), np.float32(_RULED_OUT))
-        return scores, spelling.per_word(spelling.is_letter.astype(np.int64))
+        letters = spelling.per_word(spelling.is_letter.astype(np.int64))
+        return scores, np.column_stack([letters, letters * known])
 
     def label(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         """``lang_pred, score, spans`` for a block of texts."""
         words = split_words(texts if self.languages else pa.nulls(len(texts), pa.binary()))
         encoded = words.values.dictionary_encode()
         scores, letters = self.word_scores(encoded.dictionary)
-        lettered = np.flatnonzero(letters[encoded.indices.to_numpy()])
+        lettered = np.flatnonzero(letters[:, 0][encoded.indices.to_numpy()])
         kinds, positions = encoded.indices.to_numpy()[lettered], words.positions[lettered]
         scores = scores.take(kinds, axis=0)
         spans = best_spans(scores, np.searchsorted(lettered, words.offsets), switch_penalty)
-        winners, confidence = _main_languages(spans, scores, letters[kinds], len(texts))
+        winners, confidence = _main_languages(spans, scores, letters.take(kinds, axis=0), len(texts))
 
         data, offsets = flat_bytes(texts)
         continuations = np.flatnonzero(data >> 6 == 0b10)
@@ -108,7 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     ``spans`` label the text's passages, as ``start, end, lang`` in code points from 0 with the end excluded.
     ``lang_pred`` is the language of most letters, on a tie the first by name. ``score``, from 0 to 1, is its share
-    of the letters times the probability that those passages are in this language rather than another.
+    of the letters times the probability that those passages are in this language rather than another. Letters of
+    a script that no learned language uses count against every language.
 
     A null text, a text without a letter, and any text under a model that learned nothing are ``und``, with a
     score of 0 and no spans. Null ids and repeated rows are labelled like any other; an empty table stays empty.
@@ -144,13 +147,13 @@ def _labels(model: LanguageModel, switch_penalty: float) -> Column:
 def _main_languages(spans: Spans, scores: np.ndarray, letters: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language, counted from 1 with 0 for none, and its score; from the words' scores and letters."""
     languages = scores.shape[1]
-    held, evidence = np.zeros((texts, languages + 1)), np.zeros((texts, languages))
-    np.add.at(held, (spans.row, spans.label + 1), np.add.reduceat(letters, spans.start))
-    winners = held.argmax(axis=1)
+    held, evidence = np.zeros((texts, languages + 1, 2)), np.zeros((texts, languages))
+    np.add.at(held, (spans.row, spans.label + 1), np.add.reduceat(letters, spans.start, axis=0))
+    winners = held[:, :, 0].argmax(axis=1)
     won = spans.label + 1 == winners[spans.row]
     span_scores = np.add.reduceat(scores, spans.start, axis=0)[won]
     np.add.at(evidence, spans.row[won], span_scores - span_scores.max(axis=1, keepdims=True, initial=-np.inf))
-    share = held.max(axis=1) / np.maximum(held.sum(axis=1), 1)
+    share = held[np.arange(texts), winners, 1] / np.maximum(held[:, :, 0].sum(axis=1), 1)
     return winners, share / np.maximum(np.exp(evidence).sum(axis=1), 1)
 
 

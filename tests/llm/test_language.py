@@ -63,7 +63,7 @@ def test_one_foreign_word_causes_no_switch_unless_its_script_does(spark, model):
     texts = [f"{english} Brücken {english}", f"{english} щ {english}", "ξψ", "世界"]
     found = tuples(identify_languages(documents(spark, texts), model))
     assert [[span.lang for span in spans] for *_, spans in found[:3]] == [["en"], ["en", "ru", "en"], ["el"]]
-    assert found[3][1] in SENTENCES and found[3][2] < 0.4
+    assert found[3][1] in SENTENCES and found[3][2] == 0
 
 
 def test_odd_rows_are_labelled_and_only_letterless_ones_are_rejected(odd_docs):
