@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from demandcast.sources.tables import AppendTable, CommitLog
 from demandcast.sources.warehouse import ParquetSource, Warehouse
@@ -17,6 +17,16 @@ from demandcast.sources.workspace import is_folder
 MAX_BATCH_BYTES = 64 << 30
 
 _FILES_PER_COPIED_BATCH = 4
+# Per type, a value that no warehouse holds. A landed file that lacks a column is read as if it had this there.
+_ABSENT = {
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "double": "-1.234567E300D",
+    "string": "'(this column is absent from its file)'",
+    "date": "DATE '1601-02-03'",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06'",
+}
 
 
 class SourceChangedError(RuntimeError):
@@ -26,12 +36,18 @@ class SourceChangedError(RuntimeError):
 def read_landing(warehouse: Warehouse, table: str, folder: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files that land in ``folder`` with the columns of a warehouse table, however old they are.
 
-    A batch holds one file, or as many as fit in ``batch_bytes``.
+    A batch holds one file, or as many as fit in ``batch_bytes``. A file that lacks a column fails its batch, which
+    would otherwise be recorded for good with nulls in that column.
     """
     spark = warehouse.spark
     landed = spark.read.parquet(folder).schema if _files(spark, folder).inputFiles() else None
     schema, conversions = warehouse.projection(table, stored=landed)
-    return _stream_files(spark, schema, folder, batch_bytes).select(*conversions)
+    absent = {field.name: _ABSENT.get(field.dataType.simpleString(), "NULL") for field in schema}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": absent[field.name]}) for field in schema]
+    rows = _stream_files(spark, StructType(marked), folder, batch_bytes)
+    lacking = F.coalesce(*(F.when(rows[f"`{name}`"] == F.expr(value), name) for name, value in absent.items()))
+    fault = F.concat("_metadata.file_path", F.lit(" lacks the column "), lacking)
+    return rows.where(F.assert_true(lacking.isNull(), fault).isNull()).select(*conversions)
 
 
 def replay_table(warehouse: Warehouse, table: str, output_dir: str, batches: int = 3) -> DataFrame:

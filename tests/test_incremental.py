@@ -216,3 +216,17 @@ def test_a_source_that_was_rewritten_cannot_be_followed(awkward, tmp_path, file)
     pq.write_table(arrow_table([(1, 1), (2, 2)], ddl(TABLES["forecast_requests"])), tmp_path / file)
     with pytest.raises(SourceChangedError, match=file):
         incremental.stream_request_scoring(awkward.spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize("column", ["date_key", "store_id", "units"])
+def test_a_landed_file_that_lacks_a_column_is_never_recorded(awkward, tmp_path, column):
+    history, landing = SalesHistory.of_catalogue(awkward.spark, awkward.folder), tmp_path / "landing"
+    weekly = WeeklySeriesTable(history, f"{tmp_path}/weekly")
+    sales = arrow_table([sale(1, 0, 5)], ddl(TABLES["unit_sales"]))
+    landing.mkdir()
+    pq.write_table(sales, landing / "a.parquet")
+    pq.write_table(sales.drop_columns(column), landing / "b.parquet")
+    stream = read_landing(history.warehouse, "unit_sales", str(landing))
+    with pytest.raises(PySparkException, match=f"b.parquet lacks the column {column}"):
+        start_sales_stream(stream, weekly, str(tmp_path)).awaitTermination()
+    assert weekly.read().isEmpty()
