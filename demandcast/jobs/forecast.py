@@ -77,7 +77,7 @@ def run_forecast(
     if keep_models:
         models = checkpoint(models.drop("points"))
         forecaster.store(models, models_path(output_dir, config))
-    return job.publish(job.labelled(_forecasts(forecaster, models, run_no=1), forecaster.history), run_no=1)
+    return job.publish(job.report_rows(_forecasts(forecaster, models, run_no=1), forecaster.history), run_no=1)
 
 
 def resume_forecast(
@@ -92,8 +92,8 @@ def resume_forecast(
     job = _Job(warehouse, output_dir, config, requests)
     run_no, written = job.publication.last_run() + 1, job.publication.read()
     forecaster = Forecaster(SalesHistory(warehouse, config, checkpoint(unforecast_entries(job.due, written))))
-    added = checkpoint(job.labelled(_forecasts(forecaster, _fit(forecaster), run_no), forecaster.history))
-    return job.publish(append_reports(written, added), run_no, is_news=run_no == 1 or not added.isEmpty())
+    added = job.report_rows(_forecasts(forecaster, _fit(forecaster), run_no), forecaster.history)
+    return job.publish(checkpoint(append_reports(written, added)), run_no, is_news=run_no == 1 or not added.isEmpty())
 
 
 def refresh_forecast(
@@ -117,14 +117,14 @@ def refresh_forecast(
     forecaster = Forecaster(SalesHistory(warehouse, config, job.due))
     if run_no == 1:
         first = _forecasts(forecaster, _fit(forecaster), run_no, loaded_before)
-        return job.publish(job.labelled(first, forecaster.history), run_no)
+        return job.publish(job.report_rows(first, forecaster.history), run_no)
 
     known = written.select("key", "sales_digest", F.lit(True).alias("known"))
     weekly = checkpoint(_digested_weeks(forecaster).join(known, ["key", "sales_digest"], "left"))
     models = _fit(forecaster, weekly.where(F.col("known").isNull()))
     reworked = _forecasts(forecaster, models, run_no, loaded_before).withColumn("refreshed", F.lit(True))
     kept = written.join(weekly.where("known").select("key").distinct(), "key", "left_semi").select(*reworked.columns)
-    rows = checkpoint(job.labelled(append_reports(kept, reworked), forecaster.history))
+    rows = job.report_rows(append_reports(kept, reworked), forecaster.history)
     return job.publish(rows, run_no, is_news=_content_hash(rows) != _content_hash(written))
 
 
@@ -144,14 +144,14 @@ class _Job:
         settings = repr((replace(config, max_entries=None), layout))
         self.publication = Publication(warehouse.spark, output_dir, layout, settings)
 
-    def labelled(self, forecasts: DataFrame, history: SalesHistory) -> DataFrame:
-        """Complete report rows, with today's labels and vendors."""
+    def report_rows(self, forecasts: DataFrame, history: SalesHistory) -> DataFrame:
+        """Complete report rows, with today's labels and vendors, computed once and stored."""
         rows = assemble_report(forecasts, history.labels(), self._vendors)
-        return rows.select(*self.publication.layout.columns, *BASIS)
+        return checkpoint(rows.select(*self.publication.layout.columns, *BASIS))
 
     def publish(self, rows: DataFrame, run_no: int, is_news: bool = True) -> ForecastRun:
-        """Replace the report, unless it holds ``rows`` already, and then the backlog by what the file lacks."""
-        rows, publication = checkpoint(rows), self.publication
+        """Replace the report by the stored ``rows``, if they are news, and the backlog by what that file lacks."""
+        publication = self.publication
         if is_news:
             publication.replace(rows, run_no)
         published = report_files.read_report_keys(publication.spark, publication.path, publication.layout)

@@ -75,7 +75,8 @@ def report_writer(report: DataFrame, layout: ReportLayout) -> DataFrameWriter:
 
 def write_report(report: DataFrame, path: str, layout: ReportLayout) -> None:
     """Replace the report at ``path``. An empty report still gets its header."""
-    report_writer(report, layout).mode("overwrite").save(path)
+    with replacing_folder(report.sparkSession, path) as staged:
+        report_writer(report, layout).save(staged)
 
 
 def read_report(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:

@@ -43,7 +43,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return them as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+    with replacing_folder(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -79,8 +80,8 @@ def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
     The earlier folder is kept, under ``versions`` beside it. Only between two renames is nothing at ``path``, and
     :func:`restore_folder` undoes a stop at that moment.
     """
-    parent, _, name = path.rpartition("/")
-    staged = f"{parent}/versions/{name}-{uuid.uuid4().hex}"
+    path = path.rstrip("/")
+    staged = _new_version(spark, path)
     yield staged
     restore_folder(spark, path)
     try:
@@ -93,10 +94,13 @@ def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
 
 def restore_folder(spark: SparkSession, path: str) -> None:
     """Settle a replacement: the earlier folder returns to ``path`` if that is vacant, and else joins the versions."""
-    parent, _, name = path.rpartition("/")
     if path_exists(spark, f"{path}.earlier"):
-        version = f"{parent}/versions/{name}-{uuid.uuid4().hex}"
-        _rename(spark, f"{path}.earlier", version if path_exists(spark, path) else path)
+        _rename(spark, f"{path}.earlier", _new_version(spark, path) if path_exists(spark, path) else path)
+
+
+def _new_version(spark: SparkSession, path: str) -> str:
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/versions/{name}-{uuid.uuid4().hex}"
 
 
 def _rename(spark: SparkSession, path: str, target: str) -> None:
