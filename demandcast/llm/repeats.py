@@ -119,7 +119,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> It
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted pieces of each segment. Spark's own substring would copy a long segment once per piece."""
-    for batch in batches:
+    for batch in map(_two_of_each, batches):
         data, offsets = flat_bytes(batch["data"])
         cuts = batch["cuts"].flatten()
         owners = np.repeat(np.arange(len(batch)), batch["cuts"].value_lengths().to_numpy())
@@ -132,6 +132,14 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["key", "start", "data", "anchor", "parts"])
 
 
+def _two_of_each(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """At most two of any repeated rows. Two prove the repeat, and their spans hold for all rows of their key."""
+    identity = {"doc_id": segments["key"].field(0), "hash": segments["key"].field(1), "start": segments["start"]}
+    numbered = pa.table(identity | {"row": np.arange(len(segments))})
+    ends = numbered.group_by(list(identity), use_threads=False).aggregate([("row", "min"), ("row", "max")])
+    return segments.take(np.union1d(ends["row_min"], ends["row_max"]))
+
+
 def _search_bucket(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """One bucket's repeated spans (rows with an ``end``) and its segments for the next pass (rows with ``data``)."""
     if not (batches := list(batches)):

@@ -18,7 +18,7 @@ from demandcast.llm.kernels.strings import flat_bytes
 from demandcast.llm.kernels.suffix_array import Text, common_prefixes, equal_windows, suffix_array
 from demandcast.llm.repeats import Layout, remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, table_rows
-from tests.support import tuples
+from tests.support import frame, tuples
 
 repetitive = st.lists(st.sampled_from([b"\x00", b"\xff", b"a", b"ab" * 5, b"\x00" * 7]), max_size=30).map(b"".join)
 
@@ -104,6 +104,11 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert removed(no_docs) == []
 
 
+def test_a_row_that_is_repeated_very_often_is_removed_each_time(spark):
+    rows = [*[(None, prose(1, 30))] * 500, *[(7, prose(2, 30))] * 3, (7, prose(3, 30)), (8, prose(1, 20) + "!")]
+    assert removed(frame(spark, rows, "doc_id bigint, text string"), 50) == in_order(brute_force(rows, 50))
+
+
 def test_a_character_that_a_span_cuts_is_replaced_in_the_text(spark):
     found = remove_repeats(documents(spark, ["0123456789é", "0123456789è"]), 10)
     assert tuples(found.select("kept", "text")) == [(b"\xa8", "�"), (b"\xa9", "�")]
