@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT, ForecastConfig
@@ -18,7 +18,7 @@ from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.reporting import append_reports, assemble_report
 from demandcast.operators.requests import first_requests, unforecast_entries
-from demandcast.operators.weekly import with_sales_digest
+from demandcast.operators.weekly import week_digest
 from demandcast.sources import report_files
 from demandcast.sources.publication import BASIS, Publication
 from demandcast.sources.warehouse import Warehouse
@@ -120,7 +120,8 @@ def refresh_forecast(
         return job.publish(job.report_rows(first, forecaster.history), run_no)
 
     known = written.select("key", "sales_digest", F.lit(True).alias("known"))
-    weekly = checkpoint(_digested_weeks(forecaster).join(known, ["key", "sales_digest"], "left"))
+    weekly = _digested_weeks(forecaster).withColumn("sales_digest", F.bit_xor("digest").over(Window.partitionBy("key")))
+    weekly = checkpoint(weekly.join(known, ["key", "sales_digest"], "left"))
     models = _fit(forecaster, weekly.where(F.col("known").isNull()))
     reworked = _forecasts(forecaster, models, run_no, loaded_before).withColumn("refreshed", F.lit(True))
     kept = written.join(weekly.where("known").select("key").distinct(), "key", "left_semi").select(*reworked.columns)
@@ -173,12 +174,12 @@ def _entries(warehouse: Warehouse, config: ForecastConfig, requests: Requests) -
 
 
 def _digested_weeks(forecaster: Forecaster) -> DataFrame:
-    return with_sales_digest(forecaster.scored_weeks()).select("key", "ds", "y", "sales_digest")
+    return forecaster.scored_weeks().select("key", "ds", "y", week_digest().alias("digest"))
 
 
 def _fit(forecaster: Forecaster, weekly: DataFrame | None = None) -> DataFrame:
     weekly = _digested_weeks(forecaster) if weekly is None else weekly
-    return forecaster.fit_with_actuals(weekly, F.max("sales_digest").alias("sales_digest"))
+    return forecaster.fit_with_actuals(weekly, F.bit_xor("digest").alias("sales_digest"))
 
 
 def _forecasts(

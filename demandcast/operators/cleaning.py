@@ -53,10 +53,10 @@ def pair_years(series: DataFrame, lag: int = WEEKS_PER_YEAR) -> DataFrame:
     return series.withColumn("partner_y", F.when(index < lag, later).when(index < 2 * lag, earlier))
 
 
-def level_years(series: DataFrame, threshold: float) -> DataFrame:
-    """Level ``y`` with its ``partner_y`` of the other year, and keep the value from before as ``raw_y``."""
+def level_years(paired: DataFrame, threshold: float) -> DataFrame:
+    """Level ``y`` with its ``partner_y`` from :func:`pair_years`, and keep the value from before as ``raw_y``."""
     y = F.col("y")
-    return pair_years(series).withColumns({"raw_y": y, "y": levelled(y, F.col("partner_y"), threshold)})
+    return paired.withColumns({"raw_y": y, "y": levelled(y, F.col("partner_y"), threshold)})
 
 
 def with_range(series: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def bound_columns(bounds: Bounds) -> dict[str, Column]:
 
 def _bounded(weekly: DataFrame, weeks: Weeks, config: ForecastConfig) -> DataFrame:
     observed = mask_zeros(with_week_index(weekly, weeks))
-    series = level_years(require_history(observed, config.min_weeks), config.year_gap)
+    # Pairing before the filter lets it share one pass over each series with the count of its history.
+    series = level_years(require_history(pair_years(observed), config.min_weeks), config.year_gap)
     return with_range(series).withColumns(bound_columns(config.training_bounds))
 
 

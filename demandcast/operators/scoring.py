@@ -20,10 +20,13 @@ def attach_actuals(rows: DataFrame, weekly: DataFrame) -> DataFrame:
 
 
 def hold_out(weekly: DataFrame, train: Weeks, holdout: Weeks) -> DataFrame:
-    """The weeks of both windows, with the holdout's values moved from ``y`` to ``actual``, out of training's sight."""
+    """Move the holdout's values from ``y`` to ``actual``, out of training's sight.
+
+    Training weeks that net to zero lose their ``y`` too, so that cleaning keeps their rows.
+    """
     ds, y = F.col("ds"), F.col("y")
-    either = weekly.where(train.contains(ds) | holdout.contains(ds))
-    return either.withColumns({"actual": F.when(holdout.contains(ds), y), "y": F.when(train.contains(ds), y)})
+    observed = train.contains(ds) & (y != 0)
+    return weekly.withColumns({"actual": F.when(holdout.contains(ds), y), "y": F.when(observed, y)})
 
 
 def held_out_actuals() -> Column:

@@ -128,10 +128,9 @@ def weekly_totals(
     return weekly.withColumn("y", units_per_store(F.col("units"), F.col("stores")))
 
 
-def with_sales_digest(weekly: DataFrame) -> DataFrame:
-    """Add ``sales_digest``, a hash of all of a key's weekly totals, which any further or corrected sale changes."""
-    week = F.xxhash64("ds", "sales_rows", "stores", F.col("units").cast("float"))
-    return weekly.withColumn("sales_digest", F.bit_xor(week).over(Window.partitionBy("key")))
+def week_digest() -> Column:
+    """A hash of one row of :func:`weekly_totals`, which any further or corrected sale of that week changes."""
+    return F.xxhash64("ds", "sales_rows", "stores", F.col("units").cast("float"))
 
 
 def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level]) -> DataFrame:

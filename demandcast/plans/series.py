@@ -61,7 +61,7 @@ def year_pair_levelling(
     history = SalesHistory.of_catalogue(spark, source, config)
     weeks = history.calendar.weeks(window)
     observed = cleaning.with_week_index(cleaning.mask_zeros(history.weekly(weeks)), weeks)
-    series = cleaning.level_years(observed, config.year_gap)
+    series = cleaning.level_years(cleaning.pair_years(observed), config.year_gap)
     gap = relative_gap(F.col("raw_y"), F.col("partner_y")).alias("gap")
     before, after = F.col("raw_y").alias("y"), F.col("y").alias("levelled")
     return by_sku(series).select("sku", "ds", "week_index", before, "partner_y", gap, after)

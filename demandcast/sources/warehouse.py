@@ -18,7 +18,7 @@ from demandcast.config import SKU, Level
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.conversions import can_convert, code_type, convert, is_whole
 from demandcast.sources.schemas import TABLES, Columns
-from demandcast.sources.workspace import path_exists
+from demandcast.sources.workspace import parquet_schema, path_exists
 
 
 class SchemaError(ValueError):
@@ -56,7 +56,7 @@ class ParquetSource(_Naming):
 
     def schema(self, spark: SparkSession, table: str) -> T.StructType:
         """The table's columns as they are stored."""
-        return spark.read.parquet(self.path(table)).schema
+        return parquet_schema(spark, self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType, weeks: Weeks | None = None) -> DataFrame:
         """Read some stored columns. Files split themselves, so ``weeks`` is not needed."""
@@ -191,8 +191,11 @@ class Warehouse:
 
     def items(self, level: Level) -> DataFrame:
         """``item_key, key, name`` of the items that have a code at ``level``."""
-        columns = {level.name_column: "string", level.code_column: level.code_type}
-        items = self._read("item_master", self._item_key() | columns | self._item_key())
+        # One stored column may play two of these parts.
+        columns = self._item_key()
+        columns.setdefault(level.code_column, level.code_type)
+        columns.setdefault(level.name_column, "string")
+        items = self._read("item_master", columns)
         code, name = F.col(f"`{level.code_column}`").cast(level.code_type), F.col(f"`{level.name_column}`")
         return items.where(code.isNotNull()).select("item_key", code.alias("key"), name.cast("string").alias("name"))
 

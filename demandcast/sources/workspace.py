@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -73,6 +75,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of a Parquet table. A single file's is read from its footer, which spares a Spark job."""
+    system, location = _hadoop_path(spark, path)
+    if not system.isFile(location):
+        return spark.read.parquet(path).schema
+    parquet = "org.apache.spark.sql.execution.datasources.parquet"
+    metadata = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(system.getConf(), location)
+    footer = getattr(spark._jvm, "org.apache.parquet.hadoop.Footer")(location, metadata)
+    converter = getattr(spark._jvm, f"{parquet}.ParquetToSparkSchemaConverter")(_session_state(spark).conf())
+    schema = getattr(spark._jvm, f"{parquet}.ParquetFileFormat").readSchemaFromFooter(footer, converter)
+    return StructType.fromJson(json.loads(schema.json())).toNullable()
+
+
 @contextmanager
 def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new folder to write, which takes the place of ``path`` once it is complete.
@@ -111,4 +126,8 @@ def _rename(spark: SparkSession, path: str, target: str) -> None:
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_session_state(spark).newHadoopConf()), location
+
+
+def _session_state(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState()

@@ -17,7 +17,8 @@ from demandcast.plans import alternatives, curves, forecasts, inputs, inputs_sql
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.report_files import ReportLayout, read_report, write_report
 from demandcast.sources.schemas import TABLES, ddl
-from demandcast.sources.workspace import shared_folder
+from demandcast.sources.workspace import parquet_schema, shared_folder
+from demandcast.streaming.runner import SourceChangedError, replay_table
 from tests.awkward_tables import MODELLED, awkward_tables
 from tests.support import TRAIN, Tables, assert_same, calendar_rows, frame, sale, tuples
 
@@ -152,3 +153,30 @@ def test_a_database_is_read_in_parallel_and_filters_the_dates_itself(spark, data
     sales.explain("formatted")
     plan = capsys.readouterr().out
     assert "numPartitions=4" in plan and "GreaterThanOrEqual(date_key,2016-07-03)" in plan
+
+
+def test_a_database_with_decimal_keys_and_timed_sales_needs_no_vendors(awkward, database, tmp_path):
+    sales = Warehouse(awkward.spark, awkward.folder).sales()
+    keys = [f"CAST({name} AS DECIMAL(20, 0)) AS {name}" for name in ("item_key", "store_id")]
+    sales.selectExpr("CAST(date_key AS TIMESTAMP_NTZ) AS sold_at", *keys, "units").write.jdbc(database.url, "till")
+    names = {**database.table_names, "unit_sales": "till"}
+    source = replace(database, table_names=names, column_names={"unit_sales": {"date_key": "sold_at"}})
+    report = reports.sku_forecast_report(awkward.spark, source, output_dir=str(tmp_path)).toArrow()
+    assert_same(report, awkward.result(reports.sku_forecast_report).drop_columns(["vendor_number", "vendor_name"]))
+
+
+def test_a_database_table_is_streamed_only_while_it_is_unchanged(spark, database, tmp_path):
+    entry = frame(spark, [(1, 1)], ddl(TABLES["forecast_requests"]))
+    entry.write.jdbc(database.url, "growing")
+    warehouse = Warehouse(spark, replace(database, table_names={"forecast_requests": "growing"}))
+    for _ in range(2):
+        assert replay_table(warehouse, "forecast_requests", str(tmp_path)).isStreaming
+    entry.write.jdbc(database.url, "growing", mode="append")
+    with pytest.raises(SourceChangedError):
+        replay_table(warehouse, "forecast_requests", str(tmp_path))
+
+
+def test_a_footer_gives_the_schema_that_spark_infers(sample):
+    for table in (*TABLES, "lineitem"):
+        path = f"{sample.folder}/{table}.parquet"
+        assert parquet_schema(sample.spark, path) == sample.spark.read.parquet(path).schema
