@@ -94,7 +94,7 @@ def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its words inside benchmark passages, a digest of those items' ids, and the verdict."""
+    """Per document, its words inside benchmark passages, a digest of those items' ids, and whether it must go."""
     found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
     return found.select(
         "doc_id",

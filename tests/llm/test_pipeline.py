@@ -31,8 +31,8 @@ def test_every_stage_takes_effect_on_the_sample(spark, corpus_dir):
     leaders = {component for *_, component in test_simhash.brute_force(known)}
     assert sorted(distinct) == sorted(row for row in known if row.doc_id in leaders) and len(distinct) < len(known)
 
-    verdicts = test_decontamination.brute_force(distinct, table_rows(corpus_dir, "benchmark", "item_id", "text"))
-    assert sorted(clean) == sorted(row for row, found in zip(distinct, verdicts) if not found[-1])
+    findings = test_decontamination.brute_force(distinct, table_rows(corpus_dir, "benchmark", "item_id", "text"))
+    assert sorted(clean) == sorted(row for row, found in zip(distinct, findings) if not found[-1])
     assert len(clean) < len(distinct)
 
     assert set(mixed) < set(clean) and len(set(mixed)) < len(mixed)
