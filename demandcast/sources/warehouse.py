@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -88,21 +89,28 @@ class JdbcSource(_Naming):
     def read(self, spark: SparkSession, table: str, schema: T.StructType, weeks: Weeks | None = None) -> DataFrame:
         """Read a table in ranges of the first column of ``schema``: the days of ``weeks``, or else a numeric key."""
         reader, split_on = self._reader(spark, table), schema[0]
+        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_on.name)
         low = high = None
-        if weeks is not None:
-            midnight = "" if isinstance(split_on.dataType, T.DateType) else " 00:00:00"
-            low, high = f"{weeks.first}{midnight}", f"{weeks.last_day + timedelta(days=1)}{midnight}"
+        if weeks is not None and isinstance(split_on.dataType, T.DateType):
+            low, high = weeks.first, weeks.last_day + timedelta(days=1)
+        elif weeks is not None:
+            return reader.jdbc(self.url, self.table_names.get(table, table), predicates=self._stretches(column, weeks))
         elif is_whole(split_on.dataType):
-            low, high = self._extremes(spark, table, split_on.name)
+            low, high = self._extremes(spark, table, column)
         if low is not None:
             bounds = {"lowerBound": str(low), "upperBound": str(high)}
             reader = reader.options(partitionColumn=split_on.name, numPartitions=self.connections, **bounds)
         return reader.load()
 
+    def _stretches(self, column: str, weeks: Weeks) -> list[str]:
+        """One condition per connection, which together hold every row. Spark cannot split a time without a zone."""
+        days = (weeks.first + timedelta(weeks=weeks.count * n / self.connections) for n in range(1, self.connections))
+        reached = ["1 = 1", *(f"{column} IS NOT NULL AND {column} >= {{ts '{day} 00:00:00'}}" for day in days), "1 = 0"]
+        return [f"{start} AND NOT ({end})" for start, end in pairwise(reached)]
+
     def _extremes(self, spark: SparkSession, table: str, column: str) -> list[int | None]:
         """A column's smallest and largest value, worked out by the database and held to what Spark can split."""
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-        query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.table_names.get(table, table)}"
+        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table_names.get(table, table)}"
         extremes = self._reader(spark, f"({query}) extremes").load().first()
         return [None if value is None else max(-(2**62), min(int(value), 2**62 - 1)) for value in extremes]
 

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast import FiscalWindow, JdbcSource, SchemaError, Warehouse
 from demandcast.config import DEFAULT
@@ -163,6 +164,8 @@ def test_a_database_with_decimal_keys_and_timed_sales_needs_no_vendors(awkward,
     source = replace(database, table_names=names, column_names={"unit_sales": {"date_key": "sold_at"}})
     report = reports.sku_forecast_report(awkward.spark, source, output_dir=str(tmp_path)).toArrow()
     assert_same(report, awkward.result(reports.sku_forecast_report).drop_columns(["vendor_number", "vendor_name"]))
+    per_connection = Warehouse(awkward.spark, source).sales().groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_connection) > 1 and sum(count for _, count in per_connection) == sales.count()
 
 
 def test_a_database_table_is_streamed_only_while_it_is_unchanged(spark, database, tmp_path):
