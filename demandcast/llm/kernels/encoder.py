@@ -6,18 +6,17 @@ import os
 from array import array
 from collections.abc import Iterable
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from demandcast.llm.kernels.arrays import offsets_of
 from demandcast.llm.kernels.strings import WHITE_SPACE, binary_array, flat_bytes, split_words
 
-# About 120 MB of remembered words.
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_BYTES = 48
+# Room for about a million words with their ids.
+_REMEMBERED_BYTES = 36 << 20
 # Words go to the tokenizer this many in one text, each followed by a token that no word can contain.
 _WORDS_PER_TEXT = 32
 _WORD_END = "\0\n\0"
@@ -37,7 +36,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.binary())
         words = [word.encode() for word in _PROBE_WORDS]
         gaps = [WHITE_SPACE, *(bytes([space]) for space in WHITE_SPACE)]
         together = self._packed_ids([gap + gap.join(words) + gap for gap in gaps])
@@ -64,29 +63,36 @@ class Encoder:
         else:
             units, offsets = texts.cast(pa.large_binary()).fill_null(b""), np.arange(len(texts) + 1)
         encoded = units.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        known = self._recall(distinct) if self.by_word else self._packed_ids(distinct)
-        return pa.array(known, pa.large_binary()), encoded.indices.to_numpy(), offsets
+        distinct = encoded.dictionary
+        known = self._recall(distinct) if self.by_word else pa.array(self._packed_ids(distinct.to_pylist()))
+        return known.cast(pa.large_binary()), encoded.indices.to_numpy(), offsets
 
-    def _recall(self, words: np.ndarray) -> np.ndarray:
+    def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words, encoding only those not seen before."""
-        if len(self._remembered) > _MAX_REMEMBERED:
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             # The first words that a worker met include most of the frequent ones.
-            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED // 2))
-        known = np.fromiter(map(self._remembered.get, words), object, len(words))
-        missing = np.flatnonzero(pa.array(known, pa.binary()).is_null())
-        known[missing] = self._encode_words(words[missing].tolist())
-        learned = zip(words[missing], known[missing])
-        self._remembered.update(entry for entry in learned if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
-        return known
+            kept = slice(len(self._words) * 3 // 4)
+            self._words, self._word_ids = self._words[kept], self._word_ids[kept]
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = words.take(missing)
+        new_ids = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        # Arrow would otherwise keep the pages of every copy that it has outgrown.
+        pa.default_memory_pool().release_unused()
+        return self._word_ids.take(places)
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         groups = (words[first : first + _WORDS_PER_TEXT] for first in range(0, len(words), _WORDS_PER_TEXT))
         packed = self._packed_ids(_WORD_END.encode().join([*group, b""]) for group in groups)
         ids = np.frombuffer(b"".join(packed), np.uint32)
         is_end = ids == self._tokenizer.token_to_id(_WORD_END)
         ends = np.flatnonzero(is_end) - np.arange(len(words))
-        return binary_array(ids[~is_end].view(np.uint8), 4 * np.append(0, ends)).to_numpy(zero_copy_only=False)
+        return binary_array(ids[~is_end].view(np.uint8), 4 * np.append(0, ends))
 
     def _packed_ids(self, texts: Iterable[bytes]) -> list[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)

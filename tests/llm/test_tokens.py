@@ -63,6 +63,12 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, texts):
     assert encoder(name).lengths(column).to_pylist() == list(map(len, expected))
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("demandcast.llm.kernels.encoder._REMEMBERED_BYTES", 2000)
+    for text in (prose(number, 200) for number in range(10)):
+        assert encoder(DEFAULT_TOKENIZER).encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_only_a_tokenizer_that_discards_white_space_is_asked_word_by_word():
     assert encoder(DEFAULT_TOKENIZER).by_word and not encoder(BYTE_TOKENIZER).by_word
 
