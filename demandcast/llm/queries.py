@@ -87,10 +87,13 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all documents' token ids in id order, then fetch each one through the index and give its checksum."""
+    """Write all documents' token ids in id order, then fetch each one through the index and give its checksum.
+
+    Every row gets a result: those that the index cannot name, for a null or repeated id, are read by their place.
+    """
     docs = read_table(spark, sf_dir, "documents")
     store = TokenStore.write(docs, f"{output_folder(spark, output_dir)}/tokens", END_ID)
-    return token_digests(store.fetch(docs))
+    return token_digests(store.fetch(docs).unionByName(store.unindexed()))
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

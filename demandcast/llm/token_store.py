@@ -107,6 +107,11 @@ class TokenStore:
         by_bucket = ids.join(self.buckets.select("bucket", "file"), "bucket").repartitionById(buckets, "bucket")
         return self._read(by_bucket.groupBy("bucket").applyInArrow(look_up, _PLACES))
 
+    def unindexed(self) -> DataFrame:
+        """The stored documents that no id leads to: those without one, and all but the first of a repeated id."""
+        places, indexed = self.documents.select("doc_id", *PLACE), _first_places(self.documents)
+        return self._read(places.join(indexed.select("shard", "offset"), ["shard", "offset"], "left_anti"))
+
     def _read(self, places: DataFrame) -> DataFrame:
         folder = self.folder
 
@@ -190,12 +195,16 @@ def _shard_list(documents: DataFrame) -> DataFrame:
     return ends.withColumn("first_token", F.col("end") - F.col("n_tokens")).drop("end")
 
 
+def _first_places(documents: DataFrame) -> DataFrame:
+    firsts = documents.dropna(subset="doc_id").groupBy("doc_id").agg(F.min(F.struct(*PLACE)).alias("place"))
+    return firsts.select("doc_id", "place.*")
+
+
 def _write_indexes(documents: DataFrame, folder: str, buckets: int) -> DataFrame:
     def index_bucket(entries: pa.Table) -> pa.Table:
         bucket = entries["bucket"][:1]
         file = write_index(folder, bucket[0].as_py(), entries)
         return pa.table({"bucket": bucket, "buckets": pa.array([buckets], pa.int32()), "file": [file]})
 
-    firsts = documents.dropna(subset="doc_id").groupBy("doc_id").agg(F.min(F.struct(*PLACE)).alias("place"))
-    entries = firsts.select("doc_id", "place.*", _bucket(buckets)).repartitionById(buckets, "bucket")
+    entries = _first_places(documents).select("*", _bucket(buckets)).repartitionById(buckets, "bucket")
     return entries.groupBy("bucket").applyInArrow(index_bucket, "bucket int, buckets int, file string")
