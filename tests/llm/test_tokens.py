@@ -153,3 +153,11 @@ def test_the_file_query_matches_brute_force_on_the_sample(spark, corpus_dir):
     starts = accumulate(map(len, encoded), initial=0)
     expected = [(row[0], start, len(ids), zlib.crc32(packed(ids))) for row, ids, start in zip(rows, encoded, starts)]
     assert tuples(queries.token_files(spark, corpus_dir)) == expected
+
+
+def test_the_file_query_reports_rows_with_null_and_repeated_ids(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    expected = in_order((doc_id, zlib.crc32(packed([*plain_ids(text), 1]))) for doc_id, text, *_ in ODD_ROWS)
+    assert in_order((row.doc_id, row.ids_crc32) for row in found) == expected
+    assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
