@@ -13,7 +13,7 @@ from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.warehouse import Warehouse
-from demandcast.sources.workspace import checkpoint, list_paths, write_table
+from demandcast.sources.workspace import checkpoint, replacing_parts, write_table
 
 # Sales rows are narrow, so one task takes many of them.
 _SALES_ROWS_PER_SALT = 2_000_000
@@ -40,15 +40,9 @@ def extract_sales(history: SalesHistory, weeks: Weeks, path: str) -> DataFrame:
         history.calendar.fiscal_week(F.col("ds")).alias("fiscal_week"),
     )
     fiscal_weeks = history.calendar.fiscal_weeks_of(weeks)
-    window_files = f"fiscal_week={{{','.join(map(str, fiscal_weeks))}}}/*.parquet"
-    earlier = set(list_paths(spark, path, window_files))
-    # Rebalancing gives a small week one file, and splits a large one over as many tasks as it needs.
-    writer = rows.hint("rebalance", "fiscal_week").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="fiscal_week")
-    # Spark replaces only the weeks that got rows. Those that kept their earlier files must be emptied.
-    unreplaced = earlier.intersection(list_paths(spark, path, window_files)) if earlier else set()
-    for week_folder in {file.rpartition("/")[0] for file in unreplaced}:
-        rows.drop("fiscal_week").limit(0).write.parquet(week_folder, mode="overwrite")
+    with replacing_parts(spark, path, [f"fiscal_week={week}" for week in fiscal_weeks]) as staged:
+        # Rebalancing gives a small week one file, and splits a large one over as many tasks as it needs.
+        rows.hint("rebalance", "fiscal_week").write.parquet(staged, partitionBy="fiscal_week")
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.where(F.col("fiscal_week").between(fiscal_weeks[0], fiscal_weeks[-1]))
 
@@ -78,8 +72,7 @@ def validate_sales(warehouse: Warehouse, path: str) -> DataFrame:
         F.coalesce(unusable, usable).alias("status"),
         F.when(unusable.isNull(), "accepted").otherwise("quarantined").alias("outcome"),
     )
-    checked.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="outcome")
-    return warehouse.spark.read.schema(checked.schema).parquet(path)
+    return write_table(checked, path, partition_by="outcome")
 
 
 def ingest_request_files(files: DataFrame, output_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -43,10 +43,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return them as read from there."""
     with replacing_folder(rows.sparkSession, path) as staged:
-        rows.write.parquet(staged)
+        rows.write.parquet(staged, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -107,6 +107,26 @@ def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
         restore_folder(spark, path)
 
 
+@contextmanager
+def replacing_parts(spark: SparkSession, path: str, parts: Collection[str]) -> Iterator[str]:
+    """Give a new folder to write. Once it is complete, its subfolders named in ``parts`` replace those of ``path``.
+
+    A named part that was not written leaves the table, and other parts stay. Earlier ones are kept under
+    ``versions``. Parts change places one by one, so a stop at that stage calls for another run.
+    """
+    path = path.rstrip("/")
+    staged, kept = _new_version(spark, path), _new_version(spark, path)
+    yield staged
+    earlier, written = ({part.rpartition("/")[2] for part in list_paths(spark, each, "*")} for each in (path, staged))
+    _make_folder(spark, path)
+    for part in parts:
+        if part in earlier:
+            _make_folder(spark, kept)
+            _rename(spark, f"{path}/{part}", f"{kept}/{part}")
+        if part in written:
+            _rename(spark, f"{staged}/{part}", f"{path}/{part}")
+
+
 def restore_folder(spark: SparkSession, path: str) -> None:
     """Settle a replacement: the earlier folder returns to ``path`` if that is vacant, and else joins the versions."""
     if path_exists(spark, f"{path}.earlier"):
@@ -118,6 +138,11 @@ def _new_version(spark: SparkSession, path: str) -> str:
     return f"{parent}/versions/{name}-{uuid.uuid4().hex}"
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _hadoop_path(spark, path)
+    system.mkdirs(location)
+
+
 def _rename(spark: SparkSession, path: str, target: str) -> None:
     system, location = _hadoop_path(spark, path)
     if not system.rename(location, _hadoop_path(spark, target)[1]):

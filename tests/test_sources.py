@@ -78,6 +78,23 @@ def test_an_extract_replaces_its_window_and_leaves_other_weeks(spark, tmp_path):
     later = replace(DEFAULT, train=FiscalWindow(201628, 201826))
     second = extract("second", [sale(1, 0, 5), sale(1, 2, 5), sale(1, 2, 5)], later)
     assert second == [(201627, 1), (201629, 5), (201629, 5)]
+    [kept] = {week.parent for week in tmp_path.glob("versions/sales_extract-*/fiscal_week=*")}
+    assert tuples(spark.read.parquet(str(kept)).select("fiscal_week", "units")) == [(201628, 1), (201629, 1)]
+
+
+@pytest.mark.parametrize(
+    ("plan", "table"), [(inputs.warehouse_extract, "sales_extract"), (inputs.sales_validation, "validated_sales")]
+)
+def test_a_run_that_fails_while_writing_leaves_the_earlier_sales(spark, tmp_path, plan, table):
+    rows = {"item_master": [(1, 1, "a", 1, "b", 1, "c")], "forecast_requests": [(1, 1)]}
+    tables = Tables.write(spark, tmp_path / "tables", unit_sales=[sale(1, index, 1) for index in range(3)], **rows)
+    plan(spark, tables.folder, output_dir=str(tmp_path))
+    # Made up for the test: a damaged first page under a sound footer, which only the writing tasks come upon.
+    with (tmp_path / "tables" / "unit_sales.parquet").open("r+b") as sales:
+        sales.write(b"PAR1" + b"\xff" * 16)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        plan(spark, tables.folder, output_dir=str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/{table}").count() == 3
 
 
 def test_validation_writes_every_row_to_one_of_two_tables(awkward, tmp_path):
