@@ -123,6 +123,13 @@ class Forecaster:
         forecast = predict(models, steps, self.config.forecast_bounds, self.holidays)
         return guard_forecast(forecast, self.train, self.config.report_steps)
 
+    def guarded_with_actuals(self) -> DataFrame:
+        """The guarded ``yhat`` of the holdout and reported weeks, stored, with the holdout's actual ``y``."""
+        steps = range(1, max(self.holdout_steps.stop, self.config.report_steps.stop))
+        y = F.when(self.history.holdout.contains(F.col("ds")), actual_of_week()).alias("y")
+        weeks = self.guarded(self.fit_with_actuals(), steps)
+        return checkpoint(weeks.select("key", "step", "ds", "method", "level", "yhat", y))
+
     def decompose(self, models: DataFrame) -> DataFrame:
         """Trend, yearly and holiday parts of the scored curve, from the first training to the last holdout week."""
         steps = self.train.through(self.history.holdout).steps_after(self.train.last)

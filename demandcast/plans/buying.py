@@ -1,4 +1,4 @@
-"""A forecast that is safe to buy from, and its division among stores."""
+"""A forecast that is safe to buy from, its uncertainty, and its division among stores."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.allocation import allocate_units, period_units, store_shares
+from demandcast.operators.calibration import miss_quantiles, with_calibrated_band
 from demandcast.operators.prediction import report_week
 from demandcast.operators.reconciliation import with_reach
 from demandcast.operators.reporting import pivot_weeks
@@ -33,6 +34,22 @@ def guarded_forecast(
     return by_sku(weeks)
 
 
+def calibrated_bands(
+    spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, coverage: float = 0.8
+) -> DataFrame:
+    """Next year's guarded forecast, with bands as wide as it took to hold ``coverage`` of the selling holdout weeks.
+
+    The models' own bands are too narrow to size safety stock by. These speak of weeks in which the SKU sells, and
+    assume that next year's misses are like the holdout's, although its weeks lie further ahead.
+    """
+    weeks = Forecaster.of_requested(spark, source, config).guarded_with_actuals()
+    reported = weeks.withColumn("week_no", report_week(config)).where(F.col("week_no").between(1, config.report_weeks))
+    # One row for each of the three methods.
+    misses = F.broadcast(miss_quantiles(weeks, coverage))
+    banded = by_sku(with_calibrated_band(reported, misses))
+    return banded.select("sku", "week_no", "ds", "method", "yhat", "yhat_lower", "yhat_upper", "scored_weeks")
+
+
 def store_allocation(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Next year's guarded forecast in whole units per store and fiscal period, shared out as the stores have sold."""
     forecaster = Forecaster.of_requested(spark, source, config)
