@@ -33,7 +33,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     ``blocks`` are the article's paragraphs, with references decoded and white space collapsed, and ``text`` joins
     them by spaces. Null, empty and textless pages give an empty text. A page alone on its host, or among copies of
     itself, is judged by its markup. Pages without a host count as one site. Every row gets a result, repeated or
-    not, and an empty table stays empty.
+    not, and an empty table stays empty. A page that was cut off inside a tag or comment keeps the text before it.
     """
     if cohort_pages < 2:
         raise ValueError("a cohort needs at least two pages")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -46,6 +46,10 @@ _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# Python refuses to read numbers of thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Deeper elements keep their text but share their ancestor's node.
 _MAX_DEPTH = 100
 _MAX_WRAPPERS = 4
@@ -95,13 +99,16 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> Page:
     """Parse any text as HTML. Unclosed and stray tags are mended as browsers mend the common cases.
 
+    A tag or comment that is still unfinished where the page ends is markup, not text.
+
     Some sites wrap the whole page in a form, or in an element named after its sidebar. An element that holds
     the page's only title and most of its text is therefore no furniture, whatever it is called.
     """
+    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     wrappers: list[Position] = []
     while True:
         builder = _PageBuilder(wrappers)
-        builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+        builder.feed(html)
         builder.close()
         if len(wrappers) == _MAX_WRAPPERS or not (wrapper := builder.mistaken_wrapper()):
             return builder.page
@@ -114,7 +121,8 @@ class _PageBuilder(HTMLParser):
         self.page = Page([Node("")], [])
         self._wrappers = wrappers
         self._stack = [_Open("", self.page.nodes[0], 0)]
-        self._open_tags: Counter[str] = Counter()
+        # Per tag, the places in the stack of its open elements.
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._link_chars = 0
         # Per piece of furniture, and under None for the rest of the page: its prose, and whether it has a title.
@@ -143,28 +151,26 @@ class _PageBuilder(HTMLParser):
             furniture = None
         else:
             unseen = unseen or _is_unseen(tag, attributes)
-            if not furniture and _is_furniture(tag, attributes, in_article=self._open_tags["article"] > 0):
+            if not furniture and _is_furniture(tag, attributes, in_article=bool(self._places["article"])):
                 furniture = None if self.getpos() in self._wrappers else self.getpos()
         # Comments are often articles too, but seldom inside a form.
-        if kind == "h1" or (kind in ("article", "main") and (not furniture or self._open_tags["form"])):
+        if kind == "h1" or (kind in ("article", "main") and (not furniture or self._places["form"])):
             self._titled.add(furniture)
         if tag in _BLOCKS:
             block = len(self._stack)
             if not (unseen or furniture) and node.depth < _MAX_DEPTH:
                 node = self._child(node, kind, attributes.get("class") or attributes.get("id", ""))
         self._stack.append(_Open(tag, node, block, unseen, furniture, in_link or (tag == "a" and "href" in attributes)))
-        self._open_tags[tag] += 1
+        self._places[tag].append(len(self._stack) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        if self._open_tags[tag]:
+        if places := self._places[tag]:
             # A misplaced end of bold text or the like does not end the paragraph that began inside it.
             lowest = 0 if tag in _BLOCKS or tag in _UNSEEN or tag == "a" else self._stack[-1].block
-            for place in range(len(self._stack) - 1, lowest, -1):
-                if self._stack[place].tag == tag:
-                    self._close_from(place)
-                    return
+            if places[-1] > lowest:
+                self._close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
         _, _, block, unseen, furniture, in_link = self._stack[-1]
@@ -178,7 +184,15 @@ class _PageBuilder(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do, where the base class may refuse it."""
         return self.parse_bogus_comment(i, report)
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """End a comment where browsers do; -1 if it has no end."""
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
     def close(self) -> None:
+        # The base class may take unfinished markup for text, and search to the end again from every "<" in it.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
 
@@ -196,7 +210,7 @@ class _PageBuilder(HTMLParser):
         if place <= self._stack[-1].block:
             self._end_block()
         while len(self._stack) > place:
-            self._open_tags[self._stack.pop().tag] -= 1
+            self._places[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
