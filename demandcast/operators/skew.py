@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import each_index
@@ -19,7 +19,7 @@ def salted_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:

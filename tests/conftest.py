@@ -69,7 +69,7 @@ def selected_plans(request):
 
 @pytest.fixture
 def work_of(spark, tmp_path_factory):
-    """Run something under an event log of its own, and give the rows that it shuffled and its scans of the sales."""
+    """Run something under its own event log, and give its shuffled rows, the most in one task, and its sales scans."""
 
     def measure(action) -> SimpleNamespace:
         folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
@@ -86,10 +86,13 @@ def work_of(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         events = [json.loads(line) for file in folder.rglob("events_*") for line in file.read_text().splitlines()]
-        written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         plans = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
-        shuffled_rows = sum(task["Shuffle Records Written"] for task in written)
-        return SimpleNamespace(shuffled_rows=shuffled_rows, sales_scans=sum(map(_sales_scans, plans.values())))
+        return SimpleNamespace(
+            shuffled_rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            largest_task=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+            sales_scans=sum(map(_sales_scans, plans.values())),
+        )
 
     return measure
 
