@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.kernels.arrays import merge_span_lists
+from demandcast.operators.skew import salted_lookup
 from demandcast.sources.workspace import shared_folder
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -74,3 +75,24 @@ def running_totals(
     shift = F.struct(*(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in totals))
     shifted = {name: F.col("_shift")[name] + F.sum(value).over(up_to_row) for name, value in totals.items()}
     return rows.join(sums.select(*blocks, shift.alias("_shift")), blocks).withColumns(shifted).drop("_block", "_shift")
+
+
+def tell_apart(rows: DataFrame, name: Column) -> DataFrame:
+    """Add ``serial``, a hash that differs between all rows that share a ``name``, and is null for the others.
+
+    Hashing a row's values cannot spread identical rows over tasks, or let them draw independently; hashing its
+    name and serial can. Identical rows get the same set of serials however they are partitioned.
+
+    Only the columns of ``name`` are read to find the shared ones, and only their rows are stored and counted off.
+    """
+    named = rows.withColumn("_name", F.xxhash64(name))
+    shared = stash(named.groupBy("_name").agg((F.count("*") > 1).alias("_shared")).where("_shared"))
+    no_serial = F.lit(None).cast("bigint").alias("serial")
+    if shared.isEmpty():
+        return rows.select("*", no_serial)
+    marked = salted_lookup(named.withColumn("_task", F.spark_partition_id()), shared, "_name", ["_task"], "left")
+    content = F.xxhash64("_name", F.struct(*rows.columns).cast("string")).alias("_content")
+    namesakes = stash(marked.where("_shared").select(*rows.columns, "_task", content))
+    counted = running_totals(namesakes, {"_nth": F.lit(1)}, [F.col("_task")], F.col("_task"), within=["_content"])
+    numbered = counted.select(*rows.columns, F.xxhash64("_content", "_nth").alias("serial"))
+    return marked.where(F.col("_shared").isNull()).select(*rows.columns, no_serial).union(numbered)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import each_index
-from demandcast.llm.frames import document_key, stash, unit_draw
+from demandcast.llm.frames import document_key, stash, tell_apart, unit_draw
 from demandcast.operators.skew import salted_lookup
 
 # A higher rate is drawn in equal parts, whose sum is again Poisson.
@@ -71,10 +71,12 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, key_column: st
     change them. The result is sorted by that hash across all partitions and has the columns of ``docs``. If
     ``key_column`` is given, it holds the hash, in place of any column of that name.
 
-    Null ids, texts and sources are ordinary values. Repeated rows draw the same count, each for itself.
+    Null ids, texts and sources are ordinary values. Rows that share an id draw independently, even if they are
+    identical, so a mixture can be mixed again. An empty table stays empty.
     """
     source = F.struct("source").alias("source")
     rows = docs.select(F.struct("*").alias("row"), source, F.xxhash64(F.lit(seed), document_key()).alias("draw"))
+    rows = tell_apart(rows, F.col("row.doc_id")).withColumn("draw", F.xxhash64("draw", "serial"))
     parts = F.ceil(F.col("rate") / _MAX_PART_RATE)
     wanted = rates.where(F.col("rate") > 0).select(source, parts.alias("parts"), (F.col("rate") / parts).alias("mean"))
     rows = salted_lookup(rows, wanted, "source", spread_by=["draw"]).withColumn("part", each_index(F.col("parts")))
