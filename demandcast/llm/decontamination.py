@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from demandcast.llm.frames import SPANS, covered, document_key, merge_spans, running_totals, stash, text_bytes
 from demandcast.llm.kernels.strings import by_blocks
 from demandcast.llm.kernels.wu_manber import WindowSearch
+from demandcast.operators.skew import salted_lookup
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, carried:
         more = reduce(DataFrame.union, hits).groupBy("key")
         more = more.agg(F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists)).alias("more"))
         joined = {name: F.concat(name, F.coalesce(F.col("more")[name], F.array())) for name in lists}
-        rows = rows.join(more, "key", "left").withColumns(joined).withColumn("spans", merge_spans("spans"))
+        rows = salted_lookup(rows, more, "key", spread_by=[F.spark_partition_id()], how="left")
+        rows = rows.withColumns(joined).withColumn("spans", merge_spans("spans"))
     rows = rows.withColumns({"n_hit": covered("spans"), "item_ids": F.sort_array(F.array_distinct("item_ids"))})
     hit = F.col("n_hit")
     return rows.withColumn("contaminated", (hit > 0) & (rule.words_per_hit * hit >= F.col("n_words")))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import stash
+from demandcast.llm.frames import stash, tell_apart
 from demandcast.llm.kernels.dom import parse_page
 from demandcast.llm.kernels.wrapper import extract_articles
 from demandcast.operators.skew import salted_lookup
@@ -17,7 +17,7 @@ from demandcast.operators.skew import salted_lookup
 COHORT_PAGES = 32
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-# A cohort of huge pages, or of one row repeated very often, is aligned in parts of this weight.
+# A cohort of huge pages is aligned in parts of this weight.
 _MAX_COHORT_BYTES = 16 << 20
 _BYTES_PER_PAGE = 16 << 10
 
@@ -41,9 +41,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html")
     rows = pages.select(F.struct("page_id", "url").alias("page"), host, html)
     hosts = stash(rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")))
-    cohort = F.xxhash64("host", F.pmod(F.xxhash64("page"), F.col("cohorts"))).alias("cohort")
-    dealt = salted_lookup(rows, hosts, "host", spread_by=["page"]).select("page", "html", cohort)
-    dealt = dealt.repartition("cohort").sortWithinPartitions("cohort", "page", "html")
+    cohort = F.xxhash64("host", F.pmod(F.xxhash64("page", "serial"), F.col("cohorts"))).alias("cohort")
+    sized = salted_lookup(tell_apart(rows, F.col("page")), hosts, "host", spread_by=["page", "serial"])
+    dealt = sized.select("page", "html", cohort).repartition("cohort").sortWithinPartitions("cohort", "page", "html")
     page_type = rows.schema["page"].dataType.simpleString()
     articles = dealt.mapInArrow(_extract_cohorts, f"page {page_type}, blocks array<string>")
     return articles.select("page.*", "blocks", F.array_join("blocks", " ").alias("text"))

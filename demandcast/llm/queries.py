@@ -82,7 +82,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size, checksum, shard of eight and slot in it, and the shard it would have of nine."""
     size, checksum = F.octet_length(text_bytes()).cast("bigint") + 1, F.crc32(text_bytes())
     docs = read_table(spark, sf_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
-    placed = assign_shards(stash(docs).withColumn("law", F.lit("key")), SHARDS, tie_break=["text_crc32"])
+    placed = assign_shards(stash(docs).withColumn("law", F.lit("key")), SHARDS)
     return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 

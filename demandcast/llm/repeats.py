@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import document_key, merge_spans, stash, text_bytes
+from demandcast.llm.frames import merge_spans, stash, tell_apart, text_bytes
 from demandcast.llm.kernels.anchors import anchor_runs
 from demandcast.llm.kernels.arrays import row_of, true_runs
 from demandcast.llm.kernels.strings import flat_bytes, substrings
@@ -54,14 +54,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout =
     A null text is empty, and a text under ``min_bytes`` loses nothing. Ids may be null or shared: every row is a
     document, so a repeated row is a repeat. An empty table gives an empty result.
     """
+    if min_bytes < WORD_BYTES or layout.pieces_per_anchor < 2:
+        raise ValueError(f"a repeat has at least {WORD_BYTES} bytes, and a bucket takes two pieces of an anchor")
 
     @F.arrow_udf("binary")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([_without_spans(text.as_py(), cut.as_py()) for text, cut in zip(texts, spans)], pa.binary())
 
-    removed = repeated_spans(docs, min_bytes, layout).groupBy("key")
+    rows = tell_apart(docs.select("doc_id", text_bytes().alias("data")), F.col("doc_id"))
+    rows = rows.select(F.struct("doc_id", "serial").alias("key"), "data")
+    removed = _repeated_spans(rows, min_bytes, layout).groupBy("key")
     removed = removed.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(document_key().alias("key"), text_bytes().alias("data"))
     rows = rows.join(removed.withColumn("spans", merge_spans("spans")), "key", "left")
     spans = F.coalesce("spans", F.array())
     sized = F.octet_length("data").cast("bigint").alias("n_bytes")
@@ -69,16 +72,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout =
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout()) -> DataFrame:
+def _repeated_spans(texts: DataFrame, min_bytes: int, layout: Layout) -> DataFrame:
     """``key, start, end``: possibly overlapping byte spans that cover every repeated string of ``min_bytes``.
 
     A frequent anchor is spread over buckets, none of which sees all its strings. Each bucket passes on one
     occurrence of each such string, and these are searched again under finer anchors. Copies thus shrink to a
     few rows, and different strings around a common passage part company, until no anchor is frequent.
     """
-    if min_bytes < WORD_BYTES or layout.pieces_per_anchor < 2:
-        raise ValueError(f"a repeat has at least {WORD_BYTES} bytes, and a bucket takes two pieces of an anchor")
-    segments = docs.select(document_key(), F.lit(0).cast("bigint"), text_bytes()).toDF("key", "start", "data")
+    segments = texts.select("key", F.lit(0).cast("bigint").alias("start"), "data")
     reach, found, unfinished = min_bytes * 3 // 4, [], True
     while unfinished:
         outcome, unfinished = _search_pass(segments, min_bytes, reach, layout)
@@ -99,7 +100,7 @@ def _search_pass(segments: DataFrame, length: int, reach: int, layout: Layout) -
 
     wanted = salted_lookup(runs, anchors.drop("bytes"), "anchor", spread_by=["key", "start", "offset"])
     cut = F.struct("offset", "bytes", "anchor", "parts")
-    with_cuts = segments.join(wanted.groupBy("key", "start").agg(F.collect_set(cut).alias("cuts")), ["key", "start"])
+    with_cuts = segments.join(wanted.groupBy("key", "start").agg(F.collect_list(cut).alias("cuts")), ["key", "start"])
     pieces = with_cuts.mapInArrow(_cut_pieces, f"{place}, data binary, anchor bigint, parts bigint")
 
     buckets = max(math.ceil(total_bytes / layout.bucket_bytes), segments.sparkSession.sparkContext.defaultParallelism)
@@ -119,7 +120,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> It
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted pieces of each segment. Spark's own substring would copy a long segment once per piece."""
-    for batch in map(_two_of_each, batches):
+    for batch in batches:
         data, offsets = flat_bytes(batch["data"])
         cuts = batch["cuts"].flatten()
         owners = np.repeat(np.arange(len(batch)), batch["cuts"].value_lengths().to_numpy())
@@ -132,14 +133,6 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["key", "start", "data", "anchor", "parts"])
 
 
-def _two_of_each(segments: pa.RecordBatch) -> pa.RecordBatch:
-    """At most two of any repeated rows. Two prove the repeat, and their spans hold for all rows of their key."""
-    identity = {"doc_id": segments["key"].field(0), "hash": segments["key"].field(1), "start": segments["start"]}
-    numbered = pa.table(identity | {"row": np.arange(len(segments))})
-    ends = numbered.group_by(list(identity), use_threads=False).aggregate([("row", "min"), ("row", "max")])
-    return segments.take(np.union1d(ends["row_min"], ends["row_max"]))
-
-
 def _search_bucket(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """One bucket's repeated spans (rows with an ``end``) and its segments for the next pass (rows with ``data``)."""
     if not (batches := list(batches)):

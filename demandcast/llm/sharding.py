@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import running_totals
+from demandcast.llm.frames import running_totals, tell_apart
 
 # The multiplier of the linear congruential generator in the published algorithm.
 _MULTIPLIER = 2862933555777941757
@@ -43,18 +41,17 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return jump(F.xxhash64(key))
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", tie_break: Sequence[str] = ()) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard: gapless from 0, in a pseudo-random order.
 
-    Columns of these two names are replaced. All rows of one key, also of the null key, share a shard; the
-    columns ``tie_break`` order them and spread them over tasks. Rows that agree in these too get adjacent
-    slots. An empty table stays empty, and a shard may get no row.
+    Columns of these two names are replaced. All rows of one key, also of the null key, share a shard, but are
+    scattered over its slots and over tasks, even if they are identical. An empty table stays empty, and a shard
+    may get no row.
     """
-    order = F.xxhash64(F.lit("slot"), key, *tie_break).alias("order")
-    identity = F.struct(key, *tie_break).alias("identity")
-    placed = rows.select(F.struct("*").alias("row"), shard_of(key, shards).alias("shard"), order, identity)
+    keyed = tell_apart(rows.select(F.struct("*").alias("row"), F.col(key).alias("key")), F.col("key"))
+    placed = keyed.withColumns({"shard": shard_of("key", shards), "order": F.xxhash64(F.lit("slot"), "key", "serial")})
     block = F.shiftright("order", 64 - _BLOCK_BITS)
-    counted = running_totals(placed, {"place": F.lit(1)}, [F.col("order"), F.col("identity")], block, ["shard"])
+    counted = running_totals(placed, {"place": F.lit(1)}, [F.struct("order", "key", "serial")], block, ["shard"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
     return counted.select(row.alias("row")).select("row.*")
 

@@ -93,7 +93,7 @@ def near_duplicate_groups(
     """
     prints, leaders = _leaders(docs, shingle_words, max_distance)
     groups = leaders.select("fingerprint", F.col("leader.key.doc_id").alias("component_id"))
-    members = salted_lookup(prints, groups, "fingerprint", spread_by=["key"])
+    members = salted_lookup(prints, groups, "fingerprint", spread_by=["key", F.spark_partition_id()])
     return members.select("key.doc_id", "fingerprint", "component_id")
 
 
@@ -104,11 +104,14 @@ def drop_near_duplicates(
 
     Among equal ids the hash of the text decides, and then the other columns, so one of any repeated rows stays.
     """
-    _, leaders = _leaders(docs, shingle_words, max_distance)
-    kept = leaders.where(F.col("first") == F.col("leader")).select("leader.key")
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key")).join(kept, "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    prints, leaders = _leaders(docs, shingle_words, max_distance)
+    kept = stash(leaders.where(F.col("first") == F.col("leader")).select("leader.key"))
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    if not prints.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        # Ahead of the join, each task passes on only one of the rows that agree in id and text.
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
+        rows = rows.withColumn("place", place).where(F.col("place") == 1)
+    return rows.join(kept, "key").select("row.*")
 
 
 def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -80,7 +80,8 @@ class TokenStore:
         folder, tokenizer = qualified(spark, folder), SharedTokenizer(spark, tokenizer_path)
         id_bytes = 2 if max(end_id, tokenizer.encoder().largest_id) < 2**16 else 4
         rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-        rows = rows.orderBy("doc_id", F.xxhash64("text")) if sort_by_id else rows
+        # The partition comes last only to let a crowd of identical rows fall into several shards.
+        rows = rows.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id()) if sort_by_id else rows
         write_shard = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id, id_bytes=id_bytes)
         documents = stash(rows.mapInArrow(write_shard, f"{_PLACES}, file string"), f"{folder}/documents")
 
