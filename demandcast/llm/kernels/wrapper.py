@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import groupby, takewhile
+from operator import eq
+
+import numpy as np
 
 from demandcast.llm.kernels.dom import CONTAINERS, Block, Node, Page
 
@@ -19,8 +26,12 @@ _MENU_LINK_SHARE = 0.7
 _DOMINANT_SHARE = 0.6
 # or this share and the page's title.
 _TITLED_SHARE = 0.3
-# Longer rows of siblings are aligned stretch by stretch, which keeps the work linear in their length.
-_STRETCH = 32
+# What tree matching keeps in memory. Scores beyond these are computed again, so neither changes a result.
+_CACHED_SCORES = 1 << 16
+_TABLE_CELLS = 1 << 18
+
+# A subtree by the numbers of its name and of its body, which is its tag and the shapes of its children.
+_Shape = tuple[int, int]
 
 
 def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -30,24 +41,87 @@ def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """
     if left.tag != right.tag:
         return 0, []
-    score, pairs = 1 + (left.name == right.name), [(left, right)]
-    for first in range(0, min(len(left.children), len(right.children)), _STRETCH):
-        lefts, rights = left.children[first : first + _STRETCH], right.children[first : first + _STRETCH]
-        matches = [[match_trees(one, other) for other in rights] for one in lefts]
-        best = [[0] * (len(rights) + 1) for _ in range(len(lefts) + 1)]
-        for i in reversed(range(len(lefts))):
-            for j in reversed(range(len(rights))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + matches[i][j][0])
-        i = j = 0
-        while best[i][j]:
-            gain, paired = matches[i][j]
-            if gain and best[i][j] == best[i + 1][j + 1] + gain:
-                pairs += paired
-                i, j = i + 1, j + 1
-            else:
-                i, j = (i + 1, j) if best[i][j] == best[i + 1][j] else (i, j + 1)
-        score += best[0][0]
-    return score, pairs
+    pairs = list(_Matcher(left, right).pairs(left, right))
+    return sum(1 + (one.name == other.name) for one, other in pairs), pairs
+
+
+class _Matcher:
+    """Aligns whole rows of siblings in two trees. Subtrees of the same shape share their scores."""
+
+    def __init__(self, left: Node, right: Node):
+        trees = [left], [right]
+        for nodes in trees:
+            for node in nodes:
+                nodes.extend(node.children)
+        shared = {node.name for node in trees[0]} & {node.name for node in trees[1]}
+        names, bodies = {name: number for number, name in enumerate(shared)}, {}
+        self._shape: dict[Node, _Shape] = {}
+        # Names that the other tree lacks never score, so they need not be told apart.
+        for unshared, nodes in zip((-1, -2), trees):
+            for node in reversed(nodes):
+                body = node.tag, tuple(self._shape[child] for child in node.children)
+                self._shape[node] = names.get(node.name, unshared), bodies.setdefault(body, len(bodies))
+        self._bodies = list(bodies)
+        self._score = lru_cache(_CACHED_SCORES)(self._score_bodies)
+
+    def pairs(self, left: Node, right: Node) -> Iterator[tuple[Node, Node]]:
+        """Two nodes of the same tag, and the best pairs below them in document order."""
+        yield left, right
+        lefts, rights = ([self._shape[child] for child in node.children] for node in (left, right))
+        # No pairing beats that of equal shapes at the start of both rows.
+        same = sum(takewhile(bool, map(eq, lefts, rights)))
+        rest = [(same + i, same + j) for i, j in self._align(lefts[same:], rights[same:])]
+        for i, j in [(place, place) for place in range(same)] + rest:
+            yield from self.pairs(left.children[i], right.children[j])
+
+    def _align(self, lefts: Sequence[_Shape], rights: Sequence[_Shape]) -> Iterator[tuple[int, int]]:
+        """The places that the best alignment pairs. A large table is rebuilt band by band from the bands' edges."""
+        if not (lefts and rights):
+            return
+        height = max(math.isqrt(len(lefts)), _TABLE_CELLS // len(rights))
+        firsts, edges, j = range(0, len(lefts), height), [np.zeros(len(rights) + 1, np.int32)], 0
+        for first in reversed(firsts[1:]):
+            *_, (_, edge, _) = self._table(lefts[first : first + height], rights, edges[-1])
+            edges.append(edge)
+        for first in firsts:
+            band = list(self._table(lefts[first : first + height], rights, edges.pop()))
+            for i, (gains, best, below) in enumerate(reversed(band), first):
+                while best[j]:
+                    if gains[j] and best[j] == below[j + 1] + gains[j]:
+                        yield i, j
+                        j += 1
+                        break
+                    if best[j] == below[j]:
+                        break
+                    j += 1
+
+    def _table(
+        self, lefts: Sequence[_Shape], rights: Sequence[_Shape], below: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per left shape, last first: its score with each right one, and the best totals with it and without it.
+
+        A total covers the rest of both rows. ``below`` holds those of whatever follows ``lefts``.
+        """
+        kinds: dict[int, int] = {}
+        names, kind_of = np.array([(name, kinds.setdefault(body, len(kinds))) for name, body in rights]).T
+        for (name, body), run in groupby(reversed(lefts)):
+            gains = np.array([self._score(body, kind) for kind in kinds], np.int32)[kind_of]
+            gains += (gains > 0) & (names == name)
+            for _ in run:
+                best = below.copy()
+                np.maximum(below[:-1], below[1:] + gains, out=best[:-1])
+                np.maximum.accumulate(best[::-1], out=best[::-1])
+                yield gains, best, below
+                below = best
+
+    def _score_bodies(self, left: int, right: int) -> int:
+        """The best score of two subtrees, without that for the names of their roots."""
+        (tag, lefts), (other_tag, rights) = self._bodies[left], self._bodies[right]
+        score = int(tag == other_tag)
+        if score and lefts and rights:
+            for _, best, _ in self._table(lefts, rights, np.zeros(len(rights) + 1, np.int32)):
+                score = 1 + int(best[0])
+        return score
 
 
 class Wrapper:
