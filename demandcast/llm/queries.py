@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.decontamination import find_contamination
 from demandcast.llm.extraction import extract_main_text
-from demandcast.llm.frames import covered, stash, text_bytes
+from demandcast.llm.frames import covered, text_bytes
 from demandcast.llm.language import identify_languages, learn_languages
 from demandcast.llm.mixing import mix_sources, source_rates
 from demandcast.llm.neighbours import VectorIndex
 from demandcast.llm.repeats import remove_repeats
-from demandcast.llm.sharding import assign_shards, shard_of
+from demandcast.llm.sharding import assign_shards, shard_of, write_shards
 from demandcast.llm.simhash import near_duplicate_groups
 from demandcast.llm.token_counts import LengthHistogram, token_lengths
 from demandcast.llm.token_store import TokenStore
@@ -78,12 +78,24 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
 
 
-def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's size, checksum, shard of eight and slot in it, and the shard it would have of nine."""
-    size, checksum = F.octet_length(text_bytes()).cast("bigint") + 1, F.crc32(text_bytes())
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
-    placed = assign_shards(stash(docs).withColumn("law", F.lit("key")), SHARDS)
-    return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+def document_shards(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write whole documents to eight shards, and give each one's size, checksum, shard and slot as read back.
+
+    ``grown_shard`` is the shard that it would have of nine.
+    """
+    placed = assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
+    path = f"{output_folder(spark, output_dir)}/shards"
+    write_shards(placed, path, in_order=True)
+    stored = spark.read.schema(placed.schema).parquet(path)
+    return stored.select(
+        "doc_id",
+        (F.octet_length(text_bytes()).cast("bigint") + 1).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
+    )
 
 
 def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

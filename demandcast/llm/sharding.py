@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import running_totals, tell_apart
+from demandcast.llm.frames import tell_apart
 
 # The multiplier of the linear congruential generator in the published algorithm.
 _MULTIPLIER = 2862933555777941757
@@ -46,12 +46,19 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Columns of these two names are replaced. All rows of one key, also of the null key, share a shard, but are
     scattered over its slots and over tasks, even if they are identical. An empty table stays empty, and a shard
-    may get no row.
+    may get no row. The rows are shuffled once, and come in order of shard and slot.
     """
     keyed = tell_apart(rows.select(F.struct("*").alias("row"), F.col(key).alias("key")), F.col("key"))
     placed = keyed.withColumns({"shard": shard_of("key", shards), "order": F.xxhash64(F.lit("slot"), "key", "serial")})
-    block = F.shiftright("order", 64 - _BLOCK_BITS)
-    counted = running_totals(placed, {"place": F.lit(1)}, [F.struct("order", "key", "serial")], block, ["shard"])
+    placed = placed.withColumns({"block": F.shiftright("order", 64 - _BLOCK_BITS), "count": F.lit(1)})
+    earlier_blocks = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # A head counts the rows before its block and, having no order, sorts first in it. Unlike a join, this lets
+    # the rows be dealt by ranges, so that the shuffle which numbers them also sorts them.
+    heads = placed.groupBy("shard", "block").count().withColumn("count", F.sum("count").over(earlier_blocks))
+    dealt = placed.unionByName(heads, allowMissingColumns=True).repartitionByRange("shard", "block")
+    in_block = Window.partitionBy("shard", "block").orderBy("order", "key", "serial")
+    place = F.sum("count").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    counted = dealt.withColumn("place", place).where(F.col("order").isNotNull())
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
     return counted.select(row.alias("row")).select("row.*")
 
@@ -62,6 +69,10 @@ def shard_moves(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc
     return placed.where(F.col("shard") != F.col("grown_shard"))
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new Parquet folder per shard, its files in slot order."""
-    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, in_order: bool = False) -> None:
+    """Write the result of :func:`assign_shards` to a new Parquet folder per shard, its files in slot order.
+
+    ``in_order`` spares a shuffle, and is only for rows that come straight from :func:`assign_shards`.
+    """
+    ordered = assigned.sortWithinPartitions("shard", "slot") if in_order else assigned.orderBy("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
