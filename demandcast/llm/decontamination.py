@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import SPANS, covered, document_key, merge_spans, running_totals, stash, text_bytes
-from demandcast.llm.kernels.strings import by_blocks
-from demandcast.llm.kernels.wu_manber import WindowSearch
-from demandcast.operators.skew import salted_lookup
+from demandcast.llm.frames import SPANS, covered, running_totals, text_bytes
+from demandcast.llm.kernels.search_files import StoredSearch, write_tables
+from demandcast.sources.workspace import output_folder, qualified
 
 
 @dataclass(frozen=True)
@@ -24,7 +20,7 @@ class OverlapRule:
     window_words: int = 13
     # A document is contaminated if at least one in so many of its words is hit.
     words_per_hit: int = 20
-    # The benchmark text whose tables, of about 20 times that size, are handed to the executors together.
+    # The benchmark text whose tables, of about 20 times that size, a task builds or holds at a time.
     part_bytes: int = 4 << 20
 
 
@@ -36,7 +32,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     short. ``spans`` are the maximal runs of a document's words inside occurrences of windows, counted from 0 with
     the end excluded. ``item_ids`` are the distinct ids of the items that occur, sorted as strings.
 
-    Texts are never shuffled. A large benchmark is searched in parts, with one scan of the documents for each.
+    Documents are scanned once and never shuffled. Tasks build the tables of the benchmark's parts into the shared
+    folder, which PyArrow must be able to open, and each batch of documents is searched by all of them in turn.
 
     Null texts have no words, so they are clean, and as items they match nothing. An item without an id is listed
     as the empty string. Repeated rows and null ids get results by their own texts. An empty benchmark hits nothing.
@@ -54,43 +51,41 @@ def _searched(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, carried:
     """The findings over all parts of the benchmark, beside the ``carried`` columns as the struct ``row``."""
     if rule.window_words < 1:
         raise ValueError("a window needs at least one word")
-    key = document_key().alias("key")
-    searches = (_search(items, rule.window_words) for items in _benchmark_parts(benchmark, rule.part_bytes))
-    rows = docs.select(F.struct(carried).alias("row"), key, next(searches)).select("row", "key", "found.*")
-    hits = [stash(docs.select(key, search).select("key", "found.*").where(F.size("spans") > 0)) for search in searches]
-    if hits:
-        lists = ("spans", "item_ids")
-        more = reduce(DataFrame.union, hits).groupBy("key")
-        more = more.agg(F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists)).alias("more"))
-        joined = {name: F.concat(name, F.coalesce(F.col("more")[name], F.array())) for name in lists}
-        rows = salted_lookup(rows, more, "key", spread_by=[F.spark_partition_id()], how="left")
-        rows = rows.withColumns(joined).withColumn("spans", merge_spans("spans"))
+    search = _search(_build_tables(_benchmark_parts(benchmark, rule.part_bytes), rule.window_words))
+    rows = docs.select(F.struct(carried).alias("row"), search).select("row", "found.*")
     rows = rows.withColumns({"n_hit": covered("spans"), "item_ids": F.sort_array(F.array_distinct("item_ids"))})
     hit = F.col("n_hit")
     return rows.withColumn("contaminated", (hit > 0) & (rule.words_per_hit * hit >= F.col("n_words")))
 
 
-def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """All items, in at least one part. A part exceeds ``max_bytes`` by less than one item."""
+def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> DataFrame:
+    """``item_id, text, part`` of all items. A part exceeds ``max_bytes`` by less than one item."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("text"))
     size = F.octet_length("item_id") + F.octet_length("text") + 1
-    parts = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / max_bytes)
-    if parts <= 1:
-        yield items.toArrow()
-        return
+    if (items.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
+        return items.withColumn("part", F.lit(1))
     order = F.xxhash64("item_id", "text")
-    placed = stash(running_totals(items, {"end": size}, [order], F.shiftright(order, 54)))
-    for part in range(parts):
-        yield placed.where(F.ceil(F.col("end") / max_bytes) == part + 1).toArrow()
+    placed = running_totals(items, {"end": size}, [order], F.shiftright(order, 54))
+    return placed.select("item_id", "text", F.ceil(F.col("end") / max_bytes).alias("part"))
 
 
-def _search(items: pa.Table, window_words: int) -> Column:
-    tables = WindowSearch(items["item_id"].combine_chunks(), items["text"].combine_chunks(), window_words)
+def _build_tables(parts: DataFrame, window_words: int) -> list[str]:
+    """Have tasks write each part's tables, and return the files of the attempts that succeeded."""
+    folder = qualified(parts.sparkSession, output_folder(parts.sparkSession, None))
+
+    def build(items: pa.Table) -> pa.Table:
+        return pa.table({"location": [write_tables(folder, items["part"][0].as_py(), items, window_words)]})
+
+    return [row.location for row in parts.groupBy("part").applyInArrow(build, "location string").collect()]
+
+
+def _search(locations: list[str]) -> Column:
+    tables = StoredSearch(locations)
 
     @F.arrow_udf(f"n_words bigint, spans {SPANS}, item_ids array<string>")
     def search(texts: pa.Array) -> pa.Array:
-        return by_blocks(tables.search, texts)
+        return tables.search(texts)
 
     # Marked so only to stop the optimiser from running the search once more for a filter on its result.
     return search.asNondeterministic()(text_bytes()).alias("found")

@@ -84,6 +84,41 @@ def test_odd_rows_and_items_match_brute_force_in_one_part_or_many(spark, odd_doc
     assert [row[:4] for row in tuples(kept)] == in_order(row for row, found in zip(ODD_ROWS, expected) if not found[-1])
 
 
+def test_one_scan_of_the_documents_serves_all_parts(spark):
+    items = [(number, prose(number, 30)) for number in range(6)]
+    texts = [" ".join(text for _, text in items), f"{items[4][1]} x {items[1][1]}", prose("clean", 30)]
+    docs, scanned = documents(spark, texts, 1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    benchmark = frame(spark, items, ITEMS)
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, OverlapRule(part_bytes=100))
+    assert tuples(found) == [
+        (0, 180, 180, [(0, 180)], list("012345"), True),
+        (1, 61, 60, [(0, 30), (31, 61)], ["1", "4"], True),
+        (2, 30, 0, [], [], False),
+    ]
+    assert scanned.value == len(texts)
+
+
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(part_bytes=300)])
+def test_benchmark_text_stays_on_the_executors(spark, odd_docs, rule, set_conf, monkeypatch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    benchmark, fetched = frame(spark, ODD_ITEMS, ITEMS), []
+
+    def recording(method):
+        return lambda rows: fetched.extend(rows.columns) or method(rows)
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(benchmark), name, recording(getattr(type(benchmark), name)))
+    found = find_contamination(odd_docs, benchmark, rule)
+    assert "text" not in fetched
+    assert tuples(found.drop("spans")) == in_order(brute_force(ODD_ROWS, ODD_ITEMS))
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert tuples(find_contamination(no_docs, frame(spark, ODD_ITEMS, ITEMS))) == []
     assert drop_contaminated(odd_docs, frame(spark, [], ITEMS)).count() == len(ODD_ROWS)
