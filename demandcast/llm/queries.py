@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.decontamination import find_contamination
 from demandcast.llm.extraction import extract_main_text
-from demandcast.llm.frames import covered, text_bytes
+from demandcast.llm.frames import covered, stash, text_bytes
 from demandcast.llm.language import identify_languages, learn_languages
 from demandcast.llm.mixing import mix_sources, source_rates
 from demandcast.llm.neighbours import VectorIndex
@@ -16,6 +16,7 @@ from demandcast.llm.sharding import assign_shards, shard_of, write_shards
 from demandcast.llm.simhash import near_duplicate_groups
 from demandcast.llm.token_counts import LengthHistogram, token_lengths
 from demandcast.llm.token_store import TokenStore
+from demandcast.llm.warc import quarantine_gaps, resolve_revisits, salvage_archives, sound_records, write_archives
 from demandcast.sources.workspace import output_folder
 
 END_ID = 1
@@ -127,3 +128,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
     found = identify_languages(docs, learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def page_archives(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page, and give its record as salvaged from there: the payload's size and digest, and its type.
+
+    A revisit is measured by the response that it ``refers_to``. Unreadable bytes are logged as ``quarantine``.
+    """
+    pages, folder = read_table(spark, sf_dir, "pages"), f"{output_folder(spark, output_dir)}/archives"
+    digests = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    findings = salvage_archives(write_archives(pages, folder)).withColumns(digests)
+    findings = stash(findings.drop("payload", "http_head", "url", "date"))
+    quarantine_gaps(findings, f"{folder}/quarantine")
+    records = sound_records(findings).withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
+    return resolve_revisits(records, *digests).select("page_id", *digests, "record_type", "refers_to")
