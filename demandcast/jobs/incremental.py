@@ -1,7 +1,8 @@
 """Stored tables that are kept current batch by batch, from scheduled loads or from a stream.
 
 Every ``apply`` may be repeated: a batch that a table has already taken changes nothing. A batch costs what its
-own keys cost: it reads only the half-years that it touches, and shuffles only the stored rows that it revises.
+own keys cost: it reads only the weeks that it touches, and of the stored rows, the items and the plans it shuffles
+only its own.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from demandcast.functions.errors import relative_error
 from demandcast.functions.rates import net_units, units_per_store, zero_if_missing
 from demandcast.functions.store_sets import count_stores, union_stores
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.weekly import assign_weeks, weekly_totals
+from demandcast.operators.key_filter import KeyFilter
+from demandcast.operators.planner import current_plans
+from demandcast.operators.weekly import Route, assign_weeks, item_tallies, sales_tallies, weekly_totals
 from demandcast.sources.calendar import FiscalCalendar
 from demandcast.sources.schemas import TABLES, ddl
+from demandcast.sources.sizes import can_broadcast
 from demandcast.sources.tables import MergeTable
 from demandcast.sources.workspace import checkpoint
 
@@ -55,9 +59,7 @@ class WeeklySeriesTable:
     def apply(self, batch_no: int, sales: DataFrame) -> DataFrame:
         """Merge a batch of sales rows, however late, and return the SKU weeks that it touched as they then stood."""
         if str(batch_no) not in self._table.batches():
-            dated = assign_weeks(sales, self._history.calendar)
-            totals = weekly_totals(dated, self._history.items, self._history.route, keep_stores=True)
-            news = totals.withColumnRenamed("key", "sku").withColumn("last_batch", F.lit(batch_no))
+            news = self._totals(sales).withColumnRenamed("key", "sku").withColumn("last_batch", F.lit(batch_no))
             self._table.merge(str(batch_no), self._added_to_stored(news))
         return self._table.changes(str(batch_no)).drop("store_set")
 
@@ -65,6 +67,13 @@ class WeeklySeriesTable:
         """``sku, ds, sales_rows, units, stores, y, last_batch``."""
         return self._table.read().drop("store_set")
 
+    def _totals(self, sales: DataFrame) -> DataFrame:
+        dated, items = assign_weeks(sales, self._history.calendar), self._history.items.drop("name")
+        if can_broadcast(items):
+            return weekly_totals(dated, items, Route.BROADCAST, keep_stores=True)
+        tallies = checkpoint(item_tallies(dated, sales_tallies()))
+        return weekly_totals(tallies, KeyFilter(tallies.select("item_key")).narrow(items), keep_stores=True)
+
     def _added_to_stored(self, new: DataFrame) -> DataFrame:
         is_new, store_set = F.col("old").isNull(), F.col("store_set")
         merged = _beside_stored(new, self._table, _SKU_WEEK).withColumns(
@@ -110,17 +119,22 @@ class ReadinessTable:
 
 
 class AlertTable:
-    """The SKU weeks whose sales miss their plan ``key, ds, yhat`` by more than ``limit`` of it."""
+    """The SKU weeks whose sales miss their plan ``key, ds, yhat`` by more than ``limit`` of it.
+
+    Plans may come as all their issues, with ``issued_at``. The current one is then found only for a batch's weeks.
+    """
 
     def __init__(self, plans: DataFrame, folder: str, limit: float = 0.5) -> None:
-        self._plans = plans.where(F.col("yhat") != 0).withColumnRenamed("key", "sku")
+        self._plans = plans
         self._limit = limit
         schema = "sku bigint, ds date, yhat double, y double, miss double, side string"
         self._table = MergeTable(plans.sparkSession, folder, _SKU_WEEK, schema, _half_year())
 
     def apply(self, batch_no: int, touched_weeks: DataFrame) -> None:
         """Follow a batch of :class:`WeeklySeriesTable`. Weeks that are back within the limit lose their alert."""
-        misses = touched_weeks.join(self._plans, _SKU_WEEK).select(
+        plans = KeyFilter(touched_weeks.select(F.col("sku").alias("key"), "ds")).narrow(self._plans)
+        plans = (current_plans(plans) if "issued_at" in plans.columns else plans).withColumnRenamed("key", "sku")
+        misses = touched_weeks.join(plans.where(F.col("yhat") != 0), _SKU_WEEK).select(
             *_SKU_WEEK,
             "yhat",
             "y",

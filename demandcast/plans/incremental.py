@@ -14,10 +14,9 @@ from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import chain_holidays
 from demandcast.jobs.history import SalesHistory
 from demandcast.jobs.incremental import AlertTable, PlanTable, ReadinessTable, WeeklySeriesTable
-from demandcast.operators.planner import current_plans
 from demandcast.plans.common import split_at
 from demandcast.sources.warehouse import Source, Warehouse
-from demandcast.sources.workspace import checkpoint, output_folder
+from demandcast.sources.workspace import output_folder
 from demandcast.streaming.requests import RequestDesk
 from demandcast.streaming.runner import replay_table
 from demandcast.streaming.sales import start_sales_stream
@@ -69,7 +68,7 @@ def stream_plan_alerts(spark: SparkSession, source: Source, output_dir: str | No
     """Compare streaming sales with the current plans, and keep the SKU weeks that miss by more than half."""
     history = SalesHistory.of_catalogue(spark, source)
     folder = f"{output_folder(spark, output_dir)}/alert_stream"
-    alerts = AlertTable(checkpoint(current_plans(history.warehouse.plan_issues())), f"{folder}/alerts")
+    alerts = AlertTable(history.warehouse.plan_issues(), f"{folder}/alerts")
     _stream_sales(history, folder, alerts)
     return alerts.read()
 

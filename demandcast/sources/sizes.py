@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 # About 100 MB as a hash table of a few numeric columns.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows``, going by that of their files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most that Spark gives one task of a file that it can split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def few_enough_to_broadcast(spark: SparkSession, count: int) -> bool:
+    """:func:`can_broadcast` for a table of codes that has been counted."""
+    return _broadcast_threshold(spark) >= 0 and count <= MAX_BROADCAST_ROWS
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` by itself, going by the size of their files. Runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -23,7 +38,7 @@ def can_broadcast(rows: DataFrame) -> bool:
     Spark's estimate ignores filters and knows nothing of databases, so a table that fails it is counted.
     A session that has turned broadcasts off is obeyed.
     """
-    return _broadcast_threshold(rows) >= 0 and (is_small(rows) or rows.count() <= MAX_BROADCAST_ROWS)
+    return _broadcast_threshold(rows.sparkSession) >= 0 and (is_small(rows) or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.sources.sizes import can_broadcast, collect_small
+from demandcast.operators.key_filter import KeyFilter
+from demandcast.sources.sizes import collect_small
 from demandcast.sources.workspace import list_paths
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -137,18 +138,20 @@ class MergeTable:
         return _without_removed(self._latest())
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows that have the keys of the stored ``rows``. Only their parts are read.
+        """The current rows that have the keys of the stored ``rows``.
 
-        Keys that are few enough to broadcast are picked out in the scan, so that no other row is shuffled.
+        Only their parts are read, and they are picked out in the scan, so that hardly any other row is shuffled.
         """
         keys = rows.select(*self._keys)
         parts = [row.part for row in collect_small(keys.select(self._part).distinct(), MAX_PARTS, "table parts")]
-        return _without_removed(self._latest(parts, F.broadcast(keys) if can_broadcast(keys) else keys))
+        return _without_removed(self._latest(parts, KeyFilter(keys)))
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", self._part)
+        """Rows with their part. Sorted by week, a large file's statistics let a batch skip the other weeks."""
+        weeks = [name for name, kind in rows.dtypes if name in self._keys and kind == "date"]
+        return rows.select("*", self._part).sortWithinPartitions("part", *weeks)
 
-    def _latest(self, parts: Iterable[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def _latest(self, parts: Iterable[int] | None = None, keys: KeyFilter | None = None) -> DataFrame:
         """The latest version, even if it is a removal, of each key or of ``keys``, in all or some ``parts``."""
         layers = self._layers()
         chosen = list(layers.values()) if parts is None else [layers[part] for part in parts]
@@ -156,7 +159,7 @@ class MergeTable:
         changes = self._changes.read_folders([folder for _, later in chosen for folder in later])
         commit_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "_", 1).cast("int")
         versions = snapshots.withColumn("layer", F.lit(0)).union(changes.withColumn("layer", commit_number))
-        versions = versions if keys is None else versions.join(keys, self._keys, "left_semi")
+        versions = versions if keys is None else keys.keep(versions)
         if any(len(snapshot + later) > 1 for snapshot, later in chosen):
             recency = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("layer")))
             versions = versions.withColumn("layer", recency).where(F.col("layer") == 1)

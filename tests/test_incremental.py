@@ -54,8 +54,9 @@ def test_only_the_parts_that_batches_touch_are_read_and_compacted(spark, tmp_pat
     assert all("/part=1/" in file for file in found.inputFiles())
 
 
-def test_a_batch_shuffles_as_much_into_ten_times_the_skus(spark, tmp_path, work_of, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "1")
+@pytest.mark.parametrize("broadcast_limit", ["1", "-1"])
+def test_a_batch_shuffles_as_much_into_ten_times_the_skus(spark, tmp_path, work_of, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
 
     def shuffled_rows(skus):
         items = [(sku, sku, "a", 1, "b", 1, "c") for sku in range(skus)]
@@ -66,16 +67,18 @@ def test_a_batch_shuffles_as_much_into_ten_times_the_skus(spark, tmp_path, work_
         history = SalesHistory.of_catalogue(spark, folder)
         weekly, plans = WeeklySeriesTable(history, f"{folder}/weekly"), PlanTable(spark, f"{folder}/plans")
         readiness = ReadinessTable(spark, f"{folder}/readiness", history.calendar, min_weeks=26)
+        alerts = AlertTable(history.warehouse.plan_issues(), f"{folder}/alerts", limit=0.1)
 
-        def apply(batch_no, below):
-            batch = history.warehouse.sales().where(f"item_key < {below}")
-            readiness.apply(batch_no, weekly.apply(batch_no, batch))
+        def apply(batch_no, every):
+            touched = weekly.apply(batch_no, history.warehouse.sales().where(f"item_key % {every} = 0"))
+            readiness.apply(batch_no, touched)
+            alerts.apply(batch_no, touched)
             revised = F.col("issued_at") + F.make_interval(days=F.lit(batch_no))
-            planned = history.warehouse.table("planner_forecasts").where(f"sku < {below}")
+            planned = history.warehouse.table("planner_forecasts").where(f"sku % {every} = 0")
             plans.apply(str(batch_no), planned.withColumn("issued_at", revised))
 
-        apply(1, skus)
-        return work_of(lambda: apply(2, 5)).shuffled_rows
+        apply(1, 1)
+        return work_of(lambda: apply(2, skus // 5)).shuffled_rows
 
     assert 0 < shuffled_rows(500) <= 1.1 * shuffled_rows(50)
 
