@@ -1,9 +1,8 @@
 """The few numerical steps that Spark has no expression for. Each works on a bounded block of series."""
 
-from pyspark import cloudpickle
+import sys
 
-from demandcast.kernels import arrow_io, balancing, correlation, curve_fit, futures, smoothing
+from pyspark import cloudpickle
 
 # Tasks carry the kernels' code with them, so executors need NumPy and PyArrow but not this package.
-for _module in (arrow_io, balancing, correlation, curve_fit, futures, smoothing):
-    cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.config import SKU, Level
+from demandcast.sources.audit import FAULT, audited_schema
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.conversions import can_convert, code_type, convert, is_whole
-from demandcast.sources.schemas import TABLES, Columns
-from demandcast.sources.workspace import parquet_schema, path_exists
-
-
-class SchemaError(ValueError):
-    """A source table lacks a column or holds it in a type that cannot stand for the expected one."""
+from demandcast.sources.schemas import TABLES, Columns, SchemaError
+from demandcast.sources.workspace import path_exists
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,21 +40,25 @@ class _Naming:
 
 @dataclass(frozen=True)
 class ParquetSource(_Naming):
-    """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or directory per table, named ``<table>.parquet``.
+
+    ``locations`` gives the whole path of any table that lies elsewhere.
+    """
 
     folder: str
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{self.table_names.get(table, table)}.parquet"
+        return self.locations.get(table, f"{self.folder}/{self.table_names.get(table, table)}.parquet")
 
     def has(self, spark: SparkSession, table: str) -> bool:
         """Whether the table exists."""
         return path_exists(spark, self.path(table))
 
     def schema(self, spark: SparkSession, table: str) -> T.StructType:
-        """The table's columns as they are stored."""
-        return parquet_schema(spark, self.path(table))
+        """The table's columns as they are stored, going by every one of its files."""
+        return audited_schema(spark, self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType, weeks: Weeks | None = None) -> DataFrame:
         """Read some stored columns. Files split themselves, so ``weeks`` is not needed."""
@@ -122,6 +123,17 @@ class JdbcSource(_Naming):
 Source = str | ParquetSource | JdbcSource
 
 
+def _is_absent(found: T.StructField | None) -> bool:
+    return found is None or FAULT in found.metadata
+
+
+def _fault(found: T.StructField | None, wanted: str) -> str | None:
+    """Why a stored column cannot be read as the ``wanted`` type, if it cannot."""
+    if _is_absent(found):
+        return found.metadata[FAULT] if found else "is missing"
+    return None if can_convert(found.dataType, wanted) else f"is {found.dataType.simpleString()}, not {wanted}"
+
+
 class Warehouse:
     """The tables of one source. Tables about SKUs name that column ``key``, as the operators do.
 
@@ -154,8 +166,7 @@ class Warehouse:
         fields, conversions, faults = {}, [], []
         for name, wanted in (columns or self._used_columns(table, stored)).items():
             found = self._stored_field(table, name, stored)
-            if found is None or not can_convert(found.dataType, wanted):
-                fault = "is missing" if found is None else f"is {found.dataType.simpleString()}, not {wanted}"
+            if fault := _fault(found, wanted):
                 faults.append(f"{self.source.table_names.get(table, table)}.{self._stored_name(table, name)} {fault}")
                 continue
             # Many writers, older Spark among them, cannot mark a timestamp as having no zone.
@@ -192,6 +203,11 @@ class Warehouse:
         view._sales_filters = (*self._sales_filters, keep)
         return view
 
+    @property
+    def is_filtered(self) -> bool:
+        """Whether this is a view by :meth:`filter_sales`, whose rows no list of files describes."""
+        return bool(self._sales_filters)
+
     def as_stored(self, level: Level) -> Level:
         """``level`` with the type of code, number or text, that suits its column in the item table."""
         stored = self._stored_field("item_master", level.code_column)
@@ -232,7 +248,7 @@ class Warehouse:
 
     def _used_columns(self, table: str, stored: T.StructType | None) -> Columns:
         columns = dict(TABLES[table]) | (self._item_key() if "item_key" in TABLES[table] else {})
-        if "loaded_at" in columns and self._stored_field(table, "loaded_at", stored) is None:
+        if "loaded_at" in columns and _is_absent(self._stored_field(table, "loaded_at", stored)):
             del columns["loaded_at"]
         return columns
 

@@ -6,10 +6,12 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,6 +52,50 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action beside the caller's own. Leaving waits for all, and raises their errors."""
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()
+
+
+def folder_entries(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names in a folder with their sizes; none if it is missing."""
+    system, location = _hadoop_path(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file where there is none yet."""
+    system, location = _hadoop_path(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` that must not exist, in a folder that need not."""
+    if path_exists(spark, target):
+        raise FileExistsError(target)
+    _make_folder(spark, target.rpartition("/")[0])
+    _rename(spark, path, target)
+
+
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, sorted, on any file system that Spark reads."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
@@ -117,7 +163,7 @@ def replacing_parts(spark: SparkSession, path: str, parts: Collection[str]) -> I
     path = path.rstrip("/")
     staged, kept = _new_version(spark, path), _new_version(spark, path)
     yield staged
-    earlier, written = ({part.rpartition("/")[2] for part in list_paths(spark, each, "*")} for each in (path, staged))
+    earlier, written = folder_entries(spark, path), folder_entries(spark, staged)
     _make_folder(spark, path)
     for part in parts:
         if part in earlier:
@@ -133,6 +179,11 @@ def restore_folder(spark: SparkSession, path: str) -> None:
         _rename(spark, f"{path}.earlier", _new_version(spark, path) if path_exists(spark, path) else path)
 
 
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where a reader finds the folder ``path``, also while it is being replaced or after a stop at that moment."""
+    return f"{path}.earlier" if not path_exists(spark, path) and path_exists(spark, f"{path}.earlier") else path
+
+
 def _new_version(spark: SparkSession, path: str) -> str:
     parent, _, name = qualified(spark, path).rpartition("/")
     return f"{parent}/versions/{name}-{uuid.uuid4().hex}"
