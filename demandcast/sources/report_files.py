@@ -7,17 +7,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.config import SKU, WEEKS_PER_YEAR, Level
-from demandcast.functions.text import parse_code
+from demandcast.functions.text import csv_fields, csv_unquote, parse_code
 from demandcast.operators.ordering import with_position
 from demandcast.operators.reporting import week_columns
-from demandcast.sources.schemas import ddl
+from demandcast.operators.skew import salted_lookup
+from demandcast.sources.audit import list_files
+from demandcast.sources.csv_records import PLACE, read_records
+from demandcast.sources.schemas import SchemaError, ddl
+from demandcast.sources.sizes import bytes_per_task, estimated_bytes
 from demandcast.sources.tables import MARK_SUCCESS
-from demandcast.sources.warehouse import SchemaError
-from demandcast.sources.workspace import replacing_folder
+from demandcast.sources.workspace import checkpoint, replacing_folder
 
 # File names and headings that the buyers' spreadsheets expect.
 REPORT_FILE = "SalesUnits_forecast_result_by_{level}.csv"
@@ -57,6 +60,21 @@ class ReportLayout:
         return [*identity, *map(str, range(1, self.weeks + 1)), *(VENDOR_HEADINGS if self.vendors else ())]
 
 
+class MethodLayout(ReportLayout):
+    """The columns of a report that several methods fill: code, pass, method and one per week."""
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """Column names and types, in file order."""
+        identity = {"key": self.level.code_type, "pass_no": "int", "method": "string"}
+        return identity | dict.fromkeys(week_columns(self.weeks), "double")
+
+    @property
+    def headings(self) -> list[str]:
+        """The header row."""
+        return [self.level.code_heading, "Pass", "Method", *map(str, range(1, self.weeks + 1))]
+
+
 def report_path(output_dir: str, level: Level = SKU) -> str:
     """Where a level's report lies in an output folder."""
     return f"{output_dir}/{REPORT_FILE.format(level=level.code_heading)}"
@@ -80,10 +98,19 @@ def write_report(report: DataFrame, path: str, layout: ReportLayout) -> None:
 
 
 def read_report(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:
-    """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise."""
+    """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise.
+
+    Spark parses a file with quoted line breaks in one task, so files too large for that are first cut into records.
+    """
     schema = ddl(dict(zip(layout.headings, layout.columns.values())))
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
     rows = reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False).toDF(*layout.columns)
+    limit = bytes_per_task(spark)
+    if estimated_bytes(rows) > limit and not list_files(spark, paths).where(F.col("size") > limit).isEmpty():
+        as_expected = F.col("header") == F.lit(layout.headings)
+        records = _below_headers(read_records(spark, paths), as_expected, "other headings")
+        options = {name: str(value) for name, value in (_CSV_OPTIONS | {"mode": "FAILFAST"}).items()}
+        rows = records.select(F.inline(F.array(F.from_csv("record", ddl(layout.columns), options))))
     return rows.fillna({"key": ""}) if layout.level.code_type == "string" else rows
 
 
@@ -92,35 +119,46 @@ def read_report_keys(spark: SparkSession, paths: str | list[str], layout: Report
     return read_report(spark, paths, layout).select("key")
 
 
-def write_backlog(entries: DataFrame, path: str, level: Level = SKU) -> None:
-    """Replace the backlog at ``path``: one pipe-separated column in list order, repeats and blanks included.
+def backlog_writer(entries: DataFrame, level: Level = SKU) -> DataFrameWriter:
+    """A writer of one pipe-separated column in list order, repeats and blanks included.
 
     The file is itself a request list, so a later run can take it as input.
     """
     code = F.coalesce(F.col("key").cast("string"), F.lit("")).alias(level.code_heading)
+    return entries.orderBy("line_no").select(code).write.format("csv").options(sep="|", **_CSV_OPTIONS)
+
+
+def write_backlog(entries: DataFrame, path: str, level: Level = SKU) -> None:
+    """Replace the backlog at ``path``."""
     with replacing_folder(entries.sparkSession, path) as staged:
-        entries.orderBy("line_no").select(code).write.options(**_CSV_OPTIONS).csv(staged, sep="|")
+        backlog_writer(entries, level).save(staged)
 
 
-def read_requests(spark: SparkSession, path: str, level: Level = SKU, multiline: bool = True) -> DataFrame:
-    """``line_no, key`` from the first column of a CSV file or folder that has the level's heading, in file order.
+def read_requests(spark: SparkSession, paths: str | list[str], level: Level = SKU, multiline: bool = True) -> DataFrame:
+    """``line_no, key`` from each CSV file's first column with the level's heading, by file name and in file order.
 
-    Entries that are not a code become blank and keep their place. Clear ``multiline`` for files
-    without quoted line breaks, which lets Spark split a large one across tasks.
+    Entries that are not a code become blank and keep their place. Several tasks share a large file, also if its
+    values hold line breaks; clearing ``multiline`` promises that they do not, and saves looking for them.
     """
-    options = _CSV_OPTIONS | {"multiLine": multiline}
-    header = list(spark.read.options(**options).csv(path, header=False).first() or ())
-    if level.code_heading not in header:
-        raise SchemaError(f"{path} has no column headed {level.code_heading}")
-    # Spark renames headings that repeat or are empty, and can then no longer check that all files have the same.
-    reader = spark.read.options(**options)
-    records = reader.csv(path, enforceSchema=False)
-    records = records if records.columns == header else reader.csv(path, enforceSchema=True)
-    text = records[header.index(level.code_heading)]
-    entries = records.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("record"),
-        (parse_code(text) if level.code_type == "bigint" else text.try_cast(level.code_type)).alias("key"),
-    )
-    return with_position(entries, ["file", "split", "record"], "line_no").select("line_no", "key")
+    is_text = level.code_type == "string"
+    records = read_records(spark, paths, multiline, line_end="\n" if is_text else None)
+    column = F.array_position("header", level.code_heading).cast("int") - 1
+    entries = _below_headers(records, column >= 0, f"no column headed {level.code_heading}")
+    # A backlog has a single column, and leaves the commas in its codes unquoted.
+    whole = F.when(F.lit(is_text) & (F.size("header") == 1), F.col("record"))
+    fields = entries.withColumn("text", whole.otherwise(F.get(csv_fields(F.col("record")), column)))
+    text = F.nullif(csv_unquote(F.col("text")), F.lit(""))
+    key = parse_code(F.col("text")) if level.code_type == "bigint" else F.col("text").try_cast(level.code_type)
+    order = {"name": F.substring_index("file", "/", -1), **{name: F.col(name) for name in PLACE}}
+    keys = fields.withColumns({"text": text, **order}).select(*order, key.alias("key"))
+    return with_position(keys, list(order), "line_no").select("line_no", "key")
+
+
+def _below_headers(records: DataFrame, is_sound: Column, fault: str) -> DataFrame:
+    """All records but each file's first, with that as the list ``header``. One that is not sound raises."""
+    place = F.struct("split", "line")
+    firsts = records.groupBy("file").agg(F.min(place).alias("first"), F.min_by("record", place).alias("header"))
+    headers = checkpoint(firsts.withColumn("header", F.transform(csv_fields(F.col("header")), csv_unquote)))
+    if unsound := headers.where(~is_sound).first():
+        raise SchemaError(f"{unsound.file} has {fault}")
+    return salted_lookup(records, headers, "file", ["split", "line"]).where(place != F.col("first"))

@@ -8,10 +8,12 @@ import random
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
-from demandcast import SchemaError
+from demandcast import Level, SchemaError
 from demandcast.operators.requests import uploaded_entries
 from demandcast.plans import inputs
+from demandcast.sources.csv_records import read_records
 from demandcast.sources.report_files import read_requests, write_backlog
 from tests.support import frame, tuples
 
@@ -113,3 +115,35 @@ def test_a_request_file_needs_its_column(spark, tmp_path):
     (tmp_path / "list.csv").write_text("Item\n1\n")
     with pytest.raises(SchemaError, match="SKU"):
         read_requests(spark, str(tmp_path / "list.csv"))
+
+
+def test_several_tasks_read_a_file_with_quoted_line_breaks_as_one_would(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1500")
+    draw = random.Random(3)
+    notes = ["a", '5" nails', '"x\n7,y\n"', '"\n\n"', '"say ""\r\n8"",\n"', '","', '""', '"' + "9,z\n" * 900 + '"']
+    codes = ["12", '"3\r\n4"', '"5\n"', '"a,""b"', "", "é"]
+    lines = [f"{draw.choice(notes[:-1])},{draw.choice(codes)},{draw.choice(notes[:-1])}" for _ in range(1200)]
+    lines[300:302] = [f"{notes[-1]},1", ""]
+    content = '"A\nnote",Code,More\r\n' + "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+    (path := tmp_path / "list.csv").write_bytes(content.encode())
+    expected = [record[1] or None for record in csv.reader(io.StringIO(content, newline="")) if record][1:]
+    assert tuples(read_requests(spark, str(path), Level.of_columns("Code", "Name"))) == list(enumerate(expected, 1))
+    assert read_records(spark, str(path)).select("split").distinct().count() > 10
+
+
+def test_each_file_of_a_list_has_its_own_header_and_line_ends(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"\nSKU,Note\n1,x\n")
+    (tmp_path / "b.csv").write_bytes(b'Note,SKU\r"x\ry",2\rz,3')
+    assert tuples(read_requests(spark, str(tmp_path))) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_a_quote_that_is_never_closed_swallows_no_entries(spark, tmp_path):
+    (tmp_path / "list.csv").write_text('SKU,Note\n1,"x\n2,y\n')
+    with pytest.raises(PySparkException, match="list.csv ends inside a quoted value"):
+        read_requests(spark, str(tmp_path))
+
+
+def test_text_codes_survive_the_backlog(spark, tmp_path):
+    level, codes = Level.of_columns("Code", "Name"), list(enumerate(["a,b", 'c|"d"', None, " e\n,f "], 1))
+    write_backlog(frame(spark, codes, "line_no bigint, key string"), f"{tmp_path}/backlog", level)
+    assert tuples(read_requests(spark, f"{tmp_path}/backlog", level)) == codes
