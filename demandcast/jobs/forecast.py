@@ -16,17 +16,33 @@ from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.functions.times import is_before, moment_of
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
+from demandcast.operators.key_filter import KeyFilter
 from demandcast.operators.reporting import append_reports, assemble_report
-from demandcast.operators.requests import first_requests, unforecast_entries
-from demandcast.operators.weekly import week_digest
+from demandcast.operators.requests import first_requests, keep_requested, requested_keys, unforecast_entries
+from demandcast.operators.weekly import Route, week_digest
 from demandcast.sources import report_files
-from demandcast.sources.publication import BASIS, Publication
+from demandcast.sources.manifest import items_loaded_between, list_sales, sales_changes
+from demandcast.sources.publication import Edition, Publication
 from demandcast.sources.warehouse import Warehouse
 from demandcast.sources.workspace import checkpoint
 
 Requests = DataFrame | str | None
 
-_FROM_MODELS = ("sales_digest", "n_obs", "y_min", "y_max", "converged")
+# What a report row rests on.
+BASIS = {
+    # The run that made it, counted from the last fresh one.
+    "run_no": "int",
+    # Whether that run was a refresh of an earlier report.
+    "refreshed": "boolean",
+    # The load time up to which that run saw the sales; null if it saw all.
+    "loaded_before": "timestamp_ntz",
+    # A hash of the weekly totals that it saw.
+    "sales_digest": "bigint",
+    "n_obs": "int",
+    "y_min": "double",
+    "y_max": "double",
+}
+_FROM_MODELS = ("sales_digest", "n_obs", "y_min", "y_max")
 
 
 @dataclass(frozen=True)
@@ -77,7 +93,9 @@ def run_forecast(
     if keep_models:
         models = checkpoint(models.drop("points"))
         forecaster.store(models, models_path(output_dir, config))
-    return job.publish(job.report_rows(_forecasts(forecaster, models, run_no=1), forecaster.history), run_no=1)
+    rows = job.report_rows(_forecasts(forecaster, models, run_no=1), forecaster.history)
+    # Sales that the caller read at some earlier time may be older than their files are now.
+    return job.publish_whole(rows, run_no=1, manifest=job.manifest if item_weeks is None else None)
 
 
 def resume_forecast(
@@ -85,15 +103,25 @@ def resume_forecast(
 ) -> ForecastRun:
     """Forecast the entries that the report in ``output_dir`` lacks, and add them to it. Its rows stay as they are.
 
-    A missing or half-written report counts as empty, and one made under other settings is refused.
-    ``config.max_entries`` counts from the top of the whole list, so a long list can be worked off under a
-    rising limit.
+    Only the new rows are written. A missing or half-written report counts as empty. One that was made under other
+    settings, or holds a key that is no longer due, is refused. ``config.max_entries`` counts from the top of the whole
+    list, so a long list can be worked off under a rising limit.
     """
     job = _Job(warehouse, output_dir, config, requests)
-    run_no, written = job.publication.last_run() + 1, job.publication.read()
-    forecaster = Forecaster(SalesHistory(warehouse, config, checkpoint(unforecast_entries(job.due, written))))
+    publication, edition = job.publication, job.publication.current()
+    if not edition:
+        return run_forecast(warehouse, output_dir, config, job.entries)
+    written, run_no = checkpoint(publication.report(edition).select("key")), edition.notes["run_no"] + 1
+    require_still_due(written, job.due)
+    forecaster = Forecaster(_history_of(warehouse, config, unforecast_entries(job.due, written)))
     added = job.report_rows(_forecasts(forecaster, _fit(forecaster), run_no), forecaster.history)
-    return job.publish(checkpoint(append_reports(written, added)), run_no, is_news=run_no == 1 or not added.isEmpty())
+    if not added.isEmpty():
+        edition, backlog = publication.publish(added, job.entries, edition, run_no=run_no)
+    elif not publication.answers(edition, job.entries):
+        edition, backlog = publication.publish(None, job.entries, edition)
+    else:
+        backlog = unforecast_entries(job.entries, written)
+    return ForecastRun(publication.rows(edition), backlog)
 
 
 def refresh_forecast(
@@ -105,63 +133,127 @@ def refresh_forecast(
 ) -> ForecastRun:
     """Make the files in ``output_dir`` what a fresh run gives, on the sales loaded before ``loaded_before`` or on all.
 
-    Each report row remembers a hash of the weekly totals behind it. Only keys whose totals now differ, by
-    whichever load, and keys newly due are fitted again, and marked ``refreshed``. Keys that no longer qualify, or
-    that a changed list or limit no longer asks for, leave the report. Other changes of settings are refused.
+    The report remembers the sales files and the items behind it. Only keys whose items or rows have changed since,
+    and keys newly due, are totalled again; if there are none, the sales are not read. Of these keys, those whose
+    totals differ are fitted again and marked ``refreshed``. Keys that no longer qualify, or that a changed list or
+    limit no longer asks for, leave the report. Other changes of settings are refused.
     """
+    visible = warehouse
     if loaded_before is not None:
         warehouse.verify("unit_sales")
-        warehouse = warehouse.filter_sales(lambda sales: sales.where(is_before(F.col("loaded_at"), loaded_before)))
-    job = _Job(warehouse, output_dir, config, requests)
-    run_no, written = job.publication.last_run() + 1, job.publication.read()
-    forecaster = Forecaster(SalesHistory(warehouse, config, job.due))
-    if run_no == 1:
-        first = _forecasts(forecaster, _fit(forecaster), run_no, loaded_before)
-        return job.publish(job.report_rows(first, forecaster.history), run_no)
-
-    known = written.select("key", "sales_digest", F.lit(True).alias("known"))
-    weekly = _digested_weeks(forecaster).withColumn("sales_digest", F.bit_xor("digest").over(Window.partitionBy("key")))
-    weekly = checkpoint(weekly.join(known, ["key", "sales_digest"], "left"))
-    models = _fit(forecaster, weekly.where(F.col("known").isNull()))
-    reworked = _forecasts(forecaster, models, run_no, loaded_before).withColumn("refreshed", F.lit(True))
-    kept = written.join(weekly.where("known").select("key").distinct(), "key", "left_semi").select(*reworked.columns)
-    rows = job.report_rows(append_reports(kept, reworked), forecaster.history)
-    return job.publish(rows, run_no, is_news=_content_hash(rows) != _content_hash(written))
+        visible = warehouse.filter_sales(lambda sales: sales.where(is_before(F.col("loaded_at"), loaded_before)))
+    job = _Job(warehouse, output_dir, config, requests, loaded_before)
+    publication, edition = job.publication, job.publication.current()
+    if not edition:
+        forecaster = Forecaster(SalesHistory(visible, config, job.due))
+        first = _forecasts(forecaster, _fit(forecaster), 1, loaded_before)
+        return job.publish_whole(job.report_rows(first, job.history), 1, job.manifest)
+
+    run_no, written = edition.notes["run_no"] + 1, checkpoint(publication.rows(edition))
+    suspects, manifest, sources_differ = job.changes_since(edition, written)
+    forecasts = written.drop("label", "vendor_number", "vendor_name")
+    if any_suspect := not suspects.isEmpty():
+        forecaster = Forecaster(_history_of(visible, config, keep_requested(suspects, job.due)))
+        reviewed = _reviewed(forecaster, forecasts.join(suspects, "key", "left_semi"), run_no, loaded_before)
+        forecasts = append_reports(forecasts.join(suspects, "key", "left_anti"), reviewed)
+    rows = job.report_rows(forecasts, job.history)
+    if _content_hash(rows) != _content_hash(written):
+        return job.publish_whole(rows, run_no, manifest)
+    if sources_differ or any_suspect or not publication.answers(edition, job.entries):
+        publication.publish(None, job.entries, edition, **job.sources(run_no - 1, manifest))
+    return ForecastRun(rows, unforecast_entries(job.entries, rows))
+
+
+def require_still_due(report: DataFrame, due: DataFrame) -> None:
+    """Refuse to add to a report that holds a key which the list, or its limit, no longer asks for."""
+    if dropped := report.select("key").join(requested_keys(due), "key", "left_anti").first():
+        raise ValueError(f"the report holds {dropped.key}, which is no longer due; refresh it or start a fresh run")
 
 
 class _Job:
     """What the three kinds of run share. Making one checks the inputs, before anything is written."""
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, config: ForecastConfig, requests: Requests) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        output_dir: str,
+        config: ForecastConfig,
+        requests: Requests,
+        loaded_before: datetime | None = None,
+    ) -> None:
         level = config.level
         warehouse.items(level)
-        for window in (config.train, config.holdout):
-            warehouse.sales(warehouse.calendar.weeks(window))
+        self._weeks = warehouse.calendar.weeks(config.train).through(warehouse.calendar.weeks(config.holdout))
+        warehouse.sales(self._weeks)
+        self.manifest = None if warehouse.is_filtered else list_sales(warehouse)
+        self._loaded_before = loaded_before
         self._vendors = warehouse.vendors(level) if level.is_sku and warehouse.has("sku_vendors") else None
-        self._entries = _entries(warehouse, config, requests)
-        self._backlog_path = report_files.backlog_path(output_dir, level)
-        self.due = first_requests(self._entries, config.max_entries)
+        self.entries = request_entries(warehouse, config, requests)
+        self.due = first_requests(self.entries, config.max_entries)
+        self.history = SalesHistory(warehouse, config, self.due)
         layout = report_files.ReportLayout(level, config.report_weeks, vendors=self._vendors is not None)
-        settings = repr((replace(config, max_entries=None), layout))
-        self.publication = Publication(warehouse.spark, output_dir, layout, settings)
+        settings = repr((replace(config, max_entries=None), layout, self._weeks))
+        self.publication = Publication(warehouse.spark, output_dir, layout, settings, BASIS)
 
     def report_rows(self, forecasts: DataFrame, history: SalesHistory) -> DataFrame:
         """Complete report rows, with today's labels and vendors, computed once and stored."""
         rows = assemble_report(forecasts, history.labels(), self._vendors)
         return checkpoint(rows.select(*self.publication.layout.columns, *BASIS))
 
-    def publish(self, rows: DataFrame, run_no: int, is_news: bool = True) -> ForecastRun:
-        """Replace the report by the stored ``rows``, if they are news, and the backlog by what that file lacks."""
-        publication = self.publication
-        if is_news:
-            publication.replace(rows, run_no)
-        published = report_files.read_report_keys(publication.spark, publication.path, publication.layout)
-        backlog = checkpoint(unforecast_entries(self._entries, published))
-        report_files.write_backlog(backlog, self._backlog_path, publication.layout.level)
+    def publish_whole(self, rows: DataFrame, run_no: int, manifest: DataFrame | None) -> ForecastRun:
+        """Replace the report by the stored ``rows``, which rest on the sales in ``manifest`` if these are known."""
+        _, backlog = self.publication.publish(rows, self.entries, run_no=run_no, **self.sources(run_no, manifest))
         return ForecastRun(rows, backlog)
 
+    def sources(self, run_no: int, manifest: DataFrame | None) -> dict[str, object]:
+        """What :meth:`changes_since` needs to know of a report whose rows up to ``run_no`` are all current."""
+        tables = {} if manifest is None else {"sales": manifest, "items": self.history.items.drop("name")}
+        return {"tables": tables, "checked_run": run_no, "cutoff": self._loaded_before and str(self._loaded_before)}
+
+    def changes_since(self, edition: Edition, written: DataFrame) -> tuple[DataFrame, DataFrame | None, bool]:
+        """The keys whose rows, or lack of one, may be out of date; today's manifest; and whether that is news."""
+        warehouse, items = self.history.warehouse, self.history.items.drop("name")
+        everything = items.select("key").union(written.select("key"))
+        if self.manifest is None or not edition.tables:
+            return checkpoint(everything.distinct()), self.manifest, True
+        changes = sales_changes(warehouse, self.publication.table(edition, "sales"), self._weeks)
+        if changes.items is None:
+            return checkpoint(everything.distinct()), changes.manifest, True
+
+        cutoff = edition.notes["cutoff"] and datetime.fromisoformat(edition.notes["cutoff"])
+        sold = changes.items.union(items_loaded_between(warehouse, self._weeks, cutoff, self._loaded_before))
+        pairs = items.union(self.publication.table(edition, "items")).groupBy("item_key", "key").count()
+        suspects = [
+            KeyFilter(checkpoint(sold.distinct())).narrow(items),
+            pairs.where(F.col("count") == 1),
+            # A resumed run saw the sales of its own time, which no manifest records.
+            written.where(F.col("run_no") > edition.notes["checked_run"]),
+        ]
+        keys = append_reports(*(rows.select("key") for rows in suspects)).distinct()
+        return checkpoint(keys), changes.manifest, changes.files_differ or cutoff != self._loaded_before
+
+
+def _history_of(warehouse: Warehouse, config: ForecastConfig, entries: DataFrame) -> SalesHistory:
+    """The history of what may be a small part of the catalogue. Sales of other items get no further than the scan."""
+    entries = checkpoint(entries)
+    history = SalesHistory(warehouse, config, entries)
+    if history.route is Route.BROADCAST:
+        return history
+    own_items = KeyFilter(checkpoint(history.items.select("item_key")))
+    return SalesHistory(warehouse.filter_sales(own_items.narrow), config, entries)
+
+
+def _reviewed(forecaster: Forecaster, written: DataFrame, run_no: int, loaded_before: datetime | None) -> DataFrame:
+    """The forecasts of a history's keys: those ``written`` where the totals behind them still hold, else new ones."""
+    known = written.select("key", "sales_digest", F.lit(True).alias("known"))
+    weekly = _digested_weeks(forecaster).withColumn("sales_digest", F.bit_xor("digest").over(Window.partitionBy("key")))
+    weekly = checkpoint(weekly.join(known, ["key", "sales_digest"], "left"))
+    models = _fit(forecaster, weekly.where(F.col("known").isNull()))
+    reworked = _forecasts(forecaster, models, run_no, loaded_before).withColumn("refreshed", F.lit(True))
+    return append_reports(written.join(weekly.where("known").select("key").distinct(), "key", "left_semi"), reworked)
+
 
-def _entries(warehouse: Warehouse, config: ForecastConfig, requests: Requests) -> DataFrame:
+def request_entries(warehouse: Warehouse, config: ForecastConfig, requests: Requests) -> DataFrame:
     """The request list as ``line_no, key``."""
     level = config.level
     if isinstance(requests, DataFrame):

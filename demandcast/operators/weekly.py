@@ -129,8 +129,11 @@ def weekly_totals(
 
 
 def week_digest() -> Column:
-    """A hash of one row of :func:`weekly_totals`, which any further or corrected sale of that week changes."""
-    return F.xxhash64("ds", "sales_rows", "stores", F.col("units").cast("float"))
+    """A hash of one row of :func:`weekly_totals`, which any further or corrected sale of that week changes.
+
+    Units are rounded to about a millionth, which hides the order in which they were added up.
+    """
+    return F.xxhash64("ds", "sales_rows", "stores", F.rint(F.col("units") * 2**20))
 
 
 def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level]) -> DataFrame:
@@ -212,7 +215,7 @@ def last_weeks(series: DataFrame, count: int) -> DataFrame:
     return series.withColumn("recency", recency).where(F.col("recency") <= count)
 
 
-def points(weeks: Weeks) -> Column:
+def points(weeks: Weeks, y: str = "y") -> Column:
     """Aggregate: one key's values within ``weeks`` as the list ``points``."""
-    point = F.struct(weeks.index(F.col("ds")).alias("week_index"), F.col("y"))
-    return F.sort_array(F.collect_list(F.when(F.col("y").isNotNull(), point))).alias("points")
+    point = F.struct(weeks.index(F.col("ds")).alias("week_index"), F.col(y).alias("y"))
+    return F.sort_array(F.collect_list(F.when(F.col(y).isNotNull(), point))).alias("points")

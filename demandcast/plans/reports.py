@@ -12,6 +12,7 @@ from demandcast.config import CLASS, DEFAULT, DEPT, LATEST_WINDOW, FiscalWindow,
 from demandcast.functions.times import is_before
 from demandcast.jobs.forecast import refresh_forecast, resume_forecast, run_forecast
 from demandcast.jobs.history import SalesHistory
+from demandcast.jobs.whole_list import WholeListForecast
 from demandcast.operators.cleaning import bound_columns, positive_weeks, training_status
 from demandcast.operators.ordering import with_position
 from demandcast.operators.reporting import append_reports, week_columns, year_total
@@ -19,6 +20,7 @@ from demandcast.operators.requests import explain_backlog, requested_keys
 from demandcast.operators.skew import salted_lookup
 from demandcast.plans.common import by_sku
 from demandcast.sources.calendar import FiscalCalendar
+from demandcast.sources.publication import is_published
 from demandcast.sources.report_files import (
     ReportLayout,
     backlog_path,
@@ -81,8 +83,9 @@ def backlog_retry(
 ) -> DataFrame:
     """Take the written backlog as the request list of a ``later`` run, by when new SKUs may have enough history.
 
-    The new forecasts are added to a report of their own in the folder ``retry``, and the backlog keeps what is
-    still open. Only if no backlog was written is one worked out first, under ``config``.
+    The new forecasts, and the entries that are still open, get a report and a backlog of their own in the folder
+    ``retry``. The main pair stays as it is, and so still covers the list. Only if no backlog was written is one worked
+    out first, under ``config``.
 
     Returns one row per entry tried, in file order. ``n_obs`` and ``year_total`` are null if it is still open.
     """
@@ -95,13 +98,35 @@ def backlog_retry(
     else:
         unanswered = _explained_backlog(SalesHistory(warehouse, config, warehouse.requests())).select("line_no", "key")
         entries = with_position(unanswered, ["line_no"], "place").select(F.col("place").alias("line_no"), "key")
-    run = resume_forecast(warehouse, f"{folder}/retry", later, entries)
-    write_backlog(run.backlog, backlog)
+    run = refresh_forecast(warehouse, f"{folder}/retry", later, entries)
     years = run.rows.select("key", "n_obs", year_total(later.report_weeks).alias("year_total"))
     answered = by_sku(salted_lookup(entries, years, "key", ["line_no"], "left"))
     return answered.select(F.col("line_no").alias("list_position"), "sku", "n_obs", "year_total")
 
 
+def whole_list_forecast(
+    spark: SparkSession,
+    source: Source,
+    config: ForecastConfig = DEFAULT,
+    output_dir: str | None = None,
+    later: ForecastConfig = LATEST_WINDOW,
+) -> DataFrame:
+    """Answer as much of the list as possible: by the guarded model, then on newer sales, then from class shapes.
+
+    One report and one backlog in the folder ``whole_list`` always cover the list between them. Returns every entry
+    as those files answer it: with its ``pass_no, method`` and weekly ``yhat``, or the ``reason`` why no model fits it.
+    """
+    folder = f"{output_folder(spark, output_dir)}/whole_list"
+    job = WholeListForecast(Warehouse(spark, source), folder, config, later=later)
+    job.run()
+    yhat = F.array(*week_columns(config.report_weeks)).alias("yhat")
+    report = job.publication.report(job.publication.current()).select("key", "pass_no", "method", yhat)
+    reasons = _explained_backlog(job.history(config, job.entries)).drop("key")
+    answers = salted_lookup(job.entries, report, "key", ["line_no"], "left").join(reasons, "line_no", "left")
+    reason = F.when(F.col("pass_no").isNull(), F.col("reason")).alias("reason")
+    return by_sku(answers).select("line_no", "sku", "pass_no", "method", "yhat", reason)
+
+
 def hierarchy_forecast_reports(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
 ) -> DataFrame:
@@ -129,7 +154,8 @@ def forecast_resume(
 ) -> DataFrame:
     """Forecast the top of the request list, then the rest in a second run that knows only the written files."""
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output_dir)
-    resume_forecast(warehouse, folder, replace(config, max_entries=first_run_entries))
+    if not is_published(spark, folder):
+        resume_forecast(warehouse, folder, replace(config, max_entries=first_run_entries))
     report = by_sku(resume_forecast(warehouse, folder, config).rows)
     return report.select("sku", "run_no", "percent_error", year_total(config.report_weeks).alias("year_total"))
 
@@ -143,7 +169,7 @@ def forecast_refresh(
 ) -> DataFrame:
     """Publish the report as of ``first_publication``, then forecast again only the SKUs that later loads touched."""
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output_dir)
-    if not path_exists(spark, report_path(folder)):
+    if not is_published(spark, folder):
         refresh_forecast(warehouse, folder, config, loaded_before=first_publication)
     report = by_sku(refresh_forecast(warehouse, folder, config).rows)
     return report.select("sku", "refreshed", "percent_error", year_total(config.report_weeks).alias("year_total"))

@@ -1,66 +1,222 @@
-"""The one current report of an output folder, and what later runs need to know of its rows."""
+"""The one current report of an output folder and its backlog, which change together.
+
+An edition is a small file that names the part files of both. It comes into being by a single rename, and only then
+counts. Part files are never changed, so an edition that adds rows just names the earlier parts again.
+
+The current parts lie in the two folders that buyers know. While parts change places, both folders are out of sight:
+whoever finds both finds a matching pair. :meth:`Publication.pair` goes by the edition, and finds one at any moment.
+"""
 
 from __future__ import annotations
 
-import re
-import zlib
-
-from pyspark.sql import DataFrame, SparkSession
-
-from demandcast.sources.report_files import ReportLayout, read_report, report_path, report_writer
-from demandcast.sources.schemas import ddl
-from demandcast.sources.workspace import list_paths, path_exists, replacing_folder, restore_folder
-
-# What a report row rests on.
-BASIS = {
-    # The run that made it, counted from the last fresh one.
-    "run_no": "int",
-    # Whether that run was a refresh of an earlier report.
-    "refreshed": "boolean",
-    # The load time up to which that run saw the sales; null if it saw all.
-    "loaded_before": "timestamp_ntz",
-    # A hash of the weekly totals that it saw.
-    "sales_digest": "bigint",
-    "n_obs": "int",
-    "y_min": "double",
-    "y_max": "double",
-    # False if the fit was still improving when it ran out of steps.
-    "converged": "boolean",
-}
+import json
+import uuid
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from demandcast.config import SKU, Level
+from demandcast.operators.requests import unforecast_entries
+from demandcast.sources import report_files, workspace
+from demandcast.sources.report_files import ReportLayout
+from demandcast.sources.schemas import Columns, ddl
+
+_COMPLETE = "_SUCCESS"
+
+
+@dataclass(frozen=True)
+class Edition:
+    """One published state. Paths start at the folder of editions, and lead to where their files were written."""
+
+    number: int = 0
+    settings: str = ""
+    # Part files and their sizes.
+    report: Mapping[str, int] = field(default_factory=dict)
+    backlog: Mapping[str, int] = field(default_factory=dict)
+    # Parquet folders: those of the rows' basis, and further tables by name.
+    basis: list[str] = field(default_factory=list)
+    tables: Mapping[str, str] = field(default_factory=dict)
+    # Whatever else the publishing job wants to find again.
+    notes: Mapping[str, object] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.report)
 
 
 class Publication:
-    """A level's CSV report. The :data:`BASIS` of its rows lies hidden in the same folder, so both change together."""
+    """A level's CSV report and backlog. Each report row has further ``basis`` columns, which are kept beside them.
 
-    def __init__(self, spark: SparkSession, output_dir: str, layout: ReportLayout, settings: str) -> None:
+    There is one writer at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        layout: ReportLayout = ReportLayout(),
+        settings: str = "",
+        basis: Columns | None = None,
+    ) -> None:
         self.spark, self.layout = spark, layout
-        self.path = report_path(output_dir, layout.level)
-        self._settings = f"{zlib.crc32(settings.encode()):08x}"
+        self._settings, self._basis = settings, {"key": layout.level.code_type, **(basis or {})}
+        self._editions = _editions_folder(output_dir, layout.level)
+        self._shown = {
+            "report": report_files.report_path(output_dir, layout.level),
+            "backlog": report_files.backlog_path(output_dir, layout.level),
+        }
 
-    def last_run(self) -> int:
-        """The number of the run that wrote the report; 0 if it is missing or half written.
+    def current(self) -> Edition:
+        """The edition to build on, after undoing any interrupted change. It is empty if its report is incomplete.
 
         Raises ``ValueError`` if it was made under other settings, since its rows would not go with new ones.
         """
-        restore_folder(self.spark, self.path)
-        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
-            return 0
-        for basis in list_paths(self.spark, self.path, f"_basis/run-*-{self._settings}"):
-            return int(re.search(r"run-(\d+)-\w+$", basis)[1])
-        raise ValueError(f"the report at {self.path} was made under other settings; start a fresh run")
-
-    def read(self) -> DataFrame:
-        """The written rows with their basis."""
-        run_no = self.last_run()
-        schema = ddl({"key": self.layout.level.code_type} | BASIS)
-        basis = self.spark.read.schema(schema).parquet(*([self._basis_path(self.path, run_no)] if run_no else []))
-        return read_report(self.spark, [self.path] if run_no else [], self.layout).join(basis, "key", "left")
-
-    def replace(self, rows: DataFrame, run_no: int) -> None:
-        """Publish stored ``rows``. The earlier report stays in its place until the new one is complete."""
-        with replacing_folder(self.spark, self.path) as staged:
-            report_writer(rows, self.layout).save(staged)
-            rows.select("key", *BASIS).write.parquet(self._basis_path(staged, run_no))
-
-    def _basis_path(self, report: str, run_no: int) -> str:
-        return f"{report}/_basis/run-{run_no}-{self._settings}"
+        edition = self._latest()
+        if not edition or self._find("report", edition.report) is None:
+            return Edition()
+        if edition.settings != self._settings:
+            raise ValueError(f"the report at {self._shown['report']} was made under other settings; start a fresh run")
+        if self._find("backlog", edition.backlog) is None:
+            return replace(edition, backlog={})
+        self._show(edition)
+        return edition
+
+    def pair(self) -> tuple[DataFrame, DataFrame]:
+        """The report and the backlog of the latest edition, wherever a stop left their files."""
+        if not (edition := self._latest()):
+            raise FileNotFoundError(f"{self._shown['report']} has not been published")
+        return self.report(edition), self.backlog(edition)
+
+    def backlog(self, edition: Edition) -> DataFrame:
+        """An edition's backlog ``line_no, key``, read from its CSV files."""
+        return report_files.read_requests(self.spark, self._files("backlog", edition.backlog), self.layout.level)
+
+    def report(self, edition: Edition) -> DataFrame:
+        """An edition's report, read from its CSV files. Store it before publishing an edition without them."""
+        return report_files.read_report(self.spark, self._files("report", edition.report), self.layout)
+
+    def rows(self, edition: Edition) -> DataFrame:
+        """:meth:`report`, with the basis of each row."""
+        folders = [f"{self._editions}/{folder}" for folder in edition.basis]
+        return self.report(edition).join(self.spark.read.schema(ddl(self._basis)).parquet(*folders), "key", "left")
+
+    def table(self, edition: Edition, name: str) -> DataFrame:
+        """One of the further tables that an edition was published with."""
+        return self.spark.read.parquet(f"{self._editions}/{edition.tables[name]}")
+
+    def answers(self, edition: Edition, entries: DataFrame) -> bool:
+        """Whether the edition's backlog is intact, and was drawn from this very request list."""
+        return bool(edition.backlog) and edition.notes["list"] == entries.agg(_list_hash()).first()[0]
+
+    def publish(
+        self,
+        rows: DataFrame | None,
+        entries: DataFrame,
+        onto: Edition = Edition(),
+        tables: Mapping[str, DataFrame] | None = None,
+        **notes: object,
+    ) -> tuple[Edition, DataFrame]:
+        """Publish the report of ``onto`` and the stored ``rows``, with the ``entries`` that it lacks as the backlog.
+
+        Only ``rows`` are written. The tables and notes of ``onto`` carry over unless others are given. Returns the new
+        edition and its backlog.
+        """
+        earlier = self._latest()
+        draft = f"{earlier.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._editions}/{draft}"
+        edition = replace(onto, number=earlier.number + 1, settings=self._settings)
+        beside = dict(tables or {})
+        if tables is not None:
+            edition = replace(edition, tables={name: f"{draft}/{name}" for name in tables})
+        if rows is not None:
+            beside["basis"] = rows.select(*self._basis)
+            edition = replace(edition, basis=[*onto.basis, f"{draft}/basis"])
+
+        with workspace.side_by_side(self.spark) as start:
+            list_hash = start(entries.agg(_list_hash()).first)
+            for name, table in beside.items():
+                start(table.write.parquet, f"{folder}/{name}")
+            if rows is not None:
+                report_files.report_writer(rows, self.layout).save(f"{folder}/report")
+            edition = replace(edition, report={**onto.report, **self._written(f"{draft}/report")})
+            backlog = workspace.checkpoint(unforecast_entries(entries, self.report(edition)))
+            report_files.backlog_writer(backlog, self.layout.level).save(f"{folder}/backlog")
+        notes = {**onto.notes, **notes, "list": list_hash.result()[0]}
+        edition = replace(edition, backlog=self._written(f"{draft}/backlog"), notes=notes)
+
+        workspace.write_text(self.spark, f"{folder}/edition.json", json.dumps(asdict(edition), indent=1))
+        try:
+            self._show(edition, earlier)
+            workspace.move(self.spark, f"{folder}/edition.json", f"{self._editions}/{edition.number:06d}.json")
+        except Exception:
+            if self._latest() == earlier and all(self._find(kind, getattr(earlier, kind)) for kind in self._shown):
+                self._show(earlier)
+            raise
+        return edition, backlog
+
+    def _latest(self) -> Edition:
+        editions = workspace.list_paths(self.spark, self._editions, "*.json")
+        return Edition(**json.loads(workspace.read_text(self.spark, editions[-1]))) if editions else Edition()
+
+    def _written(self, folder: str) -> dict[str, int]:
+        entries = workspace.folder_entries(self.spark, f"{self._editions}/{folder}")
+        return {f"{folder}/{name}": size for name, size in entries.items() if name.startswith("part-")}
+
+    def _hidden(self, kind: str) -> str:
+        return f"{self._editions}/changing-{kind}"
+
+    def _find(self, kind: str, parts: Mapping[str, int]) -> list[str] | None:
+        """Where the parts lie now; None if one is lost or has another size."""
+        wanted, found = {(_name(part), size) for part, size in parts.items()}, {}
+        homes = {f"{self._editions}/{part.rpartition('/')[0]}" for part in parts}
+        for folder in (self._shown[kind], self._hidden(kind), *homes):
+            if len(found) < len(wanted):
+                present = wanted & workspace.folder_entries(self.spark, folder).items()
+                found |= {name: f"{folder}/{name}" for name, _ in present}
+        return [found[name] for name in sorted(found)] if len(found) == len(wanted) else None
+
+    def _files(self, kind: str, parts: Mapping[str, int]) -> list[str]:
+        if (files := self._find(kind, parts)) is None:
+            raise FileNotFoundError(f"part of {self._shown[kind]} was removed or changed since it was published")
+        return files
+
+    def _show(self, edition: Edition, earlier: Edition = Edition()) -> None:
+        """Make the buyers' two folders hold just the edition's parts. Those of ``earlier`` return whence they came."""
+        spark, strays = self.spark, f"{self._editions}/unpublished-{uuid.uuid4().hex[:8]}"
+        wanted = {kind: {_name(part): part for part in getattr(edition, kind)} for kind in self._shown}
+        if all({*workspace.folder_entries(spark, self._shown[kind])} == {*wanted[kind], _COMPLETE} for kind in wanted):
+            return
+        for kind, folder in self._shown.items():
+            if workspace.path_exists(spark, folder):
+                is_stray = workspace.path_exists(spark, self._hidden(kind))
+                workspace.move(spark, folder, f"{strays}/{kind}" if is_stray else self._hidden(kind))
+        for kind, parts in wanted.items():
+            hidden, homes = self._hidden(kind), {_name(part): part for part in getattr(earlier, kind)}
+            present = workspace.folder_entries(spark, hidden).keys()
+            for name in present - {*parts, _COMPLETE}:
+                home = f"{self._editions}/{homes[name]}" if name in homes else f"{strays}/{kind}-{name}"
+                workspace.move(spark, f"{hidden}/{name}", home)
+            for name in parts.keys() - present:
+                workspace.move(spark, f"{self._editions}/{parts[name]}", f"{hidden}/{name}")
+            if _COMPLETE not in present:
+                workspace.write_text(spark, f"{hidden}/{_COMPLETE}", "")
+        for kind, folder in reversed(self._shown.items()):
+            workspace.move(spark, self._hidden(kind), folder)
+
+
+def is_published(spark: SparkSession, output_dir: str, level: Level = SKU) -> bool:
+    """Whether the level's report has had an edition."""
+    return bool(workspace.list_paths(spark, _editions_folder(output_dir, level), "*.json"))
+
+
+def _editions_folder(output_dir: str, level: Level) -> str:
+    return f"{output_dir}/editions/by_{level.code_heading}"
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _list_hash() -> Column:
+    return F.bit_xor(F.xxhash64("line_no", "key"))

@@ -99,5 +99,6 @@ def work_of(spark, tmp_path_factory):
 
 def _sales_scans(node: dict) -> int:
     below = [] if node["nodeName"] == "ReusedExchange" else node["children"]
-    is_scan = node["nodeName"].startswith("Scan parquet") and "store_id" in node["simpleString"]
+    columns = node["metadata"]["ReadSchema"] if node["nodeName"].startswith("Scan parquet") else ""
+    is_scan = "store_id" in columns or ("date_key" in columns and "item_key" in columns)
     return is_scan + sum(map(_sales_scans, below))

@@ -134,9 +134,6 @@ def test_a_stop_while_publishing_leaves_the_earlier_report(warehouse, tmp_path,
     with pytest.raises(OSError, match="stopped by the test"):
         run_forecast(warehouse, str(tmp_path))
     assert published(tmp_path) == earlier
-
-    # What a process leaves that is killed between the two renames.
-    Path(report_path(tmp_path)).rename(f"{report_path(tmp_path)}.earlier")
     assert keys(resume_forecast(warehouse, str(tmp_path)).rows.where("run_no = 1")) == [SEASONAL]
 
 
@@ -176,8 +173,9 @@ def test_a_refresh_follows_a_load_that_lands_in_two_parts_and_a_changed_limit(aw
 
 def test_a_retry_answers_the_written_backlog_and_a_second_one_changes_nothing(awkward, warehouse, tmp_path):
     first = keys(run_forecast(warehouse, str(tmp_path), replace(DEFAULT, max_entries=10)).report)
+    main_pair = published(tmp_path)
     reports.backlog_retry(awkward.spark, awkward.folder, output_dir=str(tmp_path))
-    (_, backlog), (retried, _) = files = published(tmp_path), published(tmp_path / "retry")
+    _, (retried, backlog) = files = main_pair, published(tmp_path / "retry")
     still_open = {int(sku) for [sku] in backlog if sku}
     requested = {sku for _, sku in awkward_tables()["forecast_requests"] if sku}
     assert sorted([*first, *(int(record[0]) for record in retried), *still_open]) == sorted(requested)

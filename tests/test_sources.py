@@ -16,6 +16,7 @@ from demandcast import FiscalWindow, JdbcSource, SchemaError, Warehouse
 from demandcast.config import DEFAULT
 from demandcast.plans import alternatives, curves, forecasts, inputs, inputs_sql, reports, series, series_sql
 from demandcast.sources.calendar import FiscalCalendar, Weeks
+from demandcast.sources.manifest import list_sales, sales_changes
 from demandcast.sources.report_files import ReportLayout, read_report, write_report
 from demandcast.sources.schemas import TABLES, ddl
 from demandcast.sources.workspace import parquet_schema, shared_folder
@@ -124,7 +125,9 @@ def test_side_tables_replace_earlier_ones(awkward, tmp_path, plan, table, rows):
     assert awkward.spark.read.parquet(f"{tmp_path}/{table}").count() == rows
 
 
-def test_any_text_and_number_survives_the_report_file(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_task", ["128m", "9000"])
+def test_any_text_and_number_survives_the_report_file(spark, tmp_path, set_conf, bytes_per_task):
+    set_conf("spark.sql.files.maxPartitionBytes", bytes_per_task)
     draw, layout = random.Random(1), ReportLayout(weeks=2)
     # Made-up text of the characters that CSV writers tend to get wrong.
     pieces = [" ", "\t", "\n", "\r", "\r\n", '"', ",", "\\", "#", "'", "é", "🍐", "\ufeff", "\u2028", "null", "a"]
@@ -196,6 +199,15 @@ def test_a_database_table_is_streamed_only_while_it_is_unchanged(spark, database
         replay_table(warehouse, "forecast_requests", str(tmp_path))
 
 
+def test_a_refresh_from_a_database_totals_only_the_items_of_new_load_days(awkward, database):
+    spark, late = awkward.spark, frame(awkward.spark, [sale(1, 3, 5, late_days=2000)], ddl(TABLES["unit_sales"]))
+    Warehouse(spark, awkward.folder).sales().write.jdbc(database.url, "nightly")
+    warehouse = Warehouse(spark, replace(database, table_names={"unit_sales": "nightly"}))
+    summed = sales_changes(warehouse, list_sales(warehouse), TRAIN).manifest
+    late.write.jdbc(database.url, "nightly", mode="append")
+    assert tuples(sales_changes(warehouse, summed, TRAIN).items) == [(1,)]
+
+
 def test_a_footer_gives_the_schema_that_spark_infers(sample):
     for table in (*TABLES, "lineitem"):
         path = f"{sample.folder}/{table}.parquet"
