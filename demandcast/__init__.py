@@ -1,12 +1,16 @@
 """Weekly retail demand forecasting for a whole catalogue, on Spark."""
 
 from demandcast.config import CLASS, DEPT, SKU, Bounds, FiscalWindow, ForecastConfig, Level
+from demandcast.jobs.deliveries import SalesInbox
 from demandcast.jobs.forecast import ForecastRun, refresh_forecast, resume_forecast, run_forecast
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
+from demandcast.jobs.whole_list import WholeListForecast
 from demandcast.session import build_session
 from demandcast.sources.calendar import FiscalCalendar
-from demandcast.sources.warehouse import JdbcSource, ParquetSource, SchemaError, Warehouse
+from demandcast.sources.publication import Publication
+from demandcast.sources.schemas import SchemaError
+from demandcast.sources.warehouse import JdbcSource, ParquetSource, Warehouse
 
 __all__ = [
     "CLASS",
@@ -21,9 +25,12 @@ __all__ = [
     "JdbcSource",
     "Level",
     "ParquetSource",
+    "Publication",
     "SalesHistory",
+    "SalesInbox",
     "SchemaError",
     "Warehouse",
+    "WholeListForecast",
     "build_session",
     "refresh_forecast",
     "resume_forecast",

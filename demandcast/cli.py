@@ -10,17 +10,17 @@ from dataclasses import fields, replace
 from pathlib import Path
 
 from demandcast.config import DEFAULT, HIERARCHY, FiscalWindow, ForecastConfig, Level
+from demandcast.jobs.deliveries import SalesInbox
 from demandcast.jobs.forecast import refresh_forecast, resume_forecast, run_forecast
 from demandcast.jobs.history import SalesHistory
 from demandcast.jobs.incremental import AlertTable, ReadinessTable, WeeklySeriesTable
-from demandcast.operators.planner import current_plans
 from demandcast.plans.catalog import all_plans
 from demandcast.session import build_session
 from demandcast.sources.calendar import FiscalCalendar
 from demandcast.sources.report_files import read_requests
 from demandcast.sources.schemas import TABLES
 from demandcast.sources.warehouse import JdbcSource, ParquetSource, Source, Warehouse
-from demandcast.sources.workspace import checkpoint, write_table
+from demandcast.sources.workspace import write_table
 from demandcast.streaming.runner import MAX_BATCH_BYTES, read_landing
 from demandcast.streaming.sales import start_sales_stream
 
@@ -44,8 +44,6 @@ def _forecast(arguments: argparse.Namespace) -> None:
         requests = read_requests(warehouse.spark, requests, level, multiline=False)
     run = _MODES[arguments.mode](warehouse, arguments.output, replace(settings, level=level), requests)
     print(f"{run.report.count()} forecasts and {run.backlog.count()} backlog entries in {arguments.output}")
-    if unsettled := run.rows.where("NOT converged").count():
-        print(f"{unsettled} fits were still improving at the solver's last step", file=sys.stderr)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -69,13 +67,22 @@ def _follow(arguments: argparse.Namespace) -> None:
     history = SalesHistory.of_catalogue(spark, _source(arguments))
     followers = [
         ReadinessTable(spark, f"{output}/readiness", history.calendar, DEFAULT.min_weeks),
-        AlertTable(checkpoint(current_plans(history.warehouse.plan_issues())), f"{output}/alerts"),
+        AlertTable(history.warehouse.plan_issues(), f"{output}/alerts"),
     ]
     sales = read_landing(history.warehouse, "unit_sales", arguments.landing, arguments.batch_bytes)
     weekly = WeeklySeriesTable(history, f"{output}/weekly_series")
     start_sales_stream(sales, weekly, output, followers, arguments.every).awaitTermination()
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Check the nightly deliveries in a landing folder, and load the sound ones that are new or changed."""
+    inbox = SalesInbox(build_session(arguments.master), arguments.output)
+    counts = dict(inbox.take(arguments.landing).groupBy("status").count().collect())
+    print(f"{counts.pop('ok', 0)} deliveries accepted into {inbox.source.path('unit_sales')}")
+    for status, count in sorted(counts.items()):
+        print(f"{count} held back: {status}", file=sys.stderr)
+
+
 def _plans(_: argparse.Namespace) -> None:
     """List the plans and what each is for."""
     lines = [f"{name:28}{plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items()]
@@ -116,7 +123,10 @@ def _source(arguments: argparse.Namespace) -> Source:
     if arguments.calendar_years:
         naming["calendar"] = FiscalCalendar.by_rule(*arguments.calendar_years, _WEEKDAYS.index(arguments.week_start))
     if arguments.tables:
+        naming["locations"] = {"unit_sales": arguments.sales} if arguments.sales else {}
         return ParquetSource(arguments.tables, **naming) if any(naming.values()) else arguments.tables
+    if arguments.sales:
+        raise SystemExit("--sales goes with --tables")
     lines = arguments.jdbc_options.read_text(encoding="utf-8").splitlines() if arguments.jdbc_options else []
     options = dict(line.split("=", 1) for line in lines if line.strip())
     return JdbcSource(arguments.jdbc_url, options, arguments.connections, **naming)
@@ -127,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     source = places.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder of Parquet tables")
     source.add_argument("--jdbc-url", help="database that holds the tables")
+    places.add_argument("--sales", help="Parquet sales that lie apart from --tables, such as those accepted by ingest")
     places.add_argument("--jdbc-options", type=Path, help="file of name=value lines, such as user and password")
     places.add_argument("--connections", type=int, default=JdbcSource.connections, help="parallel JDBC connections")
     places.add_argument(
@@ -162,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     level.add_argument("--level-columns", nargs=2, metavar=("CODE", "NAME"), help="any two columns of the item table")
     forecast.add_argument("--requests", help="headed CSV request list, such as an earlier backlog")
     forecast.add_argument(
-        "--single-line-requests", action="store_true", help="the list has no quoted line breaks: read it in parallel"
+        "--single-line-requests", action="store_true", help="promise that no value in the list holds a line break"
     )
     forecast.add_argument("--max-entries", type=int, help="work on this many entries from the top of the list")
     add("run", _run, places, settings).add_argument("plan", choices=all_plans(), metavar="PLAN")
@@ -170,5 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder in which Parquet sales files arrive")
     follow.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="most bytes of files to take at once")
     follow.add_argument("--every", help="interval such as '1 hour'; by default stop when no files are left")
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("--landing", required=True, help="folder with one subfolder of Parquet sales files per day")
+    ingest.add_argument("--output", required=True, help="folder of the accepted sales and the record of files")
+    ingest.add_argument("--master", help="Spark master, if not set by spark-submit")
     add("plans", _plans)
     return parser
