@@ -127,5 +127,7 @@ DEFAULT = ForecastConfig()
 LATEST_WINDOW = ForecastConfig(
     train=FiscalWindow(201701, 201852), holdout=FiscalWindow(201901, 201922), horizon=WEEKS_PER_YEAR
 )
+# Two years up to the end of the default holdout, whose weeks may by then be learned from.
+ROLLED_WINDOW = ForecastConfig(train=FiscalWindow(201649, 201848), holdout=FiscalWindow(201849, 201918), horizon=56)
 # The fiscal year that the default windows forecast, and that planners' estimates are reported for.
 PLAN_YEAR = FiscalWindow(201901, 201952)

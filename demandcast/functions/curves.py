@@ -58,12 +58,12 @@ def time_terms() -> dict[str, Column]:
     return _columns(t="datediff(ds, t0) / span_days", angle=_YEAR_ANGLE)
 
 
-def week_terms() -> list[dict[str, Column]]:
+def week_terms(variance: str) -> list[dict[str, Column]]:
     """A week's prediction, as successive groups of columns.
 
-    Reads :func:`model_terms`, :func:`time_terms`, ``cap``, ``floor`` and ``holiday_names``. The band's ``margin``
-    adds observation noise to the spread that the trend gains if its growth rate keeps changing as often
-    and as much as it did in training.
+    Reads :func:`model_terms`, :func:`time_terms`, ``cap``, ``floor`` and ``holiday_names``. ``drift`` is the
+    standard deviation that the trend's ``logit`` gains if its growth rate keeps changing as often and as much as it did
+    in training. The band's ``margin`` adds that spread to the week's own ``variance``, which is in scaled units.
     """
 
     def wave(weights: str, harmonic: int | str) -> str:
@@ -73,17 +73,19 @@ def week_terms() -> list[dict[str, Column]]:
     further_waves = _total(f"sequence({HARMONICS + 1}, size(harmonics))", wave("harmonics[x - 1]", "x"))
     later_bends = _total("later_bends", "x.delta * greatest(t - x.s, 0D)")
     effects = _total("effects", "if(array_contains(holiday_names, x.holiday), x.kappa, 0D)")
-    sensitivity = "(cap - floor) * saturation * (1D - saturation)"
-    trend_variance = f"pow({sensitivity}, 2D) * bend_variance * pow(greatest(t - 1D, 0D), 3D) / 3D"
+    logit = f"k * (t - m) + past_slope * t - past_offset + {later_bends}"
+    trend_variance = "pow((cap - floor) * saturation * (1D - saturation) * drift, 2D)"
     return [
         _columns(
-            saturation=f"1D / (1D + exp(-(k * (t - m) + past_slope * t - past_offset + {later_bends})))",
+            logit=logit,
+            drift="sqrt(bend_variance * pow(greatest(t - 1D, 0D), 3D) / 3D)",
+            saturation=f"1D / (1D + exp(-({logit})))",
             yearly=f"y_scale * ({' + '.join(usual_waves)} + if(size(harmonics) > {HARMONICS}, {further_waves}, 0D))",
             holidays=f"if(size(holiday_names) > 0, y_scale * {effects}, 0D)",
         ),
         _columns(
             trend="floor + (cap - floor) * saturation",
             yhat="floor + (cap - floor) * saturation + yearly + holidays",
-            margin=f"{BAND_80}D * sqrt({trend_variance} + pow(y_scale * sigma, 2D))",
+            margin=f"{BAND_80}D * sqrt({trend_variance} + y_scale * y_scale * {variance})",
         ),
     ]

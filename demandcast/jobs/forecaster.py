@@ -9,18 +9,19 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT, ForecastConfig
+from demandcast.config import DEFAULT, Bounds, ForecastConfig
 from demandcast.functions.errors import percent_error
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.cleaning import clean_training
-from demandcast.operators.fitting import MODEL_COLUMNS, fit_models, pack_series
+from demandcast.operators.fitting import PARAMETERS, STORED_COLUMNS, fit_models, pack_series, with_variances
 from demandcast.operators.guarding import guard_forecast, with_fallback
 from demandcast.operators.holidays import HolidayLookup, combine_holidays, holiday_calendar, split_typed_holidays
 from demandcast.operators.prediction import forecast_next_year, point_forecast, predict, report_week, yhat_under
 from demandcast.operators.reporting import pivot_weeks
 from demandcast.operators.scoring import actual_of_week, align_actuals, attach_actuals, held_out_actuals, hold_out
+from demandcast.operators.weekly import points
 from demandcast.sources.warehouse import Source, Warehouse
-from demandcast.sources.workspace import checkpoint, write_table
+from demandcast.sources.workspace import checkpoint, readable_path, write_table
 
 
 def all_holidays(warehouse: Warehouse, last_year: int | None = None) -> DataFrame:
@@ -93,12 +94,13 @@ class Forecaster:
     def store(self, models: DataFrame, path: str) -> DataFrame:
         """Replace the model table at ``path`` and return the models as read from it."""
         code = self.config.level.code_column
-        stored = write_table(models.select(*MODEL_COLUMNS).withColumnRenamed("key", code), path)
+        stored = write_table(models.select(*STORED_COLUMNS).withColumnRenamed("key", code), path)
         return stored.withColumnRenamed(code, "key")
 
     def load(self, path: str) -> DataFrame:
         """The models that an earlier run stored. Predicting from them reads no sales."""
-        return self.history.warehouse.spark.read.parquet(path).withColumnRenamed(self.config.level.code_column, "key")
+        spark = self.history.warehouse.spark
+        return spark.read.parquet(readable_path(spark, path)).withColumnRenamed(self.config.level.code_column, "key")
 
     def predict_holdout(self, models: DataFrame) -> DataFrame:
         """Predictions for the holdout weeks."""
@@ -117,10 +119,13 @@ class Forecaster:
         """Predictions for the reported weeks."""
         return forecast_next_year(models, self.config, self.holidays)
 
-    def guarded(self, fitted: DataFrame, steps: range) -> DataFrame:
-        """Predictions for ``steps``, which include the reported ones, with implausible curves replaced."""
+    def guarded(self, fitted: DataFrame, steps: range, **per_week: Column) -> DataFrame:
+        """Predictions for ``steps``, which include the reported ones, with implausible curves replaced.
+
+        Columns ``per_week`` are added before the weeks are sorted, so that what they come from need not be.
+        """
         models = with_fallback(checkpoint(fitted.join(self.history.classes(), "key", "left"))).repartition("key")
-        forecast = predict(models, steps, self.config.forecast_bounds, self.holidays)
+        forecast = predict(models, steps, self.config.forecast_bounds, self.holidays).withColumns(per_week)
         return guard_forecast(forecast, self.train, self.config.report_steps)
 
     def guarded_with_actuals(self) -> DataFrame:
@@ -136,14 +141,26 @@ class Forecaster:
         curve = predict(models, steps, self.config.holdout_bounds, self.holidays)
         return curve.select("key", "ds", "cap", "floor", "trend", "yearly", "holidays", "yhat")
 
-    def bands(self, fitted: DataFrame) -> DataFrame:
-        """Training values, the published curve and its band, up to the horizon. Takes the result of :meth:`fit`."""
+    def bands(self, models: DataFrame | None = None) -> DataFrame:
+        """Training values, the published curve and its 80% band, up to the horizon; for stored ``models`` or new ones.
+
+        The band covers noise, the uncertainty of the fitted parameters, and future changes of growth rate.
+        """
+        if models is None:
+            fitted = self.fit(None, self._raw_points())
+        else:
+            fitted = self.packed(None, self._raw_points()).join(models.select("key", *PARAMETERS), "key")
         steps = range(1 - self.train.count, self.config.horizon + 1)
         with_values = fitted.withColumn("values", F.map_from_entries("points"))
-        curve = predict(with_values, steps, self.config.forecast_bounds, self.holidays)
+        curve = self._predict_with_band(with_values, steps, self.config.forecast_bounds)
         y = F.try_element_at("values", F.col("step") - steps.start)
         return curve.select("key", "ds", "step", y.alias("y"), "yhat", "yhat_lower", "yhat_upper")
 
+    def holdout_bands(self) -> DataFrame:
+        """Predictions for the holdout weeks with bands like those of :meth:`bands`, beside the ``actuals``."""
+        fitted = self.fit_with_actuals(None, self._raw_points())
+        return self._predict_with_band(fitted, self.holdout_steps, self.config.holdout_bounds)
+
     def wide_forecast(self, models: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """Per model, its ``percent_error``, its ``carried`` columns and the reported weeks, in one pass."""
         config = self.config
@@ -159,6 +176,13 @@ class Forecaster:
         error = percent_error(forecast="scored").alias("percent_error")
         return pivot_weeks(weeks, config.report_weeks, error, *(F.max(name).alias(name) for name in carried))
 
+    def _raw_points(self) -> Column:
+        return points(self.train, "raw_y").alias("raw_points")
+
+    def _predict_with_band(self, fitted: DataFrame, steps: range, bounds: Bounds) -> DataFrame:
+        unsure = with_variances(fitted, self.train, self.holidays, self.config.flexibility, steps, bounds)
+        return predict(unsure, steps, bounds, self.holidays)
+
     def _scorable(self, models: DataFrame) -> DataFrame:
         """Models with their ``actuals``. Stored ones get them from the sales, before they are spread into weeks."""
         if "actuals" in models.columns:

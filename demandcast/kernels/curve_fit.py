@@ -18,6 +18,7 @@ whichever others are fitted beside it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,10 @@ MAX_CHANGEPOINTS = 25
 # A series that the model can match exactly would otherwise drive sigma to 0 and the loss to -inf.
 MIN_SIGMA = 1e-4
 
-_MAX_STEPS = 150
+_FIRST_RATE = 0.2
 _TOLERANCE = 1e-6
+# A search whose step has been shortened this much without success has nowhere left to go.
+_MIN_STRIDE = 1e-12
 
 
 class Fit(NamedTuple):
@@ -42,9 +45,20 @@ class Fit(NamedTuple):
     s: np.ndarray
     delta: np.ndarray
     beta: np.ndarray
+    loss: np.ndarray
     converged: np.ndarray
 
 
+class Trend(NamedTuple):
+    """The trend and noise of earlier fits, on the time axis of the series at hand. Unused slots lie at infinity."""
+
+    k: np.ndarray
+    m: np.ndarray
+    sigma: np.ndarray
+    s: np.ndarray
+    delta: np.ndarray
+
+
 class _Stack(NamedTuple):
     """What stays fixed during the search. Weeks without an observation hold zeros."""
 
@@ -69,41 +83,108 @@ class _Point(NamedTuple):
 
 
 def fit_curves(
-    t: np.ndarray, y: np.ndarray, height: np.ndarray, design: np.ndarray, flexibilities: Sequence[float]
+    t: np.ndarray,
+    y: np.ndarray,
+    height: np.ndarray,
+    design: np.ndarray,
+    flexibilities: Sequence[float],
+    max_steps: int | None = None,
 ) -> list[Fit]:
     """Fit each row of ``y`` (series x weeks, NaN where missing) at the scaled times ``t``, once per flexibility.
 
-    ``height`` is each series' scaled distance from floor to cap, and ``design`` (terms x weeks) holds
-    the yearly waves and holiday indicators of the window.
+    ``height`` is each series' scaled distance from floor to cap, and ``design`` (terms x weeks) holds the yearly waves
+    and holiday indicators of the window. Every search goes on until it settles, unless ``max_steps`` cuts it short;
+    :func:`continue_curves` can then take it up.
     """
+    stack, count, s = _stacked(t, y, height, design)
+
+    # Straight lines come first. The prior on m walls off k = 0, so a rising and a falling one are tried.
+    rising, falling = (_straight(stack, design, np.full(len(y), sign), max_steps) for sign in (1, -1))
+    line = _better(rising[0], falling[0])
+
+    def bent(flexibility: float) -> Fit:
+        best, converged = _descend(stack, design, 1 / flexibility, line.theta, line.sigma, max_steps)
+        return _as_fit(stack, design, count, s, best, converged & rising[1] & falling[1])
+
+    return [bent(flexibility) for flexibility in flexibilities]
+
+
+def continue_curves(
+    t: np.ndarray, y: np.ndarray, height: np.ndarray, design: np.ndarray, flexibility: float, start: Trend
+) -> Fit:
+    """:func:`fit_curves` from earlier trends, of the same series or of an overlapping window, until all have settled.
+
+    No search gets past ``k = 0``, although growth may have turned into decline. A line on the other side is therefore
+    tried as well. It is bent too, unless it already loses to a trend that is as straight as itself.
+    """
+    stack, count, s = _stacked(t, y, height, design)
+    best, converged = _descend(stack, design, 1 / flexibility, _carried_over(start, s), start.sigma)
+    line, _ = _straight(stack, design, -np.sign(best.theta[:, 0]))
+    open_race = (line.loss < best.loss) | best.theta[:, 2:].any(axis=1)
+    if open_race.any():
+        line = _rows(line, open_race)
+        rival, _ = _descend(_rows(stack, open_race), design, 1 / flexibility, line.theta, line.sigma)
+        for kept, winner in zip(best, _better(_rows(best, open_race), rival)):
+            kept[open_race] = winner
+    return _as_fit(stack, design, count, s, best, converged)
+
+
+def _stacked(
+    t: np.ndarray, y: np.ndarray, height: np.ndarray, design: np.ndarray
+) -> tuple[_Stack, np.ndarray, np.ndarray]:
+    """The series as the search needs them, with the number and the times of their changepoints."""
     seen = ~np.isnan(y)
-    n_obs = seen.sum(axis=1)
-    y = np.where(seen, y, 0.0)
     count, s = _place_changepoints(t, seen)
-    hinges = np.maximum(t[:, None, :] - s[:, :, None], 0.0)
-    trend_basis = np.concatenate([t[:, None, :], np.ones_like(t)[:, None, :], hinges], axis=1)
-
     # Rotating the seasonal terms to orthogonal ones turns every later ridge solve into a division.
     terms = design * seen[:, None, :]
     norms, rotation = np.linalg.eigh(terms @ terms.mT)
-    stack = _Stack(seen, y, height[:, None] * seen, n_obs, trend_basis, rotation, norms.clip(0))
+    observed = (seen, np.where(seen, y, 0.0), height[:, None] * seen, seen.sum(axis=1))
+    return _Stack(*observed, trend_basis(t, s), rotation, norms.clip(0)), count, s
 
-    # Straight lines come first. The prior on m walls off k = 0, so a rising and a falling one are tried.
-    share = np.clip(y.sum(axis=1) / n_obs / height, 0.01, 0.99)
-    twice = np.repeat(np.arange(len(y)), 2)
-    starts = np.column_stack([np.tile([0.2, -0.2], len(y)), np.log(share / (1 - share))[twice]])
-    straight = _rows(stack._replace(trend_basis=trend_basis[:, :2]), twice)
-    lines, _ = _descend(straight, design, 0.0, starts, np.ones(len(twice)))
-    line = _rows(lines, 2 * np.arange(len(y)) + lines.loss.reshape(-1, 2).argmin(axis=1))
 
-    def bent(flexibility: float) -> Fit:
-        unbent = np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)])
-        best, converged = _descend(stack, design, 1 / flexibility, unbent, line.sigma)
-        k, offset, delta = best.theta[:, 0], best.theta[:, 1], best.theta[:, 2:]
-        beta = np.where(terms.any(axis=2), np.matvec(rotation, best.weights), 0.0)
-        return Fit(k, -offset / k, best.sigma, count, s, delta, beta, converged)
+def trend_basis(t: np.ndarray, s: np.ndarray) -> np.ndarray:
+    """Series x ``theta`` x weeks: what each parameter adds to the sigmoid's argument."""
+    hinges = np.maximum(t[:, None, :] - s[:, :, None], 0.0)
+    return np.concatenate([t[:, None, :], np.ones_like(t)[:, None, :], hinges], axis=1)
 
-    return [bent(flexibility) for flexibility in flexibilities]
+
+def line_prior_curvature(k: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """That of the prior on k and m. 4/3 in place of 1 is the least that keeps it from being indefinite."""
+    return (np.array([[k**2 + 3 * m**2, 2 * m], [2 * m, np.full_like(m, 4 / 3)]]) / k**2).T / TREND_PRIOR_VARIANCE
+
+
+def _carried_over(start: Trend, s: np.ndarray) -> np.ndarray:
+    """``theta`` for earlier trends: each bend moves to the nearest of the changepoints ``s``, or joins the line."""
+    times, places = np.nan_to_num(start.s, posinf=0.0), np.pad(s, [(0, 0), (1, 0)])
+    nearest = np.abs(times[:, :, None] - places[:, None, :]).argmin(axis=2)
+    moved = np.vecmat(start.delta, (nearest[:, :, None] == np.arange(places.shape[1])).astype(float))
+    k = start.k + moved[:, 0]
+    offset = -start.k * start.m - np.vecdot(start.delta * (nearest == 0), times)
+    return np.column_stack([np.where(k == 0, start.k, k), offset, moved[:, 1:]])
+
+
+def _straight(
+    stack: _Stack, design: np.ndarray, direction: np.ndarray, max_steps: int | None = None
+) -> tuple[_Point, np.ndarray]:
+    """:func:`_descend` without bends, from a line through each series' mean that rises or falls by ``direction``."""
+    share = np.clip(stack.y.sum(axis=1) / stack.n_obs / stack.height.max(axis=1), 0.01, 0.99)
+    start = np.column_stack([_FIRST_RATE * direction, np.log(share / (1 - share))])
+    unbendable = stack._replace(trend_basis=stack.trend_basis[:, :2].copy())
+    line, converged = _descend(unbendable, design, 0.0, start, np.ones(len(start)), max_steps)
+    return line._replace(theta=np.pad(line.theta, [(0, 0), (0, MAX_CHANGEPOINTS)])), converged
+
+
+def _better(first: _Point, second: _Point) -> _Point:
+    both = _Point(*map(np.concatenate, zip(first, second)))
+    return _rows(both, np.arange(len(first.loss)) + len(first.loss) * (second.loss < first.loss))
+
+
+def _as_fit(
+    stack: _Stack, design: np.ndarray, count: np.ndarray, s: np.ndarray, best: _Point, converged: np.ndarray
+) -> Fit:
+    k, offset, delta = best.theta[:, 0], best.theta[:, 1], best.theta[:, 2:]
+    beta = np.where(stack.seen @ (design.T != 0), np.matvec(stack.season_rotation, best.weights), 0.0)
+    return Fit(k, -offset / k, best.sigma, count, s, delta, beta, best.loss, converged)
 
 
 def _place_changepoints(t: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,15 +199,20 @@ def _place_changepoints(t: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _descend(
-    stack: _Stack, design: np.ndarray, bend_cost: float, theta: np.ndarray, sigma: np.ndarray
+    stack: _Stack,
+    design: np.ndarray,
+    bend_cost: float,
+    theta: np.ndarray,
+    sigma: np.ndarray,
+    max_steps: int | None = None,
 ) -> tuple[_Point, np.ndarray]:
     """Take Gauss-Newton steps, shortened after one fails to lower the loss. Each series stops on its own.
 
     Returns the best points, and whether each series settled within the allowed steps.
     """
-    best = _evaluate(stack, design, bend_cost, theta, sigma)
+    best = _evaluate(stack, design, bend_cost, theta.copy(), sigma)
     moving, stride = np.arange(len(theta)), np.ones(len(theta))
-    for _ in range(_MAX_STEPS):
+    for _ in islice(repeat(None), max_steps):
         here = _rows(best, moving)
         step = stride[:, None] * _step(stack, design, bend_cost, here)
         trial = _evaluate(stack, design, bend_cost, here.theta + step, here.sigma)
@@ -135,7 +221,7 @@ def _descend(
             kept[moving[better]] = offered[better]
         stride = np.where(better, np.minimum(2 * stride, 1.0), stride / 4)
         same_bends = ((trial.theta == 0) == (here.theta == 0)).all(axis=1)
-        settled = same_bends & (np.abs(here.loss - trial.loss) < _TOLERANCE)
+        settled = (same_bends & (np.abs(here.loss - trial.loss) < _TOLERANCE)) | (stride < _MIN_STRIDE)
         if settled.any():
             moving, stride, stack = moving[~settled], stride[~settled], _rows(stack, ~settled)
         if not len(moving):
@@ -201,11 +287,9 @@ def _derivatives(stack: _Stack, design: np.ndarray, point: _Point) -> tuple[np.n
     gradient = -np.matvec(jacobian, point.residual) / variance
     curvature = (jacobian @ jacobian.mT - absorbed) / variance[:, :, None]
 
-    # The prior on k and m; 4/3 in place of 1 is the least that keeps its curvature from being indefinite.
     k, m = point.theta[:, 0], -point.theta[:, 1] / point.theta[:, 0]
     gradient[:, :2] += np.column_stack([k - m**2 / k, -m / k]) / TREND_PRIOR_VARIANCE
-    prior = np.array([[k**2 + 3 * m**2, 2 * m], [2 * m, np.full_like(m, 4 / 3)]]) / k**2
-    curvature[:, :2, :2] += prior.T / TREND_PRIOR_VARIANCE
+    curvature[:, :2, :2] += line_prior_curvature(k, m)
     return gradient, curvature
 
 

@@ -1,4 +1,4 @@
-"""Fitting one demand model to every series.
+"""Fitting one demand model to every series, continuing earlier fits, and measuring how sure they are.
 
 Spark packs and scales each series into a single row. Rows then cross to Python in Arrow batches and
 are fitted many at a time, which avoids paying for one Python call per series.
@@ -6,7 +6,7 @@ are fitted many at a time, which avoids paying for one Python call per series.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 import numpy as np
@@ -14,17 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.config import Bounds
 from demandcast.functions.curves import DAYS_PER_YEAR, HARMONICS
-from demandcast.kernels.arrow_io import points_matrix, struct_lists
-from demandcast.kernels.curve_fit import Fit, fit_curves
+from demandcast.kernels.curvature import curve_variances
+from demandcast.kernels.curve_fit import continue_curves, fit_curves
+from demandcast.kernels.model_rows import PARAMETERS, Terms, trends
+from demandcast.operators.cleaning import bound_columns
 from demandcast.operators.holidays import HolidayLookup
 from demandcast.operators.weekly import points
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.schemas import TABLES, ddl
 
-_FITTED = ("k", "m", "sigma", "changepoints", "harmonics", "holiday_effects")
-MODEL_COLUMNS = ("key", "n_obs", "t0", "span_days", "last_ds", "y_min", "y_max", "y_scale", *_FITTED)
+MODEL_COLUMNS = ("key", "n_obs", "t0", "span_days", "last_ds", "y_min", "y_max", "y_scale", *PARAMETERS)
+# What it takes to judge a stored model and to go on from it.
+STORED_COLUMNS = (*MODEL_COLUMNS, "loss", "converged", "problem")
 
+_FIT = f"struct<{ddl({name: TABLES['demand_curves'][name] for name in PARAMETERS})}, loss double, converged boolean>"
 # Keeps a task's working arrays near 100 MB for a two-year window.
 _SERIES_PER_STACK = 1024
 
@@ -47,15 +52,37 @@ def pack_series(series: DataFrame, weeks: Weeks, *extras: Column) -> DataFrame:
     )
 
 
-def fit_models(packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibility: float) -> DataFrame:
+def fit_models(
+    packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibility: float, max_steps: int | None = None
+) -> DataFrame:
     """Add the parameters of a saturating trend with yearly and holiday effects to each packed series.
 
-    A model depends on its own series alone. It lists every holiday, with an effect of 0 for those that
-    fell in none of its observed weeks. ``converged`` is false if the search ran out of steps while it was
-    still improving. Select ``MODEL_COLUMNS`` for what prediction needs.
+    A model depends on its own series alone. It lists every holiday, with an effect of 0 for those that fell in none of
+    its observed weeks, and has the ``loss`` that it reached. Every search goes on until it has ``converged``, unless
+    ``max_steps`` leaves some for :func:`continue_models`. Select ``MODEL_COLUMNS`` for what prediction needs.
     """
-    fits = _fits(weeks, holidays, {"only": flexibility})
-    return packed.withColumn("fits", fits).selectExpr("* EXCEPT (fits)", "fits.only.*")
+    fitted = packed.withColumn("fits", _fits(weeks, holidays, {"only": flexibility}, max_steps))
+    return fitted.select(*packed.columns, "fits.only.*", problem_hash(weeks, holidays, flexibility))
+
+
+def continue_models(packed: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibility: float) -> DataFrame:
+    """:func:`fit_models`, going on from the model in each row's struct ``earlier`` until it has converged.
+
+    That model may be unfinished, or belong to an earlier window. Its trend is first moved to the series' own axes.
+    """
+    terms, stretch = _terms(weeks, holidays), F.col("span_days") / F.col("earlier.span_days")
+
+    def moved(time: Column) -> Column:
+        return time / stretch + F.datediff("earlier.t0", "t0") / F.col("span_days")
+
+    def solve(series: pa.Array, start: pa.Array) -> pa.Array:
+        return terms.rows(continue_curves(*terms.scaled(series), terms.occurring, flexibility, trends(start)))
+
+    bends = F.transform("earlier.changepoints", lambda bend: F.struct(moved(bend["s"]), bend["delta"] * stretch))
+    noise = F.col("earlier.sigma") * _y_scale("earlier.y_scale") / _y_scale()
+    start = F.struct(F.col("earlier.k") * stretch, moved(F.col("earlier.m")), noise, bends)
+    fitted = packed.withColumn("fit", _in_stacks(solve, _FIT, _SERIES_PER_STACK, _scaled(weeks, "points"), start))
+    return fitted.select(*packed.columns, "fit.*", problem_hash(weeks, holidays, flexibility))
 
 
 def fit_variants(
@@ -68,46 +95,78 @@ def fit_variants(
     return rows.select(*packed.columns, "flexibility", "fit.*")
 
 
-def _design(weeks: Weeks, holidays: HolidayLookup) -> np.ndarray:
-    """The window's terms x weeks matrix: sine and cosine of each harmonic, then an indicator per holiday."""
+def problem_hash(weeks: Weeks, holidays: HolidayLookup, flexibility: float) -> Column:
+    """``problem``: a hash of all that the fit of a packed series depends on."""
+    values = F.transform("points", lambda point: F.rint(point["y"] * 2**20))
+    in_force = [sorted(holidays.by_date.get(start, ())) for start in weeks.starts()]
+    settings = F.lit(repr((weeks, flexibility, holidays.names, in_force)))
+    bounds = (F.rint(F.col(bound) * 2**20) for bound in ("cap", "floor"))
+    return F.xxhash64("points.week_index", values, *bounds, settings).alias("problem")
+
+
+def with_variances(
+    fitted: DataFrame, weeks: Weeks, holidays: HolidayLookup, flexibility: float, steps: range, bounds: Bounds
+) -> DataFrame:
+    """Add ``variances``: for each of ``steps``, that of the noise plus that of the parameters, in scaled units.
+
+    ``fitted`` are packed series with their models and their ``raw_points``, the values before levelling. Training
+    weeks have the noise of the levelled values that the curve was fitted to. Nobody levels the weeks to come, so theirs
+    is that of the raw values around the curve.
+    """
+    terms, history = _terms(Weeks(weeks.first, weeks.count + max(steps[-1], 0)), holidays), weeks.count
+    wanted = np.array(steps) + history - 1
+
+    def solve(series: pa.Array, drawn_height: pa.Array, trend_rows: pa.Array, weights: pa.Array) -> pa.Array:
+        (t, sold, height), trend = terms.scaled(series), trends(trend_rows)
+        heights, beta = np.column_stack([height, drawn_height]), weights.flatten().to_numpy().reshape(len(t), -1)
+        curve, noise = curve_variances(t, sold[:, :history], heights, terms.design, flexibility, trend, beta)
+        total = curve[:, wanted] + np.where(wanted < history, trend.sigma[:, None] ** 2, noise[:, None])
+        return pa.FixedSizeListArray.from_arrays(total.ravel(), len(wanted)).cast(pa.list_(pa.float64()))
+
+    cap, floor = bound_columns(bounds).values()
+    weights = F.expr("concat(flatten(transform(harmonics, wave -> array(wave.a, wave.b))), holiday_effects.kappa)")
+    inputs = [_scaled(weeks, "raw_points"), (cap - floor) / _y_scale(), F.struct(*PARAMETERS[:4]), weights]
+    return fitted.withColumn("variances", _in_stacks(solve, "array<double>", _SERIES_PER_STACK // 16, *inputs))
+
+
+def _terms(weeks: Weeks, holidays: HolidayLookup) -> Terms:
     starts = weeks.starts()
     years = np.array([(start - date(1970, 1, 1)).days for start in starts]) / DAYS_PER_YEAR
     waves = [wave(2 * np.pi * r * years) for r in range(1, HARMONICS + 1) for wave in (np.sin, np.cos)]
     indicators = [[name in holidays.by_date.get(start, ()) for start in starts] for name in holidays.names]
-    return np.array(waves + indicators, dtype=float)
+    return Terms(np.array(waves + indicators, dtype=float), np.array(holidays.names, dtype=str))
 
 
-def _fits(weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, float]) -> Column:
+def _fits(
+    weeks: Weeks, holidays: HolidayLookup, flexibilities: Mapping[str, float], max_steps: int | None = None
+) -> Column:
     """A struct with one set of fitted parameters per named flexibility."""
-    design, names, week_count = _design(weeks, holidays), np.array(holidays.names, dtype=str), weeks.count
-    in_window = design.any(axis=1)
-
-    def as_struct(fit: Fit) -> pa.StructArray:
-        beta = np.zeros((len(fit.beta), len(design)))
-        beta[:, in_window] = fit.beta
-        waves, kappa = np.hsplit(beta, [2 * HARMONICS])
-        lists = [
-            struct_lists(fit.changepoint_count, s=fit.s, delta=fit.delta),
-            struct_lists(a=waves[:, 0::2], b=waves[:, 1::2]),
-            struct_lists(holiday=np.broadcast_to(names, kappa.shape), kappa=kappa),
-        ]
-        fields = [*map(pa.array, (fit.k, fit.m, fit.sigma)), *lists, pa.array(fit.converged)]
-        return pa.StructArray.from_arrays(fields, names=[*_FITTED, "converged"])
-
-    def fit_stack(series: pa.Array, *scales: pa.Array) -> pa.StructArray:
-        first, span, floor, y_scale, height = (column.to_numpy()[:, None] for column in scales)
-        t, y = (np.arange(week_count) - first) / span, (points_matrix(series, week_count) - floor) / y_scale
-        fits = fit_curves(t, y, height[:, 0], design[in_window], list(flexibilities.values()))
-        return pa.StructArray.from_arrays([as_struct(fit) for fit in fits], names=list(flexibilities))
-
-    parameters = f"struct<{ddl({name: TABLES['demand_curves'][name] for name in _FITTED})}, converged boolean>"
-
-    @F.arrow_udf(ddl(dict.fromkeys(flexibilities, parameters)))
-    def fit_batch(*columns: pa.Array) -> pa.Array:
-        starts = range(0, len(columns[0]), _SERIES_PER_STACK)
-        return pa.concat_arrays([fit_stack(*(c.slice(start, _SERIES_PER_STACK) for c in columns)) for start in starts])
-
-    # A series that lies flat on its floor has no scale of its own.
-    y_scale = F.when(F.col("y_scale") > 0, F.col("y_scale")).otherwise(1.0)
-    height = (F.col("cap") - F.col("floor")) / y_scale
-    return fit_batch("points", weeks.index(F.col("t0")), F.col("span_days") / 7, "floor", y_scale, height)
+    terms = _terms(weeks, holidays)
+
+    def solve(series: pa.Array) -> pa.Array:
+        fits = fit_curves(*terms.scaled(series), terms.occurring, list(flexibilities.values()), max_steps)
+        return pa.StructArray.from_arrays([terms.rows(fit) for fit in fits], names=list(flexibilities))
+
+    return _in_stacks(solve, ddl(dict.fromkeys(flexibilities, _FIT)), _SERIES_PER_STACK, _scaled(weeks, "points"))
+
+
+def _y_scale(column: str = "y_scale") -> Column:
+    """The unit of a series' values. One that lies flat on its floor has none of its own."""
+    return F.when(F.col(column) > 0, F.col(column)).otherwise(1.0)
+
+
+def _scaled(weeks: Weeks, values: str) -> Column:
+    """What :meth:`Terms.scaled` needs of a packed series."""
+    height = (F.col("cap") - F.col("floor")) / _y_scale()
+    return F.struct(values, weeks.index(F.col("t0")), F.col("span_days") / 7, "floor", _y_scale(), height)
+
+
+def _in_stacks(solve: Callable[..., pa.Array], result: str, size: int, *inputs: Column) -> Column:
+    """``solve``, applied to at most ``size`` rows of ``inputs`` at a time."""
+
+    @F.arrow_udf(result)
+    def solve_batch(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), size)
+        return pa.concat_arrays([solve(*(column.slice(start, size) for column in columns)) for start in starts])
+
+    return solve_batch(*inputs)

@@ -39,14 +39,17 @@ def future_grid(models: DataFrame, steps: range) -> DataFrame:
 def predict(models: DataFrame, steps: range, bounds: Bounds, holidays: HolidayLookup) -> DataFrame:
     """Evaluate every model at ``steps``, in the tasks that hold the models and without a shuffle.
 
-    Adds ``step, ds, cap, floor``, the trend's ``saturation``, the components ``trend, yearly, holidays`` and their
-    sum ``yhat``, the ``holiday_names`` in force, and a nominal 80% band ``yhat_lower, yhat_upper``. Columns that
+    Adds ``step, ds, cap, floor``, the trend's ``logit, drift, saturation``, the components ``trend, yearly, holidays``
+    and their sum ``yhat``, the ``holiday_names`` in force, and an 80% band ``yhat_lower, yhat_upper``. Columns that
     the caller does not select are never computed. The bounds hold the trend only: ``yhat`` is not clipped.
+
+    The band takes the parameters for certain, unless the models come with the ``variances`` of these steps.
     """
     lists, folded = curves.model_terms(steps[0])
     grid = future_grid(models.withColumns(lists).withColumns(folded | bound_columns(bounds)), steps)
     timed = grid.withColumns(curves.time_terms() | {"holiday_names": holidays.names_on(F.col("ds"))})
-    parts, sums = curves.week_terms()
+    variance = f"variances[step - ({steps[0]})]" if "variances" in models.columns else "sigma * sigma"
+    parts, sums = curves.week_terms(variance)
     band = ["yhat - margin AS yhat_lower", "yhat + margin AS yhat_upper"]
     working = ", ".join([*lists, *folded, "t", "angle", "margin"])
     return timed.withColumns(parts).withColumns(sums).selectExpr(f"* EXCEPT ({working})", *band)

@@ -25,15 +25,14 @@ def forecast_plausibility(spark: SparkSession, source: Source, config: ForecastC
 
 
 def fit_convergence(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """Per SKU, whether its fit settled within the solver's steps, with its observed weeks and its noise."""
+    """Per SKU, whether its fit has settled, with its observed weeks and its noise."""
     models = by_sku(Forecaster.of_requested(spark, source, config).fit())
     return models.select("sku", "n_obs", (F.col("y_scale") * F.col("sigma")).alias("noise"), "converged")
 
 
 def model_band_coverage(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """How often selling holdout weeks really fall inside the fitted models' nominal 80% bands, by weeks ahead."""
-    forecaster = Forecaster.of_requested(spark, source, config)
-    return band_coverage(forecaster.predict_holdout(forecaster.fit_with_actuals()))
+    return band_coverage(Forecaster.of_requested(spark, source, config).holdout_bands())
 
 
 def model_versus_planner(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -53,5 +52,5 @@ def forecast_charts(
 ) -> DataFrame:
     """One SVG chart per SKU of its sales, fitted curve, forecast and band, saved as a table rather than a file each."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    charts = draw_charts(forecaster.bands(forecaster.fit()), forecaster.history.labels())
+    charts = draw_charts(forecaster.bands(), forecaster.history.labels())
     return write_table(by_sku(charts), f"{output_folder(spark, output_dir)}/forecast_charts")

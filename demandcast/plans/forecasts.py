@@ -9,16 +9,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import CLASS, DEFAULT, LATEST_WINDOW, SKU, ForecastConfig, Level
+from demandcast.config import CLASS, DEFAULT, LATEST_WINDOW, ROLLED_WINDOW, SKU, ForecastConfig, Level
 from demandcast.jobs.forecast import models_path
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.jobs.history import SalesHistory
+from demandcast.jobs.model_store import update_models
+from demandcast.operators.fitting import MODEL_COLUMNS
 from demandcast.operators.reconciliation import share_class_units, with_reach
 from demandcast.operators.requests import flag_requested
 from demandcast.operators.scoring import align_actuals, with_percent_error
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source
-from demandcast.sources.workspace import checkpoint, output_folder, write_table
+from demandcast.sources.workspace import checkpoint, output_folder, path_exists, readable_path, write_table
 
 FORECAST_ORIGINS = (201752, 201813, 201826)
 
@@ -31,7 +33,26 @@ def fit_demand_models(
     Later runs predict from the stored table without reading the sales.
     """
     forecaster = Forecaster.of_requested(spark, source, config)
-    return by_sku(forecaster.store(forecaster.fit(), models_path(output_folder(spark, output_dir), config)))
+    stored = forecaster.store(forecaster.fit(), models_path(output_folder(spark, output_dir), config))
+    return by_sku(stored.select(*MODEL_COLUMNS))
+
+
+def model_store_rollover(
+    spark: SparkSession,
+    source: Source,
+    config: ForecastConfig = ROLLED_WINDOW,
+    output_dir: str | None = None,
+    earlier: ForecastConfig = DEFAULT,
+) -> DataFrame:
+    """Carry the stored models forward to a later window: continue their fits, add new SKUs and retire the others.
+
+    If there is no store yet, that of the ``earlier`` window is made first. Retired SKUs have only their ``change``.
+    """
+    folder, forecaster = output_folder(spark, output_dir), Forecaster.of_requested(spark, source, config)
+    if not path_exists(spark, readable_path(spark, models_path(folder, config))):
+        fit_demand_models(spark, source, earlier, folder)
+    models = by_sku(update_models(forecaster, models_path(folder, config)))
+    return models.select("sku", "change", *MODEL_COLUMNS[1:], "loss", F.col("converged").alias("settled"))
 
 
 def holdout_backtest(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -56,9 +77,9 @@ def forecast_components(spark: SparkSession, source: Source, config: ForecastCon
 def forecast_bands(
     spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT, output_dir: str | None = None
 ) -> DataFrame:
-    """History, fitted values, forecast and a nominal 80% band per SKU, saved as the table behind its chart."""
+    """History, fitted values, forecast and an 80% band per SKU, saved as the table behind its chart."""
     forecaster = Forecaster.of_requested(spark, source, config)
-    return write_table(by_sku(forecaster.bands(forecaster.fit())), f"{output_folder(spark, output_dir)}/forecast_bands")
+    return write_table(by_sku(forecaster.bands()), f"{output_folder(spark, output_dir)}/forecast_bands")
 
 
 def latest_window_forecast(spark: SparkSession, source: Source, config: ForecastConfig = LATEST_WINDOW) -> DataFrame:

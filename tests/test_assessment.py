@@ -7,8 +7,6 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
-from demandcast.cli import main
-from demandcast.kernels import curve_fit
 from demandcast.operators import charts
 from demandcast.plans import assessment, curves_sql, forecasts, inputs_sql
 from demandcast.plans.common_sql import SERIES
@@ -29,15 +27,24 @@ def test_plausibility_counts_negative_and_excessive_weeks(tables):
     assert_same(tables.result(assessment.forecast_plausibility), expected)
 
 
-def test_fitted_models_have_the_coverage_of_the_same_parameters_as_stored_curves(tables):
-    expected = tables.sql(
-        f"""WITH demand_curves AS (FROM fit_demand_models),
+def test_uncertain_parameters_only_widen_the_bands_of_the_same_curves(tables):
+    certain = f"""(WITH demand_curves AS (FROM fit_demand_models),
         public AS (FROM ({inputs_sql.HOLIDAY_TABLE}) WHERE source = 'public'),
         extra_holidays AS (SELECT holiday, ds::VARCHAR AS date_text FROM public)
-        FROM ({curves_sql.CURVE_BAND_COVERAGE})""",
-        forecasts.fit_demand_models,
-    )
-    assert_same(tables.result(assessment.model_band_coverage), expected)
+        FROM ({curves_sql.CURVE_BAND_COVERAGE}))"""
+    laws = "m.below <= c.below AND m.above <= c.above AND m.below + m.inside + m.above = c.below + c.inside + c.above"
+    both = f"model_band_coverage m FULL JOIN {certain} c USING (step)"
+    assert tables.holds(laws, both, forecasts.fit_demand_models, assessment.model_band_coverage)
+
+
+def test_bands_hold_about_four_fifths_of_the_selling_weeks_that_follow_any_history(sample):
+    overall = "(SELECT sum(inside) / sum(below + inside + above) AS share FROM model_band_coverage)"
+    assert sample.holds("share BETWEEN 0.75 AND 0.85", overall, assessment.model_band_coverage)
+    by_history = """(SELECT avg((h.y BETWEEN yhat_lower AND yhat_upper)::INT) AS share
+        FROM forecast_bands JOIN holdout_backtest h USING (sku, ds) JOIN fit_demand_models USING (sku)
+        WHERE h.y <> 0 GROUP BY least(n_obs // 26, 3))"""
+    plans = (forecasts.forecast_bands, forecasts.holdout_backtest, forecasts.fit_demand_models)
+    assert sample.holds("share BETWEEN 0.7 AND 0.9", by_history, *plans)
 
 
 def test_models_meet_the_plans_that_stood_at_the_end_of_training(tables):
@@ -83,9 +90,5 @@ def test_values_can_be_read_back_off_each_chart(awkward):
         assert np.interp(outline, heights, values) == pytest.approx(edges, abs=pixel)
 
 
-def test_a_fit_that_runs_out_of_steps_is_reported(awkward, tmp_path, monkeypatch, capsys):
-    assert awkward.holds("converged AND noise > 0", "fit_convergence", assessment.fit_convergence)
-    monkeypatch.setattr(curve_fit, "_MAX_STEPS", 1)
-    unsettled = assessment.fit_convergence(awkward.spark, awkward.folder).where("NOT converged").count()
-    main(["forecast", "--tables", awkward.folder, "--output", str(tmp_path)])
-    assert unsettled > 0 and f"{unsettled} fits were still improving" in capsys.readouterr().err
+def test_every_fit_settles(tables):
+    assert tables.holds("converged AND noise > 0", "fit_convergence", assessment.fit_convergence)

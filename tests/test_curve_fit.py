@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandcast.kernels.curve_fit import MIN_SIGMA, fit_curves
+from demandcast.kernels.curvature import curve_variances
+from demandcast.kernels.curve_fit import MIN_SIGMA, Trend, continue_curves, fit_curves
 
 WEEKS = np.arange(104)
 T = WEEKS / 103
@@ -24,9 +25,19 @@ def noise(scale, seed=0, size=104):
     return np.random.default_rng(seed).normal(0, scale, size)
 
 
-def fit(series, flexibility=0.05):
+def fit(series, flexibility=0.05, max_steps=None):
     y = np.atleast_2d(series)
-    return fit_curves(np.tile(T, (len(y), 1)), y, np.full(len(y), HEIGHT), DESIGN, [flexibility])[0]
+    return fit_curves(np.tile(T, (len(y), 1)), y, np.full(len(y), HEIGHT), DESIGN, [flexibility], max_steps)[0]
+
+
+def start_at(found):
+    return Trend(found.k, found.m, found.sigma, found.s, found.delta)
+
+
+def variances(series, found):
+    y = np.atleast_2d(series)
+    times, heights = np.tile(T, (len(y), 1)), np.full((len(y), 2), HEIGHT)
+    return curve_variances(times, y, heights, DESIGN, 0.05, start_at(found), found.beta)
 
 
 def trend(found, row=0):
@@ -103,4 +114,24 @@ def test_any_series_gets_finite_parameters(values):
     y[list(values)] = list(values.values())
     found = fit(y)
     assert all(np.isfinite(part).all() for part in (found.k, found.m, found.sigma, found.delta, found.beta))
-    assert found.sigma[0] > 0
+    assert found.sigma[0] > 0 and found.converged[0]
+    assert all(np.isfinite(part).all() for part in variances(y, found))
+
+
+@pytest.mark.parametrize("flexibility", [0.05, 0.5])
+def test_a_search_that_was_cut_short_is_continued_to_the_loss_of_an_unlimited_one(flexibility):
+    series = varied_series(60)
+    cut_short, unlimited = fit(series, flexibility, max_steps=1), fit(series, flexibility)
+    assert not cut_short.converged.any() and np.median(cut_short.loss - unlimited.loss) > 0.01
+    resumed = continue_curves(np.tile(T, (60, 1)), series, np.full(60, HEIGHT), DESIGN, flexibility, start_at(cut_short))
+    assert resumed.converged.all() and (resumed.loss <= unlimited.loss + 1e-3).all()
+
+
+def test_the_closed_form_variance_is_that_of_fits_to_fresh_noise():
+    true = HEIGHT * sigmoid(2 * (T - 0.5)) + 0.1 * WAVES[0]
+    series = np.where(np.isin(WEEKS % 52, [10, 11, 12]), np.nan, true + noise(0.05, size=(1500, 104)))
+    found = fit(series)
+    spread = np.std([trend(found, row) + found.beta[row] @ DESIGN for row in range(len(series))], axis=0)
+    curve, further_week = variances(series, found)
+    assert np.sqrt(curve.mean(axis=0)) == pytest.approx(spread, rel=0.1)
+    assert spread[11] > 2 * spread[40] and np.sqrt(further_week.mean()) == pytest.approx(0.05, rel=0.02)
