@@ -1,23 +1,36 @@
-"""The likely range of a product's demand over several weeks, which weekly bands do not add up to."""
+"""The likely range of a product's demand over several weeks, which weekly bands do not add up to.
+
+In the future a curve's growth rate keeps changing as often and as much as it did in training, and every week has its
+own noise. The quantiles of a total follow from the moments of that process by quadrature, in plain Spark SQL:
+
+- The changes move all weeks of a span almost as one, each in proportion to its own standard deviation.
+- That common move is 0 if no change occurs. Otherwise its size is taken to be the Weibull variable with the right
+  second and fourth moments, and is represented by equally likely values.
+- Each value gives a total through the saturating trend, and the noise spreads it out into a normal one.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import Bounds
-from demandcast.kernels.futures import total_shifts
-from demandcast.operators.cleaning import bound_columns
+from demandcast.functions.arrays import array_total
 from demandcast.operators.holidays import HolidayLookup
 from demandcast.operators.prediction import predict
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 WEEKS_PER_QUARTER = 13
 
+# Values of the common move on each side of 0. The rank of a quantile is then resolved to 0.01.
+_NODES = 25
+# Noise moves a quantile by less than this many of its standard deviations, an interval that is halved so often.
+_NOISE_REACH = 4
+_HALVINGS = 9
+
 
 def quarters_and_year(steps: range) -> dict[str, range]:
     """``steps`` in runs of a quarter, named ``q1`` and so on, and all of them as ``year``."""
@@ -25,38 +38,72 @@ def quarters_and_year(steps: range) -> dict[str, range]:
     return {f"q{n}": steps[first : first + WEEKS_PER_QUARTER] for n, first in enumerate(firsts, 1)} | {"year": steps}
 
 
-def simulate_totals(
-    models: DataFrame, spans: Mapping[str, range], bounds: Bounds, holidays: HolidayLookup
-) -> DataFrame:
-    """``key, span, point_total`` and the :data:`QUANTILES` of each named span of steps over a model's futures.
-
-    In a future the growth rate keeps changing as often and as much as it did in training, and every week has
-    its own noise. Each model's draws are seeded by its key, so neither reruns nor other models change them.
-    """
+def total_quantiles(models: DataFrame, spans: Mapping[str, range], bounds: Bounds, holidays: HolidayLookup) -> DataFrame:
+    """``key, span, point_total`` and the :data:`QUANTILES` of each named span of steps over a model's futures."""
     steps = range(min(span.start for span in spans.values()), max(span.stop for span in spans.values()))
-    membership = np.array([[step in span for span in spans.values()] for step in steps], dtype=float)
-    days_ahead, quantiles = 7 * np.array(steps), list(QUANTILES.values())
-
-    @F.arrow_udf("array<array<double>>")
-    def shifts(curves: pa.Array) -> pa.Array:
-        timed = ((curve, (curve["days"] + days_ahead) / curve["span_days"]) for curve in curves.to_pylist())
-        found = [total_shifts(curve, t, membership, quantiles).tolist() for curve, t in timed]
-        return pa.array(found, pa.list_(pa.list_(pa.float64())))
-
-    cap, floor = bound_columns(bounds).values()
-    curve = F.struct(
-        *("k", "m", "changepoints", "span_days"),
-        F.datediff("last_ds", "t0").alias("days"),
-        (cap - floor).alias("height"),
-        F.abs(F.col("y_scale") * F.col("sigma")).alias("noise"),
-        F.xxhash64("key").alias("seed"),
-    )
-    # A model is few bytes for much sampling, so adaptive execution must not merge the tasks.
+    # A model is few bytes for much arithmetic, so adaptive execution must not merge the tasks.
     spread = models.repartition(2 * models.sparkSession.sparkContext.defaultParallelism, "key")
-    weeks = predict(spread.withColumn("shifts", shifts(curve)), steps, bounds, holidays)
-    totals = [F.sum(F.when(F.col("step").between(span[0], span[-1]), F.col("yhat"))) for span in spans.values()]
-    per_key = weeks.groupBy("key", "shifts").agg(F.array(*totals).alias("point_total"))
-    per_key = per_key.withColumn("span", F.lit(list(spans)))
-    estimates = [(F.col("point_total") + F.get("shifts", place)).alias(name) for place, name in enumerate(QUANTILES)]
-    by_span = per_key.select("key", F.inline(F.arrays_zip("span", "point_total", "shifts")))
-    return by_span.select("key", "span", "point_total", *estimates)
+    names = F.array(*(F.when(F.col("step").between(span[0], span[-1]), name) for name, span in spans.items()))
+    weeks = predict(spread, steps, bounds, holidays).withColumn("span", F.explode(names)).where("span IS NOT NULL")
+    changes_by_then = F.size("changepoints") * (F.datediff("ds", "t0") / F.col("span_days") - 1)
+    totals = weeks.groupBy("key", "span").agg(
+        F.sum("yhat").alias("point_total"),
+        F.sqrt(F.sum(F.pow(F.col("y_scale") * F.col("sigma"), 2))).alias("noise"),
+        F.coalesce(F.try_divide(F.sum(changes_by_then * F.col("drift")), F.sum("drift")), F.lit(1.0)).alias("changes"),
+        F.max(F.col("cap") - F.col("floor")).alias("height"),
+        F.sort_array(F.collect_list(F.struct("step", "logit", "drift", "saturation"))).alias("weeks"),
+    )
+    shifted = _with_moves(totals).withColumn("shifts", F.sort_array(F.transform("moves", _shift_of_total)))
+    estimates = [(F.col("point_total") + _quantile(share)).alias(name) for name, share in QUANTILES.items()]
+    return shifted.select("key", "span", "point_total", *estimates)
+
+
+def _with_moves(totals: DataFrame) -> DataFrame:
+    """Add the ``chance`` of any change, and the ``moves`` in that case, in standard deviations.
+
+    A Poisson number of Laplace changes at uniform times has the kurtosis ``3 + 10.8 / changes``. A Weibull variable
+    ``E ** (power / 2)`` has ``(2 power)! / power! ** 2``, which Stirling's formula lets us solve for the power.
+    """
+    chance, power = F.col("chance"), F.lit(2.0)
+    kurtosis = chance * (3 + 10.8 / F.col("changes"))
+    for _ in range(4):
+        power = F.log(4.0, kurtosis * F.sqrt(math.pi * (power + 0.25)))
+    totals = totals.withColumn("chance", -F.expm1(-F.col("changes"))).withColumn("power", power)
+    power = F.col("power")
+    mean_square = chance * F.sqrt(math.pi * (2 * power + 1 / 3)) * F.pow(power / math.e, power)
+
+    def move(node: Column) -> Column:
+        place = (node + 0.5) / _NODES
+        return F.signum(place) * F.sqrt(F.pow(-F.log1p(-F.abs(place)), power) / mean_square)
+
+    return totals.withColumn("moves", F.transform(F.sequence(F.lit(-_NODES), F.lit(_NODES - 1)), move))
+
+
+def _shift_of_total(move: Column) -> Column:
+    def shift_of_week(week: Column) -> Column:
+        return _sigmoid(week["logit"] + move * week["drift"]) - week["saturation"]
+
+    return F.col("height") * array_total("weeks", shift_of_week)
+
+
+def _quantile(share: float) -> Column:
+    """The shift of a total at the rank ``share``: found among the trend's shifts, then by bisection under noise."""
+    noise, still, weight = F.col("noise"), 1 - F.col("chance"), F.col("chance") / (2 * _NODES)
+    from_end = F.least(F.floor(min(share, 1 - share) / weight), F.lit(_NODES)).cast("int")
+    node = F.get("shifts", from_end if share < 0.5 else 2 * _NODES - 1 - from_end)
+    start = F.when(from_end < _NODES, node).otherwise(0.0)
+
+    def closer(guess: Column, halving: Column) -> Column:
+        def reached(shift: Column) -> Column:
+            # The normal distribution function to within 0.0002 (Bowling et al., 2009).
+            z = (guess - shift) / noise
+            return _sigmoid(z * (1.5976 + 0.07056 * z * z))
+
+        rank = still * reached(F.lit(0.0)) + weight * array_total("shifts", reached)
+        return guess + F.signum(F.rint((share - rank) * 1e9)) * _NOISE_REACH * noise / F.pow(2.0, halving)
+
+    return F.when(noise > 0, F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), start, closer)).otherwise(start)
+
+
+def _sigmoid(value: Column) -> Column:
+    return 1 / (1 + F.exp(-value))

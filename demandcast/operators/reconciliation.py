@@ -12,7 +12,8 @@ from demandcast.sources.workspace import checkpoint
 
 def with_reach(weekly: DataFrame, weeks: Weeks) -> DataFrame:
     """Add ``reach``, each key's mean number of selling stores over ``weeks``, empty weeks counting 0."""
-    return weekly.withColumn("reach", F.sum("stores").over(Window.partitionBy("key")) / weeks.count)
+    stores = F.when(weeks.contains(F.col("ds")), F.col("stores")).otherwise(0)
+    return weekly.withColumn("reach", F.sum(stores).over(Window.partitionBy("key")) / weeks.count)
 
 
 def share_class_units(products: DataFrame, membership: DataFrame, classes: DataFrame) -> DataFrame:

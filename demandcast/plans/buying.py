@@ -1,7 +1,9 @@
-"""A forecast that is safe to buy from, its uncertainty, and its division among stores."""
+"""A forecast that is safe to buy from, its uncertainty, its division among stores, and what ordering from it costs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from demandcast.operators.allocation import allocate_units, period_units, store_
 from demandcast.operators.calibration import miss_quantiles, with_calibrated_band
 from demandcast.operators.prediction import report_week
 from demandcast.operators.reconciliation import with_reach
+from demandcast.operators.replenishment import LEAD_WEEKS, SAFETY_WEEKS, order_up_to
 from demandcast.operators.reporting import pivot_weeks
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source
@@ -58,3 +61,21 @@ def store_allocation(spark: SparkSession, source: Source, config: ForecastConfig
     totals = period_units(forecaster.guarded(models, config.report_steps), history.calendar)
     allocated = by_sku(allocate_units(totals, store_shares(history.sales(train), history.items)))
     return allocated.select("sku", "store_id", "fiscal_period", "reach", "share", "sku_units", "units")
+
+
+def replenishment_backtest(
+    spark: SparkSession,
+    source: Source,
+    config: ForecastConfig = DEFAULT,
+    safety_weeks: Sequence[int] = SAFETY_WEEKS,
+    lead_weeks: int = LEAD_WEEKS,
+) -> DataFrame:
+    """The holdout as if stock had been ordered from the guarded forecast: sales lost and stock held per margin."""
+    forecaster = Forecaster.of_requested(spark, source, config)
+    holdout, replayed = forecaster.history.holdout, forecaster.holdout_steps
+    sold = F.map_from_entries(F.collect_list(F.when(holdout.contains(F.col("ds")), F.struct("ds", "units"))))
+    weekly = with_reach(forecaster.scored_weeks(), forecaster.train)
+    models = forecaster.fit_with_actuals(weekly, F.max("reach").alias("reach"), sold.alias("sold"))
+    steps = range(1, max(config.report_steps.stop, replayed.stop + lead_weeks + max(safety_weeks)))
+    weeks = forecaster.guarded(models.drop("actuals"), steps, units=F.try_element_at("sold", "ds"))
+    return by_sku(order_up_to(weeks, replayed, safety_weeks, lead_weeks))

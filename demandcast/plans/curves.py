@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import chain_holidays
 from demandcast.jobs.history import SalesHistory
-from demandcast.operators.demand_totals import quarters_and_year, simulate_totals
+from demandcast.operators.demand_totals import quarters_and_year, total_quantiles
 from demandcast.operators.prediction import forecast_next_year, is_usable, predict, usable_models
 from demandcast.operators.scoring import actual_of_week, attach_actuals, band_coverage, score_series
 from demandcast.operators.weekly import weekly_totals
@@ -42,7 +42,7 @@ def simulated_demand_totals(spark: SparkSession, source: Source, config: Forecas
     """The likely range of each stored curve's demand per quarter and for the year, for buying commitments."""
     warehouse = Warehouse(spark, source)
     curves, spans = warehouse.curves().where(is_usable()), quarters_and_year(config.report_steps)
-    return by_sku(simulate_totals(curves, spans, config.forecast_bounds, chain_holidays(warehouse)))
+    return by_sku(total_quantiles(curves, spans, config.forecast_bounds, chain_holidays(warehouse)))
 
 
 def curve_holdout_scores(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
