@@ -61,7 +61,7 @@ class SalesInbox:
         return self.outcomes().where(F.col("run_no") == run_no)
 
     def outcomes(self) -> DataFrame:
-        """``run_no, load_date, status, bad_column`` per run and delivery, with its ``sales_rows, units`` after that run.
+        """``run_no, load_date, status, bad_column`` per run and delivery, with its ``sales_rows, units`` by then.
 
         The status is ``ok``, or the fault of its first broken file: ``unreadable``, ``missing_column`` or
         ``wrong_type``. Files outside any delivery's folder have no date, and are ``misplaced``.

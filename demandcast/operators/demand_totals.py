@@ -38,7 +38,9 @@ def quarters_and_year(steps: range) -> dict[str, range]:
     return {f"q{n}": steps[first : first + WEEKS_PER_QUARTER] for n, first in enumerate(firsts, 1)} | {"year": steps}
 
 
-def total_quantiles(models: DataFrame, spans: Mapping[str, range], bounds: Bounds, holidays: HolidayLookup) -> DataFrame:
+def total_quantiles(
+    models: DataFrame, spans: Mapping[str, range], bounds: Bounds, holidays: HolidayLookup
+) -> DataFrame:
     """``key, span, point_total`` and the :data:`QUANTILES` of each named span of steps over a model's futures."""
     steps = range(min(span.start for span in spans.values()), max(span.stop for span in spans.values()))
     # A model is few bytes for much arithmetic, so adaptive execution must not merge the tasks.

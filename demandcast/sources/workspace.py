@@ -39,6 +39,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder with a new name inside the shared one, and remove it, and nothing else, on leaving."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    system, location = _hadoop_path(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -123,7 +123,8 @@ def test_a_search_that_was_cut_short_is_continued_to_the_loss_of_an_unlimited_on
     series = varied_series(60)
     cut_short, unlimited = fit(series, flexibility, max_steps=1), fit(series, flexibility)
     assert not cut_short.converged.any() and np.median(cut_short.loss - unlimited.loss) > 0.01
-    resumed = continue_curves(np.tile(T, (60, 1)), series, np.full(60, HEIGHT), DESIGN, flexibility, start_at(cut_short))
+    times, heights = np.tile(T, (60, 1)), np.full(60, HEIGHT)
+    resumed = continue_curves(times, series, heights, DESIGN, flexibility, start_at(cut_short))
     assert resumed.converged.all() and (resumed.loss <= unlimited.loss + 1e-3).all()
 
 

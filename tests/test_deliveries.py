@@ -152,7 +152,8 @@ def test_the_forecast_runs_on_what_was_ingested(shop, tmp_path, capsys):
     put(tmp_path / "landing/2018-12-01/a.parquet", rows)
     put(tmp_path / "landing/2018-12-02/a.parquet", retyped(rows, "units", pa.string()))
     main(["ingest", "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/inbox"])
-    main(["forecast", "--tables", str(folder), "--sales", f"{tmp_path}/inbox/unit_sales.parquet", "--output", str(folder)])
+    accepted = f"{tmp_path}/inbox/unit_sales.parquet"
+    main(["forecast", "--tables", str(folder), "--sales", accepted, "--output", f"{tmp_path}/out"])
     said = capsys.readouterr()
     assert "1 deliveries accepted" in said.out and f"{len(MODELLED)} forecasts" in said.out
     assert "1 held back: wrong_type" in said.err

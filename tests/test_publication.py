@@ -93,7 +93,8 @@ def test_each_entry_is_answered_by_the_first_pass_that_can(tables):
             FROM ({alternatives_sql.SHORT_HISTORY_FORECAST}) GROUP BY sku
         )
         SELECT line_no, r.sku, pass_no, method, yhat, if(pass_no IS NULL, reason, NULL) AS reason
-        FROM forecast_requests r LEFT JOIN (FROM years QUALIFY pass_no = min(pass_no) OVER (PARTITION BY sku)) USING (sku)
+        FROM forecast_requests r
+        LEFT JOIN (FROM years QUALIFY pass_no = min(pass_no) OVER (PARTITION BY sku)) USING (sku)
         LEFT JOIN ({reports_sql.SKU_FORECAST_BACKLOG}) USING (line_no)""",
         reports.whole_list_forecast,
         buying.guarded_forecast,
