@@ -3,33 +3,57 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import current_thread, main_thread
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.kernels.arrays import merge_span_lists
 from demandcast.operators.skew import salted_lookup
-from demandcast.sources.workspace import shared_folder
+from demandcast.sources.workspace import shared_folder, temporary_folder
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of the operators called within in one new folder, which is removed on leaving.
+
+    Results are lazy and read those tables, so write them out inside. Without this, the tables stay in the shared
+    folder until its owner clears them.
+    """
+    with temporary_folder(spark) as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for intermediate files, in the current :func:`scratch_folder` or else the shared folder."""
+    return f"{_scratch.get() or shared_folder(spark)}/stash-{uuid.uuid4().hex}"
 
 
 def stash(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet table, by default in the shared folder, and return them as read from there.
+    """Write ``rows`` to a new Parquet table, by default at a :func:`scratch_path`, and return them as read from there.
 
     The table outlives any executor and has a known size, by which Spark decides on broadcasts. The shuffles
-    that led to it are never read again, so Spark is asked to free their disk space at once.
+    that led to it are never read again, so Spark is asked to free their disk space at once. That setting holds for the
+    whole session, and is therefore left alone outside the main thread.
     """
-    spark = rows.sparkSession
-    path = path or f"{shared_folder(spark)}/stash-{uuid.uuid4().hex}"
-    was_off = spark.conf.get(_RELEASE_SHUFFLES).lower() != "true"
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    spark, path = rows.sparkSession, path or scratch_path(rows.sparkSession)
+    if switched := current_thread() is main_thread() and spark.conf.get(_RELEASE_SHUFFLES).lower() != "true":
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(path)
     finally:
-        if was_off:
+        if switched:
             spark.conf.set(_RELEASE_SHUFFLES, "false")
     return spark.read.schema(rows.schema).parquet(path)
 
