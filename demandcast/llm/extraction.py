@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.frames import stash, tell_apart
-from demandcast.llm.kernels.dom import parse_page
-from demandcast.llm.kernels.wrapper import extract_articles
+from demandcast.llm.kernels.dom import Page, parse_page
+from demandcast.llm.kernels.wrapper import locate_articles
 from demandcast.operators.skew import salted_lookup
 
 COHORT_PAGES = 32
+HELD_BYTES = 1 << 20
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-# A cohort of huge pages is aligned in parts of this weight.
-_MAX_COHORT_BYTES = 16 << 20
-_BYTES_PER_PAGE = 16 << 10
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES, held_bytes: int = HELD_BYTES) -> DataFrame:
     """``page_id, url, blocks, text`` for every row of ``pages`` (``page_id, url, html``): its article alone.
 
     Each host's pages are dealt into cohorts of about ``cohort_pages``, so a large host is spread over many tasks
-    and every page helps to induce a wrapper. A cohort's DOM trees are aligned; text that is constant in its slot is
-    template, and the article is the region in which the varying text lies. Menus, adverts and comments vary too, so
-    what the markup itself declares to be such furniture is left out, as are slots of links outside an article.
+    and every page helps to induce a wrapper. A cohort's whole DOM trees are aligned into slots. Text that is constant
+    in its slot, or one of a few that take turns, is template. Slots of links are menus, and those of HTML's landmarks
+    are margins unless they hold the article. That is the region in which most of the remaining text lies. Classes and
+    ids only guide the alignment, so varying prose inside an ``article`` element stays, whatever it is called.
+
+    A task keeps only hashes of pages over ``held_bytes``, and is handed them again once it has their wrapper. Neither
+    that nor the depth of a page changes a result.
 
     ``blocks`` are the article's paragraphs, with references decoded and white space collapsed, and ``text`` joins
     them by spaces. Null, empty and textless pages give an empty text. A page alone on its host, or among copies of
@@ -43,27 +45,31 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     hosts = stash(rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")))
     cohort = F.xxhash64("host", F.pmod(F.xxhash64("page", "serial"), F.col("cohorts"))).alias("cohort")
     sized = salted_lookup(tell_apart(rows, F.col("page")), hosts, "host", spread_by=["page", "serial"])
-    dealt = sized.select("page", "html", cohort).repartition("cohort").sortWithinPartitions("cohort", "page", "html")
+    is_large = F.octet_length("html") > held_bytes
+    readings = F.explode(F.when(is_large, F.lit([False, True])).otherwise(F.lit([False]))).alias("again")
+    dealt = sized.select("page", "html", cohort).repartition("cohort").select("*", is_large.alias("is_large"), readings)
+    dealt = dealt.sortWithinPartitions("cohort", "again", "page", "html")
     page_type = rows.schema["page"].dataType.simpleString()
     articles = dealt.mapInArrow(_extract_cohorts, f"page {page_type}, blocks array<string>")
     return articles.select("page.*", "blocks", F.array_join("blocks", " ").alias("text"))
 
 
 def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["cohort"].to_pylist(), batch["page"], batch["html"]))
-    for _, members in groupby(rows, key=lambda row: row[0]):
-        names, pages, weight = [], [], 0
-        for _, name, html in members:
-            if weight >= _MAX_COHORT_BYTES:
-                yield _articles(names, pages)
-                names, pages, weight = [], [], 0
-            source = html.as_py()
-            names.append(name)
-            pages.append(source.decode(errors="replace"))
-            weight += len(source) + _BYTES_PER_PAGE
-        yield _articles(names, pages)
+    marks, waiting = ("cohort", "again", "is_large"), []
+    rows = (row for b in batches for row in zip(*(b[mark].to_pylist() for mark in marks), b["page"], b["html"]))
+    for (_, again), members in groupby(rows, key=lambda row: row[:2]):
+        parsed = ((name, parse_page(html.as_py().decode(errors="replace")), large) for *_, large, name, html in members)
+        if again:
+            for (name, page, _), chosen in zip(parsed, waiting, strict=True):
+                yield _articles([(name, page, chosen)])
+            continue
+        held = [(name, page._replace(texts=None) if is_large else page) for name, page, is_large in parsed]
+        located = [(*named, chosen) for named, chosen in zip(held, locate_articles([page for _, page in held]))]
+        waiting = [chosen for _, page, chosen in located if page.texts is None]
+        if len(waiting) < len(located):
+            yield _articles([(name, page, chosen) for name, page, chosen in located if page.texts is not None])
 
 
-def _articles(names: list[pa.Scalar], pages: list[str]) -> pa.RecordBatch:
-    blocks = extract_articles([parse_page(page) for page in pages])
-    return pa.record_batch({"page": pa.array(names), "blocks": pa.array(blocks, pa.list_(pa.string()))})
+def _articles(located: list[tuple[pa.Scalar, Page, list[bool]]]) -> pa.RecordBatch:
+    blocks = pa.array([list(compress(page.texts, chosen)) for _, page, chosen in located], pa.list_(pa.string()))
+    return pa.record_batch({"page": pa.array([name for name, *_ in located]), "blocks": blocks})

@@ -1,9 +1,9 @@
-"""A web page as a tree of its block elements and the list of its text blocks."""
+"""A web page as a tree of its block elements and the list of its text blocks. Nothing that it shows is left out."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -30,19 +30,18 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-
-# How pages mark what is not their article: by element, by ARIA role, or by a word in a class or id.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disclaimer footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-# A class that starts with one of these describes the element's surroundings or topic, not the element.
-_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
-# A header named with one of these is the article's own, and holds its title.
-_ARTICLE_WORDS = frozenset("article content entry post story".split())
+# ARIA roles, and the elements that mean the same.
+_ROLES = {
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "alertdialog": "dialog",
+    "main": "main",
+    "menu": "menu",
+    "navigation": "nav",
+    "search": "form",
+}
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -50,17 +49,14 @@ _COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits, and eight already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-# Deeper elements keep their text but share their ancestor's node.
-_MAX_DEPTH = 100
-_MAX_WRAPPERS = 4
 
-# The line and column at which an element starts.
-Position = tuple[int, int]
 
-
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False, slots=True)
 class Node:
-    """A block element, or a run of like paragraphs or list items, whose number is free to vary between pages."""
+    """A block element, or a run of like paragraphs or list items, whose number is free to vary between pages.
+
+    Its ``name`` comes from its class or id, and only helps to align it with the nodes of other pages.
+    """
 
     tag: str
     name: str = ""
@@ -70,19 +66,21 @@ class Node:
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries."""
+    """What comparing pages needs of the text between two block boundaries."""
 
     node: Node
-    text: str
+    digest: int
+    size: int
     link_chars: int
     is_title: bool
 
 
 class Page(NamedTuple):
-    """A page without what its markup declares to be furniture. Parents come before their children."""
+    """A page's nodes, parents before their children, and its blocks with their ``texts``."""
 
     nodes: list[Node]
     blocks: list[Block]
+    texts: list[str]
 
 
 class _Open(NamedTuple):
@@ -91,8 +89,6 @@ class _Open(NamedTuple):
     # The place in the stack of the innermost block element.
     block: int
     unseen: bool = False
-    # Where the outermost element starts that declares this to be furniture.
-    furniture: Position | None = None
     in_link: bool = False
 
 
@@ -100,40 +96,22 @@ def parse_page(html: str) -> Page:
     """Parse any text as HTML. Unclosed and stray tags are mended as browsers mend the common cases.
 
     A tag or comment that is still unfinished where the page ends is markup, not text.
-
-    Some sites wrap the whole page in a form, or in an element named after its sidebar. An element that holds
-    the page's only title and most of its text is therefore no furniture, whatever it is called.
     """
-    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    wrappers: list[Position] = []
-    while True:
-        builder = _PageBuilder(wrappers)
-        builder.feed(html)
-        builder.close()
-        if len(wrappers) == _MAX_WRAPPERS or not (wrapper := builder.mistaken_wrapper()):
-            return builder.page
-        wrappers.append(wrapper)
+    builder = _PageBuilder()
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
+    builder.close()
+    return builder.page
 
 
 class _PageBuilder(HTMLParser):
-    def __init__(self, wrappers: list[Position]):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.page = Page([Node("")], [])
-        self._wrappers = wrappers
+        self.page = Page([Node("")], [], [])
         self._stack = [_Open("", self.page.nodes[0], 0)]
         # Per tag, the places in the stack of its open elements.
         self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._link_chars = 0
-        # Per piece of furniture, and under None for the rest of the page: its prose, and whether it has a title.
-        self._prose_chars: Counter[Position | None] = Counter()
-        self._titled: set[Position | None] = set()
-
-    def mistaken_wrapper(self) -> Position | None:
-        """The element that was taken for furniture although the article must lie in it, if there is one."""
-        [(largest, size)] = self._prose_chars.most_common(1) or [(None, 0)]
-        holds_article = largest in self._titled and None not in self._titled and 2 * size > self._prose_chars.total()
-        return largest if holds_article else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -145,22 +123,15 @@ class _PageBuilder(HTMLParser):
             self._end_block()
             while self._stack[self._stack[-1].block].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close_from(self._stack[-1].block)
-        _, node, block, unseen, furniture, in_link = self._stack[-1]
-        kind = "main" if attributes.get("role") == "main" and tag != "article" else tag
-        if kind in ("body", "html", "main"):
-            furniture = None
-        else:
-            unseen = unseen or _is_unseen(tag, attributes)
-            if not furniture and _is_furniture(tag, attributes, in_article=bool(self._places["article"])):
-                furniture = None if self.getpos() in self._wrappers else self.getpos()
-        # Comments are often articles too, but seldom inside a form.
-        if kind == "h1" or (kind in ("article", "main") and (not furniture or self._places["form"])):
-            self._titled.add(furniture)
+        _, node, block, unseen, in_link = self._stack[-1]
+        kind = tag if tag == "article" else _ROLES.get(attributes.get("role"), tag)
+        # Some pages hide everything until their scripts have run.
+        unseen = unseen or (kind not in ("body", "html", "main") and _is_unseen(tag, attributes))
         if tag in _BLOCKS:
             block = len(self._stack)
-            if not (unseen or furniture) and node.depth < _MAX_DEPTH:
+            if not unseen:
                 node = self._child(node, kind, attributes.get("class") or attributes.get("id", ""))
-        self._stack.append(_Open(tag, node, block, unseen, furniture, in_link or (tag == "a" and "href" in attributes)))
+        self._stack.append(_Open(tag, node, block, unseen, in_link or (tag == "a" and "href" in attributes)))
         self._places[tag].append(len(self._stack) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -173,12 +144,9 @@ class _PageBuilder(HTMLParser):
                 self._close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
-        _, _, block, unseen, furniture, in_link = self._stack[-1]
-        if not (unseen or in_link or self._stack[block].tag == "h1"):
-            self._prose_chars[furniture] += len(data.strip())
-        if not (unseen or furniture):
+        if not self._stack[-1].unseen:
             self._text.append(data)
-            self._link_chars += len(data.strip()) if in_link else 0
+            self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do, where the base class may refuse it."""
@@ -216,21 +184,10 @@ class _PageBuilder(HTMLParser):
         if self._text and (text := " ".join("".join(self._text).split())):
             innermost = self._stack[-1]
             is_title = self._stack[innermost.block].tag == "h1"
-            self.page.blocks.append(Block(innermost.node, text, self._link_chars, is_title))
+            self.page.blocks.append(Block(innermost.node, hash(text), len(text), self._link_chars, is_title))
+            self.page.texts.append(text)
         self._text, self._link_chars = [], 0
 
 
 def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
     return tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    marks = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
-    # The id of a heading is usually its text.
-    own_id = "" if tag in _PARAGRAPHS and tag != "p" else attributes.get("id", "")
-    for name in f"{attributes.get('class', '')} {own_id}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        in_article = in_article or not _ARTICLE_WORDS.isdisjoint(words)
-        if words and words[0] not in _DESCRIPTIVE_WORDS:
-            marks |= _FURNITURE_WORDS.intersection(words)
-    return bool(marks - {"header"} if in_article else marks)

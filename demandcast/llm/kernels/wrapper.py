@@ -1,17 +1,15 @@
-"""Inducing the template that some pages of one site share, and reading their articles through it."""
+"""Inducing the template that some pages of one site share, and finding their articles through it.
+
+Whole pages are aligned into one tree of slots. Every decision is then made for a slot, from what all pages put there.
+"""
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import groupby, takewhile
-from operator import eq
-
-import numpy as np
+from collections.abc import Collection, Iterable
 
 from demandcast.llm.kernels.dom import CONTAINERS, Block, Node, Page
+from demandcast.llm.kernels.tree_matching import match_trees
 
 # A page follows a wrapper if this share of its nodes can be aligned with it.
 _MIN_ALIGNED = 0.5
@@ -21,107 +19,16 @@ _CONSTANT_SHARE = 0.9
 _MIN_SUPPORT = 0.25
 # and this many, where the rest of the slot varies. Two near copies alone do not make a paragraph template.
 _MIN_PAGES_FOR_PART = 5
+# A minor slot rotates through a few notices or adverts if each of its texts is on this many pages on average.
+_PAGES_PER_ROTATING_TEXT = 3
 _MENU_LINK_SHARE = 0.7
 # The search for the article enters an element that holds this share of its parent's varying text,
 _DOMINANT_SHARE = 0.6
 # or this share and the page's title.
 _TITLED_SHARE = 0.3
-# What tree matching keeps in memory. Scores beyond these are computed again, so neither changes a result.
-_CACHED_SCORES = 1 << 16
-_TABLE_CELLS = 1 << 18
-
-# A subtree by the numbers of its name and of its body, which is its tag and the shapes of its children.
-_Shape = tuple[int, int]
-
-
-def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching (Yang, 1991): the best pairing of nodes that keeps their parents and their order.
-
-    Nodes of the same tag can be paired. A pair scores 1, or 2 if the nodes also have the same name.
-    """
-    if left.tag != right.tag:
-        return 0, []
-    pairs = list(_Matcher(left, right).pairs(left, right))
-    return sum(1 + (one.name == other.name) for one, other in pairs), pairs
-
-
-class _Matcher:
-    """Aligns whole rows of siblings in two trees. Subtrees of the same shape share their scores."""
-
-    def __init__(self, left: Node, right: Node):
-        trees = [left], [right]
-        for nodes in trees:
-            for node in nodes:
-                nodes.extend(node.children)
-        shared = {node.name for node in trees[0]} & {node.name for node in trees[1]}
-        names, bodies = {name: number for number, name in enumerate(shared)}, {}
-        self._shape: dict[Node, _Shape] = {}
-        # Names that the other tree lacks never score, so they need not be told apart.
-        for unshared, nodes in zip((-1, -2), trees):
-            for node in reversed(nodes):
-                body = node.tag, tuple(self._shape[child] for child in node.children)
-                self._shape[node] = names.get(node.name, unshared), bodies.setdefault(body, len(bodies))
-        self._bodies = list(bodies)
-        self._score = lru_cache(_CACHED_SCORES)(self._score_bodies)
-
-    def pairs(self, left: Node, right: Node) -> Iterator[tuple[Node, Node]]:
-        """Two nodes of the same tag, and the best pairs below them in document order."""
-        yield left, right
-        lefts, rights = ([self._shape[child] for child in node.children] for node in (left, right))
-        # No pairing beats that of equal shapes at the start of both rows.
-        same = sum(takewhile(bool, map(eq, lefts, rights)))
-        rest = [(same + i, same + j) for i, j in self._align(lefts[same:], rights[same:])]
-        for i, j in [(place, place) for place in range(same)] + rest:
-            yield from self.pairs(left.children[i], right.children[j])
-
-    def _align(self, lefts: Sequence[_Shape], rights: Sequence[_Shape]) -> Iterator[tuple[int, int]]:
-        """The places that the best alignment pairs. A large table is rebuilt band by band from the bands' edges."""
-        if not (lefts and rights):
-            return
-        height = max(math.isqrt(len(lefts)), _TABLE_CELLS // len(rights))
-        firsts, edges, j = range(0, len(lefts), height), [np.zeros(len(rights) + 1, np.int32)], 0
-        for first in reversed(firsts[1:]):
-            *_, (_, edge, _) = self._table(lefts[first : first + height], rights, edges[-1])
-            edges.append(edge)
-        for first in firsts:
-            band = list(self._table(lefts[first : first + height], rights, edges.pop()))
-            for i, (gains, best, below) in enumerate(reversed(band), first):
-                while best[j]:
-                    if gains[j] and best[j] == below[j + 1] + gains[j]:
-                        yield i, j
-                        j += 1
-                        break
-                    if best[j] == below[j]:
-                        break
-                    j += 1
-
-    def _table(
-        self, lefts: Sequence[_Shape], rights: Sequence[_Shape], below: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per left shape, last first: its score with each right one, and the best totals with it and without it.
-
-        A total covers the rest of both rows. ``below`` holds those of whatever follows ``lefts``.
-        """
-        kinds: dict[int, int] = {}
-        names, kind_of = np.array([(name, kinds.setdefault(body, len(kinds))) for name, body in rights]).T
-        for (name, body), run in groupby(reversed(lefts)):
-            gains = np.array([self._score(body, kind) for kind in kinds], np.int32)[kind_of]
-            gains += (gains > 0) & (names == name)
-            for _ in run:
-                best = below.copy()
-                np.maximum(below[:-1], below[1:] + gains, out=best[:-1])
-                np.maximum.accumulate(best[::-1], out=best[::-1])
-                yield gains, best, below
-                below = best
-
-    def _score_bodies(self, left: int, right: int) -> int:
-        """The best score of two subtrees, without that for the names of their roots."""
-        (tag, lefts), (other_tag, rights) = self._bodies[left], self._bodies[right]
-        score = int(tag == other_tag)
-        if score and lefts and rights:
-            for _, best, _ in self._table(lefts, rights, np.zeros(len(rights) + 1, np.int32)):
-                score = 1 + int(best[0])
-        return score
+# The elements that HTML defines as standing beside the content, and those that can have a header of their own.
+_LANDMARKS = frozenset("aside dialog footer form header menu nav".split())
+_SECTIONS = frozenset("article main section".split())
 
 
 class Wrapper:
@@ -147,39 +54,54 @@ class Wrapper:
         self._pages.append(page)
         return True
 
-    def articles(self) -> dict[Node, list[str]]:
-        """The text blocks of each admitted page's article, by the page's root."""
-        template, menus, slot = self._template(), self._menus(), self._slot
-        contents, usual_size = [], Counter()
-        for page in self._pages:
-            varying = [block for block in page.blocks if (slot[block.node], block.text) not in template]
-            prose = [block for block in varying if block.is_title or slot[block.node] not in menus]
-            usual_size.update({slot[node]: size for node, size in _sizes(page, prose).items()})
-            contents.append((page, varying, prose))
-
-        found = {}
-        for page, varying, prose in contents:
-            region = self._narrow(_declared_region(page, varying), page, prose, usual_size)
-            found[page.nodes[0]] = _texts_within(region, page, varying if region.tag == "article" else prose)
+    def articles(self) -> dict[Node, set[Block]]:
+        """The blocks of each admitted page's article, by the page's root."""
+        slot, voters = self._slot, self._voters()
+        template, menus = self._template(voters), self._menus()
+        varying = [[b for b in page.blocks if (slot[b.node], b.digest) not in template] for page in self._pages]
+        prose = [[block for block in blocks if block.is_title or slot[block.node] not in menus] for blocks in varying]
+        margins = self._margins(self._slot_sizes(prose), self._slot_sizes(map(_titles, varying)), len(voters))
+        for blocks in (*varying, *prose):
+            blocks[:] = [block for block in blocks if slot[block.node] not in margins]
+
+        found, usual_size = {}, self._slot_sizes(prose)
+        for page, with_links, blocks in zip(self._pages, varying, prose):
+            central = [node for node in page.nodes if slot[node] not in margins]
+            region = self._narrow(_declared_region(page, with_links, central), page, blocks, usual_size)
+            # One page cannot show whether links within its article are a menu.
+            wanted = with_links if region.tag == "article" and len(voters) == 1 else blocks
+            found[page.nodes[0]] = set(_within(page, wanted, {region}))
         return found
 
-    def _template(self) -> set[tuple[Node, str]]:
-        """The slots and texts that are constant. Pages with the same article have one vote between them."""
-        regions = ((_declared_region(page, page.blocks), page) for page in self._pages)
-        voters = {tuple(_texts_within(region, page, page.blocks)): page for region, page in regions}
-        fillings = defaultdict(list)
-        for page in voters.values():
+    def _voters(self) -> Collection[Page]:
+        """The pages, with one for all that differ only in their links and margins."""
+
+        def substance(page: Page) -> tuple[int, ...]:
+            landmarks = {node for node in page.nodes if node.tag in _LANDMARKS and node.tag != "form"}
+            marginal = set(_within(page, page.blocks, landmarks))
+            blocks = _within(page, page.blocks, {_declared_region(page, page.blocks, page.nodes)})
+            return tuple(block.digest for block in blocks if block not in marginal and _link_excess(block) <= 0)
+
+        return {substance(page): page for page in self._pages}.values()
+
+    def _template(self, voters: Collection[Page]) -> set[tuple[Node, int]]:
+        """The slots and texts that are constant, or that take turns."""
+        fillings, sizes = defaultdict(list), Counter()
+        for page in voters:
             texts = defaultdict(set)
             for block in page.blocks:
-                texts[self._slot[block.node]].add(block.text)
+                texts[self._slot[block.node]].add(block.digest)
+                sizes[self._slot[block.node]] += block.size
             for slot, filling in texts.items():
                 fillings[slot].append(filling)
 
-        constant = set()
+        constant, largest = set(), max(sizes.values(), default=0)
         for slot, seen in fillings.items():
+            votes = Counter(text for filling in seen for text in filling)
             least_pages = 2 if all(filling == seen[0] for filling in seen) else _MIN_PAGES_FOR_PART
             needed = max(least_pages, _CONSTANT_SHARE * len(seen), _MIN_SUPPORT * len(voters))
-            votes = Counter(text for filling in seen for text in filling)
+            if sizes[slot] < largest and len(seen) >= max(needed, _PAGES_PER_ROTATING_TEXT * len(votes)):
+                needed = 1
             constant.update((slot, text) for text, count in votes.items() if count >= needed)
         return constant
 
@@ -188,13 +110,36 @@ class Wrapper:
         excess: Counter[Node] = Counter()
         for page in self._pages:
             for block in page.blocks:
-                excess[self._slot[block.node]] += block.link_chars - _MENU_LINK_SHARE * len(block.text)
+                excess[self._slot[block.node]] += _link_excess(block)
         return set(+excess)
 
+    def _margins(self, prose: Counter[Node], titles: Counter[Node], voters: int) -> set[Node]:
+        """The slots in and below landmarks and nested articles, but for those that turn out to hold the article.
+
+        Some sites wrap the whole page in a form. A header belongs to the article if its title varies with the page,
+        or if it is a section's own.
+        """
+        margins, waiting = set(), [(self._root, frozenset())]
+        for slot, sections in waiting:
+            may_wrap = slot.tag == "form" or 0 < titles[slot] < prose[slot] / 2
+            is_wrapper = may_wrap and 2 * prose[slot] > prose[self._root]
+            heads_article = slot.tag == "header" and (sections or (titles[slot] and voters > 1))
+            stands_beside = slot.tag in _LANDMARKS or (slot.tag == "article" and "article" in sections)
+            if slot.parent in margins or (stands_beside and not (is_wrapper or heads_article)):
+                margins.add(slot)
+            waiting += [(child, sections | {slot.tag} & _SECTIONS) for child in slot.children]
+        return margins
+
+    def _slot_sizes(self, blocks_by_page: Iterable[list[Block]]) -> Counter[Node]:
+        """The characters that all pages have at or below each slot."""
+        sizes: Counter[Node] = Counter()
+        for page, blocks in zip(self._pages, blocks_by_page):
+            sizes.update({self._slot[node]: size for node, size in _sizes(page, blocks).items()})
+        return sizes
+
     def _narrow(self, region: Node, page: Page, blocks: list[Block], usual_size: Counter[Node]) -> Node:
         """Descend to the element whose slot holds most of the site's varying text, but never past the page's title."""
-        filled = _sizes(page, blocks)
-        titled = _sizes(page, [block for block in blocks if block.is_title])
+        filled, titled = _sizes(page, blocks), _sizes(page, _titles(blocks))
         while region.tag != "article":
             holding, share = (titled, _TITLED_SHARE) if titled[region] else (filled, _DOMINANT_SHARE)
             sizes = {child: usual_size[self._slot[child]] for child in region.children if holding[child]}
@@ -205,15 +150,15 @@ class Wrapper:
         return region
 
 
-def extract_articles(pages: list[Page]) -> list[list[str]]:
-    """The text blocks of each page's article, by one wrapper for each layout among them."""
+def locate_articles(pages: list[Page]) -> list[list[bool]]:
+    """Which of each page's blocks are its article, by one wrapper for each layout among them. No text is needed."""
     wrappers: list[Wrapper] = []
     for page in sorted(pages, key=lambda page: -len(page.nodes)):
         if not any(wrapper.admit(page) for wrapper in wrappers):
             wrappers.append(Wrapper())
             wrappers[-1].admit(page)
     articles = {root: blocks for wrapper in wrappers for root, blocks in wrapper.articles().items()}
-    return [articles[page.nodes[0]] for page in pages]
+    return [[block in articles[page.nodes[0]] for block in page.blocks] for page in pages]
 
 
 def _add_missing_children(node: Node, slot: dict[Node, Node]) -> None:
@@ -228,35 +173,42 @@ def _add_missing_children(node: Node, slot: dict[Node, Node]) -> None:
     parent.children = added[None] + [each for child in parent.children for each in (child, *added.get(child, ()))]
 
 
+def _titles(blocks: list[Block]) -> list[Block]:
+    return [block for block in blocks if block.is_title]
+
+
+def _link_excess(block: Block) -> float:
+    return block.link_chars - _MENU_LINK_SHARE * block.size
+
+
 def _sizes(page: Page, blocks: list[Block]) -> Counter[Node]:
     """The characters of ``blocks`` at or below each node."""
     sizes: Counter[Node] = Counter()
     for block in blocks:
-        sizes[block.node] += len(block.text)
+        sizes[block.node] += block.size
     for node in reversed(page.nodes[1:]):
         sizes[node.parent] += sizes[node]
     return sizes
 
 
-def _declared_region(page: Page, blocks: list[Block]) -> Node:
+def _declared_region(page: Page, blocks: list[Block], candidates: list[Node]) -> Node:
     """The page's ``article`` element, else its ``main`` element, else all of it.
 
     Of several, that with a title counts, then the longest. One that has neither the title nor most of the text is
     only a teaser or a comment.
     """
-    sizes, titled = _sizes(page, blocks), _sizes(page, [block for block in blocks if block.is_title])
-    root = page.nodes[0]
+    sizes, titled, root = _sizes(page, blocks), _sizes(page, _titles(blocks)), page.nodes[0]
     for tag in ("article", "main"):
-        declared = [node for node in page.nodes if node.tag == tag]
+        declared = [node for node in candidates if node.tag == tag]
         best = max(declared, key=lambda node: (titled[node] > 0, sizes[node]), default=None)
         if best and (titled[best] or not titled[root] or 2 * sizes[best] >= sizes[root]):
             return best
     return root
 
 
-def _texts_within(region: Node, page: Page, blocks: list[Block]) -> list[str]:
-    inside = {region}
+def _within(page: Page, blocks: list[Block], regions: set[Node]) -> list[Block]:
+    inside = set(regions)
     for node in page.nodes:
         if node.parent in inside:
             inside.add(node)
-    return [block.text for block in blocks if block.node in inside]
+    return [block for block in blocks if block.node in inside]
