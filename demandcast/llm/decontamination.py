@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import SPANS, covered, running_totals, text_bytes
-from demandcast.llm.kernels.search_files import StoredSearch, write_tables
-from demandcast.sources.workspace import output_folder, qualified
+from demandcast.llm.frames import SPANS, covered, running_totals, scratch_path, stash, text_bytes
+from demandcast.llm.kernels.search_files import StoredTables, write_part, write_range
+from demandcast.llm.kernels.strings import by_blocks
+from demandcast.llm.kernels.wu_manber import Sizes
+from demandcast.sources.workspace import qualified
+
+# A fuller shift table jumps less far, and finds the same.
+_MAX_SLOT_BITS = 26
+_NUMBERS = ", ".join(f"{name} array<bigint>" for name in ("lengths", "shifts", "keys", "places"))
 
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """What counts as contamination, and how much of the benchmark is searched for at once."""
+    """What counts as contamination, and how the building of the search tables is divided."""
 
     window_words: int = 13
     # A document is contaminated if at least one in so many of its words is hit.
     words_per_hit: int = 20
-    # The benchmark text whose tables, of about 20 times that size, a task builds or holds at a time.
+    # The benchmark text that one task indexes. It changes neither the result nor the cost of a search.
     part_bytes: int = 4 << 20
 
 
@@ -32,8 +39,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     short. ``spans`` are the maximal runs of a document's words inside occurrences of windows, counted from 0 with
     the end excluded. ``item_ids`` are the distinct ids of the items that occur, sorted as strings.
 
-    Documents are scanned once and never shuffled. Tasks build the tables of the benchmark's parts into the shared
-    folder, which PyArrow must be able to open, and each batch of documents is searched by all of them in turn.
+    Documents are scanned once and never shuffled. Tasks build one set of tables for the whole benchmark into the
+    shared folder, which PyArrow must be able to open, so a document costs about the same whatever the benchmark's size.
 
     Null texts have no words, so they are clean, and as items they match nothing. An item without an id is listed
     as the empty string. Repeated rows and null ids get results by their own texts. An empty benchmark hits nothing.
@@ -48,44 +55,45 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, carried: str) -> DataFrame:
-    """The findings over all parts of the benchmark, beside the ``carried`` columns as the struct ``row``."""
+    """The findings, beside the ``carried`` columns as the struct ``row``."""
     if rule.window_words < 1:
         raise ValueError("a window needs at least one word")
-    search = _search(_build_tables(_benchmark_parts(benchmark, rule.part_bytes), rule.window_words))
+    search = _search(_build_tables(benchmark, rule))
     rows = docs.select(F.struct(carried).alias("row"), search).select("row", "found.*")
     rows = rows.withColumns({"n_hit": covered("spans"), "item_ids": F.sort_array(F.array_distinct("item_ids"))})
     hit = F.col("n_hit")
     return rows.withColumn("contaminated", (hit > 0) & (rule.words_per_hit * hit >= F.col("n_words")))
 
 
-def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> DataFrame:
-    """``item_id, text, part`` of all items. A part exceeds ``max_bytes`` by less than one item."""
+def _build_tables(benchmark: DataFrame, rule: OverlapRule) -> StoredTables:
+    """Have tasks index the items part by part, and merge their entries range by range."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("text"))
     size = F.octet_length("item_id") + F.octet_length("text") + 1
-    if (items.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
-        return items.withColumn("part", F.lit(1))
-    order = F.xxhash64("item_id", "text")
-    placed = running_totals(items, {"end": size}, [order], F.shiftright(order, 54))
-    return placed.select("item_id", "text", F.ceil(F.col("end") / max_bytes).alias("part"))
-
-
-def _build_tables(parts: DataFrame, window_words: int) -> list[str]:
-    """Have tasks write each part's tables, and return the files of the attempts that succeeded."""
-    folder = qualified(parts.sparkSession, output_folder(parts.sparkSession, None))
-
-    def build(items: pa.Table) -> pa.Table:
-        return pa.table({"location": [write_tables(folder, items["part"][0].as_py(), items, window_words)]})
-
-    return [row.location for row in parts.groupBy("part").applyInArrow(build, "location string").collect()]
-
-
-def _search(locations: list[str]) -> Column:
-    tables = StoredSearch(locations)
-
+    total, parts = items.agg(F.sum(size)).first()[0] or 0, items.withColumn("part", F.lit(1))
+    if total > rule.part_bytes:
+        order = F.xxhash64("item_id", "text")
+        placed = running_totals(items.distinct(), {"end": size}, [order], F.shiftright(order, 54))
+        parts = placed.select("item_id", "text", F.ceil(F.col("end") / rule.part_bytes).alias("part"))
+
+    slot_bits, range_bits = min(total.bit_length() + 1, _MAX_SLOT_BITS), (total // rule.part_bytes).bit_length()
+    sizes = Sizes(rule.window_words, slot_bits, range_bits)
+    folder = qualified(items.sparkSession, scratch_path(items.sparkSession))
+    indexed = f"range bigint, {_NUMBERS}, part bigint, words_file string"
+    entries = stash(parts.groupBy("part").applyInArrow(lambda rows: write_part(rows, folder, sizes), indexed))
+    by_range, merged = entries.groupBy("range"), "range bigint, shifts_file string, buckets_file string"
+    files = sorted(by_range.applyInArrow(lambda rows: write_range(rows, folder, sizes), merged).collect())
+    written = entries.where(F.col("range") == 0).select("part", "words_file", "lengths").collect()
+    lengths, words = sorted({n for row in written for n in row.lengths}), {row.part: row.words_file for row in written}
+    return StoredTables(folder, sizes, lengths, words, [row[1] for row in files], [row[2] for row in files])
+
+
+def _search(tables: StoredTables) -> Column:
     @F.arrow_udf(f"n_words bigint, spans {SPANS}, item_ids array<string>")
-    def search(texts: pa.Array) -> pa.Array:
-        return tables.search(texts)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        windows = tables.open()
+        for texts in batches:
+            yield by_blocks(windows.search, texts)
 
     # Marked so only to stop the optimiser from running the search once more for a filter on its result.
     return search.asNondeterministic()(text_bytes()).alias("found")

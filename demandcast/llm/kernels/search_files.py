@@ -1,59 +1,66 @@
-"""The search tables of a benchmark's parts, as single tasks write and read them."""
+"""A benchmark's search tables as files of flat arrays, as single tasks write and read them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyarrow import fs
 
-from demandcast.llm.kernels.arrays import lists_by_row, merge_span_lists, structs
-from demandcast.llm.kernels.strings import by_blocks
 from demandcast.llm.kernels.token_files import create, resolve
-from demandcast.llm.kernels.wu_manber import WindowSearch
+from demandcast.llm.kernels.wu_manber import Sizes, WindowSearch, index_items, merge_range
 
+# Mounted files are mapped, and so shared by all workers of a machine. Of others, a task keeps this many at a time.
+_COPIES_HELD = 64
 
-def write_tables(folder: str, part: int, items: pa.Table, window_words: int) -> str:
-    """Build the tables of ``items`` (``item_id, text``), write them to a new file and return its location."""
-    tables = WindowSearch(items["item_id"].combine_chunks(), items["text"].combine_chunks(), window_words)
-    name, file = create(folder, part, "tables")
-    with file:
-        cloudpickle.dump(tables, file)
-    return f"{folder}/{name}"
 
+def write_part(items: pa.Table, folder: str, sizes: Sizes) -> pa.Table:
+    """Store the words of one ``part`` of the items, and give its entries with their ``part, words_file``."""
+    part = items["part"][0].as_py()
+    words, entries = index_items(items, part, sizes)
+    origin = {"part": part, "words_file": _write(words, folder, part, "words")}
+    for name, value in origin.items():
+        entries = entries.append_column(name, pa.repeat(value, len(entries)))
+    return pa.table(entries)
 
-class StoredSearch:
-    """Searches texts by the tables in any number of files, of which one is in memory at a time."""
 
-    def __init__(self, locations: Sequence[str]):
-        self._locations = locations
-        self._held: dict[str, WindowSearch] = {}
+def write_range(entries: pa.Table, folder: str, sizes: Sizes) -> pa.Table:
+    """Store one ``range`` of the tables, and give its ``shifts_file, buckets_file``."""
+    number, tables = entries["range"][0].as_py(), zip(("shifts", "buckets"), merge_range(entries, sizes))
+    files = {f"{kind}_file": _write(table, folder, number, kind) for kind, table in tables}
+    return pa.Table.from_pylist([{"range": number, **files}])
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """:meth:`WindowSearch.search` over all parts."""
-        if not self._locations:
-            no_items = pa.array([], pa.string())
-            return by_blocks(WindowSearch(no_items, no_items, 1).search, texts)
-        return reduce(_merged, (by_blocks(self._tables(location).search, texts) for location in self._locations))
 
-    def _tables(self, location: str) -> WindowSearch:
-        if location not in self._held:
-            self._held.clear()
-            system, path = resolve(location)
-            with system.open_input_file(path) as file:
-                self._held[location] = cloudpickle.loads(file.read())
-        return self._held[location]
+class StoredTables(NamedTuple):
+    """The names of the files that the successful attempts wrote: words by part, and the others in order of range."""
 
+    folder: str
+    sizes: Sizes
+    lengths: Sequence[int]
+    words: Mapping[int, str]
+    shifts: Sequence[str]
+    buckets: Sequence[str]
 
-def _merged(one: pa.Array, other: pa.Array) -> pa.Array:
-    spans, item_ids = (_joined(one.field(name), other.field(name)) for name in ("spans", "item_ids"))
-    return structs(n_words=one.field("n_words"), spans=merge_span_lists(spans), item_ids=item_ids)
+    def open(self) -> WindowSearch:
+        """Load the shift table. Buckets and words are opened when a text first needs them."""
+        system, folder = resolve(self.folder)
+        is_mounted = isinstance(system, fs.LocalFileSystem)
 
+        def read(name: str) -> pa.RecordBatch:
+            with (pa.memory_map if is_mounted else system.open_input_file)(f"{folder}/{name}") as file:
+                return pa.ipc.open_file(file).get_batch(0)
 
-def _joined(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Two columns of lists, concatenated row by row."""
-    rows = np.concatenate([lists.value_parent_indices().to_numpy() for lists in (one, other)])
-    order = np.argsort(rows, kind="stable")
-    return lists_by_row(pa.concat_arrays([one.flatten(), other.flatten()]).take(order), rows[order], len(one))
+        held = lru_cache(None if is_mounted else _COPIES_HELD)(read)
+        shifts = np.concatenate([np.zeros(0, np.uint8), *(read(name)["shift"].to_numpy() for name in self.shifts)])
+        loaders = (lambda number: held(self.buckets[number]), lambda part: held(self.words[part]))
+        return WindowSearch(self.sizes, self.lengths, shifts, *loaders)
+
+
+def _write(batch: pa.RecordBatch, folder: str, number: int, suffix: str) -> str:
+    name, file = create(folder, number, suffix)
+    with file, pa.ipc.new_file(file, batch.schema) as writer:
+        writer.write_batch(batch)
+    return name

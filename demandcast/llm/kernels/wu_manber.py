@@ -1,119 +1,196 @@
-"""Multi-pattern search over words (Wu and Manber, 1994)."""
+"""Multi-pattern search over words (Wu and Manber, 1994), by tables that many tasks build in pieces.
+
+There is one shift table and one list of suffix buckets for all windows of all items. Both are divided into ranges of
+the suffix's hash, so a place in a text consults a single range however large the benchmark is. A bucket's entries
+point into the items' own words, which are touched only to confirm an occurrence.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
-from demandcast.llm.kernels.arrays import lists_by_row, merged_spans, offsets_of, ranges, row_of, structs
-from demandcast.llm.kernels.strings import split_words, word_alphabet
+from demandcast.llm.kernels.arrays import lists_by_row, merged_spans, ranges, row_of, scramble, structs
+from demandcast.llm.kernels.strings import Words, flat_bytes, split_words, word_alphabet
 
 # Words consist of ASCII letters and digits and of anything beyond ASCII.
 _ALPHABET = word_alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
-_BLOCK_WORDS = 2
+_LONGEST_BLOCK = 3
+_NO_BLOCK = 255
 # The text is searched in lanes of this many words, side by side.
 _LANE = 512
 
 
-class ShiftTable:
-    """Distinct patterns of one length, as rows of word numbers.
-
-    The shift of a block of words says how far the search may jump when a window ends in it. At a shift of 0,
-    the bucket of that suffix, ordered by the hash of the patterns' other words, names the patterns to compare.
-    """
-
-    def __init__(self, patterns: np.ndarray):
-        count, self.length = patterns.shape
-        self._patterns, self._block = patterns, min(_BLOCK_WORDS, self.length)
-        self._slot_bits = min(max(12, (8 * count * self.length).bit_length()), 24)
-        self._shifts = np.full(1 << self._slot_bits, min(self.length - self._block + 1, 255), np.uint8)
-        words, starts = patterns.ravel(), np.arange(count) * self.length
-        for end in range(self._block, self.length + 1):
-            self._shifts[self._slots(words, starts + end)] = min(self.length - end, 255)
-        keys = self._bucket_keys(words, starts + self.length)
-        self._by_key = np.argsort(keys)
-        self._keys = keys[self._by_key]
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern of every occurrence in ``words``."""
-        ends = np.arange(self.length, len(words) + 1, _LANE)
-        stops, halts = np.minimum(ends + _LANE, len(words) + 1), [ends[:0]]
-        while len(ends):
-            shifts = self._shifts[self._slots(words, ends)]
-            halts.append(ends[shifts == 0])
-            ends = ends + np.maximum(shifts, 1)
-            running = ends < stops
-            ends, stops = ends[running], stops[running]
+class Sizes(NamedTuple):
+    """The shift table has ``2 ** slot_bits`` slots, and it and the buckets ``2 ** range_bits`` ranges."""
 
-        ends = np.concatenate(halts)
-        keys = self._bucket_keys(words, ends)
-        first = np.searchsorted(self._keys, keys, "left")
-        counts = np.searchsorted(self._keys, keys, "right") - first
-        starts, patterns = np.repeat(ends - self.length, counts), self._by_key[ranges(first, counts)]
-        for place in range(self.length):
-            equal = words[starts + place] == self._patterns[patterns, place]
-            starts, patterns = starts[equal], patterns[equal]
-        return starts, patterns
+    window_words: int
+    slot_bits: int
+    range_bits: int
 
-    def _slots(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (_hash(words, ends - self._block, self._block) >> (64 - self._slot_bits)).view(np.int64)
 
-    def _bucket_keys(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        prefixes = _hash(words, ends - self.length, self.length - self._block) >> 32
-        return self._slots(words, ends) << 32 | prefixes.view(np.int64)
+def index_items(items: pa.Table, part: int, sizes: Sizes) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The ``item_id, words`` of some items (``item_id, text``), and what their windows add to each ``range``.
 
-
-class WindowSearch:
-    """Finds the windows of some benchmark items in texts.
-
-    Short items get shift tables of their own, so that they do not shorten the jumps of the others.
+    That is the ``lengths`` of windows, ``shifts`` with the slot in their upper bits, and bucket ``keys`` with the
+    ``places`` of their windows: the number ``part`` above that of the first word.
     """
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
-        words = split_words(texts, _ALPHABET)
-        encoded = words.values.dictionary_encode()
-        self._item_ids, self._vocabulary = item_ids, encoded.dictionary
-        numbers, word_counts = encoded.indices.to_numpy(), np.diff(words.offsets)
-        lengths = np.minimum(word_counts, window_words)
-        self._tables = []
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            items = np.flatnonzero(lengths == length)
-            windows = word_counts[items] - length + 1
-            rows = sliding_window_view(numbers, length)[ranges(words.offsets[items], windows)]
-            patterns, pattern_of = np.unique(rows, axis=0, return_inverse=True)
-            owned, owners = _distinct_pairs(pattern_of.ravel(), np.repeat(items, windows))
-            self._tables.append((ShiftTable(patterns), offsets_of(np.bincount(owned)), owners))
+    words, _, hashes = _hashed_words(items["text"].combine_chunks())
+    word_counts = np.diff(words.offsets)
+    lengths, found = np.minimum(word_counts, sizes.window_words), [(np.zeros(0, np.int64),) * 3]
+    for length in (used := np.unique(lengths[lengths > 0]).tolist()):
+        firsts, counts, block = words.offsets[:-1][lengths == length], word_counts[lengths == length], _block(length)
+        # A block that ends after so many words of its item is that far from the end of the nearest window.
+        depths = ranges(np.full(len(counts), block), counts - block + 1)
+        slots = _suffixes(hashes, np.repeat(firsts, counts - block + 1) + depths, length) >> (63 - sizes.slot_bits)
+        ends = ranges(firsts + length, counts - length + 1)
+        shifts = slots << 8 | np.clip(length - depths, 0, _NO_BLOCK)
+        found.append((shifts, _bucket_keys(hashes, ends, length), part << 32 | ends - length))
+    shifts, keys, places = map(np.concatenate, zip(*found))
+    shifts, order, count = np.sort(shifts), np.argsort(keys), 1 << sizes.range_bits
+    entries = {
+        "range": np.arange(count),
+        "lengths": pa.array([used] * count, pa.list_(pa.int64())),
+        "shifts": lists_by_row(pa.array(shifts), shifts >> (8 + sizes.slot_bits - sizes.range_bits), count),
+        "keys": lists_by_row(pa.array(keys[order]), keys[order] >> (63 - sizes.range_bits), count),
+        "places": lists_by_row(pa.array(places[order]), keys[order] >> (63 - sizes.range_bits), count),
+    }
+    by_item = pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.values)
+    return pa.record_batch({"item_id": items["item_id"].combine_chunks(), "words": by_item}), pa.record_batch(entries)
+
+
+def merge_range(entries: pa.Table, sizes: Sizes) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """One range of the shift table, and its buckets ``key, place`` in order, from all that :func:`index_items` gave."""
+    shifts, keys, places = (pc.list_flatten(entries[name]).to_numpy() for name in ("shifts", "keys", "places"))
+    table = np.full(1 << (sizes.slot_bits - sizes.range_bits), _NO_BLOCK, np.uint8)
+    np.minimum.at(table, (shifts >> 8) % len(table), shifts.astype(np.uint8))
+    order = np.argsort(keys)
+    return pa.record_batch({"shift": table}), pa.record_batch({"key": keys[order], "place": places[order]})
+
+
+class WindowSearch(NamedTuple):
+    """Finds the windows of all items in texts. Each length is searched alone, so short items shorten no other jump."""
+
+    sizes: Sizes
+    lengths: Sequence[int]
+    shifts: np.ndarray
+    buckets_of_range: Callable[[int], pa.RecordBatch]
+    items_of_part: Callable[[int], pa.RecordBatch]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text: ``n_words``, the ``spans`` of words inside occurrences, and the ``item_ids`` that occur."""
-        words = split_words(texts, _ALPHABET)
-        numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
-        spans, hits = [np.zeros((3, 0), np.int64)], [np.zeros((2, 0), np.int64)]
-        for table, owner_offsets, owners in self._tables:
-            starts, patterns = table.find(numbers)
-            rows = row_of(words.offsets, starts)
-            in_one_text = starts + table.length <= words.offsets[rows + 1]
-            rows, patterns = rows[in_one_text], patterns[in_one_text]
-            starts = starts[in_one_text] - words.offsets[rows]
-            spans.append([rows, starts, starts + table.length])
-            rows, patterns = _distinct_pairs(rows, patterns)
-            counts = owner_offsets[patterns + 1] - owner_offsets[patterns]
-            hits.append([np.repeat(rows, counts), owners[ranges(owner_offsets[patterns], counts)]])
-        rows, items = _distinct_pairs(*np.hstack(hits))
+        words, kinds, hashes = _hashed_words(texts)
+        spans, rows_hit, item_ids = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)], [pa.array([], pa.string())]
+        for length in self.lengths:
+            ends = self._halts(hashes, length)
+            ends = ends[ends - length >= words.offsets[row_of(words.offsets, ends - 1)]]
+            for starts, window_of, windows, places in self._candidates(kinds, hashes, ends, length):
+                rows, occurs = row_of(words.offsets, starts), np.zeros(len(starts), bool)
+                sample = starts[np.unique(window_of, return_index=True)[1]]
+                known, in_row = _distinct_pairs(window_of, rows)
+                for items, equal, item in self._confirmed(words, sample[windows], places, length):
+                    window, item = _distinct_pairs(windows[equal], item)
+                    occurs[window] = True
+                    first, stop = np.searchsorted(known, [window, window + 1])
+                    row, item = _distinct_pairs(in_row[ranges(first, stop - first)], np.repeat(item, stop - first))
+                    rows_hit.append(row)
+                    item_ids.append(items["item_id"].take(item))
+                rows, starts = rows[occurs[window_of]], (starts - words.offsets[rows])[occurs[window_of]]
+                spans.append([rows, starts, starts + length])
+        order = np.argsort(rows_hit := np.concatenate(rows_hit))
         return structs(
             n_words=np.diff(words.offsets),
             spans=merged_spans(*np.hstack(spans), len(texts)),
-            item_ids=lists_by_row(self._item_ids.take(items), rows, len(texts)),
+            item_ids=lists_by_row(pa.concat_arrays(item_ids).take(order), rows_hit[order], len(texts)),
         )
 
-
-def _hash(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    hashes = np.zeros(len(starts), np.uint64)
-    for place in range(length):
-        hashes = (hashes + words[starts + place].view(np.uint32)) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes
+    def _halts(self, hashes: np.ndarray, length: int) -> np.ndarray:
+        """The ends of the windows that the shift table cannot jump over."""
+        ends, longest = np.arange(length, len(hashes) + 1, _LANE), min(length - _block(length) + 1, _NO_BLOCK)
+        stops, halts = np.minimum(ends + _LANE, len(hashes) + 1), [ends[:0]]
+        while len(ends):
+            shifts = self.shifts[_suffixes(hashes, ends, length) >> (63 - self.sizes.slot_bits)]
+            halts.append(ends[shifts == 0])
+            ends = ends + np.clip(shifts, 1, longest)
+            running = ends < stops
+            ends, stops = ends[running], stops[running]
+        return np.concatenate(halts)
+
+    def _candidates(
+        self, kinds: np.ndarray, hashes: np.ndarray, ends: np.ndarray, length: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per range: the starts that have a bucket entry, their distinct windows' numbers, and each number's places.
+
+        Equal windows of the texts share a number, so a loop in a text is compared with a loop in an item only once.
+        """
+        keys = _bucket_keys(hashes, ends, length)
+        ends, keys = ends[np.argsort(keys)], np.sort(keys)
+        for number, members in _stretches(keys >> (63 - self.sizes.range_bits)):
+            stored, places = (column.to_numpy() for column in self.buckets_of_range(number))
+            first, stop = (np.searchsorted(stored, keys[members], side) for side in ("left", "right"))
+            if (listed := stop > first).any():
+                starts = ends[members][listed] - length
+                spelled = kinds[starts[:, None] + np.arange(length)]
+                _, sample, window_of = np.unique(spelled, axis=0, return_index=True, return_inverse=True)
+                first, counts = first[listed][sample], (stop - first)[listed][sample]
+                windows = np.repeat(np.arange(len(sample)), counts)
+                yield starts, window_of.ravel(), windows, places[ranges(first, counts)]
+
+    def _confirmed(
+        self, words: Words, starts: np.ndarray, places: np.ndarray, length: int
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Per part: its items, which of the ``starts`` really spell the window at their place, and in which item."""
+        order = np.argsort(places)
+        for part, members in _stretches(places[order] >> 32):
+            items, pairs = self.items_of_part(part), order[members]
+            offsets, place = items["words"].offsets.to_numpy(), places[pairs] & 0xFFFFFFFF
+            item = row_of(offsets, place)
+            equal = np.minimum(offsets[item + 1] - offsets[item], self.sizes.window_words) == length
+            ours = words.values.take((starts[pairs][equal, None] + np.arange(length)).ravel())
+            theirs = items["words"].values.take((place[equal, None] + np.arange(length)).ravel())
+            equal[equal] = pc.equal(ours, theirs).to_numpy(zero_copy_only=False).reshape(-1, length).all(axis=1)
+            yield items, pairs[equal], item[equal]
+
+
+def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of some texts, a number that equal ones among them share, and hashes that hold in every task."""
+    words = split_words(texts, _ALPHABET)
+    encoded = words.values.dictionary_encode()
+    (data, offsets), kinds = flat_bytes(encoded.dictionary), encoded.indices.to_numpy()
+    placed = ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets)) << 8 | data
+    return words, kinds, np.add.reduceat(scramble(placed.view(np.uint64)), offsets[:-1])[kinds]
+
+
+def _block(length: int) -> int:
+    return min(_LONGEST_BLOCK, (length + 1) // 2)
+
+
+def _hash(hashes: np.ndarray, starts: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """63 bits for the ``count`` words from each start."""
+    mixed = np.full(len(starts), seed, np.uint64)
+    for place in range(count):
+        mixed = (mixed + hashes[starts + place]) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> 1).view(np.int64)
+
+
+def _suffixes(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    return _hash(hashes, ends - _block(length), _block(length), length)
+
+
+def _bucket_keys(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The hash of a window's suffix, which names its bucket, above that of its other words."""
+    prefixes = _hash(hashes, ends - length, length - _block(length), length)
+    return _suffixes(hashes, ends, length) >> 32 << 32 | prefixes >> 31
+
+
+def _stretches(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of a sorted array, with where it stands."""
+    for value, first, count in zip(*np.unique(values, return_index=True, return_counts=True)):
+        yield int(value), slice(first, first + count)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,8 @@ import pytest
 
 from demandcast.llm import queries
 from demandcast.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
-from demandcast.llm.kernels.wu_manber import ShiftTable
+from demandcast.llm.kernels import wu_manber
+from demandcast.llm.kernels.wu_manber import Sizes, WindowSearch, index_items, merge_range
 from demandcast.llm.queries_sql import BENCHMARK_OVERLAP
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import assert_same, frame, tuples
@@ -52,14 +53,29 @@ def brute_force(rows, items):
         yield doc_id, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
+def searched(texts, items, window_words):
+    sizes = Sizes(window_words, slot_bits=12, range_bits=0)
+    words, entries = index_items(pa.table({"item_id": list(map(str, range(len(items)))), "text": items}), 0, sizes)
+    shifts, buckets = merge_range(pa.table(entries), sizes)
+    tables = entries["lengths"][0].as_py(), shifts["shift"].to_numpy(), lambda _: buckets, lambda _: words
+    for found in WindowSearch(sizes, *tables).search(pa.array(texts)).to_pylist():
+        yield {word for span in found["spans"] for word in range(*span.values())}, set(map(int, found["item_ids"]))
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
 @pytest.mark.parametrize(("length", "alphabet"), [(1, 50), (2, 9), (5, 3), (13, 2), (13, 500)])
-def test_jumps_miss_no_occurrence(length, alphabet):
+def test_jumps_miss_no_occurrence(length, alphabet, hashes_collide, monkeypatch):
+    if hashes_collide:
+        monkeypatch.setattr(wu_manber, "scramble", np.zeros_like)
     random = np.random.default_rng(length)
     text = random.integers(alphabet, size=5000, dtype=np.int32)
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
     patterns = np.unique(windows[[0, -1, *range(500, 520), *random.integers(4000, size=10)]], axis=0)
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2)).tolist()
-    assert sorted(map(list, zip(*ShiftTable(patterns).find(text)))) == expected
+    texts, items = ([" ".join(map(str, row)) for row in rows] for rows in ([text, *windows], patterns))
+    (hit, occurring), *alone = searched(texts, items, length)
+    assert hit == {start + word for start, _ in expected for word in range(length)} and len(occurring) == len(items)
+    assert [[start, item] for start, (_, found) in enumerate(alone) for item in found] == expected
 
 
 def test_thirteen_words_hit_and_a_twentieth_contaminates(spark):
