@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
+from demandcast.llm.kernels.arrays import offsets_of
+
 # Words are scored in lanes of this length, side by side.
 _LANE = 128
 
@@ -19,31 +22,44 @@ class Spans(NamedTuple):
     label: np.ndarray
 
 
-def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> Spans:
-    """Label each text's words so that their ``scores`` (words x labels), less ``penalty`` per switch, are highest.
+def best_spans(stretches: Iterable[tuple[np.ndarray, np.ndarray]], texts: int, penalty: float) -> Spans:
+    """Label the words of ``texts`` texts so that their scores, less ``penalty`` per switch, are highest.
 
-    ``offsets`` says where each text's words start and end. Ties keep the label, or go to the lowest one.
+    Words come in consecutive ``stretches`` of their scores (words x labels) and their texts' numbers. A text may span
+    many: only two numbers per word outlast its stretch. Ties keep the label, or go to the lowest one.
     """
-    switch_costs = np.full(len(scores) + 1, penalty, scores.dtype)
-    switch_costs[offsets] = 0
-    deficits = _deficits(scores, switch_costs[:-1])
-    # Going backwards, a path keeps its label until reaching that label costs more than a switch.
-    after_word = np.arange(1, len(scores) + 1, dtype=np.int32)
-    entered_at = np.maximum.accumulate((deficits < -penalty) * after_word, axis=1)
+    trails, counts = [np.zeros((2, 0), np.int32)], np.zeros(texts, np.int64)
+    first, last_row, last_deficits, last_entries = 0, -1, 0.0, 0
+    for scores, rows in stretches:
+        if len(rows):
+            switch_costs = np.where(np.diff(rows, prepend=last_row), 0, penalty).astype(scores.dtype)
+            deficits = _deficits(scores, switch_costs, last_deficits)
+            # Going backwards, a path keeps its label until reaching that label costs more than a switch.
+            after_word = np.arange(first + 1, first + len(rows) + 1, dtype=np.int32)
+            entries = np.maximum.accumulate((deficits < -penalty) * after_word, axis=1)
+            np.maximum(entries, last_entries, out=entries)
+            best = deficits.argmax(axis=0)
+            trails.append(np.array([best, entries[best, np.arange(len(rows))]], np.int32))
+            counts += np.bincount(rows, minlength=texts)
+            first, last_row = first + len(rows), rows[-1]
+            last_deficits, last_entries = deficits[:, -1].copy(), entries[:, -1:].copy()
+    return _traced_back(*np.hstack(trails), offsets_of(counts))
+
 
+def _traced_back(best: np.ndarray, entered_at: np.ndarray, offsets: np.ndarray) -> Spans:
+    """From each text's end: the label that is ``best`` up to a word holds back to where its path ``entered_at``."""
     rows = np.flatnonzero(np.diff(offsets))
     ends, found = offsets[rows + 1], [np.zeros((4, 0), np.int64)]
     while len(rows):
-        labels = deficits[:, ends - 1].argmax(axis=0)
-        starts = np.maximum(entered_at[labels, ends - 1], offsets[rows])
-        found.append(np.array([rows, starts, ends, labels]))
+        starts = np.maximum(entered_at[ends - 1], offsets[rows])
+        found.append(np.array([rows, starts, ends, best[ends - 1]]))
         unfinished = starts > offsets[rows]
         rows, ends = rows[unfinished], starts[unfinished]
     spans = np.hstack(found)
     return Spans(*spans[:, np.argsort(spans[1])])
 
 
-def _deficits(scores: np.ndarray, switch_costs: np.ndarray) -> np.ndarray:
+def _deficits(scores: np.ndarray, switch_costs: np.ndarray, before_first: np.ndarray | float) -> np.ndarray:
     """Labels x words: by how much the best path that gives a word that label trails the best of all.
 
     Each lane starts from a guess. A path soon forgets how it began, so redoing the lanes whose predecessor ended
@@ -55,7 +71,7 @@ def _deficits(scores: np.ndarray, switch_costs: np.ndarray) -> np.ndarray:
     by_step = np.pad(scores, ((0, padding), (0, 0))).reshape(lanes, _LANE, labels).transpose(1, 2, 0).copy()
     floors = -np.pad(switch_costs, (0, padding)).reshape(lanes, _LANE).T.copy()
     deficits, entering = np.empty_like(by_step), np.zeros((labels, lanes), scores.dtype)
-    stale = np.arange(lanes)
+    entering[:, 0], stale = before_first, np.arange(lanes)
     while len(stale):
         before, states = entering[:, stale], by_step.take(stale, axis=2)
         for state, floor in zip(states, floors.take(stale, axis=1)):

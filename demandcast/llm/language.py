@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.frames import text_bytes
-from demandcast.llm.kernels.arrays import lists_by_row, structs
+from demandcast.llm.kernels.arrays import lists_by_row, row_of, structs
 from demandcast.llm.kernels.spelling import LONGEST_NGRAM, SCRIPTS, Spelling
-from demandcast.llm.kernels.strings import BLOCK_BYTES, by_blocks, flat_bytes, split_words, text_blocks
+from demandcast.llm.kernels.strings import BLOCK_BYTES, Words, by_blocks, flat_bytes, split_words, text_blocks
 from demandcast.llm.kernels.viterbi import Spans, best_spans
 from demandcast.sources.sizes import collect_small
 
@@ -32,6 +33,17 @@ _RULED_OUT = -1e6
 _SMOOTHING = 1e-7
 # A language is written in the scripts that make up this share of its letters.
 _MIN_SCRIPT_SHARE = 0.02
+# Scores are worked out for this many words or letters times languages at a time. It changes no label.
+_CELLS = 8 << 20
+
+
+class _Stretch(NamedTuple):
+    """Consecutive words that have a letter: their numbers among all words, their texts, scores and letters."""
+
+    words: np.ndarray
+    rows: np.ndarray
+    scores: np.ndarray
+    letters: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,7 +62,9 @@ class LanguageModel:
         """
         spelling = Spelling(words)
         bits = (len(self.weights) - 1).bit_length() - 1
-        scores = spelling.per_word(sum(self.weights.take(ngrams, axis=0) for ngrams in spelling.ngrams(bits)))
+        ngrams, width = list(spelling.ngrams(bits)), max(1, _CELLS // len(spelling.is_letter))
+        groups = np.hsplit(self.weights, range(width, len(self.languages), width))
+        scores = np.hstack([spelling.per_word(sum(group.take(each, axis=0) for each in ngrams)) for group in groups])
         scripts = spelling.per_word(spelling.is_letter.astype(np.int64) << spelling.scripts, np.bitwise_or)
         candidates = (scripts[:, None] & self.scripts) != 0
         known = candidates.any(axis=1)
@@ -63,24 +77,29 @@ class LanguageModel:
     def label(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         """``lang_pred, score, spans`` for a block of texts."""
         words = split_words(texts if self.languages else pa.nulls(len(texts), pa.binary()))
-        encoded = words.values.dictionary_encode()
-        scores, letters = self.word_scores(encoded.dictionary)
-        lettered = np.flatnonzero(letters[:, 0][encoded.indices.to_numpy()])
-        kinds, positions = encoded.indices.to_numpy()[lettered], words.positions[lettered]
-        scores = scores.take(kinds, axis=0)
-        spans = best_spans(scores, np.searchsorted(lettered, words.offsets), switch_penalty)
-        winners, confidence = _main_languages(spans, scores, letters.take(kinds, axis=0), len(texts))
+        width = max(1, _CELLS // max(len(self.languages), 1))
+        # A long text is scored twice rather than held. The usual block is one stretch, which is remembered.
+        firsts, stretch = range(0, len(words.values) or 1, width), lru_cache(1)(partial(self._stretch, words, width))
+        spans = best_spans(((each.scores, each.rows) for each in map(stretch, firsts)), len(texts), switch_penalty)
+        lettered, winners, confidence = _main_languages(spans, map(stretch, firsts), len(texts), len(self.languages))
 
         data, offsets = flat_bytes(texts)
-        continuations = np.flatnonzero(data >> 6 == 0b10)
-        last_sizes = np.diff(flat_bytes(encoded.dictionary)[1])[kinds[spans.end - 1]]
-        byte_edges = offsets[spans.row], positions[spans.start], positions[spans.end - 1] + last_sizes
+        continuations, last = np.flatnonzero(data >> 6 == 0b10), lettered[spans.end - 1]
+        last_sizes = np.diff(flat_bytes(words.values.take(last))[1])
+        byte_edges = offsets[spans.row], words.positions[lettered[spans.start]], words.positions[last] + last_sizes
         origin, start, end = (edge - np.searchsorted(continuations, edge) for edge in byte_edges)
         names = pa.array([UNDETERMINED, *self.languages])
         labelled = structs(start=start - origin, end=end - origin, lang=names.take(spans.label + 1))
         passages = lists_by_row(labelled, spans.row, len(texts))
         return structs(lang_pred=names.take(winners), score=confidence, spans=passages)
 
+    def _stretch(self, words: Words, count: int, first: int) -> _Stretch:
+        encoded = words.values.slice(first, count).dictionary_encode()
+        (scores, letters), kinds = self.word_scores(encoded.dictionary), encoded.indices.to_numpy()
+        lettered = np.flatnonzero(letters[:, 0][kinds])
+        rows = np.repeat(np.arange(len(words.offsets) - 1), np.diff(np.searchsorted(first + lettered, words.offsets)))
+        return _Stretch(first + lettered, rows, *(table.take(kinds[lettered], axis=0) for table in (scores, letters)))
+
 
 def learn_languages(labelled: DataFrame, feature_bits: int = 17) -> LanguageModel:
     """Count over the whole ``text`` of every row with a ``lang``; a language without letters is not learned.
@@ -114,21 +133,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     a script that no learned language uses count against every language.
 
     A null text, a text without a letter, and any text under a model that learned nothing are ``und``, with a
-    score of 0 and no spans. Null ids and repeated rows are labelled like any other; an empty table stays empty.
+    score of 0 and no spans. Null ids and repeated rows are labelled like any other; an empty table stays empty. A
+    very long text is labelled whole, a stretch of words at a time, in memory that does not grow with the languages.
     """
     return docs.select("doc_id", _labels(model, switch_penalty).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, switch_penalty: float = SWITCH_PENALTY
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    switch_penalty: float = SWITCH_PENALTY,
 ) -> DataFrame:
-    """The whole rows of ``docs`` whose language has a score above ``min_score``.
+    """The rows of ``docs`` that are in one of ``languages``, or any, with a score above ``min_score``.
 
-    Texts without a letter go. A model that learned nothing can reject no other text.
+    Their ``lang`` becomes the predicted one. Texts without a letter go. A model that learned nothing can reject no
+    other text for its score, and relabels none.
     """
-    if not model.languages:
+    if not model.languages and languages is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_labels(model, switch_penalty)["score"] > max(min_score, 0))
+    labelled = docs.select(F.struct("*").alias("row"), _labels(model, switch_penalty).alias("found"))
+    wanted = F.col("found.lang_pred").isin(list(model.languages if languages is None else languages))
+    kept = labelled.where(wanted & (F.col("found.score") > max(min_score, 0)))
+    return kept.select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row")).select("row.*")
 
 
 def _labels(model: LanguageModel, switch_penalty: float) -> Column:
@@ -141,20 +169,29 @@ def _labels(model: LanguageModel, switch_penalty: float) -> Column:
     def label(texts: pa.Array) -> pa.Array:
         return by_blocks(partial(model.label, switch_penalty=switch_penalty), texts, block_bytes)
 
-    return label(text_bytes())
-
-
-def _main_languages(spans: Spans, scores: np.ndarray, letters: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language, counted from 1 with 0 for none, and its score; from the words' scores and letters."""
-    languages = scores.shape[1]
-    held, evidence = np.zeros((texts, languages + 1, 2)), np.zeros((texts, languages))
-    np.add.at(held, (spans.row, spans.label + 1), np.add.reduceat(letters, spans.start, axis=0))
+    # Marked so only to stop the optimiser from labelling once more for a filter on the result.
+    return label.asNondeterministic()(text_bytes())
+
+
+def _main_languages(
+    spans: Spans, stretches: Iterable[_Stretch], texts: int, languages: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that the spans count; each text's language, from 1 with 0 for none; and its score."""
+    pairs, pair_of = np.unique(spans.row * (languages + 1) + spans.label + 1, return_inverse=True)
+    held, evidence = np.zeros((texts, languages + 1, 2)), np.zeros((len(pairs), languages))
+    lettered, first = [], 0
+    for words, _, scores, letters in stretches:
+        lettered.append(words)
+        if len(words):
+            met = np.arange(row_of(spans.start, first), np.searchsorted(spans.start, first + len(words)))
+            starts, first = np.maximum(spans.start[met] - first, 0), first + len(words)
+            np.add.at(held, (spans.row[met], spans.label[met] + 1), np.add.reduceat(letters, starts, axis=0))
+            np.add.at(evidence, pair_of[met], np.add.reduceat(scores, starts, axis=0, dtype=float))
+    odds = np.ones(texts * (languages + 1))
+    odds[pairs] = np.exp(evidence - evidence.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1)
     winners = held[:, :, 0].argmax(axis=1)
-    won = spans.label + 1 == winners[spans.row]
-    span_scores = np.add.reduceat(scores, spans.start, axis=0)[won]
-    np.add.at(evidence, spans.row[won], span_scores - span_scores.max(axis=1, keepdims=True, initial=-np.inf))
     share = held[np.arange(texts), winners, 1] / np.maximum(held[:, :, 0].sum(axis=1), 1)
-    return winners, share / np.maximum(np.exp(evidence).sum(axis=1), 1)
+    return np.concatenate(lettered), winners, share / odds[np.arange(texts) * (languages + 1) + winners]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:

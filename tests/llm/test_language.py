@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.llm import queries
+from demandcast.llm import language, queries
 from demandcast.llm.kernels.viterbi import best_spans
-from demandcast.llm.language import identify_languages, keep_identified, learn_languages
-from tests.llm.corpus import ODD_ROWS, documents, table_rows
+from demandcast.llm.language import SWITCH_PENALTY, LanguageModel, identify_languages, keep_identified, learn_languages
+from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
 from tests.support import frame, tuples
 
 # Sentences made up for the test.
@@ -35,13 +38,35 @@ def best_total(scores, penalty):
     return totals.max()
 
 
+def plain_label(model, text):
+    """``lang_pred, score`` and the number of spans, by a table of back pointers over the model's word scores."""
+    words = [word for word in re.findall(r"[^\x20\x09-\x0D]+", text) if any(map(str.isalpha, word))]
+    if not words:
+        return "und", 0.0, 0
+    scores, letters = model.word_scores(pa.array([word.encode() for word in words]))
+    totals, pointers, labels = np.zeros(len(model.languages)), [], np.arange(len(model.languages))
+    for word in scores:
+        pointers.append(np.where(totals < totals.max() - SWITCH_PENALTY, totals.argmax(), labels))
+        totals = np.maximum(totals, totals.max() - SWITCH_PENALTY) + word
+    path = [totals.argmax()]
+    for back in reversed(pointers[1:]):
+        path.append(back[path[-1]])
+    path = np.array(path[::-1])
+    won = path == (winner := np.bincount(path, letters[:, 0]).argmax())
+    evidence, share = scores[won].sum(axis=0, dtype=float), letters[won, 1].sum() / letters[:, 0].sum()
+    score = pytest.approx(share / np.exp(evidence - evidence[winner]).sum())
+    return model.languages[winner], score, 1 + np.count_nonzero(np.diff(path))
+
+
+@pytest.mark.parametrize("stretch", [3, 300, 5000])
 @pytest.mark.parametrize("penalty", [0, 2, 7, 500])
-def test_lanes_find_the_best_path(penalty):
+def test_lanes_find_the_best_path(penalty, stretch):
     random = np.random.default_rng(penalty)
     offsets = np.cumsum([0, 0, 1, 5, 0, 700, 128, 1500, 2])
     scores = -random.integers(5, size=(offsets[-1], 4)).astype(np.float32)
     scores[1000:1600] = 0
-    spans = best_spans(scores, offsets, penalty)
+    rows, cuts = np.repeat(np.arange(8), np.diff(offsets)), range(0, len(scores), stretch)
+    spans = best_spans(zip(np.split(scores, cuts), np.split(rows, cuts)), 8, penalty)
     labels = np.repeat(spans.label, spans.end - spans.start)
     for start, end in zip(offsets, offsets[1:]):
         path = labels[start:end]
@@ -58,6 +83,30 @@ def test_passages_of_a_mixed_text_get_their_own_languages(spark, model):
     assert lang == "en" and score == pytest.approx(2 * sum(map(str.isalpha, SENTENCES["en"])) / letters)
 
 
+def test_stretches_change_no_label(model, monkeypatch):
+    texts = pa.array([" 1 2 3 4 5 6 7 ".join([*SENTENCES.values()] * 3), None, SENTENCES["de"], "8 9"], pa.string())
+    whole = [row | {"score": pytest.approx(row["score"])} for row in model.label(texts, SWITCH_PENALTY).to_pylist()]
+    monkeypatch.setattr(language, "_CELLS", 3 * len(SENTENCES))
+    assert model.label(texts, SWITCH_PENALTY).to_pylist() == whole
+
+
+def test_a_very_long_text_under_many_languages_takes_little_memory():
+    weights = np.random.default_rng(0).normal(-3, 0.01, (2**12 + 1, 100)).astype(np.float32)
+    weights[:, 42] += 0.05
+    many = LanguageModel(tuple(map(str, range(100))), weights, np.ones(100, np.int64))
+    text = prose("long", 150_000) * 11
+    tracemalloc.start()
+    [found], peak = many.label(pa.array([text]), SWITCH_PENALTY).to_pylist(), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["spans"] == [{"start": 0, "end": len(text), "lang": "42"}] and peak < 400e6
+
+
+def test_the_prediction_decides_what_is_kept_and_how_it_is_labelled(spark, model):
+    rows = [(1, SENTENCES["de"], "en"), (2, SENTENCES["en"], None), (3, SENTENCES["ru"], "de")]
+    kept = keep_identified(frame(spark, rows, "doc_id bigint, text string, lang string"), model, ["de", "en"])
+    assert tuples(kept) == [(1, SENTENCES["de"], "de"), (2, SENTENCES["en"], "en")]
+
+
 def test_one_foreign_word_causes_no_switch_unless_its_script_does(spark, model):
     english = SENTENCES["en"]
     texts = [f"{english} Brücken {english}", f"{english} щ {english}", "ξψ", "世界"]
@@ -93,5 +142,8 @@ def test_the_query_is_accurate_on_held_out_documents_whose_labels_it_never_sees(
 
     hidden = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
     docs = queries.read_table(spark, corpus_dir, "documents")
+    learned = learn_languages(docs.where(~F.col("doc_id").isin(held_out)))
+    texts = sorted(table_rows(corpus_dir, "documents", "doc_id", "text"))
+    assert [row[2:] for row in found] == [plain_label(learned, text) for _, text in texts]
     docs.withColumn("lang", hidden).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(queries.document_languages(spark, str(tmp_path))) == found

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandcast.llm.frames import stash
 from demandcast.llm.queries import read_table
 from demandcast.llm.token_store import TokenReader
+from demandcast.sources.workspace import shared_folder
 from tests.llm import test_decontamination, test_simhash
 from tests.llm.corpus import table_rows
 from tests.llm.test_tokens import packed, plain_ids
@@ -26,7 +30,8 @@ def stage_results(spark, docs, corpus_dir):
 def test_every_stage_takes_effect_on_the_sample(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents")
     known, distinct, clean, mixed, stored = stage_results(spark, docs, corpus_dir)
-    assert set(known) <= set(docs.collect()) and len(known) >= 0.99 * docs.count()
+    assert {row[:2] + row[3:] for row in known} <= set(docs.drop("lang").collect())
+    assert len(set(known) & set(docs.collect())) >= 0.99 * docs.count()
 
     leaders = {component for *_, component in test_simhash.brute_force(known)}
     assert sorted(distinct) == sorted(row for row in known if row.doc_id in leaders) and len(distinct) < len(known)
@@ -41,6 +46,14 @@ def test_every_stage_takes_effect_on_the_sample(spark, corpus_dir):
     assert TokenReader(stored[0].store).get(mixed[0].doc_id).tolist() == [*plain_ids(mixed[0].text), 1]
 
 
+def test_the_language_stage_mends_wrong_and_missing_labels(spark, corpus_dir):
+    docs = read_table(spark, corpus_dir, "documents").where("n_chars > 200")
+    mislabelled = docs.withColumn("lang", F.expr("CASE doc_id % 40 WHEN 0 THEN 'en' WHEN 1 THEN NULL ELSE lang END"))
+    kept = corpus_pipeline.keep_known_languages(spark, mislabelled, corpus_dir, ["de"])
+    expected = docs.where("lang = 'de' AND doc_id % 40 < 2").collect()
+    assert expected and sorted(kept.where("doc_id % 40 < 2").collect()) == sorted(expected)
+
+
 def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, odd_docs, corpus_dir):
     known, distinct, clean, mixed, stored = stage_results(spark, odd_docs, corpus_dir)
     assert (len(known), len(distinct), len(clean)) == (9, 7, 7) and len(stored) == len(mixed) > 0
@@ -50,4 +63,6 @@ def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, odd_docs, co
 def test_an_empty_corpus_gives_an_empty_store(spark, no_docs, corpus_dir, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     read_table(spark, corpus_dir, "benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
+    before = set(Path(shared_folder(spark)).iterdir())
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert {path.name.partition("-")[0] for path in set(Path(shared_folder(spark)).iterdir()) - before} == {"output"}
