@@ -7,11 +7,13 @@ table passes through every stage.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.decontamination import drop_contaminated
-from demandcast.llm.frames import stash
+from demandcast.llm.frames import scratch_folder, stash
 from demandcast.llm.language import keep_identified, learn_languages
 from demandcast.llm.mixing import mix_sources, source_rates
 from demandcast.llm.queries import END_ID, read_table, token_digests
@@ -20,12 +22,15 @@ from demandcast.llm.token_store import TokenStore
 from demandcast.sources.workspace import output_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts in which none of them prevails.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn from the labelled documents, and keep the texts in which one of ``languages``, or any, prevails.
 
-    Null, empty and letterless texts go. A row without a label is judged by its text, and repeated rows alike.
+    Null, empty and letterless texts go. Every row is judged by its text, repeated rows alike, and a wrong or missing
+    ``lang`` is replaced by the prediction.
     """
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(docs, learn_languages(docs), languages)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
+    """Apply all stages to ``documents``. Each one's result is written as Parquet and read again by the next.
+
+    The intermediate tables of a stage are removed as soon as its result is written.
+    """
     folder, docs = output_folder(spark, None), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_folder(spark):
+            docs = stash(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
