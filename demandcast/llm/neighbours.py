@@ -10,24 +10,29 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.arrays import each_index
-from demandcast.llm.frames import stash, unit_draw
+from demandcast.llm.frames import scratch_path, stash, unit_draw
 from demandcast.llm.kernels.hamming import Coder, MultiIndex, rescaled
+from demandcast.llm.kernels.token_files import resolve
+from demandcast.sources.sizes import collect_small
+from demandcast.sources.workspace import list_paths
 
 # The vectors of one index shard, and those of one block of queries, take about this much of a task's memory.
 TILE_BYTES = 32 << 20
+MAX_DIMENSIONS = 1000
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """Every usable vector with its binary code, as a stored table of ``id, vector, code``.
 
-    Rows take no part, as candidates or as queries, if they lack an id or if their vector is null, zero, holds a
-    null or non-finite component, or has another length than the commonest one. Of rows that share an id, the
-    one with the smallest vector counts. Without candidates or queries, a search finds nothing.
+    Rows take no part, as candidates or as queries, if they lack an id or if their vector is null, zero or holds a
+    null or non-finite component. Of rows that share an id, the one with the smallest vector counts. An index holds
+    vectors of one length, and has no candidates for queries of another; :func:`nearest_by_cosine` takes any mixture.
+    Without candidates or queries, a search finds nothing.
     """
 
     rows: DataFrame
@@ -40,8 +45,7 @@ class VectorIndex:
         """Index all of ``vectors`` (``vec_id, embedding``) by codes learned from at most ``sample_rows`` of them."""
         usable = stash(_usable(vectors))
         lengths = usable.groupBy(F.size("vector").alias("dimension")).count()
-        dimension, size = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        usable = usable.where(F.size("vector") == dimension)
+        [(dimension, size)] = collect_small(lengths, 1, "length among the vectors of an index") or [(1, 0)]
         sample = _sample(usable, size, sample_rows, "rotation").toArrow()["vector"]
         coder = Coder.fit(_matrix(sample, dimension), substrings, seed)
         return cls(stash(_encoded(usable, coder)), size, coder)
@@ -88,24 +92,27 @@ class VectorIndex:
         return hits / wanted if wanted else 1.0
 
     def _search_within(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
-        """Each block of queries meets each shard of the index in a task, which passes on only its best ``k``."""
-        rows_per_tile = max(1, self.tile_bytes // (8 * self.coder.dimension))
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1, math.ceil(queries.count() / rows_per_tile))
-        shards = max(math.ceil(self.size / rows_per_tile), math.ceil(cores / blocks))
-        dealt = F.xxhash64(F.lit("tile"), "id")
-        candidates = self.rows.withColumns({"asks": F.lit(False), "shard": F.pmod(dealt, F.lit(shards))})
-        askers = queries.withColumns({"asks": F.lit(True), "block": F.pmod(dealt, F.lit(blocks))})
-        both = candidates.withColumn("block", each_index(blocks))
-        both = both.unionByName(askers.withColumn("shard", each_index(shards)))
-        tiles = both.repartitionById(shards * blocks, (F.col("shard") * blocks + F.col("block")).cast("int"))
-        best = tiles.mapInArrow(
-            partial(_search_tile, k=k, radius=radius), "query_id bigint, vec_id bigint, score double, distance int"
-        )
+        """Each task indexes its stored rows shard by shard, and passes on each shard's best ``k`` for every query.
+
+        The queries stream past in blocks from the shared folder, so no vector is shuffled however many they are.
+        """
+        spark, rows_per_tile = self.rows.sparkSession, max(1, self.tile_bytes // (8 * self.coder.dimension))
+        stash(queries, folder := scratch_path(spark))
+        files = list_paths(spark, folder, "part-*")
+        search = partial(_search_shards, query_files=files, size=rows_per_tile, k=k, radius=radius)
+        best = self.rows.mapInArrow(search, "query_id bigint, vec_id bigint, score double, distance int")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """:meth:`VectorIndex.search` with one index for each length of vector, since only those have a cosine."""
+    length = F.array_size("embedding")
+    lengths = collect_small(queries.where(length > 0).select(length).distinct(), MAX_DIMENSIONS, "lengths of vectors")
+    alike = [(vectors.where(length == each), queries.where(length == each)) for (each,) in lengths or [(0,)]]
+    return reduce(DataFrame.union, (VectorIndex.build(rows).search(asking, k) for rows, asking in alike))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
@@ -132,16 +139,33 @@ def _encoded(rows: DataFrame, coder: Coder) -> DataFrame:
     return rows.withColumn("code", code("vector"))
 
 
-def _search_tile(batches: Iterator[pa.RecordBatch], k: int, radius: int) -> Iterator[pa.RecordBatch]:
-    """Index one shard, probe it for one block of queries, and rerank what each query retrieves."""
-    if not (batches := list(batches)):
-        return
-    tile = pa.Table.from_batches(batches)
-    queries, shard = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])).sort_by("id")
-    if not (len(queries) and len(shard)):
-        return
-    ids, index = shard["id"].to_numpy(), MultiIndex(_matrix(shard["code"], -1), radius)
-    vectors, norms = rescaled(_matrix(shard["vector"], -1))
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], query_files: list[str], size: int, k: int, radius: int
+) -> Iterator[pa.RecordBatch]:
+    """Index each shard of ``size`` rows once, and probe it for all queries, as many at a time."""
+    for shard in _shards(batches, size):
+        indexed = shard["id"].to_numpy(), MultiIndex(_matrix(shard["code"], -1), radius)
+        vectors = rescaled(_matrix(shard["vector"], -1))
+        for system, path in map(resolve, query_files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                yield from (_nearest(queries, *indexed, *vectors, k) for queries in file.iter_batches(size))
+
+
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        full = len(rows) - len(rows) % size
+        yield from (rows.slice(first, size).sort_by("id") for first in range(0, full, size))
+        waiting = rows.slice(full).to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting).sort_by("id")
+
+
+def _nearest(
+    queries: pa.RecordBatch, ids: np.ndarray, index: MultiIndex, vectors: np.ndarray, norms: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """Rerank what each query retrieves from one shard."""
     asked = zip(queries["id"].to_numpy(), _matrix(queries["code"], -1), *rescaled(_matrix(queries["vector"], -1)))
     found = []
     for query_id, code, vector, norm in asked:
@@ -153,4 +177,4 @@ def _search_tile(batches: Iterator[pa.RecordBatch], k: int, radius: int) -> Iter
         contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
         best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
         found.append((np.full(len(best), query_id), ids[rows[best]], scores[best], distances[best]))
-    yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score", "distance"])
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score", "distance"])

@@ -10,7 +10,7 @@ from demandcast.llm.extraction import extract_main_text
 from demandcast.llm.frames import covered, stash, text_bytes
 from demandcast.llm.language import identify_languages, learn_languages
 from demandcast.llm.mixing import mix_sources, source_rates
-from demandcast.llm.neighbours import VectorIndex
+from demandcast.llm.neighbours import nearest_by_cosine
 from demandcast.llm.repeats import remove_repeats
 from demandcast.llm.sharding import assign_shards, shard_of, write_shards
 from demandcast.llm.simhash import near_duplicate_groups
@@ -24,6 +24,8 @@ SHARDS = 8
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 FOLDS = 5
+CONTEXT_LIMITS = tuple(2**power for power in range(9, 18))
+PERCENTILES = (50, 90, 99)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,18 +47,19 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of each embedding whose id is divisible by 50."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    found = VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    found = nearest_by_cosine(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
     return found.orderBy("query_id", "rank")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how much lies in strings of 400 bytes that occur twice, and a digest of what is left."""
+    """Per document, how much lies in strings of 400 bytes that occur twice, and what is left with its digest."""
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         covered("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
 
 
@@ -67,9 +70,14 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document length in tokens: its count, suffix sums, quantile and truncated total, beside the corpus totals."""
-    histogram = LengthHistogram.of(token_lengths(read_table(spark, sf_dir, "documents")))
+    """Per document length in tokens: its count, suffix sums, quantile and truncated total, beside the corpus totals.
+
+    The usual context limits get a row too, even if no document has that length.
+    """
+    histogram = LengthHistogram.of(token_lengths(read_table(spark, sf_dir, "documents")), CONTEXT_LIMITS)
+    quantiles = histogram.quantiles([percent / 100 for percent in PERCENTILES]).values()
     totals = {"total_docs": histogram.documents, "total_tokens": histogram.tokens}
+    totals |= {f"p{percent}_tokens": length for percent, length in zip(PERCENTILES, quantiles)}
     return histogram.table.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
 
 

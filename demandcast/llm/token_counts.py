@@ -43,11 +43,17 @@ class LengthHistogram:
     tokens: int
 
     @classmethod
-    def of(cls, lengths: DataFrame) -> LengthHistogram:
-        """The histogram of a table of :func:`token_lengths`. Only partial counts per length are shuffled."""
+    def of(cls, lengths: DataFrame, also_at: Sequence[int] = ()) -> LengthHistogram:
+        """The histogram of a table of :func:`token_lengths`. Only partial counts per length are shuffled.
+
+        The lengths ``also_at`` get a row even if no document of a corpus has them.
+        """
         length, count = F.col("n_tokens"), F.col("n_docs")
         counts = stash(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
         documents, tokens = (total or 0 for total in counts.agg(F.sum(count), F.sum(count * length)).first())
+        if documents and also_at:
+            unused = counts.sparkSession.range(1).select(F.explode(F.lit(list(also_at))), F.lit(0))
+            counts = counts.union(unused).groupBy("n_tokens").agg(F.sum(count).alias("n_docs"))
         suffixes = {"docs_at_least": count, "tokens_at_least": count * length}
         summed = running_totals(counts, suffixes, [-length], F.floor(-length / _LENGTHS_PER_BLOCK))
         answers = {
@@ -62,7 +68,7 @@ class LengthHistogram:
             raise ValueError("probabilities lie between 0 and 1")
         up_to = self.documents - F.col("docs_at_least") + F.col("n_docs")
         ranks = [math.ceil(Fraction(str(probability)) * self.documents) for probability in probabilities]
-        lengths = F.array(*(F.min(F.when(up_to >= rank, F.col("n_tokens"))) for rank in ranks))
+        lengths = F.array(*(F.min(F.when(up_to >= max(rank, 1), F.col("n_tokens"))) for rank in ranks))
         return dict(zip(probabilities, self.table.agg(lengths).first()[0]))
 
     def truncation(self, limits: Sequence[int]) -> DataFrame:

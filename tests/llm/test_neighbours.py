@@ -10,7 +10,7 @@ import pytest
 
 from demandcast.llm import queries
 from demandcast.llm.kernels.hamming import Coder, MultiIndex
-from demandcast.llm.neighbours import VectorIndex
+from demandcast.llm.neighbours import VectorIndex, nearest_by_cosine
 from tests.llm.corpus import table_rows, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -70,7 +70,7 @@ def test_tiles_do_not_change_the_result_and_recall_is_measured_truly(spark):
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (4, [3.0, 4.0]), (3, [3e200, 4e200]), (2, [3e200, 4e200]), (5, [-1e-200, 0.0])]
     repeated = [usable[1], (5, [7.0, 7.0])]
-    broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*usable, *repeated, (None, [1.0, 0.0]), *enumerate(broken, 10)]
     vectors = with_clashing_columns(frame(spark, rows, VECTORS))
     found = tuples(VectorIndex.build(vectors).search(vectors, 9, radius=0))
@@ -79,10 +79,26 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert [other for _, _, other, _ in found[:4] if other != 4] == [2, 3, 5]
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    long, short = clustered(200), [(200 + vec_id, vector[:6]) for vec_id, vector in clustered(100, seed=1)]
+    vectors = frame(spark, [*long, *short, (999, [1.0])], VECTORS)
+    found = {row[:3] for row in tuples(nearest_by_cosine(vectors, vectors.where("vec_id % 10 = 0"), 1))}
+    true = {*brute_force(long, range(0, 200, 10), 1), *brute_force(short, range(200, 300, 10), 1)}
+    assert len(found) == len(true) == 30 and len(found & true) >= 27
+    with pytest.raises(ValueError, match="more than 1 length"):
+        VectorIndex.build(vectors)
+
+
+def test_more_blocks_of_queries_shuffle_no_more_vectors(spark, work_of):
+    vectors = frame(spark, clustered(4000), VECTORS)
+    index = replace(VectorIndex.build(vectors), tile_bytes=100 * 16 * 8)
+    assert work_of(lambda: index.search(vectors.where("vec_id < 300"), 1, radius=60).collect()).shuffled_rows < 4000
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_nothing_is_found_without_other_vectors(spark, rows):
     vectors = frame(spark, rows, VECTORS)
-    assert tuples(VectorIndex.build(vectors).search(vectors, 5)) == []
+    assert tuples(nearest_by_cosine(vectors, vectors, 5)) == []
 
 
 def test_the_query_has_exact_scores_and_high_recall_on_the_sample(spark, corpus_dir):

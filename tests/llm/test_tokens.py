@@ -94,11 +94,11 @@ def test_odd_rows_are_counted_and_an_empty_corpus_has_no_tokens(odd_docs, no_doc
 
 def test_the_histogram_query_matches_brute_force_on_the_sample(spark, corpus_dir):
     lengths = np.array([len(plain_ids(text)) for (text,) in table_rows(corpus_dir, "documents", "text")])
-    totals = (len(lengths), lengths.sum())
+    totals = (len(lengths), lengths.sum(), *np.percentile(lengths, queries.PERCENTILES, method="inverted_cdf"))
     assert tuples(queries.token_length_histogram(spark, corpus_dir)) == [
         (n, (lengths == n).sum(), (lengths >= n).sum(), lengths[lengths >= n].sum())
         + ((lengths <= n).mean(), np.minimum(lengths, n).sum(), *totals)
-        for n in np.unique(lengths)
+        for n in np.union1d(lengths, queries.CONTEXT_LIMITS)
     ]
 
 
