@@ -45,7 +45,7 @@ class Rules:
 
 
 class Edits(NamedTuple):
-    """Every edit in every state, with its letter and the role that it gives or, for ``K``, the initial that it keeps."""
+    """Every edit in every state, with its letter and the role that it gives, or the initial that it keeps."""
 
     arcs: Arcs
     letter: np.ndarray

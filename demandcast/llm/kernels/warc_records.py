@@ -18,6 +18,8 @@ _GZIP_WINDOW = 31
 _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
+# A zero byte, a line that ends without a carriage return, or a further version line.
+_NEVER_IN_HEADER = re.compile(rb"\x00|[^\r]\n|\nWARC/")
 _FOLD = re.compile(r"\r\n[ \t]+")
 # The fields that every record must have, once each.
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -29,7 +31,7 @@ _CHUNK_BYTES = 8 << 10
 
 
 class Record(NamedTuple):
-    """A record that passed every check, with its fields under lower-case names. It or its gzip member is at ``start``."""
+    """A sound record, with its fields under lower-case names. It or its gzip member begins at ``start``."""
 
     start: int
     fields: dict[str, str]
@@ -157,12 +159,11 @@ class _Stream:
 
 def _read_fields(stream: _Stream) -> tuple[dict[str, str], int]:
     """A record's header and the length of its block."""
-    if not _VERSION_LINE.match(ahead := stream.peek(_LONGEST_START)):
+    if not _VERSION_LINE.match(stream.peek(_LONGEST_START)):
         raise _Damage("no_record")
     wanted = 1 << 10
     while (end := (ahead := stream.peek(wanted)).find(BLANK_LINE)) < 0:
-        # A header holds no zero byte, and none of its lines ends without a carriage return.
-        if len(ahead) < wanted or b"\0" in ahead or ahead.count(b"\n") > ahead.count(b"\r\n"):
+        if len(ahead) < wanted or _NEVER_IN_HEADER.search(ahead):
             raise _Damage("header")
         wanted *= 4
     fields = {}

@@ -29,8 +29,9 @@ def collapse_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: in
     periods and ``min_words`` words are listed by start and then period, nested and overlapping ones included. ``text``
     joins by single spaces the words that lie in no run beyond its first period.
 
-    Each row is judged alone and whole, whatever its id, length or period, and nothing is shuffled. Null and blank
-    texts have no words and give an empty text. Other columns are ignored, and an empty table stays empty.
+    Each row is judged alone and whole, whatever its id, length or period, and nothing is shuffled. A task works on a
+    few megabytes of text at a time, or on one longer text. Null and blank texts have no words and give an empty text.
+    Other columns are ignored, and an empty table stays empty.
     """
     if min_repeats < 3:
         raise ValueError("a loop repeats at least three times")

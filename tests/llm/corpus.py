@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -53,6 +55,11 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist()]
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of values given as their little-endian or UTF-8 bytes, unsigned. Each seeds the next."""
+    return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+
 def in_order(rows) -> list[tuple]:
     """Rows in the order of :func:`tests.support.tuples`."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

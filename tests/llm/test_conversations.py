@@ -128,8 +128,8 @@ def test_a_repair_worked_by_hand(spark):
 
 def test_a_conversation_of_most_rows_is_spread_over_tasks(spark, work_of, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(1, turn, ("user", "assistant")[turn % 2], f"{turn}.") for turn in range(8000)] + [(1, 0, "user", "0.")] * 8000
-    found = []
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"{turn}.") for turn in range(8000)]
+    rows, found = rows + rows[:1] * 8000, []
     work = work_of(lambda: found.extend(summaries(spark, rows, segment_turns=128)))
     assert found[0][:8] == (1, 0, 0, 8000, 0, 8000, 16000, "K" + "D" * 8000 + "K" * 7999)
     assert work.largest_task < len(rows) / 2

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm import queries
 from demandcast.llm.mixing import mix_sources, poisson_quantile, source_rates
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, spark_hash, table_rows
 from tests.support import frame, tuples
 
 
@@ -74,3 +74,18 @@ def test_the_query_gives_about_one_corpus_of_whole_documents(spark, corpus_dir):
     docs, mixed = queries.read_table(spark, corpus_dir, "documents"), queries.source_mixture(spark, corpus_dir)
     assert mixed.count() == pytest.approx(docs.count(), rel=0.15)
     assert mixed.drop("shuffle_key").subtract(docs).isEmpty()
+
+
+def test_the_query_equals_a_plain_mixture_row_by_row(spark, corpus_dir):
+    rows, sizes, copies = table_rows(corpus_dir, "documents", "doc_id", "text", "source"), Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text.encode()) + 1
+    for doc_id, text, source in rows:
+        rate = sizes.total() / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        draw = spark_hash(bytes(4), doc_id.to_bytes(8, "little"), spark_hash(text.encode()).to_bytes(8, "little"))
+        seeds = spark_hash(draw.to_bytes(8, "little")).to_bytes(8, "little"), bytes(8)
+        cumulative = accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(80))
+        count = sum(total <= (spark_hash(*seeds) >> 11) / 2**53 for total in cumulative)
+        copies += [((spark_hash(*seeds, n.to_bytes(4, "little")) ^ 2**63) - 2**63, doc_id) for n in range(count)]
+    mixed = queries.source_mixture(spark, corpus_dir).collect()
+    assert [(row.shuffle_key, row.doc_id) for row in mixed] == sorted(copies)

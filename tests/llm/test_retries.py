@@ -12,17 +12,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from demandcast import build_session
+from demandcast.llm.conversations import repair_conversations, repair_summaries
 from demandcast.llm.decontamination import find_contamination
 from demandcast.llm.extraction import extract_main_text
 from demandcast.llm.frames import stash
 from demandcast.llm.language import identify_languages, learn_languages
 from demandcast.llm.mixing import mix_sources, source_rates
 from demandcast.llm.neighbours import VectorIndex
+from demandcast.llm.periodicity import collapse_runs
 from demandcast.llm.repeats import remove_repeats
 from demandcast.llm.sharding import assign_shards
 from demandcast.llm.simhash import near_duplicate_groups
 from demandcast.llm.token_counts import LengthHistogram, token_lengths
 from demandcast.llm.token_store import TokenStore
+from demandcast.llm.warc import salvage_archives, write_archives
 from demandcast.sources.workspace import output_folder
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import frame, tuples
@@ -47,7 +50,20 @@ def overlaps(docs: DataFrame) -> DataFrame:
     return find_contamination(docs, docs.where("doc_id < 3").withColumnRenamed("doc_id", "item_id"))
 
 
+def repairs(docs: DataFrame) -> DataFrame:
+    turns = docs.selectExpr("source", "doc_id", "if(lang = 'x', 'user', 'bot')", "text || '.'")
+    return repair_summaries(repair_conversations(turns.toDF("conv_id", "turn", "role", "text"), segment_turns=8))
+
+
+def archived(docs: DataFrame) -> DataFrame:
+    pages = docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html")
+    return salvage_archives(write_archives(pages, output_folder(docs.sparkSession, None))).drop("archive", "start")
+
+
 OPERATORS = {
+    "conversations": repairs,
+    "archives": archived,
+    "runs": collapse_runs,
     "neighbours": neighbours,
     "token_store": stored_tokens,
     "simhash": near_duplicate_groups,

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from demandcast.llm import queries
 from demandcast.llm.frames import stash
@@ -71,6 +72,7 @@ def test_damage_costs_only_the_records_that_it_touches(level, damages, draw):
     ("broken", "fault"),
     [
         (b"\0" * 3_000_000, "no_record"),
+        (b"WARC/1.1\r\n" * 20_000, "header"),
         (record(1, 1)[:-8] + b"\0" * 8, "gzip"),
         (record(1, None).replace(b"WARC-Date", b"WARC-Gone"), "header"),
         (record(1, None, b"12345").replace(b"Length: 5", b"Length: 9"), "length"),
@@ -108,8 +110,8 @@ def test_tasks_that_share_an_archive_find_what_one_reader_finds(spark, tmp_path,
     (folder / "empty.warc.gz").write_bytes(b"")
     records, gaps = salvaged(b"".join(pieces))
     findings = salvage_archives(list_archives(spark, str(folder)), split_bytes=900)
-    assert findings.rdd.getNumPartitions() > 1 and (len(records), len(gaps)) == (38, 2)
-    assert tuples(sound_records(findings).select("start", "payload")) == [(each.start, each.payload) for each in records]
+    assert findings.select(F.spark_partition_id()).distinct().count() > 1 and (len(records), len(gaps)) == (38, 2)
+    assert tuples(sound_records(findings).select("start", "payload")) == [(r.start, r.payload) for r in records]
     assert tuples(quarantine_gaps(findings, f"{tmp_path}/log").drop("archive")) == gaps
 
 
