@@ -20,6 +20,7 @@ _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern
 _LONGEST_START = len(b"WARC/0.18\r\n")
 # A zero byte, a line that ends without a carriage return, or a further version line.
 _NEVER_IN_HEADER = re.compile(rb"\x00|[^\r]\n|\nWARC/")
+_FIELD_NAME = re.compile(r"[!-9;-~]+:")
 _FOLD = re.compile(r"\r\n[ \t]+")
 # The fields that every record must have, once each.
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -168,10 +169,11 @@ def _read_fields(stream: _Stream) -> tuple[dict[str, str], int]:
         wanted *= 4
     fields = {}
     for line in _FOLD.sub(" ", stream.take(end + len(BLANK_LINE)).decode(errors="replace")).split("\r\n")[1:-2]:
-        name, colon, value = line.partition(":")
+        name, _, value = line.partition(":")
         name = name.lower()
-        # A header that was cut short runs on into the next one.
-        if not colon or (name in fields and name in _MANDATORY):
+        # A header that was cut short runs on into the next one. Only an address may end like a version line.
+        runs_on = _VERSION_LINE.search(f"{line}\r\n".encode()) and not name.endswith("-uri")
+        if runs_on or not _FIELD_NAME.match(line) or (name in fields and name in _MANDATORY):
             raise _Damage("header")
         fields.setdefault(name, value.strip(" \t"))
     if not all(map(fields.get, _MANDATORY)) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):

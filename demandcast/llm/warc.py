@@ -6,7 +6,7 @@ from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -180,7 +180,7 @@ def _encode(page: dict, date: str, level: int | None) -> bytes:
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "WARC-Refers-To": revisited,
         "WARC-Profile": revisited and _IDENTICAL_PAYLOAD,
-        "Page-ID": page["page_id"] and quote(page["page_id"], _URI_PUNCTUATION),
+        "Page-ID": page["page_id"] and quote(page["page_id"], safe=""),
         "Content-Type": "application/http; msgtype=response",
     }
     http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % page["size"]
@@ -222,6 +222,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row = found._asdict() | {"archive": split["archive"]}
                 if not isinstance(found, Gap):
                     row |= {column: found.fields.get(field) for column, field in _FIELDS.items()}
+                    row["page_id"] = row["page_id"] and unquote(row["page_id"])
                 rows.append(row)
                 held += len(row.get("payload", b"")) + 2048
                 if held >= _BATCH_BYTES:

@@ -72,6 +72,7 @@ def test_damage_costs_only_the_records_that_it_touches(level, damages, draw):
     ("broken", "fault"),
     [
         (b"\0" * 3_000_000, "no_record"),
+        (b"WARC/1.1\r\nWARC-Ty\x9c: cut short ", "header"),
         (b"WARC/1.1\r\n" * 20_000, "header"),
         (record(1, 1)[:-8] + b"\0" * 8, "gzip"),
         (record(1, None).replace(b"WARC-Date", b"WARC-Gone"), "header"),
@@ -118,7 +119,7 @@ def test_tasks_that_share_an_archive_find_what_one_reader_finds(spark, tmp_path,
 def test_odd_pages_come_back_whole_and_each_payload_is_stored_once(spark, tmp_path):
     shared, tricky = prose("shared", 50), "\r\n\r\n" + record(9, None).decode() + "\x00 Größe 😀"
     htmls = [shared, shared, None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, tricky, prose("long", 900_000)]
-    rows = [(page_id, f"http://example.org/{page_id}", html) for page_id, html in enumerate(htmls, 9)]
+    rows = [(page_id, f"http://example.org/WARC/1.{page_id}", html) for page_id, html in enumerate(htmls, 9)]
     rows += [rows[0], (None, None, shared), (9, "http://example.org/a b\r\nWARC-Type: x", "other")]
     with_clashing_columns(frame(spark, rows, PAGES)).repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.page_archives(spark, str(tmp_path), str(tmp_path))
