@@ -167,8 +167,8 @@ def _read_fields(stream: _Stream) -> tuple[dict[str, str], int]:
         if len(ahead) < wanted or _NEVER_IN_HEADER.search(ahead):
             raise _Damage("header")
         wanted *= 4
-    fields = {}
-    for line in _FOLD.sub(" ", stream.take(end + len(BLANK_LINE)).decode(errors="replace")).split("\r\n")[1:-2]:
+    fields, lines = {}, stream.take(end + len(BLANK_LINE)).decode(errors="replace").partition("\n")[2]
+    for line in _FOLD.sub(" ", lines).split("\r\n")[:-2]:
         name, _, value = line.partition(":")
         name = name.lower()
         # A header that was cut short runs on into the next one. Only an address may end like a version line.

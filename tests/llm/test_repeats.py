@@ -116,7 +116,7 @@ def test_a_character_that_a_span_cuts_is_replaced_in_the_text(spark):
 
 def test_the_query_matches_brute_force_on_the_sample(spark, corpus_dir):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
         for doc_id, size, spans, kept in brute_force(table_rows(corpus_dir, "documents", "doc_id", "text"), 400)
     ]
     assert tuples(queries.repeated_passages(spark, corpus_dir)) == in_order(expected)
