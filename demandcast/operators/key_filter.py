@@ -51,11 +51,24 @@ class KeyFilter:
         # Spark would push a semi-join below the filter, and so shuffle every row.
         return narrowed.join(self._keys.distinct(), self._keys.columns).select(*rows.columns)
 
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that :meth:`keep` does not give, and at no more shuffling."""
+        if self._is_exact:
+            return rows.join(F.broadcast(self._keys), self._keys.columns, "left_anti").select(*rows.columns)
+        strangers = self._probed(rows).where(~(self._within_bounds() & F.col("filter_passes")).eqNullSafe(True))
+        members = self._keys.distinct().withColumn("filter_member", F.lit(True))
+        mistaken = self.narrow(rows).join(members, self._keys.columns, "left").where(F.col("filter_member").isNull())
+        return strangers.select(*rows.columns).union(mistaken.select(*rows.columns))
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, and perhaps a few more. None is shuffled."""
         rows = rows.where(self._within_bounds())
         if self._is_exact:
             return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi").select(*rows.columns)
+        return self._probed(rows).where("filter_passes").select(*rows.columns)
+
+    def _probed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the Bloom filter's verdict ``filter_passes``, which is true for all that have a key."""
         totals = accumulate(week["size"] for week in self._weeks)
         full = [week["week"] for week, total in zip(self._weeks, totals) if total > MAX_BLOCKS * MAX_KEYS_PER_BLOCK]
         passes_whole = self._week_column().isin(full)
@@ -69,7 +82,7 @@ class KeyFilter:
         blocks = members.groupBy("filter_block").agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
         probed = rows.withColumns(hashed).join(F.broadcast(blocks), "filter_block", "left")
         all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
-        return probed.where(passes_whole | all_set).select(*rows.columns)
+        return probed.withColumn("filter_passes", passes_whole | all_set)
 
     @property
     def _is_exact(self) -> bool:

@@ -91,7 +91,7 @@ class AppendTable:
 
 
 class MergeTable:
-    """A table with one row per key, whose batches insert, replace and remove rows.
+    """A table with one row per key, which is never null, and whose batches insert, replace and remove rows.
 
     A batch writes only the rows that it changes, and readers take each key's latest version. Rows lie in
     folders by ``part``, a whole number that follows from the key. Once ``snapshot_every`` batches have changed a
@@ -144,26 +144,38 @@ class MergeTable:
         """
         keys = rows.select(*self._keys)
         parts = [row.part for row in collect_small(keys.select(self._part).distinct(), MAX_PARTS, "table parts")]
-        return _without_removed(self._latest(parts, KeyFilter(keys)))
+        layers = self._layers()
+        return _without_removed(self._newest(KeyFilter(keys).keep(self._versions([layers[part] for part in parts]))))
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
         """Rows with their part. Sorted by week, a large file's statistics let a batch skip the other weeks."""
         weeks = [name for name, kind in rows.dtypes if name in self._keys and kind == "date"]
         return rows.select("*", self._part).sortWithinPartitions("part", *weeks)
 
-    def _latest(self, parts: Iterable[int] | None = None, keys: KeyFilter | None = None) -> DataFrame:
-        """The latest version, even if it is a removal, of each key or of ``keys``, in all or some ``parts``."""
+    def _latest(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The latest version, even if it is a removal, of every key in all or some ``parts``.
+
+        A part's oldest layer holds most of its rows. Those that no later layer revises pass without a shuffle.
+        """
         layers = self._layers()
         chosen = list(layers.values()) if parts is None else [layers[part] for part in parts]
-        snapshots = self._snapshots.read_folders([folder for snapshot, _ in chosen for folder in snapshot])
-        changes = self._changes.read_folders([folder for _, later in chosen for folder in later])
+        oldest = self._versions([(snapshot, later[: 1 - len(snapshot)]) for snapshot, later in chosen]).drop("layer")
+        above = [([], later[1 - len(snapshot) :]) for snapshot, later in chosen]
+        if not any(later for _, later in above):
+            return oldest
+        revisions = self._versions(above)
+        return KeyFilter(revisions.select(*self._keys)).drop(oldest).union(self._newest(revisions))
+
+    def _versions(self, layers: Sequence[tuple[list[str], list[str]]]) -> DataFrame:
+        """The rows of some layers, with a ``layer`` number that is higher for later ones."""
+        snapshots = self._snapshots.read_folders([folder for snapshot, _ in layers for folder in snapshot])
+        changes = self._changes.read_folders([folder for _, later in layers for folder in later])
         commit_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "_", 1).cast("int")
-        versions = snapshots.withColumn("layer", F.lit(0)).union(changes.withColumn("layer", commit_number))
-        versions = versions if keys is None else keys.keep(versions)
-        if any(len(snapshot + later) > 1 for snapshot, later in chosen):
-            recency = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("layer")))
-            versions = versions.withColumn("layer", recency).where(F.col("layer") == 1)
-        return versions.drop("layer")
+        return snapshots.withColumn("layer", F.lit(0)).union(changes.withColumn("layer", commit_number))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("layer")))
+        return versions.withColumn("layer", recency).where(F.col("layer") == 1).drop("layer")
 
     def _layers(self) -> dict[int, tuple[list[str], list[str]]]:
         """Per part, the folder of its latest snapshot, if any, and its folders in the batches after that."""

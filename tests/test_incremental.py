@@ -54,6 +54,19 @@ def test_only_the_parts_that_batches_touch_are_read_and_compacted(spark, tmp_pat
     assert all("/part=1/" in file for file in found.inputFiles())
 
 
+def test_compacting_and_reading_shuffle_only_the_revised_rows(spark, tmp_path, work_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int", snapshot_every=3)
+
+    def revise(every):
+        table.merge(str(every), spark.range(0, 50_000, every).withColumn("value", F.lit(every)))
+        return tuples(table.read().groupBy("value").count())
+
+    revise(1)
+    assert work_of(lambda: (revise(500), revise(1000))).shuffled_rows < 1500
+    assert revise(1000) == [(1, 49_900), (500, 50), (1000, 50)] and list(tmp_path.glob("snapshots/*/_SUCCESS"))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["1", "-1"])
 def test_a_batch_shuffles_as_much_into_ten_times_the_skus(spark, tmp_path, work_of, set_conf, broadcast_limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

@@ -18,12 +18,21 @@ def stored(spark, set_conf):
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 @pytest.mark.parametrize("wanted", [[], [(None, "a")], [(1, "a"), (1, "a"), (2, None), (-3, ""), (9, "z")]])
-def test_the_kept_rows_are_those_of_a_semi_join(spark, set_conf, broadcast_limit, wanted):
+def test_kept_and_dropped_rows_are_those_of_plain_joins(spark, set_conf, broadcast_limit, wanted):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     table = [(code, name, 0.5) for code in (None, -3, 1, 1, 2, 2**40) for name in ("a", "", None)]
     rows = frame(spark, table, "code bigint, name string, value double")
     keys = frame(spark, wanted, "code int, name string")
     assert tuples(KeyFilter(keys).keep(rows)) == tuples(rows.join(keys, ["code", "name"], "left_semi"))
+    assert tuples(KeyFilter(keys).drop(rows)) == tuples(rows.join(keys, ["code", "name"], "left_anti"))
+
+
+def test_strangers_that_pass_an_overfull_filter_are_still_told_apart(stored, monkeypatch):
+    monkeypatch.setattr(key_filter, "KEYS_PER_BLOCK", 128)
+    wanted = "hash(sku, ds) % 20 = 0"
+    keys = KeyFilter(stored.where(wanted))
+    assert keys.narrow(stored).count() > 2 * keys.size == 2 * keys.keep(stored).count()
+    assert tuples(keys.drop(stored).selectExpr(f"any({wanted})", "count(*)")) == [(False, stored.count() - keys.size)]
 
 
 def test_the_filter_loses_no_key_and_lets_few_strangers_through(stored, work_of):
