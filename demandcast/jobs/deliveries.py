@@ -43,7 +43,7 @@ class SalesInbox:
         self._touched = touch_log(spark, self._path, columns["item_key"])
 
     def take(self, landing: str) -> DataFrame:
-        """Check and load the deliveries that have a new or changed file, and return their :meth:`outcomes`.
+        """Check and load the deliveries whose files are new or have changed, and return their :meth:`outcomes`.
 
         A sound delivery replaces its own earlier rows, and a broken one leaves them. Other deliveries are not opened,
         and may be cleared from ``landing``. The run is recorded last, so after a stop the next one does it again.
@@ -71,21 +71,23 @@ class SalesInbox:
 
     def quarantine(self) -> DataFrame:
         """``load_date, file, status, bad_column`` of the broken files that still hold a delivery back."""
-        last_run = F.max("run_no").over(Window.partitionBy("load_date"))
-        current = self._ledger.read().withColumn("last_run", last_run).where("run_no = last_run")
-        return current.where(F.col("own.status") != "ok").select("load_date", "file", "own.*")
+        return self._last_seen().where(F.col("own.status") != "ok").select("load_date", "file", "own.*")
 
     def touched_items(self) -> DataFrame:
         """``run_no, item_key`` of the items that each run added rows for or took rows from."""
         return self._touched.read().select("run_no", "item_key").dropna().distinct()
 
     def _files_of_changed_deliveries(self, landing: str) -> DataFrame:
-        version = F.xxhash64(file_name("file"), "size", "stamp").alias("version")
-        files = list_files(self._spark, landing, recursive=True).select("*", _load_date("file"), version)
-        seen = self._ledger.read().select(version, F.lit(True).alias("seen")).distinct()
-        changed = F.bool_or(F.col("seen").isNull()).over(Window.partitionBy("load_date"))
-        marked = files.join(seen, "version", "left").withColumn("changed", changed)
-        return marked.where("changed").select("load_date", "file", "size", "stamp")
+        version = F.bit_xor(F.xxhash64(file_name("file"), "size", "stamp"))
+        files = list_files(self._spark, landing, recursive=True).select("*", _load_date("file"))
+        seen = self._last_seen().groupBy("load_date").agg(version.alias("version"))
+        versioned = files.withColumn("version", version.over(Window.partitionBy("load_date")))
+        return versioned.join(seen, "version", "left_anti").drop("version")
+
+    def _last_seen(self) -> DataFrame:
+        """Each delivery's files as of the last run that looked at it."""
+        last_run = F.max("run_no").over(Window.partitionBy("load_date"))
+        return self._ledger.read().withColumn("last_run", last_run).where(F.col("run_no") == F.col("last_run"))
 
     def _checked(self, files: DataFrame, landing: str) -> DataFrame:
         """Add each file's ``layout``, its ``own`` verdict and its delivery's ``verdict``."""

@@ -49,7 +49,8 @@ _FROM_MODELS = ("sales_digest", "n_obs", "y_min", "y_max")
 class ForecastRun:
     """What a run published. Every requested key is in exactly one of the two.
 
-    ``rows`` has the report's columns, followed by the basis of each row.
+    ``rows`` has the report's columns, followed by the basis of each row. After a resumed run they are read from the
+    published files, and so last only until a run replaces those.
     """
 
     rows: DataFrame
@@ -192,7 +193,8 @@ class _Job:
         self.due = first_requests(self.entries, config.max_entries)
         self.history = SalesHistory(warehouse, config, self.due)
         layout = report_files.ReportLayout(level, config.report_weeks, vendors=self._vendors is not None)
-        settings = repr((replace(config, max_entries=None), layout, self._weeks))
+        typed_holidays = Forecaster(self.history).holidays if config.chain_holidays else None
+        settings = repr((replace(config, max_entries=None), layout, self._weeks, typed_holidays))
         self.publication = Publication(warehouse.spark, output_dir, layout, settings, BASIS)
 
     def report_rows(self, forecasts: DataFrame, history: SalesHistory) -> DataFrame:

@@ -27,12 +27,14 @@ def update_models(forecaster: Forecaster, path: str, max_steps: int | None = Non
     spark = forecaster.history.warehouse.spark
     problem = (forecaster.train, forecaster.holidays, forecaster.config.flexibility)
     restore_folder(spark, path)
-    stored = forecaster.load(path) if path_exists(spark, path) else forecaster.fit().limit(0)
+    stored = forecaster.fit().limit(0)
+    if path_exists(spark, path):
+        stored = append_reports(stored, forecaster.load(path))
     earlier = stored.select("key", F.struct(*STORED_COLUMNS).alias("earlier"))
     paired = checkpoint(forecaster.packed().join(earlier, "key", "full"))
 
     is_new, qualifies = F.col("earlier").isNull(), F.col("points").isNotNull()
-    stands = ~is_new & qualifies & F.col("earlier.converged") & (F.col("earlier.problem") == problem_hash(*problem))
+    stands = F.col("earlier.problem").eqNullSafe(problem_hash(*problem)) & F.col("earlier.converged")
     if not (path_exists(spark, f"{path}/{_CHANGES}") and paired.where(~stands).isEmpty()):
         models = append_reports(
             paired.where(stands).select("earlier.*"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +38,13 @@ def list_files(spark: SparkSession, path: str | list[str], recursive: bool = Fal
 
     Unless ``recursive``, these are the files that a table at ``path`` consists of.
     """
-    stamp = F.unix_millis("_metadata.file_modification_time")
-    return _contents(spark, path, recursive).select("path", "_metadata.file_size", stamp).toDF("file", "size", "stamp")
+    file, stamp = as_listed("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time")
+    return _contents(spark, path, recursive).select(file, "_metadata.file_size", stamp).toDF("file", "size", "stamp")
+
+
+def as_listed(uri: str) -> Column:
+    """A row's file as :func:`list_files` names it, which is its URI without escapes."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":///", ":/").alias("file")
 
 
 def with_layouts(files: DataFrame, folder: str, decode: bool = False) -> DataFrame:
@@ -54,7 +60,8 @@ def with_layouts(files: DataFrame, folder: str, decode: bool = False) -> DataFra
 
     if _arrow_can_open(qualified(spark, folder)):
         return files.withColumn("layout", layout("file"))
-    fetched = _contents(spark, folder, recursive=True).select("path", layout("content")).toDF("file", "layout")
+    contents = _contents(spark, folder, recursive=True)
+    fetched = contents.select(as_listed("_metadata.file_path"), layout("content").alias("layout"))
     return files.join(fetched, "file", "left")
 
 
@@ -71,7 +78,9 @@ def audited_schema(spark: SparkSession, path: str) -> T.StructType:
     """
     if not (path_exists(spark, path) and is_folder(spark, path)):
         return parquet_schema(spark, path)
-    examples = example_files(with_layouts(list_files(spark, path), path))
+    # Spark would size the tasks by the bytes of their files, of which only the last few are read.
+    files = list_files(spark, path).coalesce(4 * spark.sparkContext.defaultParallelism)
+    examples = example_files(with_layouts(files, path))
     if None in examples:
         raise SchemaError(f"{examples[None]} is not a readable Parquet file")
     by_file = {file: _by_name(parquet_schema(spark, file)) for file in sorted(examples.values())}
@@ -94,7 +103,7 @@ def _contents(spark: SparkSession, path: str | list[str], recursive: bool = Fals
 def _arrow_can_open(folder: str) -> bool:
     try:
         system, path = locate(folder)
-        return system.get_file_info(path).type != pa.fs.FileType.NotFound
+        return system.get_file_info(path).type != fs.FileType.NotFound
     except (pa.ArrowException, OSError):
         return False
 

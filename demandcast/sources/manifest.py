@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.times import is_before
-from demandcast.sources.audit import file_name, list_files
+from demandcast.sources.audit import as_listed, file_name, list_files
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.sizes import collect_small
 from demandcast.sources.tables import AppendTable
@@ -104,13 +104,8 @@ def _sales_since(warehouse: Warehouse, stamp: int | None, weeks: Weeks) -> DataF
     return recent.withColumn("file", F.col("_metadata.file_path"))
 
 
-def _as_listed() -> Column:
-    """The URI ``file`` without its escapes. That is costly, so rows are merged first."""
-    return F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), ":///", ":/").alias("file")
-
-
 def _items_in(sales: DataFrame, files: DataFrame) -> DataFrame:
-    per_file = sales.select("file", "item_key").distinct().select(_as_listed(), "item_key")
+    per_file = sales.select("file", "item_key").distinct().select(as_listed("file"), "item_key")
     return per_file.join(files, "file", "left_semi").select("item_key")
 
 
@@ -119,7 +114,7 @@ def _days_by_file(sales: DataFrame) -> DataFrame:
     # Forty bits a row, so that a day's sum cannot overflow.
     row_hash = F.shiftright(F.xxhash64(*values, *(value.isNull() for value in values)), 24)
     days = sales.groupBy("file", "load_day").agg(F.count("*").alias("sales_rows"), F.sum(row_hash).alias("checksum"))
-    return days.groupBy(_as_listed()).agg(F.collect_list(F.struct("load_day", "sales_rows", "checksum")).alias("days"))
+    return days.groupBy(as_listed("file")).agg(F.collect_list(F.struct("load_day", "sales_rows", "checksum")).alias("days"))
 
 
 def _totals_by_day(files: DataFrame) -> dict:

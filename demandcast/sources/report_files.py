@@ -161,4 +161,6 @@ def _below_headers(records: DataFrame, is_sound: Column, fault: str) -> DataFram
     headers = checkpoint(firsts.withColumn("header", F.transform(csv_fields(F.col("header")), csv_unquote)))
     if unsound := headers.where(~is_sound).first():
         raise SchemaError(f"{unsound.file} has {fault}")
+    if headers.isEmpty():
+        raise SchemaError(f"an empty file has {fault}")
     return salted_lookup(records, headers, "file", ["split", "line"]).where(place != F.col("first"))

@@ -126,6 +126,11 @@ def test_deliveries_are_accepted_held_back_and_replaced_as_wholes(spark, tmp_pat
     os.utime(unchanged, ns=(status.st_atime_ns, status.st_mtime_ns))
     assert inbox.take(str(landing)).isEmpty() and files_in(inbox.source.path("unit_sales")) == stored
 
+    (landing / "2018-12-03/b.parquet").rename(tmp_path / "withdrawn.parquet")
+    (landing / "2018-12-01").rename(tmp_path / "cleared")
+    assert tuples(inbox.take(str(landing))) == [(4, THIRD, "ok", None, 1, 2)]
+    assert accepted_items(spark, inbox) == [2, 3, 4, 5, 7]
+
 
 @pytest.mark.parametrize(
     ("owner", "method", "when"),

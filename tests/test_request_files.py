@@ -111,8 +111,9 @@ def test_the_first_exact_heading_counts(spark, tmp_path, header, sku, multiline)
     assert tuples(read_requests(spark, str(tmp_path / "list.csv"), multiline=multiline)) == [(1, sku)]
 
 
-def test_a_request_file_needs_its_column(spark, tmp_path):
-    (tmp_path / "list.csv").write_text("Item\n1\n")
+@pytest.mark.parametrize("content", ["Item\n1\n", ""])
+def test_a_request_file_needs_its_column(spark, tmp_path, content):
+    (tmp_path / "list.csv").write_text(content)
     with pytest.raises(SchemaError, match="SKU"):
         read_requests(spark, str(tmp_path / "list.csv"))
 
