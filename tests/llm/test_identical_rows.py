@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.decontamination import OverlapRule, drop_contaminated
 from demandcast.llm.extraction import extract_main_text
+from demandcast.llm.frames import stash
 from demandcast.llm.mixing import mix_sources, source_rates
 from demandcast.llm.repeats import remove_repeats
 from demandcast.llm.sharding import assign_shards
 from demandcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from demandcast.llm.token_store import TokenStore
+from demandcast.llm.warc import resolve_revisits, salvage_archives, write_archives
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.workspace import output_folder
 from tests.llm.corpus import prose
@@ -43,6 +45,12 @@ def articles(docs):
     return extract_main_text(docs.select("doc_id", F.lit("https://example.com/"), html).toDF("page_id", "url", "html"))
 
 
+def archived(docs):
+    pages = docs.selectExpr("doc_id AS page_id", "source AS url", "repeat(text, 3) AS html")
+    archives = write_archives(pages, output_folder(docs.sparkSession, None))
+    return resolve_revisits(stash(salvage_archives(archives)), "payload").where("payload IS NOT NULL")
+
+
 def stored_places(docs):
     return TokenStore.write(docs, output_folder(docs.sparkSession, None), end_id=1).documents
 
@@ -61,6 +69,7 @@ def clean_of_two_parts(docs):
         pytest.param(drop_near_duplicates, OTHERS + 1, id="dedup"),
         pytest.param(articles, ROWS, id="extraction"),
         pytest.param(lambda docs: assign_shards(docs, 8), ROWS, id="sharding"),
+        pytest.param(archived, ROWS, id="archives"),
         pytest.param(stored_places, ROWS, id="tokens"),
         pytest.param(clean_of_two_parts, ROWS, id="decontamination"),
     ],
