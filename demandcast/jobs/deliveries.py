@@ -54,7 +54,7 @@ class SalesInbox:
         if accepted := collect_small(sound, MAX_FILES_PER_RUN, "files to accept in one run"):
             self._replace(accepted, run_no)
         days = collect_small(files.select("load_date").distinct(), MAX_FILES_PER_RUN, "deliveries in one run")
-        stored = self._stored(self._path, days).groupBy("load_date")
+        stored = self._stored(days).groupBy("load_date")
         totals = stored.agg(F.count("*").alias("sales_rows"), F.sum("units").alias("units"))
         record = files.join(totals, "load_date", "left").withColumn("run_no", F.lit(run_no))
         self._ledger.append(str(run_no), record.drop("layout"))
@@ -117,8 +117,8 @@ class SalesInbox:
         with replacing_parts(self._spark, self._path, {f"load_date={row.load_date}" for row in accepted}) as staged:
             rows.write.parquet(staged, partitionBy="load_date")
             # Logged before the parts change places, while the earlier rows can still be found.
-            added = self._stored(staged, accepted).select("item_key", F.lit(None).cast("string").alias("replaced"))
-            removed = self._stored(self._path, accepted).select("item_key", "file")
+            added = rows.select("item_key", F.lit(None).cast("string").alias("replaced"))
+            removed = self._stored(accepted).select("item_key", "file")
             touched = added.union(removed).distinct().withColumn("run_no", F.lit(run_no))
             self._touched.append(f"{run_no}-{uuid.uuid4().hex[:8]}", touched)
 
@@ -127,10 +127,10 @@ class SalesInbox:
         schema, conversions = Warehouse(self._spark, self.source).projection("unit_sales", self._columns, stored)
         return self._spark.read.schema(schema).parquet(*files).select(*conversions, _load_date("_metadata.file_path"))
 
-    def _stored(self, table: str, deliveries: list[Row]) -> DataFrame:
-        """The rows that a table has of some deliveries, with their ``load_date`` and ``file``."""
-        parts = {f"load_date={row.load_date}" for row in deliveries} & folder_entries(self._spark, table).keys()
-        rows = self._spark.read.schema(ddl(self._columns)).parquet(*(f"{table}/{part}" for part in parts))
+    def _stored(self, deliveries: list[Row]) -> DataFrame:
+        """The accepted rows of some deliveries, with their ``load_date`` and ``file``."""
+        parts = {f"load_date={row.load_date}" for row in deliveries} & folder_entries(self._spark, self._path).keys()
+        rows = self._spark.read.schema(ddl(self._columns)).parquet(*(f"{self._path}/{part}" for part in parts))
         return rows.select("*", _load_date("_metadata.file_path"), file_name("_metadata.file_path").alias("file"))
 
 

@@ -9,8 +9,9 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -213,8 +214,15 @@ def _rename(spark: SparkSession, path: str, target: str) -> None:
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(_session_state(spark).newHadoopConf()), location
+    system, path_class = _file_system(spark, re.match(r"(?:[A-Za-z][\w+.-]*:(?://[^/]*)?)?", path)[0])
+    return system, path_class(path)
+
+
+@lru_cache
+def _file_system(spark: SparkSession, authority: str) -> tuple[JavaObject, JavaClass]:
+    """Remembered, since asking for a file system copies all of the session's settings."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return path_class(f"{authority}/").getFileSystem(_session_state(spark).newHadoopConf()), path_class
 
 
 def _session_state(spark: SparkSession) -> JavaObject:
