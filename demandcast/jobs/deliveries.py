@@ -24,8 +24,8 @@ from demandcast.sources.workspace import checkpoint, folder_entries, parquet_sch
 MAX_FILES_PER_RUN = 1_000_000
 
 _DELIVERY_FOLDER = r"/(?:load_date=)?(\d{4}-\d\d-\d\d)/[^/]+$"
-_VERDICT = "struct<status: string, bad_column: string>"
-_LEDGER = f"run_no int, load_date date, {FILES}, own {_VERDICT}, verdict {_VERDICT}, sales_rows bigint, units double"
+_FINDING = "struct<status: string, bad_column: string>"
+_LEDGER = f"run_no int, load_date date, {FILES}, own {_FINDING}, finding {_FINDING}, sales_rows bigint, units double"
 
 
 class SalesInbox:
@@ -50,7 +50,7 @@ class SalesInbox:
         """
         run_no = len(self._ledger.log.commits()) + 1
         files = self._checked(self._files_of_changed_deliveries(landing), landing)
-        sound = files.where(F.col("verdict.status") == "ok").select("layout", "load_date", "file")
+        sound = files.where(F.col("finding.status") == "ok").select("layout", "load_date", "file")
         if accepted := collect_small(sound, MAX_FILES_PER_RUN, "files to accept in one run"):
             self._replace(accepted, run_no)
         days = collect_small(files.select("load_date").distinct(), MAX_FILES_PER_RUN, "deliveries in one run")
@@ -67,7 +67,7 @@ class SalesInbox:
         ``wrong_type``. Files outside any delivery's folder have no date, and are ``misplaced``.
         """
         totals = [zero_if_missing(F.col(name)).alias(name) for name in ("sales_rows", "units")]
-        return self._ledger.read().select("run_no", "load_date", "verdict.*", *totals).distinct()
+        return self._ledger.read().select("run_no", "load_date", "finding.*", *totals).distinct()
 
     def quarantine(self) -> DataFrame:
         """``load_date, file, status, bad_column`` of the broken files that still hold a delivery back."""
@@ -90,25 +90,25 @@ class SalesInbox:
         return self._ledger.read().withColumn("last_run", last_run).where(F.col("run_no") == F.col("last_run"))
 
     def _checked(self, files: DataFrame, landing: str) -> DataFrame:
-        """Add each file's ``layout``, its ``own`` verdict and its delivery's ``verdict``."""
+        """Add each file's ``layout``, its ``own`` finding and its delivery's ``finding``."""
         spread = files.repartition(2 * self._spark.sparkContext.defaultParallelism, "file")
         opened = checkpoint(with_layouts(spread, landing, decode=True))
-        own = F.when(F.col("load_date").isNull(), _verdict("misplaced"))
+        own = F.when(F.col("load_date").isNull(), _finding("misplaced"))
         for layout, file in example_files(opened).items():
-            verdict = self._judge(parquet_schema(self._spark, file)) if layout else _verdict("unreadable")
-            own = own.when(F.col("layout").eqNullSafe(layout), verdict)
+            finding = self._check_columns(parquet_schema(self._spark, file)) if layout else _finding("unreadable")
+            own = own.when(F.col("layout").eqNullSafe(layout), finding)
         broken_first = F.struct(F.col("own.status") == "ok", "file")
-        verdict = F.min_by("own", broken_first).over(Window.partitionBy("load_date"))
-        return checkpoint(opened.withColumn("own", own).withColumn("verdict", verdict))
+        finding = F.min_by("own", broken_first).over(Window.partitionBy("load_date"))
+        return checkpoint(opened.withColumn("own", own).withColumn("finding", finding))
 
-    def _judge(self, schema: T.StructType) -> Column:
+    def _check_columns(self, schema: T.StructType) -> Column:
         stored = {field.name.lower(): field.dataType for field in schema}
         for name, wanted in self._columns.items():
             if name not in stored:
-                return _verdict("missing_column", name)
+                return _finding("missing_column", name)
             if not can_convert(stored[name], wanted) or (is_text(stored[name]) and wanted != "string"):
-                return _verdict("wrong_type", name)
-        return _verdict("ok")
+                return _finding("wrong_type", name)
+        return _finding("ok")
 
     def _replace(self, accepted: list[Row], run_no: int) -> None:
         """Put the rows of the ``accepted`` files in the place of their deliveries' earlier ones."""
@@ -138,5 +138,5 @@ def _load_date(path: str) -> Column:
     return F.regexp_extract(path, _DELIVERY_FOLDER, 1).try_cast("date").alias("load_date")
 
 
-def _verdict(status: str, bad_column: str | None = None) -> Column:
-    return F.struct(F.lit(status), F.lit(bad_column)).cast(_VERDICT)
+def _finding(status: str, bad_column: str | None = None) -> Column:
+    return F.struct(F.lit(status), F.lit(bad_column)).cast(_FINDING)

@@ -68,7 +68,7 @@ class KeyFilter:
         return self._probed(rows).where("filter_passes").select(*rows.columns)
 
     def _probed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the Bloom filter's verdict ``filter_passes``, which is true for all that have a key."""
+        """``rows`` with the Bloom filter's answer ``filter_passes``, which is true for all that have a key."""
         totals = accumulate(week["size"] for week in self._weeks)
         full = [week["week"] for week, total in zip(self._weeks, totals) if total > MAX_BLOCKS * MAX_KEYS_PER_BLOCK]
         passes_whole = self._week_column().isin(full)

@@ -20,7 +20,7 @@ from demandcast.operators.requests import explain_backlog, requested_keys
 from demandcast.operators.skew import salted_lookup
 from demandcast.plans.common import by_sku
 from demandcast.sources.calendar import FiscalCalendar
-from demandcast.sources.publication import is_published
+from demandcast.sources.publication import Publication, is_published
 from demandcast.sources.report_files import (
     ReportLayout,
     backlog_path,
@@ -93,6 +93,7 @@ def backlog_retry(
     backlog = backlog_path(folder)
     warehouse = Warehouse(spark, source)
     restore_folder(spark, backlog)
+    Publication(spark, folder).restore()
     if path_exists(spark, backlog):
         entries = read_requests(spark, backlog)
     else:

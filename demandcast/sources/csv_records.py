@@ -30,7 +30,7 @@ def read_records(
     """
     place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     lines = spark.read.text(paths, lineSep=line_end).select(*place, "value").toDF(*PLACE, "record")
-    records = _joined(_with_record_numbers(lines)) if multiline else lines
+    records = checkpoint(_joined(_with_record_numbers(lines))) if multiline else lines
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where(F.col("record") != "")
 
 
@@ -44,7 +44,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
     scanned = _scanned(lines.withColumn("open", F.array(from_outside, from_inside)), in_split)
     ended = F.array(*(F.count_if(~F.col("open")[state]).over(in_split) for state in (0, 1)))
     was_open = F.coalesce(F.lag("open").over(in_split), F.lit([False, True]))
-    scanned = checkpoint(scanned.withColumns({"ended": ended, "was_open": was_open}))
+    scanned = scanned.withColumns({"ended": ended, "was_open": was_open})
 
     splits = scanned.groupBy("file", "split").agg(*(F.max_by(name, "line").alias(name) for name in ("open", "ended")))
     left_open = F.col("open")[0] & F.lead("split").over(in_file).isNull()

@@ -11,7 +11,7 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.times import is_before
@@ -114,7 +114,8 @@ def _days_by_file(sales: DataFrame) -> DataFrame:
     # Forty bits a row, so that a day's sum cannot overflow.
     row_hash = F.shiftright(F.xxhash64(*values, *(value.isNull() for value in values)), 24)
     days = sales.groupBy("file", "load_day").agg(F.count("*").alias("sales_rows"), F.sum(row_hash).alias("checksum"))
-    return days.groupBy(as_listed("file")).agg(F.collect_list(F.struct("load_day", "sales_rows", "checksum")).alias("days"))
+    day = F.struct("load_day", "sales_rows", "checksum")
+    return days.groupBy(as_listed("file")).agg(F.collect_list(day).alias("days"))
 
 
 def _totals_by_day(files: DataFrame) -> dict:

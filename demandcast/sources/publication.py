@@ -67,21 +67,22 @@ class Publication:
             "backlog": report_files.backlog_path(output_dir, layout.level),
         }
 
-    def current(self) -> Edition:
-        """The edition to build on, after undoing any interrupted change. It is empty if its report is incomplete.
-
-        Raises ``ValueError`` if it was made under other settings, since its rows would not go with new ones.
-        """
+    def restore(self) -> Edition:
+        """Undo any interrupted change, and give what is intact of the latest edition: nothing, unless its report is."""
         edition = self._latest()
         if not edition or self._find("report", edition.report) is None:
             return Edition()
-        if edition.settings != self._settings:
-            raise ValueError(f"the report at {self._shown['report']} was made under other settings; start a fresh run")
         if self._find("backlog", edition.backlog) is None:
             return replace(edition, backlog={})
         self._show(edition)
         return edition
 
+    def current(self) -> Edition:
+        """:meth:`restore` the edition to build on. One made under other settings raises ``ValueError``."""
+        if (edition := self.restore()) and edition.settings != self._settings:
+            raise ValueError(f"the report at {self._shown['report']} was made under other settings; start a fresh run")
+        return edition
+
     def pair(self) -> tuple[DataFrame, DataFrame]:
         """The report and the backlog of the latest edition, wherever a stop left their files."""
         if not (edition := self._latest()):
@@ -150,8 +151,7 @@ class Publication:
             self._show(edition, earlier)
             workspace.move(self.spark, f"{folder}/edition.json", f"{self._editions}/{edition.number:06d}.json")
         except Exception:
-            if self._latest() == earlier and all(self._find(kind, getattr(earlier, kind)) for kind in self._shown):
-                self._show(earlier)
+            self.restore()
             raise
         return edition, backlog
 

@@ -159,8 +159,7 @@ def _below_headers(records: DataFrame, is_sound: Column, fault: str) -> DataFram
     place = F.struct("split", "line")
     firsts = records.groupBy("file").agg(F.min(place).alias("first"), F.min_by("record", place).alias("header"))
     headers = checkpoint(firsts.withColumn("header", F.transform(csv_fields(F.col("header")), csv_unquote)))
-    if unsound := headers.where(~is_sound).first():
-        raise SchemaError(f"{unsound.file} has {fault}")
-    if headers.isEmpty():
-        raise SchemaError(f"an empty file has {fault}")
+    files, unsound = headers.agg(F.count("*"), F.min(F.when(~is_sound, F.col("file")))).first()
+    if unsound or not files:
+        raise SchemaError(f"{unsound or 'an empty file'} has {fault}")
     return salted_lookup(records, headers, "file", ["split", "line"]).where(place != F.col("first"))

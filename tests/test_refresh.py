@@ -12,7 +12,7 @@ from demandcast.operators.weekly import week_digest
 from demandcast.sources.manifest import list_sales, sales_changes
 from demandcast.sources.schemas import TABLES, ddl
 from demandcast.sources.workspace import checkpoint
-from tests.support import TRAIN, Tables, arrow_table, files_in, frame, sale, tuples, week
+from tests.support import TRAIN, Tables, arrow_table, files_in, frame, sale, week
 from tests.test_forecast_job import keys, published
 
 
