@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.functions.rates import zero_if_missing
-from demandcast.sources.audit import FILES, example_files, file_name, list_files, with_layouts
+from demandcast.sources.audit import FILES, example_files, file_name, files_to_check, with_layouts
 from demandcast.sources.conversions import can_convert, is_text
 from demandcast.sources.manifest import touch_log
 from demandcast.sources.schemas import TABLES, Columns, ddl
@@ -79,7 +79,7 @@ class SalesInbox:
 
     def _files_of_changed_deliveries(self, landing: str) -> DataFrame:
         version = F.bit_xor(F.xxhash64(file_name("file"), "size", "stamp"))
-        files = list_files(self._spark, landing, recursive=True).select("*", _load_date("file"))
+        files = files_to_check(self._spark, landing, recursive=True).select("*", _load_date("file"))
         seen = self._last_seen().groupBy("load_date").agg(version.alias("version"))
         versioned = files.withColumn("version", version.over(Window.partitionBy("load_date")))
         return versioned.join(seen, "version", "left_anti").drop("version")

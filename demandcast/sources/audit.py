@@ -38,8 +38,20 @@ def list_files(spark: SparkSession, path: str | list[str], recursive: bool = Fal
 
     Unless ``recursive``, these are the files that a table at ``path`` consists of.
     """
-    file, stamp = as_listed("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time")
-    return _contents(spark, path, recursive).select(file, "_metadata.file_size", stamp).toDF("file", "size", "stamp")
+    return _versions(_contents(spark, path, recursive))
+
+
+def files_to_check(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """:func:`list_files`, and the ``.parquet`` files of no bytes, with a size and stamp of 0.
+
+    A failed upload leaves such a file, and Spark's scans skip it. Empty files of other names are taken for markers.
+    """
+    contents = _contents(spark, path, recursive)
+    names = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
+    expected = names.select(as_listed("uri")).where(F.col("file").endswith(".parquet"))
+    # Spark would size the tasks by the bytes of their files, of which none is read here.
+    filled = _versions(contents).coalesce(spark.sparkContext.defaultParallelism)
+    return filled.join(expected, "file", "full").fillna(0)
 
 
 def as_listed(uri: str) -> Column:
@@ -78,8 +90,7 @@ def audited_schema(spark: SparkSession, path: str) -> T.StructType:
     """
     if not (path_exists(spark, path) and is_folder(spark, path)):
         return parquet_schema(spark, path)
-    # Spark would size the tasks by the bytes of their files, of which only the last few are read.
-    files = list_files(spark, path).coalesce(4 * spark.sparkContext.defaultParallelism)
+    files = files_to_check(spark, path).repartition(spark.sparkContext.defaultParallelism)
     examples = example_files(with_layouts(files, path))
     if None in examples:
         raise SchemaError(f"{examples[None]} is not a readable Parquet file")
@@ -100,6 +111,11 @@ def _contents(spark: SparkSession, path: str | list[str], recursive: bool = Fals
     return spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
 
 
+def _versions(contents: DataFrame) -> DataFrame:
+    file, stamp = as_listed("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time")
+    return contents.select(file, "_metadata.file_size", stamp).toDF("file", "size", "stamp")
+
+
 def _arrow_can_open(folder: str) -> bool:
     try:
         system, path = locate(folder)

@@ -63,6 +63,7 @@ def shop(awkward, tmp_path):
         (incremental.weekly_series_upsert, lambda rows: rows.drop_columns("loaded_at"), "loaded_at is missing"),
         (forecasts.fit_demand_models, lambda rows: retyped(rows, "units", pa.string()), "but string in .*/7.p"),
         (inputs.warehouse_extract, lambda _: b"half a file", "7.parquet is not a readable"),
+        (reports.sku_forecast_backlog, lambda _: b"", "7.parquet is not a readable"),
     ],
 )
 def test_one_broken_file_among_many_stops_a_job_before_it_writes(spark, shop, tmp_path, plan, damage, fault):
@@ -132,6 +133,19 @@ def test_deliveries_are_accepted_held_back_and_replaced_as_wholes(spark, tmp_pat
     assert accepted_items(spark, inbox) == [2, 3, 4, 5, 7]
 
 
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_an_upload_of_no_bytes_holds_its_delivery_back(spark, tmp_path, monkeypatch, arrow_can_open):
+    monkeypatch.setattr(audit, "_arrow_can_open", lambda _: arrow_can_open)
+    landing, inbox = tmp_path / "night loads+", SalesInbox(spark, f"{tmp_path}/out")
+    put(landing / "2018-12-01/a.parquet", sales(1))
+    for name in ("b.parquet", "DONE", "_SUCCESS", ".c.parquet"):
+        put(landing / "2018-12-01" / name, b"")
+    assert tuples(inbox.take(str(landing))) == [(1, FIRST, "unreadable", None, 0, 0)]
+    assert [file.rpartition("/")[2] for _, file, *_ in tuples(inbox.quarantine())] == ["b.parquet"]
+    put(landing / "2018-12-01/b.parquet", sales(2))
+    assert tuples(inbox.take(str(landing))) == [(2, FIRST, "ok", None, 2, 4)]
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "when"),
     [
