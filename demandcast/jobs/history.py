@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,17 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.operators.cleaning import clean_training
 from demandcast.operators.hierarchy import lookup_labels, sku_parents
+from demandcast.operators.key_filter import KeyFilter
 from demandcast.operators.requests import first_requests, keep_requested
-from demandcast.operators.weekly import Route, assign_weeks, item_tallies, points, sales_tallies, weekly_totals
+from demandcast.operators.weekly import (
+    Route,
+    assign_weeks,
+    item_tallies,
+    points,
+    sales_tallies,
+    week_and_store_tallies,
+    weekly_totals,
+)
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.warehouse import Source, Warehouse
 from demandcast.sources.workspace import checkpoint
@@ -89,6 +99,13 @@ class SalesHistory:
         """The sales of all items in ``weeks``, read once and stored per item and week, for several levels to share."""
         return checkpoint(item_tallies(self.sales(weeks), sales_tallies()))
 
+    def with_store_units(self, weeks: Weeks) -> tuple[SalesHistory, DataFrame]:
+        """This history within ``weeks``, and ``item_key, store_id, units`` over them, both stored from a single scan."""
+        own_sales = KeyFilter(self.items.select("item_key")).narrow(self.sales(weeks))
+        tallies, reduced = checkpoint(week_and_store_tallies(own_sales)), copy.copy(self)
+        reduced._item_weeks = tallies.where(F.col("ds").isNotNull()).drop("store_id")
+        return reduced, tallies.where(F.col("ds").isNull()).select("item_key", "store_id", "units")
+
     def weekly(self, weeks: Weeks | None = None) -> DataFrame:
         """Uncleaned totals for each key and week with a sales row, in ``weeks`` or in the whole calendar."""
         if self._item_weeks is None:

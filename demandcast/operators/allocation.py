@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +10,13 @@ from demandcast.functions.rates import net_units
 from demandcast.sources.calendar import FiscalCalendar
 
 
-def store_shares(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """``key, store_id, share`` of the stores whose net units of a key are positive. A key's shares add up to 1."""
-    known = sales.where(F.col("store_id").isNotNull() & (F.abs("units") < math.inf))
-    per_item = known.groupBy("item_key", "store_id").agg(F.sum("units").alias("units"))
-    per_key = per_item.join(items, "item_key").repartition("key").groupBy("key", "store_id")
+def store_shares(item_stores: DataFrame, items: DataFrame) -> DataFrame:
+    """``key, store_id, share`` of the stores whose net units of a key are positive. A key's shares add up to 1.
+
+    ``item_stores`` holds the ``units`` of each ``item_key`` and ``store_id``.
+    """
+    known = item_stores.where(F.col("store_id").isNotNull())
+    per_key = known.join(items, "item_key").repartition("key").groupBy("key", "store_id")
     selling = per_key.agg(net_units(F.sum("units")).alias("units")).where(F.col("units") > 0)
     share = F.col("units") / F.sum("units").over(Window.partitionBy("key"))
     return selling.select("key", "store_id", share.alias("share"))

@@ -79,6 +79,14 @@ def item_tallies(sales: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
     return _contributions(sales, tallies).groupBy("item_key", "ds", "store_block").agg(*_merged(tallies))
 
 
+def week_and_store_tallies(sales: DataFrame) -> DataFrame:
+    """From one pass over the sales: their :func:`item_tallies`, and rows without ``ds`` per item and ``store_id``."""
+    tallies, by_week = sales_tallies(), ["item_key", "ds", "store_block"]
+    values = {name: tally.value for name, tally in tallies.items()}
+    rows = sales.withColumns({"store_block": store_block(F.col("store_id")), **values})
+    return rows.groupingSets([by_week, ["item_key", "store_id"]], *by_week, "store_id").agg(*_merged(tallies))
+
+
 def join_items(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
     """:func:`item_tallies` with the item's columns. Sales of other items drop out.
 

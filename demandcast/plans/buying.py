@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT, ForecastConfig
 from demandcast.jobs.forecaster import Forecaster
+from demandcast.jobs.history import SalesHistory
 from demandcast.operators.allocation import allocate_units, period_units, store_shares
 from demandcast.operators.calibration import miss_quantiles, with_calibrated_band
 from demandcast.operators.prediction import report_week
@@ -55,11 +56,12 @@ def calibrated_bands(
 
 def store_allocation(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Next year's guarded forecast in whole units per store and fiscal period, shared out as the stores have sold."""
-    forecaster = Forecaster.of_requested(spark, source, config)
-    history, train = forecaster.history, forecaster.train
+    requested = SalesHistory.of_requested(spark, source, config)
+    history, item_stores = requested.with_store_units(requested.train)
+    forecaster, train = Forecaster(history), history.train
     models = forecaster.fit(with_reach(history.weekly(train), train), F.max("reach").alias("reach"))
     totals = period_units(forecaster.guarded(models, config.report_steps), history.calendar)
-    allocated = by_sku(allocate_units(totals, store_shares(history.sales(train), history.items)))
+    allocated = by_sku(allocate_units(totals, store_shares(item_stores, history.items)))
     return allocated.select("sku", "store_id", "fiscal_period", "reach", "share", "sku_units", "units")
 
 
