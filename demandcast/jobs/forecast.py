@@ -22,7 +22,7 @@ from demandcast.operators.requests import first_requests, keep_requested, reques
 from demandcast.operators.weekly import Route, week_digest
 from demandcast.sources import report_files
 from demandcast.sources.manifest import items_loaded_between, list_sales, sales_changes
-from demandcast.sources.publication import Edition, Publication
+from demandcast.sources.publication import Edition, Publication, row_hash
 from demandcast.sources.warehouse import Warehouse
 from demandcast.sources.workspace import checkpoint
 
@@ -137,7 +137,8 @@ def refresh_forecast(
     The report remembers the sales files and the items behind it. Only keys whose items or rows have changed since,
     and keys newly due, are totalled again; if there are none, the sales are not read. Of these keys, those whose
     totals differ are fitted again and marked ``refreshed``. Keys that no longer qualify, or that a changed list or
-    limit no longer asks for, leave the report. Other changes of settings are refused.
+    limit no longer asks for, leave the report. Only part files with a changed row are written again. Other changes of
+    settings are refused.
     """
     visible = warehouse
     if loaded_before is not None:
@@ -159,7 +160,8 @@ def refresh_forecast(
         forecasts = append_reports(forecasts.join(suspects, "key", "left_anti"), reviewed)
     rows = job.report_rows(forecasts, job.history)
     if _content_hash(rows) != _content_hash(written):
-        return job.publish_whole(rows, run_no, manifest)
+        _, backlog = publication.revise(edition, rows, job.entries, run_no=run_no, **job.sources(run_no, manifest))
+        return ForecastRun(rows, backlog)
     if sources_differ or any_suspect or not publication.answers(edition, job.entries):
         publication.publish(None, job.entries, edition, **job.sources(run_no - 1, manifest))
     return ForecastRun(rows, unforecast_entries(job.entries, rows))
@@ -284,6 +286,4 @@ def _forecasts(
 
 
 def _content_hash(rows: DataFrame) -> int | None:
-    """A hash of all rows as a CSV file shows them, where empty text and null are the same."""
-    cells = ", ".join(f"coalesce(string({name}), '')" for name in rows.columns)
-    return rows.selectExpr(f"bit_xor(xxhash64({cells}))").first()[0]
+    return rows.agg(F.bit_xor(row_hash(rows.columns))).first()[0]

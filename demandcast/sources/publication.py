@@ -1,7 +1,7 @@
 """The one current report of an output folder and its backlog, which change together.
 
 An edition is a small file that names the part files of both. It comes into being by a single rename, and only then
-counts. Part files are never changed, so an edition that adds rows just names the earlier parts again.
+counts. Part files are never changed, so an edition just names again the earlier parts whose rows still hold.
 
 The current parts lie in the two folders that buyers know. While parts change places, both folders are out of sight:
 whoever finds both finds a matching pair. :meth:`Publication.pair` goes by the edition, and finds one at any moment.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from demandcast.operators.requests import unforecast_entries
 from demandcast.sources import report_files, workspace
 from demandcast.sources.report_files import ReportLayout
 from demandcast.sources.schemas import Columns, ddl
+from demandcast.sources.sizes import collect_small
 
 _COMPLETE = "_SUCCESS"
 
@@ -116,12 +117,13 @@ class Publication:
         entries: DataFrame,
         onto: Edition = Edition(),
         tables: Mapping[str, DataFrame] | None = None,
+        basis: DataFrame | None = None,
         **notes: object,
     ) -> tuple[Edition, DataFrame]:
         """Publish the report of ``onto`` and the stored ``rows``, with the ``entries`` that it lacks as the backlog.
 
-        Only ``rows`` are written. The tables and notes of ``onto`` carry over unless others are given. Returns the new
-        edition and its backlog.
+        Only ``rows`` are written. The tables, basis and notes of ``onto`` carry over unless others are given. Returns
+        the new edition and its backlog.
         """
         earlier = self._latest()
         draft = f"{earlier.number + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -130,7 +132,10 @@ class Publication:
         beside = dict(tables or {})
         if tables is not None:
             edition = replace(edition, tables={name: f"{draft}/{name}" for name in tables})
-        if rows is not None:
+        if basis is not None:
+            beside["basis"] = basis.select(*self._basis)
+            edition = replace(edition, basis=[f"{draft}/basis"])
+        elif rows is not None:
             beside["basis"] = rows.select(*self._basis)
             edition = replace(edition, basis=[*onto.basis, f"{draft}/basis"])
 
@@ -155,6 +160,20 @@ class Publication:
             raise
         return edition, backlog
 
+    def revise(
+        self, edition: Edition, rows: DataFrame, entries: DataFrame, tables: Mapping[str, DataFrame], **notes: object
+    ) -> tuple[Edition, DataFrame]:
+        """:meth:`publish` the stored ``rows`` as the whole report, keeping the parts that hold none but these rows."""
+        files, cells = self._files("report", edition.report), row_hash(self.layout.columns).alias("cells")
+        written = report_files.read_report_parts(self.spark, files, self.layout).select("key", cells, "part")
+        current = rows.select("key", cells, F.lit(True).alias("holds"))
+        compared = workspace.checkpoint(written.join(current, ["key", "cells"], "left"))
+        sound = compared.groupBy("part").agg(F.bool_and(F.col("holds").isNotNull()).alias("holds")).where("holds")
+        names = {row.part for row in collect_small(sound, len(files), "parts of the report")}
+        kept = replace(edition, report={part: size for part, size in edition.report.items() if _name(part) in names})
+        unwritten = rows.join(compared.where(F.col("part").isin(names)), "key", "left_anti")
+        return self.publish(None if kept and unwritten.isEmpty() else unwritten, entries, kept, tables, rows, **notes)
+
     def _latest(self) -> Edition:
         editions = workspace.list_paths(self.spark, self._editions, "*.json")
         return Edition(**json.loads(workspace.read_text(self.spark, editions[-1]))) if editions else Edition()
@@ -210,6 +229,12 @@ def is_published(spark: SparkSession, output_dir: str, level: Level = SKU) -> bo
     return bool(workspace.list_paths(spark, _editions_folder(output_dir, level), "*.json"))
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A hash of a row's ``columns`` as a CSV file shows them, where empty text and null are the same."""
+    cells = ", ".join(f"coalesce(string({name}), '')" for name in columns)
+    return F.expr(f"xxhash64({cells})")
+
+
 def _editions_folder(output_dir: str, level: Level) -> str:
     return f"{output_dir}/editions/by_{level.code_heading}"
 

@@ -98,19 +98,26 @@ def write_report(report: DataFrame, path: str, layout: ReportLayout) -> None:
 
 
 def read_report(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:
-    """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise.
+    """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise."""
+    return read_report_parts(spark, paths, layout).drop("part")
+
+
+def read_report_parts(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:
+    """:func:`read_report`, with the name of the ``part`` file that holds each row.
 
     Spark parses a file with quoted line breaks in one task, so files too large for that are first cut into records.
     """
     schema = ddl(dict(zip(layout.headings, layout.columns.values())))
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
-    rows = reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False).toDF(*layout.columns)
+    rows = reader.csv(paths, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False)
+    rows = rows.select("*", "_metadata.file_name").toDF(*layout.columns, "part")
     limit = bytes_per_task(spark)
     if estimated_bytes(rows) > limit and not list_files(spark, paths).where(F.col("size") > limit).isEmpty():
         as_expected = F.col("header") == F.lit(layout.headings)
         records = _below_headers(read_records(spark, paths), as_expected, "other headings")
         options = {name: str(value) for name, value in (_CSV_OPTIONS | {"mode": "FAILFAST"}).items()}
-        rows = records.select(F.inline(F.array(F.from_csv("record", ddl(layout.columns), options))))
+        cells = F.inline(F.array(F.from_csv("record", ddl(layout.columns), options)))
+        rows = records.select(cells, F.substring_index("file", "/", -1).alias("part"))
     return rows.fillna({"key": ""}) if layout.level.code_type == "string" else rows
 
 
