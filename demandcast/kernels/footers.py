@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -34,3 +35,35 @@ def layout_of(file: str | bytes, decode: bool) -> str | None:
                 raise
             return None
         return repr(sorted((column.path, column.physical_type, str(column.logical_type)) for column in parquet.schema))
+
+
+def zone_of(file: str, size: int, stamp: int, day_column: str, code_column: str) -> dict | None:
+    """A file's ``n_rows``, and bounds ``first_day, last_day`` and ``low, high`` on two columns, from its footer.
+
+    Bounds that the footer does not prove are left out. None if the file no longer has that ``size`` and ``stamp``.
+    """
+    system, path = locate(file)
+    try:
+        metadata = pq.read_metadata(path, filesystem=system)
+        days, codes = _extremes(metadata, day_column, date), _extremes(metadata, code_column, int)
+        if days and isinstance(days[0], datetime):
+            # The day of a moment depends on the reader's time zone.
+            days = days[0].date() - timedelta(days=1), days[1].date() + timedelta(days=1)
+    except (FileNotFoundError, OverflowError, ValueError):
+        return None
+    # Some file systems tell PyArrow whole seconds only.
+    if (now := system.get_file_info(path)).size != size or now.mtime_ns // 10**6 not in (stamp, stamp - stamp % 1000):
+        return None
+    return dict([("n_rows", metadata.num_rows), *zip(("first_day", "last_day"), days), *zip(("low", "high"), codes)])
+
+
+def _extremes(metadata: pq.FileMetaData, column: str, kind: type) -> tuple:
+    """A column's least and greatest value; nothing unless every row group states both as a ``kind``."""
+    places = [place for place, stored in enumerate(metadata.schema) if stored.path.lower() == column.lower()]
+    groups = map(metadata.row_group, range(metadata.num_row_groups))
+    stated = [group.column(place).statistics for group in groups if group.num_rows for place in places]
+    if not stated or not all(each is not None and each.has_min_max for each in stated):
+        return ()
+    ends = [end for each in stated for end in (each.min, each.max)]
+    fits = all(isinstance(end, kind) and (kind is not int or end < 2**63) for end in ends)
+    return (min(ends), max(ends)) if fits else ()

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.kernels.footers import layout_of, locate
+from demandcast.kernels.footers import layout_of, locate, zone_of
 from demandcast.sources.schemas import SchemaError
 from demandcast.sources.sizes import collect_small
 from demandcast.sources.workspace import is_folder, parquet_schema, path_exists, qualified
 
 FILES = "file string, size bigint, stamp bigint"
+ZONE = "struct<n_rows: bigint, first_day: date, last_day: date, low: bigint, high: bigint>"
 MAX_LAYOUTS = 1000
 # Where a field's metadata says why its column cannot be used.
 FAULT = "fault"
@@ -77,6 +78,22 @@ def with_layouts(files: DataFrame, folder: str, decode: bool = False) -> DataFra
     return files.join(fetched, "file", "left")
 
 
+def with_zones(files: DataFrame, folder: str, day_column: str, code_column: str) -> DataFrame:
+    """Add the ``zone`` of days and codes that each file's rows lie in, going by its footer. What is unknown is null.
+
+    Nothing is looked up for a table of one file, whose zone is the whole table's, or where PyArrow cannot reach.
+    """
+
+    @F.arrow_udf(ZONE)
+    def zone(versions: pa.Array) -> pa.Array:
+        bounds = {"first_day": pa.date32(), "last_day": pa.date32(), "low": pa.int64(), "high": pa.int64()}
+        found = [zone_of(**version, day_column=day_column, code_column=code_column) for version in versions.to_pylist()]
+        return pa.array(found, pa.struct({"n_rows": pa.int64(), **bounds}))
+
+    readable = is_folder(files.sparkSession, folder) and _arrow_can_open(qualified(files.sparkSession, folder))
+    return files.withColumn("zone", zone(F.struct("file", "size", "stamp")) if readable else F.lit(None).cast(ZONE))
+
+
 def example_files(files: DataFrame) -> dict[str | None, str]:
     """The first file of each layout in the result of :func:`with_layouts`."""
     return dict(collect_small(files.groupBy("layout").agg(F.min("file")), MAX_LAYOUTS, "layouts among the files"))

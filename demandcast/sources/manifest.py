@@ -2,20 +2,25 @@
 
 Unchanged files are never opened. New ones are read for their items, and summed up by load day. If files are gone, as
 after a compaction or a rewrite, those sums show whether their rows live on in the new ones.
+
+If they do not, the rows that changed can no longer be read. So a file's checksum is also kept by cells, each item
+adding to three. A changed item makes all three differ, which few others will have in common with it. Of a file that
+was never summed, the footer's ranges of days and items are kept instead.
 """
 
 from __future__ import annotations
 
+import operator
 import time
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.times import is_before
-from demandcast.sources.audit import as_listed, file_name, list_files
+from demandcast.sources.audit import ZONE, as_listed, file_name, list_files, with_zones
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.sizes import collect_small
 from demandcast.sources.tables import AppendTable
@@ -24,7 +29,12 @@ from demandcast.sources.workspace import checkpoint
 
 MAX_LOAD_DAYS = 100_000
 
+# With 100 corrected items, about 1 other in 1,200 is suspected too. With 1,000, about 1 in 4 is.
+_CELL_SETS, _CELLS_PER_SET = 3, 1024
+# Ranges of items are merged into at most this many, which can only add to the suspects.
+_RANGES = 64
 _DAYS = "array<struct<load_day: date, sales_rows: bigint, checksum: bigint>>"
+_CELLS = "array<struct<cell: int, checksum: bigint>>"
 _VERSION = ["file", "size", "stamp"]
 
 
@@ -44,7 +54,7 @@ def touch_log(spark: SparkSession, table: str, key_type: str) -> AppendTable:
 
 
 def list_sales(warehouse: Warehouse) -> DataFrame:
-    """A manifest ``file, size, stamp, days`` that costs no scan, since it leaves the sums by load day null.
+    """A manifest ``file, size, stamp, zone, days, cells`` that costs no scan, since it leaves the sums null.
 
     Take it before reading the sales, so that files which land meanwhile count as unseen. A database cannot say whether
     it changed, and so counts as one file that is rewritten all the time.
@@ -53,7 +63,7 @@ def list_sales(warehouse: Warehouse) -> DataFrame:
         files = list_files(warehouse.spark, warehouse.source.path("unit_sales"))
     else:
         files = warehouse.spark.sql(f"SELECT 'database' AS file, 0L AS size, {time.time_ns()}L AS stamp")
-    return files.withColumn("days", F.lit(None).cast(_DAYS))
+    return _zoned(warehouse, files).withColumns({"days": F.lit(None).cast(_DAYS), "cells": F.lit(None).cast(_CELLS)})
 
 
 def sales_changes(warehouse: Warehouse, earlier: DataFrame, weeks: Weeks) -> SalesChanges:
@@ -61,25 +71,26 @@ def sales_changes(warehouse: Warehouse, earlier: DataFrame, weeks: Weeks) -> Sal
     listed = list_sales(warehouse).select(*_VERSION, F.lit(True).alias("listed"))
     files = checkpoint(listed.join(earlier.withColumn("known", F.lit(True)), _VERSION, "full"))
     is_new, is_gone = F.col("known").isNull(), F.col("listed").isNull()
-    new, gone = files.where(is_new).select(*_VERSION), files.where(is_gone)
-    kept = files.where(~is_new & ~is_gone).select(*_VERSION, "days")
-    oldest_new, any_gone = files.agg(F.min(F.when(is_new, F.col("stamp"))), F.bool_or(is_gone)).first()
-    if oldest_new is None and not any_gone:
-        return SalesChanges(kept, False, warehouse.sales().select("item_key").limit(0))
+    is_missed = is_gone & _may_hold(weeks)
+    new, missed = files.where(is_new).select(*_VERSION), files.where(is_missed)
+    kept = files.where(~is_new & ~is_gone).select(*earlier.columns)
+    news = [F.min(F.when(is_new, F.col("stamp"))), F.bool_or(is_gone), F.bool_or(is_missed)]
+    oldest_new, any_gone, any_missed = files.agg(*news).first()
+    if oldest_new is None and not any_missed:
+        return SalesChanges(kept, bool(any_gone), warehouse.sales().select("item_key").limit(0))
 
     sales = _sales_since(warehouse, oldest_new, weeks)
-    summed = checkpoint(new.join(_days_by_file(sales), "file", "left"))
-    manifest = kept.union(summed.withColumn("days", F.coalesce("days", F.array().cast(_DAYS))))
-    if not any_gone:
+    summed = _zoned(warehouse, new).join(_sums_by_file(sales), "file", "left")
+    summed = checkpoint(summed.withColumns({sums: F.coalesce(sums, F.array()) for sums in ("days", "cells")}))
+    manifest = kept.unionByName(summed)
+    if not any_missed:
         return SalesChanges(manifest, True, _items_in(sales, new))
-    if (lost := _logged_items(warehouse, gone)) is not None:
-        return SalesChanges(manifest, True, _items_in(sales, new).union(lost))
-    if gone.where(F.col("days").isNull()).isEmpty():
-        before, after = _totals_by_day(gone), _totals_by_day(summed)
-        if before.items() <= after.items():
-            added = sales.where(F.col("load_day").isin(list(after.keys() - before.keys())))
-            return SalesChanges(manifest, True, _items_in(added, new))
-    return SalesChanges(manifest, True, None)
+    lost = _logged_items(warehouse, missed)
+    if lost is None and missed.where(F.col("days").isNull()).isEmpty():
+        return SalesChanges(manifest, True, _items_by_sums(warehouse, sales, missed, summed))
+    if lost is None and (lost := _items_in_zones(warehouse, missed)) is None:
+        return SalesChanges(manifest, True, None)
+    return SalesChanges(manifest, True, _items_in(sales, new).union(lost))
 
 
 def items_loaded_between(warehouse: Warehouse, weeks: Weeks, one: datetime | None, other: datetime | None) -> DataFrame:
@@ -109,13 +120,66 @@ def _items_in(sales: DataFrame, files: DataFrame) -> DataFrame:
     return per_file.join(files, "file", "left_semi").select("item_key")
 
 
-def _days_by_file(sales: DataFrame) -> DataFrame:
+def _zoned(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    if not isinstance(warehouse.source, ParquetSource):
+        return files.withColumn("zone", F.lit(None).cast(ZONE))
+    names = warehouse.source.column_names.get("unit_sales", {})
+    columns = (names.get(column, column) for column in ("date_key", "item_key"))
+    return with_zones(files, warehouse.source.path("unit_sales"), *columns)
+
+
+def _may_hold(weeks: Weeks) -> Column:
+    """Whether a file of the manifest may have sales dated in ``weeks``."""
+    elsewhere = (F.col("zone.last_day") < weeks.first) | (F.col("zone.first_day") > weeks.last_day)
+    return ~(elsewhere | (F.col("zone.n_rows") == 0) | (F.array_size("days") == 0)).eqNullSafe(True)
+
+
+def _items_in_zones(warehouse: Warehouse, files: DataFrame) -> DataFrame | None:
+    """The items within the zones of ``files``, if every one has a known range of numbered items."""
+    items, low, high = warehouse.item_keys(), F.col("zone.low"), F.col("zone.high")
+    least, greatest, unknown = files.agg(F.min(low), F.max(low), F.bool_or(low.isNull())).first()
+    if unknown or dict(items.dtypes)["item_key"] != "bigint":
+        return None
+    stretch = F.floor((low.cast("decimal(20)") - least) / ((greatest - least) // (_RANGES - 1) + 1))
+    ranges = collect_small(files.groupBy(stretch).agg(F.min(low), F.max(high)), _RANGES, "ranges of items")
+    return items.where(reduce(operator.or_, (F.col("item_key").between(*ends) for _, *ends in ranges)))
+
+
+def _items_by_sums(warehouse: Warehouse, sales: DataFrame, gone: DataFrame, new: DataFrame) -> DataFrame:
+    """The items of load days that only the ``new`` files have, and those whose cells differ on the other days."""
+    before, after = _totals_by_day(gone), _totals_by_day(new)
+    is_added = F.col("load_day").isin(list(after.keys() - before.keys()))
+    added = _items_in(sales.where(is_added), new)
+    if before.items() <= after.items():
+        return added
+    if not after.keys() <= before.keys():
+        new = _sums_by_file(sales.where(~is_added)).join(new, "file", "left_semi")
+    undone = gone.select(F.inline("cells")).withColumn("checksum", -F.col("checksum"))
+    balance = new.select(F.inline("cells")).union(undone).groupBy("cell").agg(F.sum("checksum").alias("checksum"))
+    uneven = collect_small(balance.where(F.col("checksum") != 0), _CELL_SETS * _CELLS_PER_SET, "cells")
+    all_differ = [cell.isin([row.cell for row in uneven]) for cell in _cells()]
+    return added.union(reduce(DataFrame.where, all_differ, warehouse.item_keys()))
+
+
+def _cells() -> list[Column]:
+    """The cell of ``item_key`` in each set."""
+    places = (F.pmod(F.xxhash64(F.lit(number), "item_key"), F.lit(_CELLS_PER_SET)) for number in range(_CELL_SETS))
+    return [place.cast("int") + number * _CELLS_PER_SET for number, place in enumerate(places)]
+
+
+def _sums_by_file(sales: DataFrame) -> DataFrame:
+    """``file, days, cells``, in one pass that shuffles a few thousand rows for each task and file."""
     values = [F.col(name) for name in sales.columns if name != "file"]
     # Forty bits a row, so that a day's sum cannot overflow.
-    row_hash = F.shiftright(F.xxhash64(*values, *(value.isNull() for value in values)), 24)
-    days = sales.groupBy("file", "load_day").agg(F.count("*").alias("sales_rows"), F.sum(row_hash).alias("checksum"))
-    day = F.struct("load_day", "sales_rows", "checksum")
-    return days.groupBy(as_listed("file")).agg(F.collect_list(day).alias("days"))
+    hashed = sales.withColumn("checksum", F.shiftright(F.xxhash64(*values, *(value.isNull() for value in values)), 24))
+    is_day = F.col("cell").isNull()
+    dealt = hashed.select("file", "load_day", "checksum", F.explode(F.array(F.lit(None), *_cells())).alias("cell"))
+    groups = dealt.groupBy("file", "cell", F.when(is_day, F.col("load_day")).alias("load_day"))
+    sums = groups.agg(F.count("*").alias("sales_rows"), F.sum("checksum").alias("checksum"))
+    return sums.groupBy(as_listed("file")).agg(
+        F.collect_list(F.when(is_day, F.struct("load_day", "sales_rows", "checksum"))).alias("days"),
+        F.collect_list(F.when(~is_day, F.struct("cell", "checksum"))).alias("cells"),
+    )
 
 
 def _totals_by_day(files: DataFrame) -> dict:

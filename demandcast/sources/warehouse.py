@@ -223,6 +223,10 @@ class Warehouse:
         code, name = F.col(f"`{level.code_column}`").cast(level.code_type), F.col(f"`{level.name_column}`")
         return items.where(code.isNotNull()).select("item_key", code.alias("key"), name.cast("string").alias("name"))
 
+    def item_keys(self) -> DataFrame:
+        """``item_key`` of every item, in the type that the sales have it in."""
+        return self._read("item_master", self._item_key())
+
     def requests(self, level: Level = SKU) -> DataFrame:
         """``line_no, key`` of the buyers' request list."""
         return self._by_key("forecast_requests", level)

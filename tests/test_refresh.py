@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
+from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from demandcast import ParquetSource, SalesInbox, Warehouse, refresh_forecast, resume_forecast, run_forecast
+from demandcast.config import DEFAULT
+from demandcast.kernels.footers import zone_of
 from demandcast.operators.weekly import week_digest
 from demandcast.sources.manifest import list_sales, sales_changes
+from demandcast.sources.report_files import report_path
 from demandcast.sources.schemas import TABLES, ddl
 from demandcast.sources.workspace import checkpoint
-from tests.support import TRAIN, Tables, arrow_table, files_in, frame, sale, week
+from tests.support import TRAIN, Tables, arrow_table, files_in, frame, sale, tuples, week
 from tests.test_forecast_job import keys, published
 
 
@@ -63,7 +69,48 @@ def test_added_compacted_and_corrected_files(shop):
     manifest, items = changed_items(shop.warehouse(), manifest)
     assert items == {4}
     shop.land("b.parquet", shop.history)
-    assert changed_items(shop.warehouse(), manifest)[1] is None
+    assert changed_items(shop.warehouse(), manifest)[1] == {2, 4}
+
+
+def test_corrections_inside_a_rewritten_file_are_traced_to_their_items(spark, tmp_path):
+    shop = Shop(spark, tmp_path / "shop", skus=2000)
+    rows = [sale(item, index, 2) for item in range(2000) for index in range(2)]
+    shop.land("a.parquet", [])
+    manifest = checkpoint(list_sales(shop.warehouse()))
+    shop.land("a.parquet", rows)
+    manifest, _ = changed_items(shop.warehouse(), manifest)
+    corrected, moved, new_day = sale(0, 0, 2.125), sale(1999, 1, 2, store=2), sale(900, 50, 1)
+    shop.land("a.parquet", [corrected, *rows[1:700], *rows[701:-1], moved, rows[1000], rows[1000], new_day])
+    assert changed_items(shop.warehouse(), manifest)[1] == {0, 350, 500, 900, 1999}
+
+
+def test_footers_bound_the_loss_of_files_that_were_never_summed(shop):
+    files = {
+        "expired": [sale(0, -9, 1), sale(5, -1, 1)],
+        "recent": [sale(0, TRAIN.count, 1), sale(5, 300, 1)],
+        "low": [sale(1, 0, 1), sale(2, -5, 1)],
+        "high": [sale(4, TRAIN.count - 1, 1)],
+    }
+    for name, rows in files.items():
+        shop.land(f"{name}.parquet", rows)
+    bare = arrow_table([sale(3, -9, 1)], ddl(TABLES["unit_sales"]))
+    pq.write_table(bare, shop.sales / "bare.parquet", write_statistics=False)
+    manifest = checkpoint(list_sales(shop.warehouse()))
+    for names, expected in ((["expired", "recent"], set()), (["low", "high"], {1, 2, 4}), (["bare"], None)):
+        for name in names:
+            shop.land(f"{name}.parquet", [])
+        manifest, items = changed_items(shop.warehouse(), manifest)
+        assert items == expected
+
+
+def test_a_zone_allows_for_time_zones_and_belongs_to_one_version_of_a_file(tmp_path):
+    file, sold_at = tmp_path / "a.parquet", [datetime(2017, 1, 5, 23), datetime(2017, 1, 9, 1)]
+    pq.write_table(pa.table({"Sold_At": sold_at, "article": ["a", "b"]}), file, row_group_size=1)
+    size, stamp = file.stat().st_size, file.stat().st_mtime_ns // 10**6
+    expected = {"n_rows": 2, "first_day": date(2017, 1, 4), "last_day": date(2017, 1, 10)}
+    assert zone_of(f"file:{file}", size, stamp, "sold_at", "article") == expected
+    assert zone_of(f"file:{file}", size, stamp - 5000, "sold_at", "article") is None
+    assert zone_of(f"file:{tmp_path}/gone.parquet", size, stamp, "sold_at", "article") is None
 
 
 def test_the_inbox_tells_which_items_a_replaced_delivery_had(shop, tmp_path):
@@ -124,3 +171,18 @@ def test_a_small_correction_to_a_large_total_changes_its_digest(spark):
     totals = [(week(0), 9, 3, units) for units in (5e8, 5e8 + 0.125, 0.1 + 0.2, 0.3)]
     weeks = frame(spark, totals, "ds date, sales_rows bigint, stores bigint, units double")
     assert weeks.select(week_digest()).distinct().count() == 3
+
+
+def test_a_refresh_leaves_the_report_files_that_hold_no_changed_row(shop, tmp_path):
+    kept = f"{tmp_path}/kept"
+    shop.land("history.parquet", shop.history)
+    run_forecast(shop.warehouse(), kept, replace(DEFAULT, max_entries=2))
+    first_files = files_in(report_path(kept))
+    resume_forecast(shop.warehouse(), kept)
+    shop.land("late.parquet", [sale(3, 40, 5), sale(4, 40, 5), sale(5, 0, -2)])
+    rows = refresh_forecast(shop.warehouse(), kept).rows
+    assert tuples(rows.select("key", "refreshed")) == [(1, False), (3, True), (4, True)]
+    assert files_in(report_path(kept)).items() > first_files.items()
+    run_forecast(shop.warehouse(), f"{tmp_path}/fresh")
+    assert published(kept) == published(tmp_path / "fresh")
+    assert tuples(resume_forecast(shop.warehouse(), kept).rows) == tuples(rows)
