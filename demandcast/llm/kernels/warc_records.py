@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -52,6 +53,10 @@ class _Damage(Exception):
     """A failed check, by name."""
 
 
+class _BrokenMember(_Damage):
+    """A failed check of the compression, after which nothing more of that member can be trusted."""
+
+
 def encode_record(fields: Mapping[str, str | None], block: bytes, level: int | None) -> bytes:
     """A record with its length and digest, as a gzip member of its own unless ``level`` is None. Null fields go."""
     sealed = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
@@ -65,6 +70,9 @@ class Salvage:
 
     After a failed check, the search goes on from the next byte for a gzip member or a version line that passes all
     checks, so a false length hides nothing behind it. ``position`` ends up behind the last record read.
+
+    A member may hold many records, which may have been damaged before they were compressed. If its own checksum holds,
+    the search goes on inside it. It is then logged whole as a gap, after the records that it gave.
     """
 
     def __init__(self, file: pa.NativeFile, start: int, stop: int):
@@ -82,44 +90,58 @@ class Salvage:
                     gap = None
                     yield record
             except _Damage as damage:
-                self.position = self._next_start(start + 1)
+                if self.position == start:
+                    self.position = self._next_start(start + 1)
                 gap = (gap or Gap(start, start, str(damage)))._replace(end=self.position)
         if gap:
             yield gap
 
     def _plain(self) -> Iterator[Record]:
         stream = _Stream(self._chunks(self.position))
-        fields, length = _read_fields(stream)
-        end = self.position + stream.taken + length + len(BLANK_LINE)
+        fields, head, length = _read_fields(stream)
+        end = self.position + head + length + len(BLANK_LINE)
         # Looking ahead keeps a false length from filling the memory.
         if self._read(end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
             raise _Damage("truncated" if end > self._size else "length")
-        yield _checked(self.position, fields, stream.take(length))
+        yield _checked(self.position, fields, stream.peek(length, head))
         self.position = end
 
     def _member(self) -> Iterator[Record]:
-        """A member's records. Its last, usually the only one, waits for the member's own checksum."""
-        start, stream = self.position, _Stream(self._inflated())
+        """A member's sound records. Its last, usually the only one, waits for the member's own checksum."""
+        start, first_damage = self.position, None
+        stream = _Stream(self._inflated(start))
         while stream.peek(1):
-            fields, length = _read_fields(stream)
-            block = stream.take(length)
-            if stream.take(len(BLANK_LINE)) != BLANK_LINE:
-                raise _Damage("length")
-            stream.peek(1)
-            yield _checked(start, fields, block)
-
-    def _inflated(self) -> Iterator[bytes]:
-        inflater, end = zlib.decompressobj(_GZIP_WINDOW), self.position
-        for chunk in self._chunks(end):
+            try:
+                fields, head, length = _read_fields(stream)
+                if not stream.peek(len(BLANK_LINE) + 1, head + length).startswith(BLANK_LINE):
+                    raise _Damage("length")
+                record = _checked(start, fields, stream.peek(length, head))
+            except _BrokenMember:
+                raise
+            except _Damage as damage:
+                if self.position == start:
+                    deque(self._inflated(start), maxlen=0)
+                first_damage = first_damage or str(damage)
+                stream.skip_to_version_line()
+            else:
+                stream.skip(head + length + len(BLANK_LINE))
+                yield record
+        if first_damage:
+            raise _Damage(first_damage)
+
+    def _inflated(self, start: int) -> Iterator[bytes]:
+        """The content of a member. Only if it is intact does ``position`` move behind it."""
+        inflater, end = zlib.decompressobj(_GZIP_WINDOW), start
+        for chunk in self._chunks(start):
             try:
                 yield inflater.decompress(chunk)
             except zlib.error:
-                raise _Damage("gzip") from None
+                raise _BrokenMember("gzip") from None
             end += len(chunk) - len(inflater.unused_data)
             if inflater.eof:
                 self.position = end
                 return
-        raise _Damage("truncated")
+        raise _BrokenMember("truncated")
 
     def _next_start(self, offset: int) -> int:
         for first in range(offset, self._stop, _CHUNK_BYTES):
@@ -142,24 +164,27 @@ class _Stream:
     """Bytes that arrive in chunks."""
 
     def __init__(self, chunks: Iterator[bytes]):
-        self.taken, self._chunks, self._buffer = 0, chunks, bytearray()
+        self._chunks, self._buffer = chunks, bytearray()
 
-    def peek(self, size: int) -> bytes:
-        """The next ``size`` bytes, or as many as there are."""
-        while len(self._buffer) < size and (chunk := next(self._chunks, None)) is not None:
+    def peek(self, size: int, after: int = 0) -> bytes:
+        """``size`` bytes ``after`` the next few, or as many as there are."""
+        while len(self._buffer) < after + size and (chunk := next(self._chunks, None)) is not None:
             self._buffer += chunk
-        return bytes(memoryview(self._buffer)[:size])
+        return bytes(memoryview(self._buffer)[after : after + size])
 
-    def take(self, size: int) -> bytes:
-        """The same, used up."""
-        data = self.peek(size)
+    def skip(self, size: int) -> None:
+        """Pass over bytes that were peeked at."""
         del self._buffer[:size]
-        self.taken += len(data)
-        return data
+
+    def skip_to_version_line(self) -> None:
+        """Pass over the next byte and all before the version line after it, if there is one."""
+        while (ahead := self.peek(_CHUNK_BYTES + _LONGEST_START)) and not (found := _VERSION_LINE.search(ahead, 1)):
+            self.skip(_CHUNK_BYTES)
+        self.skip(found.start() if ahead else 0)
 
 
-def _read_fields(stream: _Stream) -> tuple[dict[str, str], int]:
-    """A record's header and the length of its block."""
+def _read_fields(stream: _Stream) -> tuple[dict[str, str], int, int]:
+    """The header that comes next, its size and the length of its block."""
     if not _VERSION_LINE.match(stream.peek(_LONGEST_START)):
         raise _Damage("no_record")
     wanted = 1 << 10
@@ -167,7 +192,7 @@ def _read_fields(stream: _Stream) -> tuple[dict[str, str], int]:
         if len(ahead) < wanted or _NEVER_IN_HEADER.search(ahead):
             raise _Damage("header")
         wanted *= 4
-    fields, lines = {}, stream.take(end + len(BLANK_LINE)).decode(errors="replace").partition("\n")[2]
+    fields, lines = {}, ahead[: end + len(BLANK_LINE)].decode(errors="replace").partition("\n")[2]
     for line in _FOLD.sub(" ", lines).split("\r\n")[:-2]:
         name, _, value = line.partition(":")
         name = name.lower()
@@ -180,7 +205,7 @@ def _read_fields(stream: _Stream) -> tuple[dict[str, str], int]:
         raise _Damage("header")
     if int(fields["content-length"]) > _MAX_BLOCK_BYTES:
         raise _Damage("length")
-    return fields, int(fields["content-length"])
+    return fields, end + len(BLANK_LINE), int(fields["content-length"])
 
 
 def _checked(start: int, fields: dict[str, str], block: bytes) -> Record:

@@ -105,7 +105,8 @@ def salvage_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> Dat
     ``http_head`` and a ``payload``. A gap has ``archive, start, end`` and a ``fault``: ``no_record``, ``gzip``,
     ``header``, ``length``, ``digest`` or ``truncated``. Damage never stops the job, and costs only the records that it
     touches. An archive that is shorter than its listed size, or missing, ends in a gap. A record of 2 GB or more fits
-    in no row, and is logged as a gap too.
+    in no row, and is logged as a gap too. Where one intact gzip member holds sound and damaged records, the sound ones
+    are returned and the gap spans the member.
 
     Tasks share an archive of over ``split_bytes``. A first pass then finds where the records that cross their borders
     end, so that an archive inside a payload is not mistaken for records. A task holds one batch of records at a time.

@@ -89,6 +89,23 @@ def test_a_gap_names_the_check_that_failed(broken, fault):
     assert gaps == [(len(before), len(before) + len(broken), fault)]
 
 
+@given(st.lists(st.sampled_from("...fcj"), max_size=12), st.randoms(use_true_random=True))
+@settings(deadline=None, max_examples=300)
+def test_an_archive_that_was_compressed_whole_after_its_damage_gives_the_same_records(damages, draw):
+    pieces = []
+    for number, damage in enumerate(damages):
+        data = bytearray(record(number, None))
+        if damage == "f":
+            data[-draw.randint(20, 100)] ^= 0xFF
+        junk = draw.randbytes(draw.choice([50, 8185, 20_000]))
+        pieces.append({"c": data[: draw.randint(1, len(data) - 10)], "j": junk}.get(damage, data))
+    member, after = gzip.compress(b"".join(pieces), draw.choice([0, 6])), record(99, 1)
+    records, gaps = salvaged(member + after)
+    sound = [number for number, damage in enumerate(damages) if damage == "."]
+    assert [found.payload for found in records] == [prose(number, 60).encode() for number in (*sound, 99)]
+    assert [gap[:2] for gap in gaps] == [(0, len(member))] * (len(sound) < len(damages))
+
+
 def test_archives_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     foreign = (
