@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 from urllib.parse import quote, unquote
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.llm.frames import stash, tell_apart
+from demandcast.llm.kernels.http_bodies import decode_body
 from demandcast.llm.kernels.token_files import create, resolve
 from demandcast.llm.kernels.warc_records import BLANK_LINE, Gap, Salvage, encode_record
 from demandcast.operators.skew import salted_lookup
@@ -24,6 +25,8 @@ MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 128 << 20
 # Above the customary size of an archive, since one that is split is read twice.
 SPLIT_BYTES = 2 << 30
+# A few kilobytes can expand to more than any executor holds.
+MAX_EXPANDED_BYTES = 256 << 20
 EPOCH = "1970-01-01T00:00:00Z"
 
 # The standard's name for a revisit whose payload equals that of an earlier response.
@@ -44,6 +47,11 @@ _FINDINGS = pa.schema(
     | dict.fromkeys(_FIELDS, pa.string())
     | {"http_head": pa.binary(), "payload": pa.binary()}
 )
+_PAGES = pa.schema(
+    dict.fromkeys(("page_id", "url", "date"), pa.string())
+    | {"status": pa.int32()}
+    | dict.fromkeys(("media_type", "html", "fault"), pa.string())
+)
 
 
 def write_archives(
@@ -151,6 +159,28 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def archived_pages(records: DataFrame, max_expanded_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
+    """``page_id, url, date, status, media_type, html, fault`` for each response and revisit of the stored ``records``.
+
+    Chunks are joined, compression is undone and the character set is that which a browser would choose, so the rows
+    can go straight to text extraction. A record without a page id is known by its own id. Repeated records each give a
+    row, an empty payload gives an empty html, and other columns are ignored.
+
+    No text is cut. Where there is none, ``html`` is null and ``fault`` says why: ``not_text``, a broken or unknown
+    ``coding``, ``too_large`` if it expands beyond ``max_expanded_bytes``, or ``lost`` with a revisit's response.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        pages = (row | decode_body(row["http_head"], row["payload"], max_expanded_bytes)._asdict() for row in rows)
+        return _batched(pages, _PAGES, "html", "payload")
+
+    captures = records.select("archive", "start", *_FIELDS, "http_head", "payload")
+    whole = resolve_revisits(captures.where(F.col("record_type").isin("response", "revisit")), "http_head", "payload")
+    named = whole.select(F.coalesce("page_id", "record_id").alias("page_id"), "url", "date", "http_head", "payload")
+    return named.mapInArrow(decode, from_arrow_schema(_PAGES))
+
+
 def _record_id() -> Column:
     """A name-based UUID, so that every attempt at a task writes the same records."""
     name = F.md5(F.to_json(F.struct("page_id", "serial", "url", "digest")))
@@ -217,17 +247,27 @@ def _reach(archive: str, start: int, stop: int) -> int:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with _open(split["archive"]) as file:
-            for found in Salvage(file, split["start"], split["stop"]):
-                row = found._asdict() | {"archive": split["archive"]}
-                if not isinstance(found, Gap):
-                    row |= {column: found.fields.get(field) for column, field in _FIELDS.items()}
-                    row["page_id"] = row["page_id"] and unquote(row["page_id"])
-                rows.append(row)
-                held += len(row.get("payload", b"")) + 2048
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
-                    rows, held = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
+    splits = chain.from_iterable(batch.to_pylist() for batch in batches)
+    return _batched(chain.from_iterable(map(_findings, splits)), _FINDINGS, "payload")
+
+
+def _findings(split: dict) -> Iterator[dict]:
+    with _open(split["archive"]) as file:
+        for found in Salvage(file, split["start"], split["stop"]):
+            row = found._asdict() | {"archive": split["archive"]}
+            if not isinstance(found, Gap):
+                row |= {column: found.fields.get(field) for column, field in _FIELDS.items()}
+                row["page_id"] = row["page_id"] and unquote(row["page_id"])
+            yield row
+
+
+def _batched(rows: Iterable[dict], schema: pa.Schema, *bulky: str) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded size, going by their ``bulky`` values."""
+    batch, held = [], 0
+    for row in rows:
+        batch.append(row)
+        held += sum(len(row.get(name) or "") for name in bulky) + 2048
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, held = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,9 +16,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from demandcast.llm import queries
+from demandcast.llm.extraction import extract_main_text
 from demandcast.llm.frames import stash
+from demandcast.llm.kernels.http_bodies import decode_body
 from demandcast.llm.kernels.warc_records import Gap, Record, Salvage, encode_record
 from demandcast.llm.warc import (
+    archived_pages,
     list_archives,
     quarantine_gaps,
     resolve_revisits,
@@ -168,3 +172,52 @@ def test_the_sample_pages_and_no_pages(spark, corpus_dir, tmp_path):
     assert tuples(queries.page_archives(spark, corpus_dir)) == expected
     frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.page_archives(spark, str(tmp_path)).isEmpty()
+
+
+def in_chunks(data, size=7):
+    pieces = [data[first : first + size] for first in range(0, len(data), size)]
+    return b"".join(b"%X;note\r\n%s\r\n" % (len(piece), piece) for piece in (*pieces, b""))
+
+
+@pytest.mark.parametrize(
+    ("fields", "payload", "html", "fault"),
+    [
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", in_chunks(gzip.compress(b"a" * 99)), "a" * 99, None),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", b"<p>already plain", "<p>already plain", None),
+        ("Content-Encoding: deflate", zlib.compress(b"wrapped"), "wrapped", None),
+        ("Content-Encoding: deflate", zlib.compress(b"bare", wbits=-15), "bare", None),
+        ("Content-Encoding: br, gzip", gzip.compress(pa.compress(b"twice", "brotli", asbytes=True)), "twice", None),
+        ("Content-Encoding: zstd", pa.compress(b"a" * 1001, "zstd", asbytes=True), None, "too_large"),
+        ("Content-Encoding: gzip", b"\x1f\x8b broken", None, "coding"),
+        ("Content-Encoding: compress", b"old", None, "coding"),
+        ("Content-Type: image/png", b"\x89PNG", None, "not_text"),
+        ("Content-Type: text/html; charset=ISO-8859-1", b"<meta charset=utf-8>\x80", "<meta charset=utf-8>€", None),
+        ("Content-Type: text/html; charset=hex", b"<meta charset='koi8-r'>\xd1", "<meta charset='koi8-r'>я", None),
+        ("Content-Type: text/html; charset=koi8-r", "Größe".encode("utf-16"), "Größe", None),
+        ("Server: none", "Größe".encode("cp1252"), "Größe", None),
+        ("Server: none", "Größe".encode(), "Größe", None),
+    ],
+    ids=lambda _: "",
+)
+def test_bodies_are_read_as_a_browser_would(fields, payload, html, fault):
+    body = decode_body(f"HTTP/1.1 404 Not Found\r\n{fields}".encode(), payload, max_bytes=1000)
+    assert (body.status, body.html, body.fault) == (404, html, fault)
+
+
+@given(st.sampled_from(["gzip", "deflate", "br", "zstd", ""]), st.sampled_from(["utf-7", "idna", "x"]), st.binary())
+@settings(deadline=None, max_examples=300)
+def test_any_bytes_give_a_text_or_a_fault(coding, charset, data):
+    head = f"\nContent-Type: text/html;charset={charset}\nContent-Encoding: {coding}\nTransfer-Encoding: chunked"
+    body = decode_body(data + head.encode(), data, max_bytes=1000)
+    assert (body.html is None) == bool(body.fault) and pa.scalar(body.html, pa.string()).as_py() == body.html
+
+
+def test_archived_pages_lead_to_their_articles(spark, tmp_path):
+    article = prose("article", 50)
+    rows = [(1, "http://example.org/1", f"<p>{article}"), (2, "http://example.org/2", f"<p>{article}"), (3, None, None)]
+    records = sound_records(stash(salvage_archives(write_archives(frame(spark, rows, PAGES), f"{tmp_path}/out"))))
+    pages = archived_pages(records.withColumns({"html": F.lit("extra"), "refers_to": F.lit("extra")}))
+    assert tuples(pages.select("status", "media_type", "fault").distinct()) == [(200, "text/html", None)]
+    assert tuples(extract_main_text(pages).select("page_id", "text")) == [("1", article), ("2", article), ("3", "")]
+    assert tuples(archived_pages(records.where("page_id = '2'")).select("html", "fault")) == [(None, "lost")]
+    assert archived_pages(records.limit(0)).isEmpty()
