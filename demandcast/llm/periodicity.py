@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.frames import text_bytes
-from demandcast.llm.kernels.arrays import lists_by_row, row_of, structs
-from demandcast.llm.kernels.lyndon import find_runs
-from demandcast.llm.kernels.strings import by_blocks, split_words
+from demandcast.llm.kernels.arrays import lists_by_row, offsets_of, ranges, row_of, structs, true_runs
+from demandcast.llm.kernels.lyndon import Runs, find_runs
+from demandcast.llm.kernels.strings import Words, binary_array, by_blocks, flat_bytes, split_words
 
 MIN_REPEATS = 4
 MIN_WORDS = 6
@@ -33,8 +33,7 @@ def collapse_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: in
     few megabytes of text at a time, or on one longer text. Null and blank texts have no words and give an empty text.
     Other columns are ignored, and an empty table stays empty.
     """
-    if min_repeats < 3:
-        raise ValueError("a loop repeats at least three times")
+    _require_loop(min_repeats)
 
     @F.arrow_udf(f"n_words bigint, runs array<{_RUN}>, kept binary")
     def collapse(texts: pa.Array) -> pa.Array:
@@ -44,6 +43,22 @@ def collapse_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: in
     return found.select("doc_id", "found.n_words", "found.runs", F.col("found.kept").cast("string").alias("text"))
 
 
+def remove_loops(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int = MIN_WORDS) -> DataFrame:
+    """Whole rows of ``docs``, whose ``text`` keeps the words of :func:`collapse_runs` in their original layout.
+
+    A word goes together with the white space before it, so lines and indentation stay, and a text without a loop is
+    unchanged to the byte, also if it is null or blank. Texts of any length are judged whole. Repeated rows and other
+    columns are carried along, an empty table stays empty, and nothing is shuffled.
+    """
+    _require_loop(min_repeats)
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array) -> pa.Array:
+        return by_blocks(partial(_cut, min_repeats=min_repeats, min_words=min_words), texts)
+
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), cut(text_bytes()).cast("string")))
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run with the most repeats, compared exactly; the first of several such, and null if there is none."""
 
@@ -66,16 +81,34 @@ def run_summaries(collapsed: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(texts: pa.Array, min_repeats: int, min_words: int) -> pa.StructArray:
-    words = split_words(texts)
+def _require_loop(min_repeats: int) -> None:
+    if min_repeats < 3:
+        raise ValueError("a loop repeats at least three times")
+
+
+def _loops(words: Words, min_repeats: int, min_words: int) -> tuple[Runs, np.ndarray]:
+    """The runs among ``words``, and for each word whether it lies in one beyond its first period."""
     encoded, count = words.values.dictionary_encode(), len(words.values)
     # Any order of the words gives the same runs. In that of their first use, few groups would be independent.
     alphabet = np.random.default_rng(0).permutation(len(encoded.dictionary)).astype(np.int32)
-    start, length, period = find_runs(alphabet[encoded.indices.to_numpy()], words.offsets, min_repeats, min_words)
-    row = row_of(words.offsets, start)
-    runs = lists_by_row(structs(start=start - words.offsets[row], length=length, period=period), row, len(texts))
+    runs = find_runs(alphabet[encoded.indices.to_numpy()], words.offsets, min_repeats, min_words)
+    entered, left = (np.bincount(runs.start + size, minlength=count + 1) for size in (runs.period, runs.length))
+    return runs, np.cumsum(entered - left)[:-1] > 0
+
 
-    entered = np.bincount(start + period, minlength=count + 1) - np.bincount(start + length, minlength=count + 1)
-    kept = np.flatnonzero(np.cumsum(entered[:-1]) == 0)
+def _collapse(texts: pa.Array, min_repeats: int, min_words: int) -> pa.StructArray:
+    words = split_words(texts)
+    (start, length, period), repeats = _loops(words, min_repeats, min_words)
+    row, kept = row_of(words.offsets, start), np.flatnonzero(~repeats)
+    runs = lists_by_row(structs(start=start - words.offsets[row], length=length, period=period), row, len(texts))
     per_text = pa.ListArray.from_arrays(np.searchsorted(kept, words.offsets).astype(np.int32), words.values.take(kept))
     return structs(n_words=np.diff(words.offsets), runs=runs, kept=pc.binary_join(per_text, b" "))
+
+
+def _cut(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
+    words, (data, offsets) = split_words(texts), flat_bytes(texts)
+    word_ends = words.positions + np.diff(flat_bytes(words.values)[1])
+    # No text's first word is a repeat, so a cut never leaves its text.
+    starts, ends = (word_ends[edges - 1] for edges in true_runs(_loops(words, min_repeats, min_words)[1]))
+    cut_before = offsets_of(ends - starts)[np.searchsorted(ends, offsets, side="right")]
+    return binary_array(np.delete(data, ranges(starts, ends - starts)), offsets - cut_before)

@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 
 from demandcast.llm.kernels.arrays import offsets_of
 from demandcast.llm.kernels.lyndon import find_runs, lyndon_groups
-from demandcast.llm.periodicity import collapse_runs, run_summaries
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from demandcast.llm.periodicity import collapse_runs, remove_loops, run_summaries
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 from tests.support import tuples
 
 PIECES = st.tuples(st.lists(st.integers(0, 3) | st.integers(0, 30), min_size=1, max_size=5), st.integers(1, 12))
@@ -112,3 +112,27 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     assert run_summaries(collapse_runs(no_docs)).isEmpty()
     with pytest.raises(ValueError):
         collapse_runs(no_docs, min_repeats=2)
+
+
+def plain_removal(text):
+    spaced = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]*", text)
+    runs = plain_runs(np.array(re.findall(r"[^\x20\x09-\x0D]+", text), object))
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return "".join(word for place, word in enumerate(spaced) if place not in dropped)
+
+
+def test_removing_loops_keeps_the_layout_and_the_other_columns(spark):
+    draw = random.Random(3)
+
+    def looping_text():
+        units = (draw.choices(["a", "é", "世界"], k=draw.randint(1, 3)) * draw.randint(1, 7) for _ in range(4))
+        return "".join(draw.choice([" ", "\n", "\r\n\t"]) + word for unit in units for word in unit)
+
+    texts = ["", " \n", "# Title\n\n  go go go go go go\nend\n", "x " * 6, "x " * 6, prose("clean", 3000) + "\n"]
+    texts += [looping_text() for _ in range(200)]
+    docs = with_clashing_columns(documents(spark, [None, "ha\n" * 300_000, *texts]))
+    cleaned = remove_loops(docs)
+    assert tuples(cleaned.select("doc_id", "text")) == list(enumerate([None, "ha\n", *map(plain_removal, texts)]))
+    assert plain_removal(texts[2]) == "# Title\n\n  go\nend\n" and plain_removal(texts[5]) == texts[5]
+    assert cleaned.columns == docs.columns and tuples(cleaned.drop("text")) == tuples(docs.drop("text"))
+    assert remove_loops(docs.limit(0)).isEmpty()
