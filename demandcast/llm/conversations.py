@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import stash
+from demandcast.llm.frames import running_totals, stash
 from demandcast.llm.kernels.arrays import lists_by_row, row_of, structs
 from demandcast.llm.kernels.strings import WHITE_SPACE, binary_array
 from demandcast.llm.kernels.trellis import Trellis, crossing_arcs, crossings, follow, rank_paths
@@ -76,6 +76,20 @@ def repair_conversations(
     return _repaired(short, rules, is_whole=True).union(_repaired(bounded, rules, is_whole=False))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as turns ``conv_id, turn, role, text``, numbered from 0 without gaps.
+
+    A conversation of which nothing stays has no rows. Only those that were repaired in segments are shuffled.
+    """
+    rows = stash(repaired.select(F.struct("conv_id").alias("key"), "segment", "is_whole", "messages"))
+    segments, size = rows.where(~F.col("is_whole")), F.size("messages").cast("bigint")
+    sizes, block = segments.select("key", "segment", size.alias("size")), F.expr(f"segment DIV {SEGMENT_TURNS}")
+    ends = running_totals(sizes, {"end": F.col("size")}, [F.col("segment")], block, within=["key"]).drop("size")
+    placed = rows.where("is_whole").withColumn("end", size).unionByName(segments.join(ends, ["key", "segment"]))
+    turns = placed.select("key", (F.col("end") - size).alias("first"), F.posexplode("messages").alias("place", "said"))
+    return turns.select("key.conv_id", (F.col("first") + F.col("place")).alias("turn"), "said.role", "said.text")
+
+
 def repair_summaries(repaired: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row per conversation of :func:`repair_conversations`: ``conv_id``, counts, ``audit, repaired_sha256``.
 

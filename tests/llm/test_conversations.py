@@ -12,7 +12,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.llm.conversations import CHAT, CHAT_WITH_TOOLS, repair_conversations, repair_summaries
+from demandcast.llm.conversations import CHAT, CHAT_WITH_TOOLS, repair_conversations, repair_summaries, repaired_turns
 from demandcast.llm.kernels.turn_edits import Rules
 from tests.llm.corpus import in_order, with_clashing_columns
 from tests.support import frame, tuples
@@ -147,3 +147,13 @@ def test_long_texts_clashing_columns_and_conversations_without_turns(spark):
 def test_rules_without_a_best_repair_are_refused(change):
     with pytest.raises(ValueError):
         replace(CHAT, **change)
+
+
+def test_repaired_turns_are_numbered_across_segments(spark):
+    said = [(("user", "assistant")[turn % 2], f"Turn {turn}.") for turn in range(12)]
+    rows = [(conv_id, 3 * turn, *said[turn]) for conv_id in (None, 1) for turn in range(12)]
+    rows += [rows[0]] * 9 + [(2, 5, "user", "Hello."), (2, 9, "user", "Welcome!"), (3, 0, None, None)]
+    turns = repaired_turns(repair_conversations(with_clashing_columns(frame(spark, rows, TURNS)), segment_turns=8))
+    expected = [(conv_id, turn, *said[turn]) for conv_id in (None, 1) for turn in range(12)]
+    assert tuples(turns) == [*expected, (2, 0, "user", "Hello."), (2, 1, "assistant", "Welcome!")]
+    assert repaired_turns(repair_conversations(frame(spark, [], TURNS))).isEmpty()
