@@ -100,7 +100,7 @@ class SalesHistory:
         return checkpoint(item_tallies(self.sales(weeks), sales_tallies()))
 
     def with_store_units(self, weeks: Weeks) -> tuple[SalesHistory, DataFrame]:
-        """This history within ``weeks``, and ``item_key, store_id, units`` over them, both stored from a single scan."""
+        """This history within ``weeks``, and ``item_key, store_id, units`` over them, both stored from one scan."""
         own_sales = KeyFilter(self.items.select("item_key")).narrow(self.sales(weeks))
         tallies, reduced = checkpoint(week_and_store_tallies(own_sales)), copy.copy(self)
         reduced._item_weeks = tallies.where(F.col("ds").isNotNull()).drop("store_id")

@@ -98,7 +98,7 @@ def write_report(report: DataFrame, path: str, layout: ReportLayout) -> None:
 
 
 def read_report(spark: SparkSession, paths: str | list[str], layout: ReportLayout) -> DataFrame:
-    """Read written reports with a declared schema. Empty text returns as null; other headers and damaged rows raise."""
+    """Read written reports by their layout. Empty text returns as null; other headers and damaged rows raise."""
     return read_report_parts(spark, paths, layout).drop("part")
 
 
