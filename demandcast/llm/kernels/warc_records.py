@@ -7,7 +7,7 @@ import hashlib
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +16,10 @@ BLANK_LINE = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
+# Flags in a gzip header (RFC 1952).
+_HAS_EXTRA, _HAS_NAME_OR_COMMENT = 0x04, 0x18
+# More than zlib reads beyond the bytes that it gives, and less than any record.
+_READ_AHEAD = 32
 _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
@@ -53,8 +57,8 @@ class _Damage(Exception):
     """A failed check, by name."""
 
 
-class _BrokenMember(_Damage):
-    """A failed check of the compression, after which nothing more of that member can be trusted."""
+class _BrokenMember(Exception):
+    """A failed check of the compression, by name. That member gives nothing more."""
 
 
 def encode_record(fields: Mapping[str, str | None], block: bytes, level: int | None) -> bytes:
@@ -66,13 +70,14 @@ def encode_record(fields: Mapping[str, str | None], block: bytes, level: int | N
 
 
 class Salvage:
-    """The records and gaps that start from ``start`` up to ``stop`` in an archive, compressed by record or plain.
+    """The records and gaps that start from ``start`` up to ``stop`` in an archive, however it was compressed.
 
     After a failed check, the search goes on from the next byte for a gzip member or a version line that passes all
     checks, so a false length hides nothing behind it. ``position`` ends up behind the last record read.
 
-    A member may hold many records, which may have been damaged before they were compressed. If its own checksum holds,
-    the search goes on inside it. It is then logged whole as a gap, after the records that it gave.
+    A member may hold many records, and a record may run on through several members. The search then also goes on
+    inside them, and a gap spans the members that hold the damage. Once a member that fails its own checksum has shown
+    damage, only records whose digest proves them are taken from it.
     """
 
     def __init__(self, file: pa.NativeFile, start: int, stop: int):
@@ -82,55 +87,63 @@ class Salvage:
 
     def __iter__(self) -> Iterator[Record | Gap]:
         gap = None
-        while (start := self.position) < self._stop:
-            try:
-                for record in self._member() if self._read(start, 3) == _GZIP_MAGIC else self._plain():
-                    if gap:
-                        yield gap
-                    gap = None
-                    yield record
-            except _Damage as damage:
-                if self.position == start:
-                    self.position = self._next_start(start + 1)
-                gap = (gap or Gap(start, start, str(damage)))._replace(end=self.position)
+        while self.position < self._stop:
+            for found in self._compressed() if self._read(self.position, 3) == _GZIP_MAGIC else [self._plain()]:
+                if isinstance(found, Record):
+                    yield found
+                elif gap and gap.end < found.start:
+                    yield gap
+                    gap = found
+                else:
+                    gap = (gap or found)._replace(end=found.end)
         if gap:
             yield gap
 
-    def _plain(self) -> Iterator[Record]:
-        stream = _Stream(self._chunks(self.position))
-        fields, head, length = _read_fields(stream)
-        end = self.position + head + length + len(BLANK_LINE)
-        # Looking ahead keeps a false length from filling the memory.
-        if self._read(end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
-            raise _Damage("truncated" if end > self._size else "length")
-        yield _checked(self.position, fields, stream.peek(length, head))
-        self.position = end
-
-    def _member(self) -> Iterator[Record]:
-        """A member's sound records. Its last, usually the only one, waits for the member's own checksum."""
-        start, first_damage = self.position, None
-        stream = _Stream(self._inflated(start))
+    def _plain(self) -> Record | Gap:
+        stream = _Stream(start := self.position, self._chunks(start))
+        try:
+            fields, head, length = _read_fields(stream)
+            end = start + head + length + len(BLANK_LINE)
+            # Looking ahead keeps a false length from filling the memory.
+            if self._read(end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
+                raise _Damage("truncated" if end > self._size else "length")
+            self.position = end
+            return _checked(start, fields, stream.peek(length, head))
+        except _Damage as damage:
+            self.position = self._next_start(start + 1)
+            return Gap(start, self.position, str(damage))
+
+    def _compressed(self) -> Iterator[Record | Gap]:
+        """What the next member holds, and those that its records run on into."""
+        stream = _Stream(start := self.position, self._taken(start), self._sequel)
+        # Until a gap is closed, its ``end`` is the start of the last member with damage.
+        gap, needs_proof, sound_bytes = None, False, 0
         while stream.peek(1):
             try:
-                fields, head, length = _read_fields(stream)
-                if not stream.peek(len(BLANK_LINE) + 1, head + length).startswith(BLANK_LINE):
-                    raise _Damage("length")
-                record = _checked(start, fields, stream.peek(length, head))
-            except _BrokenMember:
-                raise
+                record = _next_record(stream, needs_proof)
             except _Damage as damage:
-                if self.position == start:
-                    deque(self._inflated(start), maxlen=0)
-                first_damage = first_damage or str(damage)
+                if gap is None:
+                    gap = Gap(stream.member, stream.member, str(damage))
+                    needs_proof = self.position == start and not self._is_intact(start)
                 stream.skip_to_version_line()
-            else:
-                stream.skip(head + length + len(BLANK_LINE))
-                yield record
-        if first_damage:
-            raise _Damage(first_damage)
-
-    def _inflated(self, start: int) -> Iterator[bytes]:
-        """The content of a member. Only if it is intact does ``position`` move behind it."""
+                gap = gap._replace(end=stream.member)
+                continue
+            if gap and record.start > gap.end:
+                yield gap._replace(end=record.start)
+                gap = None
+            sound_bytes = stream.passed
+            yield record
+        if stream.broken:
+            # Deflate may store records as they are, and those already read must not be found again.
+            self.position = self._next_start(max(start + 1, self._input_for(start, sound_bytes) - _READ_AHEAD))
+            gap = Gap(start, start, stream.broken)
+        if gap:
+            yield gap._replace(end=self.position)
+
+    def _inflated(self, start: int) -> Generator[bytes, None, int]:
+        """The content of a member. Returns its end if it is intact, and else raises."""
+        if not self._name_ends(start):
+            raise _BrokenMember("gzip")
         inflater, end = zlib.decompressobj(_GZIP_WINDOW), start
         for chunk in self._chunks(start):
             try:
@@ -139,10 +152,42 @@ class Salvage:
                 raise _BrokenMember("gzip") from None
             end += len(chunk) - len(inflater.unused_data)
             if inflater.eof:
-                self.position = end
-                return
+                return end
         raise _BrokenMember("truncated")
 
+    def _taken(self, start: int) -> Iterator[bytes]:
+        self.position = yield from self._inflated(start)
+
+    def _sequel(self) -> tuple[int, Iterator[bytes]] | None:
+        """The start and content of the next member, unless it is broken or begins a record of its own."""
+        start = self.position
+        if self._is_intact(start) and not _Stream(start, self._inflated(start)).at_version_line():
+            return start, self._taken(start)
+        return None
+
+    def _is_intact(self, start: int) -> bool:
+        try:
+            deque(self._inflated(start), maxlen=0)
+        except _BrokenMember:
+            return False
+        return True
+
+    def _name_ends(self, start: int) -> bool:
+        """Whether a member's name or comment, if it has one, soon ends. zlib would look to the end of the file."""
+        header = self._read(start, 12)
+        if len(header) < 12 or not header[3] & _HAS_NAME_OR_COMMENT:
+            return True
+        extra = 2 + int.from_bytes(header[10:], "little") if header[3] & _HAS_EXTRA else 0
+        return b"\0" in self._read(start + 10 + extra, _CHUNK_BYTES)
+
+    def _input_for(self, start: int, size: int) -> int:
+        """How far the file is read for the first ``size`` bytes of a member, which it has given before."""
+        inflater, chunks = zlib.decompressobj(_GZIP_WINDOW), self._chunks(start)
+        while size:
+            size -= len(inflater.decompress(chunk := next(chunks), size))
+            start += len(chunk) - len(inflater.unconsumed_tail)
+        return start
+
     def _next_start(self, offset: int) -> int:
         for first in range(offset, self._stop, _CHUNK_BYTES):
             if found := _RECORD_START.search(self._read(first, _CHUNK_BYTES + _LONGEST_START)):
@@ -161,37 +206,84 @@ class Salvage:
 
 
 class _Stream:
-    """Bytes that arrive in chunks."""
+    """The content of the ``member`` at some offset, arriving in chunks, and of each ``sequel`` that is asked for.
 
-    def __init__(self, chunks: Iterator[bytes]):
-        self._chunks, self._buffer = chunks, bytearray()
+    A member that fails a check just ends, and ``broken`` then names that check.
+    """
+
+    def __init__(
+        self,
+        member: int,
+        chunks: Iterator[bytes],
+        sequel: Callable[[], tuple[int, Iterator[bytes]] | None] = lambda: None,
+    ):
+        self.member, self.passed, self.broken = member, 0, None
+        self._chunks, self._sequel, self._buffer = chunks, sequel, bytearray()
+        # Where in the content each later member begins, and where in the file.
+        self._borders: deque[tuple[int, int]] = deque()
 
     def peek(self, size: int, after: int = 0) -> bytes:
-        """``size`` bytes ``after`` the next few, or as many as there are."""
-        while len(self._buffer) < after + size and (chunk := next(self._chunks, None)) is not None:
-            self._buffer += chunk
+        """``size`` bytes ``after`` the next few, or as many as the members so far have."""
+        try:
+            while len(self._buffer) < after + size and (chunk := next(self._chunks, None)) is not None:
+                self._buffer += chunk
+        except _BrokenMember as damage:
+            self.broken = str(damage)
         return bytes(memoryview(self._buffer)[after : after + size])
 
+    def reach(self, size: int) -> bool:
+        """Take on sequels until ``size`` bytes lie ahead, and tell whether they do."""
+        while not self.peek(1, size - 1):
+            if self.broken or (sequel := self._sequel()) is None:
+                return False
+            member, self._chunks = sequel
+            self._borders.append((self.passed + len(self._buffer), member))
+        return True
+
     def skip(self, size: int) -> None:
         """Pass over bytes that were peeked at."""
         del self._buffer[:size]
+        self.passed += size
+        while self._borders and self._borders[0][0] <= self.passed:
+            _, self.member = self._borders.popleft()
+
+    def at_version_line(self) -> bool:
+        """Whether a version line comes next."""
+        self.reach(_LONGEST_START)
+        return bool(_VERSION_LINE.match(self._buffer))
 
     def skip_to_version_line(self) -> None:
         """Pass over the next byte and all before the version line after it, if there is one."""
-        while (ahead := self.peek(_CHUNK_BYTES + _LONGEST_START)) and not (found := _VERSION_LINE.search(ahead, 1)):
-            self.skip(_CHUNK_BYTES)
-        self.skip(found.start() if ahead else 0)
+        window = _CHUNK_BYTES + _LONGEST_START
+        while not (found := _VERSION_LINE.search(ahead := self.peek(window), 1)):
+            if len(ahead) == window:
+                self.skip(_CHUNK_BYTES)
+            elif not self.reach(len(ahead) + 1):
+                break
+        self.skip(found.start() if found else len(ahead))
+
+
+def _next_record(stream: _Stream, needs_proof: bool) -> Record:
+    """Take a record from compressed bytes. A member's last, usually the only one, waits for the member's checksum."""
+    fields, head, length = _read_fields(stream)
+    stream.reach(head + length + len(BLANK_LINE))
+    ending = stream.peek(len(BLANK_LINE) + 1, head + length)
+    if not ending.startswith(BLANK_LINE) or (stream.broken and ending == BLANK_LINE):
+        raise _Damage("length")
+    record = _checked(stream.member, fields, stream.peek(length, head), needs_proof)
+    stream.skip(head + length + len(BLANK_LINE))
+    return record
 
 
 def _read_fields(stream: _Stream) -> tuple[dict[str, str], int, int]:
     """The header that comes next, its size and the length of its block."""
-    if not _VERSION_LINE.match(stream.peek(_LONGEST_START)):
+    if not stream.at_version_line():
         raise _Damage("no_record")
     wanted = 1 << 10
     while (end := (ahead := stream.peek(wanted)).find(BLANK_LINE)) < 0:
-        if len(ahead) < wanted or _NEVER_IN_HEADER.search(ahead):
+        if _NEVER_IN_HEADER.search(ahead) or not stream.reach(len(ahead) + 1):
             raise _Damage("header")
-        wanted *= 4
+        wanted = max(wanted, 4 * len(ahead))
     fields, lines = {}, ahead[: end + len(BLANK_LINE)].decode(errors="replace").partition("\n")[2]
     for line in _FOLD.sub(" ", lines).split("\r\n")[:-2]:
         name, _, value = line.partition(":")
@@ -208,20 +300,23 @@ def _read_fields(stream: _Stream) -> tuple[dict[str, str], int, int]:
     return fields, end + len(BLANK_LINE), int(fields["content-length"])
 
 
-def _checked(start: int, fields: dict[str, str], block: bytes) -> Record:
+def _checked(start: int, fields: dict[str, str], block: bytes, needs_proof: bool = False) -> Record:
     is_http = fields.get("content-type", "").startswith("application/http")
     http_head, _, payload = block.partition(BLANK_LINE) if is_http else (b"", b"", block)
+    holds = None
     if "warc-block-digest" in fields:
-        _verify(fields["warc-block-digest"], block)
+        holds = _digest_holds(fields["warc-block-digest"], block)
     elif fields["warc-type"] != "revisit" and "warc-truncated" not in fields and b"chunked" not in http_head.lower():
-        _verify(fields.get("warc-payload-digest", ""), payload)
+        holds = _digest_holds(fields.get("warc-payload-digest", ""), payload)
+    if holds is False or (needs_proof and not holds):
+        raise _Damage("digest")
     return Record(start, fields, http_head, payload)
 
 
-def _verify(stated: str, data: bytes) -> None:
+def _digest_holds(stated: str, data: bytes) -> bool | None:
     """Check a digest in hexadecimal or base 32. One by an unknown algorithm proves nothing either way."""
     algorithm, _, value = stated.lower().partition(":")
-    if (algorithm := algorithm.replace("-", "")) in _DIGESTS:
-        digest = hashlib.new(algorithm, data).digest()
-        if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-            raise _Damage("digest")
+    if (algorithm := algorithm.replace("-", "")) not in _DIGESTS:
+        return None
+    digest = hashlib.new(algorithm, data).digest()
+    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

@@ -146,7 +146,7 @@ def page_archives(spark: SparkSession, sf_dir: str, output_dir: str | None = Non
     pages, folder = read_table(spark, sf_dir, "pages"), f"{output_folder(spark, output_dir)}/archives"
     digests = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
     findings = salvage_archives(write_archives(pages, folder)).withColumns(digests)
-    findings = stash(findings.drop("payload", "http_head", "url", "date"))
+    findings = stash(findings.drop("payload", "http_head", "url", "date", "stated_digest"))
     quarantine_gaps(findings, f"{folder}/quarantine")
     records = sound_records(findings).withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
     return resolve_revisits(records, *digests).select("page_id", *digests, "record_type", "refers_to")

@@ -41,6 +41,7 @@ _FIELDS = {
     "url": "warc-target-uri",
     "date": "warc-date",
     "refers_to_id": "warc-refers-to",
+    "stated_digest": "warc-payload-digest",
 }
 _FINDINGS = pa.schema(
     {"archive": pa.string(), "start": pa.int64(), "end": pa.int64(), "fault": pa.string()}
@@ -109,12 +110,15 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def salvage_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every sound record of ``archives`` (``archive, size``), and every gap between them, as one row each.
 
-    A record has its ``archive, start``, the header's ``record_id, record_type, page_id, url, date, refers_to_id``, an
-    ``http_head`` and a ``payload``. A gap has ``archive, start, end`` and a ``fault``: ``no_record``, ``gzip``,
-    ``header``, ``length``, ``digest`` or ``truncated``. Damage never stops the job, and costs only the records that it
-    touches. An archive that is shorter than its listed size, or missing, ends in a gap. A record of 2 GB or more fits
-    in no row, and is logged as a gap too. Where one intact gzip member holds sound and damaged records, the sound ones
-    are returned and the gap spans the member.
+    A record has its ``archive, start``, the header's ``record_id, record_type, page_id, url, date, refers_to_id`` and
+    ``stated_digest``, an ``http_head`` and a ``payload``. A gap has ``archive, start, end`` and a ``fault``:
+    ``no_record``, ``gzip``, ``header``, ``length``, ``digest`` or ``truncated``. Damage never stops the job, and costs
+    only the records that it touches. An archive that is shorter than its listed size, or missing, ends in a gap. A
+    record of 2 GB or more fits in no row, and is logged as a gap too.
+
+    Archives may be plain, or compressed by record, in blocks of any size or whole. In the last two, a gap spans the
+    gzip members that hold the damage, although their sound records are returned. Where the compression itself fails,
+    the rest of that member is lost. One task streams through members that end inside records.
 
     Tasks share an archive of over ``split_bytes``. A first pass then finds where the records that cross their borders
     end, so that an archive inside a payload is not mistaken for records. A task holds one batch of records at a time.
@@ -159,6 +163,26 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def relink_revisits(records: DataFrame) -> DataFrame:
+    """Let each revisit whose response is lost, or not named, refer to another response with its ``stated_digest``.
+
+    Many crawlers name only the payload. Of several such responses the least record id is taken; without any, the
+    revisit stays as it is. Only ids and digests are shuffled to find them. ``records`` should be stored.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    revisits, responses = records.where(is_revisit), records.where(F.col("record_type") == "response")
+    reference = F.struct("refers_to_id", "stated_digest")
+    wanted = revisits.select("refers_to_id", "stated_digest").distinct()
+    named = responses.select(F.col("record_id").alias("refers_to_id"))
+    lost = wanted.where(F.col("refers_to_id").isNotNull()).join(named, "refers_to_id", "left_anti")
+    orphans = lost.unionByName(wanted.where(F.col("refers_to_id").isNull()))
+    substitutes = responses.groupBy("stated_digest").agg(F.min("record_id").alias("_substitute"))
+    links = stash(orphans.join(substitutes, "stated_digest").select(reference.alias("_reference"), "_substitute"))
+    linked = salted_lookup(revisits.withColumn("_reference", reference), links, "_reference", ["record_id"], "left")
+    relinked = linked.withColumn("refers_to_id", F.coalesce("_substitute", "refers_to_id"))
+    return records.where(~is_revisit).unionByName(relinked.drop("_reference", "_substitute"))
+
+
 def archived_pages(records: DataFrame, max_expanded_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
     """``page_id, url, date, status, media_type, html, fault`` for each response and revisit of the stored ``records``.
 
@@ -167,7 +191,7 @@ def archived_pages(records: DataFrame, max_expanded_bytes: int = MAX_EXPANDED_BY
     row, an empty payload gives an empty html, and other columns are ignored.
 
     No text is cut. Where there is none, ``html`` is null and ``fault`` says why: ``not_text``, a broken or unknown
-    ``coding``, ``too_large`` if it expands beyond ``max_expanded_bytes``, or ``lost`` with a revisit's response.
+    ``coding``, ``too_large`` if it expands beyond ``max_expanded_bytes``, or ``lost`` if no response has its payload.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +200,8 @@ def archived_pages(records: DataFrame, max_expanded_bytes: int = MAX_EXPANDED_BY
         return _batched(pages, _PAGES, "html", "payload")
 
     captures = records.select("archive", "start", *_FIELDS, "http_head", "payload")
-    whole = resolve_revisits(captures.where(F.col("record_type").isin("response", "revisit")), "http_head", "payload")
+    captures = relink_revisits(captures.where(F.col("record_type").isin("response", "revisit")))
+    whole = resolve_revisits(captures, "http_head", "payload")
     named = whole.select(F.coalesce("page_id", "record_id").alias("page_id"), "url", "date", "http_head", "payload")
     return named.mapInArrow(decode, from_arrow_schema(_PAGES))
 

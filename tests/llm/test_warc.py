@@ -110,6 +110,79 @@ def test_an_archive_that_was_compressed_whole_after_its_damage_gives_the_same_re
     assert [gap[:2] for gap in gaps] == [(0, len(member))] * (len(sound) < len(damages))
 
 
+def in_members(data, size, level=6):
+    return [gzip.compress(data[first : first + size], level) for first in range(0, len(data), size)]
+
+
+@pytest.mark.parametrize("size", [3, 64, 700, 9000])
+def test_records_run_on_through_the_members_of_an_archive_compressed_in_blocks(size):
+    payloads = [prose(number, 5000 if number == 4 else 60).encode() for number in range(20)]
+    pieces = [record(number, None, payload) for number, payload in enumerate(payloads)]
+    members = [*in_members(b"".join(pieces), size), gzip.compress(b"")]
+    offsets, starts = list(accumulate(map(len, members), initial=0)), accumulate(map(len, pieces), initial=0)
+    records, gaps = salvaged(b"".join(members))
+    expected = [(offsets[start // size], payload) for start, payload in zip(starts, payloads)]
+    assert ([(found.start, found.payload) for found in records], gaps) == (expected, [])
+
+
+@given(st.integers(20, 3000), st.booleans(), st.randoms(use_true_random=True))
+@settings(deadline=None, max_examples=200)
+def test_damage_to_one_block_costs_only_the_records_in_it(size, after_compression, draw):
+    pieces = [record(number, None) for number in range(30)]
+    content, starts = bytearray(b"".join(pieces)), list(accumulate(map(len, pieces), initial=0))
+    place = starts[draw.randint(1, 30)] - 20
+    content[place] ^= 0xFF * (not after_compression)
+    members = in_members(bytes(content), size)
+    if after_compression:
+        members[place // size] = bytes(len(members[place // size]))
+    low, high = (place // size * size, (place // size + 1) * size) if after_compression else (place, place + 1)
+    lost = [number for number in range(30) if starts[number] < high and starts[number + 1] > low]
+    records, [gap] = salvaged(b"".join(members))
+    assert [found.payload for found in records] == [prose(n, 60).encode() for n in range(30) if n not in lost]
+    offsets = list(accumulate(map(len, members), initial=0))
+    assert gap.start == offsets[starts[lost[0]] // size] and gap.end >= offsets[place // size + 1]
+    assert len({found.start for found in records if gap.start < found.start < gap.end}) <= 1
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("junk", [b"", b"junk"])
+def test_a_whole_archive_that_was_cut_off_gives_each_earlier_record_once(level, junk):
+    content = junk + b"".join(record(number, None) for number in range(50))
+    cut = gzip.compress(content, level)[:-3000]
+    complete = zlib.decompressobj(31).decompress(cut).count(b"\r\n\r\nW")
+    records, gaps = salvaged(cut)
+    assert [found.payload for found in records] == [prose(number, 60).encode() for number in range(complete)]
+    assert complete > 20 and gaps == [(0, len(cut), "truncated")]
+
+
+def test_behind_damage_a_broken_member_gives_only_records_that_prove_themselves():
+    unproven = record(1, None).replace(b"WARC-Block-Digest", b"Note")
+    member = gzip.compress(b"junk" + unproven + record(2, None) + record(3, None))
+    for data, numbers in ((member, [1, 2, 3]), (member[:-30], [2])):
+        assert [found.payload for found in salvaged(data)[0]] == [prose(number, 60).encode() for number in numbers]
+
+
+def test_a_record_that_was_cut_short_does_not_swallow_the_members_after_it():
+    cut = gzip.compress(record(0, None)[:-50])
+    records, gaps = salvaged(cut + record(1, 1))
+    assert ([found.start for found in records], gaps) == ([len(cut)], [(0, len(cut), "length")])
+
+
+def test_members_may_have_names_but_endless_ones_are_given_up_at_once():
+    member = record(1, 1)
+    named = member[:3] + b"\x0c" + member[4:10] + b"\x02\x00ab" + b"crawl.warc\0" + member[10:]
+    false_starts = b"\x1f\x8b\x08\x08" * 100_000 + b"x" * 9000
+    records, gaps = salvaged(false_starts + named)
+    assert ([found.start for found in records], gaps) == ([len(false_starts)], [(0, len(false_starts), "gzip")])
+
+
+def test_tasks_that_share_an_archive_of_blocks_read_every_record_once(spark, tmp_path):
+    parts = (b"".join(record(number, None) for number in range(first, first + 10)) for first in range(0, 40, 10))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(member for part in parts for member in in_members(part, 500)))
+    findings = salvage_archives(list_archives(spark, str(tmp_path)), split_bytes=900)
+    assert tuples(findings.select("payload", "fault")) == sorted((prose(n, 60).encode(), None) for n in range(40))
+
+
 def test_archives_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     foreign = (
@@ -212,6 +285,21 @@ def test_any_bytes_give_a_text_or_a_fault(coding, charset, data):
     assert (body.html is None) == bool(body.fault) and pa.scalar(body.html, pa.string()).as_py() == body.html
 
 
+def test_revisits_find_their_payload_by_its_digest_if_their_response_is_lost_or_not_named(spark, tmp_path):
+    def capture(name, kind, body, refers_to=None):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": name, "WARC-Date": "2020", "WARC-Refers-To": refers_to}
+        fields["WARC-Payload-Digest"] = body and f"sha1:{hashlib.sha1(body).hexdigest()}"
+        return encode_record(fields, body if kind == "response" else b"", 1)
+
+    responses = [capture("a", "response", b"one"), capture("b", "response", b"one"), capture("c", "response", b"two")]
+    revisits = {"d": (b"one", None), "e": (b"two", "gone"), "f": (None, "c"), "g": (b"six", "gone"), "h": (None, None)}
+    pieces = [*responses, *(capture(name, "revisit", *named) for name, named in revisits.items())]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(pieces))
+    pages = archived_pages(sound_records(stash(salvage_archives(list_archives(spark, str(tmp_path))))))
+    expected = zip("abcdefgh", ["one", "one", "two", "one", "two", "two", "lost", "lost"])
+    assert tuples(pages.select("page_id", F.coalesce("html", "fault"))) == list(expected)
+
+
 def test_archived_pages_lead_to_their_articles(spark, tmp_path):
     article = prose("article", 50)
     rows = [(1, "http://example.org/1", f"<p>{article}"), (2, "http://example.org/2", f"<p>{article}"), (3, None, None)]
