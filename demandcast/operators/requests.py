@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.text import csv_fields, csv_records, csv_unquote, parse_code
 from demandcast.operators.ordering import with_position
 from demandcast.operators.skew import salted_lookup
+from demandcast.sources.csv_records import PLACE, split_contents
 from demandcast.sources.sizes import is_small
+from demandcast.sources.workspace import checkpoint
 
 # Spark gathers the rows of a limit in one task, which is the quickest way while they are this few.
 MAX_ENTRIES_IN_ONE_TASK = 100_000
+# About the most of an uploaded file that is parsed at once.
+SPLIT_CHARS = 4 << 20
 
 
 def requested_keys(entries: DataFrame) -> DataFrame:
@@ -71,23 +75,24 @@ def batch_requests(entries: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
-def uploaded_entries(files: DataFrame, heading: str) -> DataFrame:
+def uploaded_entries(files: DataFrame, heading: str, split_chars: int = SPLIT_CHARS) -> DataFrame:
     """Split whole CSV files, held in the column ``content``, into validated entries.
 
     Gives ``file_id, file_name, entry_no, key, status, raw_text``. Records after the header count from 1,
     and their field under the first ``heading`` is ``ok``, ``blank`` or ``invalid``. A file without that
     heading gives a single entry 0 with status ``no_sku_column`` and its whole text.
+
+    Several tasks parse a file of over ``split_chars``, with the same result. Only one that lacks the heading, or ends
+    inside quotes, is left to a single task.
     """
-    records, column = F.col("records"), F.col("column")
-    header = F.transform(csv_fields(F.get(records, 0)), csv_unquote)
-    located = files.withColumn("records", csv_records(F.col("content"))).withColumn(
-        "column", F.coalesce(F.array_position(header, heading), F.lit(0)).cast("int") - 1
-    )
-    texts = F.when(column >= 0, F.slice(records, 2, F.size(records))).otherwise(F.array("content"))
-    entries = located.select("file_id", "file_name", "column", F.posexplode(texts).alias("place", "raw_text"))
-    # One very long file would otherwise keep all of its entries in the task that split it.
-    spread = entries.hint("rebalance")
-    fields = spread.withColumn("field", F.when(column >= 0, F.get(csv_fields(F.col("raw_text")), column)))
+    is_long, column = (F.length("content") > split_chars).eqNullSafe(True), F.col("column")
+    if (long := files.where(is_long)).isEmpty():
+        entries = _whole_file_entries(files, heading)
+    else:
+        shared, done = _split_file_entries(long, heading, split_chars)
+        others = files.where(~is_long).unionByName(long.join(done, "file_id", "left_anti"))
+        entries = _whole_file_entries(others, heading).unionByName(shared)
+    fields = entries.withColumn("field", F.when(column >= 0, F.get(csv_fields(F.col("raw_text")), column)))
     values = fields.withColumn("field", csv_unquote(F.col("field"))).withColumn("key", parse_code(F.col("field")))
     status = (
         F.when(column < 0, "no_sku_column")
@@ -97,3 +102,32 @@ def uploaded_entries(files: DataFrame, heading: str) -> DataFrame:
     )
     entry_no = F.when(column < 0, 0).otherwise(F.col("place") + 1)
     return values.select("file_id", "file_name", entry_no.alias("entry_no"), "key", status.alias("status"), "raw_text")
+
+
+def _place_of(heading: str, header: Column) -> Column:
+    """The first column of a header record with that heading, counted from 0; -1 if it has none."""
+    return F.coalesce(F.array_position(F.transform(csv_fields(header), csv_unquote), heading), F.lit(0)).cast("int") - 1
+
+
+def _whole_file_entries(files: DataFrame, heading: str) -> DataFrame:
+    """``file_id, file_name``, the heading's ``column``, and the ``place, raw_text`` of each record below it."""
+    records = F.col("records")
+    split = files.withColumn("records", csv_records(F.col("content")))
+    located = split.withColumn("column", _place_of(heading, F.get(records, 0)))
+    texts = F.when(F.col("column") >= 0, F.slice(records, 2, F.size(records))).otherwise(F.array("content"))
+    entries = located.select("file_id", "file_name", "column", F.posexplode(texts).alias("place", "raw_text"))
+    # A long file would otherwise keep all of its entries in the task that split it.
+    return entries.hint("rebalance")
+
+
+def _split_file_entries(files: DataFrame, heading: str, split_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`_whole_file_entries` for the files that tasks can share, and the ``file_id`` of these."""
+    records = split_contents(files.select(F.col("file_id").alias("file"), "content"), split_chars)
+    numbered = with_position(records, PLACE, "position").select(F.col("file").alias("file_id"), "position", "record")
+    column = _place_of(heading, F.min_by("record", "position")).alias("column")
+    headers = numbered.groupBy("file_id").agg(F.min("position").alias("first"), column).where(F.col("column") >= 0)
+    headers = checkpoint(headers.join(files.select("file_id", "file_name"), "file_id"))
+    place = (F.col("position") - F.col("first") - 1).cast("int")
+    below = salted_lookup(numbered, headers, "file_id", ["position"]).where(place >= 0)
+    entries = below.select("file_id", "file_name", "column", place.alias("place"), F.col("record").alias("raw_text"))
+    return entries, headers.select("file_id")

@@ -30,12 +30,31 @@ def read_records(
     """
     place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     lines = spark.read.text(paths, lineSep=line_end).select(*place, "value").toDF(*PLACE, "record")
-    records = checkpoint(_joined(_with_record_numbers(lines))) if multiline else lines
+    if not multiline:
+        return _without_line_ends(lines)
+    is_closed = F.assert_true(~F.col("ends_open"), F.concat("file", F.lit(" ends inside a quoted value")))
+    return _without_line_ends(checkpoint(_joined(_with_record_numbers(lines).where(is_closed.isNull()))))
+
+
+def split_contents(files: DataFrame, split_chars: int) -> DataFrame:
+    """The like of :func:`read_records` for rows ``file, content``. A file that ends inside quotes gives no record.
+
+    The task that holds a file only cuts it at line ends, into splits of about ``split_chars``. Others parse these.
+    """
+    # With a carriage return, the last line ends like any other.
+    body = F.concat(F.regexp_replace("content", r"\A\uFEFF", ""), F.lit("\r"))
+    texts = F.regexp_extract_all(body, F.lit(rf"(?s)(.{{0,{split_chars}}}+[^\n]*+)\n?"), 1)
+    splits = files.select("file", F.posexplode(texts).alias("split", "text")).repartition("file", "split")
+    lines = splits.select("file", "split", F.posexplode(F.split("text", "\n")).alias("line", "record"))
+    return _without_line_ends(checkpoint(_joined(_with_record_numbers(lines).where(~F.col("ends_open")))))
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where(F.col("record") != "")
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``record_no``, which counts within a file, and whether the line ``is_whole`` record."""
+    """Add ``record_no`` within the file, whether the line ``is_whole`` record, and whether the file ``ends_open``."""
     line = F.col("record")
     from_outside = line.contains('"') & line.rlike(_LEAVES_QUOTE_OPEN)
     from_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN)
@@ -47,11 +66,11 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
     scanned = scanned.withColumns({"ended": ended, "was_open": was_open})
 
     splits = scanned.groupBy("file", "split").agg(*(F.max_by(name, "line").alias(name) for name in ("open", "ended")))
-    left_open = F.col("open")[0] & F.lead("split").over(in_file).isNull()
-    entry = F.when(left_open, F.raise_error(F.concat("file", F.lit(" ends inside a quoted value"))))
-    entered = _scanned(splits, in_file).withColumn("entry", entry.otherwise(F.lag(F.col("open")[0]).over(in_file)))
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    states = {"entry": F.lag(F.col("open")[0]).over(in_file), "ends_open": F.last(F.col("open")[0]).over(whole_file)}
+    entered = _scanned(splits, in_file).withColumns(states)
     earlier = (F.sum(_actual("ended")).over(in_file) - _actual("ended")).alias("earlier")
-    resolved = scanned.join(entered.select("file", "split", "entry", earlier), ["file", "split"])
+    resolved = scanned.join(entered.select("file", "split", "entry", "ends_open", earlier), ["file", "split"])
     record_no = F.col("earlier") + _actual("ended") + _actual("open").cast("int")
     return resolved.withColumns({"record_no": record_no, "is_whole": ~_actual("was_open") & ~_actual("open")})
 

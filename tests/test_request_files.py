@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from demandcast import Level, SchemaError
 from demandcast.operators.requests import uploaded_entries
 from demandcast.plans import inputs
-from demandcast.sources.csv_records import read_records
+from demandcast.sources.csv_records import read_records, split_contents
 from demandcast.sources.report_files import read_requests, write_backlog
 from tests.support import frame, tuples
 
@@ -75,6 +75,24 @@ def test_very_long_fields_and_records_are_read_whole(spark):
     assert entries_of(spark, [content]) == [(0, entry_no, entry_no, "ok") for entry_no in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("split_chars", [1, 25])
+def test_splitting_uploads_among_tasks_changes_no_entry_even_of_broken_files(spark, split_chars):
+    draw = random.Random(8)
+    noise = ("SKU" + "".join(draw.choices(',""\r\n\n1é', k=draw.randrange(40))) for _ in range(500))
+    contents = [None, "", "\n" * 40, "SKU\n1\r", *noise, *(random_file(draw) for _ in range(500))]
+    files = frame(spark, [(file_id, "list.csv", content) for file_id, content in enumerate(contents)], FILES)
+    assert tuples(uploaded_entries(files, "SKU", split_chars)) == tuples(uploaded_entries(files, "SKU"))
+
+
+def test_one_long_upload_is_parsed_in_many_splits(spark):
+    content = "Note,SKU\r\n" + "".join(f'"a\n{sku},""b""\r\n",{sku}\r\n' for sku in range(5000))
+    files = frame(spark, [(7, None, content)], FILES)
+    found = uploaded_entries(files, "SKU", split_chars=2000).select("file_id", "entry_no", "key", "status")
+    assert tuples(found) == plain_entries(7, content)
+    per_split = split_contents(files.withColumnRenamed("file_id", "file"), 2000).groupBy("split").count()
+    assert max(count for _, count in tuples(per_split)) < 120
+
+
 def test_accepted_entries_form_a_request_table_and_the_rest_is_quarantined(awkward, tmp_path):
     inputs.request_file_ingest(awkward.spark, awkward.folder, output_dir=str(tmp_path))
     read = awkward.spark.read.parquet
