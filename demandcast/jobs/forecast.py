@@ -21,7 +21,7 @@ from demandcast.operators.reporting import append_reports, assemble_report
 from demandcast.operators.requests import first_requests, keep_requested, requested_keys, unforecast_entries
 from demandcast.operators.weekly import Route, week_digest
 from demandcast.sources import report_files
-from demandcast.sources.manifest import items_loaded_between, list_sales, sales_changes
+from demandcast.sources.manifest import items_loaded_between, list_sales, sales_changes, same_files
 from demandcast.sources.publication import Edition, Publication, row_hash
 from demandcast.sources.warehouse import Warehouse
 from demandcast.sources.workspace import checkpoint
@@ -107,6 +107,9 @@ def resume_forecast(
     Only the new rows are written. A missing or half-written report counts as empty. One that was made under other
     settings, or holds a key that is no longer due, is refused. ``config.max_entries`` counts from the top of the whole
     list, so a long list can be worked off under a rising limit.
+
+    While sales files and items stay as they were, keys that an earlier run found wanting are not totalled again. With
+    no key newly due the sales are then not read at all, neither by this run nor by the next refresh.
     """
     job = _Job(warehouse, output_dir, config, requests)
     publication, edition = job.publication, job.publication.current()
@@ -114,12 +117,18 @@ def resume_forecast(
         return run_forecast(warehouse, output_dir, config, job.entries)
     written, run_no = checkpoint(publication.report(edition).select("key")), edition.notes["run_no"] + 1
     require_still_due(written, job.due)
-    forecaster = Forecaster(_history_of(warehouse, config, unforecast_entries(job.due, written)))
-    added = job.report_rows(_forecasts(forecaster, _fit(forecaster), run_no), forecaster.history)
-    if not added.isEmpty():
-        edition, backlog = publication.publish(added, job.entries, edition, run_no=run_no)
-    elif not publication.answers(edition, job.entries):
-        edition, backlog = publication.publish(None, job.entries, edition)
+    newly_due = job.newly_due_items(edition)
+    waiting = unforecast_entries(job.due, written) if newly_due is None else newly_due
+    added, news = None, {}
+    if newly_due is None or not newly_due.isEmpty():
+        forecaster = Forecaster(_history_of(warehouse, config, waiting))
+        rows = job.report_rows(_forecasts(forecaster, _fit(forecaster), run_no), forecaster.history)
+        if not rows.isEmpty():
+            added, news = rows, {"run_no": run_no}
+        if newly_due is not None:
+            news |= {"appended": {"items": newly_due}, "checked_run": news.get("run_no", run_no - 1)}
+    if news or not publication.answers(edition, job.entries):
+        edition, backlog = publication.publish(added, job.entries, edition, **news)
     else:
         backlog = unforecast_entries(job.entries, written)
     return ForecastRun(publication.rows(edition), backlog)
@@ -214,6 +223,17 @@ class _Job:
         tables = {} if manifest is None else {"sales": manifest, "items": self.history.items.drop("name")}
         return {"tables": tables, "checked_run": run_no, "cutoff": self._loaded_before and str(self._loaded_before)}
 
+    def newly_due_items(self, edition: Edition) -> DataFrame | None:
+        """``item_key, key`` of the due keys that no run has looked at; None if what those runs saw may have changed."""
+        notes, items = edition.notes, self.history.items.drop("name")
+        if self.manifest is None or not edition.tables or notes["cutoff"] or notes["checked_run"] < notes["run_no"]:
+            return None
+        if not same_files(self.manifest, self.publication.table(edition, "sales")):
+            return None
+        known = self.publication.table(edition, "items")
+        differing = checkpoint(_unpaired(items, known))
+        return differing if keep_requested(differing, known).isEmpty() else None
+
     def changes_since(self, edition: Edition, written: DataFrame) -> tuple[DataFrame, DataFrame | None, bool]:
         """The keys whose rows, or lack of one, may be out of date; today's manifest; and whether that is news."""
         warehouse, items = self.history.warehouse, self.history.items.drop("name")
@@ -226,17 +246,21 @@ class _Job:
 
         cutoff = edition.notes["cutoff"] and datetime.fromisoformat(edition.notes["cutoff"])
         sold = changes.items.union(items_loaded_between(warehouse, self._weeks, cutoff, self._loaded_before))
-        pairs = items.union(self.publication.table(edition, "items")).groupBy("item_key", "key").count()
         suspects = [
             KeyFilter(checkpoint(sold.distinct())).narrow(items),
-            pairs.where(F.col("count") == 1),
-            # A resumed run saw the sales of its own time, which no manifest records.
+            _unpaired(items, self.publication.table(edition, "items")),
+            # A run that resumed on other sales or items saw those of its own time, which no manifest records.
             written.where(F.col("run_no") > edition.notes["checked_run"]),
         ]
         keys = append_reports(*(rows.select("key") for rows in suspects)).distinct()
         return checkpoint(keys), changes.manifest, changes.files_differ or cutoff != self._loaded_before
 
 
+def _unpaired(items: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs ``item_key, key`` that only one of two item tables has."""
+    return items.unionByName(earlier).groupBy("item_key", "key").count().where(F.col("count") == 1).drop("count")
+
+
 def _history_of(warehouse: Warehouse, config: ForecastConfig, entries: DataFrame) -> SalesHistory:
     """The history of what may be a small part of the catalogue. Sales of other items get no further than the scan."""
     entries = checkpoint(entries)

@@ -66,6 +66,12 @@ def list_sales(warehouse: Warehouse) -> DataFrame:
     return _zoned(warehouse, files).withColumns({"days": F.lit(None).cast(_DAYS), "cells": F.lit(None).cast(_CELLS)})
 
 
+def same_files(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two manifests list the very same versions of the same files. No file is opened."""
+    versions = one.select(*_VERSION).union(other.select(*_VERSION))
+    return versions.groupBy(*_VERSION).count().where(F.col("count") == 1).isEmpty()
+
+
 def sales_changes(warehouse: Warehouse, earlier: DataFrame, weeks: Weeks) -> SalesChanges:
     """Compare the sales dated in ``weeks`` with the stored manifest ``earlier`` of the same weeks."""
     listed = list_sales(warehouse).select(*_VERSION, F.lit(True).alias("listed"))

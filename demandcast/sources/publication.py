@@ -36,9 +36,9 @@ class Edition:
     # Part files and their sizes.
     report: Mapping[str, int] = field(default_factory=dict)
     backlog: Mapping[str, int] = field(default_factory=dict)
-    # Parquet folders: those of the rows' basis, and further tables by name.
+    # Parquet folders: those of the rows' basis, and those of further tables by name.
     basis: list[str] = field(default_factory=list)
-    tables: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, list[str]] = field(default_factory=dict)
     # Whatever else the publishing job wants to find again.
     notes: Mapping[str, object] = field(default_factory=dict)
 
@@ -105,7 +105,7 @@ class Publication:
 
     def table(self, edition: Edition, name: str) -> DataFrame:
         """One of the further tables that an edition was published with."""
-        return self.spark.read.parquet(f"{self._editions}/{edition.tables[name]}")
+        return self.spark.read.parquet(*(f"{self._editions}/{folder}" for folder in edition.tables[name]))
 
     def answers(self, edition: Edition, entries: DataFrame) -> bool:
         """Whether the edition's backlog is intact, and was drawn from this very request list."""
@@ -118,20 +118,21 @@ class Publication:
         onto: Edition = Edition(),
         tables: Mapping[str, DataFrame] | None = None,
         basis: DataFrame | None = None,
+        appended: Mapping[str, DataFrame] | None = None,
         **notes: object,
     ) -> tuple[Edition, DataFrame]:
         """Publish the report of ``onto`` and the stored ``rows``, with the ``entries`` that it lacks as the backlog.
 
-        Only ``rows`` are written. The tables, basis and notes of ``onto`` carry over unless others are given. Returns
-        the new edition and its backlog.
+        Only ``rows`` are written. The tables, basis and notes of ``onto`` carry over unless others are given, and
+        its tables gain any ``appended`` rows. Returns the new edition and its backlog.
         """
         earlier = self._latest()
         draft = f"{earlier.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._editions}/{draft}"
         edition = replace(onto, number=earlier.number + 1, settings=self._settings)
-        beside = dict(tables or {})
-        if tables is not None:
-            edition = replace(edition, tables={name: f"{draft}/{name}" for name in tables})
+        kept, beside = (onto.tables, dict(appended or {})) if tables is None else ({}, dict(tables))
+        grown = {name: [*kept.get(name, []), f"{draft}/{name}"] for name in beside}
+        edition = replace(edition, tables={**kept, **grown})
         if basis is not None:
             beside["basis"] = basis.select(*self._basis)
             edition = replace(edition, basis=[f"{draft}/basis"])

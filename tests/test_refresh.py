@@ -157,6 +157,29 @@ def test_a_file_that_only_a_resumed_run_saw_leaves_no_trace(shop, tmp_path):
     assert published(tmp_path) == first
 
 
+def test_a_list_worked_off_on_unchanged_sources_leaves_nothing_to_read(shop, tmp_path, work_of):
+    def resume(limit):
+        return keys(resume_forecast(shop.warehouse(), kept, replace(DEFAULT, max_entries=limit)).report)
+
+    kept = f"{tmp_path}/kept"
+    shop.land("history.parquet", shop.history)
+    assert [resume(limit) for limit in (2, 3, None)] == [[1], [1], [1, 3, 5]]
+    assert sorted(pq.read_table(items).num_rows for items in tmp_path.glob("kept/editions/*/*/items")) == [1, 2, 3]
+    files = files_in(kept)
+    assert work_of(lambda: (resume(None), refresh_forecast(shop.warehouse(), kept))).sales_scans == 0
+    assert files_in(kept) == files
+
+
+def test_a_resumed_run_looks_again_at_a_key_that_gained_an_item(shop, tmp_path):
+    shop.land("history.parquet", [*shop.history, sale(9, 40, 5)])
+    assert keys(run_forecast(shop.warehouse(), str(tmp_path)).report) == [1, 3, 5]
+    items = [(item, item % 9, "a", 1, "b", 1, "c") for item in (*range(6), 9)]
+    shop.write("item_master", items)
+    assert keys(resume_forecast(shop.warehouse(), str(tmp_path)).report) == [0, 1, 3, 5]
+    shop.write("item_master", items[:-1])
+    assert keys(refresh_forecast(shop.warehouse(), str(tmp_path)).report) == [1, 3, 5]
+
+
 def test_without_broadcasts_only_the_changed_items_sales_are_shuffled(spark, tmp_path, set_conf, work_of):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     shop = Shop(spark, tmp_path / "shop", skus=40)
