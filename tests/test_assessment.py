@@ -7,6 +7,7 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
+from demandcast import FiscalWindow, ForecastConfig
 from demandcast.operators import charts
 from demandcast.plans import assessment, curves_sql, forecasts, inputs_sql
 from demandcast.plans.common_sql import SERIES
@@ -47,6 +48,16 @@ def test_bands_hold_about_four_fifths_of_the_selling_weeks_that_follow_any_histo
     assert sample.holds("share BETWEEN 0.7 AND 0.9", by_history, *plans)
 
 
+def test_bands_hold_as_much_in_each_half_year_of_the_whole_horizon(sample):
+    def early_coverage(spark, source):
+        config = ForecastConfig(train=FiscalWindow(201527, 201725), holdout=FiscalWindow(201726, 201851))
+        return assessment.model_band_coverage(spark, source, config)
+
+    half_years = """(SELECT sum(inside) / sum(below + inside + above) AS share, count(*) AS steps,
+        count(*) OVER () AS half_years FROM early_coverage GROUP BY (step - 1) // 26)"""
+    assert sample.holds("share BETWEEN 0.75 AND 0.85 AND steps = 26 AND half_years = 3", half_years, early_coverage)
+
+
 def test_models_meet_the_plans_that_stood_at_the_end_of_training(tables):
     expected = tables.sql(
         f"""WITH {SERIES},
