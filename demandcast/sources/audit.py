@@ -24,6 +24,8 @@ ZONE = "struct<n_rows: bigint, first_day: date, last_day: date, low: bigint, hig
 MAX_LAYOUTS = 1000
 # Where a field's metadata says why its column cannot be used.
 FAULT = "fault"
+# Stands for the layout of a sound file that no scan of its table reaches.
+_PASSED_OVER = "passed over"
 
 # Types of which Spark reads each as any later one.
 _WIDENINGS = (
@@ -43,12 +45,14 @@ def list_files(spark: SparkSession, path: str | list[str], recursive: bool = Fal
 
 
 def files_to_check(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """:func:`list_files`, and the ``.parquet`` files of no bytes, with a size and stamp of 0.
+    """:func:`list_files`, and the ``.parquet`` files below ``path`` that it passes over, with a size and stamp of 0.
 
-    A failed upload leaves such a file, and Spark's scans skip it. Empty files of other names are taken for markers.
+    Spark's scans skip a file of no bytes, such as a failed upload leaves. They also skip files beside partition folders
+    and in subfolders that name no partition. Empty files of other names are taken for markers.
     """
-    contents = _contents(spark, path, recursive)
-    names = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
+    everything = _contents(spark, path, recursive=True)
+    contents = everything if recursive else _contents(spark, path)
+    names = spark.createDataFrame(pa.table({"uri": pa.array(everything.inputFiles(), pa.string())}))
     expected = names.select(as_listed("uri")).where(F.col("file").endswith(".parquet"))
     # Spark would size the tasks by the bytes of their files, of which none is read here.
     filled = _versions(contents).coalesce(spark.sparkContext.defaultParallelism)
@@ -103,14 +107,17 @@ def audited_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema under which all files of the table at ``path`` can be read.
 
     A column that some file lacks, or holds in a clashing type, has that as the :data:`FAULT` in its metadata, so it
-    stops only the jobs that need it. An unreadable file raises :class:`SchemaError`.
+    stops only the jobs that need it. A file that is unreadable, or that scans would skip, raises :class:`SchemaError`.
     """
     if not (path_exists(spark, path) and is_folder(spark, path)):
         return parquet_schema(spark, path)
     files = files_to_check(spark, path).repartition(spark.sparkContext.defaultParallelism)
-    examples = example_files(with_layouts(files, path))
+    layout = F.nvl2("layout", F.when(F.col("size") > 0, F.col("layout")).otherwise(_PASSED_OVER), F.lit(None))
+    examples = example_files(with_layouts(files, path).withColumn("layout", layout))
     if None in examples:
         raise SchemaError(f"{examples[None]} is not a readable Parquet file")
+    if _PASSED_OVER in examples:
+        raise SchemaError(f"{examples[_PASSED_OVER]} would not be read; keep all files in one folder, or in partitions")
     by_file = {file: _by_name(parquet_schema(spark, file)) for file in sorted(examples.values())}
     names = dict.fromkeys(name for fields in by_file.values() for name in fields)
     stored = [_common_field({file: fields.get(name) for file, fields in by_file.items()}) for name in names]

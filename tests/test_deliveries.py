@@ -75,6 +75,17 @@ def test_one_broken_file_among_many_stops_a_job_before_it_writes(spark, shop, tm
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("read", "skipped"), [("a.parquet", "late/b.parquet"), ("year=1/a.parquet", "b.parquet")])
+def test_a_file_that_scans_would_pass_over_stops_a_job_before_it_writes(spark, shop, tmp_path, read, skipped):
+    folder, rows = shop
+    for name in (read, skipped, "_temporary/c.parquet"):
+        put(folder / "unit_sales.parquet" / name, rows)
+    assert spark.read.parquet(f"{folder}/unit_sales.parquet").count() == len(rows)
+    with pytest.raises(SchemaError, match=f"/{skipped} would not be read"):
+        reports.sku_forecast_report(spark, str(folder), output_dir=f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize("arrow_can_open", [True, False])
 def test_harmless_differences_between_files_change_nothing(awkward, shop, monkeypatch, arrow_can_open):
     monkeypatch.setattr(audit, "_arrow_can_open", lambda _: arrow_can_open)
