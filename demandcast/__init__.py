@@ -8,7 +8,7 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.jobs.whole_list import WholeListForecast
 from demandcast.session import build_session
 from demandcast.sources.calendar import FiscalCalendar
-from demandcast.sources.publication import Publication
+from demandcast.sources.publication import OvertakenError, Publication
 from demandcast.sources.schemas import SchemaError
 from demandcast.sources.warehouse import JdbcSource, ParquetSource, Warehouse
 
@@ -24,6 +24,7 @@ __all__ = [
     "Forecaster",
     "JdbcSource",
     "Level",
+    "OvertakenError",
     "ParquetSource",
     "Publication",
     "SalesHistory",

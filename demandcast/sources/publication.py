@@ -27,6 +27,10 @@ from demandcast.sources.sizes import collect_small
 _COMPLETE = "_SUCCESS"
 
 
+class OvertakenError(RuntimeError):
+    """Another run has published since this one read the report, and would lose its work to it."""
+
+
 @dataclass(frozen=True)
 class Edition:
     """One published state. Paths start at the folder of editions, and lead to where their files were written."""
@@ -49,7 +53,8 @@ class Edition:
 class Publication:
     """A level's CSV report and backlog. Each report row has further ``basis`` columns, which are kept beside them.
 
-    There is one writer at a time.
+    Runs should take turns. One that another has overtaken by the time its files are written raises
+    :class:`OvertakenError`, and leaves the other's pair in place. Nothing guards the moment in which parts move.
     """
 
     def __init__(
@@ -126,7 +131,7 @@ class Publication:
         Only ``rows`` are written. The tables, basis and notes of ``onto`` carry over unless others are given, and
         its tables gain any ``appended`` rows. Returns the new edition and its backlog.
         """
-        earlier = self._latest()
+        earlier = self._still_latest(onto) if onto.number else self._latest()
         draft = f"{earlier.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._editions}/{draft}"
         edition = replace(onto, number=earlier.number + 1, settings=self._settings)
@@ -153,6 +158,7 @@ class Publication:
         edition = replace(edition, backlog=self._written(f"{draft}/backlog"), notes=notes)
 
         workspace.write_text(self.spark, f"{folder}/edition.json", json.dumps(asdict(edition), indent=1))
+        self._still_latest(earlier)
         try:
             self._show(edition, earlier)
             workspace.move(self.spark, f"{folder}/edition.json", f"{self._editions}/{edition.number:06d}.json")
@@ -165,6 +171,7 @@ class Publication:
         self, edition: Edition, rows: DataFrame, entries: DataFrame, tables: Mapping[str, DataFrame], **notes: object
     ) -> tuple[Edition, DataFrame]:
         """:meth:`publish` the stored ``rows`` as the whole report, keeping the parts that hold none but these rows."""
+        self._still_latest(edition)
         files, cells = self._files("report", edition.report), row_hash(self.layout.columns).alias("cells")
         written = report_files.read_report_parts(self.spark, files, self.layout).select("key", cells, "part")
         current = rows.select("key", cells, F.lit(True).alias("holds"))
@@ -179,6 +186,11 @@ class Publication:
         editions = workspace.list_paths(self.spark, self._editions, "*.json")
         return Edition(**json.loads(workspace.read_text(self.spark, editions[-1]))) if editions else Edition()
 
+    def _still_latest(self, edition: Edition) -> Edition:
+        if (latest := self._latest()).number != edition.number:
+            raise OvertakenError(f"another run has published {self._shown['report']} meanwhile; run again")
+        return latest
+
     def _written(self, folder: str) -> dict[str, int]:
         entries = workspace.folder_entries(self.spark, f"{self._editions}/{folder}")
         return {f"{folder}/{name}": size for name, size in entries.items() if name.startswith("part-")}

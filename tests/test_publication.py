@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from demandcast import Publication, Warehouse, WholeListForecast, resume_forecast, run_forecast
+from demandcast import OvertakenError, Publication, Warehouse, WholeListForecast, resume_forecast, run_forecast
 from demandcast.config import DEFAULT
 from demandcast.plans import alternatives_sql, buying, forecasts, reports, reports_sql
 from demandcast.sources import workspace
@@ -61,6 +61,30 @@ def test_after_a_hard_stop_at_any_step_readers_find_a_matching_pair(spark, tmp_p
         list(pool.map(check, stops))
 
 
+@pytest.mark.parametrize("while_writing", [False, True])
+def test_an_overtaken_run_is_refused_and_leaves_the_other_runs_pair(spark, tmp_path, monkeypatch, while_writing):
+    def add(key, onto):
+        publication.publish(frame(spark, [(key, 1, "model", 1.5)], ddl(LAYOUT.columns)), entries(spark, 3, 2, 1), onto)
+
+    def overtake_then_write(*arguments):
+        monkeypatch.undo()
+        add(2, publication.current())
+        workspace.write_text(*arguments)
+
+    publication = Publication(spark, str(tmp_path), LAYOUT)
+    add(1, Edition())
+    seen = publication.current()
+    if while_writing:
+        monkeypatch.setattr(workspace, "write_text", overtake_then_write)
+    else:
+        add(2, seen)
+    with pytest.raises(OvertakenError):
+        add(3, seen)
+    assert shown_keys(tmp_path) == ([1, 2], [3])
+    add(3, publication.current())
+    assert shown_keys(tmp_path) == ([1, 2, 3], [])
+
+
 def test_a_resumed_run_writes_only_its_new_rows_and_follows_or_refuses_another_list(awkward, tmp_path):
     spark, warehouse, folder = awkward.spark, Warehouse(awkward.spark, awkward.folder), str(tmp_path)
     run_forecast(warehouse, folder, replace(DEFAULT, max_entries=5))
