@@ -13,6 +13,9 @@ import numpy as np
 from demandcast.llm.kernels.arrays import offsets_of, ranges, row_of
 
 _MIN_LOOKAHEAD = 4
+# Up to this many symbols, both orders share the steps of one grouping. More are grouped order by order, in less memory.
+_SYMBOLS_IN_BOTH_ORDERS = 1 << 20
+_ROOTS_AT_ONCE = 1 << 16
 
 
 class Runs(NamedTuple):
@@ -29,24 +32,31 @@ def find_runs(symbols: np.ndarray, offsets: np.ndarray, min_repeats: int, min_le
     ``min_repeats`` is 3 or more, so such a run holds its Lyndon root twice in a row. Only the first root of each such
     row is extended, which keeps all comparisons together within ``n log n``.
     """
-    count = len(symbols)
-    mirrored = np.concatenate([symbols, symbols.max(initial=0) - symbols])
-    lengths, groups = lyndon_groups(mirrored, np.concatenate([offsets, offsets[1:] + count]))
-    after = np.arange(2 * count, dtype=np.int32) + lengths
-    doubled = np.flatnonzero(groups == np.append(groups, -1)[after])
-    roots = np.setdiff1d(doubled, after[doubled], assume_unique=True)
-    period, roots = lengths[roots].astype(np.int64), roots % max(count, 1)
-
-    row = row_of(offsets, roots)
-    right = common_extension(symbols, roots, roots + period, offsets[row + 1] - roots - period)
-    left = common_extension(symbols[::-1], count - roots, count - roots - period, roots - offsets[row])
-    length = left + period + right
-    long_enough = length >= np.maximum(min_length, min_repeats * period)
+    orders = np.stack([symbols, symbols.max(initial=0) - symbols])
+    groupings = np.split(orders, 1 if len(symbols) <= _SYMBOLS_IN_BOTH_ORDERS else 2)
+    first_roots, found = np.hstack([_first_roots(together, offsets) for together in groupings]), []
+    for roots, period in np.array_split(first_roots, first_roots.shape[1] // _ROOTS_AT_ONCE + 1, axis=1):
+        row, mirrored = row_of(offsets, roots), len(symbols) - roots
+        right = common_extension(symbols, roots, roots + period, offsets[row + 1] - roots - period)
+        left = common_extension(symbols[::-1], mirrored, mirrored - period, roots - offsets[row])
+        length = left + period + right
+        long_enough = length >= np.maximum(min_length, min_repeats * period)
+        found.append(np.column_stack([roots - left, period, length])[long_enough])
     # A run that ends with its sequence is found under both orders.
-    start, period, length = np.unique(np.column_stack([roots - left, period, length])[long_enough], axis=0).T
+    start, period, length = np.unique(np.vstack(found), axis=0).T
     return Runs(start, length, period)
 
 
+def _first_roots(orders: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places and lengths of the Lyndon words that begin a row of equal ones, in each row of ``orders``."""
+    copies, count = orders.shape
+    lengths, groups = lyndon_groups(orders.ravel(), offsets_of(np.tile(np.diff(offsets), copies)))
+    after = np.arange(orders.size, dtype=np.int32) + lengths
+    is_first = groups == np.append(groups, np.int32(-1))[after]
+    is_first[after[is_first]] = False
+    return np.stack([np.flatnonzero(is_first) % max(count, 1), lengths[is_first]])
+
+
 def common_extension(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """For how many symbols, up to ``limit``, each pair of places agrees. The stretches compared double in width."""
     agreed, width = np.zeros(len(left), np.int64), 1

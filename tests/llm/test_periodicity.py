@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from demandcast.llm.kernels import lyndon
 from demandcast.llm.kernels.arrays import offsets_of
 from demandcast.llm.kernels.lyndon import find_runs, lyndon_groups
 from demandcast.llm.periodicity import collapse_runs, remove_loops, run_summaries
@@ -79,6 +82,17 @@ def test_runs_equal_those_of_trying_every_period(sequences, min_repeats, min_len
         for start, length, period in plain_runs(sequence, min_repeats, min_length)
     ]
     assert list(zip(*find_runs(symbols, offsets, min_repeats, min_length))) == expected
+    with patch.multiple(lyndon, _SYMBOLS_IN_BOTH_ORDERS=0, _ROOTS_AT_ONCE=5):
+        assert list(zip(*find_runs(symbols, offsets, min_repeats, min_length))) == expected
+
+
+def test_a_very_long_sequence_takes_under_eighty_bytes_a_symbol():
+    symbols = np.tile(np.array([0, 0, 1], np.int32), 500_000)
+    tracemalloc.start()
+    runs = find_runs(symbols, offsets_of([len(symbols)]), 4, 6)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(zip(*runs)) == [(0, len(symbols), 3)] and peak < 80 * len(symbols)
 
 
 def test_summaries_equal_a_plain_version(spark):
