@@ -19,6 +19,7 @@ from demandcast.jobs.forecaster import all_holidays
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.holidays import HolidayLookup
 from demandcast.operators.requests import keep_requested
+from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.schemas import Columns, ddl
 from demandcast.sources.warehouse import Warehouse
@@ -115,11 +116,17 @@ class PooledModel:
     def _with_effects(self, rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
         """Add ``explained``, the sum of the terms' stored effects.
 
-        The effects are files of known size, so Spark broadcasts small ones and splits skewed joins with large ones.
+        The effects are files of known size, so Spark broadcasts small ones. The rows of a large class are salted.
         """
         rows = rows.withColumn("explained", F.lit(0.0))
         for term in terms:
-            joined = rows.join(self._read(term.name, {**term.by, "effect": "double"}), list(term.by), "left")
+            effects = self._read(term.name, {**term.by, "effect": "double"})
+            if "class_code" in term.by:
+                group = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in term.by.items())).alias("group")
+                sides = rows.select("*", group), effects.select(group, "effect")
+                joined = salted_lookup(*sides, "group", ["key"], "left").drop("group")
+            else:
+                joined = rows.join(effects, list(term.by), "left")
             rows = joined.withColumn("explained", F.col("explained") + zero_if_missing(F.col("effect"))).drop("effect")
         return rows
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from demandcast import SalesHistory
+from demandcast.jobs import pooled
 from demandcast.kernels import balancing
 from demandcast.operators import requests, skew, week_factors
 from demandcast.operators.matching import match_like_products
 from demandcast.operators.ordering import with_position
 from demandcast.operators.week_factors import fit_week_factors
-from demandcast.plans import forecasts, planner, reports, series
+from demandcast.plans import alternatives, forecasts, planner, reports, series
 from demandcast.sources import sizes
 from tests.support import TRAIN, assert_same, frame, tuples
 
@@ -52,6 +54,13 @@ def test_a_salted_lookup_spreads_a_hot_value_over_all_tasks(spark, set_conf):
     assert sum(rows_per_task) == 8000 and max(rows_per_task) < 2000
 
 
+def test_salting_its_large_classes_leaves_the_pooled_model_as_it_is(awkward, monkeypatch, set_conf):
+    expected = awkward.result(alternatives.pooled_forecast)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(pooled, "salted_lookup", partial(skew.salted_lookup, rows_per_salt=2))
+    assert_same(alternatives.pooled_forecast(awkward.spark, awkward.folder).toArrow(), expected)
+
+
 @pytest.mark.parametrize("count", [0, 3, 1000])
 def test_positions_run_on_across_partitions(spark, set_conf, count):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
