@@ -15,7 +15,7 @@ from demandcast.functions.rates import net_units, units_per_store
 from demandcast.functions.store_sets import selling_stores, store_bit, store_block
 from demandcast.operators.hierarchy import stack_levels
 from demandcast.sources.calendar import FiscalCalendar, Weeks
-from demandcast.sources.sizes import can_broadcast
+from demandcast.sources.sizes import can_broadcast, spread
 
 # With no more items than this, a key's item totals are as safe in one task as its own totals.
 FEW_ITEMS_PER_KEY = 50
@@ -144,24 +144,31 @@ def week_digest() -> Column:
     return F.xxhash64("ds", "sales_rows", "stores", F.rint(F.col("units") * 2**20))
 
 
-def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level]) -> DataFrame:
+def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level], tasks: int | None = None) -> DataFrame:
     """``level, code, ds, units, stores, skus, y`` for several hierarchy levels, from one pass over the sales.
 
-    Stores cannot be added up from SKUs, since one store sells many of them. Each level is therefore
-    grouped twice from the same rows, by store block and by SKU, and counts its own stores.
+    Stores cannot be added up from SKUs, since one store sells many of them, so each level merges its own store
+    blocks. One row of each SKU's week is marked under every code that it has, and those marks can be added up.
     """
     codes = items.select("item_key", "sku", *(level.code_column for level in levels))
-    rows = stack_levels(join_items(sales, codes, sales_tallies()), levels)
-    week = ["level", "code", "ds"]
-    members = rows.groupingSets([[*week, "store_block"], [*week, "sku"]], *week, "store_block", "sku")
-    is_block = F.col("store_block").isNotNull()
-    parts = members.agg(
-        F.when(is_block, F.sum("units")).alias("units"), F.when(is_block, F.bit_or("store_mask")).alias("store_mask")
+    # Items without a SKU stay apart, or a week of them all would meet in one task.
+    lone_item, sku_week = F.when(F.col("sku").isNull(), F.col("item_key")), ["sku", "ds", "lone_item"]
+    members = spread(join_items(sales, codes, sales_tallies()).withColumn("lone_item", lone_item), tasks, *sku_week)
+
+    def is_first(level: Level) -> Column:
+        place = F.row_number().over(Window.partitionBy(*sku_week, level.code_column).orderBy("store_block"))
+        return F.col("sku").isNotNull() & (place == 1)
+
+    marks = {level: f"first_{number}" for number, level in enumerate(levels)}
+    marked = members.withColumns({name: is_first(level) for level, name in marks.items()})
+    rows, week = stack_levels(marked, levels, first=lambda level: F.col(marks[level])), ["level", "code", "ds"]
+    blocks = rows.groupBy(*week, "store_block").agg(
+        F.sum("units").alias("units"), F.bit_or("store_mask").alias("store_mask"), F.count_if("first").alias("skus")
     )
-    totals = parts.groupBy(*week).agg(
+    totals = spread(blocks, tasks, *week).groupBy(*week).agg(
         net_units(F.sum("units")).alias("units"),
         selling_stores("store_mask").alias("stores"),
-        F.count("sku").alias("skus"),
+        F.sum("skus").alias("skus"),
     )
     return totals.withColumn("y", units_per_store(F.col("units"), F.col("stores")))
 

@@ -31,7 +31,8 @@ def weekly_units_per_store(spark: SparkSession, source: Source) -> DataFrame:
 def hierarchy_weekly_series(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly units per selling store for every class and department, each counting its own stores."""
     history = SalesHistory.of_catalogue(spark, source)
-    return level_totals(history.sales(), history.warehouse.table("item_master"), [CLASS, DEPT])
+    warehouse = history.warehouse
+    return level_totals(history.sales(), warehouse.table("item_master"), [CLASS, DEPT], warehouse.sales_tasks)
 
 
 def requested_dense_series(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:

@@ -20,6 +20,7 @@ from demandcast.sources.audit import FAULT, audited_schema
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.conversions import can_convert, code_type, convert, is_whole
 from demandcast.sources.schemas import TABLES, Columns, SchemaError
+from demandcast.sources.sizes import tasks_for
 from demandcast.sources.workspace import path_exists
 
 
@@ -197,6 +198,11 @@ class Warehouse:
             rows = keep(rows)
         return rows
 
+    @cached_property
+    def sales_tasks(self) -> int | None:
+        """How many tasks should share work that grows with the sales; None if they are few or lie in a database."""
+        return tasks_for(self._read("unit_sales")) if isinstance(self.source, ParquetSource) else None
+
     def filter_sales(self, keep: Callable[[DataFrame], DataFrame]) -> Warehouse:
         """A view of this warehouse that shows only the sales rows that ``keep`` lets through."""
         view = copy.copy(self)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -69,7 +70,7 @@ def selected_plans(request):
 
 @pytest.fixture
 def work_of(spark, tmp_path_factory):
-    """Run something under its own event log, and give its shuffled rows, the most in one task, and its sales scans."""
+    """Run something under its own event log, and give what it moved, how it was shared out, and its sales scans."""
 
     def measure(action) -> SimpleNamespace:
         folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
@@ -91,6 +92,7 @@ def work_of(spark, tmp_path_factory):
         return SimpleNamespace(
             shuffled_rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             largest_task=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+            stage_widths=list(Counter(event["Stage ID"] for event in events if "Task Metrics" in event).values()),
             sales_scans=sum(map(_sales_scans, plans.values())),
         )
 
