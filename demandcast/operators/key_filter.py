@@ -3,6 +3,9 @@
 The batch's weeks and its range of codes go to the scan. Keys that are few are then broadcast. More are summed up
 in a split-block Bloom filter (Putze, Sanders and Singler, 2007), which is itself a table: a key sets one bit in each
 word of one row. That table never has more than :data:`MAX_BLOCKS` rows, whatever the batch.
+
+A broadcast is gathered in one place first, so a bulk load sends only what pays: a filter for the weeks in
+which stored rows far outnumber its keys. Its other weeks are joined by a shuffle of about the load's own size.
 """
 
 from __future__ import annotations
@@ -11,11 +14,11 @@ import operator
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.sources.sizes import collect_small, few_enough_to_broadcast
+from demandcast.sources.sizes import collect_small, few_enough_to_broadcast, task_count
 
 # About 100 MB as a hash table.
 MAX_BLOCKS = 1 << 20
@@ -23,6 +26,11 @@ MAX_BLOCKS = 1 << 20
 KEYS_PER_BLOCK = 16
 MAX_KEYS_PER_BLOCK = 64
 MAX_WEEKS = 100_000
+# More keys than this make a bulk load, which is worth a count of the stored rows in each of its weeks.
+BULK_KEYS = 100_000
+# A week of a bulk load is filtered only if it holds more rows than this for each key.
+ROWS_PER_KEY = 4
+KEYS_PER_TASK = 250_000
 
 _WORDS = 8
 
@@ -49,19 +57,20 @@ class KeyFilter:
         if self._is_exact:
             return narrowed
         # Spark would push a semi-join below the filter, and so shuffle every row.
-        return narrowed.join(self._keys.distinct(), self._keys.columns).select(*rows.columns)
+        return narrowed.join(self._distinct_keys(), self._keys.columns).select(*rows.columns)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that :meth:`keep` does not give, and at no more shuffling."""
         if self._is_exact:
             return rows.join(F.broadcast(self._keys), self._keys.columns, "left_anti").select(*rows.columns)
-        strangers = self._probed(rows).where(~(self._within_bounds() & F.col("filter_passes")).eqNullSafe(True))
-        members = self._keys.distinct().withColumn("filter_member", F.lit(True))
-        mistaken = self.narrow(rows).join(members, self._keys.columns, "left").where(F.col("filter_member").isNull())
+        probed, may_match = self._probed(rows), self._within_bounds() & F.col("filter_passes")
+        strangers, suspects = probed.where(~may_match.eqNullSafe(True)), probed.where(may_match).select(*rows.columns)
+        members = self._distinct_keys().withColumn("filter_member", F.lit(True))
+        mistaken = suspects.join(members, self._keys.columns, "left").where(F.col("filter_member").isNull())
         return strangers.select(*rows.columns).union(mistaken.select(*rows.columns))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys, and perhaps a few more. None is shuffled."""
+        """The rows that have one of the keys, and perhaps a few more for each. None is shuffled."""
         rows = rows.where(self._within_bounds())
         if self._is_exact:
             return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi").select(*rows.columns)
@@ -69,12 +78,14 @@ class KeyFilter:
 
     def _probed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the Bloom filter's answer ``filter_passes``, which is true for all that have a key."""
-        totals = accumulate(week["size"] for week in self._weeks)
-        full = [week["week"] for week, total in zip(self._weeks, totals) if total > MAX_BLOCKS * MAX_KEYS_PER_BLOCK]
-        passes_whole = self._week_column().isin(full)
+        filtered = self._weeks_to_filter(rows)
+        if not filtered:
+            return rows.withColumn("filter_passes", F.lit(True))
+        passes_whole = ~self._week_column().isin([week["week"] for week in filtered])
+        size = sum(week["size"] for week in filtered)
         # Equal numbers of different widths have different hashes.
         key = [F.col(name).cast(rows.schema[name].dataType) for name in self._keys.columns]
-        block = F.pmod(F.xxhash64(*key), F.lit(min(self.size // KEYS_PER_BLOCK + 1, MAX_BLOCKS)))
+        block = F.pmod(F.xxhash64(*key), F.lit(min(size // KEYS_PER_BLOCK + 1, MAX_BLOCKS)))
         hashed = {"filter_block": block, "filter_hash": F.xxhash64(F.lit("bits"), *key)}
         bits = {f"filter_word_{n}": F.expr(f"1L << int((filter_hash >> {6 * n}) & 63)") for n in range(_WORDS)}
 
@@ -84,9 +95,27 @@ class KeyFilter:
         all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
         return probed.withColumn("filter_passes", passes_whole | all_set)
 
+    def _weeks_to_filter(self, rows: DataFrame) -> list[Row]:
+        """The weeks whose keys are worth a place in a filter for ``rows``, from the emptiest up to as many as fit."""
+        weeks = self._weeks
+        if self._is_bulk:
+            by_week = rows.where(self._within_bounds()).groupBy(self._week).count()
+            stored = dict(collect_small(by_week, MAX_WEEKS, "weeks in a batch"))
+            weeks = [week for week in weeks if stored.get(week["week"], 0) > ROWS_PER_KEY * week["size"]]
+        totals = accumulate(week["size"] for week in weeks)
+        return [week for week, total in zip(weeks, totals) if total <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK]
+
+    def _distinct_keys(self) -> DataFrame:
+        tasks = task_count(self._keys.sparkSession, self.size / KEYS_PER_TASK)
+        return (self._keys.repartition(tasks, *self._keys.columns) if tasks else self._keys).distinct()
+
+    @property
+    def _is_bulk(self) -> bool:
+        return self._week is not None and self.size > BULK_KEYS
+
     @property
     def _is_exact(self) -> bool:
-        return few_enough_to_broadcast(self._keys.sparkSession, self.size)
+        return not self._is_bulk and few_enough_to_broadcast(self._keys.sparkSession, self.size)
 
     def _week_column(self) -> Column:
         return F.col(self._week) if self._week else F.lit("all")

@@ -89,7 +89,10 @@ def work_of(spark, tmp_path_factory):
         events = [json.loads(line) for file in folder.rglob("events_*") for line in file.read_text().splitlines()]
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         plans = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
+        broadcasts = {metric for event in events for metric in _broadcast_metrics(event.get("sparkPlanInfo"))}
+        updates = dict(update for event in events for update in event.get("accumUpdates", ()))
         return SimpleNamespace(
+            broadcast_rows=sum(updates.get(metric, 0) for metric in broadcasts),
             shuffled_rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             largest_task=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
             stage_widths=list(Counter(event["Stage ID"] for event in events if "Task Metrics" in event).values()),
@@ -104,3 +107,11 @@ def _sales_scans(node: dict) -> int:
     columns = node["metadata"]["ReadSchema"] if node["nodeName"].startswith("Scan parquet") else ""
     is_scan = "store_id" in columns or ("date_key" in columns and "item_key" in columns)
     return is_scan + sum(map(_sales_scans, below))
+
+
+def _broadcast_metrics(node: dict | None) -> list[int]:
+    if node is None:
+        return []
+    own = node["metrics"] if node["nodeName"] == "BroadcastExchange" else []
+    counters = [metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"]
+    return counters + [metric for child in node["children"] for metric in _broadcast_metrics(child)]

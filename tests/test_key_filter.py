@@ -55,3 +55,17 @@ def test_the_weeks_and_the_range_of_codes_reach_the_scan(spark, stored, tmp_path
     KeyFilter(keys).narrow(spark.read.parquet(f"{tmp_path}/table")).explain("formatted")
     [pushed] = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert "In(ds, [2016-07-10,2016-07-31])" in pushed and "LessThanOrEqual(sku,70)" in pushed
+
+
+@pytest.mark.parametrize("keys_per_task", [500, 500_000])
+@pytest.mark.parametrize("late", ["false", "hash(sku, ds) % 100 = 0"])
+def test_a_bulk_load_broadcasts_only_for_its_late_weeks(stored, monkeypatch, work_of, late, keys_per_task):
+    monkeypatch.setattr(key_filter, "BULK_KEYS", 1000)
+    monkeypatch.setattr(key_filter, "KEYS_PER_TASK", keys_per_task)
+    wanted = f"(ds >= DATE '{week(7)}' AND sku % 2 = 0) OR {late}"
+    rows = stored.union(frame(stored.sparkSession, [(None, week(9)), (2, None), (2, week(9))], "sku bigint, ds date"))
+    keys = KeyFilter(rows.where(wanted))
+    assert work_of(lambda: keys.narrow(rows).count()).broadcast_rows < 100
+    is_member = f"coalesce(({wanted}) AND sku IS NOT NULL AND ds IS NOT NULL, false)"
+    assert tuples(keys.keep(rows)) == tuples(rows.where(is_member))
+    assert tuples(keys.drop(rows)) == tuples(rows.where(f"NOT {is_member}"))
