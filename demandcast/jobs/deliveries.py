@@ -125,18 +125,24 @@ class SalesInbox:
     def _read_files(self, files: list[str]) -> DataFrame:
         stored = parquet_schema(self._spark, files[0])
         schema, conversions = Warehouse(self._spark, self.source).projection("unit_sales", self._columns, stored)
-        return self._spark.read.schema(schema).parquet(*files).select(*conversions, _load_date("_metadata.file_path"))
+        return self._spark.read.schema(schema).parquet(*files).select(*conversions, _row_load_date())
 
     def _stored(self, deliveries: list[Row]) -> DataFrame:
         """The accepted rows of some deliveries, with their ``load_date`` and ``file``."""
         parts = {f"load_date={row.load_date}" for row in deliveries} & folder_entries(self._spark, self._path).keys()
         rows = self._spark.read.schema(ddl(self._columns)).parquet(*(f"{self._path}/{part}" for part in parts))
-        return rows.select("*", _load_date("_metadata.file_path"), file_name("_metadata.file_path").alias("file"))
+        return rows.select("*", _row_load_date(), file_name("_metadata.file_path").alias("file"))
 
 
 def _load_date(path: str) -> Column:
     return F.regexp_extract(path, _DELIVERY_FOLDER, 1).try_cast("date").alias("load_date")
 
 
+def _row_load_date() -> Column:
+    """The day that ends the name of an accepted file's folder. A pattern would cost more than reading the row."""
+    folder = F.substring_index(file_name("_metadata.file_path"), "/", 1)
+    return F.substring(folder, -10, 10).try_cast("date").alias("load_date")
+
+
 def _finding(status: str, bad_column: str | None = None) -> Column:
     return F.struct(F.lit(status), F.lit(bad_column)).cast(_FINDING)

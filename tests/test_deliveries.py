@@ -187,3 +187,11 @@ def test_the_forecast_runs_on_what_was_ingested(shop, tmp_path, capsys):
     said = capsys.readouterr()
     assert "1 deliveries accepted" in said.out and f"{len(MODELLED)} forecasts" in said.out
     assert "1 held back: wrong_type" in said.err
+
+
+@pytest.mark.parametrize("folder", ["2018-12-02", "load_date=2018-12-02", "2017-01-01/a b/2018-12-02"])
+def test_rows_get_their_delivery_without_a_pattern_match_each(spark, tmp_path, capsys, folder):
+    put(file := tmp_path / folder / "sales 2016-05-05.parquet", sales(1))
+    rows = SalesInbox(spark, f"{tmp_path}/out")._read_files([str(file)])
+    rows.explain()
+    assert "regexp" not in capsys.readouterr().out and tuples(rows.select("load_date")) == [(SECOND,)]
