@@ -108,10 +108,11 @@ class SalesHistory:
 
     def weekly(self, weeks: Weeks | None = None) -> DataFrame:
         """Uncleaned totals for each key and week with a sales row, in ``weeks`` or in the whole calendar."""
+        tasks = self.warehouse.sales_tasks
         if self._item_weeks is None:
-            return weekly_totals(self.sales(weeks), self.items, self.route)
+            return weekly_totals(self.sales(weeks), self.items, self.route, tasks=tasks)
         within = (weeks or self.calendar.all_weeks).contains(F.col("ds"))
-        return weekly_totals(self._item_weeks.where(within), self.items, self.route)
+        return weekly_totals(self._item_weeks.where(within), self.items, self.route, tasks=tasks)
 
     def demand(self) -> DataFrame:
         """``key, ds, y`` of the training weeks with positive sales, unlevelled."""

@@ -19,7 +19,7 @@ from demandcast.operators.planner import current_plans
 from demandcast.operators.weekly import Route, assign_weeks, item_tallies, sales_tallies, weekly_totals
 from demandcast.sources.calendar import FiscalCalendar
 from demandcast.sources.schemas import TABLES, ddl
-from demandcast.sources.sizes import can_broadcast
+from demandcast.sources.sizes import can_broadcast, tasks_for
 from demandcast.sources.tables import MergeTable
 from demandcast.sources.workspace import checkpoint
 
@@ -70,9 +70,10 @@ class WeeklySeriesTable:
     def _totals(self, sales: DataFrame) -> DataFrame:
         dated, items = assign_weeks(sales, self._history.calendar), self._history.items.drop("name")
         if can_broadcast(items):
-            return weekly_totals(dated, items, Route.BROADCAST, keep_stores=True)
+            return weekly_totals(dated, items, Route.BROADCAST, keep_stores=True, tasks=tasks_for(sales))
         tallies = checkpoint(item_tallies(dated, sales_tallies()))
-        return weekly_totals(tallies, KeyFilter(tallies.select("item_key")).narrow(items), keep_stores=True)
+        sold_items = KeyFilter(tallies.select("item_key")).narrow(items)
+        return weekly_totals(tallies, sold_items, keep_stores=True, tasks=tasks_for(sales))
 
     def _added_to_stored(self, new: DataFrame) -> DataFrame:
         is_new, store_set = F.col("old").isNull(), F.col("store_set")

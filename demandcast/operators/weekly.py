@@ -96,11 +96,17 @@ def join_items(sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally])
 
 
 def store_blocks(
-    sales: DataFrame, items: DataFrame, tallies: Mapping[str, Tally], route: Route, wanted: Column | None = None
+    sales: DataFrame,
+    items: DataFrame,
+    tallies: Mapping[str, Tally],
+    route: Route,
+    wanted: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row of tallies per key, week and store block; only ``wanted`` ones, going by ``ds`` and item columns.
 
     The result is partitioned by key, so weekly totals, cleaning and fitting follow without a further shuffle.
+    Each of those steps holds a task's weeks once more, so large sales should name their number of ``tasks``.
     """
     keys, block = items.drop("name"), ["key", "ds", "store_block"]
     if route is Route.BROADCAST:
@@ -109,8 +115,8 @@ def store_blocks(
         keyed = join_items(sales, keys, tallies)
     keyed = keyed if wanted is None else keyed.where(wanted)
     if route is Route.PER_ITEM:
-        return keyed.repartition("key").groupBy(*block).agg(*_merged(tallies))
-    return keyed.groupBy(*block).agg(*_merged(tallies)).repartition("key")
+        return spread(keyed, tasks, "key").groupBy(*block).agg(*_merged(tallies))
+    return spread(keyed.groupBy(*block).agg(*_merged(tallies)), tasks, "key")
 
 
 def weekly_totals(
@@ -119,6 +125,7 @@ def weekly_totals(
     route: Route = Route.PER_ITEM_AND_KEY,
     keep_stores: bool = False,
     wanted: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``key, ds, sales_rows, units, stores, y`` for every key and week that has a sales row and is ``wanted``.
 
@@ -132,7 +139,7 @@ def weekly_totals(
     ]
     if keep_stores:
         totals.append(F.map_from_entries(F.collect_list(F.struct("store_block", "store_mask"))).alias("store_set"))
-    weekly = store_blocks(sales, items, sales_tallies(), route, wanted).groupBy("key", "ds").agg(*totals)
+    weekly = store_blocks(sales, items, sales_tallies(), route, wanted, tasks).groupBy("key", "ds").agg(*totals)
     return weekly.withColumn("y", units_per_store(F.col("units"), F.col("stores")))
 
 
@@ -174,7 +181,11 @@ def level_totals(sales: DataFrame, items: DataFrame, levels: Sequence[Level], ta
 
 
 def restated_weeks(
-    sales: DataFrame, items: DataFrame, close_after_days: int, route: Route = Route.PER_ITEM_AND_KEY
+    sales: DataFrame,
+    items: DataFrame,
+    close_after_days: int,
+    route: Route = Route.PER_ITEM_AND_KEY,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The weeks that received rows after closing, with their ``closed_y`` then and their ``final_y`` now."""
     load_date = F.col("loaded_at").cast("date")
@@ -186,7 +197,7 @@ def restated_weeks(
         "closed_units": Tally(F.when(~late, tallies["units"].value), F.sum),
         "closed_mask": Tally(F.when(~late, tallies["store_mask"].value), F.bit_or),
     }
-    weeks = store_blocks(sales, items, tallies, route).groupBy("key", "ds")
+    weeks = store_blocks(sales, items, tallies, route, tasks=tasks).groupBy("key", "ds")
     return weeks.agg(
         F.sum("late_rows").alias("late_rows"),
         F.max("load_date").alias("last_load_date"),

@@ -65,6 +65,7 @@ def _after_last_week(warehouse: Warehouse, config: ForecastConfig) -> DataFrame:
     earliest, latest = (day or calendar.last_day for day in reaching.agg(F.min("last_ds"), F.max("last_ds")).first())
     sales = history.sales(calendar.weeks_between(earliest + timedelta(weeks=1), latest + length))
     items = warehouse.items(config.level).join(curves.select("key", "last_ds"), "key")
-    weekly = weekly_totals(sales, items, history.route, wanted=F.datediff("ds", "last_ds").between(1, length.days))
+    ahead = F.datediff("ds", "last_ds").between(1, length.days)
+    weekly = weekly_totals(sales, items, history.route, wanted=ahead, tasks=warehouse.sales_tasks)
     scorable, steps = attach_actuals(usable_models(curves), weekly), range(1, history.holdout.count + 1)
     return predict(scorable, steps, config.holdout_bounds, chain_holidays(warehouse))

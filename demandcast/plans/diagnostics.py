@@ -66,7 +66,8 @@ def late_sales_restatement(spark: SparkSession, source: Source, close_after_days
     """The SKU weeks that got rows after they were closed, to learn how long to wait before training or scoring."""
     history = SalesHistory.of_catalogue(spark, source)
     history.warehouse.verify("unit_sales")
-    return by_sku(restated_weeks(history.sales(), history.items, close_after_days, history.route))
+    tasks = history.warehouse.sales_tasks
+    return by_sku(restated_weeks(history.sales(), history.items, close_after_days, history.route, tasks))
 
 
 def approx_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from demandcast import Warehouse
 from demandcast.config import CLASS, DEPT
 from demandcast.operators.weekly import level_totals
-from demandcast.plans import series
+from demandcast.plans import diagnostics, series
 from demandcast.sources import sizes
 from tests.support import assert_same, frame, tuples, week
 
@@ -53,3 +53,15 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
     )
     expected = [("class", 10, 6, 2, 1), ("class", 11, 2, 2, 1), ("dept", 1, 8, 2, 1), ("dept", 2, 2, 2, 1)]
     assert tuples(totals.select("level", "code", "units", "stores", "skus")) == expected
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        diagnostics.approx_rate_quantiles,
+    ],
+)
+def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
+    expected, tasks = awkward.result(plan), as_if_large()
+    work = work_of(lambda: assert_same(plan(awkward.spark, awkward.folder).toArrow(), expected))
+    assert tasks in work.stage_widths
