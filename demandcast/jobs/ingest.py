@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.config import SKU
+from demandcast.functions.rates import zero_if_missing
 from demandcast.jobs.history import SalesHistory
 from demandcast.operators.ordering import with_position
 from demandcast.operators.requests import uploaded_entries
 from demandcast.operators.skew import salted_lookup
+from demandcast.session import session_with
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.sizes import can_broadcast
-from demandcast.sources.warehouse import Warehouse
+from demandcast.sources.sizes import can_broadcast, estimated_bytes, task_count
+from demandcast.sources.warehouse import ParquetSource, Warehouse
 from demandcast.sources.workspace import checkpoint, replacing_parts, write_table
 
 # Sales rows are narrow, so one task takes many of them.
 _SALES_ROWS_PER_SALT = 2_000_000
+# About a million stored sales rows, which one task can tell apart in memory.
+_BYTES_PER_COMPARISON = 8 << 20
 
 
 def _with_item_columns(sales: DataFrame, items: DataFrame, how: str) -> DataFrame:
@@ -26,6 +31,22 @@ def _with_item_columns(sales: DataFrame, items: DataFrame, how: str) -> DataFram
     return salted_lookup(sales, items, "item_key", sales.columns, how, _SALES_ROWS_PER_SALT)
 
 
+def _with_has_sku(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``has_sku``, which is null for an unknown item.
+
+    Where the catalogue is too large to broadcast, the sold items that are unknown or lack a SKU may still be few.
+    Finding them reads the sales' items beforehand, so it is not done in a database, which may change in between.
+    """
+    items = warehouse.table("item_master").select("item_key", F.col("sku").isNotNull().alias("has_sku"))
+    if isinstance(warehouse.source, ParquetSource) and not can_broadcast(items):
+        sold = sales.select("item_key").distinct().join(items, "item_key", "left")
+        faulty = checkpoint(sold.where(~F.col("has_sku").eqNullSafe(True)).withColumn("faulty", F.lit(True)))
+        if can_broadcast(faulty):
+            has_sku = F.when(F.col("faulty"), F.col("has_sku")).when(F.col("item_key").isNotNull(), True)
+            return sales.join(F.broadcast(faulty), "item_key", "left").withColumn("has_sku", has_sku).drop("faulty")
+    return _with_item_columns(sales, items, "left")
+
+
 def extract_sales(history: SalesHistory, weeks: Weeks, path: str) -> DataFrame:
     """Copy the history's sales rows in ``weeks`` to a table partitioned by fiscal week, and return them from there.
 
@@ -53,8 +74,10 @@ def validate_sales(warehouse: Warehouse, path: str) -> DataFrame:
     One pass fills two tables: ``outcome=quarantined`` with the rows whose date or item is null or unknown,
     and ``outcome=accepted`` with all others, repeats included.
     """
-    sales = warehouse.sales()
-    items = warehouse.table("item_master").select("item_key", F.col("sku").isNotNull().alias("has_sku"))
+    # With room for more open files than outcomes, no task sorts its rows. Small row groups let readers share a file.
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": 3, "parquet.block.size": _BYTES_PER_COMPARISON}
+    unsorted = warehouse.with_settings(settings)
+    sales = unsorted.sales()
     unusable = (
         F.when(F.col("date_key").isNull(), "no_date")
         .when(~warehouse.calendar.contains(F.col("date_key")), "unknown_date")
@@ -67,12 +90,35 @@ def validate_sales(warehouse: Warehouse, path: str) -> DataFrame:
         .when(F.col("store_id").isNull(), "no_store")
         .otherwise("ok")
     )
-    checked = _with_item_columns(sales, items, "left").select(
+    checked = _with_has_sku(sales, unsorted).select(
         *sales.columns,
         F.coalesce(unusable, usable).alias("status"),
         F.when(unusable.isNull(), "accepted").otherwise("quarantined").alias("outcome"),
     )
-    return write_table(checked, path, partition_by="outcome")
+    return warehouse.spark.read.schema(write_table(checked, path, partition_by="outcome").schema).parquet(path)
+
+
+def total_statuses(spark: SparkSession, validated: str, schema: StructType, path: str) -> DataFrame:
+    """Write and return ``load_date, status, sales_rows, repeated_rows, units`` of the table at ``validated``.
+
+    Nearly every row is distinct, so a task of the usual size would spill all of its rows before shuffling them.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": _BYTES_PER_COMPARISON,
+        # A shuffled row takes about three times the room of a stored one.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 3 * _BYTES_PER_COMPARISON,
+    }
+    size = estimated_bytes(spark.read.schema(schema).parquet(validated))
+    if tasks := task_count(spark, size / _BYTES_PER_COMPARISON):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+    rows = session_with(spark, settings).read.schema(schema).parquet(validated).drop("outcome")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    totals = distinct.groupBy(F.col("loaded_at").cast("date").alias("load_date"), "status").agg(
+        F.sum("copies").alias("sales_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        zero_if_missing(F.sum(F.col("units") * F.col("copies"))).alias("units"),
+    )
+    return spark.read.schema(write_table(totals, path).schema).parquet(path)
 
 
 def ingest_request_files(files: DataFrame, output_dir: str) -> DataFrame:

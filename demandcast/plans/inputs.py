@@ -9,7 +9,7 @@ from demandcast.config import DEFAULT, HIERARCHY, ForecastConfig
 from demandcast.functions.rates import zero_if_missing
 from demandcast.jobs.forecaster import all_holidays
 from demandcast.jobs.history import SalesHistory
-from demandcast.jobs.ingest import extract_sales, ingest_request_files, validate_sales
+from demandcast.jobs.ingest import extract_sales, ingest_request_files, total_statuses, validate_sales
 from demandcast.operators.hierarchy import label_audit
 from demandcast.operators.holidays import split_typed_holidays
 from demandcast.operators.requests import batch_requests
@@ -39,13 +39,9 @@ def sales_validation(spark: SparkSession, source: Source, output_dir: str | None
     """Per load day and status, the sales rows that weekly series lose or distort. Unusable rows are quarantined."""
     warehouse = Warehouse(spark, source)
     warehouse.verify("unit_sales")
-    checked = validate_sales(warehouse, f"{output_folder(spark, output_dir)}/validated_sales").drop("outcome")
-    distinct = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies"))
-    return distinct.groupBy(F.col("loaded_at").cast("date").alias("load_date"), "status").agg(
-        F.sum("copies").alias("sales_rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        zero_if_missing(F.sum(F.col("units") * F.col("copies"))).alias("units"),
-    )
+    folder = output_folder(spark, output_dir)
+    checked = validate_sales(warehouse, f"{folder}/validated_sales")
+    return total_statuses(spark, f"{folder}/validated_sales", checked.schema, f"{folder}/status_totals")
 
 
 def request_file_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.config import SKU, Level
+from demandcast.session import session_with
 from demandcast.sources.audit import FAULT, audited_schema
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.conversions import can_convert, code_type, convert, is_whole
@@ -209,6 +210,12 @@ class Warehouse:
         view._sales_filters = (*self._sales_filters, keep)
         return view
 
+    def with_settings(self, settings: Mapping[str, str | int]) -> Warehouse:
+        """A view of this warehouse whose tables are worked on under other SQL ``settings``."""
+        view = copy.copy(self)
+        view.spark = session_with(self.spark, settings)
+        return view
+
     @property
     def is_filtered(self) -> bool:
         """Whether this is a view by :meth:`filter_sales`, whose rows no list of files describes."""
