@@ -20,6 +20,7 @@ from demandcast.operators.prediction import forecast_next_year, point_forecast,
 from demandcast.operators.reporting import pivot_weeks
 from demandcast.operators.scoring import actual_of_week, align_actuals, attach_actuals, held_out_actuals, hold_out
 from demandcast.operators.weekly import points
+from demandcast.sources.sizes import spread
 from demandcast.sources.warehouse import Source, Warehouse
 from demandcast.sources.workspace import checkpoint, readable_path, write_table
 
@@ -112,7 +113,7 @@ class Forecaster:
 
     def backtest(self, models: DataFrame) -> DataFrame:
         """``key, ds, yhat, y`` for every model and holdout week, partitioned by key."""
-        forecast = self.predict_holdout(self._scorable(models).repartition("key"))
+        forecast = self.predict_holdout(self._by_key(self._scorable(models)))
         return point_forecast(forecast, actual_of_week().alias("y"))
 
     def next_year(self, models: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ class Forecaster:
 
         Columns ``per_week`` are added before the weeks are sorted, so that what they come from need not be.
         """
-        models = with_fallback(checkpoint(fitted.join(self.history.classes(), "key", "left"))).repartition("key")
+        models = self._by_key(with_fallback(checkpoint(fitted.join(self.history.classes(), "key", "left"))))
         forecast = predict(models, steps, self.config.forecast_bounds, self.holidays).withColumns(per_week)
         return guard_forecast(forecast, self.train, self.config.report_steps)
 
@@ -176,6 +177,10 @@ class Forecaster:
         error = percent_error(forecast="scored").alias("percent_error")
         return pivot_weeks(weeks, config.report_weeks, error, *(F.max(name).alias(name) for name in carried))
 
+    def _by_key(self, models: DataFrame) -> DataFrame:
+        """Models shared out for the weeks that they will become, which are far larger than they are."""
+        return spread(models, self.history.warehouse.sales_tasks, "key")
+
     def _raw_points(self) -> Column:
         return points(self.train, "raw_y").alias("raw_points")
 

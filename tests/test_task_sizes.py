@@ -8,8 +8,9 @@ import pytest
 
 from demandcast import Warehouse
 from demandcast.config import CLASS, DEPT
+from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.weekly import level_totals
-from demandcast.plans import diagnostics, series
+from demandcast.plans import buying, diagnostics, series
 from demandcast.sources import sizes
 from tests.support import assert_same, frame, tuples, week
 
@@ -60,9 +61,17 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
     [
         diagnostics.approx_rate_quantiles,
         series.adjacent_year_fill,
+        buying.replenishment_backtest,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
     expected, tasks = awkward.result(plan), as_if_large()
     work = work_of(lambda: assert_same(plan(awkward.spark, awkward.folder).toArrow(), expected))
     assert tasks in work.stage_widths
+
+
+def test_models_are_shared_out_before_they_become_weeks(awkward, as_if_large):
+    tasks, forecaster = as_if_large(), Forecaster.of_requested(awkward.spark, awkward.folder)
+    models = forecaster.fit_with_actuals()
+    assert forecaster.guarded(models, forecaster.config.report_steps).rdd.getNumPartitions() == tasks
+    assert forecaster.backtest(models).rdd.getNumPartitions() == tasks
