@@ -62,6 +62,7 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
         diagnostics.approx_rate_quantiles,
         series.adjacent_year_fill,
         buying.replenishment_backtest,
+        series.requested_dense_series,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
