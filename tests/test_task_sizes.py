@@ -64,6 +64,7 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
         buying.replenishment_backtest,
         series.requested_dense_series,
         alternatives.like_sku_match,
+        alternatives.short_history_forecast,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
