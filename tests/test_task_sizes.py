@@ -66,6 +66,7 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
         alternatives.like_sku_match,
         alternatives.short_history_forecast,
         forecasts.reconciled_forecast,
+        diagnostics.recent_selling_rate,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
