@@ -10,7 +10,7 @@ from demandcast import Warehouse
 from demandcast.config import CLASS, DEPT
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.weekly import level_totals
-from demandcast.plans import alternatives, buying, diagnostics, forecasts, series
+from demandcast.plans import alternatives, buying, diagnostics, forecasts, reports, series
 from demandcast.sources import sizes
 from tests.support import assert_same, frame, tuples, week
 
@@ -67,6 +67,7 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
         alternatives.short_history_forecast,
         forecasts.reconciled_forecast,
         diagnostics.recent_selling_rate,
+        reports.forecast_resume,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
