@@ -10,7 +10,7 @@ from demandcast import Warehouse
 from demandcast.config import CLASS, DEPT
 from demandcast.jobs.forecaster import Forecaster
 from demandcast.operators.weekly import level_totals
-from demandcast.plans import alternatives, buying, diagnostics, forecasts, reports, series
+from demandcast.plans import alternatives, buying, diagnostics, forecasts, reports, seasons, series
 from demandcast.sources import sizes
 from tests.support import assert_same, frame, tuples, week
 
@@ -69,6 +69,7 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
         diagnostics.recent_selling_rate,
         reports.forecast_resume,
         reports.sku_forecast_report,
+        seasons.class_seasonal_index,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
