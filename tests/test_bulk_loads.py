@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from demandcast.jobs.incremental import AlertTable
+from demandcast.jobs.incremental import AlertTable, PlanTable
 from demandcast.operators import key_filter
 from tests.support import tuples, week
 
@@ -23,3 +23,11 @@ def test_alerts_follow_a_bulk_load_without_a_broadcast(sku_weeks, tmp_path, work
     revised = sku_weeks.where("sku % 4 > 0").selectExpr("*", "if(sku % 4 = 1, 30D, 10D) AS y")
     assert work_of(lambda: alerts.apply(2, revised)).broadcast_rows == 0
     assert tuples(alerts.read().groupBy("side").count()) == [("above", 1000), ("below", 1000)]
+
+
+def test_a_bulk_issue_of_plans_is_merged_without_a_broadcast(spark, sku_weeks, tmp_path, work_of):
+    plans = PlanTable(spark, str(tmp_path))
+    plans.apply("1", sku_weeks.selectExpr("*", "1D AS yhat", "TIMESTAMP_NTZ '2016-01-01' AS issued_at"))
+    later = ["if(sku % 4 = 1, NULL, 2D) AS yhat", "TIMESTAMP_NTZ '2016-02-01' AS issued_at"]
+    assert work_of(lambda: plans.apply("2", sku_weeks.where("sku % 4 > 0").selectExpr("*", *later))).broadcast_rows == 0
+    assert tuples(plans.read().groupBy("yhat", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
