@@ -70,6 +70,7 @@ def test_a_sku_counts_once_under_each_code_of_its_items(spark, tasks):
         reports.forecast_resume,
         reports.sku_forecast_report,
         seasons.class_seasonal_index,
+        seasons.class_week_factors,
     ],
 )
 def test_series_are_shared_among_tasks_by_the_size_of_the_sales(awkward, as_if_large, work_of, plan):
