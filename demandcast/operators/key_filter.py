@@ -76,6 +76,13 @@ class KeyFilter:
             return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi").select(*rows.columns)
         return self._probed(rows).where("filter_passes").select(*rows.columns)
 
+    def for_join(self, rows: DataFrame) -> DataFrame:
+        """``rows``, about as many as the keys, as one side of a join that is a shuffle unless the keys are few.
+
+        Left alone, Spark goes by compressed bytes, and broadcasts millions of narrow rows as if they were few.
+        """
+        return rows if self._is_exact else rows.hint("merge")
+
     def _probed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the Bloom filter's answer ``filter_passes``, which is true for all that have a key."""
         filtered = self._weeks_to_filter(rows)
@@ -107,7 +114,7 @@ class KeyFilter:
 
     def _distinct_keys(self) -> DataFrame:
         tasks = task_count(self._keys.sparkSession, self.size / KEYS_PER_TASK)
-        return (self._keys.repartition(tasks, *self._keys.columns) if tasks else self._keys).distinct()
+        return self.for_join((self._keys.repartition(tasks, *self._keys.columns) if tasks else self._keys).distinct())
 
     @property
     def _is_bulk(self) -> bool:

@@ -144,8 +144,9 @@ class MergeTable:
         """
         keys = rows.select(*self._keys)
         parts = [row.part for row in collect_small(keys.select(self._part).distinct(), MAX_PARTS, "table parts")]
-        layers = self._layers()
-        return _without_removed(self._newest(KeyFilter(keys).keep(self._versions([layers[part] for part in parts]))))
+        layers, wanted = self._layers(), KeyFilter(keys)
+        versions = wanted.keep(self._versions([layers[part] for part in parts]))
+        return wanted.for_join(_without_removed(self._newest(versions)))
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
         """Rows with their part. Sorted by week, a large file's statistics let a batch skip the other weeks."""

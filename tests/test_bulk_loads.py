@@ -31,3 +31,16 @@ def test_a_bulk_issue_of_plans_is_merged_without_a_broadcast(spark, sku_weeks, t
     later = ["if(sku % 4 = 1, NULL, 2D) AS yhat", "TIMESTAMP_NTZ '2016-02-01' AS issued_at"]
     assert work_of(lambda: plans.apply("2", sku_weeks.where("sku % 4 > 0").selectExpr("*", *later))).broadcast_rows == 0
     assert tuples(plans.read().groupBy("yhat", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
+
+
+def test_a_bulk_issue_of_plans_is_shuffled_however_well_it_compresses(spark, sku_weeks, set_conf, tmp_path, work_of):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
+    plans = PlanTable(spark, str(tmp_path))
+    later = ["if(sku % 4 = 1, NULL, 2D) AS yhat", "TIMESTAMP_NTZ '2016-02-01' AS issued_at"]
+
+    def merge_and_read():
+        plans.apply("1", sku_weeks.selectExpr("*", "1D AS yhat", "TIMESTAMP_NTZ '2016-01-01' AS issued_at"))
+        plans.apply("2", sku_weeks.where("sku % 4 > 0").selectExpr("*", *later))
+        assert tuples(plans.read().groupBy("yhat", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
+
+    assert work_of(merge_and_read).broadcast_rows == 0
