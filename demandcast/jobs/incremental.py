@@ -133,9 +133,10 @@ class AlertTable:
 
     def apply(self, batch_no: int, touched_weeks: DataFrame) -> None:
         """Follow a batch of :class:`WeeklySeriesTable`. Weeks that are back within the limit lose their alert."""
-        plans = KeyFilter(touched_weeks.select(F.col("sku").alias("key"), "ds")).narrow(self._plans)
+        touched = KeyFilter(touched_weeks.select(F.col("sku").alias("key"), "ds"))
+        plans = touched.narrow(self._plans)
         plans = (current_plans(plans) if "issued_at" in plans.columns else plans).withColumnRenamed("key", "sku")
-        misses = touched_weeks.join(plans.where(F.col("yhat") != 0), _SKU_WEEK).select(
+        misses = touched_weeks.join(touched.for_join(plans.where(F.col("yhat") != 0)), _SKU_WEEK).select(
             *_SKU_WEEK,
             "yhat",
             "y",

@@ -33,6 +33,18 @@ def test_a_bulk_issue_of_plans_is_merged_without_a_broadcast(spark, sku_weeks, t
     assert tuples(plans.read().groupBy("yhat", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
 
 
+def test_alerts_of_a_bulk_load_are_shuffled_however_well_they_compress(sku_weeks, set_conf, tmp_path, work_of):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
+    alerts = AlertTable(sku_weeks.selectExpr("sku AS key", "ds", "10D AS yhat"), str(tmp_path))
+
+    def follow_and_read():
+        alerts.apply(1, sku_weeks.selectExpr("*", "1D AS y"))
+        alerts.apply(2, sku_weeks.where("sku % 4 > 0").selectExpr("*", "if(sku % 4 = 1, 30D, 10D) AS y"))
+        assert tuples(alerts.read().groupBy("side").count()) == [("above", 1000), ("below", 1000)]
+
+    assert work_of(follow_and_read).broadcast_rows == 0
+
+
 def test_a_bulk_issue_of_plans_is_shuffled_however_well_it_compresses(spark, sku_weeks, set_conf, tmp_path, work_of):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
     plans = PlanTable(spark, str(tmp_path))
