@@ -93,7 +93,7 @@ class SalesHistory:
 
     def sales(self, weeks: Weeks | None = None) -> DataFrame:
         """The sales rows of all items in ``weeks``, or in the whole calendar, with their week ``ds``."""
-        return assign_weeks(self.warehouse.sales(weeks), self.calendar)
+        return assign_weeks(self.warehouse.sales_to_total(weeks), self.calendar)
 
     def reduce_sales(self, weeks: Weeks) -> DataFrame:
         """The sales of all items in ``weeks``, read once and stored per item and week, for several levels to share."""

@@ -21,7 +21,7 @@ from demandcast.sources.audit import FAULT, audited_schema
 from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.conversions import can_convert, code_type, convert, is_whole
 from demandcast.sources.schemas import TABLES, Columns, SchemaError
-from demandcast.sources.sizes import tasks_for
+from demandcast.sources.sizes import small_scans, tasks_for
 from demandcast.sources.workspace import path_exists
 
 
@@ -199,6 +199,14 @@ class Warehouse:
             rows = keep(rows)
         return rows
 
+    def sales_to_total(self, weeks: Weeks | None = None) -> DataFrame:
+        """:meth:`sales` in scan tasks that stay small however large the table, since each holds its partial totals."""
+        rows = self.sales(weeks)
+        if not self.sales_tasks:
+            return rows
+        # Files are split by the settings of the session that read them. A union belongs to that of its first side.
+        return rows.limit(0).union(self.with_settings(small_scans(self.spark)).sales(weeks))
+
     @cached_property
     def sales_tasks(self) -> int | None:
         """How many tasks should share work that grows with the sales; None if they are few or lie in a database."""
