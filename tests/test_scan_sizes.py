@@ -8,7 +8,7 @@ import os
 import pytest
 
 from demandcast import Warehouse
-from demandcast.plans import series
+from demandcast.plans import alternatives, series
 from demandcast.sources import sizes
 from tests.support import TRAIN, assert_same, tuples
 
@@ -47,6 +47,7 @@ def test_a_session_that_asks_for_still_smaller_scans_is_obeyed(spark, awkward, a
     [
         series.adjacent_year_fill,
         series.requested_dense_series,
+        alternatives.like_sku_match,
     ],
 )
 def test_large_sales_are_totalled_in_small_scans(awkward, as_if_large, work_of, plan):
