@@ -8,7 +8,7 @@ import os
 import pytest
 
 from demandcast import Warehouse
-from demandcast.plans import alternatives, diagnostics, series
+from demandcast.plans import alternatives, diagnostics, seasons, series
 from demandcast.sources import sizes
 from tests.support import TRAIN, assert_same, tuples
 
@@ -50,6 +50,7 @@ def test_a_session_that_asks_for_still_smaller_scans_is_obeyed(spark, awkward, a
         alternatives.like_sku_match,
         alternatives.short_history_forecast,
         diagnostics.recent_selling_rate,
+        seasons.class_seasonal_index,
     ],
 )
 def test_large_sales_are_totalled_in_small_scans(awkward, as_if_large, work_of, plan):
