@@ -8,7 +8,7 @@ import os
 import pytest
 
 from demandcast import Warehouse
-from demandcast.plans import alternatives, diagnostics, forecasts, seasons, series
+from demandcast.plans import alternatives, diagnostics, forecasts, reports, seasons, series
 from demandcast.sources import sizes
 from tests.support import TRAIN, assert_same, tuples
 
@@ -51,6 +51,7 @@ def test_a_session_that_asks_for_still_smaller_scans_is_obeyed(spark, awkward, a
         alternatives.short_history_forecast,
         forecasts.reconciled_forecast,
         diagnostics.recent_selling_rate,
+        reports.forecast_resume,
         seasons.class_seasonal_index,
         seasons.class_week_factors,
     ],
