@@ -212,12 +212,18 @@ def as_series(rows: DataFrame, key: str, ds: str, y: str) -> DataFrame:
     return rows.select(*columns).dropna()
 
 
-def densify_weeks(series: DataFrame, weeks: Weeks, fill: float | None, keys: DataFrame | None = None) -> DataFrame:
+def densify_weeks(
+    series: DataFrame, weeks: Weeks, fill: float | None, keys: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Give each series a row for every one of ``weeks``, with ``y = fill`` where it had none.
 
     Columns other than ``ds`` and ``y`` must be constant per key. Pass ``keys`` to choose the series,
     including those without any row. Each row spans the gap that follows it, so no grid is joined.
+    Large series that are not partitioned by key yet should name their number of ``tasks``.
     """
+    if tasks:
+        # The keys too, or the join would deal the weeks into as few partitions as the keys have.
+        series, keys = spread(series, tasks, "key"), None if keys is None else spread(keys, tasks, "key")
     if keys is not None:
         series = keys.join(series, "key", "left")
     by_date, ds = Window.partitionBy("key").orderBy("ds"), F.col("ds")

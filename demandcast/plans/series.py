@@ -15,6 +15,7 @@ from demandcast.operators.prediction import future_grid
 from demandcast.operators.weekly import densify_weeks, level_totals, split_train_holdout
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source
+from demandcast.sources.workspace import checkpoint_if_large
 
 # Two years that include the 53 weeks of fiscal 2015, so that the last week has no partner.
 LONG_YEAR_WINDOW = FiscalWindow(201527, 201726)
@@ -38,8 +39,9 @@ def hierarchy_weekly_series(spark: SparkSession, source: Source) -> DataFrame:
 def requested_dense_series(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
     """A labelled series without gaps for each requested, known SKU, split into training and holdout weeks."""
     history = SalesHistory.of_requested(spark, source, config)
-    weeks = history.train.through(history.holdout)
-    dense = densify_weeks(history.weekly(weeks).select("key", "ds", "y"), weeks, fill=0.0, keys=history.labels())
+    weeks, tasks = history.train.through(history.holdout), history.warehouse.sales_tasks
+    weekly = checkpoint_if_large(history.weekly(weeks).select("key", "ds", "y"), tasks)
+    dense = densify_weeks(weekly, weeks, fill=0.0, keys=history.labels(), tasks=tasks)
     series = by_sku(split_train_holdout(dense, history.train, history.holdout))
     fiscal_week = history.calendar.fiscal_week(F.col("ds")).alias("fiscal_week")
     return series.select("sku", "label", "ds", fiscal_week, "split", "y")
