@@ -11,7 +11,7 @@ from demandcast.kernels.arrow_io import points_matrix
 from demandcast.kernels.correlation import best_matches
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.workspace import checkpoint
+from demandcast.sources.workspace import checkpoint, checkpoint_if_large
 
 MIN_SHARED_WEEKS = 8
 SERIES_PER_TILE_SIDE = 4096
@@ -23,6 +23,7 @@ def match_like_products(
     min_weeks: int,
     min_shared: int = MIN_SHARED_WEEKS,
     tile_side: int = SERIES_PER_TILE_SIDE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``key, class_code, like_key, shared_weeks, correlation`` from ``key, class_code, requested, points``.
 
@@ -36,7 +37,7 @@ def match_like_products(
     history, is_target = F.size("points"), F.col("is_target")
     takes_part = (history >= min_weeks) | (F.col("requested") & (history >= min_shared))
     roles = packed.where(takes_part).select("key", "class_code", "points", (history < min_weeks).alias("is_target"))
-    series = checkpoint(roles)
+    series = checkpoint(roles, tasks)
     grids = series.groupBy("class_code").agg(
         F.ceil(F.count_if(is_target) / tile_side).alias("tile_rows"),
         F.ceil(F.count_if(~is_target) / tile_side).alias("tile_columns"),
@@ -75,5 +76,5 @@ def match_like_products(
         "shared_weeks int, correlation double, score double",
     )
     best = F.min(F.struct(-F.col("score"), "like_key", "shared_weeks", "correlation")).alias("best")
-    winners = per_tile.where(F.col("score") > 0).groupBy("key", "class_code").agg(best)
+    winners = checkpoint_if_large(per_tile.where(F.col("score") > 0).groupBy("key", "class_code").agg(best), tasks)
     return winners.select("key", "class_code", "best.like_key", "best.shared_weeks", "best.correlation")

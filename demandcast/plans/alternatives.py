@@ -64,7 +64,7 @@ def like_sku_match(spark: SparkSession, source: Source, config: ForecastConfig =
     """For each requested SKU with a short history, the established SKU of its class whose sales move most alike."""
     history = SalesHistory.of_catalogue(spark, source, config)
     packed = flag_requested(history.packed_demand().join(history.classes(), "key"), history.warehouse.requests())
-    matches = match_like_products(packed, history.train, config.min_weeks)
+    matches = match_like_products(packed, history.train, config.min_weeks, tasks=history.warehouse.sales_tasks)
     return by_sku(matches).withColumnRenamed("like_key", "like_sku")
 
 
