@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.arrays import array_total, each_index
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import FiscalCalendar, Weeks
-from demandcast.sources.workspace import checkpoint
+from demandcast.sources.workspace import checkpoint, checkpoint_if_large
 
 PERIODS_PER_YEAR = 12
 
@@ -53,7 +53,7 @@ def _mean_ratios(ratios: DataFrame, calendar: FiscalCalendar) -> DataFrame:
 
 
 def forecast_from_class_shape(
-    packed: DataFrame, train: Weeks, future: Weeks, calendar: FiscalCalendar, min_weeks: int
+    packed: DataFrame, train: Weeks, future: Weeks, calendar: FiscalCalendar, min_weeks: int, tasks: int | None = None
 ) -> DataFrame:
     """Forecast requested series of fewer than ``min_weeks`` points as their own level times their class's index.
 
@@ -64,7 +64,7 @@ def forecast_from_class_shape(
     def index_on(ds: Column) -> Column:
         return F.coalesce(F.try_element_at("shape", calendar.week_number(ds)), F.lit(1.0))
 
-    series = checkpoint(packed.withColumn("total", array_total("points", lambda point: point["y"])))
+    series = checkpoint(packed.withColumn("total", array_total("points", lambda point: point["y"])), tasks)
     history = F.size("points")
     established = series.where((history >= min_weeks) & F.col("class_code").isNotNull())
     weeks = established.select("class_code", (F.col("total") / history).alias("mean"), F.inline("points"))
@@ -75,7 +75,7 @@ def forecast_from_class_shape(
     short = series.where(F.col("requested") & (history < min_weeks))
     shaped = salted_lookup(short, shapes, "class_code", ["key"], "left")
     own_season = array_total("points", lambda point: index_on(train.start(point["week_index"])))
-    based = shaped.withColumn("base_y", F.col("total") / own_season)
+    based = checkpoint_if_large(shaped.select("key", "shape", (F.col("total") / own_season).alias("base_y")), tasks)
     ds = future.start(F.col("week_index"))
     return based.withColumn("week_index", each_index(future.count)).select(
         "key",

@@ -55,9 +55,10 @@ def short_history_forecast(
 ) -> DataFrame:
     """Next year's forecast for requested SKUs with a short history, from their own level and their class's shape."""
     history = SalesHistory.of_catalogue(spark, source, config)
-    calendar = history.calendar
+    calendar, tasks = history.calendar, history.warehouse.sales_tasks
     packed = flag_requested(history.packed_demand().join(history.parents(), "key"), history.warehouse.requests())
-    return by_sku(forecast_from_class_shape(packed, history.train, calendar.weeks(year), calendar, config.min_weeks))
+    forecast = forecast_from_class_shape(packed, history.train, calendar.weeks(year), calendar, config.min_weeks, tasks)
+    return by_sku(forecast)
 
 
 def like_sku_match(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
