@@ -97,7 +97,7 @@ class SalesHistory:
 
     def reduce_sales(self, weeks: Weeks) -> DataFrame:
         """The sales of all items in ``weeks``, read once and stored per item and week, for several levels to share."""
-        return checkpoint(item_tallies(self.sales(weeks), sales_tallies()))
+        return checkpoint(item_tallies(self.sales(weeks), sales_tallies()), self.warehouse.sales_tasks)
 
     def with_store_units(self, weeks: Weeks) -> tuple[SalesHistory, DataFrame]:
         """This history within ``weeks``, and ``item_key, store_id, units`` over them, both stored from one scan."""

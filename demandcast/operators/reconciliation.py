@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.workspace import checkpoint
+from demandcast.sources.workspace import checkpoint, checkpoint_if_large
 
 
 def with_reach(weekly: DataFrame, weeks: Weeks) -> DataFrame:
@@ -16,7 +16,9 @@ def with_reach(weekly: DataFrame, weeks: Weeks) -> DataFrame:
     return weekly.withColumn("reach", F.sum(stores).over(Window.partitionBy("key")) / weeks.count)
 
 
-def share_class_units(products: DataFrame, membership: DataFrame, classes: DataFrame) -> DataFrame:
+def share_class_units(
+    products: DataFrame, membership: DataFrame, classes: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Share each class's weekly units among its products, in proportion to their own forecasts.
 
     ``products`` and ``classes`` are forecasts ``key, week_no, reach, yhat``, and ``membership`` gives each
@@ -28,7 +30,7 @@ def share_class_units(products: DataFrame, membership: DataFrame, classes: DataF
         F.max("reach").alias("sku_reach"),
         F.collect_list(F.struct("week_no", chain_units.alias("base_units"))).alias("weeks"),
     )
-    members = checkpoint(packed.join(membership, "key"))
+    members = checkpoint(packed.join(membership, "key"), tasks)
     claims = members.select("class_code", F.inline("weeks")).groupBy("class_code", "week_no")
     totals = claims.agg(F.sum("base_units").alias("claimed"), F.count("*").alias("members"))
     targets = classes.select(F.col("key").alias("class_code"), "week_no", "reach", chain_units.alias("class_units"))
@@ -36,7 +38,8 @@ def share_class_units(products: DataFrame, membership: DataFrame, classes: DataF
     by_class = totals.join(targets, ["class_code", "week_no"]).groupBy("class_code")
     pools = by_class.agg(F.max("reach").alias("class_reach"), F.map_from_entries(F.collect_list(entry)).alias("pools"))
 
-    rows = salted_lookup(members, pools, "class_code", ["key"]).select("*", F.inline("weeks"))
+    with_pools = checkpoint_if_large(salted_lookup(members, pools, "class_code", ["key"]), tasks)
+    rows = with_pools.select("*", F.inline("weeks"))
     pool = F.col("pools")[F.col("week_no")]
     share = F.coalesce(F.try_divide("base_units", pool["claimed"]), 1 / pool["members"])
     shared = rows.withColumns({"class_units": pool["class_units"], "units": pool["class_units"] * share})

@@ -143,6 +143,6 @@ def reconciled_forecast(spark: SparkSession, source: Source, config: ForecastCon
         return forecaster.next_year(forecaster.fit(weekly, F.max("reach").alias("reach")))
 
     membership = flag_requested(catalogue.classes(), warehouse.requests())
-    return by_sku(share_class_units(forecast(SKU), membership, forecast(CLASS))).select(
+    return by_sku(share_class_units(forecast(SKU), membership, forecast(CLASS), warehouse.sales_tasks)).select(
         "sku", "week_no", "class_code", "requested", "sku_reach", "class_reach", "base_units", "class_units", "units"
     )
