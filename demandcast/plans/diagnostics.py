@@ -16,7 +16,7 @@ from demandcast.operators.store_sketches import estimate_stores, summarise_items
 from demandcast.operators.weekly import restated_weeks
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source, Warehouse
-from demandcast.sources.workspace import output_folder, write_table
+from demandcast.sources.workspace import checkpoint_if_large, output_folder, write_table
 
 
 def history_gate(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -28,7 +28,9 @@ def history_gate(spark: SparkSession, source: Source, config: ForecastConfig = D
 
 def recent_selling_rate(spark: SparkSession, source: Source, spans: Sequence[int] = (22, 52)) -> DataFrame:
     """Each SKU's mean over its latest selling weeks: a current rate to set beside its forecast."""
-    return by_sku(diagnostics.recent_rates(SalesHistory.of_catalogue(spark, source).weekly(), spans))
+    history = SalesHistory.of_catalogue(spark, source)
+    rates = diagnostics.recent_rates(history.weekly(), spans)
+    return by_sku(checkpoint_if_large(rates, history.warehouse.sales_tasks))
 
 
 def demand_patterns(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
