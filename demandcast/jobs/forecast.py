@@ -211,7 +211,7 @@ class _Job:
     def report_rows(self, forecasts: DataFrame, history: SalesHistory) -> DataFrame:
         """Complete report rows, with today's labels and vendors, computed once and stored."""
         rows = assemble_report(forecasts, history.labels(), self._vendors)
-        return checkpoint(rows.select(*self.publication.layout.columns, *BASIS))
+        return checkpoint(rows.select(*self.publication.layout.columns, *BASIS), history.warehouse.sales_tasks)
 
     def publish_whole(self, rows: DataFrame, run_no: int, manifest: DataFrame | None) -> ForecastRun:
         """Replace the report by the stored ``rows``, which rest on the sales in ``manifest`` if these are known."""

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from demandcast import Warehouse
-from demandcast.plans import alternatives, diagnostics, forecasts, series
+from demandcast.plans import alternatives, diagnostics, forecasts, reports, series
 from demandcast.sources import sizes
 from demandcast.sources.workspace import checkpoint, checkpoint_if_large
 from tests.support import Tables, frame, sale, tuples
@@ -70,6 +70,7 @@ def test_sales_meet_items_that_cannot_be_broadcast_in_small_tasks(even, largest_
         alternatives.short_history_forecast,
         forecasts.reconciled_forecast,
         diagnostics.recent_selling_rate,
+        reports.forecast_resume,
     ],
 )
 def test_no_task_is_dealt_a_large_share_of_the_sales(even, largest_share, plan):
