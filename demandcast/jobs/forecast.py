@@ -92,7 +92,7 @@ def run_forecast(
     forecaster = Forecaster(SalesHistory(warehouse, config, job.due, item_weeks))
     models = _fit(forecaster)
     if keep_models:
-        models = checkpoint(models.drop("points"))
+        models = checkpoint(models.drop("points"), warehouse.sales_tasks)
         forecaster.store(models, models_path(output_dir, config))
     rows = job.report_rows(_forecasts(forecaster, models, run_no=1), forecaster.history)
     # Sales that the caller read at some earlier time may be older than their files are now.

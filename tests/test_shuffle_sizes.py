@@ -8,6 +8,7 @@ import random
 import pytest
 
 from demandcast import Warehouse
+from demandcast.jobs.forecast import run_forecast
 from demandcast.plans import alternatives, diagnostics, forecasts, reports, series
 from demandcast.sources import sizes
 from demandcast.sources.workspace import checkpoint, checkpoint_if_large
@@ -71,6 +72,7 @@ def test_sales_meet_items_that_cannot_be_broadcast_in_small_tasks(even, largest_
         forecasts.reconciled_forecast,
         diagnostics.recent_selling_rate,
         reports.forecast_resume,
+        reports.sku_forecast_report,
     ],
 )
 def test_no_task_is_dealt_a_large_share_of_the_sales(even, largest_share, plan):
@@ -79,3 +81,8 @@ def test_no_task_is_dealt_a_large_share_of_the_sales(even, largest_share, plan):
         assert result.toArrow().num_rows and result.sparkSession is even.spark
 
     assert largest_share(run) < 0.35
+
+
+def test_models_that_are_kept_are_fitted_in_small_tasks(even, largest_share, tmp_path):
+    warehouse = Warehouse(even.spark, even.folder)
+    assert largest_share(lambda: run_forecast(warehouse, str(tmp_path), keep_models=True)) < 0.35
