@@ -14,6 +14,7 @@ from demandcast.operators.week_factors import fit_week_factors
 from demandcast.operators.weekly import densify_weeks
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source
+from demandcast.sources.workspace import checkpoint_if_large
 
 
 def holiday_lift(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -29,7 +30,8 @@ def class_seasonal_index(spark: SparkSession, source: Source, config: ForecastCo
     """Each class's yearly shape as an index per fiscal week number, from its established SKUs."""
     history = SalesHistory.of_catalogue(spark, source, config)
     classes = history.classes()
-    return seasonality.seasonal_index(history.demand(), classes, history.calendar, config.min_weeks)
+    index = seasonality.seasonal_index(history.demand(), classes, history.calendar, config.min_weeks)
+    return checkpoint_if_large(index, history.warehouse.sales_tasks)
 
 
 def class_week_factors(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
