@@ -12,14 +12,16 @@ from demandcast.kernels.arrow_io import points_matrix
 from demandcast.kernels.balancing import MAX_SWEEPS, improve, moments, solve
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
-from demandcast.sources.workspace import checkpoint, output_folder, write_table
+from demandcast.sources.workspace import checkpoint, checkpoint_if_large, output_folder, write_table
 
 SERIES_PER_BLOCK = 20_000
 
 _STATE = "class_code bigint, blocks bigint, factors array<double>, solved boolean"
 
 
-def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_PER_BLOCK) -> DataFrame:
+def fit_week_factors(
+    packed: DataFrame, weeks: Weeks, block_size: int = SERIES_PER_BLOCK, tasks: int | None = None
+) -> DataFrame:
     """``key, ds, class_code, y, level, week_factor, fitted`` from positive series ``key, class_code, points``.
 
     ``fitted = level * week_factor`` adds up to the actual total of every series and of every week of a
@@ -28,13 +30,13 @@ def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_P
     A class of up to ``block_size`` series is solved inside one task. A larger one is cut into blocks,
     which are summed across the cluster on each of a handful of sweeps.
     """
-    series = checkpoint(packed.select("key", "class_code", "points"))
+    series = checkpoint(packed.select("key", "class_code", "points"), tasks)
     sizes = series.groupBy("class_code").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     large = sizes.where(F.col("blocks") > 1)
     if large.isEmpty():
         factors = _solve_whole(series, weeks.count)
     else:
-        marked = checkpoint(salted_lookup(series, large, "class_code", ["key"], "left"))
+        marked = checkpoint(salted_lookup(series, large, "class_code", ["key"], "left"), tasks)
         is_large = F.col("blocks").isNotNull()
         factors = _solve_whole(marked.where(~is_large), weeks.count).unionByName(
             _solve_in_blocks(marked.where(is_large), large, weeks.count)
@@ -42,7 +44,8 @@ def fit_week_factors(packed: DataFrame, weeks: Weeks, block_size: int = SERIES_P
 
     sold = array_total("points", lambda point: point["y"])
     level = sold / array_total("points", lambda point: F.get("factors", point["week_index"]))
-    levelled = salted_lookup(series, factors, "class_code", ["key"]).withColumn("level", level)
+    with_factors = salted_lookup(series, factors, "class_code", ["key"])
+    levelled = checkpoint_if_large(with_factors.withColumn("level", level), tasks)
     factor = F.get("factors", "week_index")
     return levelled.select("*", F.inline("points")).select(
         "key",

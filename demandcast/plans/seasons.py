@@ -39,7 +39,8 @@ def class_week_factors(spark: SparkSession, source: Source, config: ForecastConf
     history = SalesHistory.of_catalogue(spark, source, config)
     established = history.packed_demand().where(f"size(points) >= {config.min_weeks}")
     members = established.join(history.classes(), "key")
-    return by_sku(fit_week_factors(members, history.train)).withColumnRenamed("level", "sku_level")
+    fitted = fit_week_factors(members, history.train, tasks=history.warehouse.sales_tasks)
+    return by_sku(fitted).withColumnRenamed("level", "sku_level")
 
 
 def seasonal_shape_clusters(
