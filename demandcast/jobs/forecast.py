@@ -275,7 +275,7 @@ def _reviewed(forecaster: Forecaster, written: DataFrame, run_no: int, loaded_be
     """The forecasts of a history's keys: those ``written`` where the totals behind them still hold, else new ones."""
     known = written.select("key", "sales_digest", F.lit(True).alias("known"))
     weekly = _digested_weeks(forecaster).withColumn("sales_digest", F.bit_xor("digest").over(Window.partitionBy("key")))
-    weekly = checkpoint(weekly.join(known, ["key", "sales_digest"], "left"))
+    weekly = checkpoint(weekly.join(known, ["key", "sales_digest"], "left"), forecaster.history.warehouse.sales_tasks)
     models = _fit(forecaster, weekly.where(F.col("known").isNull()))
     reworked = _forecasts(forecaster, models, run_no, loaded_before).withColumn("refreshed", F.lit(True))
     return append_reports(written.join(weekly.where("known").select("key").distinct(), "key", "left_semi"), reworked)
