@@ -22,6 +22,7 @@ from demandcast.operators.requests import keep_requested
 from demandcast.operators.skew import salted_lookup
 from demandcast.sources.calendar import Weeks
 from demandcast.sources.schemas import Columns, ddl
+from demandcast.sources.sizes import in_small_tasks
 from demandcast.sources.warehouse import Warehouse
 from demandcast.sources.workspace import checkpoint, write_table
 
@@ -67,7 +68,7 @@ class PooledModel:
         log_mean = F.avg(F.log("y")).over(Window.partitionBy("key"))
         centred = history.weekly(weeks).where(F.col("y") > 0).withColumn("log_mean", log_mean)
         residuals = centred.select("key", "ds", "log_mean", (F.log("y") - F.col("log_mean")).alias("residual"))
-        rows = checkpoint(residuals.join(history.parents(), "key"))
+        rows = checkpoint(in_small_tasks(residuals.join(history.parents(), "key"), history.warehouse.sales_tasks))
         sums = [F.count("*").alias("weeks"), F.sum(residual).alias("residual")]
         self._fit(self._with_seasons(checkpoint(rows.groupBy("dept_code", "ds").agg(*sums))), BROAD_TERMS)
 

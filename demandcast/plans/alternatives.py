@@ -20,7 +20,7 @@ from demandcast.operators.scoring import align_actuals
 from demandcast.operators.seasonality import forecast_from_class_shape
 from demandcast.plans.common import by_sku
 from demandcast.sources.warehouse import Source
-from demandcast.sources.workspace import output_folder, write_table
+from demandcast.sources.workspace import checkpoint_if_large, output_folder, write_table
 
 
 def seasonal_naive_backtest(spark: SparkSession, source: Source, config: ForecastConfig = DEFAULT) -> DataFrame:
@@ -78,7 +78,8 @@ def pooled_forecast(
     model = PooledModel(history.warehouse, f"{output_folder(spark, output_dir)}/pooled_model")
     model.train(history)
     forecast = model.predict(requests, history.holdout, sold_in=history.train)
-    return by_sku(align_actuals(forecast, history.weekly(history.holdout))).select("sku", "ds", "y", "yhat")
+    paired = align_actuals(forecast, history.weekly(history.holdout))
+    return by_sku(checkpoint_if_large(paired, history.warehouse.sales_tasks)).select("sku", "ds", "y", "yhat")
 
 
 def trend_flexibility_search(
