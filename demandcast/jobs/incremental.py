@@ -7,6 +7,8 @@ only its own.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,14 @@ class WeeklySeriesTable:
         """``sku, ds, sales_rows, units, stores, y, last_batch``."""
         return self._table.read().drop("store_set")
 
+    @cached_property
+    def _items_are_few(self) -> bool:
+        """Settled once for all batches, since it may take a count of the items."""
+        return can_broadcast(self._history.items.drop("name"))
+
     def _totals(self, sales: DataFrame) -> DataFrame:
         dated, items = assign_weeks(sales, self._history.calendar), self._history.items.drop("name")
-        if can_broadcast(items):
+        if self._items_are_few:
             return weekly_totals(dated, items, Route.BROADCAST, keep_stores=True, tasks=tasks_for(sales))
         tallies = checkpoint(item_tallies(dated, sales_tallies()))
         sold_items = KeyFilter(tallies.select("item_key")).narrow(items)

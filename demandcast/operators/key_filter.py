@@ -11,6 +11,7 @@ which stored rows far outnumber its keys. Its other weeks are joined by a shuffl
 from __future__ import annotations
 
 import operator
+from datetime import date
 from functools import reduce
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ MAX_BLOCKS = 1 << 20
 KEYS_PER_BLOCK = 16
 MAX_KEYS_PER_BLOCK = 64
 MAX_WEEKS = 100_000
-# More keys than this make a bulk load, which is worth a count of the stored rows in each of its weeks.
+# More keys than this make a bulk load, which is worth a count of the stored rows in its main weeks.
 BULK_KEYS = 100_000
 # A week of a bulk load is filtered only if it holds more rows than this for each key.
 ROWS_PER_KEY = 4
@@ -40,16 +41,20 @@ class KeyFilter:
 
     If they are too many even for the filter, their fullest weeks are left out of it and pass whole: a load that
     touches so many products in a week revises most of that week anyway, and the room goes to its late rows.
+
+    Given the ``part`` of a table that a key lies in, the same pass over the keys finds all their :attr:`parts`.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
+    def __init__(self, keys: DataFrame, part: Column | None = None) -> None:
         self._keys = keys.dropna()
         self._week = next((field.name for field in keys.schema if isinstance(field.dataType, T.DateType)), None)
         self._codes = [field.name for field in keys.schema if isinstance(field.dataType, T.IntegralType)]
         extremes = [F.array(F.min(code), F.max(code)).alias(code) for code in self._codes]
-        by_week = self._keys.groupBy(self._week_column().alias("week")).agg(F.count("*").alias("size"), *extremes)
+        groups = [self._week_column().alias("week"), (F.lit(None) if part is None else part).alias("part")]
+        by_week = self._keys.groupBy(*groups).agg(F.count("*").alias("size"), *extremes)
         self._weeks = sorted(collect_small(by_week, MAX_WEEKS, "weeks in a batch"), key=lambda week: week["size"])
         self.size = sum(week["size"] for week in self._weeks)
+        self.parts = {week["part"] for week in self._weeks}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys. Only those that :meth:`narrow` leaves are shuffled."""
@@ -106,12 +111,24 @@ class KeyFilter:
         """The weeks whose keys are worth a place in a filter for ``rows``, from the emptiest up to as many as fit."""
         weeks = self._weeks
         if self._is_bulk:
-            by_week = rows.where(self._within_bounds()).groupBy(self._week).count()
-            stored = dict(collect_small(by_week, MAX_WEEKS, "weeks in a batch"))
+            stored = self._rows_per_week(rows)
             weeks = [week for week in weeks if stored.get(week["week"], 0) > ROWS_PER_KEY * week["size"]]
         totals = accumulate(week["size"] for week in weeks)
         return [week for week, total in zip(weeks, totals) if total <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK]
 
+    def _rows_per_week(self, rows: DataFrame) -> dict[date, int]:
+        """About how many ``rows`` lie in each of the keys' weeks. Only the load's main weeks are read for that.
+
+        Late rows bring a few keys to many old weeks, and counting those would read most of the table once more. They
+        are taken to be as full as the week of the load's median key, which one outsized week does not move.
+        """
+        totals = accumulate(week["size"] for week in self._weeks)
+        usual = next(week["size"] for week, total in zip(self._weeks, totals) if 2 * total >= self.size)
+        late = {week["week"]: usual for week in self._weeks if usual > ROWS_PER_KEY * week["size"]}
+        in_main_week = self._week_column().isin([week["week"] for week in self._weeks if week["week"] not in late])
+        by_week = rows.where(self._within_bounds() & in_main_week).groupBy(self._week).count()
+        return late | dict(collect_small(by_week, MAX_WEEKS, "weeks in a batch"))
+
     def _distinct_keys(self) -> DataFrame:
         tasks = task_count(self._keys.sparkSession, self.size / KEYS_PER_TASK)
         return self.for_join((self._keys.repartition(tasks, *self._keys.columns) if tasks else self._keys).distinct())

@@ -18,11 +18,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators.key_filter import KeyFilter
-from demandcast.sources.sizes import collect_small
 from demandcast.sources.workspace import list_paths
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-MAX_PARTS = 10_000
 
 _BATCH_NAME = r"[A-Za-z0-9.-]+"
 _COMMIT_MARKER = re.compile(rf"(?P<path>.*/(?P<number>\d+)_(?P<batch>{_BATCH_NAME})_[0-9a-f]+)/_SUCCESS")
@@ -142,10 +140,8 @@ class MergeTable:
 
         Only their parts are read, and they are picked out in the scan, so that hardly any other row is shuffled.
         """
-        keys = rows.select(*self._keys)
-        parts = [row.part for row in collect_small(keys.select(self._part).distinct(), MAX_PARTS, "table parts")]
-        layers, wanted = self._layers(), KeyFilter(keys)
-        versions = wanted.keep(self._versions([layers[part] for part in parts]))
+        layers, wanted = self._layers(), KeyFilter(rows.select(*self._keys), self._part)
+        versions = wanted.keep(self._versions([layers[part] for part in wanted.parts]))
         return wanted.for_join(_without_removed(self._newest(versions)))
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:

@@ -93,6 +93,8 @@ def work_of(spark, tmp_path_factory):
         updates = dict(update for event in events for update in event.get("accumUpdates", ()))
         return SimpleNamespace(
             broadcast_rows=sum(updates.get(metric, 0) for metric in broadcasts),
+            rows_read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            queries=len(plans),
             shuffled_rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             largest_task=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
             stage_widths=list(Counter(event["Stage ID"] for event in events if "Task Metrics" in event).values()),

@@ -6,6 +6,7 @@ import pytest
 
 from demandcast.jobs.incremental import AlertTable, PlanTable
 from demandcast.operators import key_filter
+from demandcast.sources.tables import MergeTable
 from tests.support import tuples, week
 
 
@@ -56,3 +57,18 @@ def test_a_bulk_issue_of_plans_is_shuffled_however_well_it_compresses(spark, sku
         assert tuples(plans.read().groupBy("yhat", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
 
     assert work_of(merge_and_read).broadcast_rows == 0
+
+
+def test_the_old_weeks_of_late_rows_are_read_once_and_still_filtered(spark, sku_weeks, tmp_path, work_of):
+    table = MergeTable(spark, str(tmp_path), ["sku", "ds"], "sku bigint, ds date")
+    table.merge("1", sku_weeks)
+    late = sku_weeks.where("sku % 333 = 0")
+    new = sku_weeks.selectExpr("sku", "date_add(ds, 28) AS ds")
+    keyless = spark.sql(f"VALUES (NULL, DATE '{week(0)}'), (1L, NULL)")
+    load, found = new.union(late).union(late).union(keyless).localCheckpoint(), []
+    blocks_read = work_of(load.count).rows_read
+    work = work_of(lambda: found.extend(tuples(table.matching(load))))
+    assert found == tuples(late)
+    # The keys are read to sum them up, to fill the filter and to settle what it lets through.
+    assert work.rows_read <= sku_weeks.count() + 3 * blocks_read
+    assert work.shuffled_rows < 1.1 * load.count()

@@ -54,6 +54,25 @@ def test_only_the_parts_that_batches_touch_are_read_and_compacted(spark, tmp_pat
     assert all("/part=1/" in file for file in found.inputFiles())
 
 
+def test_one_pass_over_a_batch_finds_its_parts_and_its_keys(spark, tmp_path, work_of):
+    table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int", part=F.floor(F.col("id") / 10))
+    table.merge("all", spark.range(30).withColumn("value", F.lit(0)))
+    batch = frame(spark, [(3,), (3,), (25,), (99,), (None,)], "id bigint")
+    assert work_of(lambda: table.matching(batch)).queries == 1
+    assert tuples(table.matching(batch)) == [(3, 0), (25, 0)]
+    assert tuples(table.matching(batch.where("id IS NULL"))) == tuples(table.matching(batch.limit(0))) == []
+
+
+def test_the_items_are_sized_once_for_all_batches(awkward, tmp_path, monkeypatch):
+    sized = []
+    monkeypatch.setattr("demandcast.jobs.incremental.can_broadcast", lambda items: sized.append(items) or True)
+    history = SalesHistory.of_catalogue(awkward.spark, awkward.folder)
+    weekly = WeeklySeriesTable(history, str(tmp_path))
+    for batch_no in (1, 2):
+        weekly.apply(batch_no, history.warehouse.sales().limit(5))
+    assert len(sized) == 1
+
+
 def test_compacting_and_reading_shuffle_only_the_revised_rows(spark, tmp_path, work_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int", snapshot_every=3)
