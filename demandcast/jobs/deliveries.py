@@ -50,12 +50,13 @@ class SalesInbox:
         """
         run_no = len(self._ledger.log.commits()) + 1
         files = self._checked(self._files_of_changed_deliveries(landing), landing)
-        sound = files.where(F.col("finding.status") == "ok").select("layout", "load_date", "file")
+        is_sound = F.col("finding.status") == "ok"
+        broken = files.where(~is_sound).select("load_date").distinct()
+        held_back = collect_small(broken, MAX_FILES_PER_RUN, "deliveries to hold back in one run")
+        totals = self._stored(held_back).groupBy("load_date").agg(*_delivery_totals())
+        sound = files.where(is_sound).select("layout", "load_date", "file")
         if accepted := collect_small(sound, MAX_FILES_PER_RUN, "files to accept in one run"):
-            self._replace(accepted, run_no)
-        days = collect_small(files.select("load_date").distinct(), MAX_FILES_PER_RUN, "deliveries in one run")
-        stored = self._stored(days).groupBy("load_date")
-        totals = stored.agg(F.count("*").alias("sales_rows"), F.sum("units").alias("units"))
+            totals = totals.unionByName(self._replace(accepted, run_no))
         record = files.join(totals, "load_date", "left").withColumn("run_no", F.lit(run_no))
         self._ledger.append(str(run_no), record.drop("layout"))
         return self.outcomes().where(F.col("run_no") == run_no)
@@ -110,17 +111,20 @@ class SalesInbox:
                 return _finding("wrong_type", name)
         return _finding("ok")
 
-    def _replace(self, accepted: list[Row], run_no: int) -> None:
-        """Put the rows of the ``accepted`` files in the place of their deliveries' earlier ones."""
+    def _replace(self, accepted: list[Row], run_no: int) -> DataFrame:
+        """Put the rows of the ``accepted`` files in the place of their deliveries' earlier ones; give their totals."""
         layouts = ([file for *_, file in files] for _, files in groupby(sorted(accepted), lambda row: row.layout))
         rows = reduce(DataFrame.union, map(self._read_files, layouts))
         with replacing_parts(self._spark, self._path, {f"load_date={row.load_date}" for row in accepted}) as staged:
             rows.write.parquet(staged, partitionBy="load_date")
+            written = self._spark.read.schema(f"{ddl(self._columns)}, load_date date").parquet(staged)
+            items, totals = _items_and_totals(written)
             # Logged before the parts change places, while the earlier rows can still be found.
-            added = rows.select("item_key", F.lit(None).cast("string").alias("replaced"))
-            removed = self._stored(accepted).select("item_key", "file")
-            touched = added.union(removed).distinct().withColumn("run_no", F.lit(run_no))
+            added = items.withColumn("replaced", F.lit(None).cast("string"))
+            removed = self._stored(accepted).select("item_key", "file").distinct()
+            touched = added.union(removed).withColumn("run_no", F.lit(run_no))
             self._touched.append(f"{run_no}-{uuid.uuid4().hex[:8]}", touched)
+        return totals
 
     def _read_files(self, files: list[str]) -> DataFrame:
         stored = parquet_schema(self._spark, files[0])
@@ -131,7 +135,21 @@ class SalesInbox:
         """The accepted rows of some deliveries, with their ``load_date`` and ``file``."""
         parts = {f"load_date={row.load_date}" for row in deliveries} & folder_entries(self._spark, self._path).keys()
         rows = self._spark.read.schema(ddl(self._columns)).parquet(*(f"{self._path}/{part}" for part in parts))
-        return rows.select("*", _row_load_date(), file_name("_metadata.file_path").alias("file"))
+        rows = rows.select("*", _row_load_date(), file_name("_metadata.file_path").alias("file"))
+        return rows if parts else rows.limit(0)
+
+
+def _items_and_totals(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over accepted rows: each ``item_key`` once, and ``load_date, sales_rows, units`` per delivery."""
+    # Each row counts once under its item and once under its day. Grouping sets would shuffle totals per item too.
+    both = rows.selectExpr("stack(2, item_key, NULL, NULL, NULL, load_date, units) AS (item_key, load_date, units)")
+    summary = checkpoint(both.groupBy("item_key", "load_date").agg(*_delivery_totals()))
+    is_item = F.col("load_date").isNull()
+    return summary.where(is_item).select("item_key"), summary.where(~is_item).drop("item_key")
+
+
+def _delivery_totals() -> list[Column]:
+    return [F.count("load_date").alias("sales_rows"), F.sum("units").alias("units")]
 
 
 def _load_date(path: str) -> Column:

@@ -13,6 +13,7 @@ from demandcast import SalesInbox, SchemaError, Warehouse
 from demandcast.cli import main
 from demandcast.plans import forecasts, incremental, inputs, reports, series, series_sql
 from demandcast.sources import audit, workspace
+from demandcast.sources.manifest import touch_log
 from demandcast.sources.schemas import TABLES, ddl
 from demandcast.sources.tables import AppendTable
 from tests.awkward_tables import MODELLED
@@ -144,6 +145,28 @@ def test_deliveries_are_accepted_held_back_and_replaced_as_wholes(spark, tmp_pat
     assert accepted_items(spark, inbox) == [2, 3, 4, 5, 7]
 
 
+def test_accepted_rows_are_read_once_to_store_them_and_once_to_account_for_them(spark, tmp_path, work_of):
+    rows, inbox = sales(*range(2000)), SalesInbox(spark, f"{tmp_path}/out")
+    put(tmp_path / "landing/2018-12-01/a.parquet", rows)
+    assert work_of(lambda: inbox.take(f"{tmp_path}/landing")).rows_read < 2.1 * len(rows)
+    assert tuples(inbox.outcomes()) == [(1, FIRST, "ok", None, 2000, 4000)] and inbox.touched_items().count() == 2000
+
+
+def test_nulls_repeats_and_empty_deliveries_are_accounted_for(spark, tmp_path):
+    landing, inbox = tmp_path / "landing", SalesInbox(spark, f"{tmp_path}/shop=a b/out")
+    odd = [sale(1, 0, 3), sale(1, 0, 3), sale(None, 0, -1), sale(2, 0, None), (None,) * 5]
+    put(landing / "2018-12-01/a.parquet", arrow_table(odd, ddl(TABLES["unit_sales"])))
+    put(landing / "2018-12-02/a.parquet", arrow_table(odd[3:], ddl(TABLES["unit_sales"])))
+    put(landing / "2018-12-03/a.parquet", sales())
+    totals = inbox.take(str(landing)).select("load_date", "sales_rows", "units")
+    assert tuples(totals) == [(FIRST, 5, 5), (SECOND, 2, 0), (THIRD, 0, 0)]
+    put(landing / "2018-12-01/a.parquet", sales())
+    assert tuples(inbox.take(str(landing))) == [(2, FIRST, "ok", None, 0, 0)]
+    log = touch_log(spark, inbox.source.path("unit_sales"), "bigint").read()
+    expected = [(run_no, item, run_no == 2) for run_no in (1, 2) for item in (None, 1, 2)]
+    assert tuples(log.selectExpr("run_no", "item_key", "replaced IS NOT NULL")) == expected
+
+
 @pytest.mark.parametrize("arrow_can_open", [True, False])
 def test_an_upload_of_no_bytes_holds_its_delivery_back(spark, tmp_path, monkeypatch, arrow_can_open):
     monkeypatch.setattr(audit, "_arrow_can_open", lambda _: arrow_can_open)
