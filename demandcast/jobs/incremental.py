@@ -7,6 +7,7 @@ only its own.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,9 @@ from demandcast.jobs.history import SalesHistory
 from demandcast.operators.key_filter import KeyFilter
 from demandcast.operators.planner import current_plans
 from demandcast.operators.weekly import Route, assign_weeks, item_tallies, sales_tallies, weekly_totals
-from demandcast.sources.calendar import FiscalCalendar
+from demandcast.sources.calendar import FiscalCalendar, Weeks
 from demandcast.sources.schemas import TABLES, ddl
-from demandcast.sources.sizes import can_broadcast, tasks_for
+from demandcast.sources.sizes import can_broadcast, collect_small, tasks_for
 from demandcast.sources.tables import MergeTable
 from demandcast.sources.workspace import checkpoint
 
@@ -130,17 +131,23 @@ class AlertTable:
     """The SKU weeks whose sales miss their plan ``key, ds, yhat`` by more than ``limit`` of it.
 
     Plans may come as all their issues, with ``issued_at``. The current one is then found only for a batch's weeks.
+
+    Plans that cannot change between batches may be declared ``static_over`` all the weeks that sales can fall in. They
+    are then counted by week once, and no batch reads its rows of the weeks that have no plan.
     """
 
-    def __init__(self, plans: DataFrame, folder: str, limit: float = 0.5) -> None:
+    def __init__(self, plans: DataFrame, folder: str, limit: float = 0.5, static_over: Weeks | None = None) -> None:
         self._plans = plans
         self._limit = limit
+        self._static_over = static_over
         schema = "sku bigint, ds date, yhat double, y double, miss double, side string"
         self._table = MergeTable(plans.sparkSession, folder, _SKU_WEEK, schema, _half_year())
 
     def apply(self, batch_no: int, touched_weeks: DataFrame) -> None:
         """Follow a batch of :class:`WeeklySeriesTable`. Weeks that are back within the limit lose their alert."""
-        touched = KeyFilter(touched_weeks.select(F.col("sku").alias("key"), "ds"))
+        if self._plans_per_week is not None:
+            touched_weeks = touched_weeks.where(F.col("ds").isin(list(self._plans_per_week)))
+        touched = KeyFilter(touched_weeks.select(F.col("sku").alias("key"), "ds"), stored=self._plans_per_week)
         plans = touched.narrow(self._plans)
         plans = (current_plans(plans) if "issued_at" in plans.columns else plans).withColumnRenamed("key", "sku")
         misses = touched_weeks.join(touched.for_join(plans.where(F.col("yhat") != 0)), _SKU_WEEK).select(
@@ -159,6 +166,14 @@ class AlertTable:
         """The open alerts: ``sku, ds, yhat, y, miss, side``."""
         return self._table.read()
 
+    @cached_property
+    def _plans_per_week(self) -> dict[date, int] | None:
+        """The number of rows in each week that has a plan; None if the plans may change."""
+        if self._static_over is None:
+            return None
+        by_week = self._plans.where(self._static_over.contains(F.col("ds"))).groupBy("ds").count()
+        return dict(collect_small(by_week, 7 * self._static_over.count, "dates of plans"))
+
 
 class PlanTable:
     """The current planner forecast per SKU and week. Batches may overlap and come in any order.

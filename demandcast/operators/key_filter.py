@@ -43,10 +43,12 @@ class KeyFilter:
     touches so many products in a week revises most of that week anyway, and the room goes to its late rows.
 
     Given the ``part`` of a table that a key lies in, the same pass over the keys finds all their :attr:`parts`.
+    Given the number of rows ``stored`` in each of the table's weeks, a bulk load does not count them again.
     """
 
-    def __init__(self, keys: DataFrame, part: Column | None = None) -> None:
+    def __init__(self, keys: DataFrame, part: Column | None = None, stored: dict[date, int] | None = None) -> None:
         self._keys = keys.dropna()
+        self._stored = stored
         self._week = next((field.name for field in keys.schema if isinstance(field.dataType, T.DateType)), None)
         self._codes = [field.name for field in keys.schema if isinstance(field.dataType, T.IntegralType)]
         extremes = [F.array(F.min(code), F.max(code)).alias(code) for code in self._codes]
@@ -111,7 +113,7 @@ class KeyFilter:
         """The weeks whose keys are worth a place in a filter for ``rows``, from the emptiest up to as many as fit."""
         weeks = self._weeks
         if self._is_bulk:
-            stored = self._rows_per_week(rows)
+            stored = self._rows_per_week(rows) if self._stored is None else self._stored
             weeks = [week for week in weeks if stored.get(week["week"], 0) > ROWS_PER_KEY * week["size"]]
         totals = accumulate(week["size"] for week in weeks)
         return [week for week, total in zip(weeks, totals) if total <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK]

@@ -68,7 +68,7 @@ def stream_plan_alerts(spark: SparkSession, source: Source, output_dir: str | No
     """Compare streaming sales with the current plans, and keep the SKU weeks that miss by more than half."""
     history = SalesHistory.of_catalogue(spark, source)
     folder = f"{output_folder(spark, output_dir)}/alert_stream"
-    alerts = AlertTable(history.warehouse.plan_issues(), f"{folder}/alerts")
+    alerts = AlertTable(history.warehouse.plan_issues(), f"{folder}/alerts", static_over=history.calendar.all_weeks)
     _stream_sales(history, folder, alerts)
     return alerts.read()
 

@@ -7,7 +7,8 @@ import pytest
 from demandcast.jobs.incremental import AlertTable, PlanTable
 from demandcast.operators import key_filter
 from demandcast.sources.tables import MergeTable
-from tests.support import tuples, week
+from demandcast.sources.workspace import write_table
+from tests.support import TRAIN, tuples, week
 
 
 @pytest.fixture
@@ -26,6 +27,18 @@ def test_alerts_follow_a_bulk_load_without_a_broadcast(sku_weeks, tmp_path, work
     assert tuples(alerts.read().groupBy("side").count()) == [("above", 1000), ("below", 1000)]
 
 
+def test_static_plans_are_counted_once_and_weeks_without_one_are_not_read(spark, sku_weeks, tmp_path, work_of):
+    plans = write_table(sku_weeks.selectExpr("sku AS key", "ds", "10D AS yhat"), f"{tmp_path}/plans")
+    planned = write_table(sku_weeks.selectExpr("*", "1D AS y"), f"{tmp_path}/planned")
+    unplanned = write_table(planned.selectExpr("sku", "date_add(ds, 28) AS ds", "y"), f"{tmp_path}/unplanned")
+    alerts = AlertTable(plans, f"{tmp_path}/alerts", static_over=TRAIN)
+    alerts.apply(1, planned.limit(0))
+    assert work_of(lambda: alerts.apply(2, unplanned)).rows_read < 100
+    # The batch is read to sum up its keys and to join it, the plans only to join them.
+    assert work_of(lambda: alerts.apply(3, planned)).rows_read < 3.1 * 4000
+    assert tuples(alerts.read().groupBy("side").count()) == [("below", 4000)]
+
+
 def test_a_bulk_issue_of_plans_is_merged_without_a_broadcast(spark, sku_weeks, tmp_path, work_of):
     plans = PlanTable(spark, str(tmp_path))
     plans.apply("1", sku_weeks.selectExpr("*", "1D AS yhat", "TIMESTAMP_NTZ '2016-01-01' AS issued_at"))

@@ -21,7 +21,7 @@ from demandcast.sources.tables import AppendTable, MergeTable
 from demandcast.streaming.runner import SourceChangedError, read_landing
 from demandcast.streaming.sales import start_sales_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import Tables, arrow_table, assert_same, fail_once, files_in, frame, sale, tuples, week
+from tests.support import TRAIN, Tables, arrow_table, assert_same, fail_once, files_in, frame, sale, tuples, week
 
 
 def test_a_merge_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
@@ -125,6 +125,18 @@ def test_only_open_alerts_get_a_removal(spark, tmp_path):
     assert tuples(written.select("sku", "removed")) == [(1, False), (1, True), (3, False), (3, False)]
 
 
+@pytest.mark.parametrize("static_over", [None, TRAIN], ids=["changing", "static"])
+def test_alerts_pass_over_null_repeated_and_missing_plans(spark, tmp_path, static_over):
+    issues = [(1, week(0), 10.0, 1), (1, week(0), 10.0, 1), (None, week(1), 10.0, 1), (1, None, 10.0, 1)]
+    issues += [(1, week(2), 10.0, 1), (1, week(2), None, 2), (1, week(3), 0.0, 1), (1, week(9000), 10.0, 1)]
+    plans = frame(spark, issues, "key bigint, ds date, yhat double, issued_at int")
+    sold = [(sku, ds, 1.0) for sku in (None, 1) for ds in (None, *map(week, range(5)))]
+    for name, known, expected in [("some", plans, [(1, week(0), 10, 1, 0.9, "below")]), ("none", plans.limit(0), [])]:
+        alerts = AlertTable(known, f"{tmp_path}/{name}", static_over=static_over)
+        alerts.apply(0, frame(spark, sold, "sku bigint, ds date, y double"))
+        assert tuples(alerts.read()) == expected
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ["id"], "id bigint, value int")
     table.merge("first", spark.range(2).withColumn("value", F.lit(1)))
