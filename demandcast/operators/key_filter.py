@@ -10,6 +10,7 @@ which stored rows far outnumber its keys. Its other weeks are joined by a shuffl
 
 from __future__ import annotations
 
+import copy
 import operator
 from datetime import date
 from functools import reduce
@@ -49,6 +50,7 @@ class KeyFilter:
     def __init__(self, keys: DataFrame, part: Column | None = None, stored: dict[date, int] | None = None) -> None:
         self._keys = keys.dropna()
         self._stored = stored
+        self._is_shuffled = False
         self._week = next((field.name for field in keys.schema if isinstance(field.dataType, T.DateType)), None)
         self._codes = [field.name for field in keys.schema if isinstance(field.dataType, T.IntegralType)]
         extremes = [F.array(F.min(code), F.max(code)).alias(code) for code in self._codes]
@@ -58,6 +60,22 @@ class KeyFilter:
         self.size = sum(week["size"] for week in self._weeks)
         self.parts = {week["part"] for week in self._weeks}
 
+    def among(self, rows: DataFrame) -> KeyFilter:
+        """The filter with which to :meth:`keep` or :meth:`drop` some of ``rows`` at the least cost.
+
+        A bulk load leaves out the keys of the weeks in which ``rows`` have nothing, as they can match no row. If it
+        needs tasks of its own, one shuffle of the other keys both fills the Bloom filter and settles what passes it.
+        """
+        if not self._is_bulk:
+            return self
+        shared = copy.copy(self)
+        shared._stored = self._rows_per_week(rows)
+        shared._weeks = [week for week in self._weeks if week["week"] in shared._stored]
+        shared._keys = self._keys.where(self._week_column().isNotNull() & shared._within_bounds())
+        if tasks := self._tasks:
+            shared._keys, shared._is_shuffled = shared._keys.repartition(tasks, *self._keys.columns), True
+        return shared
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys. Only those that :meth:`narrow` leaves are shuffled."""
         narrowed = self.narrow(rows)
@@ -100,11 +118,13 @@ class KeyFilter:
         # Equal numbers of different widths have different hashes.
         key = [F.col(name).cast(rows.schema[name].dataType) for name in self._keys.columns]
         block = F.pmod(F.xxhash64(*key), F.lit(min(size // KEYS_PER_BLOCK + 1, MAX_BLOCKS)))
-        hashed = {"filter_block": block, "filter_hash": F.xxhash64(F.lit("bits"), *key)}
+        # Shuffled keys are read again if a condition is put on them here, even one inferred from a nullable block.
+        hashed = {"filter_block": F.coalesce(block, F.lit(0)), "filter_hash": F.xxhash64(F.lit("bits"), *key)}
         bits = {f"filter_word_{n}": F.expr(f"1L << int((filter_hash >> {6 * n}) & 63)") for n in range(_WORDS)}
 
-        members = self._keys.where(~passes_whole).withColumns(hashed)
-        blocks = members.groupBy("filter_block").agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+        members = self._keys if self._is_shuffled else self._keys.where(~passes_whole)
+        words = [F.bit_or(F.when(~passes_whole, bit).otherwise(0)).alias(word) for word, bit in bits.items()]
+        blocks = members.withColumns(hashed).groupBy("filter_block").agg(*words)
         probed = rows.withColumns(hashed).join(F.broadcast(blocks), "filter_block", "left")
         all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
         return probed.withColumn("filter_passes", passes_whole | all_set)
@@ -132,9 +152,13 @@ class KeyFilter:
         return late | dict(collect_small(by_week, MAX_WEEKS, "weeks in a batch"))
 
     def _distinct_keys(self) -> DataFrame:
-        tasks = task_count(self._keys.sparkSession, self.size / KEYS_PER_TASK)
+        tasks = None if self._is_shuffled else self._tasks
         return self.for_join((self._keys.repartition(tasks, *self._keys.columns) if tasks else self._keys).distinct())
 
+    @property
+    def _tasks(self) -> int | None:
+        return task_count(self._keys.sparkSession, self.size / KEYS_PER_TASK)
+
     @property
     def _is_bulk(self) -> bool:
         return self._week is not None and self.size > BULK_KEYS

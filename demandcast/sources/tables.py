@@ -141,7 +141,8 @@ class MergeTable:
         Only their parts are read, and they are picked out in the scan, so that hardly any other row is shuffled.
         """
         layers, wanted = self._layers(), KeyFilter(rows.select(*self._keys), self._part)
-        versions = wanted.keep(self._versions([layers[part] for part in wanted.parts]))
+        stored = self._versions([layers[part] for part in wanted.parts])
+        versions = wanted.among(stored).keep(stored)
         return wanted.for_join(_without_removed(self._newest(versions)))
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ class MergeTable:
         if not any(later for _, later in above):
             return oldest
         revisions = self._versions(above)
-        return KeyFilter(revisions.select(*self._keys)).drop(oldest).union(self._newest(revisions))
+        return KeyFilter(revisions.select(*self._keys)).among(oldest).drop(oldest).union(self._newest(revisions))
 
     def _versions(self, layers: Sequence[tuple[list[str], list[str]]]) -> DataFrame:
         """The rows of some layers, with a ``layer`` number that is higher for later ones."""

@@ -98,12 +98,18 @@ def work_of(spark, tmp_path_factory):
             shuffled_rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             largest_task=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
             stage_widths=list(Counter(event["Stage ID"] for event in events if "Task Metrics" in event).values()),
+            scans=sum(map(_scans, plans.values())),
             sales_scans=sum(map(_sales_scans, plans.values())),
         )
 
     return measure
 
 
+def _scans(node: dict) -> int:
+    below = [] if node["nodeName"] == "ReusedExchange" else node["children"]
+    return node["nodeName"].startswith("Scan") + sum(map(_scans, below))
+
+
 def _sales_scans(node: dict) -> int:
     below = [] if node["nodeName"] == "ReusedExchange" else node["children"]
     columns = node["metadata"]["ReadSchema"] if node["nodeName"].startswith("Scan parquet") else ""

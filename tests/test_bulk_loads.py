@@ -7,7 +7,7 @@ import pytest
 from demandcast.jobs.incremental import AlertTable, PlanTable
 from demandcast.operators import key_filter
 from demandcast.sources.tables import MergeTable
-from demandcast.sources.workspace import write_table
+from demandcast.sources.workspace import checkpoint, write_table
 from tests.support import TRAIN, tuples, week
 
 
@@ -85,3 +85,18 @@ def test_the_old_weeks_of_late_rows_are_read_once_and_still_filtered(spark, sku_
     # The keys are read to sum them up, to fill the filter and to settle what it lets through.
     assert work.rows_read <= sku_weeks.count() + 3 * blocks_read
     assert work.shuffled_rows < 1.1 * load.count()
+
+
+@pytest.mark.parametrize(("keys_per_task", "key_scans"), [(4000, 1), (500_000, 2)])
+def test_a_lookup_skips_the_keys_of_new_weeks(sku_weeks, tmp_path, work_of, monkeypatch, keys_per_task, key_scans):
+    monkeypatch.setattr(key_filter, "KEYS_PER_TASK", keys_per_task)
+    spark = sku_weeks.sparkSession
+    table = MergeTable(spark, str(tmp_path), ["sku", "ds"], "sku bigint, ds date")
+    table.merge("1", sku_weeks)
+    revised = sku_weeks.where(f"sku % 333 = 0 OR ds >= DATE '{week(2)}'")
+    new = sku_weeks.crossJoin(spark.range(1, 11)).selectExpr("sku", "date_add(ds, int(28 * id)) AS ds")
+    matches, found = table.matching(checkpoint(new.union(revised))), []
+    work = work_of(lambda: found.extend(tuples(matches)))
+    assert found == tuples(revised)
+    # The stored rows are scanned once, and so are the keys of a load that needs tasks of its own.
+    assert work.scans == 1 + key_scans and work.shuffled_rows < new.count() / 4

@@ -69,3 +69,16 @@ def test_a_bulk_load_broadcasts_only_for_its_late_weeks(stored, monkeypatch, wor
     is_member = f"coalesce(({wanted}) AND sku IS NOT NULL AND ds IS NOT NULL, false)"
     assert tuples(keys.keep(rows)) == tuples(rows.where(is_member))
     assert tuples(keys.drop(rows)) == tuples(rows.where(f"NOT {is_member}"))
+
+
+@pytest.mark.parametrize("shared_weeks", [0, 1, 3])
+def test_leaving_out_the_weeks_that_a_table_lacks_changes_no_row(spark, monkeypatch, shared_weeks):
+    monkeypatch.setattr(key_filter, "BULK_KEYS", 30)
+    schema, odd = "sku bigint, ds date", [(None, week(4)), (2, None), (2, week(0)), (2, week(0))]
+    rows = frame(spark, odd + [(sku, week(index)) for sku in range(40) for index in range(5)], schema)
+    load = [(sku, week(index)) for sku in range(0, 40, 2) for index in range(5 - shared_weeks, 9)]
+    keys = frame(spark, odd + load, schema)
+    for table in (rows, rows.limit(0)):
+        shared = KeyFilter(keys).among(table)
+        assert tuples(shared.keep(table)) == tuples(table.join(keys, ["sku", "ds"], "left_semi"))
+        assert tuples(shared.drop(table)) == tuples(table.join(keys, ["sku", "ds"], "left_anti"))
